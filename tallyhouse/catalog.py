@@ -47,14 +47,14 @@ def jobs() -> dict[str, Job]:
 def equivalent_sql(job: Job) -> str | None:
     """The SQL that gives the job's rows with its default arguments, or None if there is none."""
     path = Path(inspect.getfile(job)).parent / "sql" / f"{job.__name__}.sql"
-    return _expand(path) if path.exists() else None
+    return expand_sql(path.read_text("utf-8")) if path.exists() else None
 
 
-def _expand(path: Path) -> str:
-    """A file's text with each `{{name}}` replaced by the query in `name.sql`, in parentheses."""
+def expand_sql(sql: str) -> str:
+    """Replace each `{{name}}` by the query in the library's `name.sql`, in parentheses."""
 
     def subquery(match: re.Match) -> str:
-        (included,) = Path(__file__).parent.glob(f"*/sql/{match[1]}.sql")
-        return f"(\n{_expand(included)})"
+        (path,) = Path(__file__).parent.glob(f"*/sql/{match[1]}.sql")
+        return "(\n" + expand_sql(path.read_text("utf-8")) + ")"
 
-    return re.sub(r"\{\{(\w+)\}\}", subquery, path.read_text(encoding="utf-8"))
+    return re.sub(r"\{\{(\w+)\}\}", subquery, sql)

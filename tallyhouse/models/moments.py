@@ -8,7 +8,7 @@ written as SQL text, which reaches the JVM in one call each.
 from collections.abc import Mapping, Sequence
 from itertools import combinations_with_replacement
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.missing import having
@@ -78,29 +78,30 @@ def running_moments(changes: DataFrame, count: int, step: str, sign: str) -> Dat
     `changes` holds the moments of `count` columns per `step` and `sign`: 1 for those that enter
     and -1 for those that leave. Its windows see two rows per step, and none of the observations.
     """
-    everything, so_far = Window.partitionBy(), Window.orderBy(step)
-    size = F.col(sign) * F.col("n")
+    columns, pairs = range(count), column_pairs(count)
+    so_far = f"OVER (ORDER BY {step})"
+
+    def about_centre(i: int, j: int) -> str:
+        return f"({product(i, j)} + n * (mean_{i} - centre_{i}) * (mean_{j} - centre_{j}))"
+
+    def about_mean(i: int, j: int) -> str:
+        value = f"raw_{i}_{j} - try_divide(sum_{i} * sum_{j}, n)"
+        # What has entered and left again leaves rounding errors, which must not pass for variance.
+        return f"IF({value} > 1e-13 * turnover_{i}, {value}, 0)" if i == j else value
+
     # Deviations from one common centre can be added up without cancelling each other's digits.
-    centres = [F.avg(f"mean_{i}").over(everything).alias(f"centre_{i}") for i in range(count)]
-    offsets = [F.expr(f"mean_{i} - centre_{i}") for i in range(count)]
-    totals = changes.select("*", *centres).select(
+    centred = changes.selectExpr("*", *(f"avg(mean_{i}) OVER () AS centre_{i}" for i in columns))
+    totals = centred.selectExpr(
         step,
-        *(f"centre_{i}" for i in range(count)),
-        F.sum(size).over(so_far).alias("n"),
-        *(F.sum(size * offsets[i]).over(so_far).alias(f"sum_{i}") for i in range(count)),
-        *(
-            F.sum(F.col(sign) * F.col(product(i, j)) + size * offsets[i] * offsets[j])
-            .over(so_far)
-            .alias(f"raw_{i}_{j}")
-            for i, j in column_pairs(count)
-        ),
+        f"sum({sign} * n) {so_far} AS n",
+        *(f"centre_{i}" for i in columns),
+        *(f"sum({sign} * n * (mean_{i} - centre_{i})) {so_far} AS sum_{i}" for i in columns),
+        *(f"sum({sign} * {about_centre(i, j)}) {so_far} AS raw_{i}_{j}" for i, j in pairs),
+        *(f"sum(abs({sign}) * {about_centre(i, i)}) {so_far} AS turnover_{i}" for i in columns),
     )
-    return totals.dropDuplicates([step]).selectExpr(
+    return totals.distinct().selectExpr(
         step,
         "n",
-        *(f"centre_{i} + try_divide(sum_{i}, n) AS mean_{i}" for i in range(count)),
-        *(
-            f"raw_{i}_{j} - try_divide(sum_{i} * sum_{j}, n) AS {product(i, j)}"
-            for i, j in column_pairs(count)
-        ),
+        *(f"centre_{i} + try_divide(sum_{i}, n) AS mean_{i}" for i in columns),
+        *(f"{about_mean(i, j)} AS {product(i, j)}" for i, j in pairs),
     )

@@ -11,6 +11,8 @@ from tallyhouse.sources.folders import require_replaceable
 _DIALECT = {
     "header": True,
     "escape": '"',
+    # Left unset, the reader takes NUL for this character and drops it from quoted text.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
