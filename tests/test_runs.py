@@ -14,6 +14,7 @@ from tallyhouse.deliveries import queries as deliveries
 from tallyhouse.errors import ConstraintError, TallyhouseError
 from tallyhouse.experiment.queries import calendar_features
 from tallyhouse.marketplace.queries import job_facts
+from tallyhouse.operators.missing import blank_to_null
 from tallyhouse.plans.experiment import roas_study_run
 from tallyhouse.plans.marketplace import marketplace_report_run
 from tallyhouse.plans.outcome import outcome_study_run
@@ -66,7 +67,10 @@ class TestReportRun:
         def reports() -> dict:
             return {path.name: sorted(exported(path)[1]) for path in (tmp_path / "reports").iterdir()}
 
-        counts = dict(marketplace_report_run(spark, data_dir, str(tmp_path)).collect())
+        # An empty CSV field is null, so the same rows as tables have no empty text either.
+        for table in (tables.JOBS, tables.BIDS, tables.CATEGORIES):
+            replace_table(blank_to_null(table.read(spark, data_dir)), table.path(tmp_path / "in"))
+        counts = dict(marketplace_report_run(spark, str(tmp_path / "in"), str(tmp_path)).collect())
         from_tables = reports()
         assert counts == {name: len(records) for name, records in from_tables.items()}
         marketplace_report_run(spark, csv_dir, str(tmp_path), input_format="csv")
