@@ -31,13 +31,20 @@ def read_headers(lines: DataFrame, feeds: Sequence[str]) -> dict[str, list[str]]
     }
 
 
-def infer_columns(lines: DataFrame, headers: Mapping[str, Sequence[str]]) -> list[dict]:
+def whole_records(lines: DataFrame, headers: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Each record's `feed`, and its `fields` if they are well quoted and match the header."""
+    width = F.lit(None)
+    for feed, names in headers.items():
+        width = F.when(F.col("feed") == feed, len(names)).otherwise(width)
+    records = lines.where(F.col("feed").isin(list(headers)) & (F.col("line_no") > 1))
+    split = records.select("feed", csv_fields("line_text").alias("fields"))
+    return split.withColumn("fields", F.when(F.array_size("fields") == width, F.col("fields")))
+
+
+def infer_columns(records: DataFrame, headers: Mapping[str, Sequence[str]]) -> list[dict]:
     """Per feed and column: its place, name and type, and its `present` and `missing` values."""
-    values = (
-        _whole_records(lines, {feed: len(names) for feed, names in headers.items()})
-        .select("feed", F.posexplode("fields").alias("position", "field"))
-        .withColumn("value", _value(F.col("field")))
-    )
+    fields = records.select("feed", F.posexplode("fields").alias("position", "field"))
+    values = fields.withColumn("value", _value(F.col("field")))
     counts = values.groupBy("feed", "position").agg(
         F.count("value"),
         F.count_if(F.isnull("value")),
@@ -63,7 +70,7 @@ def infer_columns(lines: DataFrame, headers: Mapping[str, Sequence[str]]) -> lis
     return columns
 
 
-def typed_feed(lines: DataFrame, feed: str, columns: Sequence[dict]) -> DataFrame:
+def typed_feed(records: DataFrame, feed: str, columns: Sequence[dict]) -> DataFrame:
     """One feed's records under the names and types that `infer_columns` found."""
     own = [column for column in columns if column["feed"] == feed]
     values: dict[str, Column] = {}
@@ -73,17 +80,7 @@ def typed_feed(lines: DataFrame, feed: str, columns: Sequence[dict]) -> DataFram
         while not name or name in values:
             name += f"_{column['ordinal']}"
         values[name] = parse_as(_value(F.get("fields", position)), column["data_type"]).alias(name)
-    return _whole_records(lines, {feed: len(own)}).select(*values.values())
-
-
-def _whole_records(lines: DataFrame, widths: Mapping[str, int]) -> DataFrame:
-    """The `fields` of the well-quoted records that are as wide as their feed's header."""
-    width = F.lit(None)
-    for feed, count in widths.items():
-        width = F.when(F.col("feed") == feed, count).otherwise(width)
-    records = lines.where(F.col("feed").isin(list(widths)) & (F.col("line_no") > 1))
-    split = records.select("feed", csv_fields("line_text").alias("fields"))
-    return split.where(F.array_size("fields") == width)
+    return records.where((F.col("feed") == feed) & F.isnotnull("fields")).select(*values.values())
 
 
 def _value(field: Column) -> Column:

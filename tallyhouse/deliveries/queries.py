@@ -73,10 +73,11 @@ def csv_infer_schema(
     """Store the feeds that have no declared schema under inferred names and types; list those."""
     lines, folder = CSV_LINES.read(spark, data_dir), output_folder(spark, output_dir)
     headers = inference.read_headers(lines, UNDECLARED_FEEDS)
-    columns = inference.infer_columns(lines, headers)
+    split = materialize(inference.whole_records(lines, headers))
+    columns = inference.infer_columns(split, headers)
 
     def store(feed: str) -> None:
-        replace_table(inference.typed_feed(lines, feed, columns), f"{folder}/inferred/{feed}")
+        replace_table(inference.typed_feed(split, feed, columns), f"{folder}/inferred/{feed}")
 
     run_together(spark, *(partial(store, feed) for feed in headers))
     return small_frame(

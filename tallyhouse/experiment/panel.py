@@ -51,36 +51,22 @@ def panel_cells(spend: DataFrame, assignment: DataFrame, sales: DataFrame) -> Da
     cell of spend alone `has_assignment` false, and an assigned city without any sales has one
     undated row.
     """
-    stacked = _stack(spend, sales).unionByName(
-        assignment.withColumn("is_assignment", F.lit(True)), allowMissingColumns=True
-    )
-    arm = ("max(gma_group) AS gma_group", "count(is_assignment) > 0 AS assigned")
-    city = Window.partitionBy("gma")
+    silent = assignment.join(sales.select("gma").distinct(), "gma", "left_anti")
+    stand_ins = silent.selectExpr("gma", "true AS is_stand_in")
     return (
-        stacked.groupBy("gma", "obs_date")
-        .agg(*map(F.expr, (*_CELL_SUMMARY, *arm)))
-        .withColumns(
-            {
-                "gma_group": F.max("gma_group").over(city),
-                "assigned": F.max("assigned").over(city),
-                "stands_in": F.col("assigned") & (F.max("sales_rows").over(city) == 0),
-            }
-        )
-        .where("sales_rows > 0 OR spend_rows > 0 OR stands_in")
-        .withColumns(
-            {
-                "has_assignment": F.expr("assigned AND (sales_rows > 0 OR stands_in)"),
-                "sales_copies": F.expr("greatest(spend_rows, 1)"),
-                "spend_copies": F.expr("greatest(sales_rows, 1)"),
-            }
-        )
-        .withColumns(
-            {
-                "gma_group": F.expr("IF(has_assignment, gma_group, NULL)"),
-                "panel_rows": F.expr("sales_copies * spend_copies"),
-            }
+        _stack(spend, sales)
+        .unionByName(stand_ins, allowMissingColumns=True)
+        .groupBy("gma", "obs_date")
+        .agg(*map(F.expr, _CELL_SUMMARY), F.count("is_stand_in").alias("stand_ins"))
+        .join(assignment.selectExpr("gma", "gma_group AS arm", "true AS assigned"), "gma", "left")
+        .selectExpr(
+            "* EXCEPT (stand_ins, arm, assigned)",
+            "assigned IS NOT NULL AND sales_rows + stand_ins > 0 AS has_assignment",
+            "IF(has_assignment, arm, NULL) AS gma_group",
+            "greatest(spend_rows, 1) AS sales_copies",
+            "greatest(sales_rows, 1) AS spend_copies",
+            "sales_copies * spend_copies AS panel_rows",
         )
-        .drop("assigned", "stands_in")
     )
 
 

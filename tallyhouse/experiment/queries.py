@@ -185,7 +185,8 @@ def _panel_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _arm_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    return seasonality.arm_days(_panel_cells(spark, data_dir))
+    spend, assignment, sales = read_all(spark, data_dir, AD_SPEND, ASSIGNMENT, SALES)
+    return seasonality.arm_days(panel.city_days(spend, sales).join(assignment, "gma"))
 
 
 def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:

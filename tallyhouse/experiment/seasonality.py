@@ -1,12 +1,15 @@
 """Whether months and weekdays move sales, and whether they move both arms alike."""
 
+from collections import defaultdict
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.experiment import ARM_NAMES, CONTROL, TEST
 from tallyhouse.experiment.arms import EXPERIMENT_MONTHS, in_experiment
-from tallyhouse.functions.dates import WEEKDAYS, month_dummies, month_start, weekday_dummies
-from tallyhouse.models.linear import LinearFit, fit_linear, least_squares
+from tallyhouse.functions.dates import WEEKDAYS, month_name, month_start, weekday_name
+from tallyhouse.models.linear import LinearFit, fit_factor
 from tallyhouse.models.moments import moments
 from tallyhouse.sources.results import small_frame
 
@@ -15,7 +18,6 @@ MONTH_TERMS = EXPERIMENT_MONTHS[1:]
 WEEKDAY_TERMS = WEEKDAYS[:-1]
 TEST_MONTH = 3
 
-_WEIGHTING = {"weight": "n_rows", "spread": {"sales": "spread"}}
 _TERM_COLUMNS = (
     "term string, estimate double, std_error double, t_value double, p_value double, n_rows bigint"
 )
@@ -28,33 +30,31 @@ _STATISTIC_COLUMNS = (
 def arm_days(cells: DataFrame) -> DataFrame:
     """The panel's sales per arm and day: `n_rows`, their mean `sales` and their `spread` about it.
 
-    Every seasonal term depends on the day alone, so these few rows give the fits of the panel.
+    `cells` are city-days with their `gma_group`. Every seasonal term depends on the day alone, so
+    these few rows give the fits of the whole panel.
     """
     usable = in_experiment(cells).where("obs_date IS NOT NULL AND sales_n > 0")
     weighted = usable.selectExpr(
         "gma_group",
         "obs_date",
-        "sales_n * sales_copies AS n_rows",
+        "sales_n * greatest(spend_rows, 1) AS n_rows",
         "sales_sum / sales_n AS sales",
-        "sales_variance * sales_n * sales_copies AS spread",
+        "sales_variance * n_rows AS spread",
     )
-    pooled = moments(weighted, ["sales"], ["gma_group", "obs_date"], **_WEIGHTING)
-    return pooled.toDF(*weighted.columns)
+    return _pooled(weighted, "gma_group", "obs_date")
 
 
 def monthly_fits(days: DataFrame) -> dict[int, LinearFit]:
     """Sales on month indicators, fitted for each arm on its own."""
-    design = days.withColumns(month_dummies("obs_date", MONTH_TERMS))
-    fits = least_squares(design, "sales", MONTH_TERMS, ["gma_group"], **_WEIGHTING)
-    rows = {row.gma_group: row for row in fits.collect()}
-    return {arm: LinearFit.from_row(rows.get(arm), MONTH_TERMS) for arm in ARM_NAMES}
+    levels = _levels_by_arm(days, month_name("obs_date"), MONTH_TERMS)
+    return {arm: fit_factor(levels[arm], MONTH_TERMS) for arm in ARM_NAMES}
 
 
 def weekday_fit(days: DataFrame, arm: int = TEST, month: int = TEST_MONTH) -> LinearFit:
     """One arm's sales in one month of the year on weekday indicators."""
     chosen = days.where((F.col("gma_group") == arm) & (F.month("obs_date") == month))
-    design = chosen.withColumns(weekday_dummies("obs_date", WEEKDAY_TERMS))
-    return fit_linear(design, "sales", WEEKDAY_TERMS, **_WEIGHTING)
+    levels = _levels_by_arm(chosen, weekday_name("obs_date"), WEEKDAY_TERMS)
+    return fit_factor(levels[arm], WEEKDAY_TERMS)
 
 
 def monthly_table(spark: SparkSession, monthly: dict[int, LinearFit]) -> DataFrame:
@@ -95,3 +95,18 @@ def contrast(days: DataFrame) -> DataFrame:
         (test - F.lag(test).over(in_order)).alias("test_change"),
         (test - control - F.first(test - control).over(in_order)).alias("gap_change"),
     )
+
+
+def _pooled(summaries: DataFrame, *by: str) -> DataFrame:
+    """Merge summaries of sales into one per group."""
+    merged = moments(summaries, ["sales"], by, weight="n_rows", spread={"sales": "spread"})
+    return merged.toDF(*by, "n_rows", "sales", "spread")
+
+
+def _levels_by_arm(days: DataFrame, name: Column, terms: Sequence[str]) -> dict[int, dict]:
+    """Each arm's summary of sales per term. Days whose name is no term are the baseline."""
+    labelled = days.withColumn("term", F.when(F.lower(name).isin(*terms), F.lower(name)))
+    levels = defaultdict(dict)
+    for arm, term, *summary in _pooled(labelled, "gma_group", "term").collect():
+        levels[arm][term] = summary
+    return levels

@@ -3,28 +3,26 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.totals import sums
-
 
 def integrity_audit(jobs: DataFrame, bids: DataFrame, categories: DataFrame) -> DataFrame:
     """One row per check: its `violations` among the `checked_rows`, repeats included."""
-    return _checks_by_job(jobs, bids).unionByName(_checks_by_customer(jobs, categories))
+    return (
+        _checks_by_job(jobs, bids)
+        .union(_checks_by_customer(jobs, categories))
+        .union(_check_for_copies(bids))
+    )
 
 
 def _checks_by_job(jobs: DataFrame, bids: DataFrame) -> DataFrame:
-    distinct_bids = bids.groupBy(*bids.columns).agg(
+    per_job = bids.groupBy("job_id").agg(
         F.count("*").alias("bids"), F.count_if(F.col("rev_cents") <= 0).alias("unpaid")
     )
-    per_job = distinct_bids.groupBy("job_id").agg(
-        *sums("bids", "unpaid"), F.count("*").alias("distinct_bids")
-    )
     return _tally(
         per_job.join(jobs.withColumn("jobs", F.lit(1)), "job_id", "full"),
         bids={
             "bid_without_job_id": "sum(bids) FILTER (WHERE job_id IS NULL)",
             "bid_on_unknown_job": "sum(bids) FILTER (WHERE job_id IS NOT NULL AND jobs IS NULL)",
             "bid_not_positive": "sum(unpaid)",
-            "bid_repeated": "sum(bids - distinct_bids)",
         },
         jobs={
             "booked_without_bids": "count_if(booked_date IS NOT NULL AND bids IS NULL)",
@@ -43,6 +41,11 @@ def _checks_by_customer(jobs: DataFrame, categories: DataFrame) -> DataFrame:
     )
 
 
+def _check_for_copies(bids: DataFrame) -> DataFrame:
+    distinct = bids.groupBy(*bids.columns).agg(F.count("*").alias("bids"))
+    return _tally(distinct, bids={"bid_repeated": "sum(bids - 1)"})
+
+
 def _tally(joined: DataFrame, **checks: dict[str, str]) -> DataFrame:
     """Run checks in one aggregate. Each keyword is the column that counts its checks' rows."""
     results = [

@@ -17,18 +17,21 @@ def scorecard(bids: DataFrame, jobs: DataFrame) -> DataFrame:
     highest = having(bids, "job_id").groupBy("job_id").agg(F.max("rev_cents").alias("job_max"))
     booked = having(jobs, "booked_date").select("job_id", "booked_date")
     offers = (
-        having(bids, "provider_id")
+        lookup(having(bids, "provider_id"), highest.join(booked, "job_id", "left"), ["job_id"])
         .groupBy("provider_id", "job_id")
-        .agg(*price_totals(), F.max("rev_cents").alias("own_max"))
+        .agg(
+            *price_totals(),
+            F.bool_or(F.isnotnull("booked_date")).alias("is_booked"),
+            F.bool_or(F.col("rev_cents") == F.col("job_max")).alias("is_top"),
+        )
     )
     return (
-        lookup(offers, highest.join(booked, "job_id", "left"), ["job_id"])
-        .groupBy("provider_id")
+        offers.groupBy("provider_id")
         .agg(
             *sums("num_bids", "priced_bids", "total_cents"),
             F.count("job_id").alias("jobs_bid"),
-            F.count("booked_date").alias("jobs_booked"),
-            F.count_if(F.col("own_max") == F.col("job_max")).alias("jobs_top"),
+            F.count_if("is_booked").alias("jobs_booked"),
+            F.count_if("is_top").alias("jobs_top"),
         )
         .select("provider_id", "num_bids", "jobs_bid", "jobs_booked", "jobs_top", avg_payment())
     )
@@ -36,11 +39,11 @@ def scorecard(bids: DataFrame, jobs: DataFrame) -> DataFrame:
 
 def most_active_by_area(bids: DataFrame, jobs: DataFrame, top: int = 3) -> DataFrame:
     """The providers who bid on the most jobs of each area, down to rank `top` with all ties."""
-    offers = having(bids, "job_id", "provider_id").select("job_id", "provider_id").distinct()
+    offers = having(bids, "job_id", "provider_id").select("job_id", "provider_id")
     activity = (
         with_area(offers, having(jobs, "area"))
         .groupBy("area", "provider_id")
-        .agg(F.count("*").alias("jobs_bid"))
+        .agg(F.count_distinct("job_id").alias("jobs_bid"))
     )
     return rank_by_count(materialize(activity), ["area"], "jobs_bid", top).select(
         "area", "provider_id", "jobs_bid", F.col("rank").cast("int").alias("provider_rank")

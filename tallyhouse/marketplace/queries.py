@@ -26,7 +26,7 @@ from tallyhouse.marketplace import (
 from tallyhouse.operators.frequent import frequent_values
 from tallyhouse.sources.results import replace_table
 from tallyhouse.sources.tables import BIDS, CATEGORIES, JOB_UPDATES, JOBS, read_all
-from tallyhouse.sources.workspace import materialize, output_folder
+from tallyhouse.sources.workspace import checkpoint, output_folder
 
 
 def monthly_activity(
@@ -206,7 +206,9 @@ def booking_propensity(
 def job_facts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each job with its channel, time to booking and bid summary, split by posting month."""
     wide = facts.job_facts(*read_all(spark, data_dir, JOBS, BIDS, CATEGORIES))
-    by_month = wide.withColumn("posted_month", month_start("posted_date"))
+    dated = wide.withColumn("posted_month", month_start("posted_date"))
+    # Rebalancing gathers a quiet month into one file and splits a busy one over many tasks.
+    by_month = dated.hint("rebalance", "posted_month")
     path = f"{output_folder(spark, output_dir)}/job_facts"
     return replace_table(by_month, path, partition_by="posted_month").drop("posted_month")
 
@@ -238,6 +240,6 @@ def _publish(
     report: reports.Report, spark: SparkSession, data_dir: str, output_dir: str | None
 ) -> DataFrame:
     """Compute a report once, write its CSV files, and return its typed rows."""
-    rows = materialize(report.compute(*read_all(spark, data_dir, *report.inputs)))
+    rows = checkpoint(report.compute(*read_all(spark, data_dir, *report.inputs)))
     report.export(rows, output_folder(spark, output_dir))
     return rows

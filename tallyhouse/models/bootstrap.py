@@ -6,6 +6,8 @@ from math import exp, factorial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.parallel import shuffle_partitions
+
 # Cumulative Poisson(1) probabilities of 0, 1, 2, ... draws. More than 12 is a 1e-10 event.
 _DRAW_LIMITS = list(accumulate(exp(-1) / factorial(draws) for draws in range(13)))
 
@@ -17,11 +19,10 @@ def resample(df: DataFrame, key: str, resamples: int, seed: int) -> DataFrame:
     row needs to know of another. They come from a hash of the row's unique key, which makes them
     the same on a rerun or a retried task. Aggregate by resample next, and the rows are never held.
     """
-    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     uniform = F.shiftrightunsigned(F.xxhash64(key, "resample", F.lit(seed)), 11) / float(2**53)
     draws = " + ".join(f"int(_uniform >= {limit!r}D)" for limit in _DRAW_LIMITS)
     return (
-        df.repartition(tasks, key)
+        df.repartition(shuffle_partitions(df), key)
         .withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(resamples))))
         .withColumn("_uniform", uniform)
         .withColumn("draws", F.expr(draws))

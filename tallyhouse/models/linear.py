@@ -8,12 +8,13 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from math import sqrt
 
-from pyspark.sql import Column, DataFrame, Row
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import SingularFitError
 from tallyhouse.models.distributions import f_p_value, reported, t_critical, t_p_value
-from tallyhouse.models.moments import column_pairs, moments, noise_floor, product
+from tallyhouse.models.moments import ROUNDING_NOISE, column_pairs, moments, noise_floor, product
 
 INTERCEPT = "intercept"
 
@@ -27,10 +28,9 @@ def least_squares(
     features: Sequence[str],
     by: Sequence[str] = (),
     weight: str | None = None,
-    spread: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Fit each group's complete rows. See `moments` for the arguments and `solve` for the result."""
-    return solve(moments(df, [*features, label], by, weight, spread), features, by)
+    """Fit each group's complete rows, each counting `weight` times. See `solve` for the result."""
+    return solve(moments(df, [*features, label], by, weight), features, by)
 
 
 def solve(table: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -117,14 +117,6 @@ class LinearFit:
     means: Sequence[float]
     inverse: Sequence[Sequence[float]]
 
-    @classmethod
-    def from_row(cls, row: Row | None, features: Sequence[str]) -> "LinearFit":
-        """The fit in a row of `solve`. A singular or absent fit raises `SingularFitError`."""
-        if row is None or row.aliased_term:
-            raise SingularFitError(row.aliased_term if row else INTERCEPT)
-        values = {name: row[name] for name in cls.__dataclass_fields__ if name != "features"}
-        return cls(features=tuple(features), **values)
-
     @property
     def df_residual(self) -> int:
         """Rows less estimated coefficients."""
@@ -191,16 +183,45 @@ class LinearFit:
         return sum(products, F.lit(1 / self.n_rows))
 
 
-def fit_linear(
-    df: DataFrame,
-    label: str,
-    features: Sequence[str],
-    weight: str | None = None,
-    spread: Mapping[str, str] | None = None,
-) -> LinearFit:
+def fit_linear(df: DataFrame, label: str, features: Sequence[str]) -> LinearFit:
     """Fit one model to all complete rows. A singular fit raises `SingularFitError`."""
-    (row,) = least_squares(df, label, features, (), weight, spread).collect()
-    return LinearFit.from_row(row, features)
+    (row,) = least_squares(df, label, features).collect()
+    results = row.asDict()
+    if aliased := results.pop("aliased_term"):
+        raise SingularFitError(aliased)
+    return LinearFit(tuple(features), **results)
+
+
+def fit_factor(levels: Mapping[str | None, Sequence], terms: Sequence[str]) -> LinearFit:
+    """Fit a label on indicators that exclude each other, from a summary of each level.
+
+    `levels` gives the label's count, mean and sum of squared deviations per term, and under None
+    for the baseline. Each estimate is then a difference of two means, and no indicator is built.
+    """
+    absent = [term for term in terms if term not in levels]
+    if absent or None not in levels:
+        # Without a baseline the indicators add up to the intercept, and the last is redundant.
+        raise SingularFitError((absent or terms[-1:])[0] if levels else INTERCEPT)
+    sizes, means, spreads = np.array([levels[term] for term in (None, *terms)], float).T
+    n_rows, residual_ss = int(sizes.sum()), max(0.0, float(spreads.sum()))
+    mean = sizes @ means / n_rows
+    total_ss = residual_ss + float(sizes @ (means - mean) ** 2)
+    inverse = np.diag(1 / sizes[1:]) + 1 / sizes[0]
+    df = n_rows - len(sizes)
+    return LinearFit(
+        features=tuple(terms),
+        n_rows=n_rows,
+        estimates=[float(means[0]), *(means[1:] - means[0]).tolist()],
+        std_errors=[
+            sqrt(residual_ss / df * scale) if df else None
+            for scale in (1 / sizes[0], *inverse.diagonal())
+        ],
+        r_squared=1 - residual_ss / total_ss if total_ss > ROUNDING_NOISE * n_rows * mean**2 else None,
+        residual_ss=residual_ss,
+        total_ss=total_ss,
+        means=(sizes[1:] / n_rows).tolist(),
+        inverse=inverse.tolist(),
+    )
 
 
 def _swept(i: int, j: int, k: int) -> str:

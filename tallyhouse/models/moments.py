@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.missing import having
 
 # A column counts as constant when its variance is this small against its squared mean.
-_ROUNDING_NOISE = 1e-24
+ROUNDING_NOISE = 1e-24
 
 
 def product(i: int, j: int) -> str:
@@ -29,7 +29,7 @@ def column_pairs(count: int) -> list[tuple[int, int]]:
 
 def noise_floor(i: int) -> str:
     """SQL for the largest sum of squares that rounding alone can give a constant column i."""
-    return f"{_ROUNDING_NOISE} * n * mean_{i} * mean_{i}"
+    return f"{ROUNDING_NOISE} * n * mean_{i} * mean_{i}"
 
 
 def moments(

@@ -1,8 +1,10 @@
 """Primary-key and not-null rules, checked as jobs because files cannot enforce them."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import ConstraintError
@@ -16,11 +18,11 @@ def check_constraints(df: DataFrame, key: Sequence[str], not_null: Sequence[str]
     stand on several rows, `surplus_rows` are the rows beyond one per key, and `conflicting_keys`
     stand on rows that differ.
     """
-    versions = df.groupBy(*df.columns).agg(F.count("*").alias("_copies"))
-    per_key = versions.groupBy(*key).agg(
-        F.sum("_copies").alias("_rows"),
-        F.count("*").alias("_versions"),
-        F.sum(F.when(any_null(*key, *not_null), F.col("_copies"))).alias("_null_rows"),
+    others = [name for name in df.columns if name not in key]
+    per_key = df.groupBy(*key).agg(
+        F.count("*").alias("_rows"),
+        F.count_if(any_null(*key, *not_null)).alias("_null_rows"),
+        reduce(or_, map(_varies, others), F.lit(False)).alias("_conflicts"),
     )
     is_complete = ~any_null(*key)
     counts = per_key.agg(
@@ -28,7 +30,7 @@ def check_constraints(df: DataFrame, key: Sequence[str], not_null: Sequence[str]
         F.zeroifnull(F.sum("_null_rows")).alias("null_rows"),
         F.count_if(is_complete & (F.col("_rows") > 1)).alias("repeated_keys"),
         F.zeroifnull(F.sum(F.when(is_complete, F.col("_rows") - 1))).alias("surplus_rows"),
-        F.count_if(is_complete & (F.col("_versions") > 1)).alias("conflicting_keys"),
+        F.count_if(is_complete & F.col("_conflicts")).alias("conflicting_keys"),
     )
     return counts.withColumn("passed", F.expr("null_rows = 0 AND repeated_keys = 0"))
 
@@ -43,3 +45,8 @@ def require_constraints(
             f"{name} has {found.repeated_keys} repeated value(s) of {', '.join(key)} and "
             f"{found.null_rows} row(s) with a null in {', '.join([*key, *not_null])}"
         )
+
+
+def _varies(column: str) -> Column:
+    """Whether a group has two values of the column, null counting as one."""
+    return (F.min(column) != F.max(column)) | F.count(column).between(1, F.count("*") - 1)

@@ -12,6 +12,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.parallel import shuffle_partitions
+
 ROWS_PER_SLICE = 20_000
 
 # Bounds the broadcast list of hot keys. A key beyond it holds under 0.01% of the rows.
@@ -33,7 +35,7 @@ def hot_keys(loads: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     At most `MAX_HOT_KEYS` rows come back, the same ones on every run, so they may be broadcast.
     """
-    most_slices = 4 * int(loads.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most_slices = 4 * shuffle_partitions(loads)
     slices = F.least(F.ceil(F.col("_load") / ROWS_PER_SLICE), F.lit(most_slices)).cast("int")
     heavy = loads.where(F.col("_load") > ROWS_PER_SLICE)
     heaviest = heavy.orderBy(F.desc("_load"), *keys).limit(MAX_HOT_KEYS)
@@ -43,12 +45,12 @@ def hot_keys(loads: DataFrame, keys: Sequence[str]) -> DataFrame:
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join many `rows` per key to a `table` with one row per key. Null keys match nothing.
 
-    `how` is inner, left, left_semi or left_anti. A table within the session's broadcast limit
-    needs no slices, because Spark then joins it without shuffling the rows.
+    `how` is inner, left, left_semi or left_anti. Few rows need no slices, and nor does a table
+    within the session's broadcast limit, which Spark joins without shuffling the rows.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
-    if _within_broadcast_limit(table):
+    if _estimated_bytes(table) <= _broadcast_limit(table) or _reads_little(rows):
         return rows.join(table, list(keys), how)
     hot = hot_keys(rows.groupBy(*keys).agg(F.count("*").alias("_load")), keys)
     split = _sliced(rows, hot, keys, is_split=F.lit(True))
@@ -56,9 +58,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return split.join(copied, [*keys, "_slice"], how).drop("_slice")
 
 
-def with_group_summary(
-    rows: DataFrame, keys: Sequence[str], *aggregates: Column
-) -> DataFrame:
+def with_group_summary(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """Put aggregates of each key's rows beside those rows; they are null for a null key.
 
     A window over the key would do the same, but in one task per key.
@@ -73,6 +73,8 @@ def join_repeated(left: DataFrame, right: DataFrame, keys: Sequence[str], how: s
     """
     if how not in ("inner", "left", "full"):
         raise ValueError(f"how must be inner, left or full, not {how!r}")
+    if _reads_little(left) and _reads_little(right):
+        return join_null_safe(left, right, keys, how)
     sides = left.select(*keys, F.lit(True).alias("_is_left")).union(
         right.select(*keys, F.lit(False))
     )
@@ -127,7 +129,18 @@ def _sliced(side: DataFrame, hot: DataFrame, keys: Sequence[str], is_split: Colu
     )
 
 
-def _within_broadcast_limit(df: DataFrame) -> bool:
-    """Whether Spark's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+def _estimated_bytes(df: DataFrame) -> int:
+    """The size by which Spark decides how to join the rows."""
+    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def _reads_little(df: DataFrame) -> bool:
+    """Whether all the tables behind the rows together are within Spark's broadcast limit."""
+    tables = df._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (tables.apply(number).stats().sizeInBytes() for number in range(tables.size()))
+    return sum(sizes) <= _broadcast_limit(df)
+
+
+def _broadcast_limit(df: DataFrame) -> int:
+    """`spark.sql.autoBroadcastJoinThreshold` in bytes."""
+    return df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -7,14 +7,14 @@ by range partitioning, each block is handled on its own, and only the blocks' si
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import ColumnOrName
 from tallyhouse.operators.joins import hot_keys, join_null_safe, lookup
 from tallyhouse.operators.missing import having
 from tallyhouse.sources.results import small_frame
-from tallyhouse.sources.workspace import materialize
+from tallyhouse.sources.workspace import checkpoint
 
 
 def sort_with_ties(df: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
@@ -25,7 +25,7 @@ def sort_with_ties(df: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
 def number_rows(df: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     """Sort the rows by an order without ties and add `row_no`, from 1 without gaps."""
     placed = {"_block": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
-    blocks = materialize(df.orderBy(*order).withColumns(placed))
+    blocks = checkpoint(df.orderBy(*order).withColumns(placed))
     # One row per partition: ids are consecutive within it, so one shift turns them into places.
     sizes = sorted(blocks.groupBy("_block").agg(F.min("_id"), F.count("*")).collect())
     starts = accumulate((rows for _, _, rows in sizes), initial=1)
@@ -45,10 +45,17 @@ def first_rows(df: DataFrame, key: str, limit: int) -> DataFrame:
 
 
 def top_per_group(df: DataFrame, group: Sequence[str], value: str) -> DataFrame:
-    """Every row that has its group's highest value. Rows lacking a group or value never do."""
+    """Every row that has its group's highest value. Rows lacking a group or value never do.
+
+    Spark applies a filter on the rank before it shuffles, so only each task's leaders move. A hot
+    group, all of whose rows may tie, is compared with its maximum in place.
+    """
     rows = having(df, *group, value)
-    maxima = rows.groupBy(*group).agg(F.max(value).alias(value))
-    return lookup(rows, maxima, [*group, value], "left_semi").select(*df.columns)
+    hot = F.broadcast(checkpoint(_hot_groups(rows, group, value)))
+    rank = F.rank().over(Window.partitionBy(*group).orderBy(F.desc(value)))
+    ordinary = rows.join(hot, list(group), "left_anti").withColumn("_rank", rank).where("_rank = 1")
+    of_hot_groups = rows.join(hot, list(group)).where(F.col(value) == F.col("group_max"))
+    return ordinary.select(*df.columns).union(of_hot_groups.select(*df.columns))
 
 
 def value_positions(
@@ -62,7 +69,7 @@ def value_positions(
     order = F.desc(value) if descending else F.asc(value)
     counts = df.groupBy(*group, value).agg(F.count("*").alias("value_rows"))
     # Range bounds are drawn at random, so the blocks are fixed before two branches read them.
-    blocks = materialize(
+    blocks = checkpoint(
         counts.repartitionByRange(*group, order).withColumn("_block", F.spark_partition_id())
     )
 
@@ -118,8 +125,7 @@ def rank_in_group(df: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     are ranked by their distinct values, in blocks.
     """
     rows = having(df, *group, value)
-    loads = rows.groupBy(*group).agg(F.count("*").alias("_load"), F.max(value).alias("group_max"))
-    hot = F.broadcast(materialize(hot_keys(loads, group).drop("_slices")))
+    hot = F.broadcast(checkpoint(_hot_groups(rows, group, value)))
 
     ordered = Window.partitionBy(*group).orderBy(F.desc(value))
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -153,10 +159,16 @@ def rank_by_count(
     return lookup(counts, ranks, [*group, count], "inner")
 
 
-def _sum_before(column: str, window) -> Column:
+def _hot_groups(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+    """The bounded list of groups that are too large for a window, each with its `group_max`."""
+    loads = rows.groupBy(*group).agg(F.count("*").alias("_load"), F.max(value).alias("group_max"))
+    return hot_keys(loads, group).drop("_slices")
+
+
+def _sum_before(column: str, window: WindowSpec) -> Column:
     return F.sum(column).over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col(column)
 
 
-def _sum_of_all(column: str, window) -> Column:
+def _sum_of_all(column: str, window: WindowSpec) -> Column:
     whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return F.sum(column).over(whole)

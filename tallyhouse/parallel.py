@@ -1,11 +1,16 @@
-"""Running independent Spark actions side by side."""
+"""Keeping the whole cluster busy."""
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def shuffle_partitions(df: DataFrame) -> int:
+    """Over how many tasks the session spreads a shuffle."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:

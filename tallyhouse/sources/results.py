@@ -48,9 +48,5 @@ class ResultFolder:
 
 
 def _writer(df: DataFrame, partition_by: str | None) -> DataFrameWriter:
-    # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
-    if partition_by:
-        writer = df.hint("rebalance", partition_by).write.partitionBy(partition_by)
-    else:
-        writer = df.write
+    writer = df.write.partitionBy(partition_by) if partition_by else df.write
     return writer.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)

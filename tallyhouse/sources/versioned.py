@@ -102,9 +102,10 @@ class KeyedTable:
         if self.last_batch() is None:
             self.upsert(rows, INITIAL_BATCH)
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return self._resolve(*self._pieces())
+    def read(self, before: float = inf) -> DataFrame:
+        """The current rows, or the rows as they stood before a recent batch."""
+        snapshot, changes = self._pieces(before)
+        return self._newest(self._versions(snapshot, changes), changes)
 
     def upsert(self, rows: DataFrame, batch: int) -> DataFrame:
         """Put the rows in place of the stored ones of the same keys, and return them as stored."""
@@ -120,44 +121,42 @@ class KeyedTable:
 
     @contextmanager
     def merging(self, rows: DataFrame, batch: int) -> Iterator[tuple[DataFrame, DataFrame]]:
-        """Merge a batch and yield its keys' rows before and after, for reports to follow."""
+        """Merge a batch and yield its keys' rows before and after, for a report to follow."""
         snapshot, changes = self._pieces(before=batch)
         if not snapshot:
             after = self.upsert(self._combine(rows), batch)
             yield after.limit(0), after
             return
-        with (
-            cached(self._combine(rows)) as arrivals,
-            cached(self._resolve(snapshot, changes, self._selector(arrivals))) as before,
-        ):
-            yield before, self.upsert(self._combine(before.unionByName(arrivals)), batch)
+        with cached(self._combine(rows)) as arrivals:
+            versions = self._with_keys_of(self._versions(snapshot, changes), arrivals)
+            with cached(self._newest(versions, changes)) as before:
+                yield before, self.upsert(self._combine(before.unionByName(arrivals)), batch)
 
     def _pieces(self, before: float = inf) -> tuple[list[int], list[int]]:
         """The last snapshot, as a list of at most one number, and the changes that follow it."""
         snapshot = self._snapshots.batches(before)[-1:]
         return snapshot, [n for n in self._changes.batches(before) if snapshot and n > snapshot[0]]
 
-    def _selector(self, arrivals: DataFrame) -> Combine:
-        """Narrows stored rows to the arriving keys, skipping files outside their range."""
+    def _versions(self, snapshot: list[int], changes: list[int]) -> DataFrame:
+        return self._snapshots.read(snapshot).unionByName(self._changes.read(changes))
+
+    def _with_keys_of(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
+        """The stored rows of the given rows' keys. Files outside their range are not read."""
         leading = self._key[0]
-        low, high = arrivals.agg(F.min(leading), F.max(leading)).first()
-        keys = arrivals.select(*self._key).distinct()
-        in_range = F.col(leading).between(low, high)
-        return lambda stored: lookup(stored.where(in_range), keys, self._key, "left_semi")
-
-    def _resolve(
-        self, snapshot: list[int], changes: list[int], select: Combine = lambda stored: stored
-    ) -> DataFrame:
+        in_range = F.col(leading).between(*rows.agg(F.min(leading), F.max(leading)).first())
+        keys = rows.select(*self._key).distinct()
+        return lookup(stored.where(in_range), keys, self._key, "left_semi")
+
+    def _newest(self, versions: DataFrame, changes: list[int]) -> DataFrame:
         """Each key's rows from the last batch that holds the key."""
-        rows = select(self._snapshots.read(snapshot).unionByName(self._changes.read(changes)))
         if changes:
             changed = self._changes.read(changes)
-            newest = changed.groupBy(*self._key).agg(F.max("batch").alias("_newest"))
-            rows = lookup(rows, newest, self._key).where("_newest IS NULL OR batch = _newest")
-        return rows.drop("batch", "_newest")
+            last = changed.groupBy(*self._key).agg(F.max("batch").alias("_last"))
+            versions = lookup(versions, last, self._key).where("_last IS NULL OR batch = _last")
+        return versions.drop("batch", "_last")
 
     def _compact(self, snapshot: list[int], changes: list[int]) -> None:
-        self._store(self._snapshots, self._resolve(snapshot, changes), changes[-1])
+        self._store(self._snapshots, self.read(before=changes[-1] + 1), changes[-1])
         # The pieces that were just folded stay until next time, for readers still on them.
         self._snapshots.discard_own(before=snapshot[0])
         self._changes.discard_own(before=changes[0])

@@ -16,13 +16,12 @@ def shared_dir(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_DIR_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
-            raise TallyhouseError(f"set {SHARED_DIR_SETTING} to a folder on shared storage")
-        folder = tempfile.mkdtemp(prefix="tallyhouse-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-    return folder
+    if folder:
+        return folder
+    if not context.master.startswith("local"):
+        raise TallyhouseError(f"set {SHARED_DIR_SETTING} to a folder on shared storage")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
+    return context.getCheckpointDir()
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
@@ -31,8 +30,20 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute the rows once and keep them, in order, where a lost executor cannot take them."""
-    shared_dir(df.sparkSession)
+    """Compute the rows once into a table in the shared folder, which outlives any executor.
+
+    Later steps read only the columns they need, and Spark plans their joins by the true size.
+    """
+    path = output_folder(df.sparkSession, None)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Compute the rows once into the shared folder, keeping their partitions and their order."""
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_dir(df.sparkSession))
     return df.checkpoint()
 
 
