@@ -27,7 +27,9 @@ def read_headers(lines: DataFrame, feeds: Sequence[str]) -> dict[str, list[str]]
         .select("feed", F.transform(csv_fields("header"), field_text))
     )
     return {
-        feed: [plain_name(name or "") for name in names] for feed, names in headers.collect() if names
+        feed: [plain_name(name or "") for name in names]
+        for feed, names in headers.collect()
+        if names
     }
 
 

@@ -122,7 +122,8 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     log_as_jobs = replace(JOB_UPDATES, key=JOBS.key, not_null=JOBS.not_null)
 
     def check(table: Table) -> DataFrame:
-        found = constraints.check_constraints(table.read(spark, data_dir), table.key, table.not_null)
+        rows = table.read(spark, data_dir)
+        found = constraints.check_constraints(rows, table.key, table.not_null)
         return found.select(F.lit(table.name).alias("table_name"), "*")
 
     keyed = (JOBS, log_as_jobs, CATEGORIES, ASSIGNMENT, AD_SPEND, SALES)

@@ -75,7 +75,7 @@ def quarantined(records: DataFrame) -> DataFrame:
 
 
 def file_verdicts(lines: DataFrame, records: DataFrame, table: Table) -> DataFrame:
-    """Per file of the feed: its records, its bad ones, and the rows to load, which is all or none."""
+    """Per file of the feed: its records, its bad ones, and the rows to load: all or none."""
     files = lines.where(F.col("feed") == table.name).groupBy("feed", "file_name")
     sizes = files.agg(F.count_if(F.col("line_no") > 1).alias("records"))
     faults = quarantined(records).groupBy("file_name").agg(

@@ -3,7 +3,7 @@ WITH lines AS (
 ), headers AS (
     SELECT feed, len(fields) AS width, unnest(fields) AS header,
            generate_subscripts(fields, 1)::INT AS ordinal
-    FROM (SELECT feed, arg_min(fields, line_id) AS fields FROM lines WHERE line_no = 1 GROUP BY feed)
+    FROM (SELECT feed, arg_min(fields, line_id) AS fields FROM lines WHERE line_no = 1 GROUP BY ALL)
 ), cells AS (
     SELECT headers.feed, ordinal, header, line_id,
            if(fields[ordinal] IN ('NA', 'NaN'), NULL, fields[ordinal]) AS cell

@@ -1,5 +1,5 @@
 SELECT passenger_id, pclass, nullif(name, '') AS name, nullif(sex, '') AS sex,
-       nullif(age, 'NaN'::DOUBLE) AS age, sibsp, parch, nullif(ticket, '') AS ticket,
-       nullif(fare, 'NaN'::DOUBLE) AS fare, nullif(cabin, '') AS cabin,
+       if(isnan(age), NULL, age) AS age, sibsp, parch, nullif(ticket, '') AS ticket,
+       if(isnan(fare), NULL, fare) AS fare, nullif(cabin, '') AS cabin,
        nullif(embarked, '') AS embarked
 FROM passengers_holdout

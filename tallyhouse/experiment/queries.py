@@ -13,9 +13,11 @@ from tallyhouse.experiment import (
     audit,
     panel,
     roas,
+    robustness,
     scatter,
     seasonality,
 )
+from tallyhouse.models.linear import STATISTICS_SCHEMA
 from tallyhouse.sources.results import replace_table, small_frame
 from tallyhouse.sources.tables import AD_SPEND, ASSIGNMENT, SALES, read_all
 from tallyhouse.sources.workspace import materialize, output_folder
@@ -112,6 +114,23 @@ def pre_post_means(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CU
     return _cities(spark, data_dir, cutoff).drop("cost_pre")
 
 
+def roas_estimate(
+    spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF, level: float = DEFAULT_LEVEL
+) -> DataFrame:
+    """Give the study's answer alone: the return on ad spend, its interval and the `n` cities."""
+    result = roas.headline(roas.fit_roas(_cities(spark, data_dir, cutoff)), level)
+    columns = "roas double, std_error double, ci_low double, ci_high double, n bigint"
+    return small_frame(spark, [{**result, "n": result["cities"]}], columns)
+
+
+def roas_fit_statistics(
+    spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF
+) -> DataFrame:
+    """Give the explained variance, residual error and F test of the return's regression."""
+    fit = roas.fit_roas(_cities(spark, data_dir, cutoff))
+    return small_frame(spark, [fit.statistics()], STATISTICS_SCHEMA)
+
+
 def roas_coefficients(
     spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF, level: float = DEFAULT_LEVEL
 ) -> DataFrame:
@@ -180,6 +199,50 @@ def roas_bootstrap_interval(
     )
 
 
+def roas_robust_interval(
+    spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF, level: float = DEFAULT_LEVEL
+) -> DataFrame:
+    """Give the return an interval that allows for unequal noise, in one more pass over cities."""
+    cities = materialize(_cities(spark, data_dir, cutoff))
+    return small_frame(
+        spark,
+        [robustness.robust_interval(cities, roas.fit_roas(cities), level)],
+        "cities bigint, roas double, classical_std_error double, std_error double, "
+        "ci_low double, ci_high double",
+    )
+
+
+def roas_placebo(
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: date = DEFAULT_CUTOFF,
+    level: float = DEFAULT_LEVEL,
+    days: int = 30,
+) -> DataFrame:
+    """Repeat the regression on sales from before the test, where spend should show no return."""
+    cities = robustness.placebo_cities(_pairs(spark, data_dir), cutoff, days)
+    return roas.coefficient_table(spark, roas.fit_roas(cities), level)
+
+
+def roas_by_city_size(
+    spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF
+) -> DataFrame:
+    """Estimate the return in small, middling and large cities, to see where spend pays best."""
+    return robustness.by_city_size(materialize(_cities(spark, data_dir, cutoff)))
+
+
+def daily_lift(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
+    """Follow the test arm's lead in sales day by day, which should open only with the ads."""
+    return robustness.daily_lift(*read_all(spark, data_dir, SALES, ASSIGNMENT), cutoff)
+
+
+def spend_compliance(
+    spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF
+) -> DataFrame:
+    """Show whether ads ran as planned: in the test arm only, and not before the cutoff."""
+    return robustness.compliance(*read_all(spark, data_dir, AD_SPEND, ASSIGNMENT), cutoff)
+
+
 def _panel_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel.panel_cells(*read_all(spark, data_dir, AD_SPEND, ASSIGNMENT, SALES))
 

@@ -23,7 +23,7 @@ LABEL = "sales_test"
 FEATURES = ("sales_pre", "cost_test")
 
 # The place of spend among the estimates, which start with the intercept.
-_SPEND = 2
+SPEND = 2
 
 
 def city_means(pairs: DataFrame, cutoff: date) -> DataFrame:
@@ -51,7 +51,7 @@ def fit_roas(cities: DataFrame, spend: str = "cost_test") -> LinearFit:
 
 def headline(fit: LinearFit, level: float) -> dict:
     """The return with its standard error and interval, and the cities and fit behind it."""
-    spend = fit.coefficients(level)[_SPEND]
+    spend = fit.coefficients(level)[SPEND]
     return {**spend, "roas": spend["estimate"], "cities": fit.n_rows, "r_squared": fit.r_squared}
 
 
@@ -72,7 +72,7 @@ def city_residuals(cities: DataFrame, fit: LinearFit) -> DataFrame:
         fit.prediction().alias("fitted"),
         (F.col(LABEL) - fit.prediction()).alias("residual"),
         fit.leverage().alias("leverage"),
-        (F.col("cost_test") * fit.estimates[_SPEND]).alias("daily_lift"),
+        (F.col("cost_test") * fit.estimates[SPEND]).alias("daily_lift"),
     )
 
 
@@ -128,8 +128,8 @@ def running_estimate(pairs: DataFrame, cutoff: date) -> DataFrame:
     return solve(so_far, FEATURES, ["through_date"]).select(
         "through_date",
         F.col("n_rows").alias("cities"),
-        F.when(F.col("n_rows") > len(columns), F.col("estimates")[_SPEND]).alias("roas"),
-        F.col("std_errors")[_SPEND].alias("std_error"),
+        F.when(F.col("n_rows") > len(columns), F.col("estimates")[SPEND]).alias("roas"),
+        F.col("std_errors")[SPEND].alias("std_error"),
     )
 
 
@@ -155,8 +155,9 @@ def bootstrap_interval(cities: DataFrame, level: float, resamples: int, seed: in
     resamples have no estimate and are passed over.
     """
     sample = with_both_periods(cities).select("gma", LABEL, *FEATURES)
-    fits = least_squares(resample(sample, "gma", resamples, seed), LABEL, FEATURES, ["resample"], "draws")
-    returns = F.col("estimates")[_SPEND]
+    drawn = resample(sample, "gma", resamples, seed)
+    fits = least_squares(drawn, LABEL, FEATURES, by=["resample"], weight="draws")
+    returns = F.col("estimates")[SPEND]
     return fits.agg(
         F.stddev_samp(returns).alias("std_error"),
         F.percentile(returns, (1 - level) / 2).alias("ci_low"),

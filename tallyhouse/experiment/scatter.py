@@ -52,7 +52,9 @@ def _with_clicks(spend: DataFrame) -> DataFrame:
     return spend.where(F.col("ad_clicks") > 0)
 
 
-def _binned(feed: DataFrame, value: str, axis: str, low: float, high: float, bins: int) -> DataFrame:
+def _binned(
+    feed: DataFrame, value: str, axis: str, low: float, high: float, bins: int
+) -> DataFrame:
     """Rows and their sum per city, day and bin. Values beyond the extremes are in no pair."""
     number = equal_width_bin(F.col(value), low, high, bins).alias(f"{axis}_bin")
     return (

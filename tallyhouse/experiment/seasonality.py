@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.experiment import ARM_NAMES, CONTROL, TEST
 from tallyhouse.experiment.arms import EXPERIMENT_MONTHS, in_experiment
 from tallyhouse.functions.dates import WEEKDAYS, month_name, month_start, weekday_name
-from tallyhouse.models.linear import LinearFit, fit_factor
+from tallyhouse.models.linear import STATISTICS_SCHEMA, LinearFit, fit_factor
 from tallyhouse.models.moments import moments
 from tallyhouse.sources.results import small_frame
 
@@ -21,10 +21,6 @@ TEST_MONTH = 3
 _TERM_COLUMNS = (
     "term string, estimate double, std_error double, t_value double, p_value double, n_rows bigint"
 )
-_STATISTIC_COLUMNS = (
-    "model string, n_rows bigint, df_model int, df_residual bigint, r_squared double, "
-    "adj_r_squared double, residual_se double, f_statistic double, f_p_value double"
-)
 
 
 def arm_days(cells: DataFrame) -> DataFrame:
@@ -59,7 +55,7 @@ def weekday_fit(days: DataFrame, arm: int = TEST, month: int = TEST_MONTH) -> Li
 
 def monthly_table(spark: SparkSession, monthly: dict[int, LinearFit]) -> DataFrame:
     """The coefficients of both arms' monthly fits."""
-    rows = ({"gma_group": arm, **term} for arm, fit in monthly.items() for term in fit.coefficients())
+    rows = ({"gma_group": arm, **term} for arm in monthly for term in monthly[arm].coefficients())
     return small_frame(spark, rows, f"gma_group int, {_TERM_COLUMNS}")
 
 
@@ -75,7 +71,7 @@ def statistics_table(
     fits = {f"{ARM_NAMES[arm]}_months": fit for arm, fit in monthly.items()}
     fits["test_weekdays"] = weekday
     rows = ({"model": name, **fit.statistics()} for name, fit in fits.items())
-    return small_frame(spark, rows, _STATISTIC_COLUMNS)
+    return small_frame(spark, rows, f"model string, {STATISTICS_SCHEMA}")
 
 
 def contrast(days: DataFrame) -> DataFrame:
@@ -85,7 +81,8 @@ def contrast(days: DataFrame) -> DataFrame:
         rows = F.when(F.col("gma_group") == arm, F.col("n_rows"))
         return (F.sum(rows * F.col("sales")) / F.sum(rows)).alias(f"{ARM_NAMES[arm]}_mean")
 
-    months = days.groupBy(month_start("obs_date").alias("month_start")).agg(mean(CONTROL), mean(TEST))
+    month = month_start("obs_date").alias("month_start")
+    months = days.groupBy(month).agg(mean(CONTROL), mean(TEST))
     in_order = Window.orderBy("month_start")
     control, test = F.col("control_mean"), F.col("test_mean")
     return months.select(

@@ -1,5 +1,5 @@
 SELECT gma, obs_date,
-       nullif(sales, 'NaN'::DOUBLE) AS sales,
+       if(isnan(sales), NULL, sales) AS sales,
        ['control', 'test'][gma_group + 1] AS arm,
        ['pre', 'test'][(obs_date >= DATE '2014-03-02')::INT + 1] AS phase,
        (monthname(obs_date) = 'January')::INT AS january,

@@ -7,8 +7,8 @@ WITH arms_and_sales AS (
 SELECT coalesce(sold.gma, spent.gma) AS gma,
        coalesce(sold.obs_date, spent.obs_date) AS obs_date,
        gma_group, ad_clicks,
-       nullif(cost_clicks, 'NaN'::DOUBLE) AS cost_clicks,
-       nullif(sales, 'NaN'::DOUBLE) AS sales,
+       if(isnan(cost_clicks), NULL, cost_clicks) AS cost_clicks,
+       if(isnan(sales), NULL, sales) AS sales,
        from_assignment, from_sales, from_spend
 FROM arms_and_sales sold
 FULL JOIN (SELECT *, true AS from_spend FROM ad_spend) spent

@@ -21,8 +21,8 @@ Period = Callable[[str], Column]
 
 
 def activity_counts(jobs: DataFrame, period: Period = month_start) -> DataFrame:
-    """Per active `month`: jobs `posted` in it, and jobs `booked` in it whenever they were posted."""
-    months = jobs.select(period("posted_date").alias("post"), period("booked_date").alias("booking"))
+    """Per active `month`: jobs `posted` in it, and jobs `booked` in it, whenever posted."""
+    months = jobs.select(period("posted_date"), period("booked_date")).toDF("post", "booking")
     events = having(months.unpivot([], ["post", "booking"], "event", "month"), "month")
     return events.groupBy("month").agg(
         F.count_if(F.col("event") == "post").alias("posted"),
@@ -95,6 +95,25 @@ def booking_lag_curve(jobs: DataFrame) -> DataFrame:
     return having(curve, "lag_days").withColumn("booked_within_pct", share)
 
 
+def fast_bookings(jobs: DataFrame, days: int = FAST_BOOKING_DAYS) -> DataFrame:
+    """The jobs behind `booked_fast`, with their `days_to_book`."""
+    lag = days_between("posted_date", "booked_date").alias("days_to_book")
+    timed = jobs.select("job_id", "user_id", "posted_date", "booked_date", lag)
+    return timed.where(F.col("days_to_book") <= days)
+
+
+def backlog(jobs: DataFrame) -> DataFrame:
+    """Per day on which it moved: jobs `opened`, `closed` by a booking, and still open that night.
+
+    A job that is booked before its posting date opens and closes on that date.
+    """
+    closes = F.nvl2("booked_date", F.greatest("posted_date", "booked_date"), F.lit(None))
+    spans = having(jobs, "posted_date").withColumn("booked_date", closes)
+    days = activity_counts(spans, period=F.col).toDF("day", "opened", "closed")
+    change = F.col("opened") - F.col("closed")
+    return days.withColumn("open_jobs", F.sum(change).over(Window.orderBy("day")))
+
+
 def in_year_order(report: DataFrame) -> DataFrame:
     """Name and number at most twelve rows by `month`, and a last one, without it, as the total."""
     return report.select(

@@ -3,6 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import with_group_summary
+from tallyhouse.operators.profiling import level_counts
+from tallyhouse.sources.workspace import materialize
+
 
 def integrity_audit(jobs: DataFrame, bids: DataFrame, categories: DataFrame) -> DataFrame:
     """One row per check: its `violations` among the `checked_rows`, repeats included."""
@@ -13,6 +17,17 @@ def integrity_audit(jobs: DataFrame, bids: DataFrame, categories: DataFrame) ->
     )
 
 
+def label_variants(jobs: DataFrame, categories: DataFrame) -> DataFrame:
+    """Areas and channels that differ only in case or outer spaces from a more usual spelling."""
+    labels = level_counts(jobs, {"area": F.col("area")}).union(
+        level_counts(categories, {"channel": F.col("channel")})
+    )
+    folded = materialize(labels.withColumn("folded", F.lower(F.trim("level"))))
+    usual = F.min(F.struct(-F.col("n_rows"), "level"))["level"].alias("usual_level")
+    compared = with_group_summary(folded, ["factor", "folded"], usual)
+    return compared.where("level != usual_level").drop("folded")
+
+
 def _checks_by_job(jobs: DataFrame, bids: DataFrame) -> DataFrame:
     per_job = bids.groupBy("job_id").agg(
         F.count("*").alias("bids"), F.count_if(F.col("rev_cents") <= 0).alias("unpaid")

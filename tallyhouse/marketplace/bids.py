@@ -37,7 +37,7 @@ def numbered_payments(bids: DataFrame) -> DataFrame:
 
 def highest_bids(bids: DataFrame) -> DataFrame:
     """Every bid at its job's highest price, ties and repeats included, by job."""
-    leaders = top_per_group(bids.select("job_id", "rev_cents", "provider_id"), ["job_id"], "rev_cents")
+    leaders = top_per_group(bids, ["job_id"], "rev_cents")
     priced = leaders.select("job_id", cents_to_amount("rev_cents").alias("max_bid"), "provider_id")
     return sort_with_ties(priced, ["job_id"])
 

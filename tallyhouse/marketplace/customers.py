@@ -7,11 +7,12 @@ customer weighs no more than any other.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import month_start
+from tallyhouse.functions.dates import days_between, month_start
 from tallyhouse.functions.numbers import percent
 from tallyhouse.marketplace.activity import Period, in_year_order
 from tallyhouse.operators.joins import with_group_summary
 from tallyhouse.operators.missing import having
+from tallyhouse.operators.siblings import split_by_earlier
 
 
 def booking_months(jobs: DataFrame, period: Period = month_start) -> DataFrame:
@@ -60,9 +61,53 @@ def retention(jobs: DataFrame) -> DataFrame:
     return sized.withColumn("retention_pct", percent("customers", "cohort_size"))
 
 
-def single_day_bookings(jobs: DataFrame) -> DataFrame:
+def monthly_customers(jobs: DataFrame) -> DataFrame:
+    """Per posting month: its jobs, their distinct customers, and those who booked one of them."""
+    per_customer = (
+        having(jobs, "posted_date")
+        .groupBy("user_id", month_start("posted_date").alias("month_start"))
+        .agg(F.count("*").alias("posted"), F.count("booked_date").alias("booked"))
+    )
+    return per_customer.groupBy("month_start").agg(
+        F.sum("posted").alias("posted"),
+        F.count("*").alias("customers"),
+        F.count_if(F.col("booked") > 0).alias("booking_customers"),
+    )
+
+
+def rebooking_gaps(jobs: DataFrame) -> DataFrame:
+    """How often a customer's next booking day came `gap_days` later, and the share up to that."""
+    # The first window sees a customer's distinct days, and the second one row per gap.
+    days = bookings(jobs).drop("job_id").distinct()
+    previous = F.lag("booked_date").over(Window.partitionBy("user_id").orderBy("booked_date"))
+    gaps = having(days.select(days_between(previous, "booked_date").alias("gap_days")), "gap_days")
+    counts = gaps.groupBy("gap_days").agg(F.count("*").alias("rebookings"))
+    total = F.sum("rebookings")
+    share = percent(total.over(Window.orderBy("gap_days")), total.over(Window.partitionBy()))
+    return counts.withColumn("within_pct", share)
+
+
+def bookings(jobs: DataFrame) -> DataFrame:
+    """Who booked which job on which day."""
+    return having(jobs, "booked_date").select("job_id", "user_id", "booked_date")
+
+
+def repeat_and_first_bookings(jobs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The bookings after their customer's first calendar month, and those within it."""
+    monthly = bookings(jobs).withColumn("month", month_start("booked_date"))
+    repeat, first = split_by_earlier(monthly, "user_id", "month")
+    return repeat.drop("month"), first.drop("month")
+
+
+def count_one_time_bookers(jobs: DataFrame) -> DataFrame:
+    """One row: the `users` who booked exactly one job."""
+    customers = _bookings_per_customer(bookings(jobs))
+    return customers.agg(F.count_if(F.col("bookings") == 1).alias("users"))
+
+
+def count_single_day_bookings(jobs: DataFrame) -> DataFrame:
     """One row: the bookings of customers who booked on one date only, under the name `users`."""
-    customers = _bookings_per_customer(having(jobs, "booked_date")).where("on_one_day")
+    customers = _bookings_per_customer(bookings(jobs)).where("on_one_day")
     return customers.agg(F.zeroifnull(F.sum("bookings")).alias("users"))
 
 
@@ -80,14 +125,14 @@ def flag_first_period(jobs: DataFrame) -> DataFrame:
 
     A customer's first and last date answer both questions without pairing their bookings.
     """
-    bookings = with_group_summary(
-        having(jobs, "booked_date").select("job_id", "user_id", "booked_date"),
+    summarized = with_group_summary(
+        bookings(jobs),
         ["user_id"],
         F.min("booked_date").alias("first_date"),
         F.max("booked_date").alias("last_date"),
     )
     month, first_month = month_start("booked_date"), month_start("first_date")
-    return bookings.select(
+    return summarized.select(
         "job_id",
         "user_id",
         month.alias("booked_month"),

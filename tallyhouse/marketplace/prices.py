@@ -9,6 +9,7 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.missing import having
 from tallyhouse.operators.profiling import QUARTILES
 from tallyhouse.operators.ranking import exact_quantiles
+from tallyhouse.sources.workspace import materialize
 
 
 def with_area(bids: DataFrame, jobs: DataFrame) -> DataFrame:
@@ -30,6 +31,24 @@ def price_quartiles(bids: DataFrame, jobs: DataFrame) -> DataFrame:
     )
 
 
+def outliers(bids: DataFrame, jobs: DataFrame, reach: float) -> DataFrame:
+    """Bids more than `reach` interquartile ranges outside the quartiles of their area and type."""
+    group = ["area", "bid_type"]
+    offers = having(bids, "rev_cents", "bid_type").drop("time_hours")
+    priced = materialize(with_area(offers, having(jobs, "area")))
+    margin = (F.col("q3") - F.col("q1")) * reach
+    fences = exact_quantiles(priced, group, "rev_cents", QUARTILES).select(
+        *group,
+        (F.col("q1") - margin).alias("low_fence"),
+        (F.col("q3") + margin).alias("high_fence"),
+    )
+    return (
+        lookup(priced, materialize(fences), group, "inner")
+        .where("rev_cents NOT BETWEEN low_fence AND high_fence")
+        .select("job_id", "provider_id", *group, "rev_cents", "low_fence", "high_fence")
+    )
+
+
 def fee_and_rate(bids: DataFrame, jobs: DataFrame) -> DataFrame:
     """Each area's `base_fee` and `hourly_rate`: the line of price on proposed hours."""
     offers = having(bids, "rev_cents", "time_hours").select(

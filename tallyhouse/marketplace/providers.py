@@ -48,3 +48,15 @@ def most_active_by_area(bids: DataFrame, jobs: DataFrame, top: int = 3) -> DataF
     return rank_by_count(materialize(activity), ["area"], "jobs_bid", top).select(
         "area", "provider_id", "jobs_bid", F.col("rank").cast("int").alias("provider_rank")
     )
+
+
+def concentration(bids: DataFrame, jobs: DataFrame) -> DataFrame:
+    """Per area: its providers, the largest one's share of the bids, and summed squared shares."""
+    offers = with_area(having(bids, "provider_id").select("job_id", "provider_id"), jobs)
+    volumes = offers.groupBy("area", "provider_id").agg(F.count("*").alias("bids"))
+    return volumes.groupBy("area").agg(
+        F.count("*").alias("providers"),
+        F.sum("bids").alias("num_bids"),
+        (F.max("bids") / F.sum("bids")).alias("top_share"),
+        (F.sum(F.pow("bids", 2)) / F.pow(F.sum("bids"), 2)).alias("herfindahl_index"),
+    )

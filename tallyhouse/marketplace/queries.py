@@ -17,6 +17,7 @@ from tallyhouse.marketplace import (
     channels,
     customers,
     facts,
+    history,
     prices,
     propensity,
     providers,
@@ -24,6 +25,7 @@ from tallyhouse.marketplace import (
     reports,
 )
 from tallyhouse.operators.frequent import frequent_values
+from tallyhouse.operators.siblings import without_other_value
 from tallyhouse.sources.results import replace_table
 from tallyhouse.sources.tables import BIDS, CATEGORIES, JOB_UPDATES, JOBS, read_all
 from tallyhouse.sources.workspace import checkpoint, output_folder
@@ -118,6 +120,51 @@ def cohort_conversion_corrected(
     return activity.conversion_by_calendar_month(JOBS.read(spark, data_dir), days)
 
 
+def booking_rate_by_area_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank areas by booking rate with zeros shown and the bookings without an area counted."""
+    return rates.ranked_by_area(JOBS.read(spark, data_dir), corrected=True)
+
+
+def booking_rate_by_channel_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank channels by booking rate with zeros shown and the null channel's bookings counted."""
+    return rates.ranked_by_channel(*read_all(spark, data_dir, JOBS, CATEGORIES), corrected=True)
+
+
+def single_booking_users_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the customers who booked exactly one job."""
+    return customers.count_one_time_bookers(JOBS.read(spark, data_dir))
+
+
+def fast_bookings(
+    spark: SparkSession, data_dir: str, days: int = activity.FAST_BOOKING_DAYS
+) -> DataFrame:
+    """List the jobs behind the fast booking rate."""
+    return activity.fast_bookings(JOBS.read(spark, data_dir), days)
+
+
+def first_month_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the bookings behind the new customers: those with no booking in an earlier month."""
+    _, first = customers.repeat_and_first_bookings(JOBS.read(spark, data_dir))
+    return first
+
+
+def repeat_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the bookings behind the repeat customers: those after a booking in an earlier month."""
+    repeat, _ = customers.repeat_and_first_bookings(JOBS.read(spark, data_dir))
+    return repeat
+
+
+def single_day_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the bookings behind the one-time-booker figure, for a campaign to win them back."""
+    bookings = customers.bookings(JOBS.read(spark, data_dir))
+    return without_other_value(bookings, "user_id", "booked_date")
+
+
+def channel_rate_intervals(spark: SparkSession, data_dir: str, level: float = 0.95) -> DataFrame:
+    """Put an interval on each channel's booking rate, to tell the best from the merely small."""
+    return rates.channel_intervals(*read_all(spark, data_dir, JOBS, CATEGORIES), level)
+
+
 def booking_rate_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give booking rates by area, channel, both and overall, losing no job or booking."""
     return rates.rate_cube(*read_all(spark, data_dir, JOBS, CATEGORIES))
@@ -133,6 +180,21 @@ def booking_lag_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.booking_lag_curve(JOBS.read(spark, data_dir))
 
 
+def open_jobs_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow the backlog of jobs that are posted and not yet booked from day to day."""
+    return activity.backlog(JOBS.read(spark, data_dir))
+
+
+def monthly_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count exactly how many different customers posted in each month, and how many booked."""
+    return customers.monthly_customers(JOBS.read(spark, data_dir))
+
+
+def rebooking_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many days pass until a customer books again."""
+    return customers.rebooking_gaps(JOBS.read(spark, data_dir))
+
+
 def bookings_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count customers by their number of bookings, which gives the true one-time bookers."""
     return customers.customers_by_bookings(JOBS.read(spark, data_dir))
@@ -172,6 +234,11 @@ def bid_price_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.price_quartiles(*read_all(spark, data_dir, BIDS, JOBS))
 
 
+def bid_outliers(spark: SparkSession, data_dir: str, reach: float = 3.0) -> DataFrame:
+    """List the bids priced far outside their area's range, which distort means and top bids."""
+    return prices.outliers(*read_all(spark, data_dir, BIDS, JOBS), reach)
+
+
 def bid_price_fit_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each area's base fee and hourly rate from its bids."""
     return prices.fee_and_rate(*read_all(spark, data_dir, BIDS, JOBS))
@@ -187,6 +254,11 @@ def top_providers_by_area(spark: SparkSession, data_dir: str, top: int = 3) -> D
     return providers.most_active_by_area(*read_all(spark, data_dir, BIDS, JOBS), top)
 
 
+def provider_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far each area depends on a few providers."""
+    return providers.concentration(*read_all(spark, data_dir, BIDS, JOBS))
+
+
 def approx_frequent_providers(
     spark: SparkSession, data_dir: str, min_share: float = 0.005
 ) -> DataFrame:
@@ -218,6 +290,21 @@ def marketplace_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame
     return audit.integrity_audit(*read_all(spark, data_dir, JOBS, BIDS, CATEGORIES))
 
 
+def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the misspelt areas and channels that split one line of a ranking into several."""
+    return audit.label_variants(*read_all(spark, data_dir, JOBS, CATEGORIES))
+
+
+def job_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each version of each job the span in which it held, to report as of any moment."""
+    return history.version_spans(*read_all(spark, data_dir, JOBS, JOB_UPDATES))
+
+
+def job_change_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per day the jobs that were created, booked, cancelled, moved and re-dated."""
+    return history.change_kinds(*read_all(spark, data_dir, JOBS, JOB_UPDATES))
+
+
 def jobs_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
 ) -> DataFrame:

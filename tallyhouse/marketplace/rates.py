@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import percent
 from tallyhouse.marketplace.bids import with_bid_count
+from tallyhouse.models.distributions import normal_critical
 from tallyhouse.operators.ranking import number_rows
 from tallyhouse.operators.totals import cube_grain, sums, with_total_row
 
@@ -20,19 +21,32 @@ def booking_counts(jobs: DataFrame, *by: str) -> DataFrame:
 
 def rate_by_area(jobs: DataFrame) -> DataFrame:
     """The rows of the area ranking, in no order."""
-    return _as_reported(booking_counts(jobs, "area"), "area")
+    return _with_total(booking_counts(jobs, "area"), "area")
 
 
-def ranked_by_area(jobs: DataFrame) -> DataFrame:
-    """Areas from the best booking rate down, then their total."""
-    return _ranked(rate_by_area(jobs), "area")
+def ranked_by_area(jobs: DataFrame, corrected: bool = False) -> DataFrame:
+    """Areas from the best booking rate down, then their total.
 
+    The standing report leaves `booked` blank where it is 0 and for the null group, whose bookings
+    its total therefore lacks. The `corrected` one counts them all.
+    """
+    return _ranked(_with_total(booking_counts(jobs, "area"), "area", corrected), "area")
 
-def ranked_by_channel(jobs: DataFrame, categories: DataFrame) -> DataFrame:
-    """Channels from the best booking rate down, then their total. Unlisted customers are out."""
-    customers = booking_counts(jobs, "user_id").join(categories, "user_id")
-    counts = customers.groupBy("channel").agg(*sums(*_COUNTS))
-    return _ranked(_as_reported(counts, "channel"), "channel")
+
+def ranked_by_channel(jobs: DataFrame, categories: DataFrame, corrected: bool = False) -> DataFrame:
+    """Channels ranked like areas. The jobs of unlisted customers are left out."""
+    return _ranked(_with_total(_channel_counts(jobs, categories), "channel", corrected), "channel")
+
+
+def channel_intervals(jobs: DataFrame, categories: DataFrame, level: float) -> DataFrame:
+    """Each channel's booking rate with Wilson's interval, which stays honest for a few jobs."""
+    z, posted = normal_critical(level), F.col("posted")
+    rate = F.col("booked") / posted
+    centre = (F.col("booked") + z**2 / 2) / (posted + z**2)
+    margin = z * F.sqrt(posted * rate * (1 - rate) + z**2 / 4) / (posted + z**2)
+    return _channel_counts(jobs, categories).withColumns(
+        {"booking_rate": rate, "ci_low": centre - margin, "ci_high": centre + margin}
+    )
 
 
 def rate_cube(jobs: DataFrame, categories: DataFrame) -> DataFrame:
@@ -52,10 +66,17 @@ def rate_by_bid_count(jobs: DataFrame, bids: DataFrame) -> DataFrame:
     return _with_rate(counts).withColumnRenamed("posted", "num_jobs")
 
 
-def _as_reported(counts: DataFrame, key: str) -> DataFrame:
-    """Rates and their total as the rankings show them: blank for 0 bookings and the null group."""
-    credited = F.when(F.isnotnull(key), F.nullifzero("booked"))
-    rows = with_total_row(counts.withColumn("booked", credited), _COUNTS)
+def _channel_counts(jobs: DataFrame, categories: DataFrame) -> DataFrame:
+    customers = booking_counts(jobs, "user_id").join(categories, "user_id")
+    return customers.groupBy("channel").agg(*sums(*_COUNTS))
+
+
+def _with_total(counts: DataFrame, key: str, corrected: bool = False) -> DataFrame:
+    if corrected:
+        rows = with_total_row(counts, _COUNTS).fillna(0)
+    else:
+        credited = F.when(F.isnotnull(key), F.nullifzero("booked"))
+        rows = with_total_row(counts.withColumn("booked", credited), _COUNTS)
     return _with_rate(rows.select("is_total", key, *_COUNTS))
 
 

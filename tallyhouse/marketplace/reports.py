@@ -114,7 +114,7 @@ BOOKING_RATE_BY_CHANNEL = Report(
 SINGLE_BOOKING_USERS = Report(
     "single_booking_users",
     (JOBS,),
-    customers.single_day_bookings,
+    customers.count_single_day_bookings,
     {"Users booking only 1 job": Cell("users", 13)},
 )
 BID_STATS = Report(

@@ -7,7 +7,8 @@ WITH over_bids AS (
     FROM bids
 ), over_jobs AS (
     SELECT count(*) AS checked_rows,
-           count(*) FILTER (user_id NOT IN (SELECT user_id FROM categories)) AS job_without_category,
+           count(*) FILTER (user_id NOT IN (SELECT user_id FROM categories))
+               AS job_without_category,
            count(booked_date) FILTER (
                job_id NOT IN (SELECT job_id FROM bids WHERE job_id IS NOT NULL)
            ) AS booked_without_bids,

@@ -21,6 +21,11 @@ INTERCEPT = "intercept"
 # A feature is aliased when the features before it leave no more of its variance than this share.
 ALIAS_TOLERANCE = 1e-11
 
+STATISTICS_SCHEMA = (
+    "n_rows bigint, df_model int, df_residual bigint, r_squared double, adj_r_squared double, "
+    "residual_se double, f_statistic double, f_p_value double"
+)
+
 
 def least_squares(
     df: DataFrame,
@@ -99,7 +104,9 @@ def line_fits(df: DataFrame, x: str, y: str, by: Sequence[str]) -> DataFrame:
         "r_squared": "r_squared",
     }
     return least_squares(df, y, [x], by).selectExpr(
-        *by, "n_rows", *(f"IF(n_rows > 2, {value}, NULL) AS {name}" for name, value in results.items())
+        *by,
+        "n_rows",
+        *(f"IF(n_rows > 2, {value}, NULL) AS {name}" for name, value in results.items()),
     )
 
 
@@ -172,15 +179,18 @@ class LinearFit:
         intercept, *slopes = self.estimates
         return sum((F.col(name) * b for name, b in zip(self.features, slopes)), F.lit(intercept))
 
+    def sensitivity(self, feature: str) -> Column:
+        """How far the feature's estimate moves when a fitted row's label rises by one."""
+        weights = self.inverse[self.features.index(feature)]
+        return sum(offset * weight for offset, weight in zip(self._offsets(), weights))
+
     def leverage(self) -> Column:
         """A fitted row's diagonal element of the hat matrix."""
-        offsets = [F.col(name) - mean for name, mean in zip(self.features, self.means)]
-        products = (
-            left * right * weight
-            for left, weights in zip(offsets, self.inverse)
-            for right, weight in zip(offsets, weights)
-        )
-        return sum(products, F.lit(1 / self.n_rows))
+        pulls = zip(self._offsets(), map(self.sensitivity, self.features))
+        return sum(offset * pull for offset, pull in pulls) + 1 / self.n_rows
+
+    def _offsets(self) -> list[Column]:
+        return [F.col(name) - mean for name, mean in zip(self.features, self.means)]
 
 
 def fit_linear(df: DataFrame, label: str, features: Sequence[str]) -> LinearFit:
@@ -208,6 +218,7 @@ def fit_factor(levels: Mapping[str | None, Sequence], terms: Sequence[str]) -> L
     total_ss = residual_ss + float(sizes @ (means - mean) ** 2)
     inverse = np.diag(1 / sizes[1:]) + 1 / sizes[0]
     df = n_rows - len(sizes)
+    label_varies = total_ss > ROUNDING_NOISE * n_rows * mean**2
     return LinearFit(
         features=tuple(terms),
         n_rows=n_rows,
@@ -216,7 +227,7 @@ def fit_factor(levels: Mapping[str | None, Sequence], terms: Sequence[str]) -> L
             sqrt(residual_ss / df * scale) if df else None
             for scale in (1 / sizes[0], *inverse.diagonal())
         ],
-        r_squared=1 - residual_ss / total_ss if total_ss > ROUNDING_NOISE * n_rows * mean**2 else None,
+        r_squared=1 - residual_ss / total_ss if label_varies else None,
         residual_ss=residual_ss,
         total_ss=total_ss,
         means=(sizes[1:] / n_rows).tolist(),

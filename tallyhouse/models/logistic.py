@@ -82,7 +82,7 @@ class LogitFit(LogisticModel):
 
     def coefficients(self, level: float = 0.95) -> list[dict]:
         """One record per term, in order, with its Wald test and normal interval at the level."""
-        critical = normal_critical(level)
+        critical, records = normal_critical(level), super().coefficients()
         return [
             {
                 **record,
@@ -92,7 +92,7 @@ class LogitFit(LogisticModel):
                 "ci_low": estimate - critical * error,
                 "ci_high": estimate + critical * error,
             }
-            for record, estimate, error in zip(super().coefficients(), self.estimates, self.std_errors)
+            for record, estimate, error in zip(records, self.estimates, self.std_errors)
         ]
 
     def statistics(self) -> dict:

@@ -5,9 +5,10 @@ from functools import reduce
 from itertools import combinations
 from operator import add
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.flags import equal_width_bin
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.missing import having
 from tallyhouse.operators.profiling import level_counts
@@ -28,6 +29,33 @@ def outcome_crosstab(df: DataFrame, factors: Mapping[str, Column], label: str) -
     )
 
 
+def calibration(df: DataFrame, probability: Column, label: str, bins: int) -> DataFrame:
+    """Predicted against observed rates in equal bands of probability, each from its `threshold`.
+
+    The true and false positive rates are those of calling every row from that band up positive,
+    so together they trace the ROC curve.
+    """
+    bands = df.groupBy((equal_width_bin(probability, 0, 1, bins) / bins).alias("threshold")).agg(
+        F.count("*").alias("n_rows"),
+        F.avg(probability).alias("mean_probability"),
+        F.sum(label).alias("positives"),
+    )
+
+    def share_called(rows: Column) -> Column:
+        called = F.sum(rows).over(Window.orderBy(F.desc("threshold")))
+        return F.try_divide(called, F.sum(rows).over(Window.partitionBy()))
+
+    rows, positives = F.col("n_rows"), F.col("positives")
+    return bands.select(
+        "threshold",
+        "n_rows",
+        "mean_probability",
+        (positives / rows).alias("positive_rate"),
+        share_called(positives).alias("true_positive_rate"),
+        share_called(rows - positives).alias("false_positive_rate"),
+    )
+
+
 def screen_interactions(df: DataFrame, factors: Mapping[str, Column], label: str) -> DataFrame:
     """For levels of two factors that occur together, how far one changes the other's effect.
 

@@ -46,7 +46,8 @@ def encode_levels(df: DataFrame, factors: Mapping[str, Column], levels: DataFram
         )
         with_dummy = F.overlay("dummies", F.lit("1"), "_position")
         is_unseen = flag(F.isnotnull("_level"), F.isnull("_seen"))
-        encoded = lookup(encoded.withColumn("_level", value.cast("string")), seen, ["_level"]).select(
+        with_level = encoded.withColumn("_level", value.cast("string"))
+        encoded = lookup(with_level, seen, ["_level"]).select(
             *df.columns,
             F.coalesce(with_dummy, "dummies").alias("dummies"),
             (F.col("unseen") + is_unseen).alias("unseen"),

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from tallyhouse.operators.joins import with_group_summary
 from tallyhouse.operators.missing import nan_to_null
 from tallyhouse.operators.ranking import exact_quantiles, rank_by_count
 from tallyhouse.sources.workspace import materialize
@@ -28,14 +29,6 @@ def column_info(df: DataFrame) -> DataFrame:
     return _one_row_each(nan_to_null(df), profiles)
 
 
-def missing_cells(df: DataFrame) -> DataFrame:
-    """One row: the table's `n_rows`, and its `missing_cells` over all columns."""
-    return column_info(df).agg(
-        F.max("n_rows").alias("n_rows"),
-        F.sum(F.col("n_rows") - F.col("non_null")).alias("missing_cells"),
-    )
-
-
 def describe_numeric(df: DataFrame) -> DataFrame:
     """One row per numeric column: count, mean, sample deviation, extremes and exact quartiles."""
     names = [field.name for field in df.schema if isinstance(field.dataType, NumericType)]
@@ -96,6 +89,28 @@ def value_counts(df: DataFrame, factors: Mapping[str, Column]) -> DataFrame:
     return ranked.select("factor", "level", "n_rows", F.col("rank").cast("int").alias("level_rank"))
 
 
+def drift(old: DataFrame, new: DataFrame, factors: Mapping[str, Column]) -> DataFrame:
+    """Per factor: the levels that only the new table has, and how far the shares have moved.
+
+    `distance` is the total variation distance: 0 for equal shares and 1 for no level in common.
+    """
+    before = level_counts(old, factors).withColumnRenamed("n_rows", "old")
+    after = level_counts(new, factors).withColumnRenamed("n_rows", "new")
+    levels = materialize(before.join(after, ["factor", "level"], "full").fillna(0))
+    totals = F.sum("old").alias("all_old"), F.sum("new").alias("all_new")
+    shift = F.try_divide("new", "all_new") - F.try_divide("old", "all_old")
+    return (
+        with_group_summary(levels, ["factor"], *totals)
+        .groupBy("factor")
+        .agg(
+            F.count("*").alias("levels"),
+            F.count_if(F.col("old") == 0).alias("unseen_levels"),
+            F.sum(F.expr("IF(old = 0, new, 0)")).alias("unseen_rows"),
+            (F.sum(F.abs(shift)) / 2).alias("distance"),
+        )
+    )
+
+
 def _one_row_each(df: DataFrame, summaries: Sequence[Column]) -> DataFrame:
     """Compute structs of aggregates in one pass and give each struct its own row."""
     return df.agg(F.array(*summaries).alias("_summaries")).select(F.inline("_summaries"))

@@ -19,7 +19,8 @@ from tallyhouse.sources.workspace import checkpoint
 
 def sort_with_ties(df: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     """Sort the rows, spreading a long run of equal sort keys over several tasks."""
-    return df.withColumn("_source", F.spark_partition_id()).orderBy(*order, "_source").drop("_source")
+    traced = df.withColumn("_source", F.spark_partition_id())
+    return traced.orderBy(*order, "_source").drop("_source")
 
 
 def number_rows(df: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:

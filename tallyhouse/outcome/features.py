@@ -60,9 +60,14 @@ def has_known_cabin() -> Column:
     return F.coalesce(factor("deck") != ODD_DECK, F.lit(False))
 
 
+def well_documented(passengers: DataFrame) -> DataFrame:
+    """The passengers with a known cabin, an age and a port."""
+    return having(passengers, "age", "embarked").where(has_known_cabin())
+
+
 def full_design(passengers: DataFrame) -> DataFrame:
-    """Id, label and `FULL_TERMS` of the labelled passengers with a class, age, port and cabin."""
-    rows = _labelled(having(passengers, "pclass", "age", "embarked")).where(has_known_cabin())
+    """Id, label and `FULL_TERMS` of the well-documented passengers with a label and a class."""
+    rows = _labelled(having(well_documented(passengers), "pclass"))
     terms = factors("alone")
     for name, levels in _DUMMIES.items():
         terms |= one_hot(factor(name), levels)

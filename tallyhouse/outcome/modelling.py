@@ -51,6 +51,35 @@ def coefficient_table(spark: SparkSession, model: LogisticModel) -> DataFrame:
     return small_frame(spark, model.coefficients(), columns)
 
 
+def statistics_table(spark: SparkSession, fit: LogitFit) -> DataFrame:
+    """One row: an unpenalised model's likelihood, pseudo-R² and likelihood-ratio test."""
+    return small_frame(
+        spark,
+        [fit.statistics()],
+        "train_rows bigint, log_likelihood double, null_log_likelihood double, "
+        "pseudo_r_squared double, lr_statistic double, lr_p_value double",
+    )
+
+
+def comparison_table(
+    spark: SparkSession, models: Mapping[str, LogisticModel], alpha: float
+) -> DataFrame:
+    """Both models' estimates per term, and whether the unpenalised one finds it significant."""
+    tests = {
+        term["term"]: {**term, "logit_estimate": term["estimate"], "keep": term["p_value"] <= alpha}
+        for term in models["logit"].coefficients()
+    }
+    return small_frame(
+        spark,
+        (
+            {"term": term, "l2_estimate": estimate, **tests.get(term, {})}
+            for term, estimate in zip(models["l2"].terms, models["l2"].estimates)
+        ),
+        "term string, l2_estimate double, logit_estimate double, std_error double, "
+        "p_value double, keep boolean",
+    )
+
+
 def score(passengers: DataFrame, models: Mapping[str, LogisticModel]) -> DataFrame:
     """The scorable passengers with the reduced terms and both reduced models' predictions."""
     return with_reduced_terms(passengers.where(is_scorable())).withColumns(

@@ -49,6 +49,18 @@ def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.value_counts(TRAINING.read(spark, data_dir), counted)
 
 
+def known_cabin_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank decks and ages among the passengers whose cabin, age and port are all known."""
+    passengers = features.well_documented(TRAINING.read(spark, data_dir))
+    return profiling.value_counts(passengers, factors("deck", "age_years", "age_band"))
+
+
+def holdout_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far the holdout's passengers differ from those that the models learned from."""
+    compared = factors("pclass", "sex", "alone", "deck", "embarked")
+    return profiling.drift(*read_all(spark, data_dir, TRAINING, HOLDOUT), compared)
+
+
 def outcome_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count outcomes by each candidate factor, for everyone and for those with a known cabin."""
     return exploration.breakdown(TRAINING.read(spark, data_dir))
@@ -79,7 +91,8 @@ def holdout_one_hot(spark: SparkSession, data_dir: str, output_dir: str | None =
     encoded = factors(*features.BASELINES)
     learned = encoding.learn_levels(training, encoded, features.BASELINES)
     levels = replace_table(learned, f"{output_folder(spark, output_dir)}/levels")
-    return encoding.encode_levels(holdout, encoded, levels).select("passenger_id", "dummies", "unseen")
+    rows = encoding.encode_levels(holdout, encoded, levels)
+    return rows.select("passenger_id", "dummies", "unseen")
 
 
 def full_model_l2(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,12 +110,22 @@ def full_model_logit(spark: SparkSession, data_dir: str) -> DataFrame:
 def full_logit_fit_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the unpenalised sixteen-term model's likelihood, pseudo-R² and overall test."""
     fit = fit_logit(modelling.full_cells(TRAINING.read(spark, data_dir)), FULL_TERMS)
-    return small_frame(
-        spark,
-        [fit.statistics()],
-        "train_rows bigint, log_likelihood double, null_log_likelihood double, "
-        "pseudo_r_squared double, lr_statistic double, lr_p_value double",
-    )
+    return modelling.statistics_table(spark, fit)
+
+
+def full_outcome_model(
+    spark: SparkSession, data_dir: str, alpha: float = DEFAULT_ALPHA
+) -> DataFrame:
+    """Put both sixteen-term fits side by side, and mark the terms worth keeping."""
+    models = modelling.fit_both(modelling.full_cells(TRAINING.read(spark, data_dir)), FULL_TERMS)
+    return modelling.comparison_table(spark, models, alpha)
+
+
+def full_model_calibration(spark: SparkSession, data_dir: str, bins: int = 20) -> DataFrame:
+    """Show whether the sixteen-term model's probabilities come true, and what each cut costs."""
+    design = features.full_design(TRAINING.read(spark, data_dir))
+    model = fit_penalized(count_cells(design, LABEL, FULL_TERMS), FULL_TERMS)
+    return association.calibration(design, model.probability(), LABEL, bins)
 
 
 def full_model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,6 +196,20 @@ def reduced_model_logit(spark: SparkSession, data_dir: str) -> DataFrame:
     return modelling.coefficient_table(spark, fit_logit(cells, REDUCED_TERMS))
 
 
+def reduced_logit_fit_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the unpenalised three-term model's likelihood, pseudo-R² and overall test."""
+    fit = fit_logit(modelling.reduced_cells(TRAINING.read(spark, data_dir)), REDUCED_TERMS)
+    return modelling.statistics_table(spark, fit)
+
+
+def reduced_outcome_model(
+    spark: SparkSession, data_dir: str, alpha: float = DEFAULT_ALPHA
+) -> DataFrame:
+    """Put both three-term fits side by side, and mark the terms worth keeping."""
+    cells = modelling.reduced_cells(TRAINING.read(spark, data_dir))
+    return modelling.comparison_table(spark, modelling.fit_both(cells, REDUCED_TERMS), alpha)
+
+
 def score_holdout(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the usable holdout rows with both three-term models' predictions, and their rates."""
     training, holdout = read_all(spark, data_dir, TRAINING, HOLDOUT)

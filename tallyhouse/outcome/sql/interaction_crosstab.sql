@@ -5,8 +5,9 @@ SELECT term, coalesce(is_set, false)::INT AS flag,
 FROM (
     SELECT survived,
            unnest(['male_c', 'male_s', 'female']) AS term,
-           unnest([sex = 'male' AND embarked = 'C', sex = 'male' AND embarked = 'S', sex = 'female'])
-               AS is_set
+           unnest([
+               sex = 'male' AND embarked = 'C', sex = 'male' AND embarked = 'S', sex = 'female'
+           ]) AS is_set
     FROM passengers_train WHERE survived IN (0, 1) AND embarked IS NOT NULL
 )
 GROUP BY ALL

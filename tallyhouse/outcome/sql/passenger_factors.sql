@@ -7,6 +7,6 @@ SELECT *,
             WHEN age < 50 THEN 'Forties' WHEN age < 60 THEN 'Fifties' WHEN age >= 60 THEN 'Seniors'
        END AS age_band
 FROM (
-    SELECT * REPLACE (nullif(age, 'NaN'::DOUBLE) AS age, nullif(fare, 'NaN'::DOUBLE) AS fare)
+    SELECT * REPLACE (if(isnan(age), NULL, age) AS age, if(isnan(fare), NULL, fare) AS fare)
     FROM passengers_train
 )

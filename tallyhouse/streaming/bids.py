@@ -24,7 +24,8 @@ def stream_bid_ingest(
 
     def append(batch_records: DataFrame, batch: int) -> None:
         with cached(batch_records):
-            good.write(batch_records.where(records.is_ok()).select("file_name", *BIDS.columns), batch)
+            sound = batch_records.where(records.is_ok())
+            good.write(sound.select("file_name", *BIDS.columns), batch)
             bad.write(records.quarantined(batch_records), batch)
 
     parsed = records.parse_records(CSV_LINES.stream(spark, data_dir), BIDS)

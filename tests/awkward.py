@@ -56,8 +56,8 @@ class _Rows(random.Random):
             tables.BIDS: self.repeated([self.bid() for _ in range(900)]),
             tables.CATEGORIES: [(f"u{n}", self.maybe(self.choice(TEXTS))) for n in range(0, 90, 2)],
             tables.ASSIGNMENT: [(n, n % 2) for n in range(18)] + [(18, None), (19, 2), (99, 1)],
-            tables.AD_SPEND: self.repeated([row for _ in range(1_500) if (row := self.spend())[0] != 4]),
-            tables.SALES: self.repeated([row for _ in range(1_500) if (row := self.sale())[0] != 5]),
+            tables.AD_SPEND: self.feed(self.spend, silent_city=4),
+            tables.SALES: self.feed(self.sale, silent_city=5),
             tables.TRAINING: [self.passenger(n) for n in range(-100, 900)],
             tables.HOLDOUT: [self.passenger(n, odd_port="X") for n in range(1_000, 1_200)],
             tables.CSV_LINES: [(n, *line) for n, line in enumerate(self.lines())],
@@ -77,6 +77,10 @@ class _Rows(random.Random):
         self.shuffle(rows)
         return rows
 
+    def feed(self, make_row, silent_city: int) -> list:
+        rows = (make_row() for _ in range(1_500))
+        return self.repeated([row for row in rows if row[0] != silent_city])
+
     def job(self, number: int) -> tuple:
         posted = date(2014, 3, 1) + timedelta(self.randrange(500))
         booked = posted + timedelta(self.choice((-1, 0, 5, 6, 40))) if self.random() < 0.6 else None

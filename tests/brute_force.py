@@ -45,7 +45,8 @@ def f_tail(statistic: float, df_model: int, df_residual: int) -> float:
     nodes, weights = np.polynomial.legendre.leggauss(100)
     angle = start + (nodes + 1) / 2 * (end - start)
     scale = lgamma((df_model + df_residual) / 2) - lgamma(df_model / 2) - lgamma(df_residual / 2)
-    density = 2 * np.exp(scale) * np.sin(angle) ** (df_model - 1) * np.cos(angle) ** (df_residual - 1)
+    shape = np.sin(angle) ** (df_model - 1) * np.cos(angle) ** (df_residual - 1)
+    density = 2 * np.exp(scale) * shape
     return float(density @ weights * (end - start) / 2)
 
 
@@ -100,4 +101,4 @@ def log_loss(label, probability) -> float:
 
 def roc_auc(label: pd.Series, score: pd.Series) -> float:
     positives, negatives = label.sum(), (1 - label).sum()
-    return (score.rank()[label == 1].sum() - positives * (positives + 1) / 2) / positives / negatives
+    return (score.rank()[label == 1].mean() - (positives + 1) / 2) / negatives

@@ -46,15 +46,15 @@ def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence], tolerance=1e-8):
-    """The same rows, as often each, with floats equal within the tolerance."""
+def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence]) -> None:
+    """The same rows, as often each, with floats equal to eight digits."""
     found = actual.collect() if isinstance(actual, DataFrame) else actual
     found, wanted = (sorted(map(tuple, rows), key=_sort_key) for rows in (found, expected))
     assert len(found) == len(wanted)
     for row, wanted_row in zip(found, wanted):
         if row != wanted_row:
             assert row == tuple(
-                pytest.approx(value, rel=tolerance, abs=tolerance, nan_ok=True)
+                pytest.approx(value, rel=1e-8, abs=1e-8, nan_ok=True)
                 if isinstance(value, float)
                 else value
                 for value in wanted_row

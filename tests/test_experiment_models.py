@@ -48,9 +48,16 @@ def spend_effect(fit) -> tuple:
     return estimate, error, estimate - margin, estimate + margin
 
 
+def overall(fit) -> tuple:
+    n, terms, r2 = len(fit.residuals), len(fit.estimates) - 1, fit.r_squared
+    f = r2 / terms / ((1 - r2) / fit.df)
+    adjusted, error = 1 - (1 - r2) * (n - 1) / fit.df, np.sqrt(sum(fit.residuals**2) / fit.df)
+    return n, terms, fit.df, r2, adjusted, error, f, shown(f_tail(f, terms, fit.df))
+
+
 def pairs_of(spark, rows):
     """Dated pairs from (city, days after the cutoff, cost, sales)."""
-    dated = [(city, DEFAULT_CUTOFF + timedelta(day), cost, sales) for city, day, cost, sales in rows]
+    dated = [(city, DEFAULT_CUTOFF + timedelta(day), *amounts) for city, day, *amounts in rows]
     spend = frame(spark, AD_SPEND, [(city, day, 1, cost) for city, day, cost, _ in dated])
     sales = frame(spark, SALES, [(city, day, sales) for city, day, _, sales in dated])
     return panel.dated_pairs(panel.city_days(spend, sales))
@@ -74,13 +81,7 @@ def test_weekday_effect(spark, any_dir):
 
 
 def test_seasonality_fit_statistics(spark, any_dir):
-    expected = []
-    for name, fit in seasonal_fits(any_dir).items():
-        n, terms, r2 = len(fit.residuals), len(fit.estimates) - 1, fit.r_squared
-        f = r2 / terms / ((1 - r2) / fit.df)
-        adjusted, error = 1 - (1 - r2) * (n - 1) / fit.df, np.sqrt(sum(fit.residuals**2) / fit.df)
-        p_value = shown(f_tail(f, terms, fit.df))
-        expected.append((name, n, terms, fit.df, r2, adjusted, error, f, p_value))
+    expected = [(name, *overall(fit)) for name, fit in seasonal_fits(any_dir).items()]
     assert_rows(queries.seasonality_fit_statistics(spark, any_dir), expected)
 
 
@@ -106,6 +107,43 @@ def test_roas_coefficients(spark, any_dir):
     assert_rows(queries.roas_coefficients(spark, any_dir), expected)
 
 
+def test_headline_and_overall_fit(spark, any_dir):
+    cities = cities_of(any_dir)
+    fit = regress(cities[["sales_pre", "cost_test"]], cities.sales_test)
+    assert_rows(queries.roas_estimate(spark, any_dir), [(*spend_effect(fit), len(cities))])
+    assert_rows(queries.roas_fit_statistics(spark, any_dir), [overall(fit)])
+
+
+def test_robust_interval(spark, any_dir):
+    cities = cities_of(any_dir)
+    fit = regress(cities[["sales_pre", "cost_test"]], cities.sales_test)
+    bread = np.linalg.pinv(with_ones(cities[["sales_pre", "cost_test"]]))
+    sandwich = bread @ np.diag(fit.residuals**2) @ bread.T * len(cities) / fit.df
+    estimate, *robust = spend_effect(fit._replace(std_errors=np.sqrt(sandwich.diagonal())))
+    expected = len(cities), estimate, fit.std_errors[-1], *robust
+    assert_rows(queries.roas_robust_interval(spark, any_dir), [expected])
+
+
+def test_placebo(spark, any_dir):
+    cities = table(
+        any_dir,
+        """SELECT avg(sales) FILTER (obs_date < '2014-01-31') AS early,
+                  avg(sales) FILTER (obs_date BETWEEN '2014-01-31' AND '2014-03-01') AS late,
+                  avg(cost_clicks) FILTER (obs_date > '2014-03-01') AS cost
+           FROM {{dated_pairs}} GROUP BY gma""",
+    ).dropna()
+    found = queries.roas_placebo(spark, any_dir)[["estimate", "std_error", "t_value", "p_value"]]
+    assert_rows(found, t_tests(regress(cities[["early", "cost"]], cities.late)))
+
+
+def test_return_by_city_size(spark, any_dir):
+    cities, expected = cities_of(any_dir), []
+    for quartile, rows in cities.groupby(pd.qcut(cities.sales_pre, 4, labels=False)):
+        fit = regress(rows[["sales_pre", "cost_test"]], rows.sales_test)
+        expected.append((quartile + 1, len(rows), rows.sales_pre.mean(), *spend_effect(fit)[:2]))
+    assert_rows(queries.roas_by_city_size(spark, any_dir), expected)
+
+
 def test_roas_with_pre_spend(spark, any_dir):
     cities = cities_of(any_dir).eval("change = cost_test - cost_pre")
     fit = regress(cities[["sales_pre", "change"]], cities.sales_test)
@@ -148,7 +186,7 @@ def test_bootstrap_is_repeatable_and_near_its_limit(spark, data_dir):
 
 
 def test_approximate_quantiles_keep_their_rank_error(spark, any_dir):
-    rows = table(any_dir, "FROM {{calendar_features}} WHERE phase IS NOT NULL AND sales IS NOT NULL")
+    rows = table(any_dir, "FROM {{calendar_features}}").dropna()
     found = queries.approx_sales_quantiles(spark, any_dir).collect()
     assert len(found) == 2 * 2 * 5
     for group, phase, pct, n_rows, value in found:

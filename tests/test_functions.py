@@ -48,7 +48,8 @@ def test_the_cutoff_day_belongs_to_the_test(spark):
 
 
 def test_age_bands_end_before_their_edge(spark):
-    cases = {14.9: "Child", 15.0: "Twenties", 30.0: "Thirties", 60.0: "Seniors", nan: None, None: None}
+    cases = {14.9: "Child", 15.0: "Twenties", 30.0: "Thirties", 60.0: "Seniors"}
+    cases |= dict.fromkeys([nan, None])
     assert_maps(spark, factor("age_band"), "double", cases, name="age")
 
 
@@ -56,6 +57,10 @@ def test_an_even_chance_is_class_zero(spark):
     assert_maps(spark, flags.predicted_class(F.col("x")), "double", {0.5: 0, 0.5001: 1, None: None})
 
 
+def split(spark, lines: list[str]) -> list:
+    return applied(spark, F.transform(parsing.csv_fields("x"), parsing.field_text), "string", lines)
+
+
 def read_record(line: str) -> list | None:
     """RFC 4180, one character at a time."""
     fields, state = [""], "start"
@@ -73,24 +78,32 @@ def read_record(line: str) -> list | None:
 
 
 def test_every_short_line_is_split_as_the_standard_says(spark):
-    lines = ["".join(chars) for size in range(7) for chars in itertools.product('a", \r', repeat=size)]
-    found = applied(spark, F.transform(parsing.csv_fields("x"), parsing.field_text), "string", lines)
+    lines = ["".join(chars) for n in range(7) for chars in itertools.product('a", \r', repeat=n)]
+    found = split(spark, lines)
     assert found == [read_record(line) for line in lines]
 
 
 def test_very_long_lines_are_read_whole(spark):
     lines = ['"' + 'a"",' * 200_000 + '",b', '"a",' * 50_000, '"' + "a" * 500_000]
-    found = applied(spark, F.transform(parsing.csv_fields("x"), parsing.field_text), "string", lines)
+    found = split(spark, lines)
     assert found == [['a",' * 200_000, "b"], ["a"] * 50_000 + [None], None]
 
 
 @pytest.mark.parametrize(
     "data_type, good, bad",
     [
-        ("int", {"+7": 7, "-2147483648": -(2**31), "007": 7}, ["2147483648", "1.0", " 1", "1\n", "٣"]),
+        (
+            "int",
+            {"+7": 7, "-2147483648": -(2**31), "007": 7},
+            ["2147483648", "1.0", " 1", "1\n", "٣"],
+        ),
         ("bigint", {"2147483648": 2**31}, ["9223372036854775808", "1e3"]),
         ("double", {"1.5e1": 15.0, ".5": 0.5, "5.": 5.0}, ["1d", "Infinity", "nan", "0x1p3", "."]),
-        ("date", {"2016-02-29": date(2016, 2, 29)}, ["2015-02-29", "2015-3-1", "2015", "0000-01-01"]),
+        (
+            "date",
+            {"2016-02-29": date(2016, 2, 29)},
+            ["2015-02-29", "2015-3-1", "2015", "0000-01-01"],
+        ),
     ],
 )
 def test_values_must_be_written_exactly(spark, data_type, good, bad):

@@ -93,7 +93,8 @@ def test_an_older_version_that_arrives_late_does_not_win(spark, tmp_path):
             (3, "u", "j", None, booked, "older", day.replace(day=2), day.replace(day=12)),
         ],
     )
-    assert_rows(jobs_upsert(spark, str(tmp_path)), [("j", "u", None, None, "cancelled", 2, "updated")])
+    current = jobs_upsert(spark, str(tmp_path))
+    assert_rows(current, [("j", "u", None, None, "cancelled", 2, "updated")])
 
 
 class TestMonthlyRefresh:
@@ -101,13 +102,15 @@ class TestMonthlyRefresh:
 
     def move(self, data_dir: Path, update_id: int, posted: date) -> None:
         moment = datetime(2015, 8, update_id)
-        deliver(data_dir, JOB_UPDATES, [(update_id, "u", "moved", posted, None, None, moment, moment)])
+        update = update_id, "u", "moved", posted, None, None, moment, moment
+        deliver(data_dir, JOB_UPDATES, [update])
 
     @pytest.fixture
     def refresh(self, spark, tmp_path):
         deliver(tmp_path, JOBS, [("u", "kept", self.MAY), ("u", "moved", self.JUNE)])
         self.move(tmp_path, 1, self.JULY)
-        return lambda: monthly_activity_refresh(spark, str(tmp_path), str(tmp_path / "out")).collect()
+        folders = str(tmp_path), str(tmp_path / "out")
+        return lambda: monthly_activity_refresh(spark, *folders).collect()
 
     def test_only_changed_months_are_rewritten(self, refresh, tmp_path):
         def files() -> set[Path]:
@@ -140,7 +143,8 @@ class TestKeyedTable:
         table = self.counters(spark, tmp_path)
         table.initialize(frame(spark, self.SCHEMA, [(key, 1) for key in range(100)]))
         table.merge(frame(spark, self.SCHEMA, [(7, 2), (7, 3)]), 0)
-        assert pq.read_table(tmp_path / "changes" / "batch=0").to_pylist() == [{"key": 7, "total": 6}]
+        written = pq.read_table(tmp_path / "changes" / "batch=0")
+        assert written.to_pylist() == [{"key": 7, "total": 6}]
         assert_rows(table.read(), [(key, 6 if key == 7 else 1) for key in range(100)])
 
     @pytest.mark.usefixtures("as_if_large")

@@ -103,7 +103,7 @@ def test_an_export_over_many_files_keeps_one_order_also_when_rerun(spark, data_d
     rows = queries.bid_report_export(spark, data_dir, str(tmp_path)).orderBy("row_no").collect()
     (folder,) = tmp_path.iterdir()
     assert len(list(folder.glob("part-*.csv"))) > 1
-    assert exported(folder)[1] == [[job or "", str(bids), payment] for job, bids, payment, _ in rows]
+    assert exported(folder)[1] == [[job or "", str(bids), mean] for job, bids, mean, _ in rows]
 
 
 def test_estimated_customers_are_close_at_every_grain(spark, any_dir):
@@ -115,7 +115,8 @@ def test_estimated_customers_are_close_at_every_grain(spark, any_dir):
            JOIN categories USING (user_id)
            WHERE posted_date IS NOT NULL GROUP BY CUBE (month, channel)""",
     )
-    found = {row[:4]: row.customers for row in queries.approx_active_customers(spark, any_dir).collect()}
+    estimates = queries.approx_active_customers(spark, any_dir).collect()
+    found = {row[:4]: row.customers for row in estimates}
     assert found == {tuple(row[:4]): pytest.approx(row[4], rel=0.03, abs=1) for row in exact.values}
 
 
@@ -144,5 +145,6 @@ class TestPropensity:
 
     def test_without_earlier_jobs_every_chance_is_even(self, spark):
         jobs = frame(spark, JOBS, [("ann", "j1", date(2015, 6, 1), None, None)])
-        found = propensity.booking_propensity(jobs, frame(spark, BIDS, []), frame(spark, CATEGORIES, []))
+        bids, categories = frame(spark, BIDS, []), frame(spark, CATEGORIES, [])
+        found = propensity.booking_propensity(jobs, bids, categories)
         assert_rows(found, [("j1", 0, 0, 0.5)])

@@ -32,7 +32,12 @@ class TestDistributions:
 
     @pytest.mark.parametrize(
         "level, df, tabulated",
-        [(0.95, 1, 12.7062047), (0.99, 2, 9.9248432), (0.99, 30, 2.7499957), (0.99, 10**12, 2.5758293)],
+        [
+            (0.95, 1, 12.7062047),
+            (0.99, 2, 9.9248432),
+            (0.99, 30, 2.7499957),
+            (0.99, 10**12, 2.5758293),
+        ],
     )
     def test_critical_values(self, level, df, tabulated):
         assert distributions.t_critical(level, df) == pytest.approx(tabulated)
@@ -109,7 +114,9 @@ class TestFixedEffects:
         assert fit.slope == pytest.approx(expected.estimates[-1])
         assert fit.residual_ss == pytest.approx(sum(expected.residuals**2))
 
-    @pytest.mark.parametrize("x_of", [lambda unit, day: unit / 3 + day**2 / 7, lambda unit, _: unit / 10])
+    @pytest.mark.parametrize(
+        "x_of", [lambda unit, day: unit / 3 + day**2 / 7, lambda unit, _: unit / 10]
+    )
     def test_no_slope_when_the_effects_explain_x(self, spark, x_of):
         assert fit_two_way(frame(spark, PANEL, self.staircase(x_of))).slope is None
 
@@ -145,7 +152,8 @@ class TestLogistic:
 
     def test_exclusive_terms_give_their_own_log_odds(self, spark):
         rows = [(1, 0, 1)] * 5_000 + [(1, 0, 0), (0, 1, 1), (0, 1, 0), (0, 0, 1)]
-        assert fit_logit(self.cells(spark, rows), ["a", "b"]).estimates == (pytest.approx(log(5_000)), 0)
+        fit = fit_logit(self.cells(spark, rows), ["a", "b"])
+        assert fit.estimates == (pytest.approx(log(5_000)), 0)
 
     @pytest.mark.parametrize("outcome", [0, 1])
     def test_a_term_with_one_outcome_is_named(self, spark, outcome):

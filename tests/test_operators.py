@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import ConstraintError
-from tallyhouse.operators import constraints, frequent, joins, ranking
+from tallyhouse.operators import constraints, frequent, joins, ranking, siblings
 from tests.support import assert_rows, frame
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -106,6 +106,20 @@ class TestRanking:
         assert found.collect() == [(4, 1.75, 2.5, 3.25)]
 
 
+def test_questions_about_sibling_rows_equal_their_self_joins(spark):
+    values = {"hot": [1, 2, None] * 20, "alike": [5, 5, None], "blank": [None], None: [1, 2]}
+    rows = frame(spark, "key string, x int", [(key, x) for key in values for x in values[key]])
+
+    def self_join(condition: str, how: str) -> list:
+        on = F.expr(f"key = other AND {condition}")
+        return rows.join(rows.toDF("other", "y"), on, how).collect()
+
+    later, first = siblings.split_by_earlier(rows, "key", "x")
+    assert_rows(later, self_join("x > y", "left_semi"))
+    assert_rows(first, self_join("x > y", "left_anti"))
+    assert_rows(siblings.without_other_value(rows, "key", "x"), self_join("x != y", "left_anti"))
+
+
 def test_frequent_values_survive_a_long_tail_that_comes_after_them(spark):
     values = ["at the limit"] * 100 + ["just below"] * 99 + [str(n) for n in range(1_801)]
     rows = frame(spark, "value string", [(value,) for value in [*values, None]])
@@ -121,5 +135,6 @@ class TestConstraints:
 
     @pytest.mark.parametrize("rows", [[(1, 1), (1, 1)], [(None, 1)], [(1, None)]])
     def test_a_broken_rule_raises(self, spark, rows):
+        orders = frame(spark, "id int, x int", rows)
         with pytest.raises(ConstraintError, match="orders"):
-            constraints.require_constraints(frame(spark, "id int, x int", rows), "orders", ["id"], ["x"])
+            constraints.require_constraints(orders, "orders", ["id"], ["x"])

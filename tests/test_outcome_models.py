@@ -4,6 +4,7 @@ from math import erfc, exp, pi, sqrt
 
 import numpy as np
 import pandas as pd
+import pytest
 
 from tallyhouse.outcome import queries
 from tallyhouse.plans.outcome import outcome_study_run
@@ -26,7 +27,7 @@ def reduced_terms(rows: pd.DataFrame) -> pd.DataFrame:
 
 
 def reduced_rows(data_dir: str) -> tuple[pd.DataFrame, pd.Series]:
-    rows = table(data_dir, "FROM passengers_train WHERE survived IN (0, 1) AND embarked IS NOT NULL")
+    rows = table(data_dir, "FROM passengers_train WHERE survived IN (0, 1) AND embarked NOT NULL")
     return reduced_terms(rows), rows.survived
 
 
@@ -65,16 +66,54 @@ def test_logit_coefficients(spark, any_dir):
     assert_rows(queries.reduced_model_logit(spark, any_dir), logit_table(*reduced_rows(any_dir)))
 
 
-def test_logit_fit_statistics(spark, any_dir):
-    features, label = full_rows(any_dir)
+@pytest.mark.parametrize(
+    "job, rows_of",
+    [
+        (queries.full_logit_fit_statistics, full_rows),
+        (queries.reduced_logit_fit_statistics, reduced_rows),
+    ],
+)
+def test_logit_fit_statistics(spark, any_dir, job, rows_of):
+    features, label = rows_of(any_dir)
     fitted = -len(label) * log_loss(label, logistic(features, label).probability(features))
     null = -len(label) * log_loss(label, label.mean())
     ratio = 2 * (fitted - null)
-    # Abramowitz and Stegun 26.4.4, for 15 degrees of freedom.
+    # Chi-squared tails by Abramowitz and Stegun 26.4.4 and 26.4.5.
     series = np.cumprod([ratio / odd for odd in range(1, 14, 2)]).sum() / sqrt(ratio)
-    tail = erfc(sqrt(ratio / 2)) + sqrt(2 / pi) * exp(-ratio / 2) * series
-    expected = len(label), fitted, null, 1 - fitted / null, ratio, shown(tail)
-    assert_rows(queries.full_logit_fit_statistics(spark, any_dir), [expected])
+    decay = exp(-ratio / 2)
+    tails = {2: decay, 15: erfc(sqrt(ratio / 2)) + sqrt(2 / pi) * decay * series}
+    p_value = shown(tails[features.shape[1] - 1])
+    expected = len(label), fitted, null, 1 - fitted / null, ratio, p_value
+    assert_rows(job(spark, any_dir), [expected])
+
+
+@pytest.mark.parametrize(
+    "job, rows_of",
+    [(queries.full_outcome_model, full_rows), (queries.reduced_outcome_model, reduced_rows)],
+)
+def test_both_fits_side_by_side(spark, any_dir, job, rows_of):
+    rows = rows_of(any_dir)
+    tests = {term: (b, se, p, bool(p <= 0.05)) for term, b, se, _, p, *_ in logit_table(*rows)}
+    expected = [(term, b, *tests.get(term, [None] * 4)) for term, _, b, _ in penalized_table(*rows)]
+    assert_rows(job(spark, any_dir), expected)
+
+
+def test_calibration(spark, any_dir):
+    features, label = full_rows(any_dir)
+    chance = logistic(with_ones(features), label, 1).probability(with_ones(features))
+    band = np.floor(chance * 20)
+    expected = [
+        (
+            low / 20,
+            int((band == low).sum()),
+            chance[band == low].mean(),
+            label[band == low].mean(),
+            (band[label == 1] >= low).mean(),
+            (band[label == 0] >= low).mean(),
+        )
+        for low in np.unique(band)
+    ]
+    assert_rows(queries.full_model_calibration(spark, any_dir), expected)
 
 
 def test_training_accuracy(spark, any_dir):
@@ -128,13 +167,13 @@ def test_holdout_scores(spark, any_dir):
     ]
     found = queries.score_holdout(spark, any_dir)
     assert_rows(found, expected)
-    undecided = found.where("male_c + male_s + female = 0").select("logit_probability", "logit_class")
+    undecided = found.where("male_c + male_s + female = 0")[["logit_probability", "logit_class"]]
     assert set(undecided.collect()) == {(0.5, 0)}
 
 
 def test_streamed_scores(spark, any_dir):
     expected = [
-        (row.Index, True, row.l2, int(row.l2 > 0.5)) if row.scored else (row.Index, False, None, None)
+        (row.Index, row.scored, *((row.l2, int(row.l2 > 0.5)) if row.scored else (None, None)))
         for row in scored_holdout(any_dir).itertuples()
     ]
     assert_rows(stream_score_holdout(spark, any_dir), expected)

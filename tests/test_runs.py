@@ -31,7 +31,9 @@ HEADERS = {
     tables.AD_SPEND: "gma,date,ad.clicks,cost.clicks",
     tables.ASSIGNMENT: "gma,gma.group",
     tables.SALES: "gma,date,sales",
-    tables.TRAINING: "PassengerId,Survived,Pclass,Name,Sex,Age,SibSp,Parch,Ticket,Fare,Cabin,Embarked",
+    tables.TRAINING: (
+        "PassengerId,Survived,Pclass,Name,Sex,Age,SibSp,Parch,Ticket,Fare,Cabin,Embarked"
+    ),
     tables.HOLDOUT: "PassengerId,Pclass,Name,Sex,Age,SibSp,Parch,Ticket,Fare,Cabin,Embarked",
 }
 
@@ -65,7 +67,7 @@ class TestReportRun:
         self, spark, data_dir, csv_dir, tmp_path
     ):
         def reports() -> dict:
-            return {path.name: sorted(exported(path)[1]) for path in (tmp_path / "reports").iterdir()}
+            return {path.name: sorted(exported(path)[1]) for path in tmp_path.glob("reports/*")}
 
         # An empty CSV field is null, so the same rows as tables have no empty text either.
         for table in (tables.JOBS, tables.BIDS, tables.CATEGORIES):
@@ -167,8 +169,9 @@ class TestLoaders:
         deliver_lines(tmp_path, {("ad_spend", "a.csv"): lines})
         deliveries.csv_infer_schema(spark, str(tmp_path), str(tmp_path / "out"))
         stored = spark.read.parquet(str(tmp_path / "out" / "inferred" / "ad_spend"))
-        assert dict(stored.dtypes) == {"ad_id": "bigint", "n": "double", "n_3": "string", "_4": "string"}
-        assert_rows(stored, [(1, 2.0, "3", None), (2, 2.0**63, "x", None), (None, None, None, None)])
+        types = {"ad_id": "bigint", "n": "double", "n_3": "string", "_4": "string"}
+        assert dict(stored.dtypes) == types
+        assert_rows(stored, [(1, 2.0, "3", None), (2, 2.0**63, "x", None), (None,) * 4])
 
 
 def test_any_text_and_any_double_survive_an_export(spark, tmp_path):
