@@ -5,45 +5,83 @@ import inspect
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import catalog
 from tallyhouse.errors import TallyhouseError
-from tallyhouse.sources.results import replace_table
+from tallyhouse.sources.folders import exists
+from tallyhouse.sources.tables import register_views
+from tallyhouse.sources.workspace import temporary_tables
 
 _OPTION_TYPES = {int: int, float: float, date: date.fromisoformat}
 
+# A job opens no web page unless `--conf` asks for one.
+_DEFAULT_SETTINGS = {"spark.ui.enabled": "false"}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job and show its result. Cluster settings come from `spark-submit`."""
-    options = vars(_parser().parse_args(argv))
-    name, save_as, show = (options.pop(key) for key in ("job", "save_as", "show"))
-    spark = SparkSession.builder.appName(f"tallyhouse {name}").getOrCreate()
+    commands = {**catalog.jobs(), "sql": _sql}
+    options = vars(_parser(commands).parse_args(argv))
+    name, save_as, show, settings = (options.pop(key) for key in ("job", "save_as", "show", "conf"))
+    builder = SparkSession.builder.config(map=_DEFAULT_SETTINGS | dict(settings))
+    spark = builder.appName(f"tallyhouse {name}").getOrCreate()
+    if save_as and exists(spark, save_as):
+        raise SystemExit(f"{name}: {save_as} exists already")
     try:
-        result = catalog.jobs()[name](spark, **options)
-        if save_as:
-            result = replace_table(result, save_as)
+        with temporary_tables(spark):
+            result = commands[name](spark, **options)
+            if save_as:
+                result.write.parquet(save_as)
+                result = spark.read.parquet(save_as)
+            result.show(show, truncate=40)
     except TallyhouseError as error:
         raise SystemExit(f"{name}: {error}") from error
-    result.show(show, truncate=40)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _sql(spark: SparkSession, data_dir: str, query: str) -> DataFrame:
+    """Run your own Spark SQL, in which the data folder's tables go by their names."""
+    register_views(spark, data_dir)
+    return spark.sql(query)
+
+
+def _parser(commands: dict[str, catalog.Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyhouse", description="Run a job on a data folder.")
-    commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in catalog.jobs().items():
+    subparsers = parser.add_subparsers(dest="job", metavar="JOB", required=True)
+    for name, job in commands.items():
         about = inspect.getdoc(job)
         summary = about.splitlines()[0].replace("%", "%%")
-        command = commands.add_parser(name, help=summary, description=about)
-        command.add_argument("data_dir", help="the folder that holds the input tables")
-        _, _, *optional = inspect.signature(job).parameters.values()
-        for parameter in optional:
+        _add_arguments(subparsers.add_parser(name, help=summary, description=about), job)
+    return parser
+
+
+def _add_arguments(command: argparse.ArgumentParser, job: catalog.Job) -> None:
+    command.add_argument("data_dir", help="the folder that holds the input tables")
+    _, _, *parameters = inspect.signature(job).parameters.values()
+    for parameter in parameters:
+        if parameter.default is parameter.empty:
+            command.add_argument(parameter.name)
+        else:
             command.add_argument(
                 f"--{parameter.name.replace('_', '-')}",
                 type=_OPTION_TYPES.get(parameter.annotation, str),
                 default=parameter.default,
                 help="default: %(default)s",
             )
-        command.add_argument("--save-as", help="store the returned rows as Parquet at this path")
-        command.add_argument("--show", type=int, default=20, help="rows to print (default: 20)")
-    return parser
+    command.add_argument("--save-as", help="store the returned rows as Parquet in this new folder")
+    command.add_argument("--show", type=int, default=20, help="rows to print (default: 20)")
+    command.add_argument(
+        "--conf",
+        type=_setting,
+        action="append",
+        default=[],
+        metavar="KEY=VALUE",
+        help="a Spark setting; may be given several times",
+    )
+
+
+def _setting(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"{text!r} is not KEY=VALUE")
+    return key, value

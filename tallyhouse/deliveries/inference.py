@@ -81,7 +81,7 @@ def typed_feed(records: DataFrame, feed: str, columns: Sequence[dict]) -> DataFr
         # A table cannot have an empty or a repeated name, although a header can.
         while not name or name in values:
             name += f"_{column['ordinal']}"
-        values[name] = parse_as(_value(F.get("fields", position)), column["data_type"]).alias(name)
+        values[name] = _value(F.get("fields", position)).cast(column["data_type"]).alias(name)
     return records.where((F.col("feed") == feed) & F.isnotnull("fields")).select(*values.values())
 
 

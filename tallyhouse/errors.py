@@ -5,6 +5,10 @@ class TallyhouseError(Exception):
     """Base class of the errors that this library raises on purpose."""
 
 
+class InputError(TallyhouseError):
+    """An input table is not there, or lacks a column."""
+
+
 class ConstraintError(TallyhouseError):
     """A table breaks its primary key or a not-null rule."""
 

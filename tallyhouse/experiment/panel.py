@@ -31,6 +31,7 @@ _CELL_SUMMARY = (
     "min(cost_clicks) AS cost_min",
     "max(cost_clicks) AS cost_max",
 )
+EXTREMES = ("sales_min", "sales_max", "cost_min", "cost_max")
 
 
 def merge_panel(spend: DataFrame, assignment: DataFrame, sales: DataFrame) -> DataFrame:

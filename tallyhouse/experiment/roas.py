@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.experiment import CONTROL, TEST
-from tallyhouse.models.bootstrap import resample
+from tallyhouse.models.bootstrap import resampled_moments
 from tallyhouse.models.fixed_effects import FixedEffectsFit, fit_two_way
-from tallyhouse.models.linear import LinearFit, fit_linear, least_squares, solve
+from tallyhouse.models.linear import LinearFit, fit_linear, solve
 from tallyhouse.models.moments import moments, running_moments
 from tallyhouse.operators.missing import having
 from tallyhouse.sources.results import small_frame
@@ -154,9 +154,8 @@ def bootstrap_interval(cities: DataFrame, level: float, resamples: int, seed: in
     Unlike the classical interval it allows large cities to be noisier than small ones. Singular
     resamples have no estimate and are passed over.
     """
-    sample = with_both_periods(cities).select("gma", LABEL, *FEATURES)
-    drawn = resample(sample, "gma", resamples, seed)
-    fits = least_squares(drawn, LABEL, FEATURES, by=["resample"], weight="draws")
+    drawn = resampled_moments(cities, [*FEATURES, LABEL], "gma", resamples, seed)
+    fits = solve(drawn, FEATURES, ["resample"])
     returns = F.col("estimates")[SPEND]
     return fits.agg(
         F.stddev_samp(returns).alias("std_error"),

@@ -11,8 +11,7 @@ from tallyhouse.experiment.roas import FEATURES, LABEL, SPEND, city_means, with_
 from tallyhouse.models.distributions import t_critical
 from tallyhouse.models.linear import LinearFit, least_squares
 from tallyhouse.operators.missing import having
-from tallyhouse.operators.profiling import QUARTILES
-from tallyhouse.operators.ranking import exact_quantiles
+from tallyhouse.operators.quantiles import QUARTILES, exact_quantiles
 
 
 def robust_interval(cities: DataFrame, fit: LinearFit, level: float) -> dict:

@@ -7,6 +7,7 @@ from tallyhouse.experiment.panel import city_days, paired
 from tallyhouse.functions.flags import equal_width_bin
 from tallyhouse.models.moments import moments, noise_floor
 from tallyhouse.operators.joins import join_null_safe
+from tallyhouse.operators.missing import having
 
 DEFAULT_BINS = 20
 
@@ -38,8 +39,28 @@ def correlation(spend: DataFrame, sales: DataFrame) -> DataFrame:
     """One row: the pairs' count, means, sample covariance and Pearson correlation."""
     pairs = paired(city_days(_with_clicks(spend), sales))
     spread = {"cost": "cost_spread", "sales": "sales_spread"}
+    return _correlation(moments(pairs, ["cost", "sales"], weight="pairs", spread=spread))
+
+
+def of_panel(panel: DataFrame, bins: int = DEFAULT_BINS) -> tuple[DataFrame, DataFrame]:
+    """`count_grid` and `correlation` from a stored panel, whose rows need no pairing any more."""
+    points = having(_with_clicks(panel), "cost_clicks", "sales")
+    cost, sales = F.col("cost_clicks"), F.col("sales")
+    extremes = points.agg(F.min(cost), F.max(cost), F.min(sales), F.max(sales)).first()
+    grid = points.groupBy(
+        equal_width_bin(cost, *extremes[:2], bins).alias("cost_bin"),
+        equal_width_bin(sales, *extremes[2:], bins).alias("sales_bin"),
+    ).agg(
+        F.count("*").alias("n_rows"),
+        F.avg(cost).alias("mean_cost"),
+        F.avg(sales).alias("mean_sales"),
+    )
+    return grid, _correlation(moments(points, ["cost_clicks", "sales"]))
+
+
+def _correlation(cost_and_sales: DataFrame) -> DataFrame:
     both_vary = f"s_0_0 > {noise_floor(0)} AND s_1_1 > {noise_floor(1)}"
-    return moments(pairs, ["cost", "sales"], weight="pairs", spread=spread).selectExpr(
+    return cost_and_sales.selectExpr(
         "n AS n_rows",
         "mean_0 AS mean_cost",
         "mean_1 AS mean_sales",

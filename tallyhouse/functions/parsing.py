@@ -30,9 +30,10 @@ def csv_fields(line: ColumnOrName) -> Column:
 
     One trailing carriage return belongs to the line ending and is left out.
     """
-    record = F.regexp_replace(line, r"\r\z", "")
+    line = as_column(line)
+    record = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
     closed = F.concat(record, F.lit(","))
-    return F.when(~as_column(line).contains('"'), F.split(record, ",")).when(
+    return F.when(~line.contains('"'), F.split(record, ",")).when(
         _matches(closed, f"(?:(?:{_FIELD}),)++"),
         F.regexp_extract_all(closed, F.lit(f"({_FIELD}),")),
     )

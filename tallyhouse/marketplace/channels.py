@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_start
 from tallyhouse.functions.numbers import cents_to_amount
+from tallyhouse.operators.joins import join_unique
 from tallyhouse.operators.missing import having
 from tallyhouse.operators.totals import cube_grain, sums
 
@@ -47,7 +48,7 @@ def customer_sketches(jobs: DataFrame, categories: DataFrame) -> DataFrame:
     )
     # A sketch skips empty text, so it is given each id's hash.
     sketch = F.hll_sketch_agg(F.xxhash64("user_id"), SKETCH_PRECISION).alias("sketch")
-    listed = posts.join(categories, "user_id")
+    listed = join_unique(posts, categories, ["user_id"])
     return listed.groupBy("month_start", "channel").agg(*sums("posted"), sketch)
 
 

@@ -7,9 +7,8 @@ from tallyhouse.functions.numbers import cents_to_amount
 from tallyhouse.models.linear import line_fits
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.missing import having
-from tallyhouse.operators.profiling import QUARTILES
-from tallyhouse.operators.ranking import exact_quantiles
-from tallyhouse.sources.workspace import materialize
+from tallyhouse.operators.quantiles import QUARTILES, exact_quantiles
+from tallyhouse.sources.workspace import materialize, measured
 
 
 def with_area(bids: DataFrame, jobs: DataFrame) -> DataFrame:
@@ -19,7 +18,8 @@ def with_area(bids: DataFrame, jobs: DataFrame) -> DataFrame:
 
 def price_quartiles(bids: DataFrame, jobs: DataFrame) -> DataFrame:
     """Extremes and exact quartiles of the price in cents, per area and bid type."""
-    priced = with_area(having(bids, "rev_cents").select("job_id", "bid_type", "rev_cents"), jobs)
+    offers = having(bids, "rev_cents").select("job_id", "bid_type", "rev_cents")
+    priced = materialize(with_area(offers, jobs).drop("job_id"))
     shares = {"min": 0, **QUARTILES, "max": 1}
     return exact_quantiles(priced, ["area", "bid_type"], "rev_cents", shares).select(
         "area",
@@ -43,7 +43,7 @@ def outliers(bids: DataFrame, jobs: DataFrame, reach: float) -> DataFrame:
         (F.col("q3") + margin).alias("high_fence"),
     )
     return (
-        lookup(priced, materialize(fences), group, "inner")
+        lookup(priced, measured(fences), group, "inner")
         .where("rev_cents NOT BETWEEN low_fence AND high_fence")
         .select("job_id", "provider_id", *group, "rev_cents", "low_fence", "high_fence")
     )

@@ -5,19 +5,20 @@ from pyspark.sql import functions as F
 
 from tallyhouse.marketplace.bids import avg_payment, price_totals
 from tallyhouse.marketplace.prices import with_area
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import join_unique, lookup
 from tallyhouse.operators.missing import having
 from tallyhouse.operators.ranking import rank_by_count
 from tallyhouse.operators.totals import sums
-from tallyhouse.sources.workspace import materialize
+from tallyhouse.sources.workspace import materialize, measured
 
 
 def scorecard(bids: DataFrame, jobs: DataFrame) -> DataFrame:
     """Per provider: bids, mean price, and the jobs bid on, booked, and led on price."""
     highest = having(bids, "job_id").groupBy("job_id").agg(F.max("rev_cents").alias("job_max"))
     booked = having(jobs, "booked_date").select("job_id", "booked_date")
+    per_job = measured(join_unique(highest, booked, ["job_id"], "left"))
     offers = (
-        lookup(having(bids, "provider_id"), highest.join(booked, "job_id", "left"), ["job_id"])
+        lookup(having(bids, "provider_id"), per_job, ["job_id"])
         .groupBy("provider_id", "job_id")
         .agg(
             *price_totals(),

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import percent
 from tallyhouse.marketplace.bids import with_bid_count
 from tallyhouse.models.distributions import normal_critical
+from tallyhouse.operators.joins import join_unique
 from tallyhouse.operators.ranking import number_rows
 from tallyhouse.operators.totals import cube_grain, sums, with_total_row
 
@@ -51,7 +52,8 @@ def channel_intervals(jobs: DataFrame, categories: DataFrame, level: float) -> D
 
 def rate_cube(jobs: DataFrame, categories: DataFrame) -> DataFrame:
     """Rates by area, by channel, by both and overall, in which every job and booking counts."""
-    customers = booking_counts(jobs, "user_id", "area").join(categories, "user_id", "left")
+    per_area = booking_counts(jobs, "user_id", "area")
+    customers = join_unique(per_area, categories, ["user_id"], "left")
     # A cube copies its input once per grain, so it is given counts and not jobs.
     cells = customers.groupBy("area", "channel").agg(*sums(*_COUNTS))
     cube = cells.cube("area", "channel").agg(
@@ -67,7 +69,7 @@ def rate_by_bid_count(jobs: DataFrame, bids: DataFrame) -> DataFrame:
 
 
 def _channel_counts(jobs: DataFrame, categories: DataFrame) -> DataFrame:
-    customers = booking_counts(jobs, "user_id").join(categories, "user_id")
+    customers = join_unique(booking_counts(jobs, "user_id"), categories, ["user_id"])
     return customers.groupBy("channel").agg(*sums(*_COUNTS))
 
 

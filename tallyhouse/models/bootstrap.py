@@ -1,31 +1,52 @@
-"""Bootstrap resamples that are drawn row by row, without a shuffle or a copy of the data."""
+"""Bootstrap resamples that are drawn row by row, without a copy of the data."""
 
+from collections.abc import Sequence
 from itertools import accumulate
 from math import exp, factorial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.parallel import shuffle_partitions
+from tallyhouse.models.moments import column_pairs, from_sums
+from tallyhouse.operators.missing import having
+from tallyhouse.sizing import shuffle_partitions
 
 # Cumulative Poisson(1) probabilities of 0, 1, 2, ... draws. More than 12 is a 1e-10 event.
 _DRAW_LIMITS = list(accumulate(exp(-1) / factorial(draws) for draws in range(13)))
 
 
 def resample(df: DataFrame, key: str, resamples: int, seed: int) -> DataFrame:
-    """Each row once per `resample` that draws it, with its number of `draws` as a weight.
+    """Each row once per `resample`, with the number of `draws` of it, often 0, as a weight.
 
     In a large sample a row's draws are Poisson with mean 1 (Hanley and MacGibbon, 2006), so no
     row needs to know of another. They come from a hash of the row's unique key, which makes them
     the same on a rerun or a retried task. Aggregate by resample next, and the rows are never held.
     """
-    uniform = F.shiftrightunsigned(F.xxhash64(key, "resample", F.lit(seed)), 11) / float(2**53)
-    draws = " + ".join(f"int(_uniform >= {limit!r}D)" for limit in _DRAW_LIMITS)
+    uniform = F.shiftrightunsigned(F.xxhash64(key, "resample", F.lit(seed)), 1)
+    draws = " + ".join(f"int(_uniform >= {int(limit * 2**63)}L)" for limit in _DRAW_LIMITS)
     return (
         df.repartition(shuffle_partitions(df), key)
         .withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(resamples))))
         .withColumn("_uniform", uniform)
         .withColumn("draws", F.expr(draws))
-        .where(F.col("_uniform") >= _DRAW_LIMITS[0])
         .drop("_uniform")
     )
+
+
+def resampled_moments(
+    df: DataFrame, columns: Sequence[str], key: str, resamples: int, seed: int
+) -> DataFrame:
+    """The moments of the columns in each `resample` of the complete rows. `df` is read twice."""
+    rows, numbers = having(df, *columns), range(len(columns))
+    centres = rows.agg(*(F.zeroifnull(F.avg(name)) for name in columns)).first()
+    centred = rows.select(key, *((F.col(columns[i]) - centres[i]).alias(f"x{i}") for i in numbers))
+    aggregates = [
+        "sum(draws) AS n",
+        *(f"{centres[i]!r}D AS centre_{i}" for i in numbers),
+        *(f"sum(draws * x{i}) AS sum_{i}" for i in numbers),
+        *(f"sum(draws * x{i} * x{j}) AS raw_{i}_{j}" for i, j in column_pairs(len(columns))),
+        *(f"sum(draws * x{i} * x{i}) AS gross_{i}" for i in numbers),
+    ]
+    drawn = resample(centred, key, resamples, seed)
+    sums = drawn.groupBy("resample").agg(*map(F.expr, aggregates))
+    return from_sums(sums, len(columns), by=["resample"])

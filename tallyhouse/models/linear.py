@@ -28,14 +28,10 @@ STATISTICS_SCHEMA = (
 
 
 def least_squares(
-    df: DataFrame,
-    label: str,
-    features: Sequence[str],
-    by: Sequence[str] = (),
-    weight: str | None = None,
+    df: DataFrame, label: str, features: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
-    """Fit each group's complete rows, each counting `weight` times. See `solve` for the result."""
-    return solve(moments(df, [*features, label], by, weight), features, by)
+    """Fit each group's complete rows. See `solve` for the result."""
+    return solve(moments(df, [*features, label], by), features, by)
 
 
 def solve(table: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:

@@ -84,12 +84,6 @@ def running_moments(changes: DataFrame, count: int, step: str, sign: str) -> Dat
     def about_centre(i: int, j: int) -> str:
         return f"({product(i, j)} + n * (mean_{i} - centre_{i}) * (mean_{j} - centre_{j}))"
 
-    def about_mean(i: int, j: int) -> str:
-        value = f"raw_{i}_{j} - try_divide(sum_{i} * sum_{j}, n)"
-        # What has entered and left again leaves rounding errors, which must not pass for variance.
-        return f"IF({value} > 1e-13 * turnover_{i}, {value}, 0)" if i == j else value
-
-    # Deviations from one common centre can be added up without cancelling each other's digits.
     centred = changes.selectExpr("*", *(f"avg(mean_{i}) OVER () AS centre_{i}" for i in columns))
     totals = centred.selectExpr(
         step,
@@ -97,11 +91,27 @@ def running_moments(changes: DataFrame, count: int, step: str, sign: str) -> Dat
         *(f"centre_{i}" for i in columns),
         *(f"sum({sign} * n * (mean_{i} - centre_{i})) {so_far} AS sum_{i}" for i in columns),
         *(f"sum({sign} * {about_centre(i, j)}) {so_far} AS raw_{i}_{j}" for i, j in pairs),
-        *(f"sum(abs({sign}) * {about_centre(i, i)}) {so_far} AS turnover_{i}" for i in columns),
+        *(f"sum(abs({sign}) * {about_centre(i, i)}) {so_far} AS gross_{i}" for i in columns),
     )
-    return totals.distinct().selectExpr(
-        step,
+    return from_sums(totals.distinct(), count, by=[step])
+
+
+def from_sums(sums: DataFrame, count: int, by: Sequence[str]) -> DataFrame:
+    """The moments of `count` columns from plain sums of their deviations from common centres.
+
+    Such sums can be added, subtracted and weighted without large means cancelling their digits.
+    Besides `n` they are, per column, its `centre_i`, the deviations' `sum_i`, their summed products
+    `raw_i_j`, and `gross_i`, the size of all the squares that ever went into `raw_i_i`.
+    """
+
+    def about_mean(i: int, j: int) -> str:
+        value = f"raw_{i}_{j} - try_divide(sum_{i} * sum_{j}, n)"
+        # What cancels leaves rounding errors, which must not pass for variance.
+        return f"IF({value} > 1e-13 * gross_{i}, {value}, 0)" if i == j else value
+
+    return sums.selectExpr(
+        *by,
         "n",
-        *(f"centre_{i} + try_divide(sum_{i}, n) AS mean_{i}" for i in columns),
-        *(f"{about_mean(i, j)} AS {product(i, j)}" for i, j in pairs),
+        *(f"centre_{i} + try_divide(sum_{i}, n) AS mean_{i}" for i in range(count)),
+        *(f"{about_mean(i, j)} AS {product(i, j)}" for i, j in column_pairs(count)),
     )

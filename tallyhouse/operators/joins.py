@@ -2,8 +2,8 @@
 
 A shuffle join sends all rows of a key to one task. Spark's adaptive execution splits such a task
 for some plans only: not in a full outer join, and not next to an aggregate on the same key. The
-joins here count rows per key, cut each hot key into slices and copy the other side's rows of that
-key to every slice. All other keys join as usual, so the result is that of the plain join.
+joins here cut each hot key into slices and copy the other side's rows of that key to every slice.
+All other keys join as usual, so the result is that of the plain join.
 """
 
 from collections.abc import Sequence
@@ -12,12 +12,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.parallel import shuffle_partitions
-
-ROWS_PER_SLICE = 20_000
-
-# Bounds the broadcast list of hot keys. A key beyond it holds under 0.01% of the rows.
-MAX_HOT_KEYS = 10_000
+from tallyhouse.operators.skew import HotKeys, hot_keys, hot_pairs
+from tallyhouse.sizing import is_broadcastable, is_hashable_per_task, reads_little
+from tallyhouse.sources.workspace import materialize
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -30,32 +27,34 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return joined.drop(*twins.values())
 
 
-def hot_keys(loads: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Of one row per key with its `_load` in rows, keep the heavy ones and add their `_slices`.
+def join_unique(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join `rows` that have no hot key to a `table` with one row per key.
 
-    At most `MAX_HOT_KEYS` rows come back, the same ones on every run, so they may be broadcast.
+    Such a table spreads evenly over the tasks. If it is too large to broadcast but each task's
+    share is not, the tasks hash their shares, which saves sorting both sides.
     """
-    most_slices = 4 * shuffle_partitions(loads)
-    slices = F.least(F.ceil(F.col("_load") / ROWS_PER_SLICE), F.lit(most_slices)).cast("int")
-    heavy = loads.where(F.col("_load") > ROWS_PER_SLICE)
-    heaviest = heavy.orderBy(F.desc("_load"), *keys).limit(MAX_HOT_KEYS)
-    return heaviest.withColumn("_slices", slices).drop("_load")
+    if is_hashable_per_task(table) and not is_broadcastable(table):
+        table = table.hint("shuffle_hash")
+    return rows.join(table, list(keys), how)
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join many `rows` per key to a `table` with one row per key. Null keys match nothing.
+    """Join any number of `rows` per key to a `table` with one row per key.
 
-    `how` is inner, left, left_semi or left_anti. Few rows need no slices, and nor does a table
-    within the session's broadcast limit, which Spark joins without shuffling the rows.
+    `how` is inner, left, left_semi or left_anti, and null keys match nothing. Unless the table is
+    small enough to broadcast, the rows' keys are read once right away to find the hot ones.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
-    if _estimated_bytes(table) <= _broadcast_limit(table) or _reads_little(rows):
+    if is_broadcastable(table):
         return rows.join(table, list(keys), how)
-    hot = hot_keys(rows.groupBy(*keys).agg(F.count("*").alias("_load")), keys)
-    split = _sliced(rows, hot, keys, is_split=F.lit(True))
-    copied = _sliced(table, hot, keys, is_split=F.lit(False))
-    return split.join(copied, [*keys, "_slice"], how).drop("_slice")
+    if hot := hot_keys(rows, keys):
+        split = rows.withColumn("_slice", hot.own_slice())
+        copied = table.withColumn("_slice", F.explode(hot.all_slices()))
+        return join_unique(split, copied, [*keys, "_slice"], how).drop("_slice")
+    return join_unique(rows, table, keys, how)
 
 
 def with_group_summary(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
@@ -67,40 +66,18 @@ def with_group_summary(rows: DataFrame, keys: Sequence[str], *aggregates: Column
 
 
 def join_repeated(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Inner, left or full join where either side may repeat a key. Null matches null.
-
-    For each hot key, the side with more rows is split and the other is copied.
-    """
+    """Inner, left or full join where either side may repeat a key. Null matches null."""
     if how not in ("inner", "left", "full"):
         raise ValueError(f"how must be inner, left or full, not {how!r}")
-    if _reads_little(left) and _reads_little(right):
-        return join_null_safe(left, right, keys, how)
-    sides = left.select(*keys, F.lit(True).alias("_is_left")).union(
-        right.select(*keys, F.lit(False))
-    )
-    on_left, on_right = F.count_if("_is_left"), F.count_if(~F.col("_is_left"))
-    loads = sides.groupBy(*keys).agg(
-        F.greatest(on_left.cast("double") * on_right, on_left, on_right).alias("_load"),
-        (on_left >= on_right).alias("_split_left"),
-        (F.least(on_left, on_right) > 0).alias("_on_both"),
-    )
-    hot = hot_keys(loads, keys)
-
-    def prepared(side: DataFrame, is_split: Column, marker: str) -> DataFrame:
-        sliced = _sliced(side, hot, keys, is_split)
-        needs_partner = F.coalesce("_on_both", F.lit(False))
-        return sliced.withColumn(marker, needs_partner).drop("_split_left", "_on_both")
-
-    joined = join_null_safe(
-        prepared(left, F.col("_split_left"), "_left_needs_partner"),
-        prepared(right, ~F.col("_split_left"), "_right_needs_partner"),
-        [*keys, "_slice"],
-        how,
-    )
-    # A copy that lands in an empty slice looks unmatched, although it matched in another slice.
-    markers = ("_left_needs_partner", "_right_needs_partner")
-    is_matched = F.isnotnull(markers[0]) & F.isnotnull(markers[1])
-    return joined.where(is_matched | ~F.coalesce(*markers)).drop("_slice", *markers)
+    if reads_little(left) and reads_little(right):
+        joined = join_null_safe(left, right, keys, how)
+    elif is_broadcastable(right):
+        joined = _join_in_place(left, right, keys, how)
+    elif is_broadcastable(left) and how != "left":
+        joined = _join_in_place(right, left, keys, how)
+    else:
+        joined = _join_in_slices(left, right, keys, how)
+    return joined.select(*left.columns, *right.drop(*keys).columns)
 
 
 def merge_natural(frames: Sequence[DataFrame], how: str = "full") -> DataFrame:
@@ -115,32 +92,45 @@ def merge_natural(frames: Sequence[DataFrame], how: str = "full") -> DataFrame:
     return reduce(merge, reversed(frames))
 
 
-def _sliced(side: DataFrame, hot: DataFrame, keys: Sequence[str], is_split: Column) -> DataFrame:
-    """Add `_slice`: one slice for a hot row of the split side, all of them for the other side."""
-    slices = F.coalesce("_slices", F.lit(1))
-    # The input partition also parts exact copies, and a retried task picks the same slice again.
-    own = F.array(F.spark_partition_id() % slices)
-    chosen = F.when(is_split, own).otherwise(F.sequence(F.lit(0), slices - 1))
-    marked = join_null_safe(side, F.broadcast(hot), keys, "left")
-    return (
-        marked.withColumn("_slice", chosen)
-        .withColumn("_slice", F.explode("_slice"))
-        .drop("_slices")
-    )
-
-
-def _estimated_bytes(df: DataFrame) -> int:
-    """The size by which Spark decides how to join the rows."""
-    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+def _join_in_place(large: DataFrame, small: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join without shuffling the large side, which Spark by itself cannot do for a full join."""
+    if how != "full":
+        return join_null_safe(large, small, keys, how)
+    unmatched = materialize(_without_partner(small, large, keys))
+    joined = join_null_safe(large, small, keys, "left")
+    return joined.unionByName(unmatched, allowMissingColumns=True)
 
 
-def _reads_little(df: DataFrame) -> bool:
-    """Whether all the tables behind the rows together are within Spark's broadcast limit."""
-    tables = df._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (tables.apply(number).stats().sizeInBytes() for number in range(tables.size()))
-    return sum(sizes) <= _broadcast_limit(df)
+def _join_in_slices(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """For each hot key, split the side with more rows and copy the other to every slice."""
+    hot_left, hot_right = hot_pairs(left, right, keys)
+    if not hot_left and not hot_right:
+        return join_null_safe(left, right, keys, how)
 
+    def sliced(side: DataFrame, split: HotKeys, copied: HotKeys, marker: str) -> DataFrame:
+        own = F.array(split.own_slice(*side.columns))
+        slices = F.when(split.includes_row(), own).otherwise(copied.all_slices())
+        marked = side.withColumns({"_slice": slices, marker: F.lit(True)})
+        return marked.withColumn("_slice", F.explode("_slice"))
 
-def _broadcast_limit(df: DataFrame) -> int:
-    """`spark.sql.autoBroadcastJoinThreshold` in bytes."""
-    return df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    joined = join_null_safe(
+        sliced(left, hot_left, hot_right, "_on_left"),
+        sliced(right, hot_right, hot_left, "_on_right"),
+        [*keys, "_slice"],
+        how,
+    )
+    # No one slice can tell that a copied row has no partner at all, so those are found apart.
+    for copied, split, hot, partner, is_outer in (
+        (left, right, hot_right, "_on_right", how != "inner"),
+        (right, left, hot_left, "_on_left", how == "full"),
+    ):
+        if hot and is_outer:
+            is_hot = hot.includes_row()
+            unmatched = _without_partner(copied.where(is_hot), split.where(is_hot), keys)
+            matched = joined.where(~is_hot | F.isnotnull(partner))
+            joined = matched.unionByName(unmatched, allowMissingColumns=True)
+    return joined
+
+
+def _without_partner(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return join_null_safe(rows, other.select(*keys).distinct(), keys, "left_anti")

@@ -8,11 +8,10 @@ from pyspark.sql.types import NumericType
 
 from tallyhouse.operators.joins import with_group_summary
 from tallyhouse.operators.missing import nan_to_null
-from tallyhouse.operators.ranking import exact_quantiles, rank_by_count
+from tallyhouse.operators.quantiles import QUARTILES, exact_quantiles
+from tallyhouse.operators.ranking import rank_by_count
 from tallyhouse.sources.workspace import materialize
 
-QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
-
 
 def column_info(df: DataFrame) -> DataFrame:
     """One row per column: its place and type, the table's rows, and how many have a value."""
@@ -41,13 +40,18 @@ def describe_numeric(df: DataFrame) -> DataFrame:
             F.count(name).alias("n_values"),
             F.avg(name).alias("mean"),
             F.stddev_samp(name).alias("std"),
+            F.min(name).alias("min_value"),
+            F.max(name).alias("max_value"),
         )
         for name in names
     ]
     values = numbers.unpivot([], names, "column_name", "value")
-    shares = {"min_value": 0, **QUARTILES, "max_value": 1}
-    quantiles = exact_quantiles(values, ["column_name"], "value", shares).drop("n_values")
-    return _one_row_each(numbers, summaries).join(quantiles, "column_name", "left")
+    quartiles = exact_quantiles(values, ["column_name"], "value", QUARTILES).drop("n_values")
+    return (
+        _one_row_each(numbers, summaries)
+        .join(quartiles, "column_name", "left")
+        .select("column_name", "n_values", "mean", "std", "min_value", *QUARTILES, "max_value")
+    )
 
 
 def missing_by_group(df: DataFrame, columns: Sequence[str], group: str) -> DataFrame:

@@ -1,20 +1,22 @@
-"""Row numbers, ranks and exact quantiles that never put a whole table or group in one task.
+"""Row numbers and ranks that never put a whole table or a hot group in one task.
 
-A window sorts each of its partitions in a single task. Here the rows are cut into ordered blocks
-by range partitioning, each block is handled on its own, and only the blocks' sizes are combined.
+A window sorts each of its partitions in a single task. What is too large for that is cut into
+ordered blocks by range partitioning, each block is handled on its own, and only the blocks' sizes
+are combined.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import ColumnOrName
-from tallyhouse.operators.joins import hot_keys, join_null_safe, lookup
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.missing import having
-from tallyhouse.sources.results import small_frame
-from tallyhouse.sources.workspace import checkpoint
+from tallyhouse.operators.skew import hot_keys
+from tallyhouse.operators.windows import sum_before, whole
+from tallyhouse.sources.workspace import checkpoint, measured
 
 
 def sort_with_ties(df: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
@@ -30,13 +32,9 @@ def number_rows(df: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     # One row per partition: ids are consecutive within it, so one shift turns them into places.
     sizes = sorted(blocks.groupBy("_block").agg(F.min("_id"), F.count("*")).collect())
     starts = accumulate((rows for _, _, rows in sizes), initial=1)
-    shifts = small_frame(
-        df.sparkSession,
-        ({"_block": block, "_shift": start - low} for (block, low, _), start in zip(sizes, starts)),
-        "_block int, _shift bigint",
-    )
-    numbered = blocks.join(F.broadcast(shifts), "_block")
-    return numbered.select(*df.columns, (F.col("_id") + F.col("_shift")).alias("row_no"))
+    shifts = {block: start - first_id for (block, first_id, _), start in zip(sizes, starts)}
+    by_block = ", ".join(f"{shifts.get(block, 0)}L" for block in range(max(shifts, default=0) + 1))
+    return blocks.select(*df.columns, F.expr(f"_id + array({by_block})[_block] AS row_no"))
 
 
 def first_rows(df: DataFrame, key: str, limit: int) -> DataFrame:
@@ -49,99 +47,46 @@ def top_per_group(df: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     """Every row that has its group's highest value. Rows lacking a group or value never do.
 
     Spark applies a filter on the rank before it shuffles, so only each task's leaders move. A hot
-    group, all of whose rows may tie, is compared with its maximum in place.
-    """
-    rows = having(df, *group, value)
-    hot = F.broadcast(checkpoint(_hot_groups(rows, group, value)))
-    rank = F.rank().over(Window.partitionBy(*group).orderBy(F.desc(value)))
-    ordinary = rows.join(hot, list(group), "left_anti").withColumn("_rank", rank).where("_rank = 1")
-    of_hot_groups = rows.join(hot, list(group)).where(F.col(value) == F.col("group_max"))
-    return ordinary.select(*df.columns).union(of_hot_groups.select(*df.columns))
-
-
-def value_positions(
-    df: DataFrame, group: Sequence[str], value: str, descending: bool = False
-) -> DataFrame:
-    """Where each distinct value stands in its group's sorted rows.
-
-    One row per group and value: `value_rows` hold it, `rows_before` come earlier, and the group
-    has `group_rows` in all.
+    group, all of whose rows may tie, is first cut down to its maximum and then ranked in slices.
     """
-    order = F.desc(value) if descending else F.asc(value)
-    counts = df.groupBy(*group, value).agg(F.count("*").alias("value_rows"))
-    # Range bounds are drawn at random, so the blocks are fixed before two branches read them.
-    blocks = checkpoint(
-        counts.repartitionByRange(*group, order).withColumn("_block", F.spark_partition_id())
-    )
-
-    by_block = Window.partitionBy(*group).orderBy("_block")
-    outside = (
-        blocks.groupBy(*group, "_block")
-        .agg(F.sum("value_rows").alias("_rows"))
-        .select(
-            *group,
-            "_block",
-            _sum_before("_rows", by_block).alias("_earlier"),
-            (_sum_of_all("_rows", by_block) - F.col("_rows")).alias("_elsewhere"),
+    rows, partition = having(df, *group, value), list(group)
+    if hot := hot_keys(rows, group):
+        maxima = (
+            rows.where(hot.includes_row())
+            .groupBy(*group)
+            .agg(F.max(value).alias("_top"), F.count("*").alias("_rows"))
+            .where(F.col("_rows") > hot.rows_per_slice)
         )
-        .where(F.col("_elsewhere") > 0)
-    )
-    # Only a block's first and last group can reach beyond it: at most two rows per partition.
-    joined = join_null_safe(blocks, F.broadcast(outside), [*group, "_block"], "left")
-
-    inside = Window.partitionBy(*group, "_block").orderBy(order)
-    return joined.select(
-        *group,
-        value,
-        "value_rows",
-        (F.zeroifnull("_earlier") + _sum_before("value_rows", inside)).alias("rows_before"),
-        (F.zeroifnull("_elsewhere") + _sum_of_all("value_rows", inside)).alias("group_rows"),
-    )
-
-
-def exact_quantiles(
-    df: DataFrame, group: Sequence[str], value: str, quantiles: Mapping[str, float]
-) -> DataFrame:
-    """One row per group with values: `n_values` and the named, linearly interpolated quantiles."""
-    positions = value_positions(having(df, value), group, value)
-
-    def value_at(position: Column) -> Column:
-        return F.max(F.when(F.col("rows_before") <= position, F.col(value).cast("double")))
-
-    def quantile(share: float) -> Column:
-        position = (F.col("group_rows") - 1) * float(share)
-        low, high = value_at(F.floor(position)), value_at(F.ceil(position))
-        return low + (high - low) * (F.max(position) % 1)
-
-    return positions.groupBy(*group).agg(
-        F.max("group_rows").alias("n_values"),
-        *(quantile(share).alias(name) for name, share in quantiles.items()),
-    )
+        rows = (
+            rows.join(F.broadcast(maxima), partition, "left")
+            .where(F.isnull("_top") | (F.col(value) == F.col("_top")))
+            .withColumn("_slice", F.when(F.isnotnull("_top"), F.spark_partition_id()))
+        )
+        partition.append("_slice")
+    rank = F.rank().over(Window.partitionBy(*partition).orderBy(F.desc(value)))
+    return rows.withColumn("_rank", rank).where("_rank = 1").select(*df.columns)
 
 
 def rank_in_group(df: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     """Add `rank` (1 for the highest value, shared by ties), `group_rows` and `group_max`.
 
-    Rows lacking a group or value are left out. Ordinary groups take one window; the few hot ones
-    are ranked by their distinct values, in blocks.
+    Rows lacking a group or value are left out. Ordinary groups take one window; the hot ones are
+    ranked by their distinct values, in blocks.
     """
     rows = having(df, *group, value)
-    hot = F.broadcast(checkpoint(_hot_groups(rows, group, value)))
-
+    hot = hot_keys(rows, group)
     ordered = Window.partitionBy(*group).orderBy(F.desc(value))
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ordinary = rows.join(hot, list(group), "left_anti").select(
-        *rows.columns,
+    ranked = rows.where(~hot.includes_row()).select(
+        "*",
         F.rank().over(ordered).cast("bigint").alias("rank"),
-        F.count("*").over(whole).alias("group_rows"),
-        F.max(value).over(whole).alias("group_max"),
-    )
-
-    hot_rows = rows.join(hot, list(group))
-    ranks = value_positions(hot_rows, group, value, descending=True).select(
-        *group, value, (F.col("rows_before") + 1).alias("rank"), "group_rows"
+        F.count("*").over(whole(ordered)).alias("group_rows"),
+        F.max(value).over(whole(ordered)).alias("group_max"),
     )
-    return ordinary.unionByName(lookup(hot_rows, ranks, [*group, value], "inner"))
+    if not hot:
+        return ranked
+    hot_rows = rows.where(hot.includes_row())
+    ranks = measured(_rank_in_blocks(hot_rows, group, value))
+    return ranked.unionByName(lookup(hot_rows, ranks, [*group, value], "inner"))
 
 
 def rank_by_count(
@@ -153,23 +98,36 @@ def rank_by_count(
     values stays small whatever the number of rows. Rows with a null group are left out.
     """
     ties = counts.groupBy(*group, count).agg(F.count("*").alias("_ties"))
-    larger = _sum_before("_ties", Window.partitionBy(*group).orderBy(F.desc(count)))
+    larger = sum_before("_ties", Window.partitionBy(*group).orderBy(F.desc(count)))
     ranks = ties.select(*group, count, (larger + 1).alias("rank"))
     if top is not None:
         ranks = ranks.where(F.col("rank") <= top)
-    return lookup(counts, ranks, [*group, count], "inner")
+    return lookup(counts, measured(ranks), [*group, count], "inner")
 
 
-def _hot_groups(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
-    """The bounded list of groups that are too large for a window, each with its `group_max`."""
-    loads = rows.groupBy(*group).agg(F.count("*").alias("_load"), F.max(value).alias("group_max"))
-    return hot_keys(loads, group).drop("_slices")
-
-
-def _sum_before(column: str, window: WindowSpec) -> Column:
-    return F.sum(column).over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col(column)
-
-
-def _sum_of_all(column: str, window: WindowSpec) -> Column:
-    whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return F.sum(column).over(whole)
+def _rank_in_blocks(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+    """The columns of `rank_in_group` for each group and distinct value."""
+    counts = rows.groupBy(*group, value).agg(F.count("*").alias("_rows"))
+    # Range bounds are drawn at random, so the blocks are fixed before two branches read them.
+    blocks = checkpoint(
+        counts.repartitionByRange(*group, F.desc(value)).withColumn(
+            "_block", F.spark_partition_id()
+        )
+    )
+    by_block = Window.partitionBy(*group).orderBy("_block")
+    offsets = (
+        blocks.groupBy(*group, "_block")
+        .agg(F.sum("_rows").alias("_rows"), F.max(value).alias("_top"))
+        .select(
+            *group,
+            "_block",
+            sum_before("_rows", by_block).alias("_earlier"),
+            F.sum("_rows").over(whole(by_block)).alias("group_rows"),
+            F.max("_top").over(whole(by_block)).alias("group_max"),
+        )
+    )
+    inside = Window.partitionBy(*group, "_block").orderBy(F.desc(value))
+    rank = F.col("_earlier") + sum_before("_rows", inside) + 1
+    return blocks.join(offsets, [*group, "_block"]).select(
+        *group, value, rank.alias("rank"), "group_rows", "group_max"
+    )

@@ -2,15 +2,11 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
-
-
-def shuffle_partitions(df: DataFrame) -> int:
-    """Over how many tasks the session spreads a shuffle."""
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+from pyspark.sql import SparkSession
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
@@ -18,6 +14,7 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
 
     Returns their results in order. If one fails, its error is raised after all have ended.
     """
+    as_caller = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, as_caller(action)) for action in actions]
     return [action.result() for action in running]

@@ -29,7 +29,7 @@ def roas_study_run(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    input_format: str = "parquet",
+    input_format: str | None = None,
     cutoff: date = DEFAULT_CUTOFF,
     level: float = DEFAULT_LEVEL,
 ) -> DataFrame:
@@ -42,21 +42,31 @@ def roas_study_run(
         spark, data_dir, AD_SPEND, ASSIGNMENT, SALES, input_format=input_format
     )
     results = ResultFolder(output_folder(spark, output_dir))
-    cells = materialize(panel.panel_cells(spend, assignment, sales))
-    state, estimate, *_ = run_together(
+    summary, _ = run_together(
         spark,
-        lambda: _audit(cells, results),
-        lambda: _estimate(cells, cutoff, level, results),
-        lambda: _test_seasonality(cells, results),
+        lambda: _analyse(panel.panel_cells(spend, assignment, sales), cutoff, level, results),
         lambda: _store_panel(panel.merge_panel(spend, assignment, sales), results),
-        lambda: results.store("spend_sales_grid", scatter.count_grid(spend, sales)),
-        lambda: results.store("spend_sales_correlation", scatter.correlation(spend, sales)),
     )
-    return results.store("summary", small_frame(spark, [state | estimate], _SUMMARY_COLUMNS))
+    return results.store("summary", small_frame(spark, [summary], _SUMMARY_COLUMNS))
 
 
 def _store_panel(merged: DataFrame, results: ResultFolder) -> None:
-    results.store("negative_sales", results.store("panel", merged).where("sales < 0"))
+    stored = results.store("panel", merged)
+    grid, correlation = scatter.of_panel(stored)
+    results.store("spend_sales_grid", grid)
+    results.store("spend_sales_correlation", correlation)
+    results.store("negative_sales", stored.where("sales < 0"))
+
+
+def _analyse(cells: DataFrame, cutoff: date, level: float, results: ResultFolder) -> dict:
+    cells = materialize(cells.drop(*panel.EXTREMES))
+    state, estimate, _ = run_together(
+        cells.sparkSession,
+        lambda: _audit(cells, results),
+        lambda: _estimate(cells, cutoff, level, results),
+        lambda: _test_seasonality(cells, results),
+    )
+    return state | estimate
 
 
 def _audit(cells: DataFrame, results: ResultFolder) -> dict:

@@ -16,7 +16,10 @@ _INPUTS = (JOBS, BIDS, CATEGORIES)
 
 
 def marketplace_report_run(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, input_format: str = "parquet"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    input_format: str | None = None,
 ) -> DataFrame:
     """Check and reload jobs, bids and categories, then export the nine standing reports.
 
@@ -28,7 +31,8 @@ def marketplace_report_run(
 
     def checked(table: Table) -> DataFrame:
         rows = table.read(spark, data_dir, input_format)
-        if input_format == "csv":
+        if (input_format or table.stored_format(spark, data_dir)) == "csv":
+            # A bad value shows only when it is parsed, which has to be before anything is replaced.
             rows = materialize(rows)
         if table.key:
             require_constraints(rows, table.name, table.key, table.not_null)

@@ -20,7 +20,10 @@ _SUMMARY_COLUMNS = (
 
 
 def outcome_study_run(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, input_format: str = "parquet"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    input_format: str | None = None,
 ) -> DataFrame:
     """Profile the training rows, fit the full and the reduced models, and score the holdout.
 

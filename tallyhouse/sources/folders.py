@@ -1,4 +1,4 @@
-"""Listing of folders on any file system that Spark can write to."""
+"""Folders on any file system that Spark can write to."""
 
 from pyspark.sql import SparkSession
 
@@ -8,25 +8,24 @@ from tallyhouse.errors import TallyhouseError
 _SPARK_OUTPUT = "{part-*,_*,.*.crc,.spark-staging-*,*=*}"
 
 
-def hadoop_path(spark: SparkSession, path: str):
-    """The Hadoop file system and path objects behind a location."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
-
-
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
     return [status.getPath().toString() for status in _statuses(spark, pattern)]
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    return len(_statuses(spark, path)) > 0
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether a Spark write to the folder has run to its end."""
-    return len(_statuses(spark, f"{path}/_SUCCESS")) > 0
+    return exists(spark, f"{path}/_SUCCESS")
 
 
 def require_replaceable(spark: SparkSession, path: str) -> None:
     """Refuse a location that holds anything but earlier Spark output, before overwriting it."""
-    file_system, location = hadoop_path(spark, path)
+    file_system, location = _hadoop_path(spark, path)
     if not file_system.exists(location):
         return
     entries = len(_statuses(spark, f"{path}/*"))
@@ -34,6 +33,18 @@ def require_replaceable(spark: SparkSession, path: str) -> None:
         raise TallyhouseError(f"{path} holds files that are not Spark output; choose another path")
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller itself named and made in this run. Never pass another."""
+    file_system, location = _hadoop_path(spark, path)
+    file_system.delete(location, True)
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    """The Hadoop file system and path objects behind a location; PySpark has no API for them."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+
+
 def _statuses(spark: SparkSession, pattern: str):
-    file_system, location = hadoop_path(spark, pattern)
+    file_system, location = _hadoop_path(spark, pattern)
     return file_system.globStatus(location) or []

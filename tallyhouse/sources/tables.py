@@ -10,9 +10,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.errors import InputError
 from tallyhouse.functions.parsing import parse_date
 from tallyhouse.sources.csv_files import read_csv_inferred, read_csv_typed
+from tallyhouse.sources.folders import exists
 
+FORMATS = ("parquet", "csv")
 FILES_PER_BATCH = 1_000
 
 
@@ -43,21 +46,34 @@ class Table:
         """Where the table lies in a data folder."""
         return f"{data_dir}/{self.name}.{file_format}"
 
-    def read(self, spark: SparkSession, data_dir: str, input_format: str = "parquet") -> DataFrame:
-        """The rows in their declared types, from `parquet` or `csv` files."""
+    def stored_format(self, spark: SparkSession, data_dir: str) -> str | None:
+        """The first of the `FORMATS` in which the data folder holds the table, if any."""
+        return next((each for each in FORMATS if exists(spark, self.path(data_dir, each))), None)
+
+    def read(
+        self, spark: SparkSession, data_dir: str, input_format: str | None = None
+    ) -> DataFrame:
+        """The rows in their declared types, from files of the given format or of the one found."""
+        input_format = input_format or self.stored_format(spark, data_dir)
+        if input_format is None:
+            raise InputError(f"{data_dir} holds neither {self.name}.parquet nor {self.name}.csv")
+        if input_format not in FORMATS:
+            raise InputError(f"the input format must be one of {FORMATS}, not {input_format!r}")
         path = self.path(data_dir, input_format)
         if input_format == "parquet":
             return spark.read.schema(self.schema).parquet(path)
-        if input_format != "csv":
-            raise ValueError(f"input_format must be 'parquet' or 'csv', not {input_format!r}")
         if self.csv_names is None:
             return read_csv_typed(spark, path, self.schema)
-        inferred = read_csv_inferred(spark, path).withColumnsRenamed(dict(self.csv_names))
-        return inferred.select(*(_declared(*column) for column in self.columns.items()))
+        headed = read_csv_inferred(spark, path).withColumnsRenamed(dict(self.csv_names))
+        if absent := [name for name in self.columns if name not in headed.columns]:
+            raise InputError(f"{path} has no column for {', '.join(absent)}")
+        return headed.select(*(_declared(*column) for column in self.columns.items()))
 
     def read_as_stored(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """The rows with whatever columns and types the Parquet files have."""
-        return spark.read.parquet(self.path(data_dir))
+        """Like `read`, but Parquet files give whatever columns and types they have."""
+        if self.stored_format(spark, data_dir) == "parquet":
+            return spark.read.parquet(self.path(data_dir))
+        return self.read(spark, data_dir)
 
     def stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The rows as a stream of Parquet files, oldest first."""
@@ -67,12 +83,20 @@ class Table:
 
 
 def read_all(
-    spark: SparkSession, data_dir: str, *tables: Table, input_format: str = "parquet"
+    spark: SparkSession, data_dir: str, *tables: Table, input_format: str | None = None
 ) -> list[DataFrame]:
     """Read several tables of one data folder."""
     return [table.read(spark, data_dir, input_format) for table in tables]
 
 
+def register_views(spark: SparkSession, data_dir: str) -> list[str]:
+    """Make the data folder's tables known to `spark.sql`, in place of earlier views; name them."""
+    present = [table for table in ALL_TABLES if table.stored_format(spark, data_dir)]
+    for table in present:
+        table.read(spark, data_dir).createOrReplaceTempView(table.name)
+    return [table.name for table in present]
+
+
 def _declared(name: str, data_type: str) -> Column:
     value = F.col(name)
     typed = parse_date(value.cast("string")) if data_type == "date" else value.cast(data_type)
@@ -164,3 +188,16 @@ CSV_LINES = Table(
     },
     key=("line_id",),
 )
+
+ALL_TABLES = (
+    JOBS,
+    JOB_UPDATES,
+    BIDS,
+    CATEGORIES,
+    ASSIGNMENT,
+    AD_SPEND,
+    SALES,
+    TRAINING,
+    HOLDOUT,
+    CSV_LINES,
+)

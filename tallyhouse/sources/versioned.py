@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
-from tallyhouse.sources.folders import glob, hadoop_path
+from tallyhouse.sources.folders import exists, glob, remove_own
 from tallyhouse.sources.results import replace_table, small_frame
 from tallyhouse.sources.workspace import cached
 
@@ -25,7 +25,7 @@ Combine = Callable[[DataFrame], DataFrame]
 
 
 class BatchFolders:
-    """Folders `batch=<n>` under one path: the pieces of a log, or the versions of a report."""
+    """Folders `batch=<n>` under one path, which together make a log."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self._spark, self._path, self._schema = spark, path, schema
@@ -40,7 +40,7 @@ class BatchFolders:
     def write(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store the rows of a batch, in place of an earlier attempt, and return them as stored."""
         folder = f"{self._path}/batch={batch}"
-        if not glob(self._spark, folder):
+        if not exists(self._spark, folder):
             self._made_here.add(batch)
         return replace_table(rows, folder)
 
@@ -56,18 +56,30 @@ class BatchFolders:
         """The rows of every complete batch."""
         return self.read(self.batches()).drop("batch")
 
-    def read_latest(self, before: float = inf) -> DataFrame:
-        """The rows of the last complete batch."""
-        return self.read(self.batches(before)[-1:]).drop("batch")
-
     def discard_own(self, before: int) -> None:
         """Remove outdated folders that this object made. Those of earlier runs are left alone."""
         for batch in [number for number in self._made_here if number < before]:
-            file_system, folder = hadoop_path(self._spark, f"{self._path}/batch={batch}")
-            file_system.delete(folder, True)
+            remove_own(self._spark, f"{self._path}/batch={batch}")
             self._made_here.remove(batch)
 
 
+class Versions(BatchFolders):
+    """A report that every batch writes anew."""
+
+    # Earlier versions that stay for readers who are still on them.
+    _KEPT = 10
+
+    def write(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Store the report as it stands after a batch, and return it as stored."""
+        stored = super().write(rows, batch)
+        self.discard_own(before=batch - self._KEPT)
+        return stored
+
+    def read_latest(self, before: float = inf) -> DataFrame:
+        """The last complete version."""
+        return self.read(self.batches(before)[-1:]).drop("batch")
+
+
 class KeyedTable:
     """A table in which a batch replaces the rows of the keys it touches and writes no others.
 

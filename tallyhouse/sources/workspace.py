@@ -1,16 +1,25 @@
-"""The shared folder that holds checkpoints, and results that were given no other place."""
+"""The shared folder that holds intermediate tables, and results that were given no other place.
+
+Nothing is kept on an executor alone: what a lost one held is read from here or computed again.
+"""
 
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.errors import TallyhouseError
+from tallyhouse.sizing import is_broadcastable
+from tallyhouse.sources.folders import remove_own
 
 SHARED_DIR_SETTING = "spark.checkpoint.dir"
 
+# The tables that `materialize` has made within the innermost `temporary_tables` block.
+_temporary: ContextVar[list[str]] = ContextVar("temporary_tables")
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -35,10 +44,20 @@ def materialize(df: DataFrame) -> DataFrame:
     Later steps read only the columns they need, and Spark plans their joins by the true size.
     """
     path = output_folder(df.sparkSession, None)
+    _temporary.get([]).append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def measured(df: DataFrame) -> DataFrame:
+    """Store a summary that is about to be joined, unless Spark knows already that it is small.
+
+    Spark takes an aggregate to be as large as its input. Once stored, it is broadcast if its true
+    size allows, which spares the other side its shuffle.
+    """
+    return df if is_broadcastable(df) else materialize(df)
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute the rows once into the shared folder, keeping their partitions and their order."""
     context = df.sparkSession.sparkContext
@@ -55,3 +74,19 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         yield df
     finally:
         df.unpersist()
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """On leaving the block, remove the intermediate tables that were made within it.
+
+    A job's result may read such tables, so store or show it before the block ends.
+    """
+    made: list[str] = []
+    outer = _temporary.set(made)
+    try:
+        yield
+    finally:
+        _temporary.reset(outer)
+        for path in made:
+            remove_own(spark, path)

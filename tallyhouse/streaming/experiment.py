@@ -7,7 +7,7 @@ from tallyhouse.experiment.arms import in_experiment
 from tallyhouse.operators.missing import having
 from tallyhouse.operators.totals import sums
 from tallyhouse.sources.tables import AD_SPEND, ASSIGNMENT, SALES
-from tallyhouse.sources.versioned import BatchFolders, KeyedTable
+from tallyhouse.sources.versioned import KeyedTable, Versions
 from tallyhouse.sources.workspace import output_folder
 from tallyhouse.streaming.runner import reporting, restating, run
 
@@ -34,7 +34,7 @@ def stream_experiment_monitor(
         key=_CELL_KEY,
         combine=_add_up,
     )
-    report = BatchFolders(
+    report = Versions(
         spark,
         f"{folder}/report",
         "obs_date date, gma_group int, n_rows bigint, total_sales double, total_cost double, "

@@ -9,9 +9,8 @@ from tallyhouse.marketplace.activity import conversion_counts
 from tallyhouse.marketplace.changes import as_versions, stored_jobs
 from tallyhouse.marketplace.customers import booking_months, count_new_and_repeat
 from tallyhouse.operators.missing import having
-from tallyhouse.operators.totals import sums
 from tallyhouse.sources.tables import CATEGORIES, JOB_UPDATES, JOBS
-from tallyhouse.sources.versioned import INITIAL_BATCH, BatchFolders, KeyedTable
+from tallyhouse.sources.versioned import INITIAL_BATCH, KeyedTable, Versions
 from tallyhouse.sources.workspace import output_folder
 from tallyhouse.streaming.runner import reporting, restating, run
 
@@ -34,7 +33,7 @@ def stream_new_vs_repeat(
         "user_id string, booked_date date",
         key=["user_id"],
     )
-    report = BatchFolders(
+    report = Versions(
         spark,
         f"{folder}/report",
         "channel string, month date, new_customers bigint, repeat_customers bigint",
@@ -56,7 +55,7 @@ def stream_cohort_conversion(
     """Keep the jobs table and each posting month's booking rates current from job changes."""
     folder = f"{output_folder(spark, output_dir)}/running_conversion"
     jobs = stored_jobs(spark, f"{folder}/current_jobs", JOBS.read(spark, data_dir))
-    report = BatchFolders(
+    report = Versions(
         spark, f"{folder}/report", "month date, posted bigint, booked bigint, booked_fast bigint"
     )
     if not report.batches():
@@ -71,38 +70,27 @@ def stream_cohort_conversion(
 def stream_daily_job_changes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Count job changes on the day they happened, once each, and show how many came late."""
+    """Count job changes on the day they happened, once each, and show how many came late.
+
+    A redelivery may come at any distance, so the stream's state keeps the id of every update.
+    """
     folder = f"{output_folder(spark, output_dir)}/daily_job_changes"
-    seen = KeyedTable(
-        spark,
-        f"{folder}/seen_updates",
-        "update_id bigint, change_date date, is_booked boolean, delay decimal(20,6)",
-        key=["update_id"],
-    )
-    report = BatchFolders(
-        spark,
-        f"{folder}/report",
-        "change_date date, updates bigint, booked_updates bigint, late_updates bigint, "
-        "max_delay_seconds bigint",
-    )
-    updates = JOB_UPDATES.stream(spark, data_dir).selectExpr(
+    updates = JOB_UPDATES.stream(spark, data_dir).select(
         "update_id",
-        "date(changed_at) AS change_date",
-        "booked_date IS NOT NULL AS is_booked",
-        "CAST(arrived_at - changed_at AS decimal(20,6)) AS delay",
+        "booked_date",
+        F.to_date("changed_at").alias("change_date"),
+        (F.col("arrived_at") - F.col("changed_at")).cast("decimal(20,6)").alias("delay"),
     )
-    run(reporting(updates, seen, report, _add_first_deliveries), folder, every)
-    return report.read_latest()
-
-
-def _add_first_deliveries(report: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
-    added = after.join(before, "update_id", "left_anti").selectExpr(
-        "change_date",
-        "1L AS updates",
-        "bigint(is_booked) AS booked_updates",
-        f"bigint(delay > {LATE_AFTER_SECONDS}) AS late_updates",
-        "bigint(floor(delay)) AS max_delay_seconds",
+    days = (
+        updates.dropDuplicates(["update_id"])
+        .groupBy("change_date")
+        .agg(
+            F.count("*").alias("updates"),
+            F.count("booked_date").alias("booked_updates"),
+            F.count_if(F.col("delay") > LATE_AFTER_SECONDS).alias("late_updates"),
+            F.floor(F.max("delay")).cast("bigint").alias("max_delay_seconds"),
+        )
     )
-    longest = F.max("max_delay_seconds").alias("max_delay_seconds")
-    days = report.unionByName(added).groupBy("change_date")
-    return days.agg(*sums("updates", "booked_updates", "late_updates"), longest)
+    report = Versions(spark, f"{folder}/report", days.schema.toDDL())
+    run(days.writeStream.outputMode("complete").foreachBatch(report.write), folder, every)
+    return report.read_latest()

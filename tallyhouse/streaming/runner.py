@@ -6,14 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.operators.totals import restate
-from tallyhouse.sources.versioned import BatchFolders, KeyedTable
+from tallyhouse.sources.versioned import KeyedTable, Versions
 
 # Gives the new report from the last one and from a batch's keys before and after the batch.
 Revision = Callable[[DataFrame, DataFrame, DataFrame], DataFrame]
 
-# Earlier versions of a report that stay for readers who are still on them.
-_KEPT_REPORTS = 10
-
 
 def run(writer: DataStreamWriter, folder: str, every: str | None) -> None:
     """Resume the stream from its checkpoint, until it has caught up or, with `every`, for good."""
@@ -26,7 +23,7 @@ def run(writer: DataStreamWriter, folder: str, every: str | None) -> None:
 
 
 def reporting(
-    stream: DataFrame, state: KeyedTable, report: BatchFolders, revise: Revision
+    stream: DataFrame, state: KeyedTable, report: Versions, revise: Revision
 ) -> DataStreamWriter:
     """Merge each batch into `state`, and revise `report` by the keys that the batch touched.
 
@@ -36,7 +33,6 @@ def reporting(
     def apply(rows: DataFrame, batch: int) -> None:
         with state.merging(rows, batch) as (before, after):
             report.write(revise(report.read_latest(before=batch), before, after), batch)
-        report.discard_own(before=batch - _KEPT_REPORTS)
 
     return stream.writeStream.foreachBatch(apply)
 

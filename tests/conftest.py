@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tallyhouse.operators import joins
+from tallyhouse.operators import quantiles, skew
 from tests.awkward import write_awkward_tables, write_empty_tables
 
 
@@ -58,7 +58,8 @@ def as_if_large(spark, monkeypatch):
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
-    monkeypatch.setattr(joins, "ROWS_PER_SLICE", 5)
+    monkeypatch.setattr(skew, "MIN_ROWS_PER_SLICE", 5)
+    monkeypatch.setattr(quantiles, "MAX_SORTED_ROWS", 5)
     for name, value in settings.items():
         spark.conf.set(name, value)
     yield

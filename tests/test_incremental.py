@@ -28,6 +28,7 @@ INPUTS = {
     "stream_experiment_monitor": ([tables.SALES, tables.AD_SPEND], [tables.ASSIGNMENT]),
     "jobs_upsert": ([JOB_UPDATES], [JOBS]),
 }
+WRITE_ONE_TABLE = {"stream_bid_stats", "stream_top_bids", "stream_daily_job_changes"}
 
 
 def copy_pieces(source: str, target: Path, inputs, pieces=range(FILES_PER_TABLE)) -> None:
@@ -56,7 +57,7 @@ def stop_at_write(patch, number: int, is_complete: bool) -> None:
 def test_deliveries_stops_and_restarts(spark, awkward_dir, tmp_path, monkeypatch, name):
     job, (arriving, static) = catalog.jobs()[name], INPUTS[name]
     folders = str(tmp_path / "in"), str(tmp_path / "out")
-    writes_per_batch = 1 if arriving == [tables.BIDS] else 2
+    writes_per_batch = 1 if name in WRITE_ONE_TABLE else 2
     stops = {1: (1, False), 2: (writes_per_batch, True)}
     copy_pieces(awkward_dir, tmp_path / "in", static)
 

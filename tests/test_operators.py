@@ -2,16 +2,21 @@
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import ConstraintError
-from tallyhouse.operators import constraints, frequent, joins, ranking, siblings
+from tallyhouse.operators import constraints, frequent, joins, quantiles, ranking, siblings, skew
+from tallyhouse.sources.workspace import materialize
 from tests.support import assert_rows, frame
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
+# So many ordinary keys that some of them share a bucket with any hot key.
+CROWD = {f"k{number}": 1 for number in range(4_000)}
+
 
 def keyed(spark, value: str, sizes: dict):
     """Shuffled rows with the given number per key; many are exact copies of each other."""
@@ -31,6 +36,35 @@ def one_key(spark):
     return spark.range(0, 6_400, 1, 32).selectExpr("int(id < 0) AS key", "id AS value")
 
 
+@pytest.fixture
+def scores(spark):
+    draw = random.Random(1)
+    sizes = {"hot": 400, "tied": 60, "cold": 4, "single": 1, None: 30}
+    rows = [
+        (key, 7 if key == "tied" else draw.choice([None, *range(-40, 40)]))
+        for key, size in sizes.items()
+        for _ in range(size)
+    ]
+    return frame(spark, "key string, value int", rows)
+
+
+class TestHotKeys:
+    def test_only_heavy_keys_are_sliced_and_the_heavier_into_more(self, spark):
+        rows = keyed(spark, "x", {"hot": 3_000, None: 1_000, **CROWD})
+        hot = skew.hot_keys(rows, ["key"])
+        slices = dict(rows.select("key", F.size(hot.all_slices())).collect())
+        assert slices["hot"] > slices[None] > 1
+        assert sum(count > 1 for count in slices.values()) < len(CROWD) / 100
+
+    def test_a_key_with_few_rows_but_many_pairs_is_hot_on_its_larger_side(self, spark):
+        left = keyed(spark, "x", {"repeated": 30, **CROWD})
+        right = keyed(spark, "y", {"repeated": 60, **CROWD})
+        assert not skew.hot_keys(right, ["key"])
+        on_left, on_right = skew.hot_pairs(left, right, ["key"])
+        assert not on_left
+        assert right.where(on_right.includes_row() & (F.col("key") == "repeated")).count() == 60
+
+
 class TestJoins:
     @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
     def test_lookup(self, spark, how):
@@ -38,16 +72,41 @@ class TestJoins:
         table = keyed(spark, "y", {"hot": 1, None: 1, "cold": 1, "unused": 1})
         assert_rows(joins.lookup(rows, table, ["key"], how), rows.join(table, "key", how).collect())
 
+    def test_lookup_by_a_key_of_another_width(self, spark, one_key):
+        table = frame(spark, "key bigint, label string", [(0, "hot"), (2**40, "wide")])
+        assert joins.lookup(one_key, table, ["key"], "inner").count() == 6_400
+
     @pytest.mark.parametrize("how", ["inner", "left", "full"])
-    @pytest.mark.parametrize("listed_keys", [2, 100])
-    def test_join_of_repeated_keys(self, spark, monkeypatch, how, listed_keys):
-        monkeypatch.setattr(joins, "MAX_HOT_KEYS", listed_keys)
-        left = keyed(spark, "x", {"a": 60, "b": 2, None: 9, "left only": 30, "c": 1, "d": 1})
-        right = keyed(spark, "y", {"a": 2, "b": 50, None: 9, "right only": 30, "c": 1, "e": 1})
+    @pytest.mark.parametrize("bystanders", [0, 3_000])
+    def test_join_of_repeated_keys(self, spark, how, bystanders):
+        scale, crowd = 1 + bystanders // 300, list(CROWD.items())[:bystanders]
+        left = {"a": 60 * scale, "b": 2, None: 9, "left only": 30 * scale, "c": 1, "d": 1}
+        right = {"a": 2, "b": 50 * scale, None: 9, "right only": 30 * scale, "c": 1, "e": 1}
+        self.assert_joins_plainly(
+            keyed(spark, "x", left | dict(crowd[::2])),
+            keyed(spark, "y", right | dict(crowd[::3])),
+            how,
+        )
+
+    @pytest.mark.parametrize("how", ["inner", "left", "full"])
+    def test_join_of_a_large_and_a_small_table(self, spark, how):
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1000")
+        large = keyed(spark, "x", {"a": 300, None: 9, "large only": 2})
+        small = keyed(spark, "y", {"a": 2, None: 2, "small only": 2})
+        self.assert_joins_plainly(large, small, how)
+        self.assert_joins_plainly(small, large, how)
+
+    @staticmethod
+    def assert_joins_plainly(left, right, how):
         plain = left.join(right, left.key.eqNullSafe(right.key), how)
-        expected = plain.select(F.coalesce(left.key, right.key), "x", "y").collect()
+        expected = plain.select(F.coalesce(left.key, right.key), left[1], right[1]).collect()
         assert_rows(joins.join_repeated(left, right, ["key"], how), expected)
 
+    def test_the_pairs_of_one_input_file_are_shared_among_tasks(self, spark):
+        rows = materialize(spark.range(0, 200, 1, 1).selectExpr("id < 0 AS key", "id"))
+        pairs = joins.join_repeated(rows, rows.toDF("key", "other"), ["key"], "inner")
+        assert largest_share(pairs) < 0.35
+
     def test_a_hot_key_is_shared_among_tasks(self, spark, one_key):
         table = frame(spark, "key int, label string", [(0, "hot")])
         assert largest_share(one_key.join(table, "key")) == 1
@@ -60,17 +119,6 @@ class TestJoins:
 
 
 class TestRanking:
-    @pytest.fixture
-    def scores(self, spark):
-        draw = random.Random(1)
-        sizes = {"hot": 400, "tied": 60, "cold": 4, "single": 1, None: 30}
-        rows = [
-            (key, 7 if key == "tied" else draw.choice([None, *range(-40, 40)]))
-            for key, size in sizes.items()
-            for _ in range(size)
-        ]
-        return frame(spark, "key string, value int", rows)
-
     def test_rows_are_numbered_across_partitions(self, one_key):
         numbered = ranking.number_rows(one_key, [F.desc("value")])
         assert [(row.row_no, row.value) for row in numbered.collect()] == [
@@ -94,17 +142,52 @@ class TestRanking:
     def test_one_large_group_is_ranked_by_many_tasks(self, one_key):
         assert largest_share(ranking.rank_in_group(one_key, ["key"], "value")) < 0.5
 
-    def test_quantiles(self, scores):
-        shares = {"low": 0, "tenth": 0.1, "median": 0.5, "odd": 0.777, "high": 1}
-        exact = (F.percentile("value", share) for share in shares.values())
+    def test_leaders(self, scores):
+        rank = F.rank().over(Window.partitionBy("key").orderBy(F.desc("value")))
+        expected = scores.dropna().withColumn("rank", rank).where("rank = 1").drop("rank")
+        assert_rows(ranking.top_per_group(scores, ["key"], "value"), expected.collect())
+
+    def test_a_group_that_is_one_tie_is_led_from_many_tasks(self, one_key):
+        tied = one_key.withColumn("value", F.col("value") < 0)
+        assert largest_share(ranking.top_per_group(tied, ["key"], "value")) < 0.35
+
+    @pytest.mark.parametrize("offset", [1, -1])
+    def test_neighbors(self, spark, offset):
+        rows = spark.range(600).selectExpr("IF(id % 3 = 0, 0, id % 100) AS key", "id")
+        neighbor = F.lead(F.struct("key", "id"), offset)
+        expected = rows.select("*", neighbor.over(Window.partitionBy("key").orderBy("id")))
+        assert_rows(siblings.with_neighbor(rows, "key", ["id"], offset), expected.collect())
+
+
+class TestQuantiles:
+    SHARES = {"low": 0, "tenth": 0.1, "median": 0.5, "odd": 0.777, "high": 1}
+
+    def test_per_group(self, scores):
+        exact = (F.percentile("value", share) for share in self.SHARES.values())
         expected = scores.dropna(subset="value").groupBy("key").agg(F.count("*"), *exact)
-        assert_rows(ranking.exact_quantiles(scores, ["key"], "value", shares), expected.collect())
+        found = quantiles.exact_quantiles(scores, ["key"], "value", self.SHARES)
+        assert_rows(found, expected.collect())
 
     def test_quartiles_are_interpolated(self, spark):
-        shares = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
-        found = ranking.exact_quantiles(spark.range(1, 5), [], "id", shares)
+        found = quantiles.exact_quantiles(spark.range(1, 5), [], "id", quantiles.QUARTILES)
         assert found.collect() == [(4, 1.75, 2.5, 3.25)]
 
+    def test_values_that_defeat_a_histogram(self, spark):
+        steps = np.arange(1_001)
+        samples = {
+            "adjacent doubles": 1 + steps * 2.0**-52,
+            "ever closer to one": 1 + 2.0 ** -(steps % 53) + steps * 2.0**-52,
+            "all magnitudes": (-1.0) ** steps * 10.0 ** (steps * 0.6 - 320),
+            "around zero": np.resize([-5e-324, -0.0, 0.0, 5e-324], len(steps)),
+        }
+        rows = [(name, value) for name, values in samples.items() for value in values.tolist()]
+        found = quantiles.exact_quantiles(
+            frame(spark, "key string, value double", rows), ["key"], "value", quantiles.QUARTILES
+        )
+        assert {row.key: list(row[2:]) for row in found.collect()} == {
+            name: np.sort(values)[[250, 500, 750]].tolist() for name, values in samples.items()
+        }
+
 
 def test_questions_about_sibling_rows_equal_their_self_joins(spark):
     values = {"hot": [1, 2, None] * 20, "alike": [5, 5, None], "blank": [None], None: [1, 2]}

@@ -11,16 +11,18 @@ import pytest
 
 from tallyhouse import catalog, cli
 from tallyhouse.deliveries import queries as deliveries
-from tallyhouse.errors import ConstraintError, TallyhouseError
+from tallyhouse.errors import ConstraintError, InputError, TallyhouseError
 from tallyhouse.experiment.queries import calendar_features
 from tallyhouse.marketplace.queries import job_facts
 from tallyhouse.operators.missing import blank_to_null
+from tallyhouse.parallel import run_together
 from tallyhouse.plans.experiment import roas_study_run
 from tallyhouse.plans.marketplace import marketplace_report_run
 from tallyhouse.plans.outcome import outcome_study_run
 from tallyhouse.sources import tables
 from tallyhouse.sources.csv_files import write_csv
 from tallyhouse.sources.results import replace_table
+from tallyhouse.sources.workspace import materialize, temporary_tables
 from tests.support import assert_matches_sql, assert_rows, deliver, exported
 
 # The headers under which each table's senders deliver it.
@@ -101,7 +103,8 @@ def test_advertising_study_from_tables_and_again_from_csv(spark, data_dir, csv_d
     assert_rows(roas_study_run(spark, csv_dir, str(tmp_path), input_format="csv"), summary)
     assert_stored_as(spark, tmp_path / "panel", "experiment_panel", data_dir)
     assert_stored_as(spark, tmp_path / "missing_cells", "panel_missing_cells", data_dir)
-    assert_stored_as(spark, tmp_path / "spend_sales_grid", "spend_sales_grid", data_dir)
+    for chart in ("spend_sales_grid", "spend_sales_correlation"):
+        assert_stored_as(spark, tmp_path / chart, chart, data_dir)
     sizes = {path.name: pq.read_table(path).num_rows for path in tmp_path.iterdir()}
     assert sizes["negative_sales"] == summary[0].negative_rows
     assert sizes["city_means"] >= summary[0].cities
@@ -208,12 +211,50 @@ def test_other_peoples_files_are_not_overwritten(spark, tmp_path, write):
     assert notes.read_text() == "keep me"
 
 
+class TestInputs:
+    @pytest.mark.parametrize("name", ["bid_histogram", "pre_post_means", "outcome_breakdown"])
+    def test_a_job_finds_csv_files_by_itself(self, spark, data_dir, csv_dir, name):
+        job = catalog.jobs()[name]
+        assert_matches_sql(job(spark, csv_dir), catalog.equivalent_sql(job), data_dir)
+
+    def test_a_missing_table_is_named(self, spark, tmp_path):
+        with pytest.raises(InputError, match="neither bids.parquet nor bids.csv"):
+            tables.BIDS.read(spark, str(tmp_path))
+
+    def test_a_missing_column_is_named(self, spark, tmp_path):
+        (tmp_path / "gma_sales.csv").write_text("gma,date\n1,2014-01-01\n")
+        with pytest.raises(InputError, match="no column for sales"):
+            tables.SALES.read(spark, str(tmp_path))
+
+
+def test_temporary_tables_are_those_of_the_block_and_its_threads_only(spark):
+    def folder(rows) -> Path:
+        return Path(rows.inputFiles()[0].removeprefix("file://")).parent
+
+    earlier = folder(materialize(spark.range(1)))
+    with temporary_tables(spark):
+        (inner,) = run_together(spark, lambda: folder(materialize(spark.range(1))))
+        assert inner.exists()
+    assert earlier.exists()
+    assert not inner.exists()
+
+
+@pytest.mark.usefixtures("spark")
 class TestCommandLine:
-    @pytest.mark.usefixtures("spark")
     def test_options_reach_the_job(self, data_dir, tmp_path, capsys):
-        cli.main(["pre_post_means", data_dir, "--cutoff", "2030-01-01", "--save-as", str(tmp_path)])
+        saved = str(tmp_path / "means")
+        cli.main(["pre_post_means", data_dir, "--cutoff", "2030-01-01", "--save-as", saved])
         assert "sales_pre" in capsys.readouterr().out
-        assert set(pq.read_table(tmp_path)["test_rows"].to_pylist()) == {0}
+        assert set(pq.read_table(saved)["test_rows"].to_pylist()) == {0}
+
+    def test_a_result_is_not_saved_over_anything(self, data_dir, tmp_path):
+        with pytest.raises(SystemExit, match="exists already"):
+            cli.main(["pre_post_means", data_dir, "--save-as", str(tmp_path)])
+
+    def test_own_sql_sees_the_tables_by_name(self, awkward_dir, capsys):
+        query = "WITH listed AS (SELECT * FROM jobs) SELECT count(*) AS n FROM listed"
+        cli.main(["sql", awkward_dir, query])
+        assert "|300|" in capsys.readouterr().out
 
     def test_help_lists_every_job(self, capsys):
         with pytest.raises(SystemExit):
