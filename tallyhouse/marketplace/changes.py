@@ -40,7 +40,7 @@ def latest_versions(versions: DataFrame) -> DataFrame:
 
 def stored_jobs(spark: SparkSession, path: str, extract: DataFrame) -> KeyedTable:
     """The table of current versions at `path`, started from the extract if it is not there yet."""
-    table = KeyedTable(spark, path, _VERSION_SCHEMA, ["job_id"], latest_versions)
+    table = KeyedTable(spark, path, _VERSION_SCHEMA, ["job_id"])
     table.initialize(as_versions(extract))
     return table
 
@@ -53,7 +53,8 @@ def merge_log(table: KeyedTable, updates: DataFrame, batches: int) -> None:
         return
     span = F.floor((arrival - first) * batches / (last - first + 1))
     for number in range(batches):
-        table.merge(as_versions(updates.where(span == number)), table.last_batch() + 1)
+        arrivals = as_versions(updates.where(span == number))
+        table.merge(arrivals, table.last_batch() + 1, latest_versions)
 
 
 def with_action(versions: DataFrame) -> DataFrame:

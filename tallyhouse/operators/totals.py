@@ -29,7 +29,11 @@ def cube_grain(first: str, second: str) -> Column:
 def restate(
     report: DataFrame, added: DataFrame, removed: DataFrame, keys: Sequence[str]
 ) -> DataFrame:
-    """Correct a report of sums by the reports of the rows that came and of those that went."""
-    measures = [name for name in report.columns if name not in keys]
+    """Correct a report's sums by the sums of the rows that came and of those that went.
+
+    Columns that only the report has, such as rates, are left out.
+    """
+    measures = [name for name in added.columns if name not in keys]
     withdrawn = removed.withColumns({name: -F.col(name) for name in measures})
-    return report.unionByName(added).unionByName(withdrawn).groupBy(*keys).agg(*sums(*measures))
+    parts = report.select(*added.columns).union(added).unionByName(withdrawn)
+    return parts.groupBy(*keys).agg(*sums(*measures))

@@ -3,6 +3,7 @@
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators.missing import blank_to_null, nan_to_null
@@ -23,8 +24,8 @@ def read_csv_typed(
 ) -> DataFrame:
     """Read files by position into declared types. A bad value fails the job that reads it.
 
-    Quoted line breaks make each file one task. Where there are none, `multi_line=False` lets
-    Spark split large files.
+    Allowing for quoted line breaks makes each file one task. Where `has_quoted_line_breaks` finds
+    none, `multi_line=False` lets Spark split large files.
     """
     return spark.read.schema(schema).csv(path, mode="FAILFAST", multiLine=multi_line, **_DIALECT)
 
@@ -37,6 +38,12 @@ def read_csv_inferred(spark: SparkSession, path: str, multi_line: bool = True) -
     return blank_to_null(nan_to_null(raw.toDF(*map(plain_name, raw.columns))))
 
 
+def has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether some record spans lines, which leaves an odd number of quotes on its first line."""
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Replace a folder of CSV files, whose name and line order follow the order of `df`.
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.errors import InputError
 from tallyhouse.functions.parsing import parse_date
-from tallyhouse.sources.csv_files import read_csv_inferred, read_csv_typed
+from tallyhouse.sources.csv_files import has_quoted_line_breaks, read_csv_inferred, read_csv_typed
 from tallyhouse.sources.folders import exists
 
 FORMATS = ("parquet", "csv")
@@ -62,12 +62,7 @@ class Table:
         path = self.path(data_dir, input_format)
         if input_format == "parquet":
             return spark.read.schema(self.schema).parquet(path)
-        if self.csv_names is None:
-            return read_csv_typed(spark, path, self.schema)
-        headed = read_csv_inferred(spark, path).withColumnsRenamed(dict(self.csv_names))
-        if absent := [name for name in self.columns if name not in headed.columns]:
-            raise InputError(f"{path} has no column for {', '.join(absent)}")
-        return headed.select(*(_declared(*column) for column in self.columns.items()))
+        return self._read_csv(spark, path)
 
     def read_as_stored(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Like `read`, but Parquet files give whatever columns and types they have."""
@@ -81,6 +76,15 @@ class Table:
         # A file stream takes a plain path for a folder, whereas a glob also matches a single file.
         return reader.parquet(f"{data_dir}/{{{self.name}.parquet}}")
 
+    def _read_csv(self, spark: SparkSession, path: str) -> DataFrame:
+        multi_line = "string" in self.columns.values() and has_quoted_line_breaks(spark, path)
+        if self.csv_names is None:
+            return read_csv_typed(spark, path, self.schema, multi_line)
+        headed = read_csv_inferred(spark, path, multi_line).withColumnsRenamed(dict(self.csv_names))
+        if absent := [name for name in self.columns if name not in headed.columns]:
+            raise InputError(f"{path} has no column for {', '.join(absent)}")
+        return headed.select(*(_declared(*column) for column in self.columns.items()))
+
 
 def read_all(
     spark: SparkSession, data_dir: str, *tables: Table, input_format: str | None = None

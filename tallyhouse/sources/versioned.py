@@ -13,6 +13,7 @@ from math import inf
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.errors import TallyhouseError
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.folders import exists, glob, remove_own
 from tallyhouse.sources.results import replace_table, small_frame
@@ -21,7 +22,7 @@ from tallyhouse.sources.workspace import cached
 # The number of the rows that a table starts with. Streams count their batches from 0.
 INITIAL_BATCH = -1
 
-Combine = Callable[[DataFrame], DataFrame]
+Transform = Callable[[DataFrame], DataFrame]
 
 
 class BatchFolders:
@@ -39,12 +40,17 @@ class BatchFolders:
 
     def write(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store the rows of a batch, in place of an earlier attempt, and return them as stored."""
+        _require_not_behind(batch, max(self.batches(), default=None), self._path)
         folder = f"{self._path}/batch={batch}"
         if not exists(self._spark, folder):
             self._made_here.add(batch)
         return replace_table(rows, folder)
 
-    def read(self, batches: Sequence[int]) -> DataFrame:
+    def read(self, before: float = inf) -> DataFrame:
+        """The rows of every complete batch."""
+        return self.read_batches(self.batches(before)).drop("batch")
+
+    def read_batches(self, batches: Sequence[int]) -> DataFrame:
         """The rows of the given batches, each with its `batch`."""
         schema = f"{self._schema}, batch bigint"
         if not batches:
@@ -52,10 +58,6 @@ class BatchFolders:
         reader = self._spark.read.schema(schema).option("basePath", self._path)
         return reader.parquet(*(f"{self._path}/batch={batch}" for batch in batches))
 
-    def read_all(self) -> DataFrame:
-        """The rows of every complete batch."""
-        return self.read(self.batches()).drop("batch")
-
     def discard_own(self, before: int) -> None:
         """Remove outdated folders that this object made. Those of earlier runs are left alone."""
         for batch in [number for number in self._made_here if number < before]:
@@ -75,9 +77,9 @@ class Versions(BatchFolders):
         self.discard_own(before=batch - self._KEPT)
         return stored
 
-    def read_latest(self, before: float = inf) -> DataFrame:
+    def read(self, before: float = inf) -> DataFrame:
         """The last complete version."""
-        return self.read(self.batches(before)[-1:]).drop("batch")
+        return self.read_batches(self.batches(before)[-1:]).drop("batch")
 
 
 class KeyedTable:
@@ -85,10 +87,6 @@ class KeyedTable:
 
     It is stored as a snapshot and the changes since, which are folded into a new snapshot every
     `compact_every` batches. Keys are never null.
-
-    Args:
-        combine: how `merge` reduces stored and new rows, whose columns are the same, to the rows
-            to keep. By default it keeps every distinct row.
     """
 
     def __init__(
@@ -97,12 +95,11 @@ class KeyedTable:
         path: str,
         schema: str,
         key: Sequence[str],
-        combine: Combine = DataFrame.distinct,
         compact_every: int = 16,
     ):
         self._snapshots = BatchFolders(spark, f"{path}/snapshots", schema)
         self._changes = BatchFolders(spark, f"{path}/changes", schema)
-        self._key, self._combine, self._compact_every = list(key), combine, compact_every
+        self._path, self._key, self._compact_every = path, list(key), compact_every
 
     def last_batch(self) -> int | None:
         """The number of the last complete batch, or None if nothing is stored."""
@@ -121,28 +118,34 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, batch: int) -> DataFrame:
         """Put the rows in place of the stored ones of the same keys, and return them as stored."""
+        _require_not_behind(batch, self.last_batch(), self._path)
         snapshot, changes = self._pieces(before=batch)
         if len(changes) >= self._compact_every:
             self._compact(snapshot, changes)
         return self._store(self._changes if snapshot else self._snapshots, rows, batch)
 
-    def merge(self, rows: DataFrame, batch: int) -> None:
-        """Combine a batch of rows with the stored rows of the same keys."""
-        with self.merging(rows, batch):
+    def merge(self, rows: DataFrame, batch: int, combine: Transform) -> None:
+        """Replace the stored rows of a batch's keys by what `combine` makes of them and the batch.
+
+        `combine` keeps the columns, and may also be given the batch alone and its own results.
+        """
+        with self.merging(rows, batch, combine):
             return
 
     @contextmanager
-    def merging(self, rows: DataFrame, batch: int) -> Iterator[tuple[DataFrame, DataFrame]]:
+    def merging(
+        self, rows: DataFrame, batch: int, combine: Transform
+    ) -> Iterator[tuple[DataFrame, DataFrame]]:
         """Merge a batch and yield its keys' rows before and after, for a report to follow."""
         snapshot, changes = self._pieces(before=batch)
         if not snapshot:
-            after = self.upsert(self._combine(rows), batch)
+            after = self.upsert(combine(rows), batch)
             yield after.limit(0), after
             return
-        with cached(self._combine(rows)) as arrivals:
+        with cached(combine(rows)) as arrivals:
             versions = self._with_keys_of(self._versions(snapshot, changes), arrivals)
             with cached(self._newest(versions, changes)) as before:
-                yield before, self.upsert(self._combine(before.unionByName(arrivals)), batch)
+                yield before, self.upsert(combine(before.unionByName(arrivals)), batch)
 
     def _pieces(self, before: float = inf) -> tuple[list[int], list[int]]:
         """The last snapshot, as a list of at most one number, and the changes that follow it."""
@@ -150,7 +153,8 @@ class KeyedTable:
         return snapshot, [n for n in self._changes.batches(before) if snapshot and n > snapshot[0]]
 
     def _versions(self, snapshot: list[int], changes: list[int]) -> DataFrame:
-        return self._snapshots.read(snapshot).unionByName(self._changes.read(changes))
+        base = self._snapshots.read_batches(snapshot)
+        return base.unionByName(self._changes.read_batches(changes))
 
     def _with_keys_of(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
         """The stored rows of the given rows' keys. Files outside their range are not read."""
@@ -162,7 +166,7 @@ class KeyedTable:
     def _newest(self, versions: DataFrame, changes: list[int]) -> DataFrame:
         """Each key's rows from the last batch that holds the key."""
         if changes:
-            changed = self._changes.read(changes)
+            changed = self._changes.read_batches(changes)
             last = changed.groupBy(*self._key).agg(F.max("batch").alias("_last"))
             versions = lookup(versions, last, self._key).where("_last IS NULL OR batch = _last")
         return versions.drop("batch", "_last")
@@ -175,3 +179,12 @@ class KeyedTable:
 
     def _store(self, folders: BatchFolders, rows: DataFrame, batch: int) -> DataFrame:
         return folders.write(rows.sortWithinPartitions(*self._key), batch)
+
+
+def _require_not_behind(batch: int, last_stored: int | None, path: str) -> None:
+    """Refuse a stream that has lost its checkpoint, whose batches would hide under older ones."""
+    if last_stored is not None and batch < last_stored:
+        raise TallyhouseError(
+            f"{path} holds batch {last_stored} but was given batch {batch}; "
+            "restore the stream's checkpoint or use a new output folder"
+        )

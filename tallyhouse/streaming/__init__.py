@@ -1,8 +1,9 @@
 """Reports that stay current as files arrive.
 
-Each job keeps its checkpoint, its state and its results in a folder of its own under `output_dir`.
-By default it works off the files that are there and returns the result; run again on the same
-folders, it takes up only the new ones. With `every`, such as "5 minutes", it keeps running.
+Each job keeps its checkpoint, its state and its results under `output_dir`. By default it works off
+the files that are there and returns the result; run again on the same folders, it takes up only the
+new ones. With `every`, such as "5 minutes", it keeps running, and `stores.LiveTables` reads its
+results meanwhile.
 
 No row is ever too late, so there are no watermarks, and neither batch boundaries nor the order of
 arrival nor a restart changes a result.

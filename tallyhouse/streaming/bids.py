@@ -1,5 +1,7 @@
 """Streams of bids."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,18 +11,17 @@ from tallyhouse.operators.missing import having
 from tallyhouse.operators.ranking import top_per_group
 from tallyhouse.operators.totals import sums
 from tallyhouse.sources.tables import BIDS, CSV_LINES
-from tallyhouse.sources.versioned import BatchFolders, KeyedTable
 from tallyhouse.sources.workspace import cached, output_folder
 from tallyhouse.streaming.runner import run
+from tallyhouse.streaming.stores import LiveTables
 
 
 def stream_bid_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Append delivered bid records to a typed table or a quarantine, and count both per file."""
-    folder = f"{output_folder(spark, output_dir)}/bid_ingest"
-    good = BatchFolders(spark, f"{folder}/bids", f"file_name string, {BIDS.schema}")
-    bad = BatchFolders(spark, f"{folder}/quarantine", records.QUARANTINE_SCHEMA)
+    live = LiveTables(spark, output_folder(spark, output_dir))
+    good, bad = live.ingested_bids(), live.bid_quarantine()
 
     def append(batch_records: DataFrame, batch: int) -> None:
         with cached(batch_records):
@@ -29,8 +30,8 @@ def stream_bid_ingest(
             bad.write(records.quarantined(batch_records), batch)
 
     parsed = records.parse_records(CSV_LINES.stream(spark, data_dir), BIDS)
-    run(parsed.writeStream.foreachBatch(append), folder, every)
-    written = good.read_all().unionByName(bad.read_all(), allowMissingColumns=True)
+    run(parsed.writeStream.foreachBatch(append), live.state("bid_ingest"), every)
+    written = good.read().unionByName(bad.read(), allowMissingColumns=True)
     return written.groupBy("file_name").agg(
         F.count_if(F.isnull("reason")).alias("good_rows"),
         F.count("reason").alias("bad_rows"),
@@ -42,16 +43,17 @@ def stream_bid_stats(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep every job's number of bids and mean price current as bids arrive."""
-    folder = f"{output_folder(spark, output_dir)}/running_bid_stats"
-    totals = KeyedTable(
-        spark,
-        f"{folder}/totals",
-        "job_id string, num_bids bigint, priced_bids bigint, total_cents bigint",
-        key=["job_id"],
+    live = LiveTables(spark, output_folder(spark, output_dir))
+    stats = live.bid_stats()
+    changed_jobs = (
+        having(BIDS.stream(spark, data_dir), "job_id")
+        .groupBy("job_id")
+        .agg(*price_totals())
+        .select("job_id", "num_bids", "priced_bids", avg_payment())
+        .writeStream.outputMode("update")
     )
-    per_job = having(BIDS.stream(spark, data_dir), "job_id").groupBy("job_id").agg(*price_totals())
-    run(per_job.writeStream.outputMode("update").foreachBatch(totals.upsert), folder, every)
-    return totals.read().select("job_id", "num_bids", "priced_bids", avg_payment())
+    run(changed_jobs.foreachBatch(stats.upsert), live.state("bid_stats"), every)
+    return stats.read()
 
 
 def stream_top_bids(
@@ -61,18 +63,13 @@ def stream_top_bids(
 
     Any number of providers can tie, so they are rows of a table and not a list in stream state.
     """
-    folder = f"{output_folder(spark, output_dir)}/running_top_bids"
-    leaders = KeyedTable(
-        spark,
-        f"{folder}/leaders",
-        "job_id string, provider_id string, max_cents int, top_bids bigint",
-        key=["job_id"],
-        combine=_leaders,
-    )
+    live = LiveTables(spark, output_folder(spark, output_dir))
+    leaders = live.top_bids()
     offers = having(BIDS.stream(spark, data_dir), "job_id", "rev_cents").selectExpr(
         "job_id", "provider_id", "rev_cents AS max_cents", "1L AS top_bids"
     )
-    run(offers.writeStream.foreachBatch(leaders.merge), folder, every)
+    merge = partial(leaders.merge, combine=_leaders)
+    run(offers.writeStream.foreachBatch(merge), live.state("top_bids"), every)
     return leaders.read()
 
 

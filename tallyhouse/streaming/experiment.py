@@ -7,9 +7,10 @@ from tallyhouse.experiment.arms import in_experiment
 from tallyhouse.operators.missing import having
 from tallyhouse.operators.totals import sums
 from tallyhouse.sources.tables import AD_SPEND, ASSIGNMENT, SALES
-from tallyhouse.sources.versioned import KeyedTable, Versions
+from tallyhouse.sources.versioned import KeyedTable
 from tallyhouse.sources.workspace import output_folder
-from tallyhouse.streaming.runner import reporting, restating, run
+from tallyhouse.streaming.runner import RunningReport, run
+from tallyhouse.streaming.stores import LiveTables
 
 # The day comes first, so that a batch of recent days need not read the stored earlier ones.
 _CELL_KEY = ("obs_date", "gma")
@@ -24,30 +25,23 @@ def stream_experiment_monitor(
     A join of two streams would have to keep every row for a partner that may still come. The
     totals over a city-day's pairs follow from each side's count and sums, so only those are kept.
     """
-    folder = f"{output_folder(spark, output_dir)}/experiment_monitor"
-    arms = in_experiment(ASSIGNMENT.read(spark, data_dir))
-    cells = KeyedTable(
-        spark,
-        f"{folder}/city_days",
-        "obs_date date, gma bigint, sales_n bigint, sales double, "
-        "cost_n bigint, cost_clicks double, ad_clicks bigint",
-        key=_CELL_KEY,
-        combine=_add_up,
-    )
-    report = Versions(
-        spark,
-        f"{folder}/report",
-        "obs_date date, gma_group int, n_rows bigint, total_sales double, total_cost double, "
-        "total_clicks bigint",
-    )
+    live = LiveTables(spark, output_folder(spark, output_dir))
+    state, arms = live.state("experiment_monitor"), in_experiment(ASSIGNMENT.read(spark, data_dir))
     sales = having(SALES.stream(spark, data_dir), "obs_date", "sales")
     spend = having(AD_SPEND.stream(spark, data_dir), "obs_date", "cost_clicks")
     both = sales.selectExpr("*", "1L AS sales_n").unionByName(
         spend.selectExpr("*", "1L AS cost_n"), allowMissingColumns=True
     )
-    revise = restating(lambda changed: _arm_totals(changed.join(arms, "gma")), _REPORT_KEY)
-    run(reporting(both, cells, report, revise), folder, every)
-    return report.read_latest().withColumn("mean_sales", F.expr("total_sales / n_rows"))
+    running = RunningReport(
+        table=KeyedTable(spark, f"{state}/city_days", both.schema.toDDL(), _CELL_KEY),
+        combine=_add_up,
+        report=live.experiment_totals(),
+        group=_REPORT_KEY,
+        tally=lambda cells: _arm_totals(cells.join(arms, "gma")),
+        present=lambda totals: totals.withColumn("mean_sales", F.expr("total_sales / n_rows")),
+    )
+    run(both.writeStream.foreachBatch(running.apply), state, every)
+    return running.report.read()
 
 
 def _add_up(rows: DataFrame) -> DataFrame:

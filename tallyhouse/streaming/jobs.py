@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import month_start
 from tallyhouse.functions.numbers import percent
 from tallyhouse.marketplace.activity import conversion_counts
-from tallyhouse.marketplace.changes import as_versions, stored_jobs
+from tallyhouse.marketplace.changes import as_versions, latest_versions, stored_jobs
 from tallyhouse.marketplace.customers import booking_months, count_new_and_repeat
 from tallyhouse.operators.missing import having
 from tallyhouse.sources.tables import CATEGORIES, JOB_UPDATES, JOBS
-from tallyhouse.sources.versioned import INITIAL_BATCH, KeyedTable, Versions
+from tallyhouse.sources.versioned import INITIAL_BATCH, KeyedTable
 from tallyhouse.sources.workspace import output_folder
-from tallyhouse.streaming.runner import reporting, restating, run
+from tallyhouse.streaming.runner import RunningReport, run
+from tallyhouse.streaming.stores import LiveTables
 
 LATE_AFTER_SECONDS = 3_600
 
@@ -25,46 +26,48 @@ def stream_new_vs_repeat(
     Each customer's booking months are stored, so an earlier booking that comes late turns their
     former first month into a repeat.
     """
-    folder = f"{output_folder(spark, output_dir)}/running_new_vs_repeat"
-    categories = CATEGORIES.read(spark, data_dir)
-    months = KeyedTable(
-        spark,
-        f"{folder}/booking_months",
-        "user_id string, booked_date date",
-        key=["user_id"],
-    )
-    report = Versions(
-        spark,
-        f"{folder}/report",
-        "channel string, month date, new_customers bigint, repeat_customers bigint",
-    )
+    live = LiveTables(spark, output_folder(spark, output_dir))
+    state, categories = live.state("new_vs_repeat"), CATEGORIES.read(spark, data_dir)
 
     def tally(bookings: DataFrame) -> DataFrame:
-        return count_new_and_repeat(booking_months(bookings).join(categories, "user_id"), "channel")
+        customers = booking_months(bookings).join(categories, "user_id")
+        return count_new_and_repeat(customers, "channel").withColumnRenamed("month", "month_start")
 
-    bookings = having(JOBS.stream(spark, data_dir), "booked_date").select(
+    months = having(JOBS.stream(spark, data_dir), "booked_date").select(
         "user_id", month_start("booked_date").alias("booked_date")
     )
-    run(reporting(bookings, months, report, restating(tally, ["channel", "month"])), folder, every)
-    return report.read_latest().withColumnRenamed("month", "month_start")
+    running = RunningReport(
+        table=KeyedTable(spark, f"{state}/booking_months", months.schema.toDDL(), ["user_id"]),
+        combine=lambda rows: rows.distinct(),
+        report=live.new_vs_repeat(),
+        group=["channel", "month_start"],
+        tally=tally,
+    )
+    run(months.writeStream.foreachBatch(running.apply), state, every)
+    return running.report.read()
 
 
 def stream_cohort_conversion(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep the jobs table and each posting month's booking rates current from job changes."""
-    folder = f"{output_folder(spark, output_dir)}/running_conversion"
-    jobs = stored_jobs(spark, f"{folder}/current_jobs", JOBS.read(spark, data_dir))
-    report = Versions(
-        spark, f"{folder}/report", "month date, posted bigint, booked bigint, booked_fast bigint"
-    )
+    live = LiveTables(spark, output_folder(spark, output_dir))
+    state, report = live.state("cohort_conversion"), live.cohort_conversion()
+    jobs = stored_jobs(spark, f"{state}/current_jobs", JOBS.read(spark, data_dir))
     if not report.batches():
-        report.write(conversion_counts(jobs.read()), INITIAL_BATCH)
+        report.write(_with_booking_rate(_cohort_counts(jobs.read())), INITIAL_BATCH)
 
+    running = RunningReport(
+        table=jobs,
+        combine=latest_versions,
+        report=report,
+        group=["month_start"],
+        tally=_cohort_counts,
+        present=_with_booking_rate,
+    )
     versions = as_versions(JOB_UPDATES.stream(spark, data_dir))
-    run(reporting(versions, jobs, report, restating(conversion_counts, ["month"])), folder, every)
-    months = report.read_latest().where("posted > 0").withColumnRenamed("month", "month_start")
-    return months.withColumn("booked_pct", percent("booked", "posted"))
+    run(versions.writeStream.foreachBatch(running.apply), state, every)
+    return report.read()
 
 
 def stream_daily_job_changes(
@@ -74,7 +77,8 @@ def stream_daily_job_changes(
 
     A redelivery may come at any distance, so the stream's state keeps the id of every update.
     """
-    folder = f"{output_folder(spark, output_dir)}/daily_job_changes"
+    live = LiveTables(spark, output_folder(spark, output_dir))
+    report = live.daily_job_changes()
     updates = JOB_UPDATES.stream(spark, data_dir).select(
         "update_id",
         "booked_date",
@@ -90,7 +94,15 @@ def stream_daily_job_changes(
             F.count_if(F.col("delay") > LATE_AFTER_SECONDS).alias("late_updates"),
             F.floor(F.max("delay")).cast("bigint").alias("max_delay_seconds"),
         )
+        .writeStream.outputMode("complete")
     )
-    report = Versions(spark, f"{folder}/report", days.schema.toDDL())
-    run(days.writeStream.outputMode("complete").foreachBatch(report.write), folder, every)
-    return report.read_latest()
+    run(days.foreachBatch(report.write), live.state("daily_job_changes"), every)
+    return report.read()
+
+
+def _cohort_counts(jobs: DataFrame) -> DataFrame:
+    return conversion_counts(jobs).withColumnRenamed("month", "month_start")
+
+
+def _with_booking_rate(counts: DataFrame) -> DataFrame:
+    return counts.where("posted > 0").withColumn("booked_pct", percent("booked", "posted"))

@@ -1,15 +1,13 @@
 """Running a stream into stored tables, so that each input row counts exactly once."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.operators.totals import restate
-from tallyhouse.sources.versioned import KeyedTable, Versions
-
-# Gives the new report from the last one and from a batch's keys before and after the batch.
-Revision = Callable[[DataFrame, DataFrame, DataFrame], DataFrame]
+from tallyhouse.sources.versioned import KeyedTable, Transform, Versions
 
 
 def run(writer: DataStreamWriter, folder: str, every: str | None) -> None:
@@ -22,21 +20,29 @@ def run(writer: DataStreamWriter, folder: str, every: str | None) -> None:
         query.stop()
 
 
-def reporting(
-    stream: DataFrame, state: KeyedTable, report: Versions, revise: Revision
-) -> DataStreamWriter:
-    """Merge each batch into `state`, and revise `report` by the keys that the batch touched.
-
-    Both start from what they held before the batch, so a replayed batch counts nothing twice.
-    """
+@dataclass(frozen=True)
+class RunningReport:
+    """A report of sums over a table whose rows keep changing.
 
-    def apply(rows: DataFrame, batch: int) -> None:
-        with state.merging(rows, batch) as (before, after):
-            report.write(revise(report.read_latest(before=batch), before, after), batch)
-
-    return stream.writeStream.foreachBatch(apply)
+    A streaming aggregate cannot take back what a row once added. Here each batch is merged into
+    the table, and the report loses the tally of the replaced rows and gains that of the new ones.
 
+    Attributes:
+        combine: reduces stored and arriving rows to those that the table keeps.
+        tally: sums rows of the table per `group`.
+        present: turns the sums into the stored report, keeping their columns.
+    """
 
-def restating(tally: Callable[[DataFrame], DataFrame], keys: Sequence[str]) -> Revision:
-    """The revision of a report of sums: take out the old rows' `tally` and put in the new."""
-    return lambda report, before, after: restate(report, tally(after), tally(before), keys)
+    table: KeyedTable
+    combine: Transform
+    report: Versions
+    group: Sequence[str]
+    tally: Transform
+    present: Transform = lambda sums: sums
+
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        """Take in a batch. It starts from the state before it, so a replay counts nothing twice."""
+        with self.table.merging(rows, batch, self.combine) as (before, after):
+            earlier = self.report.read(before=batch)
+            sums = restate(earlier, self.tally(after), self.tally(before), self.group)
+            self.report.write(self.present(sums), batch)

@@ -11,6 +11,7 @@ from tallyhouse.sources.folders import is_complete
 from tallyhouse.sources.tables import HOLDOUT, TRAINING
 from tallyhouse.sources.workspace import output_folder
 from tallyhouse.streaming.runner import run
+from tallyhouse.streaming.stores import LiveTables
 
 
 def stream_score_holdout(
@@ -18,10 +19,12 @@ def stream_score_holdout(
 ) -> DataFrame:
     """Append each arriving passenger with the prediction of a model that is trained only once.
 
-    Passengers without a sex or a port are passed on unscored.
+    Passengers without a sex or a port are passed on unscored. The folder `live_scores` is plain
+    Parquet, which Spark can read at any time.
     """
-    folder = f"{output_folder(spark, output_dir)}/running_scores"
-    model_path, scores_path = f"{folder}/model", f"{folder}/scores"
+    live = LiveTables(spark, output_folder(spark, output_dir))
+    state, scores_path = live.state("score_holdout"), f"{live.output_dir}/live_scores"
+    model_path = f"{state}/model"
     if not is_complete(spark, model_path):
         cells = reduced_cells(TRAINING.read(spark, data_dir))
         fit_penalized(cells, REDUCED_TERMS).save(spark, model_path)
@@ -33,5 +36,5 @@ def stream_score_holdout(
         probability.alias("probability"),
         predicted_class(probability).alias("predicted"),
     )
-    run(scores.writeStream.format("parquet").option("path", scores_path), folder, every)
+    run(scores.writeStream.format("parquet").option("path", scores_path), state, every)
     return spark.read.schema(scores.schema).parquet(scores_path)

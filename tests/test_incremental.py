@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse import catalog
+from tallyhouse.errors import TallyhouseError
 from tallyhouse.marketplace.queries import jobs_upsert, monthly_activity_refresh
 from tallyhouse.operators.totals import sums
 from tallyhouse.sources import tables, versioned
@@ -135,25 +136,34 @@ class TestKeyedTable:
     SCHEMA = "key int, total bigint"
 
     def counters(self, spark, folder: Path) -> KeyedTable:
-        def add_up(rows):
-            return rows.groupBy("key").agg(*sums("total"))
+        return KeyedTable(spark, str(folder), self.SCHEMA, ["key"], compact_every=2)
 
-        return KeyedTable(spark, str(folder), self.SCHEMA, ["key"], add_up, compact_every=2)
+    @staticmethod
+    def add_up(rows):
+        return rows.groupBy("key").agg(*sums("total"))
 
     def test_a_batch_writes_only_its_own_keys(self, spark, tmp_path):
         table = self.counters(spark, tmp_path)
         table.initialize(frame(spark, self.SCHEMA, [(key, 1) for key in range(100)]))
-        table.merge(frame(spark, self.SCHEMA, [(7, 2), (7, 3)]), 0)
+        table.merge(frame(spark, self.SCHEMA, [(7, 2), (7, 3)]), 0, self.add_up)
         written = pq.read_table(tmp_path / "changes" / "batch=0")
         assert written.to_pylist() == [{"key": 7, "total": 6}]
         assert_rows(table.read(), [(key, 6 if key == 7 else 1) for key in range(100)])
 
+    def test_a_stream_that_starts_over_is_refused(self, spark, tmp_path):
+        table, rows = self.counters(spark, tmp_path), frame(spark, self.SCHEMA, [(1, 1)])
+        for batch in (0, 1):
+            table.merge(rows, batch, self.add_up)
+        with pytest.raises(TallyhouseError, match="checkpoint"):
+            table.merge(rows, 0, self.add_up)
+        assert_rows(table.read(), [(1, 2)])
+
     @pytest.mark.usefixtures("as_if_large")
     def test_compaction_keeps_the_rows_and_the_folders_of_earlier_runs(self, spark, tmp_path):
         self.counters(spark, tmp_path).initialize(frame(spark, self.SCHEMA, [(-1, 1)]))
         table = self.counters(spark, tmp_path)
         for batch in (0, 1, 2, 2, 3, 4, 4):
-            table.merge(frame(spark, self.SCHEMA, [(batch % 2, 1)]), batch)
+            table.merge(frame(spark, self.SCHEMA, [(batch % 2, 1)]), batch, self.add_up)
         assert_rows(table.read(), [(-1, 1), (0, 3), (1, 2)])
         assert (tmp_path / "snapshots" / "batch=-1").exists()
         assert not (tmp_path / "changes" / "batch=0").exists()

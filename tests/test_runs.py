@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse import catalog, cli
 from tallyhouse.deliveries import queries as deliveries
@@ -217,6 +218,16 @@ class TestInputs:
         job = catalog.jobs()[name]
         assert_matches_sql(job(spark, csv_dir), catalog.equivalent_sql(job), data_dir)
 
+    @pytest.mark.parametrize("channel, is_split", [('a ""b"",', True), ("a\nb", False)])
+    def test_a_large_csv_file_is_split_unless_records_span_lines(
+        self, spark, tmp_path, channel, is_split
+    ):
+        records = (f'{number:0200},"{channel}"\r\n' for number in range(50_000))
+        (tmp_path / "categories.csv").write_text("uID,uCat\r\n" + "".join(records), newline="")
+        rows = tables.CATEGORIES.read(spark, str(tmp_path))
+        assert_rows(rows.groupBy("channel").count(), [(channel.replace('""', '"'), 50_000)])
+        assert (rows.select(F.spark_partition_id()).distinct().count() > 1) == is_split
+
     def test_a_missing_table_is_named(self, spark, tmp_path):
         with pytest.raises(InputError, match="neither bids.parquet nor bids.csv"):
             tables.BIDS.read(spark, str(tmp_path))
