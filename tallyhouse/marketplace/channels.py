@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_start
 from tallyhouse.functions.numbers import cents_to_amount
-from tallyhouse.operators.joins import join_unique
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.missing import having
 from tallyhouse.operators.totals import cube_grain, sums
 
@@ -41,15 +41,12 @@ def channel_value(categories: DataFrame, jobs: DataFrame, bids: DataFrame) -> Da
 
 def customer_sketches(jobs: DataFrame, categories: DataFrame) -> DataFrame:
     """Per posting month and channel: jobs `posted`, and a HyperLogLog `sketch` of the customers."""
-    posts = (
-        having(jobs, "posted_date")
-        .groupBy("user_id", month_start("posted_date").alias("month_start"))
-        .agg(F.count("*").alias("posted"))
+    posts = lookup(having(jobs, "posted_date"), categories, ["user_id"], "inner")
+    return posts.groupBy(month_start("posted_date").alias("month_start"), "channel").agg(
+        F.count("*").alias("posted"),
+        # A sketch skips empty text, so it is given each id's hash.
+        F.hll_sketch_agg(F.xxhash64("user_id"), SKETCH_PRECISION).alias("sketch"),
     )
-    # A sketch skips empty text, so it is given each id's hash.
-    sketch = F.hll_sketch_agg(F.xxhash64("user_id"), SKETCH_PRECISION).alias("sketch")
-    listed = join_unique(posts, categories, ["user_id"])
-    return listed.groupBy("month_start", "channel").agg(*sums("posted"), sketch)
 
 
 def active_customers(sketches: DataFrame) -> DataFrame:

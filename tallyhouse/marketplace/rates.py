@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import percent
 from tallyhouse.marketplace.bids import with_bid_count
+from tallyhouse.marketplace.facts import with_channel
 from tallyhouse.models.distributions import normal_critical
 from tallyhouse.operators.joins import join_unique
 from tallyhouse.operators.ranking import number_rows
@@ -52,10 +53,8 @@ def channel_intervals(jobs: DataFrame, categories: DataFrame, level: float) -> D
 
 def rate_cube(jobs: DataFrame, categories: DataFrame) -> DataFrame:
     """Rates by area, by channel, by both and overall, in which every job and booking counts."""
-    per_area = booking_counts(jobs, "user_id", "area")
-    customers = join_unique(per_area, categories, ["user_id"], "left")
     # A cube copies its input once per grain, so it is given counts and not jobs.
-    cells = customers.groupBy("area", "channel").agg(*sums(*_COUNTS))
+    cells = booking_counts(with_channel(jobs, categories), "area", "channel")
     cube = cells.cube("area", "channel").agg(
         cube_grain("area", "channel").alias("grain"), *sums(*_COUNTS)
     )

@@ -16,13 +16,18 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.missing import having
 from tallyhouse.operators.skew import hot_keys
 from tallyhouse.operators.windows import sum_before, whole
+from tallyhouse.sizing import reads_little, shuffle_partitions
 from tallyhouse.sources.workspace import checkpoint, measured
 
 
 def sort_with_ties(df: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     """Sort the rows, spreading a long run of equal sort keys over several tasks."""
+    if reads_little(df):
+        return df.orderBy(*order)
     traced = df.withColumn("_source", F.spark_partition_id())
-    return traced.orderBy(*order, "_source").drop("_source")
+    # Copies of a row compress so well that Spark, left to choose, would merge their partitions.
+    ranges = traced.repartitionByRange(shuffle_partitions(df), *order, "_source")
+    return ranges.drop("_source").sortWithinPartitions(*order)
 
 
 def number_rows(df: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:

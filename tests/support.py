@@ -1,7 +1,9 @@
 """Building small tables, and comparing results regardless of row order."""
 
 import csv
+import io
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -83,6 +85,13 @@ def exported(folder: Path) -> tuple[list[str], list[list[str]]]:
     return headers[0], records
 
 
+def plan_of(df: DataFrame, mode: str = "simple") -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        df.explain(mode)
+    return text.getvalue()
+
+
 def _sort_key(row: tuple) -> tuple:
     """Exact values first, so that the last digits of a float cannot reorder rows."""
     floats = [f"{value + 0.0:.6e}" for value in row if isinstance(value, float)]

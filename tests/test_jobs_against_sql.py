@@ -1,10 +1,12 @@
 """Every job that SQL can state gives the rows of its SQL."""
 
+import re
+
 import pytest
 
 from tallyhouse import catalog
 from tallyhouse.errors import SingularFitError
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, plan_of
 
 JOBS_WITH_SQL = {name: job for name, job in catalog.jobs().items() if catalog.equivalent_sql(job)}
 NEED_A_FIT = {"roas_city_residuals"}
@@ -20,7 +22,9 @@ def test_on_sample_tables(spark, data_dir, job):
 @each_job
 @pytest.mark.usefixtures("as_if_large")
 def test_on_skewed_and_dirty_tables(spark, awkward_dir, job):
-    assert_matches_sql(job(spark, awkward_dir), catalog.equivalent_sql(job), awkward_dir)
+    result = job(spark, awkward_dir)
+    assert not re.search("Cartesian|NestedLoop|Python|Pandas", plan_of(result))
+    assert_matches_sql(result, catalog.equivalent_sql(job), awkward_dir)
 
 
 @each_job
