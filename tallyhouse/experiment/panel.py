@@ -71,6 +71,25 @@ def panel_cells(spend: DataFrame, assignment: DataFrame, sales: DataFrame) -> Da
     )
 
 
+def one_row_per_day(cells: DataFrame, assignment: DataFrame) -> DataFrame:
+    """A panel keyed by city and day, from `city_days`: each day with a value, under its city's arm.
+
+    Repeated rows give their mean, and `is_restated` marks the days on which they disagree.
+    """
+    return (
+        cells.where("obs_date IS NOT NULL AND sales_n + cost_n > 0")
+        .join(assignment, "gma", "left")
+        .selectExpr(
+            "gma",
+            "obs_date",
+            "gma_group",
+            "try_divide(cost_sum, cost_n) AS cost_clicks",
+            "try_divide(sales_sum, sales_n) AS sales",
+            "coalesce(sales_min < sales_max OR cost_min < cost_max, false) AS is_restated",
+        )
+    )
+
+
 def paired(cells: DataFrame) -> DataFrame:
     """The cells with both a sale and a cost: their `pairs`, and mean `sales` and `cost` per pair.
 

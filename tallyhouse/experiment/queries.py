@@ -17,6 +17,7 @@ from tallyhouse.experiment import (
     scatter,
     seasonality,
 )
+from tallyhouse.models.instruments import instrumented_slope
 from tallyhouse.models.linear import STATISTICS_SCHEMA
 from tallyhouse.sources.results import replace_table, small_frame
 from tallyhouse.sources.tables import AD_SPEND, ASSIGNMENT, SALES, read_all
@@ -31,6 +32,15 @@ def experiment_panel(
     return replace_table(merged, f"{output_folder(spark, output_dir)}/panel")
 
 
+def experiment_panel_corrected(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store a panel with one row per city and day, in which repeated rows do not multiply."""
+    spend, assignment, sales = read_all(spark, data_dir, AD_SPEND, ASSIGNMENT, SALES)
+    days = panel.one_row_per_day(panel.city_days(spend, sales), assignment)
+    return replace_table(days, f"{output_folder(spark, output_dir)}/daily_panel")
+
+
 def panel_missing_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the panel's missing values, telling those the merge made from those it was given."""
     return audit.panel_gaps(_panel_cells(spark, data_dir))
@@ -118,9 +128,28 @@ def roas_estimate(
     spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF, level: float = DEFAULT_LEVEL
 ) -> DataFrame:
     """Give the study's answer alone: the return on ad spend, its interval and the `n` cities."""
-    result = roas.headline(roas.fit_roas(_cities(spark, data_dir, cutoff)), level)
-    columns = "roas double, std_error double, ci_low double, ci_high double, n bigint"
-    return small_frame(spark, [{**result, "n": result["cities"]}], columns)
+    return roas.headline_table(spark, roas.fit_roas(_cities(spark, data_dir, cutoff)), level)
+
+
+def roas_corrected(
+    spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF, level: float = DEFAULT_LEVEL
+) -> DataFrame:
+    """Estimate the return with each city-day counted once, however often it was delivered."""
+    cities = roas.city_means(_pairs(spark, data_dir).withColumn("pairs", F.lit(1)), cutoff)
+    return roas.headline_table(spark, roas.fit_roas(cities), level)
+
+
+def roas_instrumented(
+    spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF
+) -> DataFrame:
+    """Estimate the return from only the spend that the random split caused.
+
+    Advertisers spend more where they expect to sell more, which can flatter the main estimate.
+    """
+    assignment = arms.in_experiment(ASSIGNMENT.read(spark, data_dir))
+    cities = _cities(spark, data_dir, cutoff).join(assignment, "gma")
+    fit = instrumented_slope(cities, roas.LABEL, "cost_test", "gma_group", control="sales_pre")
+    return fit.toDF("cities", "roas", "std_error", "spend_explained")
 
 
 def roas_fit_statistics(

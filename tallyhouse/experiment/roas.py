@@ -55,6 +55,12 @@ def headline(fit: LinearFit, level: float) -> dict:
     return {**spend, "roas": spend["estimate"], "cities": fit.n_rows, "r_squared": fit.r_squared}
 
 
+def headline_table(spark: SparkSession, fit: LinearFit, level: float) -> DataFrame:
+    """One row: the return, its standard error and interval, and the `n` cities behind it."""
+    columns = "roas double, std_error double, ci_low double, ci_high double, n bigint"
+    return small_frame(spark, [{**headline(fit, level), "n": fit.n_rows}], columns)
+
+
 def coefficient_table(spark: SparkSession, fit: LinearFit, level: float) -> DataFrame:
     """Every term of the regression with its test and its interval at the level."""
     return small_frame(

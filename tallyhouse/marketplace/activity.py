@@ -13,6 +13,7 @@ from tallyhouse.functions.dates import days_between, month_start, name_of_month
 from tallyhouse.functions.numbers import percent
 from tallyhouse.operators.missing import having
 from tallyhouse.operators.totals import with_total_row
+from tallyhouse.operators.windows import sum_before, whole
 
 FAST_BOOKING_DAYS = 5
 
@@ -95,6 +96,31 @@ def booking_lag_curve(jobs: DataFrame) -> DataFrame:
     return having(curve, "lag_days").withColumn("booked_within_pct", share)
 
 
+def chance_by_age(jobs: DataFrame) -> DataFrame:
+    """Per area and days since posting: the chance that a job is booked by then (Kaplan-Meier).
+
+    A plain rate counts a recent job as unbooked although it may yet be booked. Here a job counts
+    among the `open_jobs` only for as long as it was watched, which is until the table's last date.
+    """
+    (last_day,) = jobs.agg(F.max(F.greatest("posted_date", "booked_date"))).first()
+    watched_until = F.coalesce("booked_date", F.lit(last_day))
+    days_open = F.greatest(days_between("posted_date", watched_until), F.lit(0))
+    waits = (
+        having(jobs, "posted_date")
+        .groupBy("area", days_open.alias("days_open"))
+        .agg(F.count("*").alias("jobs"), F.count("booked_date").alias("bookings"))
+    )
+    # The windows see one row per waiting time, not per job.
+    by_age = Window.partitionBy("area").orderBy("days_open")
+    still_open = F.sum("jobs").over(whole(by_age)) - sum_before("jobs", by_age)
+    stays_open = F.product(1 - F.col("bookings") / F.col("open_jobs")).over(by_age)
+    return (
+        waits.select("area", "days_open", still_open.alias("open_jobs"), "bookings")
+        .where("bookings > 0")
+        .withColumn("chance_booked", 1 - stays_open)
+    )
+
+
 def fast_bookings(jobs: DataFrame, days: int = FAST_BOOKING_DAYS) -> DataFrame:
     """The jobs behind `booked_fast`, with their `days_to_book`."""
     lag = days_between("posted_date", "booked_date").alias("days_to_book")

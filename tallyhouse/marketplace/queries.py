@@ -180,6 +180,11 @@ def booking_lag_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.booking_lag_curve(JOBS.read(spark, data_dir))
 
 
+def booking_chance_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each area's chance of a booking within so many days, allowing for jobs still young."""
+    return activity.chance_by_age(JOBS.read(spark, data_dir))
+
+
 def open_jobs_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the backlog of jobs that are posted and not yet booked from day to day."""
     return activity.backlog(JOBS.read(spark, data_dir))

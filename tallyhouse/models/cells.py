@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from tallyhouse.models.linear import INTERCEPT
 from tallyhouse.models.moments import column_pairs
 from tallyhouse.operators.missing import having
-from tallyhouse.sources.workspace import materialize
+from tallyhouse.operators.totals import sums
+from tallyhouse.sources.workspace import measured
 
 MAX_LOCAL_CELLS = 50_000
 
@@ -52,6 +53,10 @@ class LocalCells:
         has_value = self.table[column] == value
         return LocalCells(self.table[has_value]), LocalCells(self.table[~has_value])
 
+    def for_terms(self, terms: Sequence[str]) -> "Cells":
+        """Cells that serve a model of only these terms, and are as cheap to fit as can be."""
+        return self
+
     def likelihood(self, terms: Sequence[str], estimates: np.ndarray) -> Likelihood:
         """The likelihood of the coefficients on these cells."""
         design, positives, negatives = self._arrays(terms)
@@ -92,9 +97,13 @@ class SparkCells:
         has_value = F.col(column).eqNullSafe(value)
         return SparkCells(self.table.where(has_value)), SparkCells(self.table.where(~has_value))
 
+    def for_terms(self, terms: Sequence[str]) -> "Cells":
+        """Cells that serve a model of only these terms, and are as cheap to fit as can be."""
+        return _add_up(self.table, terms, MAX_LOCAL_CELLS)
+
     def likelihood(self, terms: Sequence[str], estimates: np.ndarray) -> Likelihood:
         """The likelihood of the coefficients on these cells."""
-        value, *sums = self._sums(
+        value, *totals = self._sums(
             terms,
             estimates,
             "_log_likelihood",
@@ -102,9 +111,9 @@ class SparkCells:
             *(f"_variance * `{terms[i]}` * `{terms[j]}`" for i, j in column_pairs(len(terms))),
         )
         information = np.zeros((len(terms), len(terms)))
-        for (i, j), total in zip(column_pairs(len(terms)), sums[len(terms) :]):
+        for (i, j), total in zip(column_pairs(len(terms)), totals[len(terms) :]):
             information[i, j] = information[j, i] = total
-        return Likelihood(value, np.array(sums[: len(terms)]), information)
+        return Likelihood(value, np.array(totals[: len(terms)]), information)
 
     def tally(self, terms: Sequence[str], estimates: np.ndarray) -> Tally:
         """How the coefficients class these cells."""
@@ -142,17 +151,16 @@ def count_cells(
     df: DataFrame, label: str, columns: Sequence[str], max_local_cells: int = MAX_LOCAL_CELLS
 ) -> Cells:
     """Count both outcomes per combination of the columns, over complete rows labelled 0 or 1."""
-    cells = (
-        having(df, *columns)
-        .where(F.col(label).isin(0, 1))
-        .groupBy(*columns)
-        .agg(
-            F.count_if(F.col(label) == 1).alias("_positives"),
-            F.count_if(F.col(label) == 0).alias("_negatives"),
-        )
-        .withColumn(INTERCEPT, F.lit(1))
-    )
+    rows = having(df, *columns).where(F.col(label).isin(0, 1))
+    outcome = F.col(label).cast("int")
+    counted = rows.withColumns({"_positives": outcome, "_negatives": 1 - outcome})
+    return _add_up(counted, columns, max_local_cells)
+
+
+def _add_up(counted: DataFrame, columns: Sequence[str], max_local_cells: int) -> Cells:
+    totals = counted.groupBy(*columns).agg(*sums("_positives", "_negatives"))
+    cells = measured(totals).withColumn(INTERCEPT, F.lit(1))
     few = cells.limit(max_local_cells + 1).collect()
     if len(few) > max_local_cells:
-        return SparkCells(materialize(cells))
+        return SparkCells(cells)
     return LocalCells(pd.DataFrame(sorted(few), columns=cells.columns, dtype=float))

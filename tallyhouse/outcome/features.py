@@ -62,16 +62,26 @@ def has_known_cabin() -> Column:
 
 def well_documented(passengers: DataFrame) -> DataFrame:
     """The passengers with a known cabin, an age and a port."""
-    return having(passengers, "age", "embarked").where(has_known_cabin())
+    return passengers.where(_is_well_documented())
 
 
-def full_design(passengers: DataFrame) -> DataFrame:
-    """Id, label and `FULL_TERMS` of the well-documented passengers with a label and a class."""
-    rows = _labelled(having(well_documented(passengers), "pclass"))
+def has_full_terms() -> Column:
+    """Whether a passenger has what the full models need."""
+    return _is_well_documented() & F.isnotnull("pclass")
+
+
+def with_full_terms(passengers: DataFrame) -> DataFrame:
+    """Add the `FULL_TERMS` that are not columns already."""
     terms = factors("alone")
     for name, levels in _DUMMIES.items():
         terms |= one_hot(factor(name), levels)
-    return rows.withColumns(terms).select("passenger_id", LABEL, *FULL_TERMS)
+    return passengers.withColumns(terms)
+
+
+def full_design(passengers: DataFrame) -> DataFrame:
+    """Id, label and `FULL_TERMS` of the well-documented passengers with a label and a class."""
+    rows = with_full_terms(_labelled(passengers.where(has_full_terms())))
+    return rows.select("passenger_id", LABEL, *FULL_TERMS)
 
 
 def with_reduced_terms(passengers: DataFrame) -> DataFrame:
@@ -97,5 +107,9 @@ def is_scorable() -> Column:
     return F.isnotnull("sex") & F.isnotnull("embarked")
 
 
+def _is_well_documented() -> Column:
+    return has_known_cabin() & F.isnotnull("age") & ~F.isnan("age") & F.isnotnull("embarked")
+
+
 def _labelled(passengers: DataFrame) -> DataFrame:
     return passengers.where(F.col(LABEL).isin(0, 1))

@@ -17,8 +17,10 @@ from tallyhouse.outcome.features import (
     FULL_TERMS,
     REDUCED_TERMS,
     full_design,
+    has_full_terms,
     is_scorable,
     reduced_design,
+    with_full_terms,
     with_reduced_terms,
 )
 from tallyhouse.sources.results import small_frame
@@ -91,6 +93,23 @@ def score(passengers: DataFrame, models: Mapping[str, LogisticModel]) -> DataFra
     )
 
 
+def best_predictions(
+    passengers: DataFrame, full: LogisticModel, reduced: LogisticModel
+) -> DataFrame:
+    """Every passenger with the probability of each model that can score them, and one class.
+
+    The class is the full model's where it applies, else the reduced model's, else null.
+    """
+    by_full = F.when(has_full_terms(), full.probability())
+    by_reduced = F.when(is_scorable(), reduced.probability())
+    return with_reduced_terms(with_full_terms(passengers)).select(
+        *passengers.columns,
+        by_full.alias("full_probability"),
+        by_reduced.alias("reduced_probability"),
+        predicted_class(F.coalesce(by_full, by_reduced)).alias("predicted"),
+    )
+
+
 def predicted_rates(scored: DataFrame) -> DataFrame:
     """Per model: the `scored_rows`, and the share of them that it classes as survivors."""
     rates = scored.agg(

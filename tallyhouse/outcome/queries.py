@@ -9,7 +9,7 @@ from tallyhouse.models.logistic import fit_logit, fit_penalized
 from tallyhouse.operators import association, encoding, profiling
 from tallyhouse.operators.missing import nan_to_null
 from tallyhouse.operators.ranking import first_rows
-from tallyhouse.outcome import LABEL, exploration, features, modelling
+from tallyhouse.outcome import LABEL, candidates, exploration, features, modelling
 from tallyhouse.outcome.features import FULL_TERMS, REDUCED_TERMS, factors
 from tallyhouse.sources.results import replace_table, small_frame
 from tallyhouse.sources.tables import HOLDOUT, TRAINING, read_all
@@ -80,6 +80,15 @@ def interaction_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     return association.screen_interactions(TRAINING.read(spark, data_dir), screened, LABEL)
 
 
+def unused_column_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test whether fares, tickets and names, which no model uses, say anything about survival."""
+    return small_frame(
+        spark,
+        candidates.likelihood_ratio_tests(TRAINING.read(spark, data_dir)),
+        "column_name string, terms int, train_rows bigint, lr_statistic double, lr_p_value double",
+    )
+
+
 def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the usable training rows into the label and the full model's sixteen terms."""
     return features.full_design(TRAINING.read(spark, data_dir))
@@ -218,3 +227,11 @@ def score_holdout(spark: SparkSession, data_dir: str, output_dir: str | None = N
     scored = replace_table(modelling.score(holdout, models), f"{folder}/scored_holdout")
     replace_table(modelling.predicted_rates(scored), f"{folder}/predicted_rates")
     return scored.select("passenger_id", *scored.drop(*holdout.columns).columns)
+
+
+def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put the full and the reduced model's predictions beside every holdout row, dropping none."""
+    training, holdout = read_all(spark, data_dir, TRAINING, HOLDOUT)
+    full = fit_penalized(modelling.full_cells(training), FULL_TERMS)
+    reduced = fit_penalized(modelling.reduced_cells(training), REDUCED_TERMS)
+    return modelling.best_predictions(holdout, full, reduced)

@@ -114,6 +114,32 @@ def test_headline_and_overall_fit(spark, any_dir):
     assert_rows(queries.roas_fit_statistics(spark, any_dir), [overall(fit)])
 
 
+def test_estimate_with_each_day_counted_once(spark, any_dir):
+    cities = table(
+        any_dir,
+        """SELECT avg(sales) FILTER (obs_date < '2014-03-02') AS early,
+                  avg(sales) FILTER (obs_date >= '2014-03-02') AS late,
+                  avg(cost_clicks) FILTER (obs_date >= '2014-03-02') AS cost
+           FROM {{experiment_panel_corrected}} WHERE sales + cost_clicks NOT NULL GROUP BY gma""",
+    ).dropna()
+    fit = regress(cities[["early", "cost"]], cities.late)
+    assert_rows(queries.roas_corrected(spark, any_dir), [(*spend_effect(fit), len(cities))])
+
+
+def test_instrumented_estimate_equals_two_regressions(spark, any_dir):
+    assigned = table(any_dir, "FROM gma_assignment WHERE gma_group IN (0, 1)")
+    cities = cities_of(any_dir).merge(assigned)
+    first = regress(cities[["sales_pre", "gma_group"]], cities.cost_test)
+    caused = cities.cost_test - first.residuals
+    second = regress(np.column_stack([cities.sales_pre, caused]), cities.sales_test)
+    misses = cities.sales_test - with_ones(cities[["sales_pre", "cost_test"]]) @ second.estimates
+    error = second.std_errors[2] * np.linalg.norm(misses) / np.linalg.norm(second.residuals)
+    without_arm = regress(cities[["sales_pre"]], cities.cost_test)
+    explained = 1 - first.residuals.var() / without_arm.residuals.var()
+    expected = len(cities), second.estimates[2], error, explained
+    assert_rows(queries.roas_instrumented(spark, any_dir), [expected])
+
+
 def test_robust_interval(spark, any_dir):
     cities = cities_of(any_dir)
     fit = regress(cities[["sales_pre", "cost_test"]], cities.sales_test)

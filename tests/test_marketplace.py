@@ -106,6 +106,20 @@ def test_an_export_over_many_files_keeps_one_order_also_when_rerun(spark, data_d
     assert exported(folder)[1] == [[job or "", str(bids), mean] for job, bids, mean, _ in rows]
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_top_bids_over_many_files_are_in_order_of_job(spark, awkward_dir, tmp_path):
+    rows = queries.top_bids(spark, awkward_dir, str(tmp_path)).collect()
+    assert len(list(tmp_path.glob("top_bids/part-*.csv"))) > 1
+    _, records = exported(tmp_path / "top_bids")
+    assert [job for job, *_ in records] == sorted(row.job_id for row in rows)
+
+
+def test_a_young_job_does_not_count_against_later_bookings(spark, tmp_path):
+    old, young, booked = date(2015, 1, 1), date(2015, 1, 10), date(2015, 1, 11)
+    deliver(tmp_path, JOBS, [("u", "j1", old, booked), ("u", "j2", old), ("u", "j3", young)])
+    assert_rows(queries.booking_chance_by_age(spark, str(tmp_path)), [(None, 10, 2, 1, 0.5)])
+
+
 def test_estimated_customers_are_close_at_every_grain(spark, any_dir):
     exact = table(
         any_dir,

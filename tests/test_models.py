@@ -14,6 +14,7 @@ from tallyhouse.models import distributions, selection
 from tallyhouse.models.bootstrap import resample
 from tallyhouse.models.cells import LocalCells, SparkCells, count_cells
 from tallyhouse.models.fixed_effects import fit_two_way
+from tallyhouse.models.instruments import instrumented_slope
 from tallyhouse.models.linear import fit_linear, line_fits
 from tallyhouse.models.logistic import LogisticModel, fit_logit, fit_penalized
 from tests.brute_force import f_tail, logistic, regress, with_ones
@@ -94,6 +95,12 @@ class TestLeastSquares:
         )
 
 
+@pytest.mark.parametrize("instrument", ["1", "0.3 * id + 0.1"])
+def test_an_instrument_that_adds_nothing_gives_no_slope(spark, instrument):
+    rows = spark.range(20).selectExpr("id", "id % 3 AS x", "id % 7 AS y", f"{instrument} AS z")
+    assert_rows(instrumented_slope(rows, "y", "x", "z", control="id"), [(20, None, None, None)])
+
+
 class TestFixedEffects:
     @staticmethod
     def staircase(x_of) -> list[tuple]:
@@ -150,6 +157,12 @@ class TestLogistic:
         for in_spark, in_memory in zip(spread.split("fold", 1), local.split("fold", 1)):
             assert model.measure(in_spark) == pytest.approx(model.measure(in_memory))
 
+        few = spread.for_terms(["fold"])
+        assert type(few) is LocalCells
+        assert fit_logit(few, ["fold"]).estimates == pytest.approx(
+            fit_logit(local, ["fold"]).estimates
+        )
+
     def test_exclusive_terms_give_their_own_log_odds(self, spark):
         rows = [(1, 0, 1)] * 5_000 + [(1, 0, 0), (0, 1, 1), (0, 1, 0), (0, 0, 1)]
         fit = fit_logit(self.cells(spark, rows), ["a", "b"])

@@ -171,6 +171,45 @@ def test_holdout_scores(spark, any_dir):
     assert set(undecided.collect()) == {(0.5, 0)}
 
 
+def test_every_holdout_row_gets_the_best_prediction_it_can(spark, any_dir):
+    features, label = full_rows(any_dir)
+    as_training = "WITH passengers_train AS (SELECT *, 0 AS survived FROM passengers_holdout)"
+    design = table(any_dir, as_training + " FROM {{design_matrix}}").set_index("passenger_id")
+    chances = logistic(with_ones(features), label, 1).probability(with_ones(design[list(features)]))
+    by_full, expected = dict(zip(design.index, chances)), []
+    for row in scored_holdout(any_dir).itertuples():
+        full, reduced = by_full.get(row.Index), row.l2 if row.scored else None
+        best = full or reduced
+        expected.append((row.Index, full, reduced, best and int(best > 0.5)))
+    found = queries.holdout_predictions(spark, any_dir)
+    assert_rows(found.select("passenger_id", *found.columns[-3:]), expected)
+
+
+def test_unused_columns(spark, any_dir):
+    rows = table(
+        any_dir,
+        """SELECT survived, pclass, sex IS NOT DISTINCT FROM 'female' AS female,
+                  ln(1 + fare) AS fare,
+                  ln(greatest(count(ticket) OVER (PARTITION BY ticket), 1)) AS party,
+                  coalesce(name LIKE '%, Master.%', false) AS master,
+                  coalesce(name LIKE '%, Mrs.%', false) AS mrs
+           FROM passengers_train QUALIFY survived IN (0, 1)""",
+    ).dropna()
+
+    def deviance(*terms: str) -> float:
+        design = with_ones(rows[["pclass", "female", *terms]])
+        chances = logistic(design, rows.survived).probability(design)
+        return 2 * len(rows) * log_loss(rows.survived, chances)
+
+    tails = {1: lambda ratio: erfc(sqrt(ratio / 2)), 2: lambda ratio: exp(-ratio / 2)}
+    expected = []
+    for column, terms in {"fare": ["fare"], "ticket": ["party"], "name": ["master", "mrs"]}.items():
+        ratio = deviance() - deviance(*terms) if rows[terms].any().all() else None
+        p_value = ratio and shown(tails[len(terms)](ratio))
+        expected.append((column, len(terms), len(rows), ratio, p_value))
+    assert_rows(queries.unused_column_tests(spark, any_dir), expected)
+
+
 def test_streamed_scores(spark, any_dir):
     expected = [
         (row.Index, row.scored, *((row.l2, int(row.l2 > 0.5)) if row.scored else (None, None)))
