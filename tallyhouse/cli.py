@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 from datetime import date
 
@@ -24,6 +25,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     commands = {**catalog.jobs(), "sql": _sql}
     options = vars(_parser(commands).parse_args(argv))
     name, save_as, show, settings = (options.pop(key) for key in ("job", "save_as", "show", "conf"))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     builder = SparkSession.builder.config(map=_DEFAULT_SETTINGS | dict(settings))
     spark = builder.appName(f"tallyhouse {name}").getOrCreate()
     if save_as and exists(spark, save_as):

@@ -13,7 +13,11 @@ class ConstraintError(TallyhouseError):
     """A table breaks its primary key or a not-null rule."""
 
 
-class SingularFitError(TallyhouseError):
+class FitError(TallyhouseError):
+    """The rows do not determine a model."""
+
+
+class SingularFitError(FitError):
     """A model term is constant or follows from the terms before it."""
 
     def __init__(self, term: str):
@@ -21,5 +25,5 @@ class SingularFitError(TallyhouseError):
         self.term = term
 
 
-class ConvergenceError(TallyhouseError):
+class ConvergenceError(FitError):
     """An iterative fit has no finite optimum, or did not reach it."""

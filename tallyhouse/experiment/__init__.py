@@ -9,5 +9,7 @@ from datetime import date
 CONTROL, TEST = 0, 1
 ARM_NAMES = {CONTROL: "control", TEST: "test"}
 
+# The first day of the test, the month of the year that holds most of it, and the confidence level.
 DEFAULT_CUTOFF = date(2014, 3, 2)
+DEFAULT_MONTH = 3
 DEFAULT_LEVEL = 0.99

@@ -7,14 +7,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.experiment import ARM_NAMES, CONTROL, TEST
-from tallyhouse.functions.dates import MONTHS, days_between, month_dummies, phase, weekday_dummies
+from tallyhouse.functions.dates import (
+    days_between,
+    month_dummies,
+    months_up_to,
+    phase,
+    weekday_dummies,
+)
 from tallyhouse.functions.numbers import known
 from tallyhouse.models.linear import line_fits
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.missing import having
 
 FIRST_DAY = date(2014, 1, 1)
-EXPERIMENT_MONTHS = MONTHS[:3]
 PERCENTILES = (1, 25, 50, 75, 99)
 
 # An approximate quantile is off by at most one part in this many of its group's rows.
@@ -31,8 +36,10 @@ def in_experiment(df: DataFrame) -> DataFrame:
     return df.where(F.col("gma_group").isin(CONTROL, TEST))
 
 
-def calendar_features(sales: DataFrame, assignment: DataFrame, cutoff: date) -> DataFrame:
-    """Each sales row with its arm's name, its phase, and month and weekday indicators."""
+def calendar_features(
+    sales: DataFrame, assignment: DataFrame, cutoff: date, month: int
+) -> DataFrame:
+    """Each sale with its arm, phase, weekday indicators, and those of three months to `month`."""
     arm = F.when(F.col("gma_group") == TEST, ARM_NAMES[TEST]).otherwise(ARM_NAMES[CONTROL])
     labelled = with_arm(sales, assignment).select(
         "gma",
@@ -41,7 +48,7 @@ def calendar_features(sales: DataFrame, assignment: DataFrame, cutoff: date) ->
         arm.alias("arm"),
         phase("obs_date", cutoff).alias("phase"),
     )
-    months = month_dummies("obs_date", EXPERIMENT_MONTHS)
+    months = month_dummies("obs_date", months_up_to(month, count=3))
     return labelled.withColumns(months | weekday_dummies("obs_date"))
 
 

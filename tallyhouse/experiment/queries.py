@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.experiment import (
     DEFAULT_CUTOFF,
     DEFAULT_LEVEL,
+    DEFAULT_MONTH,
     TEST,
     arms,
     audit,
@@ -69,10 +70,14 @@ def spend_sales_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def calendar_features(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = DEFAULT_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff: date = DEFAULT_CUTOFF,
+    month: int = DEFAULT_MONTH,
 ) -> DataFrame:
     """Store daily sales with phase, month and weekday indicators, in one folder per arm."""
-    rows = arms.calendar_features(*read_all(spark, data_dir, SALES, ASSIGNMENT), cutoff)
+    rows = arms.calendar_features(*read_all(spark, data_dir, SALES, ASSIGNMENT), cutoff, month)
     path = f"{output_folder(spark, output_dir)}/calendar_features"
     return replace_table(rows, path, partition_by="arm")
 
@@ -94,23 +99,28 @@ def approx_sales_quantiles(
     return arms.sales_quantiles(*read_all(spark, data_dir, SALES, ASSIGNMENT), cutoff)
 
 
-def monthly_trend_by_arm(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_trend_by_arm(
+    spark: SparkSession, data_dir: str, month: int = DEFAULT_MONTH
+) -> DataFrame:
     """Test for seasonality by regressing daily sales on months, in each arm separately."""
-    return seasonality.monthly_table(spark, seasonality.monthly_fits(_arm_days(spark, data_dir)))
+    fits = seasonality.monthly_fits(_arm_days(spark, data_dir), month)
+    return seasonality.monthly_table(spark, fits)
 
 
 def weekday_effect(
-    spark: SparkSession, data_dir: str, arm: int = TEST, month: int = seasonality.TEST_MONTH
+    spark: SparkSession, data_dir: str, arm: int = TEST, month: int = DEFAULT_MONTH
 ) -> DataFrame:
     """Test whether the day of the week moves an arm's sales within one month."""
     fit = seasonality.weekday_fit(_arm_days(spark, data_dir), arm, month)
     return seasonality.weekday_table(spark, fit)
 
 
-def seasonality_fit_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+def seasonality_fit_statistics(
+    spark: SparkSession, data_dir: str, month: int = DEFAULT_MONTH
+) -> DataFrame:
     """Give the explained variance, residual error and F test of the seasonal regressions."""
     days = materialize(_arm_days(spark, data_dir))
-    fits = seasonality.monthly_fits(days), seasonality.weekday_fit(days)
+    fits = seasonality.monthly_fits(days, month), seasonality.weekday_fit(days, TEST, month)
     return seasonality.statistics_table(spark, *fits)
 
 

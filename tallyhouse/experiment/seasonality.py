@@ -6,17 +6,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.experiment import ARM_NAMES, CONTROL, TEST
-from tallyhouse.experiment.arms import EXPERIMENT_MONTHS, in_experiment
-from tallyhouse.functions.dates import WEEKDAYS, month_name, month_start, weekday_name
+from tallyhouse.experiment import ARM_NAMES, CONTROL, DEFAULT_MONTH, TEST
+from tallyhouse.experiment.arms import in_experiment
+from tallyhouse.functions.dates import WEEKDAYS, month_name, month_start, months_up_to, weekday_name
 from tallyhouse.models.linear import STATISTICS_SCHEMA, LinearFit, fit_factor
 from tallyhouse.models.moments import moments
 from tallyhouse.sources.results import small_frame
 
-# January, with any month outside the experiment, and Sunday are the baselines.
-MONTH_TERMS = EXPERIMENT_MONTHS[1:]
+# Sunday is the baseline.
 WEEKDAY_TERMS = WEEKDAYS[:-1]
-TEST_MONTH = 3
 
 _TERM_COLUMNS = (
     "term string, estimate double, std_error double, t_value double, p_value double, n_rows bigint"
@@ -40,13 +38,17 @@ def arm_days(cells: DataFrame) -> DataFrame:
     return _pooled(weighted, "gma_group", "obs_date")
 
 
-def monthly_fits(days: DataFrame) -> dict[int, LinearFit]:
-    """Sales on month indicators, fitted for each arm on its own."""
-    levels = _levels_by_arm(days, month_name("obs_date"), MONTH_TERMS)
-    return {arm: fit_factor(levels[arm], MONTH_TERMS) for arm in ARM_NAMES}
+def monthly_fits(days: DataFrame, month: int = DEFAULT_MONTH) -> dict[int, LinearFit]:
+    """Sales on indicators for a month of the year and the one before it, for each arm on its own.
+
+    All other months are the baseline.
+    """
+    terms = months_up_to(month, count=2)
+    levels = _levels_by_arm(days, month_name("obs_date"), terms)
+    return {arm: fit_factor(levels[arm], terms) for arm in ARM_NAMES}
 
 
-def weekday_fit(days: DataFrame, arm: int = TEST, month: int = TEST_MONTH) -> LinearFit:
+def weekday_fit(days: DataFrame, arm: int = TEST, month: int = DEFAULT_MONTH) -> LinearFit:
     """One arm's sales in one month of the year on weekday indicators."""
     chosen = days.where((F.col("gma_group") == arm) & (F.month("obs_date") == month))
     levels = _levels_by_arm(chosen, weekday_name("obs_date"), WEEKDAY_TERMS)

@@ -17,6 +17,13 @@ MONTHS = (
 WEEKDAYS = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday")
 
 
+def months_up_to(month: int, count: int) -> tuple[str, ...]:
+    """The indicator names of `count` months in a row, the last of which is month 1 to 12."""
+    if not 1 <= month <= len(MONTHS):
+        raise ValueError(f"there is no month {month}")
+    return tuple(MONTHS[index] for index in range(month - count, month))
+
+
 def month_start(day: ColumnOrName) -> Column:
     """The first day of the date's month."""
     return F.trunc(day, "month")

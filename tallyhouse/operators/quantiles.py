@@ -2,7 +2,7 @@
 
 A histogram shows in which bins the wanted positions fall, and only the rows of those bins are
 looked at again, in finer bins and at last value by value. Every pass is a grouped count, so groups
-and runs of equal values may be of any size. Two passes are usual, and no input needs more than five.
+and runs of equal values may be of any size. Two passes are usual, and five the most.
 """
 
 from collections.abc import Iterable, Mapping, Sequence

@@ -5,6 +5,7 @@ instead, which takes one read of the key columns and shuffles next to nothing. E
 overfull bucket then counts as hot; treating an ordinary key so changes no result.
 """
 
+import logging
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.sizing import reads_little, shuffle_partitions
 
+_log = logging.getLogger(__name__)
+
 # Fewer rows than this are never worth splitting.
 MIN_ROWS_PER_SLICE = 100_000
 
@@ -49,7 +52,7 @@ class HotKeys:
         """One slice of a row's key, the same one if the row's task is run again.
 
         Rows are told apart by their input partition, which also parts exact copies, and by the
-        `spread_by` columns.
+        `spread_by` columns, which must come out the same whenever they are computed.
         """
         place = F.spark_partition_id()
         if spread_by:
@@ -102,6 +105,8 @@ def hot_pairs(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> tuple[H
 def _overfull(bucket: Column, loads: Mapping[int, float], buckets: int) -> HotKeys:
     limit = max(MIN_ROWS_PER_SLICE, ceil(sum(loads.values()) / buckets * _BUCKETS_PER_SLICE))
     slices = {number: ceil(load / limit) for number, load in loads.items() if load > limit}
+    if slices:
+        _log.info("cutting %d hot bucket(s) into %d slices", len(slices), sum(slices.values()))
     return HotKeys(bucket, slices, limit)
 
 

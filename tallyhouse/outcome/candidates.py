@@ -5,7 +5,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.errors import ConvergenceError, SingularFitError
+from tallyhouse.errors import FitError
 from tallyhouse.functions.flags import flag
 from tallyhouse.models.cells import count_cells
 from tallyhouse.models.distributions import chi_squared_p_value, reported
@@ -54,7 +54,7 @@ def likelihood_ratio_tests(passengers: DataFrame) -> Iterator[dict]:
         record = {"column_name": column, "terms": len(terms), "train_rows": base.train_rows}
         try:
             wider = fit(*BASE_TERMS, *terms)
-        except (SingularFitError, ConvergenceError):
+        except FitError:
             yield record
             continue
         ratio = 2 * (wider.log_likelihood - base.log_likelihood)

@@ -25,8 +25,8 @@ from tallyhouse.outcome.features import (
 )
 from tallyhouse.sources.results import small_frame
 
-_PENALIZED_COLUMNS = "term string, term_no int, estimate double, train_rows bigint"
-_LOGIT_COLUMNS = (
+PENALIZED_COLUMNS = "term string, term_no int, estimate double, train_rows bigint"
+LOGIT_COLUMNS = (
     "term string, estimate double, std_error double, z_value double, p_value double, "
     "ci_low double, ci_high double, train_rows bigint"
 )
@@ -49,7 +49,7 @@ def fit_both(cells: Cells, terms: tuple[str, ...]) -> dict[str, LogisticModel]:
 
 def coefficient_table(spark: SparkSession, model: LogisticModel) -> DataFrame:
     """One row per term, with its test and 95% interval if the model is unpenalised."""
-    columns = _LOGIT_COLUMNS if isinstance(model, LogitFit) else _PENALIZED_COLUMNS
+    columns = LOGIT_COLUMNS if isinstance(model, LogitFit) else PENALIZED_COLUMNS
     return small_frame(spark, model.coefficients(), columns)
 
 

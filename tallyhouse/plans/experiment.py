@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.experiment import (
     DEFAULT_CUTOFF,
     DEFAULT_LEVEL,
+    DEFAULT_MONTH,
     audit,
     panel,
     roas,
@@ -32,20 +33,31 @@ def roas_study_run(
     input_format: str | None = None,
     cutoff: date = DEFAULT_CUTOFF,
     level: float = DEFAULT_LEVEL,
+    month: int = DEFAULT_MONTH,
 ) -> DataFrame:
     """Merge and audit spend, arms and sales, test for seasonality, and estimate the return.
 
-    Every step is stored as a table. Returns one row with the state of the panel and the return on
-    ad spend with its interval at the confidence `level`.
+    The test starts on the `cutoff` day, and the seasonal fits look at its `month`. Every step is
+    stored as a table. Returns one row with the state of the panel and the return on ad spend with
+    its interval at the confidence `level`.
     """
     spend, assignment, sales = read_all(
         spark, data_dir, AD_SPEND, ASSIGNMENT, SALES, input_format=input_format
     )
     results = ResultFolder(output_folder(spark, output_dir))
+
+    def analyse() -> dict:
+        cells = materialize(panel.panel_cells(spend, assignment, sales).drop(*panel.EXTREMES))
+        state, estimate, _ = run_together(
+            spark,
+            lambda: _audit(cells, results),
+            lambda: _estimate(cells, cutoff, level, results),
+            lambda: _test_seasonality(cells, month, results),
+        )
+        return state | estimate
+
     summary, _ = run_together(
-        spark,
-        lambda: _analyse(panel.panel_cells(spend, assignment, sales), cutoff, level, results),
-        lambda: _store_panel(panel.merge_panel(spend, assignment, sales), results),
+        spark, analyse, lambda: _store_panel(panel.merge_panel(spend, assignment, sales), results)
     )
     return results.store("summary", small_frame(spark, [summary], _SUMMARY_COLUMNS))
 
@@ -58,17 +70,6 @@ def _store_panel(merged: DataFrame, results: ResultFolder) -> None:
     results.store("negative_sales", stored.where("sales < 0"))
 
 
-def _analyse(cells: DataFrame, cutoff: date, level: float, results: ResultFolder) -> dict:
-    cells = materialize(cells.drop(*panel.EXTREMES))
-    state, estimate, _ = run_together(
-        cells.sparkSession,
-        lambda: _audit(cells, results),
-        lambda: _estimate(cells, cutoff, level, results),
-        lambda: _test_seasonality(cells, results),
-    )
-    return state | estimate
-
-
 def _audit(cells: DataFrame, results: ResultFolder) -> dict:
     gaps = results.store("missing_cells", audit.panel_gaps(cells))
     results.store("date_coverage", audit.daily_coverage(cells))
@@ -81,10 +82,11 @@ def _audit(cells: DataFrame, results: ResultFolder) -> dict:
     return {"panel_rows": total.panel_rows, "missing_cells": total.missing, **extent.asDict()}
 
 
-def _test_seasonality(cells: DataFrame, results: ResultFolder) -> None:
+def _test_seasonality(cells: DataFrame, month: int, results: ResultFolder) -> None:
     spark = cells.sparkSession
     days = materialize(seasonality.arm_days(cells))
-    monthly, weekday = seasonality.monthly_fits(days), seasonality.weekday_fit(days)
+    monthly = seasonality.monthly_fits(days, month)
+    weekday = seasonality.weekday_fit(days, month=month)
     results.store("monthly_trend", seasonality.monthly_table(spark, monthly))
     results.store("weekday_effect", seasonality.weekday_table(spark, weekday))
     results.store("seasonality_statistics", seasonality.statistics_table(spark, monthly, weekday))

@@ -1,9 +1,11 @@
 """The outcome study."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.models.cells import Cells
-from tallyhouse.models.logistic import LogisticModel
+from tallyhouse.errors import FitError
+from tallyhouse.models.logistic import fit_logit, fit_penalized
 from tallyhouse.operators.profiling import describe_numeric
 from tallyhouse.outcome import exploration, modelling
 from tallyhouse.outcome.features import FULL_TERMS, REDUCED_TERMS
@@ -12,7 +14,8 @@ from tallyhouse.sources.results import ResultFolder, small_frame
 from tallyhouse.sources.tables import HOLDOUT, TRAINING, read_all
 from tallyhouse.sources.workspace import output_folder
 
-_TERMS = {"full": FULL_TERMS, "reduced": REDUCED_TERMS}
+_log = logging.getLogger(__name__)
+
 _SUMMARY_COLUMNS = (
     "model string, train_rows bigint, train_rate double, accuracy double, "
     "baseline_accuracy double, scored_rows bigint, predicted_rate double"
@@ -28,14 +31,15 @@ def outcome_study_run(
     """Profile the training rows, fit the full and the reduced models, and score the holdout.
 
     Every step is stored as a table. Returns one row per reduced model: how it does on the training
-    rows and what it predicts for the holdout.
+    rows and what it predicts for the holdout. Scoring does not need the unpenalised full model, so
+    if a rare level defeats that fit, the run warns, stores no terms for it and goes on.
     """
     training, holdout = read_all(spark, data_dir, TRAINING, HOLDOUT, input_format=input_format)
     results = ResultFolder(output_folder(spark, output_dir))
     summary, *_ = run_together(
         spark,
         lambda: _fit_and_score(training, holdout, results),
-        lambda: _fit(spark, "full", modelling.full_cells(training), results),
+        lambda: _fit_full(training, results),
         lambda: results.store("column_profile", exploration.column_profile(training, holdout)),
         lambda: results.store("numeric_summary", describe_numeric(training)),
         lambda: results.store("outcome_breakdown", exploration.breakdown(training)),
@@ -43,18 +47,23 @@ def outcome_study_run(
     return results.store("summary", small_frame(spark, summary, _SUMMARY_COLUMNS))
 
 
-def _fit(
-    spark: SparkSession, size: str, cells: Cells, results: ResultFolder
-) -> dict[str, LogisticModel]:
-    models = modelling.fit_both(cells, _TERMS[size])
-    for name, model in models.items():
-        results.store(f"{size}_model_{name}", modelling.coefficient_table(spark, model))
-    return models
+def _fit_full(training: DataFrame, results: ResultFolder) -> None:
+    spark, cells = training.sparkSession, modelling.full_cells(training)
+    penalized = modelling.coefficient_table(spark, fit_penalized(cells, FULL_TERMS))
+    try:
+        tested = modelling.coefficient_table(spark, fit_logit(cells, FULL_TERMS))
+    except FitError as error:
+        _log.warning("full_model_logit is left empty: %s", error)
+        tested = small_frame(spark, [], modelling.LOGIT_COLUMNS)
+    results.store("full_model_l2", penalized)
+    results.store("full_model_logit", tested)
 
 
 def _fit_and_score(training: DataFrame, holdout: DataFrame, results: ResultFolder) -> list[dict]:
-    cells = modelling.reduced_cells(training)
-    models = _fit(training.sparkSession, "reduced", cells, results)
+    spark, cells = training.sparkSession, modelling.reduced_cells(training)
+    models = modelling.fit_both(cells, REDUCED_TERMS)
+    for name, model in models.items():
+        results.store(f"reduced_model_{name}", modelling.coefficient_table(spark, model))
     scored = results.store("scored_holdout", modelling.score(holdout, models))
     summary = []
     for predicted in modelling.predicted_rates(scored).collect():

@@ -5,6 +5,8 @@ The estimates are those of `explain("cost")`. They come from file sizes and cost
 
 from pyspark.sql import DataFrame
 
+_SMALL_INPUT_BYTES = 10 * 2**20
+
 
 def shuffle_partitions(df: DataFrame) -> int:
     """Over how many tasks the session spreads a shuffle."""
@@ -25,7 +27,7 @@ def reads_little(df: DataFrame) -> bool:
     """Whether all the tables behind the rows are together so small that skew cannot hurt."""
     tables = df._jdf.queryExecution().analyzed().collectLeaves()
     sizes = (tables.apply(number).stats().sizeInBytes() for number in range(tables.size()))
-    return sum(sizes) <= _broadcast_limit(df)
+    return sum(sizes) <= min(_SMALL_INPUT_BYTES, _broadcast_limit(df))
 
 
 def _estimated_bytes(df: DataFrame) -> int:

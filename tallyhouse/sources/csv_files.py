@@ -1,5 +1,6 @@
 """Headed CSV files by RFC 4180: inner quotes are doubled and nothing is trimmed."""
 
+import logging
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,8 @@ from pyspark.sql.types import StructType
 from tallyhouse.operators.missing import blank_to_null, nan_to_null
 from tallyhouse.sources.folders import require_replaceable
 
+_log = logging.getLogger(__name__)
+
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -51,6 +54,7 @@ def write_csv(df: DataFrame, path: str) -> None:
     """
     require_replaceable(df.sparkSession, path)
     df.write.csv(path, mode="overwrite", **_DIALECT)
+    _log.info("exported %s", path)
 
 
 def count_records(spark: SparkSession, path: str) -> int:

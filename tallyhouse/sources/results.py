@@ -1,5 +1,6 @@
 """Results as Parquet tables, and small computed results as DataFrames."""
 
+import logging
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from typing import Any
@@ -11,6 +12,8 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.sources.folders import require_replaceable
 
+_log = logging.getLogger(__name__)
+
 
 def small_frame(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:
     """A DataFrame of a few rows, such as coefficients, holding the fields that `schema` names.
@@ -28,6 +31,7 @@ def replace_table(df: DataFrame, path: str, partition_by: str | None = None) ->
     """
     require_replaceable(df.sparkSession, path)
     _writer(df, partition_by).option("partitionOverwriteMode", "static").parquet(path)
+    _log.info("stored %s", path)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 

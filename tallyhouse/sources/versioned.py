@@ -17,7 +17,7 @@ from tallyhouse.errors import TallyhouseError
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.folders import exists, glob, remove_own
 from tallyhouse.sources.results import replace_table, small_frame
-from tallyhouse.sources.workspace import cached
+from tallyhouse.sources.workspace import cached, measured, temporary_tables
 
 # The number of the rows that a table starts with. Streams count their batches from 0.
 INITIAL_BATCH = -1
@@ -114,7 +114,13 @@ class KeyedTable:
     def read(self, before: float = inf) -> DataFrame:
         """The current rows, or the rows as they stood before a recent batch."""
         snapshot, changes = self._pieces(before)
-        return self._newest(self._versions(snapshot, changes), changes)
+        rows = self._snapshots.read_batches(snapshot)
+        if changes:
+            changed = self._changes.read_batches(changes)
+            last = changed.groupBy(*self._key).agg(F.max("batch").alias("_last"))
+            versions = lookup(rows.unionByName(changed), last, self._key)
+            rows = versions.where("_last IS NULL OR batch = _last")
+        return rows.drop("batch", "_last")
 
     def upsert(self, rows: DataFrame, batch: int) -> DataFrame:
         """Put the rows in place of the stored ones of the same keys, and return them as stored."""
@@ -142,34 +148,34 @@ class KeyedTable:
             after = self.upsert(combine(rows), batch)
             yield after.limit(0), after
             return
-        with cached(combine(rows)) as arrivals:
-            versions = self._with_keys_of(self._versions(snapshot, changes), arrivals)
-            with cached(self._newest(versions, changes)) as before:
-                yield before, self.upsert(combine(before.unionByName(arrivals)), batch)
+        with (
+            temporary_tables(rows.sparkSession),
+            cached(combine(rows)) as arrivals,
+            cached(self._stored_for(arrivals, snapshot, changes)) as before,
+        ):
+            yield before, self.upsert(combine(before.unionByName(arrivals)), batch)
 
     def _pieces(self, before: float = inf) -> tuple[list[int], list[int]]:
         """The last snapshot, as a list of at most one number, and the changes that follow it."""
         snapshot = self._snapshots.batches(before)[-1:]
         return snapshot, [n for n in self._changes.batches(before) if snapshot and n > snapshot[0]]
 
-    def _versions(self, snapshot: list[int], changes: list[int]) -> DataFrame:
-        base = self._snapshots.read_batches(snapshot)
-        return base.unionByName(self._changes.read_batches(changes))
-
-    def _with_keys_of(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
-        """The stored rows of the given rows' keys. Files outside their range are not read."""
+    def _stored_for(self, rows: DataFrame, snapshot: list[int], changes: list[int]) -> DataFrame:
+        """The current rows of the given rows' keys. Files outside their range are not read."""
         leading = self._key[0]
         in_range = F.col(leading).between(*rows.agg(F.min(leading), F.max(leading)).first())
-        keys = rows.select(*self._key).distinct()
-        return lookup(stored.where(in_range), keys, self._key, "left_semi")
-
-    def _newest(self, versions: DataFrame, changes: list[int]) -> DataFrame:
-        """Each key's rows from the last batch that holds the key."""
-        if changes:
-            changed = self._changes.read_batches(changes)
-            last = changed.groupBy(*self._key).agg(F.max("batch").alias("_last"))
-            versions = lookup(versions, last, self._key).where("_last IS NULL OR batch = _last")
-        return versions.drop("batch", "_last")
+        base = self._snapshots.read_batches(snapshot).where(in_range)
+        changed = self._changes.read_batches(changes).where(in_range)
+        asked = rows.selectExpr(*self._key, f"{snapshot[0]}L AS batch", "true AS _is_asked")
+        # Each key that is asked for, with the last batch that holds it.
+        places = (
+            asked.union(changed.select(*self._key, "batch", F.lit(False)))
+            .groupBy(*self._key)
+            .agg(F.max("batch").alias("batch"), F.bool_or("_is_asked").alias("_is_asked"))
+            .where("_is_asked")
+        )
+        stored = base.unionByName(changed)
+        return lookup(stored, measured(places), [*self._key, "batch"], "left_semi").drop("batch")
 
     def _compact(self, snapshot: list[int], changes: list[int]) -> None:
         self._store(self._snapshots, self.read(before=changes[-1] + 1), changes[-1])

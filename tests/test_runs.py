@@ -1,8 +1,10 @@
 """What the loaders and the end-to-end runs leave behind, and what they refuse to do."""
 
 import csv
+import itertools
 import random
 import struct
+from datetime import timedelta
 from math import isfinite
 from pathlib import Path
 
@@ -13,7 +15,8 @@ from pyspark.sql import functions as F
 from tallyhouse import catalog, cli
 from tallyhouse.deliveries import queries as deliveries
 from tallyhouse.errors import ConstraintError, InputError, TallyhouseError
-from tallyhouse.experiment.queries import calendar_features
+from tallyhouse.experiment import DEFAULT_CUTOFF
+from tallyhouse.experiment.queries import calendar_features, roas_estimate
 from tallyhouse.marketplace.queries import job_facts
 from tallyhouse.operators.missing import blank_to_null
 from tallyhouse.parallel import run_together
@@ -129,6 +132,34 @@ def test_outcome_study_from_tables_and_again_from_csv(spark, data_dir, csv_dir,
     assert {*tables.HOLDOUT.columns, "l2_class", "logit_class"} <= set(scored.column_names)
 
 
+def test_the_holdout_is_scored_although_the_full_logit_is_singular(spark, tmp_path, caplog):
+    kinds = itertools.product(("male", "female"), "CS", (0, 1))
+    passengers = [
+        {"passenger_id": number, "sex": sex, "embarked": port, "survived": survived}
+        for number, (sex, port, survived) in enumerate(kinds)
+    ]
+    deliver(tmp_path, tables.TRAINING, passengers)
+    deliver(tmp_path, tables.HOLDOUT, passengers)
+    summary = outcome_study_run(spark, str(tmp_path), str(tmp_path / "out"))
+    assert [row.scored_rows for row in summary.collect()] == [8, 8]
+    assert pq.read_table(tmp_path / "out" / "full_model_logit").num_rows == 0
+    assert "cannot determine the term 'pclass'" in caplog.text
+
+
+def test_an_experiment_at_another_time_of_year(spark, data_dir, tmp_path):
+    # 43 weeks on, the test starts on 28 December and runs through January.
+    shift = timedelta(weeks=43)
+    for table in (tables.AD_SPEND, tables.SALES):
+        moved = table.read(spark, data_dir).withColumn("obs_date", F.col("obs_date") + shift.days)
+        replace_table(moved, table.path(tmp_path))
+    replace_table(tables.ASSIGNMENT.read(spark, data_dir), tables.ASSIGNMENT.path(tmp_path))
+    out, cutoff = tmp_path / "out", DEFAULT_CUTOFF + shift
+    summary = roas_study_run(spark, str(tmp_path), str(out), cutoff=cutoff, month=1)
+    assert_rows(summary.select("roas"), roas_estimate(spark, data_dir).select("roas").collect())
+    terms = pq.read_table(out / "monthly_trend")["term"].to_pylist()
+    assert set(terms) == {"intercept", "december", "january"}
+
+
 class TestLoaders:
     # The damaged lines are made up for the tests.
     FILES = {
