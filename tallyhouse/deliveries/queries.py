@@ -11,7 +11,7 @@ from tallyhouse.functions.dates import month_name, weekday_name
 from tallyhouse.functions.parsing import csv_fields, field_text, parse_date
 from tallyhouse.operators import constraints
 from tallyhouse.operators.missing import blank_to_null, nan_to_null
-from tallyhouse.parallel import run_together
+from tallyhouse.parallel import run_for_each, run_together
 from tallyhouse.sources.csv_files import read_csv_typed, write_csv
 from tallyhouse.sources.results import replace_table, small_frame
 from tallyhouse.sources.tables import (
@@ -48,8 +48,8 @@ def marketplace_load(
         replace_table(rows, table.path(folder))
         return verdicts
 
-    loads = (partial(load, table) for table in (JOBS, BIDS, CATEGORIES))
-    return reduce(DataFrame.unionByName, run_together(spark, *loads))
+    verdicts = run_for_each(spark, load, (JOBS, BIDS, CATEGORIES))
+    return reduce(DataFrame.unionByName, verdicts.values())
 
 
 def jobs_csv_quarantine(
@@ -79,7 +79,7 @@ def csv_infer_schema(
     def store(feed: str) -> None:
         replace_table(inference.typed_feed(split, feed, columns), f"{folder}/inferred/{feed}")
 
-    run_together(spark, *(partial(store, feed) for feed in headers))
+    run_for_each(spark, store, headers)
     return small_frame(
         spark,
         columns,

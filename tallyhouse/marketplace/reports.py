@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.display import affix, as_dollars, as_percent, pad_left
 from tallyhouse.marketplace import activity, bids, customers, rates
-from tallyhouse.sources.csv_files import write_csv
+from tallyhouse.sources.csv_files import read_csv_typed, write_csv
 from tallyhouse.sources.tables import BIDS, CATEGORIES, JOBS, Table
 
 _TOTAL_LABEL_WIDTH = 24
@@ -28,7 +28,7 @@ class Cell:
         return pad_left(text, self.width) if self.width else text
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Report:
     """A named report.
 
@@ -46,11 +46,11 @@ class Report:
         """The computed rows as display text under the report's headers."""
         return rows.select(*(cell.text().alias(header) for header, cell in self.layout.items()))
 
-    def export(self, rows: DataFrame, output_dir: str) -> str:
-        """Replace the CSV folder of the report's name, and return its path."""
-        path = f"{output_dir}/{self.name}"
-        write_csv(self.format(rows), path)
-        return path
+    def export(self, rows: DataFrame, output_dir: str) -> DataFrame:
+        """Replace the CSV folder of the report's name, and return the text as written."""
+        path, text = f"{output_dir}/{self.name}", self.format(rows)
+        write_csv(text, path)
+        return read_csv_typed(rows.sparkSession, path, text.schema)
 
 
 def _name_or_total(column: str) -> Column:

@@ -1,8 +1,9 @@
 """Keeping the whole cluster busy."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from functools import partial
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -18,3 +19,8 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         running = [pool.submit(copy_context().run, as_caller(action)) for action in actions]
     return [action.result() for action in running]
+
+
+def run_for_each(spark: SparkSession, action: Callable[[Any], Any], items: Collection) -> dict:
+    """`run_together` for one action on several items. Returns each item's result."""
+    return dict(zip(items, run_together(spark, *(partial(action, item) for item in items))))

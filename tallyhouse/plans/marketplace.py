@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.marketplace.reports import STANDING_REPORTS, Report
 from tallyhouse.operators.constraints import require_constraints
-from tallyhouse.parallel import run_together
-from tallyhouse.sources.csv_files import count_records
+from tallyhouse.parallel import run_for_each
 from tallyhouse.sources.results import replace_table, small_frame
 from tallyhouse.sources.tables import BIDS, CATEGORIES, JOBS, Table, read_all
 from tallyhouse.sources.workspace import materialize, output_folder
@@ -28,22 +27,28 @@ def marketplace_report_run(
     """
     folder = output_folder(spark, output_dir)
     working = f"{folder}/working_tables"
+    checked = run_for_each(spark, partial(_read_checked, spark, data_dir, input_format), _INPUTS)
 
-    def checked(table: Table) -> DataFrame:
-        rows = table.read(spark, data_dir, input_format)
-        if (input_format or table.stored_format(spark, data_dir)) == "csv":
-            # A bad value shows only when it is parsed, which has to be before anything is replaced.
-            rows = materialize(rows)
-        if table.key:
-            require_constraints(rows, table.name, table.key, table.not_null)
-        return rows
+    def reload(table: Table) -> None:
+        replace_table(checked[table], table.path(working))
 
-    def export(report: Report) -> dict:
+    def export(report: Report) -> int:
         rows = report.compute(*read_all(spark, working, *report.inputs))
-        path = report.export(rows, f"{folder}/reports")
-        return {"report": report.name, "data_rows": count_records(spark, path)}
+        return report.export(rows, f"{folder}/reports").count()
 
-    inputs = zip(_INPUTS, run_together(spark, *(partial(checked, table) for table in _INPUTS)))
-    run_together(spark, *(partial(replace_table, rows, t.path(working)) for t, rows in inputs))
-    counts = run_together(spark, *(partial(export, report) for report in STANDING_REPORTS))
-    return small_frame(spark, counts, "report string, data_rows bigint")
+    run_for_each(spark, reload, _INPUTS)
+    counts = run_for_each(spark, export, STANDING_REPORTS)
+    summary = ({"report": report.name, "data_rows": count} for report, count in counts.items())
+    return small_frame(spark, summary, "report string, data_rows bigint")
+
+
+def _read_checked(
+    spark: SparkSession, data_dir: str, input_format: str | None, table: Table
+) -> DataFrame:
+    rows = table.read(spark, data_dir, input_format)
+    if (input_format or table.stored_format(spark, data_dir)) == "csv":
+        # A bad value shows only when it is parsed, which has to be before anything is replaced.
+        rows = materialize(rows)
+    if table.key:
+        require_constraints(rows, table.name, table.key, table.not_null)
+    return rows

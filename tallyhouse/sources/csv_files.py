@@ -57,11 +57,6 @@ def write_csv(df: DataFrame, path: str) -> None:
     _log.info("exported %s", path)
 
 
-def count_records(spark: SparkSession, path: str) -> int:
-    """The records in the files. Neither a header nor a quoted line break starts one."""
-    return spark.read.schema("first string").csv(path, multiLine=True, **_DIALECT).count()
-
-
 def plain_name(header: str) -> str:
     """A header as a column name that needs no quoting: `ad.Clicks` becomes `ad_clicks`."""
     return re.sub(r"[^a-z0-9]", "_", header.lower())

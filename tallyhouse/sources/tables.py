@@ -72,6 +72,8 @@ class Table:
 
     def stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The rows as a stream of Parquet files, oldest first."""
+        if not exists(spark, self.path(data_dir)):
+            raise InputError(f"{data_dir} holds no {self.name}.parquet, not even an empty folder")
         reader = spark.readStream.schema(self.schema).option("maxFilesPerTrigger", FILES_PER_BATCH)
         # A file stream takes a plain path for a folder, whereas a glob also matches a single file.
         return reader.parquet(f"{data_dir}/{{{self.name}.parquet}}")

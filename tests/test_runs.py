@@ -262,6 +262,8 @@ class TestInputs:
     def test_a_missing_table_is_named(self, spark, tmp_path):
         with pytest.raises(InputError, match="neither bids.parquet nor bids.csv"):
             tables.BIDS.read(spark, str(tmp_path))
+        with pytest.raises(InputError, match="no bids.parquet"):
+            tables.BIDS.stream(spark, str(tmp_path))
 
     def test_a_missing_column_is_named(self, spark, tmp_path):
         (tmp_path / "gma_sales.csv").write_text("gma,date\n1,2014-01-01\n")
