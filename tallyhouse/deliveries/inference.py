@@ -34,13 +34,15 @@ def read_headers(lines: DataFrame, feeds: Sequence[str]) -> dict[str, list[str]]
 
 
 def whole_records(lines: DataFrame, headers: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Each record's `feed`, and its `fields` if they are well quoted and match the header."""
+    """The `feed` and `fields` of each record that is well quoted and as wide as its header."""
     width = F.lit(None)
     for feed, names in headers.items():
         width = F.when(F.col("feed") == feed, len(names)).otherwise(width)
     records = lines.where(F.col("feed").isin(list(headers)) & (F.col("line_no") > 1))
     split = records.select("feed", csv_fields("line_text").alias("fields"))
-    return split.withColumn("fields", F.when(F.array_size("fields") == width, F.col("fields")))
+    # Spark would move a filter ahead of the splitting, and so split each line twice.
+    kept = F.explode(F.when(F.array_size("fields") == width, F.array("fields")))
+    return split.select("feed", kept.alias("fields"))
 
 
 def infer_columns(records: DataFrame, headers: Mapping[str, Sequence[str]]) -> list[dict]:
@@ -82,7 +84,7 @@ def typed_feed(records: DataFrame, feed: str, columns: Sequence[dict]) -> DataFr
         while not name or name in values:
             name += f"_{column['ordinal']}"
         values[name] = _value(F.get("fields", position)).cast(column["data_type"]).alias(name)
-    return records.where((F.col("feed") == feed) & F.isnotnull("fields")).select(*values.values())
+    return records.where(F.col("feed") == feed).select(*values.values())
 
 
 def _value(field: Column) -> Column:

@@ -42,7 +42,7 @@ def marketplace_load(
     lines, folder = CSV_LINES.read(spark, data_dir), output_folder(spark, output_dir)
 
     def load(table: Table) -> DataFrame:
-        judged = records.judge_records(lines, table)
+        judged = records.mark_repeats(records.parse_records(lines, table).drop("line_text"), table)
         verdicts = materialize(records.file_verdicts(lines, judged, table))
         rows = records.of_sound_files(judged, verdicts).select(*table.columns)
         replace_table(rows, table.path(folder))
@@ -56,8 +56,8 @@ def jobs_csv_quarantine(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load the good records of delivered job files, and set each bad one aside with its reason."""
-    folder = output_folder(spark, output_dir)
-    judged = records.judge_records(CSV_LINES.read(spark, data_dir), JOBS)
+    lines, folder = CSV_LINES.read(spark, data_dir), output_folder(spark, output_dir)
+    judged = records.mark_repeats(records.parse_records(lines, JOBS), JOBS)
     run_together(
         spark,
         partial(replace_table, records.accepted(judged, JOBS), JOBS.path(folder)),
@@ -73,7 +73,7 @@ def csv_infer_schema(
     """Store the feeds that have no declared schema under inferred names and types; list those."""
     lines, folder = CSV_LINES.read(spark, data_dir), output_folder(spark, output_dir)
     headers = inference.read_headers(lines, UNDECLARED_FEEDS)
-    split = materialize(inference.whole_records(lines, headers))
+    split = inference.whole_records(lines, headers)
     columns = inference.infer_columns(split, headers)
 
     def store(feed: str) -> None:

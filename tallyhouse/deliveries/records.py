@@ -43,12 +43,13 @@ def parse_records(lines: DataFrame, table: Table) -> DataFrame:
     return typed.select(*_ORIGIN, status.alias("status"), *table.columns)
 
 
-def judge_records(lines: DataFrame, table: Table) -> DataFrame:
-    """`parse_records`, in which only the first good record of a key stays `ok`.
+def mark_repeats(records: DataFrame, table: Table) -> DataFrame:
+    """Let only the first good record of a key stay `ok`.
 
-    Later ones, in whichever file, become `repeated_key`. The lines are parsed only once.
+    Later ones, in whichever file, become `repeated_key`. The records are stored on the way, so
+    their lines are parsed only once however often the result is read.
     """
-    records = materialize(parse_records(lines, table))
+    records = materialize(records)
     if not table.key:
         return records
     repeated = (
@@ -78,8 +79,10 @@ def file_verdicts(lines: DataFrame, records: DataFrame, table: Table) -> DataFra
     """Per file of the feed: its records, its bad ones, and the rows to load: all or none."""
     files = lines.where(F.col("feed") == table.name).groupBy("feed", "file_name")
     sizes = files.agg(F.count_if(F.col("line_no") > 1).alias("records"))
-    faults = quarantined(records).groupBy("file_name").agg(
-        F.count("*").alias("bad_records"), F.min("line_no").alias("first_bad_line")
+    faults = (
+        records.where(~is_ok())
+        .groupBy("file_name")
+        .agg(F.count("*").alias("bad_records"), F.min("line_no").alias("first_bad_line"))
     )
     return sizes.join(faults, "file_name", "left").selectExpr(
         *sizes.columns,

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.joins import join_repeated, lookup
 from tallyhouse.operators.missing import nan_to_null
 
+NEGATIVE_COLUMNS = ("gma", "obs_date", "gma_group", "cost_clicks", "sales")
+
 # Per panel column: a cell's rows without a value, and whether no source of the column is in it.
 _GAPS = {
     "gma": ("IF(gma IS NULL, panel_rows, 0)", "false"),
@@ -32,8 +34,15 @@ def panel_gaps(cells: DataFrame) -> DataFrame:
     return cells.agg(F.array(*map(F.expr, rows)).alias("gaps")).select(F.inline("gaps"))
 
 
+def rows_per_day(panel: DataFrame) -> DataFrame:
+    """Per day of a merged panel: its rows, and how many of them have negative sales."""
+    return panel.groupBy("obs_date").agg(
+        F.count("*").alias("n_rows"), F.count_if(F.col("sales") < 0).alias("negative_rows")
+    )
+
+
 def daily_coverage(cells: DataFrame) -> DataFrame:
-    """Per day of the panel: its rows and reporting cities, beside the panel's date range."""
+    """Per day of `panel_cells`: its rows and reporting cities, beside the panel's date range."""
     days = cells.groupBy("obs_date").agg(
         F.sum("panel_rows").alias("n_rows"),
         F.count("gma").alias("cities"),
@@ -52,4 +61,4 @@ def negative_rows(spend: DataFrame, assignment: DataFrame, sales: DataFrame) ->
     """The panel's rows with sales below zero. Only those sales are merged."""
     returns = lookup(sales.where(F.col("sales") < 0), assignment, ["gma"])
     merged = join_repeated(returns, nan_to_null(spend), ["gma", "obs_date"], "left")
-    return merged.select("gma", "obs_date", "gma_group", "cost_clicks", "sales")
+    return merged.select(*NEGATIVE_COLUMNS)

@@ -1,7 +1,7 @@
 """The city-by-day panel of spend, arm and sales.
 
 City and day are not a key in either feed, so the merge pairs every sales row of a day with every
-spend row of it. Only `merge_panel` builds those pairs. The analyses use one cell of counts and sums
+spend row of it. Only the merge builds those pairs. The analyses use one cell of counts and sums
 per city and day, from which any sum over the pairs follows by multiplication: repeated rows cost
 nothing, and a city has at most one cell per calendar day however many rows it holds.
 """
@@ -18,7 +18,6 @@ PANEL_COLUMNS = ("gma", "obs_date", "gma_group", "ad_clicks", "cost_clicks", "sa
 _CELL_SUMMARY = (
     "count(is_sales) AS sales_rows",
     "count(sales) AS sales_n",
-    "count_if(sales < 0) AS negative_n",
     "sum(sales) AS sales_sum",
     "var_pop(sales) AS sales_variance",
     "min(sales) AS sales_min",
@@ -31,12 +30,43 @@ _CELL_SUMMARY = (
     "min(cost_clicks) AS cost_min",
     "max(cost_clicks) AS cost_max",
 )
-EXTREMES = ("sales_min", "sales_max", "cost_min", "cost_max")
 
 
 def merge_panel(spend: DataFrame, assignment: DataFrame, sales: DataFrame) -> DataFrame:
     """Join arms to sales by city and then to spend by city and day, keeping unmatched rows."""
-    return nan_to_null(merge_natural([spend, assignment, sales])).select(*PANEL_COLUMNS)
+    return traced_panel(spend, assignment, sales).select(*PANEL_COLUMNS)
+
+
+def traced_panel(spend: DataFrame, assignment: DataFrame, sales: DataFrame) -> DataFrame:
+    """`merge_panel`, with `has_spend`, `has_assignment` and `has_sales` to show a row's sources."""
+    sources = {"has_spend": spend, "has_assignment": assignment, "has_sales": sales}
+    merged = merge_natural([rows.withColumn(name, F.lit(True)) for name, rows in sources.items()])
+    return nan_to_null(merged).select(*PANEL_COLUMNS, *sources).fillna(False, list(sources))
+
+
+def rows_as_cells(traced: DataFrame) -> DataFrame:
+    """Each row of a `traced_panel` as a cell of its own, for when the panel is stored anyway.
+
+    Sums over these cells equal those over `panel_cells`, but a city-day may have several.
+    """
+    return traced.selectExpr(
+        "gma",
+        "obs_date",
+        "gma_group",
+        "has_assignment",
+        "bigint(has_sales) AS sales_rows",
+        "bigint(sales IS NOT NULL) AS sales_n",
+        "sales AS sales_sum",
+        "0D AS sales_variance",
+        "bigint(has_spend) AS spend_rows",
+        "bigint(ad_clicks IS NOT NULL) AS clicks_n",
+        "bigint(cost_clicks IS NOT NULL) AS cost_n",
+        "cost_clicks AS cost_sum",
+        "0D AS cost_variance",
+        "1L AS sales_copies",
+        "1L AS spend_copies",
+        "1L AS panel_rows",
+    )
 
 
 def city_days(spend: DataFrame, sales: DataFrame) -> DataFrame:

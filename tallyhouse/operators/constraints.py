@@ -39,7 +39,7 @@ def require_constraints(
     df: DataFrame, name: str, key: Sequence[str], not_null: Sequence[str] = ()
 ) -> None:
     """Raise `ConstraintError` if the table breaks a rule. Only the ruled columns are read."""
-    found = check_constraints(df.select(*key, *not_null), key, not_null).first()
+    found = check_constraints(df, key, not_null).drop("conflicting_keys").first()
     if not found.passed:
         raise ConstraintError(
             f"{name} has {found.repeated_keys} repeated value(s) of {', '.join(key)} and "

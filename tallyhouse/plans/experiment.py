@@ -41,47 +41,40 @@ def roas_study_run(
     stored as a table. Returns one row with the state of the panel and the return on ad spend with
     its interval at the confidence `level`.
     """
-    spend, assignment, sales = read_all(
-        spark, data_dir, AD_SPEND, ASSIGNMENT, SALES, input_format=input_format
-    )
+    sources = read_all(spark, data_dir, AD_SPEND, ASSIGNMENT, SALES, input_format=input_format)
     results = ResultFolder(output_folder(spark, output_dir))
-
-    def analyse() -> dict:
-        cells = materialize(panel.panel_cells(spend, assignment, sales).drop(*panel.EXTREMES))
-        state, estimate, _ = run_together(
-            spark,
-            lambda: _audit(cells, results),
-            lambda: _estimate(cells, cutoff, level, results),
-            lambda: _test_seasonality(cells, month, results),
-        )
-        return state | estimate
-
-    summary, _ = run_together(
-        spark, analyse, lambda: _store_panel(panel.merge_panel(spend, assignment, sales), results)
+    # The merge is the study's only large shuffle; every later step reduces the stored panel.
+    merged = results.store("panel", panel.traced_panel(*sources))
+    cells = panel.rows_as_cells(merged)
+    state, estimate, *_ = run_together(
+        spark,
+        lambda: _audit(merged, results),
+        lambda: _estimate(cells, cutoff, level, results),
+        lambda: _test_seasonality(cells, month, results),
+        lambda: _store_charts(merged, results),
     )
-    return results.store("summary", small_frame(spark, [summary], _SUMMARY_COLUMNS))
+    return results.store("summary", small_frame(spark, [state | estimate], _SUMMARY_COLUMNS))
 
 
-def _store_panel(merged: DataFrame, results: ResultFolder) -> None:
-    stored = results.store("panel", merged)
-    grid, correlation = scatter.of_panel(stored)
-    results.store("spend_sales_grid", grid)
-    results.store("spend_sales_correlation", correlation)
-    results.store("negative_sales", stored.where("sales < 0"))
-
-
-def _audit(cells: DataFrame, results: ResultFolder) -> dict:
-    gaps = results.store("missing_cells", audit.panel_gaps(cells))
-    results.store("date_coverage", audit.daily_coverage(cells))
+def _audit(merged: DataFrame, results: ResultFolder) -> dict:
+    gaps = results.store("missing_cells", audit.panel_gaps(panel.rows_as_cells(merged)))
+    days = results.store("rows_per_day", audit.rows_per_day(merged))
     total = gaps.where("column_name = 'total'").first()
-    extent = cells.selectExpr(
+    extent = days.selectExpr(
         "min(obs_date) AS first_date",
         "max(obs_date) AS last_date",
-        "sum(negative_n * sales_copies) AS negative_rows",
+        "sum(negative_rows) AS negative_rows",
     ).first()
     return {"panel_rows": total.panel_rows, "missing_cells": total.missing, **extent.asDict()}
 
 
+def _store_charts(merged: DataFrame, results: ResultFolder) -> None:
+    grid, correlation = scatter.of_panel(merged)
+    results.store("spend_sales_grid", grid)
+    results.store("spend_sales_correlation", correlation)
+    results.store("negative_sales", merged.where("sales < 0").select(*audit.NEGATIVE_COLUMNS))
+
+
 def _test_seasonality(cells: DataFrame, month: int, results: ResultFolder) -> None:
     spark = cells.sparkSession
     days = materialize(seasonality.arm_days(cells))

@@ -32,11 +32,13 @@ def frame(spark: SparkSession, schema: str | Table, rows: Iterable[Sequence | di
 
 
 def deliver(data_dir: Path, table: Table, rows: pa.Table | Iterable[Sequence | dict]) -> None:
-    """Add one Parquet file to a table of the data folder."""
+    """Add one Parquet file to a table of the data folder. No reader sees it half written."""
     folder = Path(table.path(str(data_dir)))
     folder.mkdir(parents=True, exist_ok=True)
     contents = rows if isinstance(rows, pa.Table) else arrow_table(table.schema, rows)
-    pq.write_table(contents, folder / f"delivery-{len(list(folder.iterdir())):04}.parquet")
+    name = f"delivery-{len(list(folder.iterdir())):04}.parquet"
+    pq.write_table(contents, folder / f".{name}")
+    (folder / f".{name}").rename(folder / name)
 
 
 def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:

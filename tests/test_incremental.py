@@ -1,6 +1,8 @@
 """Streams and merges give the same result however their input is cut up and wherever they stop."""
 
 import itertools
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 from pathlib import Path
 
@@ -14,7 +16,9 @@ from tallyhouse.operators.totals import sums
 from tallyhouse.sources import tables, versioned
 from tallyhouse.sources.tables import JOB_UPDATES, JOBS
 from tallyhouse.sources.versioned import KeyedTable
+from tallyhouse.streaming.bids import stream_top_bids
 from tallyhouse.streaming.scoring import stream_score_holdout
+from tallyhouse.streaming.stores import LiveTables
 from tests.awkward import FILES_PER_TABLE
 from tests.support import assert_matches_sql, assert_rows, deliver, frame
 
@@ -72,6 +76,29 @@ def test_deliveries_stops_and_restarts(spark, awkward_dir, tmp_path, monkeypatch
     assert_matches_sql(job(spark, *folders), catalog.equivalent_sql(job), awkward_dir)
 
 
+def test_a_running_stream_takes_up_new_files_and_can_be_read(spark, tmp_path):
+    live = LiveTables(spark, str(tmp_path / "out"))
+    deliver(tmp_path, tables.BIDS, [("j", "outbid", 100)])
+
+    def leaders_after(batch: int) -> list:
+        deadline = time.monotonic() + 120
+        while live.top_bids().last_batch() != batch:
+            assert not job.done() and time.monotonic() < deadline
+            time.sleep(0.1)
+        return live.top_bids().read().collect()
+
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(stream_top_bids, spark, str(tmp_path), live.output_dir, "1 second")
+        try:
+            assert leaders_after(0) == [("j", "outbid", 100, 1)]
+            deliver(tmp_path, tables.BIDS, [("j", "leader", 200)])
+            assert leaders_after(1) == [("j", "leader", 200, 1)]
+            spark.streams.active[0].processAllAvailable()
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+
+
 def test_a_restarted_scorer_keeps_its_model_and_scores_each_row_once(spark, awkward_dir, tmp_path):
     folders = str(tmp_path / "in"), str(tmp_path / "out")
     copy_pieces(awkward_dir, tmp_path / "in", [tables.TRAINING])

@@ -16,7 +16,8 @@ from tallyhouse import catalog, cli
 from tallyhouse.deliveries import queries as deliveries
 from tallyhouse.errors import ConstraintError, InputError, TallyhouseError
 from tallyhouse.experiment import DEFAULT_CUTOFF
-from tallyhouse.experiment.queries import calendar_features, roas_estimate
+from tallyhouse.experiment.panel import PANEL_COLUMNS
+from tallyhouse.experiment.queries import calendar_features, experiment_panel, roas_estimate
 from tallyhouse.marketplace.queries import job_facts
 from tallyhouse.operators.missing import blank_to_null
 from tallyhouse.parallel import run_together
@@ -105,9 +106,10 @@ class TestReportRun:
 def test_advertising_study_from_tables_and_again_from_csv(spark, data_dir, csv_dir, tmp_path):
     summary = roas_study_run(spark, data_dir, str(tmp_path)).collect()
     assert_rows(roas_study_run(spark, csv_dir, str(tmp_path), input_format="csv"), summary)
-    assert_stored_as(spark, tmp_path / "panel", "experiment_panel", data_dir)
+    merged = spark.read.parquet(str(tmp_path / "panel")).select(*PANEL_COLUMNS)
+    assert_matches_sql(merged, catalog.equivalent_sql(experiment_panel), data_dir)
     assert_stored_as(spark, tmp_path / "missing_cells", "panel_missing_cells", data_dir)
-    for chart in ("spend_sales_grid", "spend_sales_correlation"):
+    for chart in ("spend_sales_grid", "spend_sales_correlation", "negative_sales"):
         assert_stored_as(spark, tmp_path / chart, chart, data_dir)
     sizes = {path.name: pq.read_table(path).num_rows for path in tmp_path.iterdir()}
     assert sizes["negative_sales"] == summary[0].negative_rows
