@@ -1,23 +1,32 @@
 """One local Spark session for all tests, and the folders of test tables."""
 
 import os
-import re
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from tallyhouse.operators import quantiles, skew
 from tests.awkward import write_awkward_tables, write_empty_tables
+from tests.support import treated_as_large
+
+# These shorten planning and compiling, and change no plan.
+_QUICK_ON_SMALL_TABLES = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "10",
+}
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    recommended = (Path(__file__).parents[1] / "conf" / "local.conf").read_text()
-    settings = dict(re.findall(r"^(spark\S+)\s+(.+)$", recommended, re.M)) | {
+    settings = _QUICK_ON_SMALL_TABLES | {
+        "spark.master": "local[*]",
+        "spark.driver.memory": "4g",
+        "spark.sql.shuffle.partitions": "8",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
-        "spark.sql.ui.retainedExecutions": "10",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
@@ -52,16 +61,6 @@ def any_dir(request) -> str:
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Make small tables take the paths of large ones: many partitions, hot keys, no broadcasts."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    monkeypatch.setattr(skew, "MIN_ROWS_PER_SLICE", 5)
-    monkeypatch.setattr(quantiles, "MAX_SORTED_ROWS", 5)
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+def as_if_large(spark):
+    with treated_as_large(spark):
+        yield

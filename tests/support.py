@@ -2,8 +2,8 @@
 
 import csv
 import io
-from collections.abc import Iterable, Sequence
-from contextlib import redirect_stdout
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyhouse.operators import quantiles, skew
 from tallyhouse.sources.tables import Table
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
@@ -94,6 +95,25 @@ def plan_of(df: DataFrame, mode: str = "simple") -> str:
     return text.getvalue()
 
 
+@contextmanager
+def treated_as_large(spark: SparkSession) -> Iterator[None]:
+    """Make small tables take the paths of large ones: many partitions, hot keys, no broadcasts."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(skew, "MIN_ROWS_PER_SLICE", 5)
+            patch.setattr(quantiles, "MAX_SORTED_ROWS", 5)
+            yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
 def _sort_key(row: tuple) -> tuple:
     """Exact values first, so that the last digits of a float cannot reorder rows."""
     floats = [f"{value + 0.0:.6e}" for value in row if isinstance(value, float)]

@@ -1,36 +1,67 @@
-"""Every job that SQL can state gives the rows of its SQL."""
+"""Every job that SQL can state gives the rows of its SQL.
+
+One small job leaves most cores idle, so each class starts the comparisons of all its selected tests
+at once, and a test only waits for the outcome of its own.
+"""
 
 import re
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrame
 
 from tallyhouse import catalog
 from tallyhouse.errors import SingularFitError
-from tests.support import assert_matches_sql, plan_of
+from tests.support import assert_matches_sql, plan_of, treated_as_large
 
 JOBS_WITH_SQL = {name: job for name, job in catalog.jobs().items() if catalog.equivalent_sql(job)}
 NEED_A_FIT = {"roas_city_residuals"}
 
-each_job = pytest.mark.parametrize("job", JOBS_WITH_SQL.values(), ids=JOBS_WITH_SQL)
+pytestmark = pytest.mark.parametrize("name", JOBS_WITH_SQL)
+
+
+def compare_selected(request, spark, data_dir: str) -> dict[str, Future]:
+    def compare(name: str) -> DataFrame:
+        result = JOBS_WITH_SQL[name](spark, data_dir)
+        assert_matches_sql(result, catalog.equivalent_sql(JOBS_WITH_SQL[name]), data_dir)
+        return result
+
+    tests = [test for test in request.session.items if test.cls is request.cls]
+    names = [test.callspec.params["name"] for test in tests]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(compare, name) for name in names}
+
+
+class TestSampleTables:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def comparisons(cls, request, spark, data_dir):
+        return compare_selected(request, spark, data_dir)
+
+    def test_rows(self, comparisons, name):
+        comparisons[name].result()
 
 
-@each_job
-def test_on_sample_tables(spark, data_dir, job):
-    assert_matches_sql(job(spark, data_dir), catalog.equivalent_sql(job), data_dir)
+class TestSkewedAndDirtyTables:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def comparisons(cls, request, spark, awkward_dir):
+        with treated_as_large(spark):
+            return compare_selected(request, spark, awkward_dir)
 
+    def test_rows_and_plan(self, comparisons, name):
+        plan = plan_of(comparisons[name].result())
+        assert not re.search("Cartesian|NestedLoop|Python|Pandas", plan)
 
-@each_job
-@pytest.mark.usefixtures("as_if_large")
-def test_on_skewed_and_dirty_tables(spark, awkward_dir, job):
-    result = job(spark, awkward_dir)
-    assert not re.search("Cartesian|NestedLoop|Python|Pandas", plan_of(result))
-    assert_matches_sql(result, catalog.equivalent_sql(job), awkward_dir)
 
+class TestEmptyTables:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def comparisons(cls, request, spark, empty_dir):
+        return compare_selected(request, spark, empty_dir)
 
-@each_job
-def test_on_empty_tables(spark, empty_dir, job):
-    if job.__name__ in NEED_A_FIT:
-        with pytest.raises(SingularFitError):
-            job(spark, empty_dir)
-    else:
-        assert_matches_sql(job(spark, empty_dir), catalog.equivalent_sql(job), empty_dir)
+    def test_rows(self, comparisons, name):
+        if name in NEED_A_FIT:
+            assert isinstance(comparisons[name].exception(), SingularFitError)
+        else:
+            comparisons[name].result()
