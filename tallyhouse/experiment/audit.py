@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import join_repeated, lookup
 from tallyhouse.operators.missing import nan_to_null
+from tallyhouse.sources.workspace import measured
 
 NEGATIVE_COLUMNS = ("gma", "obs_date", "gma_group", "cost_clicks", "sales")
 
@@ -59,6 +60,6 @@ def daily_coverage(cells: DataFrame) -> DataFrame:
 
 def negative_rows(spend: DataFrame, assignment: DataFrame, sales: DataFrame) -> DataFrame:
     """The panel's rows with sales below zero. Only those sales are merged."""
-    returns = lookup(sales.where(F.col("sales") < 0), assignment, ["gma"])
+    returns = measured(lookup(sales.where(F.col("sales") < 0), assignment, ["gma"]))
     merged = join_repeated(returns, nan_to_null(spend), ["gma", "obs_date"], "left")
     return merged.select(*NEGATIVE_COLUMNS)

@@ -32,7 +32,7 @@ def as_versions(rows: DataFrame) -> DataFrame:
 
 def latest_versions(versions: DataFrame) -> DataFrame:
     """Each job's version with the last `changed_at`, ties going to the highest `update_id`."""
-    fields = [name for name in JOBS.columns if name != "job_id"]
+    fields = [name for name in versions.drop("job_id").columns if name in JOBS.columns]
     newest = F.max(F.struct("changed_at", "update_id", *fields)).alias("newest")
     latest = versions.groupBy("job_id").agg(newest, F.bool_or("in_extract").alias("in_extract"))
     return latest.select("job_id", "newest.*", "in_extract")
@@ -79,7 +79,7 @@ def refresh_monthly_report(jobs: DataFrame, updates: DataFrame, path: str) -> Da
     if not is_complete(spark, path):
         replace_table(_side_by_side(before, before), path, "month_start")
 
-    changed = materialize(latest_versions(as_versions(updates)))
+    changed = materialize(latest_versions(as_versions(updates).drop("user_id", "area")))
     superseded = jobs.join(changed, "job_id", "left_semi")
     after = restate(before, activity_counts(changed), activity_counts(superseded), ["month"])
     current = _side_by_side(before, after)

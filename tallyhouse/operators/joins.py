@@ -7,7 +7,6 @@ All other keys join as usual, so the result is that of the plain join.
 """
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +15,8 @@ from tallyhouse.operators.skew import HotKeys, hot_keys, hot_pairs
 from tallyhouse.sizing import is_broadcastable, is_hashable_per_task, reads_little
 from tallyhouse.sources.workspace import materialize
 
+MAX_BROADCAST_ROWS = 1_000_000
+
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on equally named columns, with null matching null. Each key column appears once."""
@@ -69,12 +70,13 @@ def join_repeated(left: DataFrame, right: DataFrame, keys: Sequence[str], how: s
     """Inner, left or full join where either side may repeat a key. Null matches null."""
     if how not in ("inner", "left", "full"):
         raise ValueError(f"how must be inner, left or full, not {how!r}")
+    keep_left, keep_right = how != "inner", how == "full"
     if reads_little(left) and reads_little(right):
         joined = join_null_safe(left, right, keys, how)
-    elif is_broadcastable(right):
-        joined = _join_in_place(left, right, keys, how)
-    elif is_broadcastable(left) and how != "left":
-        joined = _join_in_place(right, left, keys, how)
+    elif _is_few(right):
+        joined = _join_in_place(left, right, keys, keep_left, keep_right)
+    elif _is_few(left):
+        joined = _join_in_place(right, left, keys, keep_right, keep_left)
     else:
         joined = _join_in_slices(left, right, keys, how)
     return joined.select(*left.columns, *right.drop(*keys).columns)
@@ -82,22 +84,33 @@ def join_repeated(left: DataFrame, right: DataFrame, keys: Sequence[str], how: s
 
 def merge_natural(frames: Sequence[DataFrame], how: str = "full") -> DataFrame:
     """Join tables from the last to the first, each time on all the column names both share."""
-
-    def merge(merged: DataFrame, frame: DataFrame) -> DataFrame:
+    *waiting, merged = frames
+    while waiting:
+        frame = waiting.pop()
         shared = [name for name in frame.columns if name in merged.columns]
         if not shared:
             raise ValueError(f"{frame.columns} and {merged.columns} share no column to merge on")
-        return join_repeated(frame, merged, shared, how)
+        merged = join_repeated(frame, merged, shared, how)
+        if waiting and not is_broadcastable(frame):
+            # The next join reads these rows more than once, which must not repeat their shuffle.
+            merged = materialize(merged)
+    return merged
 
-    return reduce(merge, reversed(frames))
 
+def _is_few(side: DataFrame) -> bool:
+    """Whether a side may be broadcast. Repeated rows compress too well to go by bytes alone."""
+    return is_broadcastable(side) and side.count() <= MAX_BROADCAST_ROWS
 
-def _join_in_place(large: DataFrame, small: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Join without shuffling the large side, which Spark by itself cannot do for a full join."""
-    if how != "full":
-        return join_null_safe(large, small, keys, how)
-    unmatched = materialize(_without_partner(small, large, keys))
-    joined = join_null_safe(large, small, keys, "left")
+
+def _join_in_place(
+    large: DataFrame, small: DataFrame, keys: Sequence[str], keep_large: bool, keep_small: bool
+) -> DataFrame:
+    """Join without shuffling the large side, which Spark cannot do while keeping the small one."""
+    joined = join_null_safe(large, small, keys, "left" if keep_large else "inner")
+    if not keep_small:
+        return joined
+    partners = join_null_safe(large, small, keys, "left_semi")
+    unmatched = materialize(_without_partner(small, partners, keys))
     return joined.unionByName(unmatched, allowMissingColumns=True)
 
 

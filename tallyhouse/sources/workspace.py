@@ -12,7 +12,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.errors import TallyhouseError
-from tallyhouse.sizing import is_broadcastable
+from tallyhouse.sizing import is_broadcastable, reads_little
 from tallyhouse.sources.folders import remove_own
 
 SHARED_DIR_SETTING = "spark.checkpoint.dir"
@@ -50,12 +50,12 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def measured(df: DataFrame) -> DataFrame:
-    """Store a summary that is about to be joined, unless Spark knows already that it is small.
+    """Store rows that are about to be joined, unless Spark knows already that they are few.
 
-    Spark takes an aggregate to be as large as its input. Once stored, it is broadcast if its true
-    size allows, which spares the other side its shuffle.
+    Spark takes an aggregate or a filter to be as large as its input. Once stored, the rows are
+    broadcast if their true size allows, which spares the other side its shuffle.
     """
-    return df if is_broadcastable(df) else materialize(df)
+    return df if reads_little(df) or is_broadcastable(df) else materialize(df)
 
 
 def checkpoint(df: DataFrame) -> DataFrame:

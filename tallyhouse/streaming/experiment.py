@@ -24,6 +24,7 @@ def stream_experiment_monitor(
 
     A join of two streams would have to keep every row for a partner that may still come. The
     totals over a city-day's pairs follow from each side's count and sums, so only those are kept.
+    The arms must not change during the experiment.
     """
     live = LiveTables(spark, output_folder(spark, output_dir))
     state, arms = live.state("experiment_monitor"), in_experiment(ASSIGNMENT.read(spark, data_dir))

@@ -24,7 +24,7 @@ def stream_new_vs_repeat(
     """Keep first-time and returning customers per channel and month current as jobs arrive.
 
     Each customer's booking months are stored, so an earlier booking that comes late turns their
-    former first month into a repeat.
+    former first month into a repeat. A customer's channel must not change once they have booked.
     """
     live = LiveTables(spark, output_folder(spark, output_dir))
     state, categories = live.state("new_vs_repeat"), CATEGORIES.read(spark, data_dir)
