@@ -7,19 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.deliveries import inference, records
+from tallyhouse.deliveries.lines import delivered_lines
 from tallyhouse.functions.dates import month_name, weekday_name
 from tallyhouse.functions.parsing import csv_fields, field_text, parse_date
 from tallyhouse.operators import constraints
 from tallyhouse.operators.missing import blank_to_null, nan_to_null
 from tallyhouse.parallel import run_for_each, run_together
 from tallyhouse.sources.csv_files import read_csv_typed, write_csv
+from tallyhouse.sources.folders import require_apart
 from tallyhouse.sources.results import replace_table, small_frame
 from tallyhouse.sources.tables import (
     AD_SPEND,
     ASSIGNMENT,
     BIDS,
     CATEGORIES,
-    CSV_LINES,
     HOLDOUT,
     JOB_UPDATES,
     JOBS,
@@ -39,7 +40,7 @@ def marketplace_load(
     The output folder is a data folder that the marketplace reports can read. The result has one
     row per file, with its first bad line if it has one.
     """
-    lines, folder = CSV_LINES.read(spark, data_dir), output_folder(spark, output_dir)
+    lines, folder = delivered_lines(spark, data_dir), output_folder(spark, output_dir)
 
     def load(table: Table) -> DataFrame:
         judged = records.mark_repeats(records.parse_records(lines, table).drop("line_text"), table)
@@ -56,7 +57,7 @@ def jobs_csv_quarantine(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load the good records of delivered job files, and set each bad one aside with its reason."""
-    lines, folder = CSV_LINES.read(spark, data_dir), output_folder(spark, output_dir)
+    lines, folder = delivered_lines(spark, data_dir), output_folder(spark, output_dir)
     judged = records.mark_repeats(records.parse_records(lines, JOBS), JOBS)
     run_together(
         spark,
@@ -71,7 +72,7 @@ def csv_infer_schema(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the feeds that have no declared schema under inferred names and types; list those."""
-    lines, folder = CSV_LINES.read(spark, data_dir), output_folder(spark, output_dir)
+    lines, folder = delivered_lines(spark, data_dir), output_folder(spark, output_dir)
     headers = inference.read_headers(lines, UNDECLARED_FEEDS)
     split = inference.whole_records(lines, headers)
     columns = inference.infer_columns(split, headers)
@@ -90,7 +91,7 @@ def csv_infer_schema(
 
 def parse_sales_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each delivered sales record its date, month and weekday, or nulls if it has none."""
-    lines = CSV_LINES.read(spark, data_dir)
+    lines = delivered_lines(spark, data_dir)
     text = field_text(F.get("fields", list(SALES.columns).index("obs_date")))
     is_whole = F.array_size("fields") == len(SALES.columns)
     return (
@@ -110,6 +111,7 @@ def parse_sales_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the holdout table as CSV, and return what a reader of those files gets back."""
     path = HOLDOUT.path(output_folder(spark, output_dir), "csv")
+    require_apart(spark, HOLDOUT.path(data_dir, "csv"), path)
     write_csv(blank_to_null(nan_to_null(HOLDOUT.read(spark, data_dir))), path)
     return read_csv_typed(spark, path, HOLDOUT.schema)
 

@@ -5,7 +5,7 @@ looked at again, in finer bins and at last value by value. Every pass is a group
 and runs of equal values may be of any size. Two passes are usual, and five the most.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from functools import reduce
 from operator import or_
 
@@ -23,10 +23,6 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 # A bin with more rows than this, unless they are all equal, is divided before a task sorts it.
 MAX_SORTED_ROWS = 1_000_000
 
-# The first bins are 0.4% wide at any magnitude. No double's logarithm is as low as -746.
-_FIRST_BIN = "IF(_value = 0, 0, bigint(signum(_value) * (ln(abs(_value)) + 746) * 256))"
-_FINER_BIN = "bigint(try_divide(_value - _low, _high - _low) * 65536)"
-
 
 def exact_quantiles(
     df: DataFrame, group: Sequence[str], value: str, quantiles: Mapping[str, float]
@@ -60,25 +56,29 @@ def _in_one_bin(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", "0L AS _before", "CAST(NULL AS bigint) AS n_values")
 
 
-def _narrow(rows: DataFrame, group: Sequence[str], positions: Iterable[Column]) -> DataFrame:
+def _narrow(rows: DataFrame, group: Sequence[str], positions: Collection[Column]) -> DataFrame:
     """The rows of the bins that hold a position, once those bins are small enough to sort."""
-    located = rows.withColumn("_first_bin", F.expr(_FIRST_BIN))
-    near, next_bin = _in_one_bin(rows), _FIRST_BIN
+    located = rows.withColumn("_first_bin", _first_bin("_value"))
+    near, next_bin = _in_one_bin(rows), _first_bin("_value")
     while True:
-        bins = materialize(_wanted_bins(near, group, F.expr(next_bin), positions))
-        keyed = bins.withColumn("_value", F.col("_low")).selectExpr(
-            "* EXCEPT (_value)", f"{_FIRST_BIN} AS _first_bin"
-        )
-        near = join_repeated(located, keyed, [*group, "_first_bin"], "inner").where(
-            "_value BETWEEN _low AND _high"
-        )
+        bins = materialize(_wanted_bins(near, group, next_bin, positions))
+        keyed = bins.withColumn("_first_bin", _first_bin("_low"))
+        near = join_repeated(located, keyed, [*group, "_first_bin"], "inner")
+        near = near.where("_value BETWEEN _low AND _high")
         if bins.where(f"_rows > {MAX_SORTED_ROWS} AND _low < _high").isEmpty():
             return near
-        next_bin = _FINER_BIN
+        next_bin = F.expr("bigint(try_divide(_value - _low, _high - _low) * 65536)")
+
+
+def _first_bin(value: str) -> Column:
+    """Bins that rise with the value and are 0.4% wide at any magnitude."""
+    # The logarithms of all finite doubles lie between -746 and 710.
+    magnitude = F.least(F.log(F.abs(value)), F.lit(710)) + 746
+    return (F.signum(value) * magnitude * 256).cast("bigint")
 
 
 def _wanted_bins(
-    rows: DataFrame, group: Sequence[str], next_bin: Column, positions: Iterable[Column]
+    rows: DataFrame, group: Sequence[str], next_bin: Column, positions: Collection[Column]
 ) -> DataFrame:
     """Divide the rows' bins by `next_bin`, which rises with the value, and keep those wanted.
 

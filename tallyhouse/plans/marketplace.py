@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.marketplace.reports import STANDING_REPORTS, Report
 from tallyhouse.operators.constraints import require_constraints
 from tallyhouse.parallel import run_for_each
+from tallyhouse.sources.folders import require_apart
 from tallyhouse.sources.results import replace_table, small_frame
 from tallyhouse.sources.tables import BIDS, CATEGORIES, JOBS, Table, read_all
 from tallyhouse.sources.workspace import materialize, output_folder
@@ -27,6 +28,7 @@ def marketplace_report_run(
     """
     folder = output_folder(spark, output_dir)
     working = f"{folder}/working_tables"
+    require_apart(spark, data_dir, working)
     checked = run_for_each(spark, partial(_read_checked, spark, data_dir, input_format), _INPUTS)
 
     def reload(table: Table) -> None:

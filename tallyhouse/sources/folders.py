@@ -33,6 +33,16 @@ def require_replaceable(spark: SparkSession, path: str) -> None:
         raise TallyhouseError(f"{path} holds files that are not Spark output; choose another path")
 
 
+def require_apart(spark: SparkSession, source: str, target: str) -> None:
+    """Refuse to write a copy over its own source, which would be gone before it was read."""
+    qualified = {
+        file_system.makeQualified(location).toString()
+        for file_system, location in (_hadoop_path(spark, path) for path in (source, target))
+    }
+    if len(qualified) == 1:
+        raise TallyhouseError(f"{target} holds the input; choose another output folder")
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Remove a folder that the caller itself named and made in this run. Never pass another."""
     file_system, location = _hadoop_path(spark, path)
@@ -41,7 +51,7 @@ def remove_own(spark: SparkSession, path: str) -> None:
 
 def _hadoop_path(spark: SparkSession, path: str):
     """The Hadoop file system and path objects behind a location; PySpark has no API for them."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 

@@ -179,6 +179,7 @@ class TestQuantiles:
             "ever closer to one": 1 + 2.0 ** -(steps % 53) + steps * 2.0**-52,
             "all magnitudes": (-1.0) ** steps * 10.0 ** (steps * 0.6 - 320),
             "around zero": np.resize([-5e-324, -0.0, 0.0, 5e-324], len(steps)),
+            "infinite ends": np.array([-np.inf, *steps[1:-1], np.inf]),
         }
         rows = [(name, value) for name, values in samples.items() for value in values.tolist()]
         found = quantiles.exact_quantiles(

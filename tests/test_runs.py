@@ -7,6 +7,7 @@ import struct
 from datetime import timedelta
 from math import isfinite
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
@@ -27,7 +28,7 @@ from tallyhouse.plans.outcome import outcome_study_run
 from tallyhouse.sources import tables
 from tallyhouse.sources.csv_files import write_csv
 from tallyhouse.sources.results import replace_table
-from tallyhouse.sources.workspace import materialize, temporary_tables
+from tallyhouse.sources.workspace import materialize, shared_dir, temporary_tables
 from tests.support import assert_matches_sql, assert_rows, deliver, exported
 
 # The headers under which each table's senders deliver it.
@@ -245,6 +246,25 @@ def test_other_peoples_files_are_not_overwritten(spark, tmp_path, write):
     assert notes.read_text() == "keep me"
 
 
+def test_an_input_is_not_overwritten_by_its_own_copy(spark, awkward_dir, tmp_path):
+    rows = deliveries.csv_round_trip(spark, awkward_dir, str(tmp_path)).count()
+    with pytest.raises(TallyhouseError, match="holds the input"):
+        deliveries.csv_round_trip(spark, str(tmp_path), f"file:{tmp_path}/")
+    assert tables.HOLDOUT.read(spark, str(tmp_path)).count() == rows
+    with pytest.raises(TallyhouseError, match="holds the input"):
+        marketplace_report_run(spark, f"{tmp_path}/working_tables/", str(tmp_path))
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    settings = {}
+    session = SimpleNamespace(conf=settings, sparkContext=cluster)
+    with pytest.raises(TallyhouseError, match="spark.checkpoint.dir"):
+        shared_dir(session)
+    settings["spark.checkpoint.dir"] = "hdfs:///shared"
+    assert shared_dir(session) == "hdfs:///shared"
+
+
 class TestInputs:
     @pytest.mark.parametrize("name", ["bid_histogram", "pre_post_means", "outcome_breakdown"])
     def test_a_job_finds_csv_files_by_itself(self, spark, data_dir, csv_dir, name):
