@@ -43,7 +43,7 @@ def roas_study_run(
     """
     sources = read_all(spark, data_dir, AD_SPEND, ASSIGNMENT, SALES, input_format=input_format)
     results = ResultFolder(output_folder(spark, output_dir))
-    # The merge is the study's only large shuffle; every later step reduces the stored panel.
+    # The feeds are joined once; every later step only reduces the stored panel.
     merged = results.store("panel", panel.traced_panel(*sources))
     cells = panel.rows_as_cells(merged)
     state, estimate, *_ = run_together(

@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_start
+from tallyhouse.functions.flags import flag
 from tallyhouse.functions.numbers import percent
 from tallyhouse.marketplace.activity import conversion_counts
 from tallyhouse.marketplace.changes import as_versions, latest_versions, stored_jobs
 from tallyhouse.marketplace.customers import booking_months, count_new_and_repeat
 from tallyhouse.operators.missing import having
+from tallyhouse.operators.totals import sums
 from tallyhouse.sources.tables import CATEGORIES, JOB_UPDATES, JOBS
 from tallyhouse.sources.versioned import INITIAL_BATCH, KeyedTable
 from tallyhouse.sources.workspace import output_folder
@@ -38,7 +40,7 @@ def stream_new_vs_repeat(
     )
     running = RunningReport(
         table=KeyedTable(spark, f"{state}/booking_months", months.schema.toDDL(), ["user_id"]),
-        combine=lambda rows: rows.distinct(),
+        combine=_distinct,
         report=live.new_vs_repeat(),
         group=["channel", "month_start"],
         tally=tally,
@@ -75,31 +77,38 @@ def stream_daily_job_changes(
 ) -> DataFrame:
     """Count job changes on the day they happened, once each, and show how many came late.
 
-    A redelivery may come at any distance, so the stream's state keeps the id of every update.
+    A redelivery may come at any distance, so every update is remembered. That is done in a table,
+    because a stream's `dropDuplicates` would first send all copies of an update to one task.
     """
     live = LiveTables(spark, output_folder(spark, output_dir))
-    report = live.daily_job_changes()
+    state, report = live.state("daily_job_changes"), live.daily_job_changes()
+    delay = (F.col("arrived_at") - F.col("changed_at")).cast("decimal(20,6)")
     updates = JOB_UPDATES.stream(spark, data_dir).select(
         "update_id",
-        "booked_date",
         F.to_date("changed_at").alias("change_date"),
-        (F.col("arrived_at") - F.col("changed_at")).cast("decimal(20,6)").alias("delay"),
+        F.lit(1).alias("updates"),
+        flag(F.isnotnull("booked_date")).alias("booked_updates"),
+        flag(delay > LATE_AFTER_SECONDS).alias("late_updates"),
+        F.floor(delay).cast("bigint").alias("max_delay_seconds"),
     )
-    days = (
-        updates.dropDuplicates(["update_id"])
-        .groupBy("change_date")
-        .agg(
-            F.count("*").alias("updates"),
-            F.count("booked_date").alias("booked_updates"),
-            F.count_if(F.col("delay") > LATE_AFTER_SECONDS).alias("late_updates"),
-            F.floor(F.max("delay")).cast("bigint").alias("max_delay_seconds"),
-        )
-        .writeStream.outputMode("complete")
-    )
-    run(days.foreachBatch(report.write), live.state("daily_job_changes"), every)
+    seen = KeyedTable(spark, f"{state}/seen_updates", updates.schema.toDDL(), ["update_id"])
+
+    def count_first_deliveries(rows: DataFrame, batch: int) -> None:
+        with seen.merging(rows, batch, _distinct) as (before, after):
+            added = after.join(before, "update_id", "left_anti").drop("update_id")
+            days = report.read(before=batch).unionByName(added).groupBy("change_date")
+            counts = sums("updates", "booked_updates", "late_updates")
+            longest = F.max("max_delay_seconds").alias("max_delay_seconds")
+            report.write(days.agg(*counts, longest), batch)
+
+    run(updates.writeStream.foreachBatch(count_first_deliveries), state, every)
     return report.read()
 
 
+def _distinct(rows: DataFrame) -> DataFrame:
+    return rows.distinct()
+
+
 def _cohort_counts(jobs: DataFrame) -> DataFrame:
     return conversion_counts(jobs).withColumnRenamed("month", "month_start")
 
