@@ -19,7 +19,7 @@ def with_area(bids: DataFrame, jobs: DataFrame) -> DataFrame:
 def price_quartiles(bids: DataFrame, jobs: DataFrame) -> DataFrame:
     """Extremes and exact quartiles of the price in cents, per area and bid type."""
     offers = having(bids, "rev_cents").select("job_id", "bid_type", "rev_cents")
-    priced = materialize(with_area(offers, jobs).drop("job_id"))
+    priced = measured(with_area(offers, jobs).drop("job_id"))
     shares = {"min": 0, **QUARTILES, "max": 1}
     return exact_quantiles(priced, ["area", "bid_type"], "rev_cents", shares).select(
         "area",

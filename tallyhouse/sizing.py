@@ -5,7 +5,8 @@ The estimates are those of `explain("cost")`. They come from file sizes and cost
 
 from pyspark.sql import DataFrame
 
-_SMALL_INPUT_BYTES = 10 * 2**20
+# About half a million narrow rows of Parquet, which one task sorts in a second or two.
+_SMALL_INPUT_BYTES = 4 * 2**20
 
 
 def shuffle_partitions(df: DataFrame) -> int:
