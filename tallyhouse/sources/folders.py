@@ -1,5 +1,7 @@
 """Folders on any file system that Spark can write to."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 from tallyhouse.errors import TallyhouseError
@@ -43,6 +45,13 @@ def require_apart(spark: SparkSession, source: str, target: str) -> None:
         raise TallyhouseError(f"{target} holds the input; choose another output folder")
 
 
+def write_new_file(spark: SparkSession, path: str, contents: bytes) -> None:
+    """Store a small file. It is an error if there is one at the path already."""
+    file_system, location = _hadoop_path(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(contents)
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Remove a folder that the caller itself named and made in this run. Never pass another."""
     file_system, location = _hadoop_path(spark, path)

@@ -3,7 +3,8 @@
 Nothing is kept on an executor alone: what a lost one held is read from here or computed again.
 """
 
-import tempfile
+import os
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -16,21 +17,25 @@ from tallyhouse.sizing import is_broadcastable, reads_little
 from tallyhouse.sources.folders import remove_own
 
 SHARED_DIR_SETTING = "spark.checkpoint.dir"
+LOCAL_DIR_VARIABLE = "TALLYHOUSE_LOCAL_DIR"
 
-# The tables that `materialize` has made within the innermost `temporary_tables` block.
+# The scratch folders that were made within the innermost `temporary_tables` block.
 _temporary: ContextVar[list[str]] = ContextVar("temporary_tables")
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a local session may leave it unset."""
+    """The folder that every executor can reach.
+
+    Only a session on one machine may leave it unset. It then works in the folder that the
+    environment names in `TALLYHOUSE_LOCAL_DIR`, or else in its warehouse.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_DIR_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise TallyhouseError(f"set {SHARED_DIR_SETTING} to a folder on shared storage")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
-    return context.getCheckpointDir()
+    return os.environ.get(LOCAL_DIR_VARIABLE) or spark.conf.get("spark.sql.warehouse.dir")
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
@@ -38,13 +43,19 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return output_dir or f"{shared_dir(spark)}/tallyhouse-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A new folder for intermediate results, which `temporary_tables` removes in the end."""
+    path = output_folder(spark, None)
+    _temporary.get([]).append(path)
+    return path
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute the rows once into a table in the shared folder, which outlives any executor.
 
     Later steps read only the columns they need, and Spark plans their joins by the true size.
     """
-    path = output_folder(df.sparkSession, None)
-    _temporary.get([]).append(path)
+    path = scratch_folder(df.sparkSession)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
