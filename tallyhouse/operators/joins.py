@@ -7,15 +7,21 @@ All other keys join as usual, so the result is that of the plain join.
 """
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhouse.operators.skew import HotKeys, hot_keys, hot_pairs
-from tallyhouse.sizing import is_broadcastable, is_hashable_per_task, reads_little
+from tallyhouse.sizing import is_broadcastable, is_hashable_per_task, shuffle_partitions
 from tallyhouse.sources.workspace import materialize
 
+# A side that may repeat its keys is broadcast only within these counts.
 MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_ROWS_PER_KEY = 16
+
+_COPIES_AT_ONCE = 10_000
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -71,11 +77,13 @@ def join_repeated(left: DataFrame, right: DataFrame, keys: Sequence[str], how: s
     if how not in ("inner", "left", "full"):
         raise ValueError(f"how must be inner, left or full, not {how!r}")
     keep_left, keep_right = how != "inner", how == "full"
-    if reads_little(left) and reads_little(right):
+    right_is_few = _is_few(right, keys)
+    left_is_few = (keep_right or not right_is_few) and _is_few(left, keys)
+    if left_is_few and right_is_few:
         joined = join_null_safe(left, right, keys, how)
-    elif _is_few(right):
+    elif right_is_few:
         joined = _join_in_place(left, right, keys, keep_left, keep_right)
-    elif _is_few(left):
+    elif left_is_few:
         joined = _join_in_place(right, left, keys, keep_right, keep_left)
     else:
         joined = _join_in_slices(left, right, keys, how)
@@ -97,9 +105,12 @@ def merge_natural(frames: Sequence[DataFrame], how: str = "full") -> DataFrame:
     return merged
 
 
-def _is_few(side: DataFrame) -> bool:
+def _is_few(side: DataFrame, keys: Sequence[str]) -> bool:
     """Whether a side may be broadcast. Repeated rows compress too well to go by bytes alone."""
-    return is_broadcastable(side) and side.count() <= MAX_BROADCAST_ROWS
+    if not is_broadcastable(side):
+        return False
+    rows, per_key = side.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).first()
+    return not rows or (rows <= MAX_BROADCAST_ROWS and per_key <= MAX_BROADCAST_ROWS_PER_KEY)
 
 
 def _join_in_place(
@@ -109,41 +120,80 @@ def _join_in_place(
     joined = join_null_safe(large, small, keys, "left" if keep_large else "inner")
     if not keep_small:
         return joined
-    partners = join_null_safe(large, small, keys, "left_semi")
-    unmatched = materialize(_without_partner(small, partners, keys))
+    partners = join_null_safe(large, small, keys, "left_semi").select(*keys).distinct()
+    unmatched = materialize(join_null_safe(small, partners, keys, "left_anti"))
     return joined.unionByName(unmatched, allowMissingColumns=True)
 
 
 def _join_in_slices(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """For each hot key, split the side with more rows and copy the other to every slice."""
+    """Join the ordinary keys whole, and each hot key as a grid of its two sides' slices."""
     hot_left, hot_right = hot_pairs(left, right, keys)
-    if not hot_left and not hot_right:
-        return join_null_safe(left, right, keys, how)
-
-    def sliced(side: DataFrame, split: HotKeys, copied: HotKeys, marker: str) -> DataFrame:
-        own = F.array(split.own_slice(*side.columns))
-        slices = F.when(split.includes_row(), own).otherwise(copied.all_slices())
-        marked = side.withColumns({"_slice": slices, marker: F.lit(True)})
-        return marked.withColumn("_slice", F.explode("_slice"))
-
-    joined = join_null_safe(
-        sliced(left, hot_left, hot_right, "_on_left"),
-        sliced(right, hot_right, hot_left, "_on_right"),
-        [*keys, "_slice"],
-        how,
+    key = _as_struct(left.select(*keys).union(right.select(*keys)).schema)
+    left, right = left.withColumn("_key", key), right.withColumn("_key", key)
+    is_hot = hot_left.includes_row()
+    joined = _join_spread(left.where(~is_hot), right.where(~is_hot), keys, ["_key"], how)
+    if not hot_left:
+        return joined
+
+    left, right = (
+        materialize(side.where(is_hot).groupBy(*side.columns).agg(F.count("*").alias(copies)))
+        for side, copies in ((left, "_left_copies"), (right, "_right_copies"))
+    )
+    in_rows = _dealt(left, "_left_copies", hot_left, "_row")
+    in_columns = _dealt(right, "_right_copies", hot_right, "_column")
+    pairs = _join_spread(
+        in_rows.withColumn("_column", F.explode(hot_right.all_slices())),
+        in_columns.withColumn("_row", F.explode(hot_left.all_slices())),
+        keys,
+        ["_key", "_row", "_column"],
+        "inner",
     )
-    # No one slice can tell that a copied row has no partner at all, so those are found apart.
-    for copied, split, hot, partner, is_outer in (
-        (left, right, hot_right, "_on_right", how != "inner"),
-        (right, left, hot_left, "_on_left", how == "full"),
+    parts = [joined, _expanded(pairs, F.col("_left_copies") * F.col("_right_copies"))]
+    # No one cell can tell that a row has no partner at all, so those are found apart.
+    for side, dealt, other, copies, is_kept in (
+        (left, in_rows, right, "_left_copies", how != "inner"),
+        (right, in_columns, left, "_right_copies", how == "full"),
     ):
-        if hot and is_outer:
-            is_hot = hot.includes_row()
-            unmatched = _without_partner(copied.where(is_hot), split.where(is_hot), keys)
-            matched = joined.where(~is_hot | F.isnotnull(partner))
-            joined = matched.unionByName(unmatched, allowMissingColumns=True)
-    return joined
+        if is_kept:
+            lonely = materialize(_keys_of(side).subtract(_keys_of(other)))
+            unmatched = lookup(dealt, lonely, ["_key"], "left_semi")
+            spread = unmatched.repartition(shuffle_partitions(dealt), *dealt.columns)
+            parts.append(_expanded(spread, F.col(copies)))
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+
+
+def _keys_of(side: DataFrame) -> DataFrame:
+    return side.select("_key").distinct()
+
+
+def _as_struct(columns: StructType) -> Column:
+    """Some columns, in the given types, as one value. Within it null is equal to null."""
+    return F.struct(*(F.col(each.name).cast(each.dataType).alias(each.name) for each in columns))
+
+
+def _join_spread(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], on: list[str], how: str
+) -> DataFrame:
+    """Join in a fixed number of tasks, which Spark would merge if it saw only their input."""
+    left, right = (
+        side.drop(*keys).repartition(shuffle_partitions(side), *on) for side in (left, right)
+    )
+    return left.join(right.hint("merge"), on, how).select("*", "_key.*")
+
+
+def _dealt(counted: DataFrame, copies: str, hot: HotKeys, name: str) -> DataFrame:
+    """Deal each row's copies evenly over its key's slices, starting at one that its values pick."""
+    slices, total, turn = hot.slice_count(), F.col(copies), F.col("_turn")
+    first = F.pmod(F.xxhash64(*counted.columns), slices)
+    shares = counted.withColumn("_turn", F.explode(F.sequence(F.lit(1), F.least(total, slices))))
+    return shares.withColumns(
+        {name: F.pmod(first + turn, slices).cast("int"), copies: F.floor((total - turn) / slices) + 1}
+    ).drop("_turn")
 
 
-def _without_partner(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return join_null_safe(rows, other.select(*keys).distinct(), keys, "left_anti")
+def _expanded(rows: DataFrame, copies: Column) -> DataFrame:
+    """Repeat each row, in two steps so that no array grows with the number of copies."""
+    left_over = F.sequence(copies, F.lit(1), F.lit(-_COPIES_AT_ONCE))
+    at_once = F.least(F.col("_left_over"), F.lit(_COPIES_AT_ONCE)).cast("int")
+    runs = rows.withColumn("_left_over", F.explode(left_over))
+    return runs.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), at_once)))

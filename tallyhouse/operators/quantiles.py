@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.joins import join_repeated
 from tallyhouse.operators.missing import having
 from tallyhouse.operators.windows import sum_before, whole
-from tallyhouse.sizing import reads_little
 from tallyhouse.sources.workspace import materialize
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -29,13 +28,13 @@ def exact_quantiles(
 ) -> DataFrame:
     """One row per group with values: `n_values` and the named, linearly interpolated quantiles.
 
-    `df` is read once per pass, so store it first if it is costly to compute.
+    `df` is read twice, so store it first if it is costly to compute.
     """
     if not all(0 <= share <= 1 for share in quantiles.values()):
         raise ValueError(f"quantiles lie between 0 and 1, unlike some of {dict(quantiles)}")
     positions = {name: (F.col("n_values") - 1) * float(share) for name, share in quantiles.items()}
     rows = having(df, value).select(*group, F.col(value).cast("double").alias("_value"))
-    near = _in_one_bin(rows) if reads_little(rows) else _narrow(rows, group, positions.values())
+    near = _narrow(rows, group, positions.values())
     values = _wanted_bins(near, group, F.col("_value"), positions.values())
 
     def value_at(position: Column) -> Column:
@@ -67,6 +66,8 @@ def _narrow(rows: DataFrame, group: Sequence[str], positions: Collection[Column]
         near = near.where("_value BETWEEN _low AND _high")
         if bins.where(f"_rows > {MAX_SORTED_ROWS} AND _low < _high").isEmpty():
             return near
+        near = materialize(near)
+        located = near.select(*located.columns)
         next_bin = F.expr("bigint(try_divide(_value - _low, _high - _low) * 65536)")
 
 

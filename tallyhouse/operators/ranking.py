@@ -16,14 +16,12 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.missing import having
 from tallyhouse.operators.skew import hot_keys
 from tallyhouse.operators.windows import sum_before, whole
-from tallyhouse.sizing import reads_little, shuffle_partitions
-from tallyhouse.sources.workspace import checkpoint, measured
+from tallyhouse.sizing import shuffle_partitions
+from tallyhouse.sources.workspace import checkpoint, materialize, measured
 
 
 def sort_with_ties(df: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     """Sort the rows, spreading a long run of equal sort keys over several tasks."""
-    if reads_little(df):
-        return df.orderBy(*order)
     traced = df.withColumn("_source", F.spark_partition_id())
     # Copies of a row compress so well that Spark, left to choose, would merge their partitions.
     ranges = traced.repartitionByRange(shuffle_partitions(df), *order, "_source")
@@ -51,25 +49,26 @@ def first_rows(df: DataFrame, key: str, limit: int) -> DataFrame:
 def top_per_group(df: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     """Every row that has its group's highest value. Rows lacking a group or value never do.
 
-    Spark applies a filter on the rank before it shuffles, so only each task's leaders move. A hot
-    group, all of whose rows may tie, is first cut down to its maximum and then ranked in slices.
+    Spark applies a filter on the rank before it shuffles, so only each task's leaders move. The
+    rows of a hot group, all of which may tie, are held against its maximum where they lie.
     """
-    rows, partition = having(df, *group, value), list(group)
-    if hot := hot_keys(rows, group):
-        maxima = (
-            rows.where(hot.includes_row())
-            .groupBy(*group)
-            .agg(F.max(value).alias("_top"), F.count("*").alias("_rows"))
-            .where(F.col("_rows") > hot.rows_per_slice)
-        )
-        rows = (
-            rows.join(F.broadcast(maxima), partition, "left")
-            .where(F.isnull("_top") | (F.col(value) == F.col("_top")))
-            .withColumn("_slice", F.when(F.isnotnull("_top"), F.spark_partition_id()))
-        )
-        partition.append("_slice")
-    rank = F.rank().over(Window.partitionBy(*partition).orderBy(F.desc(value)))
-    return rows.withColumn("_rank", rank).where("_rank = 1").select(*df.columns)
+    rows = having(df, *group, value)
+    rank = F.rank().over(Window.partitionBy(*group).orderBy(F.desc(value)))
+
+    def leaders(ordinary: DataFrame) -> DataFrame:
+        return ordinary.withColumn("_rank", rank).where("_rank = 1").select(*df.columns)
+
+    hot = hot_keys(rows, group)
+    if not hot:
+        return leaders(rows)
+    maxima = materialize(
+        rows.where(hot.includes_row())
+        .groupBy(*group)
+        .agg(F.max(value).alias(value), F.count("*").alias("_rows"))
+        .where(F.col("_rows") > hot.rows_per_slice)
+    )
+    of_hot = rows.join(F.broadcast(maxima), [*group, value], "left_semi")
+    return leaders(rows.join(F.broadcast(maxima), list(group), "left_anti")).unionByName(of_hot)
 
 
 def rank_in_group(df: DataFrame, group: Sequence[str], value: str) -> DataFrame:

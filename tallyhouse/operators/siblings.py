@@ -6,11 +6,12 @@ value give the same answers in one aggregate.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import with_group_summary
 from tallyhouse.operators.ranking import number_rows
+from tallyhouse.operators.skew import hot_keys
 
 
 def split_by_earlier(df: DataFrame, key: str, period: str) -> tuple[DataFrame, DataFrame]:
@@ -31,10 +32,15 @@ def without_other_value(df: DataFrame, key: str, value: str) -> DataFrame:
 def with_neighbor(df: DataFrame, key: str, order: Sequence[str], offset: int) -> DataFrame:
     """Add the key's row that is `offset` places on, as the struct `neighbor`, or null.
 
-    This is `lead` or `lag` for keys of any size: rows meet by their number, not in a window. The
-    order must leave no ties within a key.
+    This is `lead` or `lag` for keys of any size. Ordinary keys take one window, and the rows of a
+    hot key meet by their number. The order must leave no ties within a key.
     """
-    numbered = number_rows(df, [key, *order])
+    hot, row = hot_keys(df, [key]), F.struct(*df.columns)
+    nearby = F.lead(row, offset).over(Window.partitionBy(key).orderBy(*order))
+    ordinary = df.where(~hot.includes_row()).withColumn("neighbor", F.when(F.isnotnull(key), nearby))
+    if not hot:
+        return ordinary
+    numbered = number_rows(df.where(hot.includes_row()), [key, *order])
     place = (F.col("row_no") - offset).alias("row_no")
-    shifted = numbered.select(key, place, F.struct(*df.columns).alias("neighbor"))
-    return numbered.join(shifted, [key, "row_no"], "left").select(*df.columns, "neighbor")
+    shifted = numbered.select(key, place, row.alias("neighbor"))
+    return ordinary.unionByName(numbered.join(shifted, [key, "row_no"], "left").drop("row_no"))

@@ -9,12 +9,12 @@ import logging
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from math import ceil
+from math import ceil, sqrt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.sizing import reads_little, shuffle_partitions
+from tallyhouse.sizing import shuffle_partitions
 
 _log = logging.getLogger(__name__)
 
@@ -48,22 +48,16 @@ class HotKeys:
         """Whether a row's key counts as hot. This is never null."""
         return self.bucket.isin(list(self.slices))
 
-    def own_slice(self, *spread_by: str) -> Column:
-        """One slice of a row's key, the same one if the row's task is run again.
-
-        Rows are told apart by their input partition, which also parts exact copies, and by the
-        `spread_by` columns, which must come out the same whenever they are computed.
-        """
-        place = F.spark_partition_id()
-        if spread_by:
-            place = F.xxhash64(place, *spread_by)
-        return F.pmod(place, self._slice_count()).cast("int")
+    def own_slice(self) -> Column:
+        """One slice of a row's key. It follows the row's input partition, as a retry will."""
+        return F.pmod(F.spark_partition_id(), self.slice_count())
 
     def all_slices(self) -> Column:
         """The array of all slices of a row's key. An ordinary key has the one slice 0."""
-        return F.sequence(F.lit(0), self._slice_count() - 1)
+        return F.sequence(F.lit(0), self.slice_count() - 1)
 
-    def _slice_count(self) -> Column:
+    def slice_count(self) -> Column:
+        """How many slices a row's key has."""
         buckets_by_count = defaultdict(list)
         for bucket, count in self.slices.items():
             buckets_by_count[count].append(bucket)
@@ -74,14 +68,13 @@ class HotKeys:
 
 
 def hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """Find the keys with too many rows, null among them. Runs a job unless the input is small."""
+    """Find the keys with too many rows, null among them. This runs a job."""
     bucket = _bucket(df, keys)
-    loads = {} if reads_little(df) else dict(df.groupBy(bucket).count().collect())
-    return _overfull(bucket, loads, _bucket_count(df))
+    return _overfull(bucket, dict(df.groupBy(bucket).count().collect()), _bucket_count(df))
 
 
 def hot_pairs(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> tuple[HotKeys, HotKeys]:
-    """Find the keys with too many rows or pairs: those heavier on the left, and on the right.
+    """Find the keys with too many rows or pairs, and how to slice the left and the right side.
 
     Each key is given a sign. In a bucket's sum of signs the ordinary keys cancel out, so the
     product of both sides' sums estimates its pairs (Alon, Gibbons, Matias and Szegedy, 1999).
@@ -91,15 +84,14 @@ def hot_pairs(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> tuple[H
     on_left, on_right = F.sum(sign * F.col("_is_left")), F.sum(sign * (1 - F.col("_is_left")))
     summaries = sides.groupBy(bucket.alias("bucket")).agg(
         F.greatest(F.count("*"), on_left * on_right).alias("load"),
-        (F.abs(on_left) >= F.abs(on_right)).alias("leans_left"),
-    )
-    buckets = [] if reads_little(sides) else summaries.collect()
-    hot = _overfull(bucket, {row.bucket: row.load for row in buckets}, _bucket_count(sides))
-    of_left = {row.bucket for row in buckets if row.leans_left}
-    return (
-        replace(hot, slices={b: count for b, count in hot.slices.items() if b in of_left}),
-        replace(hot, slices={b: count for b, count in hot.slices.items() if b not in of_left}),
+        ((F.abs(on_left) + 1) / (F.abs(on_right) + 1)).alias("ratio"),
     )
+    buckets = {row.bucket: row for row in summaries.collect()}
+    hot = _overfull(bucket, {b: row.load for b, row in buckets.items()}, _bucket_count(sides))
+    # Each slice meets every slice of the other side, so slices of equal size copy the fewest rows.
+    of_left = {b: min(n, ceil(sqrt(n * buckets[b].ratio))) for b, n in hot.slices.items()}
+    of_right = {b: ceil(n / of_left[b]) for b, n in hot.slices.items()}
+    return replace(hot, slices=of_left), replace(hot, slices=of_right)
 
 
 def _overfull(bucket: Column, loads: Mapping[int, float], buckets: int) -> HotKeys:

@@ -1,6 +1,7 @@
 """How large Spark takes a DataFrame to be, for choosing between ways to the same result.
 
-The estimates are those of `explain("cost")`. They come from file sizes and cost no job.
+The estimates are those of `explain("cost")`. They come from file sizes and cost no job. Bytes say
+little about rows, so no decision about skew rests on them.
 """
 
 from pyspark.sql import DataFrame
@@ -24,13 +25,6 @@ def is_hashable_per_task(df: DataFrame) -> bool:
     return _estimated_bytes(df) <= _broadcast_limit(df) * shuffle_partitions(df)
 
 
-def reads_little(df: DataFrame) -> bool:
-    """Whether all the tables behind the rows are together so small that skew cannot hurt."""
-    tables = df._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (tables.apply(number).stats().sizeInBytes() for number in range(tables.size()))
-    return sum(sizes) <= min(_SMALL_INPUT_BYTES, _broadcast_limit(df))
-
-
 def _estimated_bytes(df: DataFrame) -> int:
     return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
