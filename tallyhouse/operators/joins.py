@@ -56,7 +56,8 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
     if is_broadcastable(table):
-        return rows.join(table, list(keys), how)
+        # Left to choose by bytes, Spark may broadcast millions of equal rows instead.
+        return rows.join(F.broadcast(table), list(keys), how)
     if hot := hot_keys(rows, keys):
         split = rows.withColumn("_slice", hot.own_slice())
         copied = table.withColumn("_slice", F.explode(hot.all_slices()))
@@ -117,10 +118,11 @@ def _join_in_place(
     large: DataFrame, small: DataFrame, keys: Sequence[str], keep_large: bool, keep_small: bool
 ) -> DataFrame:
     """Join without shuffling the large side, which Spark cannot do while keeping the small one."""
-    joined = join_null_safe(large, small, keys, "left" if keep_large else "inner")
+    sent = F.broadcast(small)
+    joined = join_null_safe(large, sent, keys, "left" if keep_large else "inner")
     if not keep_small:
         return joined
-    partners = join_null_safe(large, small, keys, "left_semi").select(*keys).distinct()
+    partners = join_null_safe(large, sent, keys, "left_semi").select(*keys).distinct()
     unmatched = materialize(join_null_safe(small, partners, keys, "left_anti"))
     return joined.unionByName(unmatched, allowMissingColumns=True)
 
@@ -185,10 +187,9 @@ def _dealt(counted: DataFrame, copies: str, hot: HotKeys, name: str) -> DataFram
     """Deal each row's copies evenly over its key's slices, starting at one that its values pick."""
     slices, total, turn = hot.slice_count(), F.col(copies), F.col("_turn")
     first = F.pmod(F.xxhash64(*counted.columns), slices)
-    shares = counted.withColumn("_turn", F.explode(F.sequence(F.lit(1), F.least(total, slices))))
-    return shares.withColumns(
-        {name: F.pmod(first + turn, slices).cast("int"), copies: F.floor((total - turn) / slices) + 1}
-    ).drop("_turn")
+    turns = counted.withColumn("_turn", F.explode(F.sequence(F.lit(1), F.least(total, slices))))
+    own_slice, share = F.pmod(first + turn, slices), F.floor((total - turn) / slices) + 1
+    return turns.withColumns({name: own_slice.cast("int"), copies: share}).drop("_turn")
 
 
 def _expanded(rows: DataFrame, copies: Column) -> DataFrame:

@@ -36,8 +36,9 @@ def with_neighbor(df: DataFrame, key: str, order: Sequence[str], offset: int) ->
     hot key meet by their number. The order must leave no ties within a key.
     """
     hot, row = hot_keys(df, [key]), F.struct(*df.columns)
-    nearby = F.lead(row, offset).over(Window.partitionBy(key).orderBy(*order))
-    ordinary = df.where(~hot.includes_row()).withColumn("neighbor", F.when(F.isnotnull(key), nearby))
+    in_order = Window.partitionBy(key).orderBy(*order)
+    nearby = F.when(F.isnotnull(key), F.lead(row, offset).over(in_order))
+    ordinary = df.where(~hot.includes_row()).withColumn("neighbor", nearby)
     if not hot:
         return ordinary
     numbered = number_rows(df.where(hot.includes_row()), [key, *order])

@@ -6,9 +6,6 @@ little about rows, so no decision about skew rests on them.
 
 from pyspark.sql import DataFrame
 
-# About half a million narrow rows of Parquet, which one task sorts in a second or two.
-_SMALL_INPUT_BYTES = 4 * 2**20
-
 
 def shuffle_partitions(df: DataFrame) -> int:
     """Over how many tasks the session spreads a shuffle."""

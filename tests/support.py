@@ -11,12 +11,15 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators import quantiles, skew
 from tallyhouse.sources.tables import Table
 
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
@@ -95,25 +98,34 @@ def plan_of(df: DataFrame, mode: str = "simple") -> str:
     return text.getvalue()
 
 
+def largest_share(df: DataFrame) -> float:
+    """The share of the rows that come out of the busiest task."""
+    sizes = [row["count"] for row in df.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 @contextmanager
-def treated_as_large(spark: SparkSession) -> Iterator[None]:
-    """Make small tables take the paths of large ones: many partitions, hot keys, no broadcasts."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
+def with_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change some settings of the session that are at their defaults, and restore those."""
     for name, value in settings.items():
         spark.conf.set(name, value)
     try:
-        with pytest.MonkeyPatch.context() as patch:
-            patch.setattr(skew, "MIN_ROWS_PER_SLICE", 5)
-            patch.setattr(quantiles, "MAX_SORTED_ROWS", 5)
-            yield
+        yield
     finally:
         for name in settings:
             spark.conf.unset(name)
 
 
+@contextmanager
+def treated_as_large(spark: SparkSession) -> Iterator[None]:
+    """Make small tables take the paths of large ones: many partitions, hot keys, no broadcasts."""
+    settings = NO_BROADCASTS | {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with with_settings(spark, settings), pytest.MonkeyPatch.context() as patch:
+        patch.setattr(skew, "MIN_ROWS_PER_SLICE", 5)
+        patch.setattr(quantiles, "MAX_SORTED_ROWS", 5)
+        yield
+
+
 def _sort_key(row: tuple) -> tuple:
     """Exact values first, so that the last digits of a float cannot reorder rows."""
     floats = [f"{value + 0.0:.6e}" for value in row if isinstance(value, float)]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.errors import ConstraintError
 from tallyhouse.operators import constraints, frequent, joins, quantiles, ranking, siblings, skew
 from tallyhouse.sources.workspace import materialize
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, largest_share
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -25,11 +25,6 @@ def keyed(spark, value: str, sizes: dict):
     return frame(spark, f"key string, {value} int", rows)
 
 
-def largest_share(df) -> float:
-    sizes = [row["count"] for row in df.groupBy(F.spark_partition_id()).count().collect()]
-    return max(sizes) / sum(sizes)
-
-
 @pytest.fixture
 def one_key(spark):
     """32 input partitions in which every row has the same key."""
@@ -56,13 +51,13 @@ class TestHotKeys:
         assert slices["hot"] > slices[None] > 1
         assert sum(count > 1 for count in slices.values()) < len(CROWD) / 100
 
-    def test_a_key_with_few_rows_but_many_pairs_is_hot_on_its_larger_side(self, spark):
+    def test_a_key_with_few_rows_but_many_pairs_is_sliced_on_both_sides(self, spark):
         left = keyed(spark, "x", {"repeated": 30, **CROWD})
         right = keyed(spark, "y", {"repeated": 60, **CROWD})
         assert not skew.hot_keys(right, ["key"])
-        on_left, on_right = skew.hot_pairs(left, right, ["key"])
-        assert not on_left
-        assert right.where(on_right.includes_row() & (F.col("key") == "repeated")).count() == 60
+        counts = (side.slice_count() for side in skew.hot_pairs(left, right, ["key"]))
+        of_left, of_right = right.where("key = 'repeated'").select(*counts).first()
+        assert 1 < of_left <= of_right
 
 
 class TestJoins:
