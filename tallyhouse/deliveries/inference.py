@@ -8,12 +8,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.parsing import csv_fields, field_text, parse_as
+from tallyhouse.functions.parsing import csv_fields, field_text, parse_as, unless_missing
 from tallyhouse.sources.csv_files import plain_name
 
-# How the senders spell a missing value, besides leaving the field empty.
-MISSING_MARKERS = ("NA", "NaN")
-
 # The types that are tried, narrowest first.
 _NUMERIC_TYPES = ("bigint", "double")
 
@@ -88,5 +85,4 @@ def typed_feed(records: DataFrame, feed: str, columns: Sequence[dict]) -> DataFr
 
 
 def _value(field: Column) -> Column:
-    text = field_text(field)
-    return F.when(~text.isin(*MISSING_MARKERS), text)
+    return unless_missing(field_text(field))

@@ -6,7 +6,8 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.deliveries import inference, records
+from tallyhouse.deliveries import inference, observations, records
+from tallyhouse.deliveries.admission import admit_files
 from tallyhouse.deliveries.lines import delivered_lines
 from tallyhouse.functions.dates import month_name, weekday_name
 from tallyhouse.functions.parsing import csv_fields, field_text, parse_date
@@ -29,6 +30,7 @@ from tallyhouse.sources.tables import (
 )
 from tallyhouse.sources.workspace import materialize, output_folder
 
+DECLARED_FEEDS = (JOBS, BIDS, CATEGORIES)
 UNDECLARED_FEEDS = ("ad_spend", "gma_sales", "passengers")
 
 
@@ -38,19 +40,39 @@ def marketplace_load(
     """Load delivered job, bid and category files, refusing whole any file with a bad record.
 
     The output folder is a data folder that the marketplace reports can read. The result has one
-    row per file, with its first bad line if it has one.
+    row per file, with its first bad line if it has one. A refused file can be delivered again.
     """
     lines, folder = delivered_lines(spark, data_dir), output_folder(spark, output_dir)
 
     def load(table: Table) -> DataFrame:
-        judged = records.mark_repeats(records.parse_records(lines, table).drop("line_text"), table)
-        verdicts = materialize(records.file_verdicts(lines, judged, table))
-        rows = records.of_sound_files(judged, verdicts).select(*table.columns)
+        verdicts, rows = admit_files(lines, table)
         replace_table(rows, table.path(folder))
         return verdicts
 
-    verdicts = run_for_each(spark, load, (JOBS, BIDS, CATEGORIES))
-    return reduce(DataFrame.unionByName, verdicts.values())
+    return reduce(DataFrame.unionByName, run_for_each(spark, load, DECLARED_FEEDS).values())
+
+
+def marketplace_delivery_check(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store every bad value of the delivered job, bid and category files, loading none of them."""
+    lines, folder = delivered_lines(spark, data_dir), output_folder(spark, output_dir)
+    faults = (records.list_faults(lines, table) for table in DECLARED_FEEDS)
+    return replace_table(reduce(DataFrame.union, faults), f"{folder}/delivery_faults")
+
+
+def experiment_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load delivered spend and sales files value by value, so that an odd one spoils no other.
+
+    The output folder holds the two tables as the advertising study reads them, and a list of the
+    records that lost something on the way. The result has one row per record.
+    """
+    lines, folder = delivered_lines(spark, data_dir), output_folder(spark, output_dir)
+    parsed = materialize(observations.parse_observations(lines))
+    outputs = {of.path(folder): observations.as_table(parsed, of) for of in observations.FEEDS}
+    outputs[f"{folder}/doubtful_records"] = observations.doubtful(parsed)
+    run_for_each(spark, lambda path: replace_table(outputs[path], path), outputs)
+    return parsed.select("line_id", "feed", *observations.COLUMNS, "unreadable", "malformed")
 
 
 def jobs_csv_quarantine(
@@ -113,7 +135,7 @@ def csv_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None =
     path = HOLDOUT.path(output_folder(spark, output_dir), "csv")
     require_apart(spark, HOLDOUT.path(data_dir, "csv"), path)
     write_csv(blank_to_null(nan_to_null(HOLDOUT.read(spark, data_dir))), path)
-    return read_csv_typed(spark, path, HOLDOUT.schema)
+    return read_csv_typed(spark, path, HOLDOUT.columns)
 
 
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:

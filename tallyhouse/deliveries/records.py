@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.parsing import csv_fields, field_text, parse_as
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.missing import any_null
 from tallyhouse.sources.tables import Table
 from tallyhouse.sources.workspace import materialize
 
@@ -13,6 +12,7 @@ OK = "ok"
 QUARANTINE_SCHEMA = "file_name string, line_no int, line_text string, reason string"
 
 _ORIGIN = ("line_id", "file_name", "line_no", "line_text")
+_MISFITS = {"date": "bad_date", "int": "bad_number", "bigint": "bad_number", "double": "bad_number"}
 
 
 def is_ok() -> Column:
@@ -27,20 +27,30 @@ def parse_records(lines: DataFrame, table: Table) -> DataFrame:
     `bad_number`, and `missing_id` that applies, else `ok`. It looks at one line at a time, so
     `lines` may be a stream.
     """
-    records = lines.where((F.col("feed") == table.name) & (F.col("line_no") > 1))
-    texts = records.withColumn("_fields", csv_fields("line_text")).withColumns(
-        {f"_{name}": field_text(F.get("_fields", i)) for i, name in enumerate(table.columns)}
-    )
-    typed = texts.withColumns(
-        {name: parse_as(f"_{name}", data_type) for name, data_type in table.columns.items()}
+    reasons = (reason for _, reason in _field_faults(table))
+    status = F.coalesce(_shape_fault(table), *reasons, F.lit(OK))
+    return _with_fields(lines, table).select(*_ORIGIN, status.alias("status"), *table.columns)
+
+
+def list_faults(lines: DataFrame, table: Table) -> DataFrame:
+    """Every fault that `parse_records` can find, with its line, field, reason and raw value.
+
+    A record of the wrong shape has that fault alone, under the field name `record`.
+    """
+
+    def fault(field: str, reason: Column, text: Column) -> Column:
+        named = F.lit(field).alias("field_name"), reason.alias("reason"), text.alias("raw_value")
+        return F.when(F.isnotnull(reason), F.struct(*named))
+
+    of_record = fault("record", _shape_fault(table), F.lit(None).cast("string"))
+    of_fields = [fault(name, reason, F.col(f"_{name}")) for name, reason in _field_faults(table)]
+    faults = F.nvl2(of_record, F.array(of_record), F.array(of_fields))
+    return (
+        _with_fields(lines, table)
+        .select("*", F.inline(faults))
+        .where(F.isnotnull("reason"))
+        .select("line_id", "field_name", "feed", "file_name", "line_no", "reason", "raw_value")
     )
-    status = F.when(~F.array_size("_fields").eqNullSafe(len(table.columns)), "bad_shape")
-    for name, data_type in table.columns.items():
-        if data_type != "string":
-            reason = "bad_date" if data_type == "date" else "bad_number"
-            status = status.when(F.isnotnull(f"_{name}") & F.isnull(name), reason)
-    status = status.when(any_null(*table.key, *table.not_null), "missing_id").otherwise(OK)
-    return typed.select(*_ORIGIN, status.alias("status"), *table.columns)
 
 
 def mark_repeats(records: DataFrame, table: Table) -> DataFrame:
@@ -75,24 +85,27 @@ def quarantined(records: DataFrame) -> DataFrame:
     return bad.select("file_name", "line_no", "line_text", F.col("status").alias("reason"))
 
 
-def file_verdicts(lines: DataFrame, records: DataFrame, table: Table) -> DataFrame:
-    """Per file of the feed: its records, its bad ones, and the rows to load: all or none."""
-    files = lines.where(F.col("feed") == table.name).groupBy("feed", "file_name")
-    sizes = files.agg(F.count_if(F.col("line_no") > 1).alias("records"))
-    faults = (
-        records.where(~is_ok())
-        .groupBy("file_name")
-        .agg(F.count("*").alias("bad_records"), F.min("line_no").alias("first_bad_line"))
+def _with_fields(lines: DataFrame, table: Table) -> DataFrame:
+    """The records of the table's feed, with each column's value and, as `_<column>`, its text."""
+    records = lines.where((F.col("feed") == table.name) & (F.col("line_no") > 1))
+    texts = records.withColumn("_fields", csv_fields("line_text")).withColumns(
+        {f"_{name}": field_text(F.get("_fields", i)) for i, name in enumerate(table.columns)}
     )
-    return sizes.join(faults, "file_name", "left").selectExpr(
-        *sizes.columns,
-        "zeroifnull(bad_records) AS bad_records",
-        "first_bad_line",
-        "IF(bad_records IS NULL, records, 0) AS loaded_rows",
+    return texts.withColumns(
+        {name: parse_as(f"_{name}", data_type) for name, data_type in table.columns.items()}
     )
 
 
-def of_sound_files(records: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The records of the files that hold no bad one."""
-    refused = verdicts.where("bad_records > 0").select("file_name")
-    return lookup(records, refused, ["file_name"], "left_anti")
+def _shape_fault(table: Table) -> Column:
+    return F.when(~F.array_size("_fields").eqNullSafe(len(table.columns)), "bad_shape")
+
+
+def _field_faults(table: Table) -> list[tuple[str, Column]]:
+    """Each way in which a column can fail, as a reason that is null unless it does."""
+    misfits = [
+        (name, F.when(F.isnotnull(f"_{name}") & F.isnull(name), _MISFITS[data_type]))
+        for name, data_type in table.columns.items()
+        if data_type in _MISFITS
+    ]
+    required = (*table.key, *table.not_null)
+    return misfits + [(name, F.when(F.isnull(f"_{name}"), "missing_id")) for name in required]

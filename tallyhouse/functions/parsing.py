@@ -4,6 +4,8 @@ Spark's own casts and CSV reader forgive stray quotes, padding and partial dates
 must name its bad records cannot, so each value is matched against a pattern before it is cast.
 """
 
+from math import inf
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,8 +24,12 @@ _SPELLINGS = {
     "bigint": _INTEGER,
     "double": rf"{_DECIMAL}|NaN",
     "date": _YEAR + r"-\d{2}-\d{2}",
+    "timestamp_ntz": _YEAR + r"-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(?:\.\d++)?",
 }
 
+# How statistics tools spell a missing value, besides leaving the field empty.
+MISSING_MARKERS = ("NA", "NaN")
+
 
 def csv_fields(line: ColumnOrName) -> Column:
     """Split one CSV line into its fields, quotes still on; null if the quoting is broken.
@@ -46,7 +52,7 @@ def field_text(field: Column) -> Column:
 
 
 def parse_as(text: ColumnOrName, data_type: str) -> Column:
-    """The text as a string, int, bigint, double or date; null if it is not exactly one."""
+    """The text as a string, number, date or timestamp; null if it is not exactly one."""
     text = as_column(text)
     if data_type == "string":
         return text
@@ -59,5 +65,19 @@ def parse_date(text: ColumnOrName) -> Column:
     return F.when(_matches(text, _YEAR + r"-\d{1,2}-\d{1,2}"), text.try_cast("date"))
 
 
+def unless_missing(text: ColumnOrName) -> Column:
+    """The text, or null if it is empty or one of the `MISSING_MARKERS`."""
+    text = as_column(text)
+    return F.when(~text.isin("", *MISSING_MARKERS), text)
+
+
+def parse_observation(text: ColumnOrName, data_type: str) -> Column:
+    """`parse_as` for measured data: dates need no padding, and numbers must be finite."""
+    if data_type == "date":
+        return parse_date(text)
+    value = parse_as(text, data_type)
+    return F.when(F.abs(value) < inf, value) if data_type == "double" else value
+
+
 def _matches(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A(?:{pattern})\z")

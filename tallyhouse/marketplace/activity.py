@@ -4,7 +4,7 @@ The standing monthly reports go by month of the year and leave out months in whi
 counts is zero. Each has a counterpart by calendar month that keeps years apart and drops nothing.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -44,16 +44,19 @@ def activity_by_calendar_month(jobs: DataFrame) -> DataFrame:
 
 
 def conversion_counts(
-    jobs: DataFrame, period: Period = month_start, days: int = FAST_BOOKING_DAYS
+    jobs: DataFrame,
+    period: Period = month_start,
+    days: int = FAST_BOOKING_DAYS,
+    by: Sequence[str] = (),
 ) -> DataFrame:
-    """Per posting `month`: jobs `posted`, ever `booked`, and `booked_fast`.
+    """Per posting `month` and any `by` columns: jobs `posted`, ever `booked`, and `booked_fast`.
 
     A booking is fast if it is at most `days` after the post, which includes one dated before it.
     """
     lag = days_between("posted_date", "booked_date")
     return (
         having(jobs, "posted_date")
-        .groupBy(period("posted_date").alias("month"))
+        .groupBy(*by, period("posted_date").alias("month"))
         .agg(
             F.count("*").alias("posted"),
             F.count("booked_date").alias("booked"),

@@ -22,17 +22,20 @@ def avg_payment() -> Column:
     return mean_amount("total_cents", "priced_bids").alias("avg_payment")
 
 
-def payments_by_job(bids: DataFrame) -> DataFrame:
-    """Each job's `num_bids` and `avg_payment`, unpriced jobs first and then the dearest.
+def job_totals(bids: DataFrame) -> DataFrame:
+    """Each job's `price_totals`. Bids without a job form one more group, whose `num_bids` is 0."""
+    totals = bids.groupBy("job_id").agg(*price_totals())
+    return totals.withColumn("num_bids", F.nvl2("job_id", "num_bids", F.lit(0)))
 
-    Bids without a job form one more group, whose `num_bids` is 0.
-    """
-    return _payments(bids).orderBy(*_dearest_first()).drop("mean_cents")
 
+def payments_by_job(totals: DataFrame) -> DataFrame:
+    """The `num_bids` and `avg_payment` of `job_totals`, unpriced jobs first, then the dearest."""
+    return _payments(totals).orderBy(*_dearest_first()).drop("mean_cents")
 
-def numbered_payments(bids: DataFrame) -> DataFrame:
+
+def numbered_payments(totals: DataFrame) -> DataFrame:
     """The rows of `payments_by_job` with their `row_no`."""
-    return number_rows(_payments(bids), _dearest_first()).drop("mean_cents")
+    return number_rows(_payments(totals), _dearest_first()).drop("mean_cents")
 
 
 def highest_bids(bids: DataFrame) -> DataFrame:
@@ -42,10 +45,9 @@ def highest_bids(bids: DataFrame) -> DataFrame:
     return sort_with_ties(priced, ["job_id"])
 
 
-def histogram(bids: DataFrame) -> DataFrame:
-    """`num_jobs` per `num_bids`, rising. Bids without a job show as a row of zeros."""
-    per_job = bids.groupBy("job_id").agg(F.count("job_id").alias("num_bids"))
-    return per_job.groupBy("num_bids").agg(F.count("job_id").alias("num_jobs")).orderBy("num_bids")
+def histogram(totals: DataFrame) -> DataFrame:
+    """`num_jobs` per `num_bids` of `job_totals`, rising. Bids without a job are a row of zeros."""
+    return totals.groupBy("num_bids").agg(F.count("job_id").alias("num_jobs")).orderBy("num_bids")
 
 
 def standing(bids: DataFrame) -> DataFrame:
@@ -65,17 +67,9 @@ def with_bid_count(jobs: DataFrame, bids: DataFrame) -> DataFrame:
     return jobs.join(counts, "job_id", "left").fillna(0, "num_bids")
 
 
-def _payments(bids: DataFrame) -> DataFrame:
-    return (
-        bids.groupBy("job_id")
-        .agg(*price_totals())
-        .select(
-            "job_id",
-            F.nvl2("job_id", "num_bids", F.lit(0)).alias("num_bids"),
-            avg_payment(),
-            F.try_divide("total_cents", "priced_bids").alias("mean_cents"),
-        )
-    )
+def _payments(totals: DataFrame) -> DataFrame:
+    mean_cents = F.try_divide("total_cents", "priced_bids").alias("mean_cents")
+    return totals.select("job_id", "num_bids", avg_payment(), mean_cents)
 
 
 def _dearest_first() -> list[Column]:

@@ -1,12 +1,17 @@
 """What the change log tells about each job's past."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.marketplace.activity import conversion_counts
 from tallyhouse.marketplace.changes import as_versions
 from tallyhouse.operators.siblings import with_neighbor
+from tallyhouse.operators.totals import sums
+from tallyhouse.sources.workspace import materialize
 
 _CHANGE_ORDER = ("changed_at", "update_id")
+_DATES = ("posted_date", "booked_date")
+_COUNTS = ("posted", "booked", "booked_fast")
 
 
 def version_spans(jobs: DataFrame, updates: DataFrame) -> DataFrame:
@@ -50,5 +55,50 @@ def change_kinds(jobs: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
+def reports_as_known(jobs: DataFrame, updates: DataFrame) -> DataFrame:
+    """Per day of arrival and posting month: `conversion_counts` by the updates known that day.
+
+    No job is copied to every day. Each day adds the versions that it brought and takes back those
+    that they displaced, and the report is the running sum of these corrections.
+    """
+    # This window and the last one see a row per day, not per job.
+    dates = updates.select(F.to_date("arrived_at").alias("as_of_date")).distinct()
+    days = materialize(dates.withColumn("day", F.row_number().over(Window.orderBy("as_of_date"))))
+    moved = conversion_counts(_displacements(jobs, updates), by=["as_of_date", "sign"])
+    signed = moved.withColumns({name: F.col(name) * F.col("sign") for name in _COUNTS})
+    extracted = conversion_counts(jobs).withColumn("day", F.lit(1))
+    corrections = extracted.union(signed.join(days, "as_of_date").select(*extracted.columns))
+
+    by_day = Window.partitionBy("month").orderBy("day")
+    until = F.coalesce(F.lead("day").over(by_day) - 1, F.lit(days.count()))
+    return (
+        corrections.groupBy("month", "day")
+        .agg(*sums(*_COUNTS))
+        .withColumns({"until": until, **{name: F.sum(name).over(by_day) for name in _COUNTS}})
+        .where("posted > 0")
+        .withColumn("day", F.explode(F.sequence("day", "until")))
+        .join(days, "day")
+        .select("as_of_date", F.col("month").alias("month_start"), *_COUNTS)
+    )
+
+
+def _displacements(jobs: DataFrame, updates: DataFrame) -> DataFrame:
+    """Per job and day of arrival: its dates that night with `sign` 1, and before it with -1."""
+    daily = updates.groupBy("job_id", F.to_date("arrived_at").alias("as_of_date")).agg(
+        F.max(F.struct(*_CHANGE_ORDER, F.struct(*_DATES).alias("dates"))).alias("newest")
+    )
+    by_day = Window.partitionBy("job_id").orderBy("as_of_date")
+
+    def known(through_row: int, sign: int) -> Column:
+        logged = F.max("newest").over(by_day.rowsBetween(Window.unboundedPreceding, through_row))
+        return F.coalesce(logged.dates, "extracted").withField("sign", F.lit(sign))
+
+    return (
+        daily.join(jobs.select("job_id", F.struct(*_DATES).alias("extracted")), "job_id", "left")
+        .select("as_of_date", F.array(known(0, sign=1), known(-1, sign=-1)).alias("versions"))
+        .select("as_of_date", F.inline("versions"))
+    )
+
+
 def _versions(jobs: DataFrame, updates: DataFrame) -> DataFrame:
     return as_versions(jobs).unionByName(as_versions(updates).distinct())

@@ -1,6 +1,6 @@
 """Booking rates by job area, acquisition channel and number of bids."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import percent
@@ -21,23 +21,34 @@ def booking_counts(jobs: DataFrame, *by: str) -> DataFrame:
     )
 
 
-def rate_by_area(jobs: DataFrame) -> DataFrame:
-    """The rows of the area ranking, in no order."""
-    return _with_total(booking_counts(jobs, "area"), "area")
-
-
-def ranked_by_area(jobs: DataFrame, corrected: bool = False) -> DataFrame:
-    """Areas from the best booking rate down, then their total.
+def rate_by_area(jobs: DataFrame, corrected: bool = False) -> DataFrame:
+    """Each area's booking rate, and that of their total, in no order.
 
     The standing report leaves `booked` blank where it is 0 and for the null group, whose bookings
     its total therefore lacks. The `corrected` one counts them all.
     """
-    return _ranked(_with_total(booking_counts(jobs, "area"), "area", corrected), "area")
+    return _with_total(booking_counts(jobs, "area"), "area", corrected)
+
+
+def rate_by_channel(jobs: DataFrame, categories: DataFrame, corrected: bool = False) -> DataFrame:
+    """Channels rated like areas. The jobs of unlisted customers are left out."""
+    return _with_total(_channel_counts(jobs, categories), "channel", corrected)
+
+
+def best_first(key: str) -> list[Column]:
+    """The order of a ranking of areas or channels: from the best rate down, then the total."""
+    ties = map(F.asc_nulls_last, (*_COUNTS, key))
+    return [F.asc("is_total"), F.desc_nulls_last("booking_pct"), *ties]
+
+
+def ranked_by_area(jobs: DataFrame, corrected: bool = False) -> DataFrame:
+    """The rows of `rate_by_area` in the order of their ranking, with their `row_no`."""
+    return number_rows(rate_by_area(jobs, corrected), best_first("area"))
 
 
 def ranked_by_channel(jobs: DataFrame, categories: DataFrame, corrected: bool = False) -> DataFrame:
-    """Channels ranked like areas. The jobs of unlisted customers are left out."""
-    return _ranked(_with_total(_channel_counts(jobs, categories), "channel", corrected), "channel")
+    """The rows of `rate_by_channel` in the order of their ranking, with their `row_no`."""
+    return number_rows(rate_by_channel(jobs, categories, corrected), best_first("channel"))
 
 
 def channel_intervals(jobs: DataFrame, categories: DataFrame, level: float) -> DataFrame:
@@ -81,10 +92,5 @@ def _with_total(counts: DataFrame, key: str, corrected: bool = False) -> DataFra
     return _with_rate(rows.select("is_total", key, *_COUNTS))
 
 
-def _ranked(rates: DataFrame, key: str) -> DataFrame:
-    ties = map(F.asc_nulls_last, (*_COUNTS, key))
-    return number_rows(rates, ["is_total", F.desc_nulls_last("booking_pct"), *ties])
-
-
 def _with_rate(counts: DataFrame) -> DataFrame:
     return counts.withColumn("booking_pct", percent("booked", "posted"))

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.display import affix, as_dollars, as_percent, pad_left
 from tallyhouse.marketplace import activity, bids, customers, rates
-from tallyhouse.sources.csv_files import read_csv_typed, write_csv
-from tallyhouse.sources.tables import BIDS, CATEGORIES, JOBS, Table
+from tallyhouse.sources.csv_files import write_csv
 
 _TOTAL_LABEL_WIDTH = 24
 
@@ -33,12 +32,13 @@ class Report:
     """A named report.
 
     Attributes:
-        compute: takes one DataFrame per input table and returns typed rows in report order.
+        inputs: which of `jobs`, `bids`, `categories` and the bids' `job_totals` it is made from.
+        compute: takes one DataFrame per input and returns typed rows in report order.
         layout: the cell under each header of the exported file.
     """
 
     name: str
-    inputs: tuple[Table, ...]
+    inputs: tuple[str, ...]
     compute: Callable[..., DataFrame]
     layout: Mapping[str, Cell]
 
@@ -46,11 +46,9 @@ class Report:
         """The computed rows as display text under the report's headers."""
         return rows.select(*(cell.text().alias(header) for header, cell in self.layout.items()))
 
-    def export(self, rows: DataFrame, output_dir: str) -> DataFrame:
-        """Replace the CSV folder of the report's name, and return the text as written."""
-        path, text = f"{output_dir}/{self.name}", self.format(rows)
-        write_csv(text, path)
-        return read_csv_typed(rows.sparkSession, path, text.schema)
+    def export(self, rows: DataFrame, output_dir: str) -> int:
+        """Replace the CSV folder of the report's name, and return its number of records."""
+        return write_csv(self.format(rows), f"{output_dir}/{self.name}")
 
 
 def _name_or_total(column: str) -> Column:
@@ -72,13 +70,13 @@ _RATE_CELLS = {
 # Headers and widths are what the readers of these files expect.
 MONTHLY_ACTIVITY = Report(
     "monthly_activity",
-    (JOBS,),
+    ("jobs",),
     activity.activity_by_month_of_year,
     {"Month": Cell("month_name"), "Jobs Posted": Cell("posted"), "Jobs Booked": Cell("booked")},
 )
 NEW_VS_REPEAT = Report(
     "new_vs_repeat",
-    (JOBS,),
+    ("jobs",),
     customers.new_and_repeat_by_month_of_year,
     {
         "Month": Cell("month_name"),
@@ -88,7 +86,7 @@ NEW_VS_REPEAT = Report(
 )
 COHORT_CONVERSION = Report(
     "cohort_conversion",
-    (JOBS,),
+    ("jobs",),
     activity.conversion_by_month_of_year,
     {
         "Month": Cell("month_name", 9),
@@ -101,31 +99,31 @@ COHORT_CONVERSION = Report(
 )
 BOOKING_RATE_BY_AREA = Report(
     "booking_rate_by_area",
-    (JOBS,),
-    rates.ranked_by_area,
+    ("jobs",),
+    lambda jobs: rates.rate_by_area(jobs).orderBy(rates.best_first("area")),
     {"Job Area": Cell("area", style=_name_or_total), **_RATE_CELLS},
 )
 BOOKING_RATE_BY_CHANNEL = Report(
     "booking_rate_by_channel",
-    (JOBS, CATEGORIES),
-    rates.ranked_by_channel,
+    ("jobs", "categories"),
+    lambda *inputs: rates.rate_by_channel(*inputs).orderBy(rates.best_first("channel")),
     {"User Category": Cell("channel", style=_name_or_total), **_RATE_CELLS},
 )
 SINGLE_BOOKING_USERS = Report(
     "single_booking_users",
-    (JOBS,),
+    ("jobs",),
     customers.count_single_day_bookings,
     {"Users booking only 1 job": Cell("users", 13)},
 )
 BID_STATS = Report(
     "bid_stats",
-    (BIDS,),
+    ("job_totals",),
     bids.payments_by_job,
     {"Job ID": Cell("job_id"), "Num bids": Cell("num_bids"), "Avg. Payment": PAYMENT},
 )
 TOP_BIDS = Report(
     "top_bids",
-    (BIDS,),
+    ("bids",),
     bids.highest_bids,
     {
         "Job ID": Cell("job_id"),
@@ -135,7 +133,7 @@ TOP_BIDS = Report(
 )
 BID_HISTOGRAM = Report(
     "bid_histogram",
-    (BIDS,),
+    ("job_totals",),
     bids.histogram,
     {"Bid bin number": Cell("num_bids", style=_bid_bin), "Num. Jobs": Cell("num_jobs", 5)},
 )

@@ -4,12 +4,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.marketplace.bids import job_totals
 from tallyhouse.marketplace.reports import STANDING_REPORTS, Report
 from tallyhouse.operators.constraints import require_constraints
 from tallyhouse.parallel import run_for_each
 from tallyhouse.sources.folders import require_apart
 from tallyhouse.sources.results import replace_table, small_frame
-from tallyhouse.sources.tables import BIDS, CATEGORIES, JOBS, Table, read_all
+from tallyhouse.sources.tables import BIDS, CATEGORIES, JOBS, Table
 from tallyhouse.sources.workspace import materialize, output_folder
 
 _INPUTS = (JOBS, BIDS, CATEGORIES)
@@ -31,14 +32,16 @@ def marketplace_report_run(
     require_apart(spark, data_dir, working)
     checked = run_for_each(spark, partial(_read_checked, spark, data_dir, input_format), _INPUTS)
 
-    def reload(table: Table) -> None:
-        replace_table(checked[table], table.path(working))
+    def reload(table: Table) -> DataFrame:
+        return replace_table(checked[table], table.path(working))
+
+    inputs = {table.name: rows for table, rows in run_for_each(spark, reload, _INPUTS).items()}
+    inputs["job_totals"] = materialize(job_totals(inputs[BIDS.name]))
 
     def export(report: Report) -> int:
-        rows = report.compute(*read_all(spark, working, *report.inputs))
-        return report.export(rows, f"{folder}/reports").count()
+        rows = report.compute(*(inputs[name] for name in report.inputs))
+        return report.export(rows, f"{folder}/reports")
 
-    run_for_each(spark, reload, _INPUTS)
     counts = run_for_each(spark, export, STANDING_REPORTS)
     summary = ({"report": report.name, "data_rows": count} for report, count in counts.items())
     return small_frame(spark, summary, "report string, data_rows bigint")

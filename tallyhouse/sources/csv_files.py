@@ -1,13 +1,19 @@
-"""Headed CSV files by RFC 4180: inner quotes are doubled and nothing is trimmed."""
+"""Headed CSV files by RFC 4180: inner quotes are doubled and nothing is trimmed.
+
+Spark's reader only cuts the files into fields. Left to convert them as well, it takes `2015-03`
+for a date, and lets one odd value change how its whole column is read.
+"""
 
 import logging
 import re
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tallyhouse.operators.missing import blank_to_null, nan_to_null
+from tallyhouse.errors import InputError
+from tallyhouse.functions.parsing import csv_fields, parse_as, parse_observation, unless_missing
+from tallyhouse.operators.windows import sum_before, whole
 from tallyhouse.sources.folders import require_replaceable
 
 _log = logging.getLogger(__name__)
@@ -21,42 +27,115 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# The types that inference tries, in this order.
+_INFERRED_TYPES = ("bigint", "double", "date")
 
-def read_csv_typed(
-    spark: SparkSession, path: str, schema: StructType | str, multi_line: bool = True
-) -> DataFrame:
-    """Read files by position into declared types. A bad value fails the job that reads it.
-
-    Allowing for quoted line breaks makes each file one task. Where `has_quoted_line_breaks` finds
-    none, `multi_line=False` lets Spark split large files.
-    """
-    return spark.read.schema(schema).csv(path, mode="FAILFAST", multiLine=multi_line, **_DIALECT)
 
+def read_csv_typed(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
+    """Read files by position into the declared types. An empty field is null.
 
-def read_csv_inferred(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
-    """Read files with plain column names and inferred types; empty, NA and NaN become null."""
-    raw = spark.read.csv(
-        path, inferSchema=True, nullValue="NA", mode="FAILFAST", multiLine=multi_line, **_DIALECT
+    Broken quoting and blank lines are refused at once. A record with the wrong number of fields,
+    or with a value that is not exactly of its type, fails any job that reads the record.
+    """
+    multi_line = _check_quoting(spark, path, allow_blank_lines=len(columns) == 1)
+    reader = spark.read.schema(", ".join(f"`{name}` string" for name in columns))
+    fields = reader.csv(path, mode="FAILFAST", multiLine=multi_line, **_DIALECT)
+
+    values, misfits = [], []
+    for name, data_type in columns.items():
+        text = F.nullif(F.col(f"`{name}`"), F.lit(""))
+        value = parse_as(text, data_type)
+        fault = F.concat(F.lit(f" has a {name} that is no {data_type}: "), text)
+        values.append(value.alias(name))
+        misfits.append(F.when(F.isnull(value), fault))
+    misfit = F.coalesce(*misfits)
+    refusal = F.assert_true(F.isnull(misfit), F.concat("_metadata.file_path", misfit))
+    return fields.where(F.isnull(refusal)).select(*values)
+
+
+def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+    """Read files as text under the `plain_name`s of their headers, which must all be the same.
+
+    Empty fields, NA and NaN become null, and blank lines are skipped.
+    """
+    multi_line = _check_quoting(spark, path, allow_blank_lines=True)
+    fields = spark.read.csv(
+        path, mode="FAILFAST", enforceSchema=False, multiLine=multi_line, **_DIALECT
     )
-    return blank_to_null(nan_to_null(raw.toDF(*map(plain_name, raw.columns))))
+    names = list(map(plain_name, fields.columns))
+    return fields.toDF(*names).select(*(unless_missing(name).alias(name) for name in names))
+
 
+def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
+    """`read_csv_text`, with each column in the first type that all of its values have.
 
-def has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
-    """Whether some record spans lines, which leaves an odd number of quotes on its first line."""
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+    No value is lost: a column with one odd value stays text, and so does one of codes like `007`.
+    """
+    texts = read_csv_text(spark, path)
+
+    def fitting_type(name: str) -> Column:
+        plain = F.when(~F.col(name).rlike(r"\A0\d++\z"), F.col(name))
+        fits = (
+            F.when(F.count(parse_observation(plain, kind)) == F.nullifzero(F.count(name)), kind)
+            for kind in _INFERRED_TYPES
+        )
+        return F.coalesce(*fits, F.lit("string"))
+
+    types = texts.select(*map(fitting_type, texts.columns)).first() or ()
+    return texts.withColumns(
+        {name: parse_observation(name, kind) for name, kind in zip(texts.columns, types)}
+    )
 
 
-def write_csv(df: DataFrame, path: str) -> None:
+def write_csv(df: DataFrame, path: str) -> int:
     """Replace a folder of CSV files, whose name and line order follow the order of `df`.
 
-    Null is written as an empty field.
+    Null is written as an empty field. Returns the number of records, counted on their way out.
     """
     require_replaceable(df.sparkSession, path)
-    df.write.csv(path, mode="overwrite", **_DIALECT)
+    written = Observation()
+    df.observe(written, F.count("*").alias("records")).write.csv(path, "overwrite", **_DIALECT)
     _log.info("exported %s", path)
+    return written.get["records"]
 
 
 def plain_name(header: str) -> str:
     """A header as a column name that needs no quoting: `ad.Clicks` becomes `ad_clicks`."""
     return re.sub(r"[^a-z0-9]", "_", header.lower())
+
+
+def _check_quoting(spark: SparkSession, path: str, allow_blank_lines: bool) -> bool:
+    """Refuse the stray and unclosed quotes that Spark forgives, and tell if records span lines.
+
+    Spark can split a file over several tasks only if none does.
+    """
+    line, quote = F.col("value"), F.lit('"')
+    lines = spark.read.text(path).select(
+        line,
+        F.col("_metadata.file_path").alias("file"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
+    )
+
+    def is_record(text: Column) -> Column:
+        return F.isnotnull(csv_fields(text)) & ((text != "") | allow_blank_lines)
+
+    doubtful = lines.where(line.contains(quote) | (line == ""))
+    if doubtful.where(~is_record(line)).isEmpty():
+        return False
+
+    # A line that starts or ends within a quoted field is a record once it gets the quotes it lacks.
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, quote))
+    judged = doubtful.select(
+        "file",
+        "place",
+        quotes.alias("quotes"),
+        is_record(F.concat(line, F.repeat(quote, quotes % 2))).alias("can_start"),
+        is_record(F.concat(quote, line, F.repeat(quote, 1 - quotes % 2))).alias("can_continue"),
+    )
+    in_file = Window.partitionBy("file").orderBy("place")
+    fits = F.when(sum_before("quotes", in_file) % 2 == 0, F.col("can_start"))
+    is_closed = F.sum("quotes").over(whole(in_file)) % 2 == 0
+    sound = judged.select("file", (F.coalesce(fits, "can_continue") & is_closed).alias("is_sound"))
+    if broken := sound.where("NOT is_sound").first():
+        raise InputError(f"{broken.file} has broken quoting or a blank line")
+    return True

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import InputError
-from tallyhouse.functions.parsing import parse_date
-from tallyhouse.sources.csv_files import has_quoted_line_breaks, read_csv_inferred, read_csv_typed
+from tallyhouse.functions.parsing import parse_observation
+from tallyhouse.sources.csv_files import read_csv_text, read_csv_typed
 from tallyhouse.sources.folders import exists
 
 FORMATS = ("parquet", "csv")
@@ -27,8 +27,9 @@ class Table:
         columns: Spark type by column name, in the order of the table's CSV files.
         key: the columns that should identify a row.
         not_null: further columns that every row should fill.
-        csv_names: None if CSV files are read by position. Otherwise they are read by their
-            headers with inferred types, and this maps the headers that differ to column names.
+        csv_names: None if CSV files are read by position, where a bad value is an error. Otherwise
+            they are read by their headers, an unreadable value is missing, and this maps the
+            headers that differ to column names.
     """
 
     name: str
@@ -79,10 +80,9 @@ class Table:
         return reader.parquet(f"{data_dir}/{{{self.name}.parquet}}")
 
     def _read_csv(self, spark: SparkSession, path: str) -> DataFrame:
-        multi_line = "string" in self.columns.values() and has_quoted_line_breaks(spark, path)
         if self.csv_names is None:
-            return read_csv_typed(spark, path, self.schema, multi_line)
-        headed = read_csv_inferred(spark, path, multi_line).withColumnsRenamed(dict(self.csv_names))
+            return read_csv_typed(spark, path, self.columns)
+        headed = read_csv_text(spark, path).withColumnsRenamed(dict(self.csv_names))
         if absent := [name for name in self.columns if name not in headed.columns]:
             raise InputError(f"{path} has no column for {', '.join(absent)}")
         return headed.select(*(_declared(*column) for column in self.columns.items()))
@@ -104,9 +104,9 @@ def register_views(spark: SparkSession, data_dir: str) -> list[str]:
 
 
 def _declared(name: str, data_type: str) -> Column:
-    value = F.col(name)
-    typed = parse_date(value.cast("string")) if data_type == "date" else value.cast(data_type)
-    return typed.alias(name)
+    # Data-frame tools write a whole number as `3.0` when its column has gaps.
+    text = F.regexp_replace(name, r"\.0*+\z", "") if data_type in ("int", "bigint") else name
+    return parse_observation(text, data_type).alias(name)
 
 
 JOBS = Table(
