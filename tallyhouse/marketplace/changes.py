@@ -4,6 +4,8 @@ The log repeats rows and delivers some late, so nothing here depends on the orde
 job's versions the one changed last wins, and any logged version beats the extracted one.
 """
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from tallyhouse.sources.folders import is_complete
 from tallyhouse.sources.results import replace_partitions, replace_table
 from tallyhouse.sources.tables import JOBS
 from tallyhouse.sources.versioned import KeyedTable
-from tallyhouse.sources.workspace import materialize
+from tallyhouse.sources.workspace import cached, materialize
 
 _VERSION_SCHEMA = f"{JOBS.schema}, changed_at timestamp_ntz, update_id bigint, in_extract boolean"
 _REPORT_COUNTS = ("posted_before", "posted_after", "booked_before", "booked_after")
@@ -45,16 +47,30 @@ def stored_jobs(spark: SparkSession, path: str, extract: DataFrame) -> KeyedTabl
     return table
 
 
-def merge_log(table: KeyedTable, updates: DataFrame, batches: int) -> None:
-    """Merge the log in `batches` equal spans of arrival time. Merging it again changes nothing."""
-    arrival = F.expr("timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01', arrived_at)")
-    first, last = updates.agg(F.min(arrival), F.max(arrival)).first()
+def arrival_spans(updates: DataFrame, count: int) -> list[DataFrame]:
+    """The log cut into equal spans of arrival time, by filters that reach its files."""
+    first, last = updates.agg(F.min("arrived_at"), F.max("arrived_at")).first()
     if first is None:
-        return
-    span = F.floor((arrival - first) * batches / (last - first + 1))
-    for number in range(batches):
-        arrivals = as_versions(updates.where(span == number))
-        table.merge(arrivals, table.last_batch() + 1, latest_versions)
+        return []
+    arrival = F.col("arrived_at")
+    starts = [
+        F.lit((first + (last - first) * number // count).isoformat()).cast("timestamp_ntz")
+        for number in range(count)
+    ]
+    spans = [(arrival >= start) & (arrival < stop) for start, stop in pairwise(starts)]
+    return list(map(updates.where, [*spans, arrival >= starts[-1]]))
+
+
+def merge_updates(table: KeyedTable, updates: DataFrame) -> None:
+    """Store those of the updates that beat their job's stored version. A repeat writes nothing."""
+    version = F.struct("changed_at", "update_id")
+    with cached(latest_versions(as_versions(updates))) as arrivals:
+        stored = table.read_keys(arrivals).select("job_id", version.alias("stored"), "in_extract")
+        compared = arrivals.drop("in_extract").join(stored, "job_id", "left")
+        newer = compared.where(F.isnull("stored") | (version > F.col("stored"))).drop("stored")
+        with cached(newer.fillna(False, "in_extract")) as winners:
+            if not winners.isEmpty():
+                table.upsert(winners, table.last_batch() + 1)
 
 
 def with_action(versions: DataFrame) -> DataFrame:

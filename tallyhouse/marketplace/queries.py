@@ -35,55 +35,59 @@ def monthly_activity(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Export jobs posted and jobs booked per month of the year, with a total."""
-    return _publish(reports.MONTHLY_ACTIVITY, spark, data_dir, output_dir)
+    return _publish(reports.MONTHLY_ACTIVITY, JOBS.read(spark, data_dir), output_dir)
 
 
 def new_vs_repeat(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export first-time and returning booking customers per month of the year."""
-    return _publish(reports.NEW_VS_REPEAT, spark, data_dir, output_dir)
+    return _publish(reports.NEW_VS_REPEAT, JOBS.read(spark, data_dir), output_dir)
 
 
 def cohort_conversion(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Export how many of each month's posts were booked at all, and within five days."""
-    return _publish(reports.COHORT_CONVERSION, spark, data_dir, output_dir)
+    return _publish(reports.COHORT_CONVERSION, JOBS.read(spark, data_dir), output_dir)
 
 
 def booking_rate_by_area(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Export the ranking of job areas by the share of their jobs that were booked."""
-    return _publish(reports.BOOKING_RATE_BY_AREA, spark, data_dir, output_dir)
+    ranking = rates.ranked_by_area(JOBS.read(spark, data_dir))
+    reports.BOOKING_RATE_BY_AREA.export(ranking, output_folder(spark, output_dir))
+    return ranking
 
 
 def booking_rate_by_channel(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Export the ranking of acquisition channels by the share of their jobs that were booked."""
-    return _publish(reports.BOOKING_RATE_BY_CHANNEL, spark, data_dir, output_dir)
+    ranking = rates.ranked_by_channel(*read_all(spark, data_dir, JOBS, CATEGORIES))
+    reports.BOOKING_RATE_BY_CHANNEL.export(ranking, output_folder(spark, output_dir))
+    return ranking
 
 
 def single_booking_users(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Export the one-time-booker figure: bookings of customers who booked on one date only."""
-    return _publish(reports.SINGLE_BOOKING_USERS, spark, data_dir, output_dir)
+    return _publish(reports.SINGLE_BOOKING_USERS, JOBS.read(spark, data_dir), output_dir)
 
 
 def bid_stats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the number of bids and the mean price of every job that has bids."""
-    return _publish(reports.BID_STATS, spark, data_dir, output_dir)
+    return _publish(reports.BID_STATS, bids.job_totals(BIDS.read(spark, data_dir)), output_dir)
 
 
 def top_bids(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export each job's highest price with every provider who asked it."""
-    return _publish(reports.TOP_BIDS, spark, data_dir, output_dir)
+    return _publish(reports.TOP_BIDS, BIDS.read(spark, data_dir), output_dir)
 
 
 def bid_histogram(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export how many jobs drew one bid, two bids and so on."""
-    return _publish(reports.BID_HISTOGRAM, spark, data_dir, output_dir)
+    return _publish(reports.BID_HISTOGRAM, bids.job_totals(BIDS.read(spark, data_dir)), output_dir)
 
 
 def area_report_formatted(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +102,7 @@ def bid_report_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Export the payments per job in one order over all files, and give each line's place."""
-    rows = bids.numbered_payments(BIDS.read(spark, data_dir))
+    rows = bids.numbered_payments(bids.job_totals(BIDS.read(spark, data_dir)))
     reports.BID_STATS.export(rows, output_folder(spark, output_dir))
     return rows.withColumn("avg_payment", reports.PAYMENT.text())
 
@@ -310,13 +314,22 @@ def job_change_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.change_kinds(*read_all(spark, data_dir, JOBS, JOB_UPDATES))
 
 
+def booking_report_backfill(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store each posting month's bookings as they were known on every day that brought changes."""
+    daily = history.reports_as_known(*read_all(spark, data_dir, JOBS, JOB_UPDATES))
+    return replace_table(daily, f"{output_folder(spark, output_dir)}/daily_booking_reports")
+
+
 def jobs_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
     """Merge the change log into the stored jobs table, batch by batch, instead of reloading it."""
     jobs, updates = read_all(spark, data_dir, JOBS, JOB_UPDATES)
     table = changes.stored_jobs(spark, f"{output_folder(spark, output_dir)}/current_jobs", jobs)
-    changes.merge_log(table, updates, batches)
+    for arrivals in changes.arrival_spans(updates, batches):
+        changes.merge_updates(table, arrivals)
     return changes.with_action(table.read())
 
 
@@ -328,10 +341,8 @@ def monthly_activity_refresh(
     return changes.refresh_monthly_report(*read_all(spark, data_dir, JOBS, JOB_UPDATES), path)
 
 
-def _publish(
-    report: reports.Report, spark: SparkSession, data_dir: str, output_dir: str | None
-) -> DataFrame:
-    """Compute a report once, write its CSV files, and return its typed rows."""
-    rows = checkpoint(report.compute(*read_all(spark, data_dir, *report.inputs)))
-    report.export(rows, output_folder(spark, output_dir))
+def _publish(report: reports.Report, source: DataFrame, output_dir: str | None) -> DataFrame:
+    """Compute a report of one input once, write its CSV files, and return its typed rows."""
+    rows = checkpoint(report.compute(source))
+    report.export(rows, output_folder(source.sparkSession, output_dir))
     return rows

@@ -35,13 +35,15 @@ def require_replaceable(spark: SparkSession, path: str) -> None:
         raise TallyhouseError(f"{path} holds files that are not Spark output; choose another path")
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The one full spelling of a path, with its file system."""
+    file_system, location = _hadoop_path(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def require_apart(spark: SparkSession, source: str, target: str) -> None:
     """Refuse to write a copy over its own source, which would be gone before it was read."""
-    qualified = {
-        file_system.makeQualified(location).toString()
-        for file_system, location in (_hadoop_path(spark, path) for path in (source, target))
-    }
-    if len(qualified) == 1:
+    if qualified(spark, source) == qualified(spark, target):
         raise TallyhouseError(f"{target} holds the input; choose another output folder")
 
 

@@ -1,12 +1,15 @@
 """Results as Parquet tables, and small computed results as DataFrames."""
 
 import logging
-from collections.abc import Iterable, Mapping
+import uuid
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -40,6 +43,27 @@ def replace_partitions(df: DataFrame, path: str, partition_by: str) -> None:
     _writer(df, partition_by).option("partitionOverwriteMode", "dynamic").parquet(path)
 
 
+def replace_bucketed(df: DataFrame, path: str, key: Sequence[str], buckets: int) -> None:
+    """Like `replace_table`, but in sorted hash buckets of the key. A hot bucket has many files."""
+    require_replaceable(df.sparkSession, path)
+    dealt = df.withColumn("_bucket", F.pmod(F.hash(*key), F.lit(buckets)))
+    writer = _writer(dealt.hint("rebalance", "_bucket").drop("_bucket"), None)
+    with _table_name(df.sparkSession) as name:
+        writer.bucketBy(buckets, *key).sortBy(*key).saveAsTable(name, "parquet", path=path)
+    _log.info("stored %s", path)
+
+
+def read_bucketed(
+    spark: SparkSession, path: str, schema: str, key: Sequence[str], buckets: int
+) -> DataFrame:
+    """The rows of `replace_bucketed`, which a join on the key does not have to shuffle."""
+    with _table_name(spark) as name:
+        layout = f"CLUSTERED BY ({', '.join(key)}) INTO {buckets} BUCKETS"
+        statement = f"CREATE TABLE {name} ({schema}) USING parquet {layout} LOCATION :path"
+        spark.sql(statement, {"path": path})
+        return spark.table(name)
+
+
 @dataclass(frozen=True)
 class ResultFolder:
     """A folder of named result tables."""
@@ -51,6 +75,16 @@ class ResultFolder:
         return replace_table(df, f"{self.path}/{name}")
 
 
+@contextmanager
+def _table_name(spark: SparkSession) -> Iterator[str]:
+    """Spark knows buckets only through its catalog. Dropping an external table leaves its files."""
+    name = f"tallyhouse_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 def _writer(df: DataFrame, partition_by: str | None) -> DataFrameWriter:
     writer = df.write.partitionBy(partition_by) if partition_by else df.write
     return writer.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)

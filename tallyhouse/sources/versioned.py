@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.errors import TallyhouseError
 from tallyhouse.operators.joins import lookup
-from tallyhouse.sources.folders import exists, glob, remove_own
-from tallyhouse.sources.results import replace_table, small_frame
-from tallyhouse.sources.workspace import cached, measured, temporary_tables
+from tallyhouse.sizing import shuffle_partitions
+from tallyhouse.sources.folders import exists, glob, qualified, remove_own, write_new_file
+from tallyhouse.sources.results import read_bucketed, replace_bucketed, replace_table, small_frame
+from tallyhouse.sources.workspace import cached, temporary_tables
 
 # The number of the rows that a table starts with. Streams count their batches from 0.
 INITIAL_BATCH = -1
@@ -28,23 +29,24 @@ Transform = Callable[[DataFrame], DataFrame]
 class BatchFolders:
     """Folders `batch=<n>` under one path, which together make a log."""
 
+    _MARKER = "_SUCCESS"
+
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self._spark, self._path, self._schema = spark, path, schema
         self._made_here: set[int] = set()
 
     def batches(self, before: float = inf) -> list[int]:
         """The numbers of the complete folders, rising."""
-        markers = glob(self._spark, f"{self._path}/batch=*/_SUCCESS")
-        numbers = (int(re.search(r"(-?\d+)/_SUCCESS$", marker)[1]) for marker in markers)
+        markers = glob(self._spark, f"{self._folder('*')}/{self._MARKER}")
+        numbers = (int(re.search(r"(-?\d+)/[^/]+$", marker)[1]) for marker in markers)
         return sorted(number for number in numbers if number < before)
 
     def write(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store the rows of a batch, in place of an earlier attempt, and return them as stored."""
         _require_not_behind(batch, max(self.batches(), default=None), self._path)
-        folder = f"{self._path}/batch={batch}"
-        if not exists(self._spark, folder):
+        if not exists(self._spark, self._folder(batch)):
             self._made_here.add(batch)
-        return replace_table(rows, folder)
+        return self._store(rows, batch)
 
     def read(self, before: float = inf) -> DataFrame:
         """The rows of every complete batch."""
@@ -56,14 +58,24 @@ class BatchFolders:
         if not batches:
             return small_frame(self._spark, [], schema)
         reader = self._spark.read.schema(schema).option("basePath", self._path)
-        return reader.parquet(*(f"{self._path}/batch={batch}" for batch in batches))
+        return reader.parquet(*map(self._folder, batches))
+
+    def folders(self, before: float = inf) -> list[str]:
+        """The paths of the complete folders."""
+        return list(map(self._folder, self.batches(before)))
 
     def discard_own(self, before: int) -> None:
         """Remove outdated folders that this object made. Those of earlier runs are left alone."""
         for batch in [number for number in self._made_here if number < before]:
-            remove_own(self._spark, f"{self._path}/batch={batch}")
+            remove_own(self._spark, self._folder(batch))
             self._made_here.remove(batch)
 
+    def _folder(self, batch: int | str) -> str:
+        return f"{self._path}/batch={batch}"
+
+    def _store(self, rows: DataFrame, batch: int) -> DataFrame:
+        return replace_table(rows, self._folder(batch))
+
 
 class Versions(BatchFolders):
     """A report that every batch writes anew."""
@@ -81,12 +93,45 @@ class Versions(BatchFolders):
         """The last complete version."""
         return self.read_batches(self.batches(before)[-1:]).drop("batch")
 
+    def outdated_folders(self) -> list[str]:
+        """The folders of all earlier versions, which the report's owner may delete."""
+        return self.folders()[:-1]
+
+
+class _Snapshots(BatchFolders):
+    """Whole copies of a table, each in as many hash buckets as its marker file says."""
+
+    _MARKER = "_BUCKETS_*"
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]):
+        super().__init__(spark, qualified(spark, path), schema)
+        self._key = key
+
+    def buckets(self, batch: int) -> int:
+        (marker,) = glob(self._spark, f"{self._folder(batch)}/{self._MARKER}")
+        return int(marker.rpartition("_")[2])
+
+    def read_batches(self, batches: Sequence[int]) -> DataFrame:
+        if not batches:
+            return super().read_batches(batches)
+        (batch,) = batches
+        layout = self._schema, self._key, self.buckets(batch)
+        rows = read_bucketed(self._spark, self._folder(batch), *layout)
+        return rows.selectExpr("*", f"{batch}L AS batch")
+
+    def _store(self, rows: DataFrame, batch: int) -> DataFrame:
+        folder, buckets = self._folder(batch), shuffle_partitions(rows)
+        replace_bucketed(rows, folder, self._key, buckets)
+        write_new_file(self._spark, f"{folder}/{self._MARKER.replace('*', str(buckets))}", b"")
+        return self.read_batches([batch]).select(*rows.columns)
+
 
 class KeyedTable:
     """A table in which a batch replaces the rows of the keys it touches and writes no others.
 
     It is stored as a snapshot and the changes since, which are folded into a new snapshot every
-    `compact_every` batches. Keys are never null.
+    `compact_every` batches. The snapshot is bucketed by key, so a small batch reads only its own
+    buckets, and a large one is shuffled to the stored rows and not they to it. Keys are never null.
     """
 
     def __init__(
@@ -97,7 +142,7 @@ class KeyedTable:
         key: Sequence[str],
         compact_every: int = 16,
     ):
-        self._snapshots = BatchFolders(spark, f"{path}/snapshots", schema)
+        self._snapshots = _Snapshots(spark, f"{path}/snapshots", schema, key)
         self._changes = BatchFolders(spark, f"{path}/changes", schema)
         self._path, self._key, self._compact_every = path, list(key), compact_every
 
@@ -106,6 +151,11 @@ class KeyedTable:
         snapshot, changes = self._pieces()
         return max(snapshot + changes, default=None)
 
+    def outdated_folders(self) -> list[str]:
+        """The folders that the last snapshot has replaced, which the table's owner may delete."""
+        last = max(self._snapshots.batches(), default=-inf)
+        return self._snapshots.folders(before=last) + self._changes.folders(before=last + 1)
+
     def initialize(self, rows: DataFrame) -> None:
         """Store the rows that the table starts with, unless it exists already."""
         if self.last_batch() is None:
@@ -116,19 +166,37 @@ class KeyedTable:
         snapshot, changes = self._pieces(before)
         rows = self._snapshots.read_batches(snapshot)
         if changes:
-            changed = self._changes.read_batches(changes)
-            last = changed.groupBy(*self._key).agg(F.max("batch").alias("_last"))
-            versions = lookup(rows.unionByName(changed), last, self._key)
-            rows = versions.where("_last IS NULL OR batch = _last")
-        return rows.drop("batch", "_last")
+            rows = self._overlaid(rows, self._changes.read_batches(changes))
+        return rows.drop("batch")
+
+    def read_keys(self, wanted: DataFrame, before: float = inf) -> DataFrame:
+        """Like `read`, for the keys that `wanted` has. It is read at once, so cache it first."""
+        snapshot, changes = self._pieces(before)
+        keys, leading = wanted.select(*self._key).distinct(), F.col(self._key[0])
+        # Spark skips buckets by a list of values, and files and row groups by a range.
+        rows, *extremes = wanted.agg(F.count("*"), F.min(leading), F.max(leading)).first()
+        may_match = leading.between(*extremes)
+        if snapshot and rows <= self._snapshots.buckets(*snapshot):
+            may_match = leading.isin([value for (value,) in wanted.select(leading).collect()])
+
+        def matching(folders: BatchFolders, batches: list[int]) -> DataFrame:
+            near = folders.read_batches(batches).where(may_match)
+            return lookup(near, keys, self._key, "left_semi")
+
+        found = matching(self._snapshots, snapshot)
+        if changes:
+            found = self._overlaid(found, matching(self._changes, changes))
+        return found.drop("batch")
 
     def upsert(self, rows: DataFrame, batch: int) -> DataFrame:
         """Put the rows in place of the stored ones of the same keys, and return them as stored."""
         _require_not_behind(batch, self.last_batch(), self._path)
         snapshot, changes = self._pieces(before=batch)
+        if not snapshot:
+            return self._snapshots.write(rows, batch)
         if len(changes) >= self._compact_every:
             self._compact(snapshot, changes)
-        return self._store(self._changes if snapshot else self._snapshots, rows, batch)
+        return self._changes.write(rows.sortWithinPartitions(*self._key), batch)
 
     def merge(self, rows: DataFrame, batch: int, combine: Transform) -> None:
         """Replace the stored rows of a batch's keys by what `combine` makes of them and the batch.
@@ -143,15 +211,14 @@ class KeyedTable:
         self, rows: DataFrame, batch: int, combine: Transform
     ) -> Iterator[tuple[DataFrame, DataFrame]]:
         """Merge a batch and yield its keys' rows before and after, for a report to follow."""
-        snapshot, changes = self._pieces(before=batch)
-        if not snapshot:
+        if not self._snapshots.batches(before=batch):
             after = self.upsert(combine(rows), batch)
             yield after.limit(0), after
             return
         with (
             temporary_tables(rows.sparkSession),
             cached(combine(rows)) as arrivals,
-            cached(self._stored_for(arrivals, snapshot, changes)) as before,
+            cached(self.read_keys(arrivals, before=batch)) as before,
         ):
             yield before, self.upsert(combine(before.unionByName(arrivals)), batch)
 
@@ -160,32 +227,18 @@ class KeyedTable:
         snapshot = self._snapshots.batches(before)[-1:]
         return snapshot, [n for n in self._changes.batches(before) if snapshot and n > snapshot[0]]
 
-    def _stored_for(self, rows: DataFrame, snapshot: list[int], changes: list[int]) -> DataFrame:
-        """The current rows of the given rows' keys. Files outside their range are not read."""
-        leading = self._key[0]
-        in_range = F.col(leading).between(*rows.agg(F.min(leading), F.max(leading)).first())
-        base = self._snapshots.read_batches(snapshot).where(in_range)
-        changed = self._changes.read_batches(changes).where(in_range)
-        asked = rows.selectExpr(*self._key, f"{snapshot[0]}L AS batch", "true AS _is_asked")
-        # Each key that is asked for, with the last batch that holds it.
-        places = (
-            asked.union(changed.select(*self._key, "batch", F.lit(False)))
-            .groupBy(*self._key)
-            .agg(F.max("batch").alias("batch"), F.bool_or("_is_asked").alias("_is_asked"))
-            .where("_is_asked")
-        )
-        stored = base.unionByName(changed)
-        return lookup(stored, measured(places), [*self._key, "batch"], "left_semi").drop("batch")
+    def _overlaid(self, base: DataFrame, changed: DataFrame) -> DataFrame:
+        """Each key's rows from the last batch that changed it, or else from the snapshot."""
+        last = changed.groupBy(*self._key).agg(F.max("batch").alias("batch"))
+        untouched = lookup(base, last.drop("batch"), self._key, "left_anti")
+        return untouched.unionByName(lookup(changed, last, [*self._key, "batch"], "left_semi"))
 
     def _compact(self, snapshot: list[int], changes: list[int]) -> None:
-        self._store(self._snapshots, self.read(before=changes[-1] + 1), changes[-1])
+        self._snapshots.write(self.read(before=changes[-1] + 1), changes[-1])
         # The pieces that were just folded stay until next time, for readers still on them.
         self._snapshots.discard_own(before=snapshot[0])
         self._changes.discard_own(before=changes[0])
 
-    def _store(self, folders: BatchFolders, rows: DataFrame, batch: int) -> DataFrame:
-        return folders.write(rows.sortWithinPartitions(*self._key), batch)
-
 
 def _require_not_behind(batch: int, last_stored: int | None, path: str) -> None:
     """Refuse a stream that has lost its checkpoint, whose batches would hide under older ones."""

@@ -1,6 +1,7 @@
 """Streams and merges give the same result however their input is cut up and wherever they stop."""
 
 import itertools
+import re
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
@@ -11,6 +12,7 @@ import pytest
 
 from tallyhouse import catalog
 from tallyhouse.errors import TallyhouseError
+from tallyhouse.marketplace.changes import arrival_spans
 from tallyhouse.marketplace.queries import jobs_upsert, monthly_activity_refresh
 from tallyhouse.operators.totals import sums
 from tallyhouse.sources import tables, versioned
@@ -20,7 +22,15 @@ from tallyhouse.streaming.bids import stream_top_bids
 from tallyhouse.streaming.scoring import stream_score_holdout
 from tallyhouse.streaming.stores import LiveTables
 from tests.awkward import FILES_PER_TABLE
-from tests.support import assert_matches_sql, assert_rows, deliver, frame
+from tests.support import (
+    NO_BROADCASTS,
+    assert_matches_sql,
+    assert_rows,
+    deliver,
+    frame,
+    plan_of,
+    with_settings,
+)
 
 # Per job: the tables that arrive piece by piece, and those that are there from the start.
 INPUTS = {
@@ -61,7 +71,7 @@ def stop_at_write(patch, number: int, is_complete: bool) -> None:
 def test_deliveries_stops_and_restarts(spark, awkward_dir, tmp_path, monkeypatch, name):
     job, (arriving, static) = catalog.jobs()[name], INPUTS[name]
     folders = str(tmp_path / "in"), str(tmp_path / "out")
-    writes_per_batch = 1 if arriving == [tables.BIDS] else 2
+    writes_per_batch = 1 if arriving == [tables.BIDS] or job is jobs_upsert else 2
     stops = {1: (1, False), 2: (writes_per_batch, True)}
     copy_pieces(awkward_dir, tmp_path / "in", static)
 
@@ -125,6 +135,21 @@ def test_an_older_version_that_arrives_late_does_not_win(spark, tmp_path):
     assert_rows(current, [("j", "u", None, None, "cancelled", 2, "updated")])
 
 
+def test_merging_the_same_log_again_writes_nothing(spark, awkward_dir, tmp_path):
+    jobs_upsert(spark, awkward_dir, str(tmp_path))
+    written = set(tmp_path.rglob("*"))
+    jobs_upsert(spark, awkward_dir, str(tmp_path), batches=2)
+    assert set(tmp_path.rglob("*")) == written
+
+
+def test_a_span_of_arrivals_is_chosen_in_the_scan(spark, awkward_dir):
+    updates = JOB_UPDATES.read(spark, awkward_dir)
+    spans = arrival_spans(updates, 3)
+    assert sum(span.count() for span in spans) == updates.count()
+    (pushed,) = re.findall("PushedFilters: .*", plan_of(spans[1], "formatted"))
+    assert "GreaterThanOrEqual(arrived_at" in pushed and "LessThan(arrived_at" in pushed
+
+
 class TestMonthlyRefresh:
     MAY, JUNE, JULY = (date(2015, month, 1) for month in (5, 6, 7))
 
@@ -176,6 +201,27 @@ class TestKeyedTable:
         assert written.to_pylist() == [{"key": 7, "total": 6}]
         assert_rows(table.read(), [(key, 6 if key == 7 else 1) for key in range(100)])
 
+    def test_a_small_batch_opens_only_its_own_bucket(self, spark, tmp_path):
+        table = self.counters(spark, tmp_path)
+        table.initialize(frame(spark, self.SCHEMA, [(key, 1) for key in range(1_000)]))
+        files = tmp_path.glob("snapshots/*/*.parquet")
+        others = [path for path in files if 7 not in pq.read_table(path)["key"].to_pylist()]
+        assert len(others) == 7
+        # The other buckets are made unreadable for the test.
+        for path in others:
+            path.write_bytes(b"not Parquet")
+        table.merge(frame(spark, self.SCHEMA, [(7, 2)]), 0, self.add_up)
+        assert_rows(table.read_keys(frame(spark, self.SCHEMA, [(7, 0)])), [(7, 3)])
+
+    def test_a_large_batch_leaves_the_stored_rows_in_place(self, spark, tmp_path):
+        table = self.counters(spark, tmp_path)
+        table.initialize(frame(spark, self.SCHEMA, [(key, 1) for key in range(1_000)]))
+        with with_settings(spark, NO_BROADCASTS):
+            many = table.read_keys(spark.range(900, 2_000).selectExpr("int(id) AS key"))
+            assert plan_of(many).count("Exchange") == 1 and "Bucketed: true" in plan_of(many)
+            assert_rows(many, [(key, 1) for key in range(900, 1_000)])
+        assert not spark.catalog.listTables(pattern="tallyhouse*")
+
     def test_a_stream_that_starts_over_is_refused(self, spark, tmp_path):
         table, rows = self.counters(spark, tmp_path), frame(spark, self.SCHEMA, [(1, 1)])
         for batch in (0, 1):
@@ -193,3 +239,7 @@ class TestKeyedTable:
         assert_rows(table.read(), [(-1, 1), (0, 3), (1, 2)])
         assert (tmp_path / "snapshots" / "batch=-1").exists()
         assert not (tmp_path / "changes" / "batch=0").exists()
+
+        outdated = {"/".join(Path(folder).parts[-2:]) for folder in table.outdated_folders()}
+        stored = {str(path.relative_to(tmp_path)) for path in tmp_path.glob("*/batch=*")}
+        assert stored - outdated == {"snapshots/batch=3", "changes/batch=4"}
