@@ -35,10 +35,10 @@ def panel_gaps(cells: DataFrame) -> DataFrame:
     return cells.agg(F.array(*map(F.expr, rows)).alias("gaps")).select(F.inline("gaps"))
 
 
-def rows_per_day(panel: DataFrame) -> DataFrame:
-    """Per day of a merged panel: its rows, and how many of them have negative sales."""
-    return panel.groupBy("obs_date").agg(
-        F.count("*").alias("n_rows"), F.count_if(F.col("sales") < 0).alias("negative_rows")
+def rows_per_day(cells: DataFrame) -> DataFrame:
+    """Per day of `daily_cells`: its rows, and how many of them have negative sales."""
+    return cells.groupBy("obs_date").agg(
+        F.sum("panel_rows").alias("n_rows"), F.sum("negative_rows").alias("negative_rows")
     )
 
 

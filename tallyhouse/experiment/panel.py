@@ -6,11 +6,11 @@ per city and day, from which any sum over the pairs follows by multiplication: r
 nothing, and a city has at most one cell per calendar day however many rows it holds.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import merge_natural
-from tallyhouse.operators.missing import nan_to_null
+from tallyhouse.operators.missing import having, nan_to_null
 
 PANEL_COLUMNS = ("gma", "obs_date", "gma_group", "ad_clicks", "cost_clicks", "sales")
 
@@ -44,31 +44,39 @@ def traced_panel(spend: DataFrame, assignment: DataFrame, sales: DataFrame) -> D
     return nan_to_null(merged).select(*PANEL_COLUMNS, *sources).fillna(False, list(sources))
 
 
-def rows_as_cells(traced: DataFrame) -> DataFrame:
-    """Each row of a `traced_panel` as a cell of its own, for when the panel is stored anyway.
+def daily_cells(traced: DataFrame, *extras: Column) -> DataFrame:
+    """A `traced_panel` as a few cells per day, which hold all cities of one arm and set of sources.
 
-    Sums over these cells equal those over `panel_cells`, but a city-day may have several.
+    Their gaps and sales add up to those of `panel_cells`. `extras` are further aggregates.
     """
-    return traced.selectExpr(
-        "gma",
-        "obs_date",
-        "gma_group",
-        "has_assignment",
+    sources = ("has_assignment", "has_sales", "has_spend")
+    cells = traced.groupBy("obs_date", "gma_group", *sources, F.isnull("gma").alias("no_city")).agg(
+        F.max("gma").alias("gma"),
+        F.count("*").alias("panel_rows"),
+        F.count("sales").alias("sales_n"),
+        F.sum("sales").alias("sales_sum"),
+        F.var_pop("sales").alias("sales_variance"),
+        F.count("ad_clicks").alias("clicks_n"),
+        F.count("cost_clicks").alias("cost_n"),
+        F.count_if(F.col("sales") < 0).alias("negative_rows"),
+        *extras,
+    )
+    # The panel's rows are paired already, so each stands for itself alone.
+    return cells.selectExpr(
+        "*",
         "bigint(has_sales) AS sales_rows",
-        "bigint(sales IS NOT NULL) AS sales_n",
-        "sales AS sales_sum",
-        "0D AS sales_variance",
         "bigint(has_spend) AS spend_rows",
-        "bigint(ad_clicks IS NOT NULL) AS clicks_n",
-        "bigint(cost_clicks IS NOT NULL) AS cost_n",
-        "cost_clicks AS cost_sum",
-        "0D AS cost_variance",
         "1L AS sales_copies",
         "1L AS spend_copies",
-        "1L AS panel_rows",
     )
 
 
+def rows_as_pairs(merged: DataFrame) -> DataFrame:
+    """The rows of a merged panel in the place of `dated_pairs`, each as a single pair."""
+    complete = having(merged, "obs_date", "sales", "cost_clicks")
+    return complete.selectExpr("gma", "obs_date", "1L AS pairs", "sales", "cost_clicks AS cost")
+
+
 def city_days(spend: DataFrame, sales: DataFrame) -> DataFrame:
     """One cell per city and day of either feed; the rows without a date form a day as well."""
     return _stack(spend, sales).groupBy("gma", "obs_date").agg(*map(F.expr, _CELL_SUMMARY))

@@ -1,6 +1,6 @@
 """Ad cost against sales on days with clicks, as tables small enough to chart."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.experiment.panel import city_days, paired
@@ -18,10 +18,7 @@ def count_grid(spend: DataFrame, sales: DataFrame, bins: int = DEFAULT_BINS) ->
     Each feed is binned and counted before the join, so a city-day gives at most bins² rows.
     """
     spend = _with_clicks(spend)
-    extremes = paired(city_days(spend, sales)).agg(
-        F.min("cost_min"), F.max("cost_max"), F.min("sales_min"), F.max("sales_max")
-    )
-    cost_low, cost_high, sales_low, sales_high = extremes.first()
+    cost_low, cost_high, sales_low, sales_high = _extremes(paired(city_days(spend, sales)))
     cost_bins = _binned(spend, "cost_clicks", "cost", cost_low, cost_high, bins)
     sales_bins = _binned(sales, "sales", "sales", sales_low, sales_high, bins)
     return (
@@ -42,11 +39,22 @@ def correlation(spend: DataFrame, sales: DataFrame) -> DataFrame:
     return _correlation(moments(pairs, ["cost", "sales"], weight="pairs", spread=spread))
 
 
-def of_panel(panel: DataFrame, bins: int = DEFAULT_BINS) -> tuple[DataFrame, DataFrame]:
-    """`count_grid` and `correlation` from a stored panel, whose rows need no pairing any more."""
+def extremes_of_panel() -> list[Column]:
+    """Aggregates of a merged panel that give the extremes of both axes."""
+    is_point = F.expr("ad_clicks > 0 AND cost_clicks IS NOT NULL AND sales IS NOT NULL")
+    return [
+        extreme(F.when(is_point, F.col(column))).alias(f"{axis}_{name}")
+        for axis, column in (("cost", "cost_clicks"), ("sales", "sales"))
+        for name, extreme in (("min", F.min), ("max", F.max))
+    ]
+
+
+def of_panel(
+    panel: DataFrame, cells: DataFrame, bins: int = DEFAULT_BINS
+) -> tuple[DataFrame, DataFrame]:
+    """`count_grid` and `correlation` of a stored panel, given `cells` with its extremes."""
     points = having(_with_clicks(panel), "cost_clicks", "sales")
-    cost, sales = F.col("cost_clicks"), F.col("sales")
-    extremes = points.agg(F.min(cost), F.max(cost), F.min(sales), F.max(sales)).first()
+    cost, sales, extremes = F.col("cost_clicks"), F.col("sales"), _extremes(cells)
     grid = points.groupBy(
         equal_width_bin(cost, *extremes[:2], bins).alias("cost_bin"),
         equal_width_bin(sales, *extremes[2:], bins).alias("sales_bin"),
@@ -58,6 +66,11 @@ def of_panel(panel: DataFrame, bins: int = DEFAULT_BINS) -> tuple[DataFrame, Dat
     return grid, _correlation(moments(points, ["cost_clicks", "sales"]))
 
 
+def _extremes(cells: DataFrame) -> tuple[float, float, float, float]:
+    ends = F.min("cost_min"), F.max("cost_max"), F.min("sales_min"), F.max("sales_max")
+    return cells.agg(*ends).first()
+
+
 def _correlation(cost_and_sales: DataFrame) -> DataFrame:
     both_vary = f"s_0_0 > {noise_floor(0)} AND s_1_1 > {noise_floor(1)}"
     return cost_and_sales.selectExpr(

@@ -1,4 +1,4 @@
-"""The advertising study."""
+"""Setting up an advertising experiment, and studying it afterwards."""
 
 from datetime import date
 
@@ -9,13 +9,14 @@ from tallyhouse.experiment import (
     DEFAULT_LEVEL,
     DEFAULT_MONTH,
     audit,
+    design,
     panel,
     roas,
     scatter,
     seasonality,
 )
 from tallyhouse.parallel import run_together
-from tallyhouse.sources.results import ResultFolder, small_frame
+from tallyhouse.sources.results import ResultFolder, replace_table, small_frame
 from tallyhouse.sources.tables import AD_SPEND, ASSIGNMENT, SALES, read_all
 from tallyhouse.sources.workspace import materialize, output_folder
 
@@ -26,6 +27,26 @@ _SUMMARY_COLUMNS = (
 )
 
 
+def experiment_design_run(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff: date = DEFAULT_CUTOFF,
+    seed: int = 0,
+) -> DataFrame:
+    """Split the cities at random into equal arms that match in their sales before the cutoff.
+
+    The assignment is stored as the table that the study reads, and beside it each arm's size.
+    Returns each city with its median sales, its pair and its arm.
+    """
+    results = ResultFolder(output_folder(spark, output_dir))
+    medians = design.city_medians(SALES.read(spark, data_dir), cutoff)
+    assigned = results.store("city_pairs", design.assign_in_pairs(materialize(medians), seed))
+    replace_table(assigned.select(*ASSIGNMENT.columns), ASSIGNMENT.path(results.path))
+    results.store("arm_sizes", design.arm_sizes(assigned))
+    return assigned
+
+
 def roas_study_run(
     spark: SparkSession,
     data_dir: str,
@@ -45,20 +66,20 @@ def roas_study_run(
     results = ResultFolder(output_folder(spark, output_dir))
     # The feeds are joined once; every later step only reduces the stored panel.
     merged = results.store("panel", panel.traced_panel(*sources))
-    cells = panel.rows_as_cells(merged)
+    cells = materialize(panel.daily_cells(merged, *scatter.extremes_of_panel()))
     state, estimate, *_ = run_together(
         spark,
-        lambda: _audit(merged, results),
-        lambda: _estimate(cells, cutoff, level, results),
+        lambda: _audit(cells, results),
+        lambda: _estimate(merged, cutoff, level, results),
         lambda: _test_seasonality(cells, month, results),
-        lambda: _store_charts(merged, results),
+        lambda: _store_charts(merged, cells, results),
     )
     return results.store("summary", small_frame(spark, [state | estimate], _SUMMARY_COLUMNS))
 
 
-def _audit(merged: DataFrame, results: ResultFolder) -> dict:
-    gaps = results.store("missing_cells", audit.panel_gaps(panel.rows_as_cells(merged)))
-    days = results.store("rows_per_day", audit.rows_per_day(merged))
+def _audit(cells: DataFrame, results: ResultFolder) -> dict:
+    gaps = results.store("missing_cells", audit.panel_gaps(cells))
+    days = results.store("rows_per_day", audit.rows_per_day(cells))
     total = gaps.where("column_name = 'total'").first()
     extent = days.selectExpr(
         "min(obs_date) AS first_date",
@@ -68,8 +89,8 @@ def _audit(merged: DataFrame, results: ResultFolder) -> dict:
     return {"panel_rows": total.panel_rows, "missing_cells": total.missing, **extent.asDict()}
 
 
-def _store_charts(merged: DataFrame, results: ResultFolder) -> None:
-    grid, correlation = scatter.of_panel(merged)
+def _store_charts(merged: DataFrame, cells: DataFrame, results: ResultFolder) -> None:
+    grid, correlation = scatter.of_panel(merged, cells)
     results.store("spend_sales_grid", grid)
     results.store("spend_sales_correlation", correlation)
     results.store("negative_sales", merged.where("sales < 0").select(*audit.NEGATIVE_COLUMNS))
@@ -86,8 +107,8 @@ def _test_seasonality(cells: DataFrame, month: int, results: ResultFolder) -> No
     results.store("arm_contrast", seasonality.contrast(days))
 
 
-def _estimate(cells: DataFrame, cutoff: date, level: float, results: ResultFolder) -> dict:
-    cities = results.store("city_means", roas.city_means(panel.dated_pairs(cells), cutoff))
+def _estimate(merged: DataFrame, cutoff: date, level: float, results: ResultFolder) -> dict:
+    cities = results.store("city_means", roas.city_means(panel.rows_as_pairs(merged), cutoff))
     fit = roas.fit_roas(cities)
-    results.store("coefficients", roas.coefficient_table(cells.sparkSession, fit, level))
+    results.store("coefficients", roas.coefficient_table(merged.sparkSession, fit, level))
     return roas.headline(fit, level)

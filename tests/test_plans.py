@@ -1,6 +1,7 @@
 """What Spark is asked to do: few scans of few columns, few shuffles, and nothing quadratic."""
 
 import re
+from collections.abc import Iterator
 
 import pytest
 
@@ -10,7 +11,7 @@ from tallyhouse.marketplace import activity, bids, customers
 from tallyhouse.operators import joins, quantiles, skew
 from tallyhouse.outcome import features
 from tallyhouse.sources.tables import AD_SPEND, ASSIGNMENT, BIDS, JOBS, SALES, TRAINING, read_all
-from tests.support import plan_of
+from tests.support import plan_of, with_settings
 
 SHUFFLE = re.compile(r"\bExchange (?:hash|range)partitioning")
 
@@ -19,14 +20,32 @@ def scanned_columns(plan: str) -> list[set[str]]:
     return [set(re.findall(r"(\w+)#", scan)) for scan in re.findall(r"FileScan \w+ \[(.*?)]", plan)]
 
 
+@pytest.fixture
+def plans(spark, monkeypatch) -> Iterator[list[str]]:
+    """The plan of every DataFrame that is written or collected during the test."""
+    seen, frames = [], type(spark.range(0))
+
+    def recording(action):
+        def record_and_act(df):
+            seen.append(df._jdf.queryExecution().executedPlan().toString())
+            return action(df)
+
+        return record_and_act
+
+    monkeypatch.setattr(frames, "collect", recording(frames.collect))
+    monkeypatch.setattr(frames, "write", property(recording(frames.write.fget)))
+    with with_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        yield seen
+
+
 @pytest.mark.parametrize(
     "compute, table, columns, shuffles",
     [
         (activity.conversion_by_month_of_year, JOBS, {"posted_date", "booked_date"}, 1),
         (customers.new_and_repeat_by_month_of_year, JOBS, {"user_id", "booked_date"}, 2),
         (customers.count_single_day_bookings, JOBS, {"user_id", "booked_date"}, 1),
-        (bids.payments_by_job, BIDS, {"job_id", "rev_cents"}, 2),
-        (bids.histogram, BIDS, {"job_id"}, 3),
+        (lambda of: bids.payments_by_job(bids.job_totals(of)), BIDS, {"job_id", "rev_cents"}, 2),
+        (lambda of: bids.histogram(bids.job_totals(of)), BIDS, {"job_id"}, 3),
         (features.reduced_design, TRAINING, {"passenger_id", "survived", "sex", "embarked"}, 0),
     ],
 )
@@ -44,8 +63,9 @@ def test_one_scan_of_the_needed_columns(spark, data_dir, compute, table, columns
         ("parse_sales_dates", "EqualTo(feed,gma_sales)"),
     ],
 )
-def test_filters_reach_the_files(spark, data_dir, job, condition):
-    assert condition in plan_of(catalog.jobs()[job](spark, data_dir), "formatted")
+def test_filters_reach_the_files(spark, data_dir, plans, job, condition):
+    catalog.jobs()[job](spark, data_dir).collect()
+    assert condition in plans[0]
 
 
 def test_city_means_never_pair_the_rows_of_the_two_feeds(spark, data_dir):
@@ -58,6 +78,24 @@ def test_only_each_tasks_leaders_are_shuffled(spark, data_dir):
     assert re.search(r"WindowGroupLimit .* Partial", plan)
 
 
+def test_ordinary_jobs_get_their_history_from_one_window(spark, data_dir):
+    plan = plan_of(catalog.jobs()["job_history"](spark, data_dir))
+    assert re.findall(r"Window |Join|ExistingRDD", plan) == ["Window "]
+
+
+@pytest.mark.parametrize(
+    "job, scans",
+    [
+        ("roas_study_run", {"panel": 5}),
+        # Bids are totalled once, searched for hot jobs, and ranked.
+        ("marketplace_report_run", {"working_tables/bids.parquet": 3, "reports": 0}),
+    ],
+)
+def test_a_run_rereads_little_of_what_it_stored(spark, data_dir, tmp_path, plans, job, scans):
+    catalog.jobs()[job](spark, data_dir, str(tmp_path))
+    assert {name: "".join(plans).count(f"{tmp_path}/{name}") for name in scans} == scans
+
+
 class TestLargeInputs:
     @pytest.fixture(autouse=True)
     def only_summaries_are_small(self, spark):
