@@ -32,18 +32,22 @@ def price_quartiles(bids: DataFrame, jobs: DataFrame) -> DataFrame:
 
 
 def outliers(bids: DataFrame, jobs: DataFrame, reach: float) -> DataFrame:
-    """Bids more than `reach` interquartile ranges outside the quartiles of their area and type."""
+    """Bids more than `reach` interquartile ranges outside the quartiles of their area and type.
+
+    As in `price_quartiles`, a null area or type is a group like any other.
+    """
     group = ["area", "bid_type"]
-    offers = having(bids, "rev_cents", "bid_type").drop("time_hours")
-    priced = materialize(with_area(offers, having(jobs, "area")))
+    priced = materialize(with_area(having(bids, "rev_cents").drop("time_hours"), jobs))
+    # Within a struct, null is equal to null in a join.
+    group_key = F.struct(*group).alias("group")
     margin = (F.col("q3") - F.col("q1")) * reach
     fences = exact_quantiles(priced, group, "rev_cents", QUARTILES).select(
-        *group,
+        group_key,
         (F.col("q1") - margin).alias("low_fence"),
         (F.col("q3") + margin).alias("high_fence"),
     )
     return (
-        lookup(priced, measured(fences), group, "inner")
+        lookup(priced.select("*", group_key), measured(fences), ["group"], "inner")
         .where("rev_cents NOT BETWEEN low_fence AND high_fence")
         .select("job_id", "provider_id", *group, "rev_cents", "low_fence", "high_fence")
     )

@@ -99,7 +99,7 @@ class SparkCells:
 
     def for_terms(self, terms: Sequence[str]) -> "Cells":
         """Cells that serve a model of only these terms, and are as cheap to fit as can be."""
-        return _add_up(self.table, terms, MAX_LOCAL_CELLS)
+        return _add_up(self.table, terms)
 
     def likelihood(self, terms: Sequence[str], estimates: np.ndarray) -> Likelihood:
         """The likelihood of the coefficients on these cells."""
@@ -147,20 +147,18 @@ class SparkCells:
 Cells = LocalCells | SparkCells
 
 
-def count_cells(
-    df: DataFrame, label: str, columns: Sequence[str], max_local_cells: int = MAX_LOCAL_CELLS
-) -> Cells:
+def count_cells(df: DataFrame, label: str, columns: Sequence[str]) -> Cells:
     """Count both outcomes per combination of the columns, over complete rows labelled 0 or 1."""
     rows = having(df, *columns).where(F.col(label).isin(0, 1))
     outcome = F.col(label).cast("int")
     counted = rows.withColumns({"_positives": outcome, "_negatives": 1 - outcome})
-    return _add_up(counted, columns, max_local_cells)
+    return _add_up(counted, columns)
 
 
-def _add_up(counted: DataFrame, columns: Sequence[str], max_local_cells: int) -> Cells:
+def _add_up(counted: DataFrame, columns: Sequence[str]) -> Cells:
     totals = counted.groupBy(*columns).agg(*sums("_positives", "_negatives"))
     cells = measured(totals).withColumn(INTERCEPT, F.lit(1))
-    few = cells.limit(max_local_cells + 1).collect()
-    if len(few) > max_local_cells:
+    few = cells.limit(MAX_LOCAL_CELLS + 1).collect()
+    if len(few) > MAX_LOCAL_CELLS:
         return SparkCells(cells)
     return LocalCells(pd.DataFrame(sorted(few), columns=cells.columns, dtype=float))

@@ -41,7 +41,7 @@ def candidate_design(passengers: DataFrame) -> DataFrame:
 def likelihood_ratio_tests(passengers: DataFrame) -> Iterator[dict]:
     """Per unused column: how much its terms improve a logistic model of class and sex.
 
-    A column whose terms cannot be fitted has no statistic.
+    A column whose terms cannot be fitted has no statistic, but a `reason` that names the term.
     """
     extra_terms = [term for terms in CANDIDATE_TERMS.values() for term in terms]
     cells = count_cells(candidate_design(passengers), LABEL, [*BASE_TERMS, *extra_terms])
@@ -54,8 +54,8 @@ def likelihood_ratio_tests(passengers: DataFrame) -> Iterator[dict]:
         record = {"column_name": column, "terms": len(terms), "train_rows": base.train_rows}
         try:
             wider = fit(*BASE_TERMS, *terms)
-        except FitError:
-            yield record
+        except FitError as error:
+            yield record | {"reason": str(error)}
             continue
         ratio = 2 * (wider.log_likelihood - base.log_likelihood)
         p_value = reported(chi_squared_p_value(ratio, len(terms)))

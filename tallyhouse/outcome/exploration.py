@@ -7,11 +7,9 @@ from tallyhouse.operators.missing import having
 from tallyhouse.operators.profiling import column_info, level_counts
 from tallyhouse.operators.totals import sums
 from tallyhouse.outcome import LABEL
-from tallyhouse.outcome.features import factors, has_known_cabin
+from tallyhouse.outcome.features import MODEL_FACTORS, factors, has_known_cabin
 from tallyhouse.sources.tables import HOLDOUT, TRAINING
 
-BREAKDOWN_FACTORS = ("deck", "pclass", "sex", "alone", "age_band", "embarked")
-
 
 def column_profile(training: DataFrame, holdout: DataFrame) -> DataFrame:
     """The type and completeness of every column of both tables."""
@@ -25,7 +23,7 @@ def column_profile(training: DataFrame, holdout: DataFrame) -> DataFrame:
 def breakdown(training: DataFrame) -> DataFrame:
     """Outcome counts per factor and level, for `all` passengers and those with a `known_cabin`."""
     rows = having(training, LABEL).withColumn("known_cabin", has_known_cabin())
-    counts = level_counts(rows, factors(*BREAKDOWN_FACTORS), by=[LABEL, "known_cabin"])
+    counts = level_counts(rows, factors(*MODEL_FACTORS), by=[LABEL, "known_cabin"])
     subsets = F.expr("IF(known_cabin, array('all', 'known_cabin'), array('all'))")
     return (
         counts.withColumn("subset", F.explode(subsets))

@@ -32,6 +32,7 @@ _DUMMIES = {
     "embarked": {"embarked_c": "C", "embarked_s": "S"},
 }
 
+MODEL_FACTORS = ("pclass", "alone", *_DUMMIES)
 FULL_TERMS = ("pclass", "alone", *(term for levels in _DUMMIES.values() for term in levels))
 REDUCED_TERMS = ("male_c", "male_s", "female")
 
@@ -55,6 +56,11 @@ def factors(*names: str) -> dict[str, Column]:
     return {name: factor(name) for name in names}
 
 
+def labelled(passengers: DataFrame) -> DataFrame:
+    """The passengers whose outcome is 0 or 1."""
+    return passengers.where(F.col(LABEL).isin(0, 1))
+
+
 def has_known_cabin() -> Column:
     """Whether the cabin names a real deck."""
     return F.coalesce(factor("deck") != ODD_DECK, F.lit(False))
@@ -80,7 +86,7 @@ def with_full_terms(passengers: DataFrame) -> DataFrame:
 
 def full_design(passengers: DataFrame) -> DataFrame:
     """Id, label and `FULL_TERMS` of the well-documented passengers with a label and a class."""
-    rows = with_full_terms(_labelled(passengers.where(has_full_terms())))
+    rows = with_full_terms(labelled(passengers.where(has_full_terms())))
     return rows.select("passenger_id", LABEL, *FULL_TERMS)
 
 
@@ -98,7 +104,7 @@ def with_reduced_terms(passengers: DataFrame) -> DataFrame:
 
 def reduced_design(passengers: DataFrame) -> DataFrame:
     """Id, label and `REDUCED_TERMS` of the labelled passengers with a port."""
-    rows = with_reduced_terms(_labelled(having(passengers, "embarked")))
+    rows = with_reduced_terms(labelled(having(passengers, "embarked")))
     return rows.select("passenger_id", LABEL, *REDUCED_TERMS)
 
 
@@ -109,7 +115,3 @@ def is_scorable() -> Column:
 
 def _is_well_documented() -> Column:
     return has_known_cabin() & F.isnotnull("age") & ~F.isnan("age") & F.isnotnull("embarked")
-
-
-def _labelled(passengers: DataFrame) -> DataFrame:
-    return passengers.where(F.col(LABEL).isin(0, 1))

@@ -57,7 +57,7 @@ def known_cabin_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far the holdout's passengers differ from those that the models learned from."""
-    compared = factors("pclass", "sex", "alone", "deck", "embarked")
+    compared = factors(*features.MODEL_FACTORS)
     return profiling.drift(*read_all(spark, data_dir, TRAINING, HOLDOUT), compared)
 
 
@@ -85,7 +85,8 @@ def unused_column_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_frame(
         spark,
         candidates.likelihood_ratio_tests(TRAINING.read(spark, data_dir)),
-        "column_name string, terms int, train_rows bigint, lr_statistic double, lr_p_value double",
+        "column_name string, terms int, train_rows bigint, lr_statistic double, "
+        "lr_p_value double, reason string",
     )
 
 

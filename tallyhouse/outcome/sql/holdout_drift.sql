@@ -1,9 +1,12 @@
 WITH levels AS (
     SELECT is_training,
-           unnest(['pclass', 'sex', 'alone', 'deck', 'embarked']) AS factor,
+           unnest(['pclass', 'sex', 'alone', 'deck', 'embarked', 'age_band']) AS factor,
            unnest([
                pclass::VARCHAR, sex, if(sibsp = 0 AND parch = 0, '1', '0'),
-               nullif(left(cabin, 1), ''), embarked
+               nullif(left(cabin, 1), ''), embarked,
+               CASE WHEN age < 15 THEN 'Child' WHEN age < 30 THEN 'Twenties'
+                    WHEN age < 40 THEN 'Thirties' WHEN age < 50 THEN 'Forties'
+                    WHEN age < 60 THEN 'Fifties' WHEN NOT isnan(age) THEN 'Seniors' END
            ]) AS level
     FROM (
         SELECT *, true AS is_training FROM passengers_train

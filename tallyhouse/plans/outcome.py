@@ -1,21 +1,17 @@
-"""The outcome study."""
-
-import logging
+"""The outcome study, and predictions for every passenger."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyhouse.errors import FitError
 from tallyhouse.models.logistic import fit_logit, fit_penalized
 from tallyhouse.operators.profiling import describe_numeric
-from tallyhouse.outcome import exploration, modelling
+from tallyhouse.outcome import LABEL, exploration, modelling, prediction
 from tallyhouse.outcome.features import FULL_TERMS, REDUCED_TERMS
 from tallyhouse.parallel import run_together
 from tallyhouse.sources.results import ResultFolder, small_frame
 from tallyhouse.sources.tables import HOLDOUT, TRAINING, read_all
 from tallyhouse.sources.workspace import output_folder
 
-_log = logging.getLogger(__name__)
-
 _SUMMARY_COLUMNS = (
     "model string, train_rows bigint, train_rate double, accuracy double, "
     "baseline_accuracy double, scored_rows bigint, predicted_rate double"
@@ -31,8 +27,8 @@ def outcome_study_run(
     """Profile the training rows, fit the full and the reduced models, and score the holdout.
 
     Every step is stored as a table. Returns one row per reduced model: how it does on the training
-    rows and what it predicts for the holdout. Scoring does not need the unpenalised full model, so
-    if a rare level defeats that fit, the run warns, stores no terms for it and goes on.
+    rows and what it predicts for the holdout. If a model cannot be fitted, the other steps are
+    finished, its earlier table is left as it was, and the error that names the term is raised.
     """
     training, holdout = read_all(spark, data_dir, TRAINING, HOLDOUT, input_format=input_format)
     results = ResultFolder(output_folder(spark, output_dir))
@@ -47,16 +43,39 @@ def outcome_study_run(
     return results.store("summary", small_frame(spark, summary, _SUMMARY_COLUMNS))
 
 
+def outcome_prediction_run(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    input_format: str | None = None,
+) -> DataFrame:
+    """Learn from all labelled rows, prove the model on unseen ones, and predict the whole holdout.
+
+    Returns a probability for each holdout row, and for each labelled row the one that a model of
+    the other folds gives it. Missing or odd values keep no row out.
+    """
+    training, holdout = read_all(spark, data_dir, TRAINING, HOLDOUT, input_format=input_format)
+    results = ResultFolder(output_folder(spark, output_dir))
+    predictor = prediction.Predictor.fit(training)
+    columns = ("passenger_id", "fold", LABEL, "probability", "predicted")
+    unseen, predicted, _ = run_together(
+        spark,
+        lambda: results.store("unseen_predictions", predictor.predict_unseen(training)[columns]),
+        lambda: results.store("holdout_predictions", predictor.predict(holdout)),
+        lambda: predictor.model.save(spark, f"{results.path}/prediction_model"),
+    )
+    results.store("validation", prediction.validation(unseen))
+    return unseen.select(F.lit("train").alias("source"), "*").unionByName(
+        predicted.selectExpr("'holdout' AS source", "passenger_id", "probability", "predicted"),
+        allowMissingColumns=True,
+    )
+
+
 def _fit_full(training: DataFrame, results: ResultFolder) -> None:
     spark, cells = training.sparkSession, modelling.full_cells(training)
-    penalized = modelling.coefficient_table(spark, fit_penalized(cells, FULL_TERMS))
-    try:
-        tested = modelling.coefficient_table(spark, fit_logit(cells, FULL_TERMS))
-    except FitError as error:
-        _log.warning("full_model_logit is left empty: %s", error)
-        tested = small_frame(spark, [], modelling.LOGIT_COLUMNS)
-    results.store("full_model_l2", penalized)
-    results.store("full_model_logit", tested)
+    for name, fit in (("l2", fit_penalized), ("logit", fit_logit)):
+        model = fit(cells, FULL_TERMS)
+        results.store(f"full_model_{name}", modelling.coefficient_table(spark, model))
 
 
 def _fit_and_score(training: DataFrame, holdout: DataFrame, results: ResultFolder) -> list[dict]:

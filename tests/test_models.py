@@ -141,14 +141,15 @@ class TestLogistic:
     def cells(spark, rows):
         return count_cells(frame(spark, "a int, b int, y int", rows), "y", ["a", "b"])
 
-    def test_many_cells_stay_in_spark_and_give_the_same_fit(self, spark):
+    def test_many_cells_stay_in_spark_and_give_the_same_fit(self, spark, monkeypatch):
         random = np.random.default_rng(5)
         features = random.normal(size=(60, 2))
         label = (random.random(60) < 1 / (1 + np.exp(-features @ [1, -2]))).astype(float)
         rows = frame(spark, XY, np.column_stack([features, label]).tolist())
         rows = rows.withColumn("fold", (F.col("a") > 0).cast("int"))
         local = count_cells(rows, "y", ["a", "b", "fold"])
-        spread = count_cells(rows, "y", ["a", "b", "fold"], max_local_cells=10)
+        monkeypatch.setattr("tallyhouse.models.cells.MAX_LOCAL_CELLS", 10)
+        spread = count_cells(rows, "y", ["a", "b", "fold"])
         assert (type(local), type(spread)) == (LocalCells, SparkCells)
 
         model, logit = fit_penalized(spread, ["a", "b"]), fit_logit(spread, ["a", "b"])

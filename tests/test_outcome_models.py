@@ -4,13 +4,20 @@ from math import erfc, exp, pi, sqrt
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from tallyhouse.errors import SingularFitError
+from tallyhouse.models import cells
 from tallyhouse.outcome import queries
-from tallyhouse.plans.outcome import outcome_study_run
+from tallyhouse.outcome.prediction import Predictor
+from tallyhouse.parallel import run_for_each
+from tallyhouse.plans.outcome import outcome_prediction_run, outcome_study_run
+from tallyhouse.sources.tables import HOLDOUT, TRAINING
 from tallyhouse.streaming.scoring import stream_score_holdout
 from tests.brute_force import log_loss, logistic, shown, table, with_ones
-from tests.support import assert_rows
+from tests.support import assert_rows, frame
 
 Z_95 = 1.959963984540054
 
@@ -206,7 +213,8 @@ def test_unused_columns(spark, any_dir):
     for column, terms in {"fare": ["fare"], "ticket": ["party"], "name": ["master", "mrs"]}.items():
         ratio = deviance() - deviance(*terms) if rows[terms].any().all() else None
         p_value = ratio and shown(tails[len(terms)](ratio))
-        expected.append((column, len(terms), len(rows), ratio, p_value))
+        reason = str(SingularFitError(terms[0])) if ratio is None else None
+        expected.append((column, len(terms), len(rows), ratio, p_value, reason))
     assert_rows(queries.unused_column_tests(spark, any_dir), expected)
 
 
@@ -226,3 +234,59 @@ def test_study_summary(spark, any_dir):
         predicted = len(holdout), (holdout[name] > 0.5).mean()
         expected.append((name, len(label), rate, accuracy, max(rate, 1 - rate), *predicted))
     assert_rows(outcome_study_run(spark, any_dir), expected)
+
+
+def test_jobs_give_the_same_fits_when_their_cells_stay_in_spark(spark, awkward_dir, monkeypatch):
+    jobs = (
+        queries.full_model_logit,
+        queries.full_model_accuracy,
+        queries.reduced_outcome_model,
+        queries.score_holdout,
+        queries.unused_column_tests,
+    )
+    in_memory = run_for_each(spark, lambda job: job(spark, awkward_dir).collect(), jobs)
+    monkeypatch.setattr(cells, "MAX_LOCAL_CELLS", 1)
+    monkeypatch.delattr(cells.LocalCells, "likelihood")
+    run_for_each(spark, lambda job: assert_rows(job(spark, awkward_dir), in_memory[job]), jobs)
+
+
+class TestPredictionRun:
+    def test_it_beats_sex_and_class_alone_on_unseen_rows(self, spark, data_dir, tmp_path):
+        found = outcome_prediction_run(spark, data_dir, str(tmp_path)).toPandas()
+        plain = table(
+            data_dir,
+            """SELECT passenger_id, passenger_id % 5 AS fold, survived,
+                      (sum(survived) OVER alike - sum(survived) OVER in_fold + 1)
+                          / (count(*) OVER alike - count(*) OVER in_fold + 2) AS probability
+               FROM passengers_train WHERE survived IN (0, 1)
+               WINDOW alike AS (PARTITION BY sex, pclass),
+                      in_fold AS (PARTITION BY sex, pclass, fold)""",
+        )
+        unseen, labels = found[found.source == "train"], ["passenger_id", "fold", "survived"]
+        assert_rows(unseen[labels].astype(int).values, plain[labels].astype(int).values)
+        loss = log_loss(unseen.survived, unseen.probability)
+        assert loss < 0.97 * log_loss(plain.survived, plain.probability)
+
+        accuracy, rate = (unseen.predicted == unseen.survived).mean(), unseen.survived.mean()
+        (stored,) = pq.read_table(tmp_path / "validation").to_pylist()
+        assert_rows([stored.values()], [(len(unseen), accuracy, max(rate, 1 - rate), loss)])
+
+    def test_every_holdout_row_is_predicted_however_odd(self, spark, awkward_dir):
+        found = outcome_prediction_run(spark, awkward_dir).where("source = 'holdout'").collect()
+        assert sorted(row.passenger_id for row in found) == list(range(1_000, 1_200))
+        for row in found:
+            assert 0 < row.probability < 1
+            assert (row.fold, row.survived, row.predicted) == (None, None, row.probability > 0.5)
+
+    def test_a_folds_labels_have_no_say_in_its_own_probabilities(self, spark, awkward_dir):
+        training = TRAINING.read(spark, awkward_dir)
+        flipped = F.expr("IF(pmod(passenger_id, 5) = 2, 1 - survived, survived)")
+        first, second = (
+            Predictor.fit(rows).predict_unseen(rows).select("passenger_id", "fold", "probability")
+            for rows in (training, training.withColumn("survived", flipped))
+        )
+        assert {row.fold for row in set(first.collect()) ^ set(second.collect())} == {0, 1, 3, 4}
+
+    def test_without_labels_every_chance_is_even(self, spark):
+        scored = Predictor.fit(frame(spark, TRAINING, [])).predict(frame(spark, HOLDOUT, [(1,)]))
+        assert_rows(scored.select("probability", "predicted"), [(0.5, 0)])

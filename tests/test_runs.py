@@ -4,7 +4,7 @@ import csv
 import itertools
 import random
 import struct
-from datetime import timedelta
+from datetime import date, timedelta
 from math import isfinite
 from pathlib import Path
 from types import SimpleNamespace
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse import catalog, cli
 from tallyhouse.deliveries import queries as deliveries
-from tallyhouse.errors import ConstraintError, InputError, TallyhouseError
+from tallyhouse.errors import ConstraintError, InputError, SingularFitError, TallyhouseError
 from tallyhouse.experiment import DEFAULT_CUTOFF
 from tallyhouse.experiment.panel import PANEL_COLUMNS
 from tallyhouse.experiment.queries import calendar_features, experiment_panel, roas_estimate
@@ -48,10 +48,12 @@ HEADERS = {
 
 @pytest.fixture(scope="module")
 def csv_dir(data_dir, tmp_path_factory) -> str:
-    """The sample tables as CSV files with CRLF endings; the experiment's say NA for null."""
+    """The sample tables as CSV with CRLF endings. The experiment's have NA and unpadded dates."""
     folder = tmp_path_factory.mktemp("csv")
+    days = (date(2014, 1, 1) + timedelta(number) for number in range(0, 90, 2))
+    of_experiment = {"None": "NA"} | {repr(day): f"2014-{day.month}-{day.day}" for day in days}
     for table, header in HEADERS.items():
-        spellings = {"None": "NA" if "gma" in header else "", "nan": "NaN"}
+        spellings = {"nan": "NaN"} | (of_experiment if "gma" in header else {})
         with open(table.path(folder, "csv"), "w", newline="", encoding="utf-8") as file:
             writer = csv.writer(file)
             writer.writerow(header.split(","))
@@ -94,12 +96,28 @@ class TestReportRun:
             marketplace_report_run(spark, str(tmp_path), str(tmp_path / "out"))
         assert not (tmp_path / "out").exists()
 
-    def test_a_bad_csv_value_fails_before_anything_is_written(self, spark, tmp_path):
-        # The unreadable price is made up for the test.
-        records = {tables.JOBS: "u,j,,,", tables.BIDS: "j,p,$9,,", tables.CATEGORIES: "u,search"}
-        for table, record in records.items():
-            Path(table.path(tmp_path, "csv")).write_text(f"{HEADERS[table]}\n{record}\n")
-        with pytest.raises(Exception, match="bids.csv"):
+    # The damaged records are made up for the test.
+    @pytest.mark.parametrize(
+        "damaged, record",
+        [
+            (tables.BIDS, "j,p,$9,,"),
+            (tables.BIDS, "j,p,9,"),
+            (tables.JOBS, "u,k,2015,,"),
+            (tables.JOBS, "u,k,2015-03,,"),
+            (tables.JOBS, "u,k,,2015-03-02 garbage,"),
+            (tables.JOBS, 'u,k,,,"a"b'),
+            (tables.CATEGORIES, "v,social,surplus"),
+            (tables.CATEGORIES, ""),
+        ],
+    )
+    def test_a_bad_csv_record_fails_before_anything_is_written(
+        self, spark, tmp_path, damaged, record
+    ):
+        sound = {tables.JOBS: "u,j,,,", tables.BIDS: "j,p,9,,", tables.CATEGORIES: "u,search"}
+        for table, first in sound.items():
+            lines = [HEADERS[table], first] + [record] * (table is damaged)
+            Path(table.path(tmp_path, "csv")).write_text("\n".join(lines) + "\n")
+        with pytest.raises(Exception, match=f"{damaged.name}.csv"):
             marketplace_report_run(spark, str(tmp_path), str(tmp_path / "out"), input_format="csv")
         assert not (tmp_path / "out").exists()
 
@@ -135,7 +153,7 @@ def test_outcome_study_from_tables_and_again_from_csv(spark, data_dir, csv_dir,
     assert {*tables.HOLDOUT.columns, "l2_class", "logit_class"} <= set(scored.column_names)
 
 
-def test_the_holdout_is_scored_although_the_full_logit_is_singular(spark, tmp_path, caplog):
+def test_a_singular_fit_fails_the_study_and_leaves_its_earlier_table(spark, tmp_path):
     kinds = itertools.product(("male", "female"), "CS", (0, 1))
     passengers = [
         {"passenger_id": number, "sex": sex, "embarked": port, "survived": survived}
@@ -143,10 +161,12 @@ def test_the_holdout_is_scored_although_the_full_logit_is_singular(spark, tmp_pa
     ]
     deliver(tmp_path, tables.TRAINING, passengers)
     deliver(tmp_path, tables.HOLDOUT, passengers)
-    summary = outcome_study_run(spark, str(tmp_path), str(tmp_path / "out"))
-    assert [row.scored_rows for row in summary.collect()] == [8, 8]
-    assert pq.read_table(tmp_path / "out" / "full_model_logit").num_rows == 0
-    assert "cannot determine the term 'pclass'" in caplog.text
+    replace_table(spark.range(16), str(tmp_path / "out" / "full_model_logit"))
+    with pytest.raises(SingularFitError, match="'pclass'"):
+        outcome_study_run(spark, str(tmp_path), str(tmp_path / "out"))
+    assert pq.read_table(tmp_path / "out" / "full_model_logit").num_rows == 16
+    assert pq.read_table(tmp_path / "out" / "scored_holdout").num_rows == 8
+    assert not (tmp_path / "out" / "summary").exists()
 
 
 def test_an_experiment_at_another_time_of_year(spark, data_dir, tmp_path):
@@ -180,14 +200,68 @@ class TestLoaders:
             verdicts,
             [
                 ("jobs", "refused.csv", 3, 2, 3, 0),
-                ("jobs", "repeats.csv", 1, 1, 2, 0),
+                ("jobs", "repeats.csv", 1, 0, None, 1),
                 ("jobs", "sound.csv", 1, 0, None, 1),
                 ("bids", "no records.csv", 0, 0, None, 0),
             ],
         )
-        assert_rows(tables.JOBS.read(spark, tmp_path / "out"), [("u3", "j2", None, None, 'd, "e"')])
+        loaded = [("u2", "j1", None, None, "c"), ("u3", "j2", None, None, 'd, "e"')]
+        assert_rows(tables.JOBS.read(spark, tmp_path / "out"), loaded)
         assert tables.CATEGORIES.read_as_stored(spark, tmp_path / "out").count() == 0
 
+    @pytest.mark.usefixtures("as_if_large")
+    def test_only_the_keys_of_accepted_files_block_later_ones(self, spark, tmp_path):
+        users = ["ab", "bc", "cd", "de", "ef", "gg", "g", "ahd", "h"]
+        files = {("categories", str(n)): ["", *(f"{u}," for u in of)] for n, of in enumerate(users)}
+        deliver_lines(tmp_path, files)
+        verdicts = deliveries.marketplace_load(spark, str(tmp_path), str(tmp_path / "out"))
+        refused = verdicts.where("loaded_rows = 0")["file_name", "bad_records", "first_bad_line"]
+        assert_rows(refused, [("1", 1, 2), ("3", 1, 2), ("5", 1, 3), ("7", 2, 2)])
+        assert_rows(tables.CATEGORIES.read(spark, tmp_path / "out").drop("channel"), "abcdefgh")
+
+    def test_each_bad_value_of_a_delivery_is_named(self, spark, tmp_path):
+        jobs = ["header", ",j1,2015,2015-03-02 x,a", 'u,j1,,,"a"b', "u,j1,,,", "u,j1,,,"]
+        bids = ["header", ',,2147483648,"2,5",', ",,-1,NaN,"]
+        deliver_lines(tmp_path, {("jobs", "j.csv"): jobs, ("bids", "b.csv"): bids})
+        assert_rows(
+            deliveries.marketplace_delivery_check(spark, str(tmp_path)).drop("line_id", "feed"),
+            [
+                ("user_id", "j.csv", 2, "missing_id", None),
+                ("posted_date", "j.csv", 2, "bad_date", "2015"),
+                ("booked_date", "j.csv", 2, "bad_date", "2015-03-02 x"),
+                ("record", "j.csv", 3, "bad_shape", None),
+                ("rev_cents", "b.csv", 2, "bad_number", "2147483648"),
+                ("time_hours", "b.csv", 2, "bad_number", "2,5"),
+            ],
+        )
+
+    def test_an_odd_observation_spoils_no_other(self, spark, tmp_path):
+        sales = ["sales,date,gma", "5,2014-3-2,1", "1e999,2014-03,2", "NA,2014-03-02", "1,,3,4"]
+        spend = ['"gma,date', "1,2014-03-02"]
+        deliver_lines(tmp_path, {("gma_sales", "s.csv"): sales, ("ad_spend", "a.csv"): spend})
+        out, day = tmp_path / "out", date(2014, 3, 2)
+        found = deliveries.experiment_load(spark, str(tmp_path), str(out))
+        assert_rows(
+            found.drop("feed", "ad_clicks", "cost_clicks"),
+            [
+                (1, 1, day, 5.0, 0, False),
+                (2, 2, None, None, 2, False),
+                (3, None, day, None, 0, False),
+                (4, None, None, None, 0, True),
+                (6, None, None, None, 0, True),
+            ],
+        )
+        assert_rows(tables.SALES.read(spark, out), [(1, day, 5.0), (2, None, None)])
+        assert_rows(
+            spark.read.parquet(str(out / "doubtful_records")).drop("feed"),
+            [
+                ("s.csv", 3, sales[2], "unreadable_value"),
+                ("s.csv", 4, sales[3], "missing_city"),
+                ("s.csv", 5, sales[4], "malformed"),
+                ("a.csv", 2, spend[1], "malformed"),
+            ],
+        )
+
     def test_the_quarantine_says_where_and_why(self, spark, tmp_path):
         deliver_lines(tmp_path, self.FILES)
         for _ in range(2):
