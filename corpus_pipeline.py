@@ -13,7 +13,8 @@ from tallyhouse.llm.dedup.jaccard import drop_near_copies
 from tallyhouse.llm.pii.detection import mask_pii
 from tallyhouse.llm.tables import DOCUMENTS, LABELS
 from tallyhouse.llm.tokens.packing import pack
-from tallyhouse.llm.toxicity.filtering import drop_toxic, is_held_out
+from tallyhouse.llm.toxicity.filtering import drop_toxic
+from tallyhouse.llm.toxicity.training import is_held_out
 from tallyhouse.sources.workspace import materialize
 
 TOKENIZER, END_ID, SEQUENCE_TOKENS = "byte_bpe_50k.json", 1, 2048

@@ -1 +1 @@
-"""What the corpus operators share: Arrow batches, ragged arrays, word hashes and Bloom filters."""
+"""What the corpus operators share: Arrow batches, word hashes, samples and Bloom filters."""

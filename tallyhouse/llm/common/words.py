@@ -30,20 +30,27 @@ class Words:
     lengths: np.ndarray
     offsets: np.ndarray
 
-    def hashes(self, first_bytes: int | None = None) -> Ragged:
-        """Per text, a 64-bit hash of each word, or of its first bytes."""
-        lengths = np.minimum(self.lengths, first_bytes) if first_bytes else self.lengths
-        padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
-        eight_bytes_at = np.ndarray(len(self.data) + 1, "<u8", padded, strides=(1,))
+    def hashes(self) -> Ragged:
+        """Per text, a 64-bit hash of each word."""
         # A word is read eight bytes at a time, and each read is told how much of it is left.
-        reads = (lengths + 7) // 8
+        reads = (self.lengths + 7) // 8
         skipped = 8 * ranges(0, reads)
-        left = np.repeat(lengths, reads) - skipped
-        read = eight_bytes_at[np.repeat(self.starts, reads) + skipped]
-        mixed = mix((read & _LOW_BYTES[np.minimum(left, 8)]) + left.view(np.uint64) * GOLDEN)
+        left = np.repeat(self.lengths, reads) - skipped
+        read = self._read(np.repeat(self.starts, reads) + skipped, np.minimum(left, 8))
+        mixed = mix(read + left.view(np.uint64) * GOLDEN)
         running = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed)])
         return Ragged(np.diff(running[offsets_of(reads)]), self.offsets)
 
+    def stems(self, size: int) -> np.ndarray:
+        """A 64-bit hash of each word's first `size` bytes, which may be eight at most."""
+        return mix(self._read(self.starts, np.minimum(self.lengths, size)) * GOLDEN + size)
+
+    def _read(self, places: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """So many bytes from each place on, as one number."""
+        padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
+        eight_bytes_at = np.ndarray(len(self.data) + 1, "<u8", padded, strides=(1,))
+        return eight_bytes_at[places] & _LOW_BYTES[counts]
+
 
 def spaced_words(texts: pa.Array) -> Words:
     """The runs between ASCII white space, with A to Z in lower case."""

@@ -15,6 +15,8 @@ from tallyhouse.llm.tables import CONVERSATIONS, DOCUMENTS, EMBEDDINGS, LABELS,
 from tallyhouse.llm.tokens import files, packing, pieces
 from tallyhouse.llm.tokens.units import ID_BYTES
 from tallyhouse.llm.toxicity import filtering
+from tallyhouse.llm.toxicity.thresholds import DEFAULT_THRESHOLD
+from tallyhouse.llm.toxicity.training import is_held_out
 from tallyhouse.sources.workspace import output_folder
 
 
@@ -74,12 +76,12 @@ def embedding_copies(spark: SparkSession, data_dir: str, cosine: float = 0.95) -
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity, learning from the labels that are not held out."""
-    labels = LABELS.read(spark, data_dir).where(~filtering.is_held_out())
+    labels = LABELS.read(spark, data_dir).where(~is_held_out())
     return filtering.assess(DOCUMENTS.read(spark, data_dir), labels).select(
         "doc_id",
-        filtering.is_held_out().alias("held_out"),
+        is_held_out().alias("held_out"),
         "score",
-        (F.col("score") >= filtering.DEFAULT_THRESHOLD).cast("int").alias("predicted"),
+        (F.col("score") >= DEFAULT_THRESHOLD).cast("int").alias("predicted"),
         "threshold",
         "rejected",
     )

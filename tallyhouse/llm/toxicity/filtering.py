@@ -1,91 +1,22 @@
-"""Training the toxicity classifier, scoring a corpus, and deciding with a threshold per language.
+"""Scoring a corpus for toxicity, and deciding with a threshold per language.
 
 Only the text goes into a score. The language picks the threshold that the score is held against.
 """
 
-from dataclasses import dataclass
-
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.common.batches import slices, text_or_empty, with_computed
+from tallyhouse.llm.common.batches import text_or_empty, with_computed
 from tallyhouse.llm.common.bloom import without_keys
-from tallyhouse.llm.common.ragged import Ragged
-from tallyhouse.llm.dedup.shingles import shingle_sets
 from tallyhouse.llm.toxicity.network import TextCNN, word_rows
+from tallyhouse.llm.toxicity.thresholds import DEFAULT_THRESHOLD, calibrate
+from tallyhouse.llm.toxicity.training import Examples, SampleBounds, draw_sample
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.windows import sum_before, whole
+from tallyhouse.parallel import run_together
+from tallyhouse.sources.results import small_frame
 from tallyhouse.sources.workspace import materialize
 
-DEFAULT_THRESHOLD = 0.5
-
-# A language needs this many labels of each class for a threshold of its own.
-MIN_LABELS = 20
-
-_STEPS = 100
-_SIGNATURE = 8
-
-
-@dataclass(frozen=True)
-class SampleBounds:
-    """The most labelled documents, all read whole, that the classifier is trained on."""
-
-    toxic_rows: int = 2_500
-    clean_rows: int = 5_500
-    text_bytes: int = 32 * 2**20
-
-
-def is_held_out() -> Column:
-    """Whether a `doc_id` is in the fifth whose labels are left for measuring the classifier."""
-    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
-
-
-def fit_classifier(
-    docs: DataFrame, labels: DataFrame, bounds: SampleBounds = SampleBounds()
-) -> TextCNN:
-    """Train on a bounded sample of `docs` (`doc_id`, `text`) by `labels` (`doc_id`, `toxic`).
-
-    The sample is drawn by hash, so it is the same on every run, and near copies in it count once.
-    Labels other than 0 and 1 are ignored, and of a document's several labels the highest counts.
-    Given one class only, the model always answers that class; given none, it answers clean.
-    """
-    known = _usable(labels).join(docs, "doc_id", "left_semi")
-    drawn = known.withColumn("draw", F.xxhash64("doc_id"))
-    toxic, clean = (
-        drawn.where(F.col("toxic") == label).orderBy("draw").limit(rows)
-        for label, rows in ((1, bounds.toxic_rows), (0, bounds.clean_rows))
-    )
-    texts = docs.select("doc_id", text_or_empty("text").alias("text"))
-    joined = texts.join(F.broadcast(toxic.union(clean)), "doc_id")
-    sample = materialize(joined.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")))
-    # The sample has a bounded number of rows, so this window over all of it is bounded too.
-    running = F.sum(F.octet_length("text")).over(Window.orderBy(F.hash("doc_id"), "doc_id"))
-    sized = sample.where(F.octet_length("text") <= bounds.text_bytes // 16)
-    fitting = sized.select("doc_id", running.alias("bytes")).where(F.col("bytes") <= bounds.text_bytes)
-    chosen = sample.join(F.broadcast(fitting), "doc_id", "left_semi")
-    return fit_on_table(chosen.toArrow().sort_by("doc_id"))
-
-
-def fit_on_table(sample: pa.Table) -> TextCNN:
-    """Train on the columns `text` and `toxic` of a table in memory."""
-    seen: set[int] = set()
-    parts, labels = [word_rows(pa.array([], pa.string()))], []
-    for batch in slices(sample.to_batches(), "text"):
-        # Every word of a text that comes thirty times over would pass for a sign of its label.
-        is_new = []
-        for shingles, label in zip(shingle_sets(batch["text"], 3), batch["toxic"].to_pylist()):
-            signature = set((shingles[:_SIGNATURE] ^ label).tolist())
-            is_new.append(2 * len(signature & seen) <= len(signature))
-            seen |= signature
-        batch = batch.filter(is_new)
-        parts.append(word_rows(batch["text"]))
-        labels += batch["toxic"].to_pylist()
-    rows = np.concatenate([part.values for part in parts])
-    lengths = np.concatenate([part.lengths for part in parts])
-    return TextCNN.fit(Ragged.of_lengths(rows, lengths), np.array(labels, np.int64))
-
 
 def with_score(docs: DataFrame, model: TextCNN, text: str = "text") -> DataFrame:
     """Add `score`, from 0 to 1, for each whole text; a null text scores like an empty one.
@@ -101,47 +32,23 @@ def with_score(docs: DataFrame, model: TextCNN, text: str = "text") -> DataFrame
     return with_computed(docs, text_or_empty(text), score, "score double")
 
 
-def calibrate(scores: DataFrame, labels: DataFrame) -> DataFrame:
-    """Each `lang`'s `threshold`, in hundredths, from all its labelled scores.
-
-    Of the thresholds within one standard error of the fewest mistakes, the one nearest to 0.5 is
-    taken, and of two such the lower. Languages with too few labels get no row.
-    """
-    step = F.least(F.floor(F.col("score") * _STEPS), F.lit(_STEPS - 1)).alias("step")
-    counts = (
-        scores.join(_usable(labels), "doc_id")
-        .groupBy("lang", step)
-        .agg(F.sum("toxic").alias("toxic"), F.count_if(F.col("toxic") == 0).alias("clean"))
-    )
-    steps = counts.selectExpr("lang", f"explode(sequence(0, {_STEPS - 1}))", "0", "0")
-    rising = Window.partitionBy("lang").orderBy("step")
-    toxic, clean = (F.sum(label).over(whole(rising)) for label in ("toxic", "clean"))
-    mistakes = sum_before("toxic", rising) + clean - sum_before("clean", rising)
-    fewest = F.min("mistakes").over(whole(rising))
-    threshold = F.col("step") / _STEPS
-    distance = F.abs(F.col("step") - DEFAULT_THRESHOLD * _STEPS)
-    return (
-        counts.union(steps)
-        .groupBy("lang", "step")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        .withColumns({"mistakes": mistakes, "labels": F.least(toxic, clean)})
-        .where(f"step > 0 AND labels >= {MIN_LABELS} AND lang IS NOT NULL")
-        .withColumn("tolerated", fewest + F.sqrt(fewest + 1))
-        .where("mistakes <= tolerated")
-        .groupBy("lang")
-        .agg(F.min_by(threshold, F.struct(distance, "step")).alias("threshold"))
-    )
-
-
 def assess(docs: DataFrame, labels: DataFrame, bounds: SampleBounds = SampleBounds()) -> DataFrame:
     """Train, score and calibrate: every row's `doc_id`, `lang`, `score`, `threshold`, `rejected`.
 
+    The classifier learns from a sample of `labels` (`doc_id`, `toxic`). Thresholds come from all
+    labels, and for a document of the sample from a score by a model that has not seen it.
+
     A score equal to its threshold is rejected. A null or uncalibrated language has the threshold
-    0.5. Columns other than `doc_id`, `lang` and `text` are ignored.
+    0.5, and without labels nothing is rejected. Other columns are ignored.
     """
-    model = fit_classifier(docs, labels, bounds)
-    scores = materialize(with_score(docs.select("doc_id", "lang", "text"), model).drop("text"))
-    held = lookup(scores, materialize(calibrate(scores, labels)), ["lang"])
+    spark, examples = docs.sparkSession, Examples.of(draw_sample(docs, labels, bounds))
+    scored = with_score(docs.select("doc_id", "lang", "text"), examples.fit()).drop("text")
+    scores, unseen = run_together(spark, lambda: materialize(scored), examples.unseen_scores)
+
+    rows = ({"doc_id": key, "unseen": score} for key, score in zip(examples.doc_ids, unseen))
+    of_sample = F.broadcast(small_frame(spark, rows, "doc_id bigint, unseen double"))
+    fair = scores.join(of_sample, "doc_id", "left").withColumn("score", F.nvl("unseen", "score"))
+    held = lookup(scores, materialize(calibrate(fair, labels)), ["lang"])
     return held.fillna(DEFAULT_THRESHOLD, ["threshold"]).selectExpr(
         "doc_id", "lang", "score", "threshold", "score >= threshold AS rejected"
     )
@@ -152,8 +59,3 @@ def drop_toxic(
 ) -> DataFrame:
     """All columns of the rows whose `doc_id`, null included, has no text that `assess` rejects."""
     return without_keys(docs, assess(docs, labels, bounds).where("rejected"), "doc_id")
-
-
-def _usable(labels: DataFrame) -> DataFrame:
-    marked = labels.select("doc_id", F.col("toxic").cast("int")).where("toxic IN (0, 1)")
-    return marked.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))

@@ -1,11 +1,12 @@
 """A convolutional text classifier (Kim, 2014) over hashed word embeddings.
 
-A word's vector is the sum of three rows of one table: two chosen by the word's hash, so that one
-collision does little harm, and one by its first bytes, which carries over to its inflections.
+A word's vector is the sum of several rows of one table: two chosen by the word's hash, so that one
+collision does little harm, and one by each of its stems, which carry over to its inflections.
 Filters of several widths slide over the whole text, each keeps its maximum, and a logistic unit
 weighs the maxima.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -20,7 +21,8 @@ WIDTHS = (1, 2, 3)
 FILTERS_PER_WIDTH = 8
 DIMENSIONS = 8
 
-_WORD_ROWS, _STEM_ROWS, _STEM_BYTES = 2**19, 2**17, 5
+_STEM_BYTES = (4, 5, 6, 7)
+_WORD_ROWS, _STEM_ROWS = 2**19, 2**18
 _BLANK_ROW = _WORD_ROWS + _STEM_ROWS
 _SPAN = max(WIDTHS)
 
@@ -30,16 +32,21 @@ _READS = (np.repeat(WIDTHS, FILTERS_PER_WIDTH)[:, None] > np.arange(_SPAN))[:, :
 _WORDS_AT_ONCE = 2**14
 _TEXTS_PER_STEP = 32
 _EPOCHS, _FEWEST_STEPS = 3, 150
+_WEIGHT_RATE, _ROW_RATE = 0.03, 0.0005
+
+# How many standard errors a word's link with label 1 must exceed to count from the start.
+_SURE = 3.0
 
 
 def word_rows(texts: pa.Array) -> Ragged:
-    """Each text's three table rows per word, then blanks that keep filters off the next text."""
+    """Each text's table rows, word by word, then blanks that keep filters off the next text."""
     words = plain_words(texts)
-    whole, stems = words.hashes(), words.hashes(_STEM_BYTES).values
-    rows = np.full((len(stems) + _SPAN * len(whole), 3), _BLANK_ROW, np.int32)
+    whole = words.hashes()
+    rows = np.full((len(whole.values) + _SPAN * len(whole), 2 + len(_STEM_BYTES)), _BLANK_ROW, "i4")
     places = ranges(whole.offsets[:-1] + _SPAN * np.arange(len(whole)), whole.lengths)
     rows[places, :2] = whole.values.view(np.uint32).reshape(-1, 2) % _WORD_ROWS
-    rows[places, 2] = stems % _STEM_ROWS + _WORD_ROWS
+    for column, size in enumerate(_STEM_BYTES, start=2):
+        rows[places, column] = words.stems(size) % _STEM_ROWS + _WORD_ROWS
     return Ragged.of_lengths(rows, whole.lengths + _SPAN)
 
 
@@ -51,7 +58,7 @@ class TextCNN:
     weights: dict[str, np.ndarray]
 
     @classmethod
-    def fit(cls, texts: Ragged, labels: np.ndarray, seed: int = 0) -> Self:
+    def fit(cls, texts: Sequence[np.ndarray], labels: np.ndarray, seed: int = 0) -> Self:
         """Train on the `word_rows` of texts with labels 0 and 1, by cross-entropy."""
         random = np.random.default_rng(seed)
         model = cls._initial(_evidence(texts, labels), random)
@@ -62,9 +69,10 @@ class TextCNN:
         adam = Adam(model.weights)
         steps = max(_FEWEST_STEPS, _EPOCHS * len(texts) // _TEXTS_PER_STEP)
         for batch, left in minibatches(len(texts), _TEXTS_PER_STEP, steps, random):
-            rows, by_row, by_weight = model.gradients(texts.take(batch), labels[batch])
-            adam.step(by_weight, 0.03 * left)
-            add_to_rows(model.table, rows, -ROW_RATE * left * by_row)
+            of_batch = Ragged.of_rows([texts[number] for number in batch])
+            rows, by_row, by_weight = model.gradients(of_batch, labels[batch])
+            adam.step(by_weight, _WEIGHT_RATE * left)
+            add_to_rows(model.table, rows, -_ROW_RATE * left * by_row)
             model.table[_BLANK_ROW] = 0
         return model
 
@@ -101,7 +109,8 @@ class TextCNN:
             "output": by_logit @ peaks,
             "output_bias": by_logit.sum(keepdims=True),
         }
-        return texts.values[windows], np.repeat(by_vector, 3, axis=2), by_weight
+        by_row = np.repeat(by_vector, texts.values.shape[1], axis=2)
+        return texts.values[windows], by_row, by_weight
 
     @classmethod
     def _initial(cls, evidence: np.ndarray, random: np.random.Generator) -> Self:
@@ -141,11 +150,7 @@ class TextCNN:
         return peaks @ self.weights["output"] + self.weights["output_bias"]
 
 
-ROW_RATE = 0.002
-Z = 3.0
-
-
-def _evidence(texts: Ragged, labels: np.ndarray) -> np.ndarray:
+def _evidence(texts: Sequence[np.ndarray], labels: np.ndarray) -> np.ndarray:
     """Per row, from 0 to 1: how far above chance label 1 surely is among the texts that have it.
 
     "Surely" is the lower end of a Wilson interval, so rare words count for little.
@@ -155,6 +160,6 @@ def _evidence(texts: Ragged, labels: np.ndarray) -> np.ndarray:
         counts[label, rows] += 1
     chance = (counts[1].sum() + 1) / (counts.sum() + 2)
     positive, seen = counts[1], np.maximum(counts.sum(axis=0), 1)
-    margin = Z * np.sqrt(positive * counts[0] / seen + Z**2 / 4)
-    lowest = (positive + Z**2 / 2 - margin) / (seen + Z**2)
+    margin = _SURE * np.sqrt(positive * counts[0] / seen + _SURE**2 / 4)
+    lowest = (positive + _SURE**2 / 2 - margin) / (seen + _SURE**2)
     return np.maximum(lowest - chance, 0) / (1 - chance)

@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.common import batches, bloom
+from tallyhouse.llm.common.sampling import draw
 from tallyhouse.llm.common.words import plain_words, spaced_words
 from tallyhouse.llm.dedup import components
 from tests.llm.plain import smallest_reachable
@@ -30,6 +31,12 @@ def test_plain_words_ignore_case_and_punctuation_of_any_script():
     assert hashes[0].tolist() == hashes[1].tolist()
 
 
+def test_words_share_a_stem_exactly_when_they_start_alike():
+    words = plain_words(pa.array(["Insult insulting insist in"]))
+    assert len(set(words.stems(3))) == 2 and len(set(words.stems(6))) == 3
+    assert not set(words.stems(3)) & set(words.stems(6))
+
+
 def test_slices_are_bounded_and_lose_no_row(monkeypatch):
     monkeypatch.setattr(batches, "SLICE_BYTES", 10)
     texts = ["abc"] * 9 + ["x" * 50, "", None]
@@ -50,6 +57,13 @@ def test_a_filter_of_repeats_misses_none_even_when_crowded(
     assert repeats == 21_000 and others <= most_mistakes
 
 
+@pytest.mark.parametrize("rows", [3, 100, 10**6])
+def test_a_sample_is_the_rows_of_the_lowest_hashes(spark, rows):
+    table = spark.range(0, 20_000, numPartitions=5)
+    expected = table.orderBy(F.xxhash64("id")).limit(rows).collect()
+    assert draw(table, rows, "id").collect() == expected
+
+
 def test_dropping_keys_keeps_all_other_rows(spark):
     rows = frame(spark, "v string, k bigint", [("a", 1), ("b", 1), ("c", 2), ("d", None)])
     unwanted = frame(spark, "k int", [(1,), (1,), (7,), (None,)])

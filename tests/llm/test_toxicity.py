@@ -12,6 +12,8 @@ from tallyhouse.llm import queries
 from tallyhouse.llm.common import prose
 from tallyhouse.llm.toxicity import filtering, network
 from tallyhouse.llm.toxicity.network import word_rows
+from tallyhouse.llm.toxicity.thresholds import calibrate
+from tallyhouse.llm.toxicity.training import Examples, SampleBounds, draw_sample
 from tests.llm.corpora import documents, long_text, odd_rows
 from tests.llm.plain import largest_entry, slope
 from tests.support import assert_rows, frame
@@ -29,13 +31,14 @@ def labelled_texts(count: int, seed: int) -> list[tuple[str, int]]:
     return rows
 
 
-def fitted(rows: list[tuple[str, int]]) -> network.TextCNN:
-    return filtering.fit_on_table(pa.table(list(zip(*rows)), names=["text", "toxic"]))
+def examples(rows: list[tuple[str, int]]) -> Examples:
+    columns = [range(len(rows)), *zip(*rows)]
+    return Examples.of(pa.table(list(map(list, columns)), names=["doc_id", "text", "toxic"]))
 
 
 @pytest.fixture(scope="module")
 def model() -> network.TextCNN:
-    return fitted(labelled_texts(400, seed=0))
+    return examples(labelled_texts(400, seed=0)).fit()
 
 
 def test_accuracy_on_held_out_texts(model):
@@ -70,16 +73,31 @@ def test_gradients(model):
 def test_many_copies_of_a_toxic_text_do_not_taint_its_other_words():
     harmless = long_text(80, seed=5)
     copies = [(f"{harmless} nitwit {number}", 1) for number in range(60)]
-    model = fitted(labelled_texts(400, seed=0) + copies)
+    model = examples(labelled_texts(400, seed=0) + copies).fit()
     assert model.probabilities(word_rows(pa.array([harmless])))[0] < 0.5
 
 
+def test_an_examples_own_label_has_no_say_in_its_unseen_score():
+    (text, label), *others = labelled_texts(60, seed=3)
+    first, second = (examples([(text, own), *others]).unseen_scores() for own in (label, 1 - label))
+    assert first[0] == second[0] and first[1] != second[1]
+
+
+def test_the_sample_keeps_to_its_bounds_with_whole_texts(spark):
+    docs = documents(spark, [(key, "x" * (10 if key % 10 else 99), None) for key in range(200)])
+    labels = frame(spark, LABELS, [(key, key % 2) for key in range(400)])
+    by_rows = draw_sample(docs, labels, SampleBounds(toxic_rows=7, clean_rows=11))
+    assert sorted(by_rows["toxic"].to_pylist()) == [0] * 11 + [1] * 7
+    by_bytes = draw_sample(docs, labels, SampleBounds(text_bytes=305, longest_bytes=98))
+    assert by_bytes["text"].to_pylist() == ["x" * 10] * 30
+
+
 def test_each_language_gets_the_threshold_that_parts_its_labels(spark):
     bands = {"de": (0.105, 0.305), "en": (0.2, 0.9), "fr": (0.695, 1.0), None: (0.0, 0.1)}
-    rows = [(lang, score, label) for lang, band in bands.items() for label, score in enumerate(band)]
+    rows = [(lang, score, label) for lang in bands for label, score in enumerate(bands[lang])]
     rows = [(key, *row) for key, row in enumerate(rows * 25 + [("es", 0.0, 0), ("es", 0.1, 1)])]
     table = frame(spark, "doc_id bigint, lang string, score double, toxic int", rows)
-    found = filtering.calibrate(table.drop("toxic"), table)
+    found = calibrate(table.drop("toxic"), table)
     assert_rows(found, [("de", 0.3), ("en", 0.5), ("fr", 0.7)])
 
 
@@ -88,7 +106,7 @@ def test_odd_rows_with_an_insult_at_the_very_end_of_a_long_text(spark):
     rows = [*odd_rows(), (200, long_text(40_000) + " nitwit dunce blockhead", "xx")]
     docs = documents(spark, rows + [(key, text, "en") for key, (text, _) in training])
     labels = [(key, label) for key, (_, label) in training] + [(None, 1), (0, None), (1000, 0)]
-    bounds = filtering.SampleBounds(toxic_rows=80, clean_rows=200)
+    bounds = SampleBounds(toxic_rows=80, clean_rows=200)
     kept = filtering.drop_toxic(docs, frame(spark, LABELS, labels), bounds)
     assert kept.dtypes == docs.dtypes
     clean = [(key, text, "en") for key, (text, label) in training if not label]
