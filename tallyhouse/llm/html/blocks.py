@@ -22,30 +22,20 @@ _HIDDEN_BY_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.
 _HIDDEN = re.compile(r"\shidden(?![\w-])", re.I)
 _ENDLESS_NUMBER = re.compile("&#[0-9]{100,};?")
 
-_FURNITURE = frozenset(word for words in names.FURNITURE_WORDS.values() for word in words)
-_FURNITURE_STEMS = tuple(word for word in _FURNITURE if len(word) > 5)
-
-# A path keeps the marks of its innermost elements, however deep it is.
-_MAX_MARKS = 48
-
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """An element of a page.
-
-    Attributes:
-        marks: the tags and naming words on the path down to it, and the roles that they suggest.
-        role: `content` or `furniture`, as the innermost telling element suggests, or `plain`.
-        prose: how much text outside links it holds, directly or in its children.
-    """
+    """An element of a page, with the `words` that name it and totals of all that it holds."""
 
     tag: str
     parent: "Element | None"
     depth: int
-    marks: tuple[str, ...]
-    role: str
+    words: tuple[str, ...]
     is_unseen: bool
+    blocks: int = 0
     prose: int = 0
+    linked: int = 0
+    headlines: int = 0
 
 
 class Block(NamedTuple):
@@ -79,17 +69,16 @@ def leaf_blocks(html: str) -> list[Block]:
             elif tag not in names.VOID_TAGS and not attributes.endswith("/"):
                 page.open(tag, attributes)
     page.add_text(html[position:])
-    page.end_block()
-    return page.blocks
+    return page.finish()
 
 
 class _Page:
     """The open elements and the unfinished block while a page is read."""
 
     def __init__(self):
-        self.blocks: list[Block] = []
         self.in_link = False
-        self._inner = Element("", None, 0, (), "plain", False)
+        self._blocks: list[Block] = []
+        self._inner = Element("", None, 0, (), False)
         self._open_tags = Counter()
         self._texts: list[str] = []
         self._linked = 0
@@ -105,53 +94,43 @@ class _Page:
         text, element = " ".join("".join(self._texts).split()), self._inner
         if text and not element.is_unseen:
             linked = min(self._linked, len(text))
-            self.blocks.append(Block(text, linked, element))
-            for holder in filter(None, (element, element.parent)):
-                holder.prose += len(text) - linked
+            self._blocks.append(Block(text, linked, element))
+            element.blocks += 1
+            element.prose += len(text) - linked
+            element.linked += linked
+            element.headlines += element.tag == "h1"
         self._texts, self._linked = [], 0
 
     def open(self, tag: str, attributes: str) -> None:
         while self._inner.tag == "p" or self._inner.tag in names.ENDED_BY.get(tag, ()):
             self.close(self._inner.tag)
-        outer = self._inner
-        marks, role, is_unseen = _descend(outer.marks, outer.role, tag, attributes)
-        is_unseen = is_unseen or outer.is_unseen
-        self._inner = Element(tag, outer, outer.depth + 1, marks, role, is_unseen)
+        outer, (words, is_hidden) = self._inner, _read_attributes(attributes)
+        is_unseen = is_hidden or outer.is_unseen or tag in names.UNSEEN_TAGS
+        self._inner = Element(tag, outer, outer.depth + 1, words, is_unseen)
         self._open_tags[tag] += 1
 
     def close(self, tag: str) -> None:
         """End the innermost such element and all inside it. A stray end tag does nothing."""
         wanted = self._open_tags[tag] - 1
         while 0 <= wanted < self._open_tags[tag]:
-            self._open_tags[self._inner.tag] -= 1
-            self._inner = self._inner.parent
-            self.in_link = False
+            ended, outer = self._inner, self._inner.parent
+            outer.blocks += ended.blocks
+            outer.prose += ended.prose
+            outer.linked += ended.linked
+            outer.headlines += ended.headlines
+            self._open_tags[ended.tag] -= 1
+            self._inner, self.in_link = outer, False
+
+    def finish(self) -> list[Block]:
+        self.end_block()
+        while self._inner.parent:
+            self.close(self._inner.tag)
+        return self._blocks
 
 
 @lru_cache(maxsize=2**12)
-def _descend(
-    marks: tuple[str, ...], role: str, tag: str, attributes: str
-) -> tuple[tuple[str, ...], str, bool]:
-    """The marks and role of an element inside one with the given ones, and if it is hidden."""
-    # Classes on these two describe the layout of the whole page, as in "has-sidebar".
-    values = () if tag in ("html", "body") else _NAMING.findall(attributes)
-    words = [word.lower() for value in values for word in _NAME_WORD.findall(value)]
-    own = [f"<{tag}>", *words]
-    if tag in names.FURNITURE_TAGS or _names_furniture(words) and tag != "main":
-        own += "role:furniture", f"role:{role}>furniture"
-        role = "furniture"
-    elif tag in names.CONTENT_TAGS or any(word in names.CONTENT_WORDS for word in words):
-        own += "role:content", f"role:{role}>content"
-        role = "content"
+def _read_attributes(attributes: str) -> tuple[tuple[str, ...], bool]:
+    """The words that name an element, and whether it is hidden."""
+    words = (word for value in _NAMING.findall(attributes) for word in _NAME_WORD.findall(value))
     is_hidden = _HIDDEN_BY_STYLE.search(attributes) or _HIDDEN.search(_QUOTED.sub("", attributes))
-    path = tuple(dict.fromkeys([*marks, *own]))[-_MAX_MARKS:]
-    return path, role, tag in names.UNSEEN_TAGS or bool(is_hidden)
-
-
-def _names_furniture(words: list[str]) -> bool:
-    """Whether a word names furniture, other than to say that an element has some or none."""
-    return any(
-        (word in _FURNITURE or word.startswith(_FURNITURE_STEMS))
-        and before not in ("has", "with", "no")
-        for before, word in zip(["", *words], words)
-    )
+    return tuple(map(str.lower, words)), bool(is_hidden)

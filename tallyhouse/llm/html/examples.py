@@ -6,6 +6,7 @@ from random import Random
 from tallyhouse.llm.common import prose
 from tallyhouse.llm.html import names
 from tallyhouse.llm.html.blocks import Block, leaf_blocks
+from tallyhouse.llm.html.context import tag_paths
 
 Example = tuple[list[Block], list[bool]]
 
@@ -20,6 +21,8 @@ _SEMANTIC_TAGS = {
     "form": "form",
     "comments": "section",
 }
+# How sites mark a paragraph, and how many in twenty do so.
+_PARAGRAPHS = {"<p>{}</p>": 14, "<div>{}</div>": 2, "<div><p>{}</p></div>": 2, "{}<br>": 2}
 _NEUTRAL_WORDS = "wrapper container page site inner row col grid box item list block left".split()
 
 # Stock phrases of page furniture.
@@ -50,9 +53,8 @@ def self_labelled(html: str) -> Example | None:
     """A page by its own markup, if that singles out one article: what is in it, less furniture."""
     blocks = leaf_blocks(html)
     is_main = [
-        "<article>" in element.marks
-        and (element.tag == "h1" or "role:furniture" not in element.marks)
-        for _, _, element in blocks
+        "<article>" in marks and (element.tag == "h1" or "role:furniture" not in marks)
+        for (marks, _), (_, _, element) in zip(tag_paths(blocks), blocks)
     ]
     return (blocks, is_main) if html.lower().count("<article") == 1 and any(is_main) else None
 
@@ -63,33 +65,54 @@ class _Layout:
     def __init__(self, random: Random, sentences: list[str]):
         self._random, self._sentences = random, sentences
         self._tags, self._classes = self._chance(0.55), self._chance(0.7)
-        self._paragraph = random.choice(("p",) * 8 + ("div", "br"))
+        self._paragraph = random.choices(list(_PARAGRAPHS), _PARAGRAPHS.values())[0]
 
     def page(self) -> str:
+        kinds = {self._in_columns: 80, self._in_a_table: 7, self._flat: 7, self._bare: 6}
+        return self._random.choices(list(kinds), kinds.values())[0]()
+
+    def _in_columns(self) -> str:
         top = self._some(notice=0.3, header=0.6, menu=0.85, advert=0.4)
         middle = self._article() + self._some(sharing=0.2, sidebar=0.25, comments=0.5, form=0.2)
         if self._chance(0.5):
             middle = self._box("main", ["main", "content"], self._some(menu=0.2) + middle)
         columns = [middle, self._some(sidebar=0.5, advert=0.2)]
         self._random.shuffle(columns)
-        if self._chance(0.06):
-            columns = ["<table><tr>", *(f"<td>{column}</td>" for column in columns), "</table>"]
         body = top + self._wrapped("".join(columns)) + self._some(footer=0.9, notice=0.2)
-        return f"<html><body>{self._wrapped(body)}</body></html>" if self._chance(0.93) else (
-            self._random.choice(("", "<html><body>")) + self._running_text(1, 4)
-        )
+        return f"<html><body>{self._wrapped(body)}</body></html>"
+
+    def _in_a_table(self) -> str:
+        def cell(*kinds: str) -> str:
+            return f"<td>{self._contents(self._random.choice(kinds))}</td>" * self._chance(0.8)
+
+        story = f"<td>{self._headline()}{self._running_text(1, 12)}</td>"
+        middle = cell("menu") + story + cell("sidebar", "advert", "sharing")
+        rows = cell("header", "menu"), middle, cell("footer", "sharing")
+        return f"<html><body><table><tr>{'<tr>'.join(rows)}</table></body></html>"
+
+    def _flat(self) -> str:
+        story = self._headline() + self._running_text(1, 12)
+        end = f"<p>{self._links(2)}</p>" * self._chance(0.6) + self._some(footer=0.6, comments=0.2)
+        return f"<html><body>{self._links(2)}{story}{end}</body></html>"
+
+    def _bare(self) -> str:
+        return "<html><body>" * self._chance(0.5) + self._running_text(1, 4)
+
+    def _headline(self) -> str:
+        tag = self._random.choice(("h1",) * 8 + ("h2", "h2", "div"))
+        return f"<{tag}>{_MAIN}{self._words(8)}</{tag}>" * self._chance(0.93)
 
     def _article(self) -> str:
-        level = self._random.choice(("h1",) * 5 + ("h2",))
-        head = f"<{level}>{_MAIN}{self._words(8)}</{level}>" if self._chance(0.93) else ""
-        if level == "h1" and self._chance(0.2):
+        head = self._headline()
+        if head.startswith("<h1>") and self._chance(0.2):
             head = self._box("header", ["header"], head + self._some(sharing=0.6))
         body = self._running_text(1, self._random.choice((2, 6, 12, 30)))
         for _ in range(self._random.choice((0, 0, 1, 2)) if self._tags or self._classes else 0):
             inset = self._random.choice(("advert", "advert", "sidebar", "form", "notice", "menu"))
             body += self._part(inset, telling=True) + self._running_text(1, 5)
         if self._chance(0.3):
-            body = self._box("section", names.CONTENT_WORDS, body)
+            sections = [body, *(self._running_text(1, 6) for _ in range(self._random.randrange(3)))]
+            body = "".join(self._box("section", names.CONTENT_WORDS, each) for each in sections)
         if self._tags or self._classes:
             body += self._some(telling=True, sharing=0.2, footer=0.1, comments=0.15)
         if self._chance(0.12):
@@ -117,33 +140,39 @@ class _Layout:
             text = f"{self._text(2)} {self._link(4)} {self._text(1)}"
         else:
             text = self._text(6)
-        tag = self._paragraph
-        return f"{_MAIN}{text}<br>" if tag == "br" else f"<{tag}>{_MAIN}{text}</{tag}>"
+        return self._paragraph.format(_MAIN + text)
 
     def _some(self, telling: bool = False, **chances: float) -> str:
         chosen = (kind for kind, chance in chances.items() if self._chance(chance))
         return "".join(self._part(kind, telling) for kind in chosen)
 
     def _part(self, kind: str, telling: bool) -> str:
-        phrase = self._phrase(kind)
+        tag, inner = _SEMANTIC_TAGS.get(kind, "div"), self._wrapped(self._contents(kind))
+        needs_name = telling and tag not in names.FURNITURE_TAGS
+        return self._box(tag, names.FURNITURE_WORDS[kind], inner, needs_name)
+
+    def _contents(self, kind: str) -> str:
+        phrase, several = self._phrase(kind), range(self._random.randint(1, 5))
+        heading = f"<h3>{phrase}</h3>" * self._chance(0.7)
         if kind == "menu":
-            inner = self._links(2)
-        elif kind == "form":
-            inner = f"<p>{phrase}</p><label>{self._words(3)}</label><button>{phrase}</button>"
-        elif kind == "comments":
-            heading = f"<h3>{phrase}</h3>" if self._chance(0.7) else ""
-            inner = heading + "".join(self._comment() for _ in range(self._random.randint(1, 5)))
-        elif kind == "sidebar" and self._chance(0.7):
-            inner = f"<h3>{phrase}</h3>{self._links(8)}" + f"<p>{self._text(3)}" * self._chance(0.4)
-        elif kind == "header" and self._chance(0.4):
-            inner = f"<h1>{self._random.choice((self._link, self._words))(3)}</h1><p>{phrase}</p>"
-        else:
-            text = self._random.choice((phrase, self._text(4), f"{phrase} {self._text(2)}"))
-            text += f" {self._link(3)}" * self._chance(0.3)
-            inner = f"<p>{text}</p>" * self._random.randint(1, 2) if self._chance(0.5) else text
-        tag = _SEMANTIC_TAGS.get(kind, "div")
-        needs_name = (telling or self._tags) and tag not in names.FURNITURE_TAGS
-        return self._box(tag, names.FURNITURE_WORDS[kind], self._wrapped(inner), needs_name)
+            return self._links(2)
+        if kind == "form":
+            return f"<p>{phrase}</p><label>{self._words(3)}</label><button>{phrase}</button>"
+        if kind == "comments":
+            return heading + "".join(self._comment() for _ in several)
+        if kind == "sidebar" and self._chance(0.25):
+            return heading + "".join(self._teaser() for _ in several)
+        if kind == "sidebar" and self._chance(0.7):
+            return heading + self._links(8) + f"<p>{self._text(3)}" * self._chance(0.4)
+        if kind == "header" and self._chance(0.4):
+            return f"<h1>{self._random.choice((self._link, self._words))(3)}</h1><p>{phrase}</p>"
+        text = self._random.choice((phrase, self._text(4), f"{phrase} {self._text(2)}"))
+        text += f" {self._link(3)}" * self._chance(0.3)
+        return f"<p>{text}</p>" * self._random.randint(1, 2) if self._chance(0.5) else text
+
+    def _teaser(self) -> str:
+        tag = self._random.choice(("article", "div"))
+        return f"<{tag}><h3>{self._link(8)}</h3><p>{self._text(2)}</p></{tag}>"
 
     def _comment(self) -> str:
         text = f"<p>{self._text(5)}</p>"
@@ -171,7 +200,9 @@ class _Layout:
 
     def _links(self, most_words: int) -> str:
         links = [self._link(most_words) for _ in range(self._random.randint(1, 7))]
-        return " | ".join(links) if self._chance(0.3) else f"<ul><li>{'<li>'.join(links)}</ul>"
+        if self._chance(0.4):
+            return self._random.choice((" | ", " | ", "<br>")).join(links) + "<br>"
+        return f"<ul><li>{'<li>'.join(links)}</ul>"
 
     def _link(self, most_words: int) -> str:
         return f'<a href="/">{self._words(most_words)}</a>'

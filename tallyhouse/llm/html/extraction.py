@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.common.batches import text_or_empty, with_computed
+from tallyhouse.llm.common.sampling import draw
 from tallyhouse.llm.html.blocks import leaf_blocks
 from tallyhouse.llm.html.examples import made_up_pages, self_labelled
 from tallyhouse.llm.html.labeller import BlockLabeller
 
-_MADE_UP_PAGES = 1500
+_MADE_UP_PAGES = 2000
 
 
 def fit_labeller(
@@ -19,13 +20,13 @@ def fit_labeller(
 ) -> BlockLabeller:
     """Train on made-up layouts, and on some of the given pages that mark their own article.
 
-    Those are at most `sample_pages` pages of at most `page_bytes` each, drawn by hash. They teach
+    Those are among `sample_pages` pages of at most `page_bytes` each, drawn by hash. They teach
     the model the words and class names of the corpus; it works without any, too.
     """
-    source = pages.select(text_or_empty(html).alias("html"))
-    marked = source.where(F.octet_length("html") <= page_bytes).where("html LIKE '%<article%'")
-    sample = marked.orderBy(F.xxhash64("html")).limit(sample_pages).toArrow()
-    found = filter(None, map(self_labelled, sample["html"].unique().to_pylist()))
+    source = text_or_empty(html)
+    short = F.when(F.octet_length(source) <= page_bytes, source).otherwise("").alias("html")
+    sample = draw(pages.select(short), sample_pages, "html").toArrow()
+    found = filter(None, map(self_labelled, sample["html"].to_pylist()))
     return BlockLabeller.fit([*made_up_pages(_MADE_UP_PAGES), *found])
 
 

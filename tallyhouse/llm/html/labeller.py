@@ -9,7 +9,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import chain
-from math import log1p
 from typing import Self
 from zlib import crc32
 
@@ -20,11 +19,12 @@ from tallyhouse.llm.common.learning import Adam, add_to_rows, minibatches, sigmo
 from tallyhouse.llm.common.ragged import Ragged, offsets_of, ranges
 from tallyhouse.llm.common.words import plain_words
 from tallyhouse.llm.html.blocks import Block
+from tallyhouse.llm.html.context import MEASURES, TagPath, measures, tag_paths
 from tallyhouse.llm.html.lstm import BiLSTM
 
 _TABLE_ROWS = 2**15
-_PATH_SIZE, _WORD_SIZE, _MEASURES, _HIDDEN = 16, 4, 10, 16
-_PAGES_PER_STEP, _STEPS = 24, 250
+_PATH_SIZE, _WORD_SIZE, _HIDDEN = 16, 4, 16
+_PAGES_PER_STEP, _STEPS = 24, 350
 
 
 @dataclass(frozen=True)
@@ -39,13 +39,14 @@ class _Features:
     @classmethod
     def of(cls, pages: Sequence[list[Block]]) -> Self:
         blocks = list(chain.from_iterable(pages))
-        paths = [_path_rows(of.marks, of.role, of.tag) for _, _, of in blocks]
+        placed = zip(chain.from_iterable(map(tag_paths, pages)), blocks)
+        paths = [_path_rows(path, block.element.tag) for path, block in placed]
         words = plain_words(pa.array([block.text for block in blocks], pa.string())).hashes()
-        measures = [row for page in pages for row in _measures(page)]
+        measured = [row for page in pages for row in measures(page)]
         return cls(
             Ragged.of_lengths(np.fromiter(chain.from_iterable(paths), int), list(map(len, paths))),
             Ragged((words.values % _TABLE_ROWS).astype(np.int32), words.offsets),
-            np.array(measures, np.float32).reshape(-1, _MEASURES),
+            np.array(measured, np.float32).reshape(-1, MEASURES),
             np.array([len(page) for page in pages], int),
         )
 
@@ -70,7 +71,7 @@ class BlockLabeller:
         model = cls(
             np.zeros((_TABLE_ROWS, _PATH_SIZE), np.float32),
             np.zeros((_TABLE_ROWS, _WORD_SIZE), np.float32),
-            BiLSTM.initial(_PATH_SIZE + _WORD_SIZE + _MEASURES, _HIDDEN, random),
+            BiLSTM.initial(_PATH_SIZE + _WORD_SIZE + MEASURES, _HIDDEN, random),
         )
         features = _Features.of([page for page, _ in examples])
         labels = np.concatenate([is_main for _, is_main in examples]).astype(np.float32)
@@ -91,12 +92,9 @@ class BlockLabeller:
         return Ragged.of_lengths(logits > 0, features.lengths)
 
     def _vectors(self, features: _Features) -> np.ndarray:
-        paths, words = (
-            Ragged(table.take(rows.values, axis=0), rows.offsets).sums()
-            for table, rows in ((self.path_table, features.paths), (self.word_table, features.words))
-        )
+        words = _sums(self.word_table, features.words)
         words /= np.maximum(features.words.lengths, 1)[:, None]
-        return np.hstack([paths, words, features.measures])
+        return np.hstack([_sums(self.path_table, features.paths), words, features.measures])
 
     def _move_tables(self, features: _Features, by_block: np.ndarray) -> None:
         of_paths, of_words, _ = np.split(by_block, [_PATH_SIZE, _PATH_SIZE + _WORD_SIZE], axis=1)
@@ -106,32 +104,10 @@ class BlockLabeller:
 
 
 @lru_cache(maxsize=2**12)
-def _path_rows(marks: tuple[str, ...], role: str, tag: str) -> list[int]:
-    named = (*marks, f"innermost:{role}", f"leaf:{tag}", f"leaf:{tag}:{role}")
+def _path_rows(path: TagPath, tag: str) -> list[int]:
+    named = (*path.marks, f"innermost:{path.role}", f"leaf:{tag}", f"leaf:{tag}:{path.role}")
     return [crc32(name.encode()) % _TABLE_ROWS for name in named]
 
 
-def _measures(page: list[Block]) -> list[tuple[float, ...]]:
-    """Each block's size and links, its container's weight, and how it follows the block before."""
-    containers = [block.element.parent or block.element for block in page]
-    heaviest = max((container.prose for container in containers), default=0) + 1
-    all_prose = sum(len(text) - linked for text, linked, _ in page) + 1
-    rows, after_headline = [], False
-    for (text, linked, element), container, before in zip(page, containers, [None, *containers]):
-        after_headline = after_headline or element.tag == "h1"
-        deeper = container.depth - before.depth if before else 0
-        rows.append(
-            (
-                min(log1p(len(text)), 6) / 2 - 2,
-                linked / len(text),
-                text[-1] in ".!?",
-                "©" in text,
-                container.prose / heaviest,
-                container.prose / all_prose,
-                container is before,
-                deeper > 0,
-                deeper < 0,
-                after_headline,
-            )
-        )
-    return rows
+def _sums(table: np.ndarray, rows: Ragged) -> np.ndarray:
+    return Ragged(table.take(rows.values, axis=0), rows.offsets).sums()

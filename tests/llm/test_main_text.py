@@ -23,8 +23,11 @@ FIRST = "After a winter of repairs the old harbour took in its first boats on Mo
 SECOND = "Fishers had waited for months, and many of them had sailed from the next town meanwhile."
 ASIDE = "I went there last week and it looked far from finished, whatever the council may say."
 MENU = '<ul><li><a href="/">Home</a><li><a href="/w">World</a><li><a href="/s">Sport</a></ul>'
+TEASER = '<article><h3><a href="/x">More boats due</a></h3><p>The ferry returns in May.</article>'
 STORY = f"<h1>{HEADLINE}</h1><p>{FIRST}</p><p>{SECOND}</p>"
 
+FRAGMENTS = [*"<>/!='\" a&", "<p>", "</p>", "<li>", "<div", "<!--", "<script>"]
+
 LAYOUTS = {
     "semantic tags": f"""<body><header><h1>Coast Daily</h1></header><nav>{MENU}</nav><main>
         <article><header><h1>{HEADLINE}</h1></header><p>{FIRST}<aside><p>{ASIDE}</aside>
@@ -38,6 +41,12 @@ LAYOUTS = {
     "bare divs": f"""<body><div>{MENU}</div><div class="x7">{STORY}</div>
         <div><h3>Most read</h3>{MENU}</div><div>&copy; 2021 Coast Daily</div>""",
     "a table": f"<body><table><tr><td>{MENU}<td><div>{STORY}</div></table><div>&copy; 2021</div>",
+    "a form round it all": f"<body><form><div>{MENU}</div><div>{STORY}</div><footer>{ASIDE}",
+    "names of the layout": f"""<body><nav>{MENU}</nav><div class="layout sidebar-right">
+        <div class="story comments-open">{STORY}</div><aside>{ASIDE}</aside></div>""",
+    "wrapped paragraphs": f"""<body><div>{MENU}</div><div><h1>{HEADLINE}</h1>
+        <div><div><p>{FIRST}</div></div><div><div><p>{SECOND}</div></div></div><div>&copy; 2021""",
+    "teasers": f"<body><div id=main>{STORY}</div><div>{TEASER * 2}</div>",
     "nothing else": STORY,
 }
 
@@ -64,7 +73,7 @@ def test_blocks(html, blocks):
     assert [block.text for block in leaf_blocks(html)] == blocks
 
 
-@given(st.lists(st.sampled_from([*"<>/!='\" a&", "<p>", "</p>", "<li>", "<div", "<!--", "<script>"])))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_any_markup_gives_trimmed_blocks(parts):
     assert all(text == text.strip() != "" for text, _, _ in leaf_blocks("".join(parts)))
 
@@ -79,11 +88,13 @@ def test_the_network_reads_both_ways_keeps_pages_apart_and_has_true_gradients():
     _, reached = reading.gradients(np.eye(8)[4])
     assert reached.any(axis=1).tolist() == [False] * 2 + [True] * 5 + [False]
 
+    def loss() -> float:
+        return network.read(items, lengths).logits @ by_logit
+
     by_weight, by_item = reading.gradients(by_logit)
     for values, gradient in [(items, by_item), *zip(network.weights.values(), by_weight.values())]:
         place = largest_entry(gradient)
-        expected = slope(lambda: network.read(items, lengths).logits @ by_logit, values, place, 1e-5)
-        assert gradient[place] == pytest.approx(expected)
+        assert gradient[place] == pytest.approx(slope(loss, values, place, 1e-5))
 
 
 def test_accuracy_on_held_out_layouts(labeller):
@@ -109,7 +120,8 @@ def test_odd_rows_and_an_empty_table(spark, labeller):
 def test_the_job_returns_each_article_without_a_shuffle(spark, data_dir):
     expected = []
     for page in pq.read_table(f"{data_dir}/pages.parquet").to_pylist():
-        parts = re.split("</?(?:h1|p|br)>", re.search("(?s)<article>(.*)</article>", page["html"])[1])
+        article = re.search("(?s)<article>(.*)</article>", page["html"])[1]
+        parts = re.split("</?(?:h1|p|br)>", article)
         lines = (" ".join(unescape(re.sub("<.*?>", "", part)).split()) for part in parts)
         text = "\n".join(filter(None, lines))
         expected.append((page["page_id"], page["url"], text, len(text)))
