@@ -144,7 +144,8 @@ def _masked(text: str, found: list[Finding]) -> str:
 def _annotated(examples: list[tuple[str, list[Span]]]) -> tuple[Candidates, list[Entity]]:
     sequences = [segments.tokenise(text + "\n") for text, _ in examples]
     candidates = segments.candidates(sequences)
-    possible = set(zip(*(of.tolist() for of in (candidates.sequence, candidates.start, candidates.size))))
+    places = candidates.sequence, candidates.start, candidates.size
+    possible = set(zip(*(column.tolist() for column in places)))
     entities = []
     for number, (tokens, (_, spans)) in enumerate(zip(sequences, examples)):
         for kind, start, end in spans:

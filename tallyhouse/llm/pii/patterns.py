@@ -32,7 +32,11 @@ class Span(NamedTuple):
 
 def base_spans(text: str) -> list[Span]:
     """The e-mail addresses, IPv4 addresses, card numbers and international phone numbers."""
-    checked = (("ip", _DOTTED, _is_ip), ("card", _DIGIT_RUN, _is_card), ("phone", _DIALLED, _is_phone))
+    checked = (
+        ("ip", _DOTTED, _is_ip),
+        ("card", _DIGIT_RUN, _is_card),
+        ("phone", _DIALLED, _is_phone),
+    )
     return list(_emails(text)) + [
         Span(kind, *match.span())
         for kind, pattern, is_valid in checked

@@ -45,7 +45,8 @@ def encode_pieces(
 
     def encode(texts: pa.Array) -> dict:
         ids = shared.value.encode(texts)
-        return {"ids": ids.to_lists()} | ({"decoded": shared.value.decode(ids)} if round_trip else {})
+        encoded = {"ids": ids.to_lists()}
+        return encoded | {"decoded": shared.value.decode(ids)} if round_trip else encoded
 
     columns = "ids array<int>, decoded string" if round_trip else "ids array<int>"
     return with_computed(docs, text_or_empty(text), encode, columns)
@@ -117,8 +118,11 @@ class PieceModel:
     def _kinds(self) -> dict[str, np.ndarray]:
         """Which ids are control, unknown, byte and normal pieces."""
         library, ids = self._library, list(range(len(self._library)))
-        tests = {"control": library.is_control, "unknown": library.is_unknown, "byte": library.is_byte}
-        kinds = {kind: np.array(test(ids)) for kind, test in tests.items()}
+        kinds = {
+            "control": np.array(library.is_control(ids)),
+            "unknown": np.array(library.is_unknown(ids)),
+            "byte": np.array(library.is_byte(ids)),
+        }
         return kinds | {"normal": ~np.any(list(kinds.values()), axis=0)}
 
     @cached_property

@@ -17,7 +17,7 @@ def views(spark, rows: list[tuple], **options) -> list[tuple]:
     turns = with_clashing_columns(frame(spark, CONVERSATIONS, rows))
     found = rotate_perspectives(turns, SHORT, **options).collect()
     for view in found:
-        assert [one.train for one in view.messages] == [one.role == "assistant" for one in view.messages]
+        assert all(one.train == (one.role == "assistant") for one in view.messages)
     return [(*view[:3], view.text, [view.text[a:b] for a, b in view.loss_spans]) for view in found]
 
 

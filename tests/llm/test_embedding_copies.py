@@ -37,7 +37,8 @@ def test_table_lookups_are_off_by_no_more_than_the_coding_error():
 def test_recall_of_pairs_just_above_the_threshold_and_no_link_below_it(spark):
     random = np.random.default_rng(1)
     base = unit_rows(random.normal(size=(3000, 64)))
-    vectors = np.vstack([base, turned(base[:1000], 0.951, random), turned(base[-500:], 0.949, random)])
+    above, below = turned(base[:1000], 0.951, random), turned(base[-500:], 0.949, random)
+    vectors = np.vstack([base, above, below])
     table = frame(spark, SCHEMA, enumerate(vectors.tolist()))
     found = cosine_classes(table, index=IndexSettings(sample_rows=2000, list_rows=50))
     counts = np.array([row.n_links for row in found.orderBy("vec_id").collect()])

@@ -26,7 +26,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     for name, stage in cleaning:
         kept = materialize(stage(spark, docs, str(tmp_path)))
         assert kept.dtypes == docs.dtypes
-        before, after = ({row.doc_id for row in of.select("doc_id").collect()} for of in (docs, kept))
+        before, after = ({key for (key,) in of.select("doc_id").collect()} for of in (docs, kept))
         dropped[name], docs = before - after, kept
     assert dropped == {
         "toxicity": set(rude),
