@@ -4,6 +4,7 @@ import json
 import os
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 from pathlib import Path
 from string import ascii_letters
 from struct import pack
@@ -16,7 +17,7 @@ from tokenizers import Tokenizer
 
 from tallyhouse.errors import InputError
 from tallyhouse.llm.common.ragged import Ragged
-from tallyhouse.llm.tokens.units import BEFORE_BOTH, BETWEEN, UnitEncoder
+from tallyhouse.llm.tokens.units import BEFORE_BOTH, BETWEEN, ID_BYTES, ID_TYPE, UnitEncoder
 
 TOKENIZER_DIR_VARIABLE = "TOKENIZER_DIR"
 
@@ -35,7 +36,10 @@ _CHARACTER_STEPS = (
 )
 _SQUEEZE_SPACES = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
 
-_UNITS_AT_ONCE = 2048
+# How a byte-level vocabulary spells a space.
+_SPACE_BYTE = "\N{LATIN CAPITAL LETTER G WITH DOT ABOVE}"
+
+_WORDS_AT_ONCE = 128
 
 
 def read_tokenizer_file(path: str) -> bytes:
@@ -66,21 +70,55 @@ class DocumentEncoder:
 
     @cached_property
     def _units(self) -> UnitEncoder:
+        library = _Library(self.definition)
+        if _respects_word_cuts(json.loads(self.definition)):
+            return UnitEncoder(_word_cuts(), library.encode_words)
+        return UnitEncoder(np.zeros((256, 256), np.uint8), library.encode_each)
+
+
+class _Library:
+    """A tokenizer of the `tokenizers` library, from UTF-8 to binary ids."""
+
+    def __init__(self, definition: str):
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_str(self.definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-
-        def encode(units: list[bytes]) -> list[bytes]:
-            ids = []
-            for start in range(0, len(units), _UNITS_AT_ONCE):
-                texts = [unit.decode() for unit in units[start : start + _UNITS_AT_ONCE]]
-                found = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-                ids += [pack(f"<{len(one)}I", *one.ids) for one in found]
-            return ids
-
-        return UnitEncoder(_word_cuts() * _respects_word_cuts(json.loads(self.definition)), encode)
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+
+        # A vocabulary marks either the last token of a word, by a suffix, or the first, by a space.
+        vocabulary = self._tokenizer.get_vocab()
+        self._suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        self._is_marked = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._is_marked[list(vocabulary.values())] = [
+            token.endswith(self._suffix) if self._suffix else token.startswith(_SPACE_BYTE)
+            for token in vocabulary
+        ]
+
+    def encode_each(self, texts: list[bytes]) -> list[bytes]:
+        return list(map(self._encode, texts))
+
+    def encode_words(self, units: list[bytes]) -> list[bytes]:
+        """Plain words go in together, as the library spends more on a text than on a word."""
+        words = [unit for unit in units if unit[:1] == b" " and unit[1:].decode().isalpha()]
+        found = {}
+        for start in range(0, len(words), _WORDS_AT_ONCE):
+            together = words[start : start + _WORDS_AT_ONCE]
+            found.update(zip(together, self._encode_together(together)))
+        return [found.get(unit) or self._encode(unit) for unit in units]
+
+    def _encode_together(self, words: list[bytes]) -> list[bytes]:
+        """Every word has a marked token, so if there are no more than that they part the words."""
+        ids = self._encode(b"".join(words))
+        marks = np.flatnonzero(self._is_marked[np.frombuffer(ids, ID_TYPE)]) * ID_BYTES
+        if len(marks) != len(words):
+            return self.encode_each(words)
+        bounds = np.append(0, marks + ID_BYTES) if self._suffix else np.append(marks, len(ids))
+        return [ids[start:stop] for start, stop in pairwise(bounds.tolist())]
+
+    def _encode(self, text: bytes) -> bytes:
+        (found,) = self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
+        return pack(f"<{len(found)}I", *found.ids)
 
 
 def _word_cuts() -> np.ndarray:

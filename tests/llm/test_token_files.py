@@ -19,12 +19,13 @@ from tallyhouse.errors import InputError
 from tallyhouse.llm import queries
 from tallyhouse.llm.tokens import files, planes, units
 from tallyhouse.llm.tokens.vocabulary import DocumentEncoder, read_tokenizer_file
-from tests.llm.corpora import documents, odd_rows
+from tests.llm.corpora import documents, long_text, odd_rows
 from tests.llm.plain import library_ids
 from tests.support import assert_rows
 
 WORD_BPE, BYTE_BPE = "word_bpe_49k.json", "byte_bpe_50k.json"
 FRAGMENTS = [*" \n\t\x1c\x85  ́.,!'sAé7Σ日", " ", "  ", "the", "'ll", "<|endoftext|>"]
+FRAGMENTS += [" Word", " İs", " ΟΣ"]
 
 
 @cache
@@ -40,6 +41,14 @@ def test_cutting_texts_into_words_changes_no_id(name, texts):
     assert [ids.tobytes() for ids in found] == [library_ids(name, text, 2) for text in texts]
 
 
+@pytest.mark.parametrize("name", [WORD_BPE, BYTE_BPE])
+def test_words_that_are_encoded_together_are_parted_again(name):
+    # In lower case, the dotted capital parts its word in three.
+    texts = [long_text(2_000), " zuv İstanbul qoph"]
+    found = DocumentEncoder(read_tokenizer_file(name).decode(), 2)(pa.array(texts))
+    assert [ids.tobytes() for ids in found] == [library_ids(name, text, 2) for text in texts]
+
+
 def test_a_tokenizer_that_looks_across_words_gets_whole_texts():
     definition = json.loads(read_tokenizer_file(BYTE_BPE))
     definition["normalizer"] = {"type": "Replace", "pattern": {"String": "a b"}, "content": "c"}
@@ -61,8 +70,9 @@ def test_units_are_remembered_up_to_a_bound(monkeypatch):
     assert asked == [b"abc", b"d", b"c"]
 
 
-@given(st.lists(st.integers(0, 2**32 - 1) | st.integers(0, 300)), st.sampled_from(planes.PLANE_BITS))
-def test_planes_give_back_any_ids(ids, plane_bits):
+@pytest.mark.parametrize("plane_bits", planes.PLANE_BITS)
+@given(st.lists(st.integers(0, 2**32 - 1) | st.integers(0, 300)))
+def test_planes_give_back_any_ids(plane_bits, ids):
     frames = planes.compress(np.array(ids, "<u4"), plane_bits)
     assert planes.decompress(frames, len(ids), plane_bits).tolist() == ids
 
@@ -76,13 +86,13 @@ def test_a_damaged_plane_is_noticed():
 
 
 @pytest.mark.parametrize("plane_bits, block_ids", [(8, 4096), (1, 251)])
-def test_odd_rows_come_back_from_several_shards(spark, as_if_large, tmp_path, plane_bits, block_ids):
+def test_odd_rows_come_back_from_many_shards(spark, as_if_large, tmp_path, plane_bits, block_ids):
     rows, folder = odd_rows(), str(tmp_path / "tokens")
     files.write_token_files(documents(spark, rows), folder, WORD_BPE, 2, block_ids, plane_bits)
     rows.sort(key=lambda row: (row[0] is not None, row[0], row[1] or ""))
     ids = [library_ids(WORD_BPE, text, 2) for _, text, _ in rows]
     starts = accumulate((len(each) // 4 for each in ids), initial=0)
-    expected = [(row[0], start, len(each) // 4, each) for row, start, each in zip(rows, starts, ids)]
+    expected = [(row[0], at, len(each) // 4, each) for row, at, each in zip(rows, starts, ids)]
     assert_rows(files.read_documents(spark, folder), expected)
 
     stream = b"".join(ids)
