@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 import tallyhouse
 from tallyhouse.llm.common.ragged import Ragged, run_offsets
+from tallyhouse.sizing import shuffle_partitions
 from tallyhouse.sources.folders import write_new_file
 from tallyhouse.sources.workspace import shared_dir
 
@@ -68,6 +69,23 @@ def map_groups(
     return df.groupBy(*keys).applyInArrow(lambda group: function(group), schema)
 
 
+def deal_evenly(df: DataFrame, buckets: int) -> DataFrame:
+    """Give every task equally many of the buckets 0, 1, ..., where hashing would give some four."""
+    return df.repartitionById(min(buckets, shuffle_partitions(df)), "bucket")
+
+
+def map_buckets(
+    df: DataFrame, buckets: int, function: Callable[[pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """`map_groups` for rows whose `bucket` is an int below `buckets`."""
+    return map_groups(deal_evenly(df, buckets), ["bucket"], function, schema)
+
+
+def hash_bucket(buckets: int | Column, *columns: str) -> Column:
+    """The bucket that a row's values fall in."""
+    return F.pmod(F.xxhash64(*columns), buckets).cast("int")
+
+
 def slices(batches: Batches, column: str) -> Batches:
     """The same rows in batches that hold about `SLICE_BYTES` of a column, or one large value."""
     for batch in batches:

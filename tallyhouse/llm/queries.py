@@ -127,12 +127,5 @@ def packed_pieces(
     capacity: int = 2048,
 ) -> DataFrame:
     """Pack all documents into training sequences, and report where each piece lies."""
-    return packing.pack(DOCUMENTS.read(spark, data_dir), tokenizer, end_id, capacity).select(
-        "doc_id",
-        "start",
-        "length",
-        F.crc32("ids").alias("ids_crc32"),
-        "doc_tokens",
-        "sequence_id",
-        "offset",
-    )
+    placed = packing.pack(DOCUMENTS.read(spark, data_dir), tokenizer, end_id, capacity)
+    return packing.with_checksum(placed).drop("ids")

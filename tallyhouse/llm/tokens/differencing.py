@@ -34,21 +34,20 @@ def balanced_groups(sizes: Sequence[int], count: int) -> list[Group]:
     return partitions[0][3] if partitions else []
 
 
-def fit_windows(
-    sizes: Sequence[int], capacity: int, most: int | None = None
-) -> list[list[int]] | None:
-    """Balanced windows that hold at most `capacity` each, or None if `most` are too few.
+def fit_windows(sizes: Sequence[int], capacity: int) -> list[list[int]]:
+    """The places of the sizes in each of some balanced windows that hold at most `capacity`.
 
     The count starts at the least that could do, and rises whenever a window overflows.
     """
+    if max(sizes, default=0) > capacity:
+        raise ValueError(f"no window of {capacity} holds {max(sizes)}")
     count = -(-sum(sizes) // capacity)
-    while most is None or count <= most:
+    while True:
         groups = balanced_groups(sizes, count)
         excess = sum(max(total - capacity, 0) for total, _ in groups)
         if not excess:
             return [places for _, places in groups]
-        count += max(1, excess // capacity, count // 250)
-    return None
+        count += max(1, excess // capacity, count // 150)
 
 
 def _combined(one: Group, other: Group) -> Group:

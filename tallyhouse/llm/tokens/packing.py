@@ -2,11 +2,14 @@
 
 A document gives as many full sequences as it can fill, and a remainder. Pieces are dealt by hash
 into pools of bounded size, and each pool's remainders are balanced over as few windows as
-`differencing` can manage. Remainders stay whole unless that would take too much padding.
+`differencing` can manage. If those leave too much padding, the emptiest few are broken up to fill
+the gaps of the others; all other remainders stay whole.
 """
 
 from functools import partial
+from itertools import accumulate
 from math import ceil
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -14,8 +17,15 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.common.batches import Batches, map_batches, map_groups, slices, text_or_empty
-from tallyhouse.llm.common.ragged import Ragged, offsets_of, ranges
+from tallyhouse.llm.common.batches import (
+    Batches,
+    hash_bucket,
+    map_batches,
+    map_buckets,
+    slices,
+    text_or_empty,
+)
+from tallyhouse.llm.common.ragged import Ragged, ranges
 from tallyhouse.llm.tokens.differencing import fit_windows
 from tallyhouse.llm.tokens.units import ID_BYTES, ID_TYPE
 from tallyhouse.llm.tokens.vocabulary import share_encoder
@@ -23,18 +33,23 @@ from tallyhouse.llm.tokens.vocabulary import share_encoder
 DOCUMENTS_PER_POOL = 4096
 TEXT_BYTES_PER_POOL = 4 * 2**20
 
-# What share of a pool's remainders is cut into eighths of a window, attempt by attempt.
-_SHARES_CUT = (0, 1 / 32, 1 / 16, 1 / 8, 1 / 4, 1 / 2, 1)
-
 _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 
 
+class _Part(NamedTuple):
+    """`length` ids of a pool's `row`, after `skipped` ones."""
+
+    row: int
+    skipped: int
+    length: int
+
+
 def pack(
     docs: DataFrame,
     tokenizer: str,
     end_id: int,
     capacity: int = 2048,
-    max_padding: float = 0.01,
+    max_padding: float = 0.0025,
     key: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
@@ -55,9 +70,15 @@ def pack(
     pools = max(1, ceil(rows / DOCUMENTS_PER_POOL), ceil((size or 0) / TEXT_BYTES_PER_POOL))
     encoder = share_encoder(docs.sparkSession, tokenizer, end_id)
     pieces = map_batches(texts, partial(_pieces, encoder=encoder, capacity=capacity), _PIECES)
-    dealt = pieces.withColumn("pool", F.pmod(F.xxhash64("doc_id", "start", "ids"), pools))
+    dealt = pieces.withColumn("bucket", hash_bucket(pools, "doc_id", "start", "ids"))
     arrange = partial(_pack_pool, pools=pools, capacity=capacity, max_padding=max_padding)
-    return map_groups(dealt, ["pool"], arrange, f"{_PIECES}, sequence_id bigint, offset bigint")
+    return map_buckets(dealt, pools, arrange, f"{_PIECES}, sequence_id bigint, offset bigint")
+
+
+def with_checksum(pieces: DataFrame) -> DataFrame:
+    """The pieces of `pack` with the `ids_crc32` that a reader can check, and the bulky ids last."""
+    place = ("doc_tokens", "sequence_id", "offset")
+    return pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", *place, "ids")
 
 
 def sequences(pieces: DataFrame, pad_id: int, capacity: int = 2048) -> DataFrame:
@@ -76,66 +97,66 @@ def sequences(pieces: DataFrame, pad_id: int, capacity: int = 2048) -> DataFrame
 
 
 def _pieces(batches: Batches, encoder: Broadcast, capacity: int) -> Batches:
+    """Each document as full sequences and what is left over."""
     for batch in slices(batches, "text"):
         ids = encoder.value(batch["text"])
-        documents = {
-            "doc_id": batch["id"],
-            "start": np.zeros(len(ids), np.int64),
-            "length": ids.lengths,
-            "doc_tokens": ids.lengths,
-            "ids": ids.to_binary(),
-        }
-        yield from _cut(pa.table(documents), np.full(len(ids), capacity)).to_batches()
+        counts = -(-ids.lengths // capacity)
+        source, start = np.repeat(np.arange(len(ids)), counts), ranges(0, counts) * capacity
+        pieces = Ragged(ids.values, np.append(ids.offsets[source] + start, len(ids.values)))
+        yield pa.record_batch(
+            {
+                "doc_id": batch["id"].take(source),
+                "start": start,
+                "length": pieces.lengths,
+                "doc_tokens": ids.lengths[source],
+                "ids": pieces.to_binary(),
+            }
+        )
 
 
-def _cut(pieces: pa.Table, longest: np.ndarray) -> pa.Table:
-    """Cut each piece into parts of its own longest length, and what is left over."""
-    ids = Ragged.of_bytes(pieces["ids"], ID_TYPE)
-    counts = -(-ids.lengths // longest)
-    source = np.repeat(np.arange(len(ids)), counts)
-    skipped = ranges(0, counts) * longest[source]
-    parts = Ragged(ids.values, np.append(ids.offsets[source] + skipped, len(ids.values)))
+def _pack_pool(pool: pa.Table, pools: int, capacity: int, max_padding: float) -> pa.Table:
+    pool = pool.sort_by([(name, "ascending") for name in ("doc_id", "start", "ids", "doc_tokens")])
+    pieces = [_Part(row, 0, length) for row, length in enumerate(pool["length"].to_pylist())]
+    remainders = [piece for piece in pieces if piece.length < capacity]
+    balanced = fit_windows([piece.length for piece in remainders], capacity)
+    windows = [[remainders[place] for place in window] for window in balanced]
+    windows += [[piece] for piece in pieces if piece.length == capacity]
+    allowed = int(ceil(_filled(pieces) / capacity) * (1 + max_padding))
+
+    placed = [
+        (*part, number, end - part.length)
+        for number, window in enumerate(_close_gaps(windows, capacity, allowed))
+        for part, end in zip(window, accumulate(part.length for part in window))
+    ]
+    rows, skipped, lengths, numbers, offsets = np.array(placed).T
+    ids = Ragged.of_bytes(pool["ids"], ID_TYPE)
     return pa.table(
         {
-            "doc_id": pieces["doc_id"].take(source),
-            "start": pieces["start"].to_numpy()[source] + skipped,
-            "length": parts.lengths,
-            "doc_tokens": pieces["doc_tokens"].take(source),
-            "ids": parts.to_binary(),
+            "doc_id": pool["doc_id"].take(rows),
+            "start": pool["start"].to_numpy()[rows] + skipped,
+            "length": lengths,
+            "doc_tokens": pool["doc_tokens"].take(rows),
+            "ids": [ids[row][first : first + count].tobytes() for row, first, count, *_ in placed],
+            "sequence_id": numbers * pools + pool["bucket"][0].as_py(),
+            "offset": offsets,
         }
     )
 
 
-def _pack_pool(pool: pa.Table, pools: int, capacity: int, max_padding: float) -> pa.Table:
-    # Tails of long documents come first, and so are the first to be cut further.
-    pool = pool.sort_by(
-        [("start", "descending"), *((name, "ascending") for name in ("ids", "doc_id", "doc_tokens"))]
-    )
-    lengths = pool["length"].to_numpy()
-    remainders = np.flatnonzero(lengths < capacity)
-    allowed = int(ceil(lengths.sum() / capacity) * (1 + max_padding))
-    for share in _SHARES_CUT:
-        longest = np.full(len(pool), capacity)
-        longest[remainders[: ceil(share * len(remainders))]] = ceil(capacity / 8)
-        pieces = _cut(pool, longest)
-        sizes = pieces["length"].to_numpy()
-        if windows := _windows(sizes, capacity, allowed if share < 1 else None):
-            break
-
-    counts = np.array([len(window) for window in windows])
-    order = np.concatenate(windows)
-    ends = offsets_of(sizes[order])
-    offsets = ends[:-1] - np.repeat(ends[offsets_of(counts)[:-1]], counts)
-    sequence_ids = np.repeat(np.arange(len(windows)) * pools + pool["pool"][0].as_py(), counts)
-    placed = pieces.take(order).append_column("sequence_id", pa.array(sequence_ids))
-    return placed.append_column("offset", pa.array(offsets))
-
-
-def _windows(sizes: np.ndarray, capacity: int, most: int | None) -> list[np.ndarray] | None:
-    """The pieces of each window, or None if that takes more than `most` windows."""
-    full, short = np.flatnonzero(sizes == capacity), np.flatnonzero(sizes < capacity)
-    room = None if most is None else most - len(full)
-    balanced = fit_windows(sizes[short].tolist(), capacity, room)
-    if balanced is None:
-        return None
-    return [*full[:, None], *(short[sorted(window)] for window in balanced)]
+def _close_gaps(windows: list[list[_Part]], capacity: int, allowed: int) -> list[list[_Part]]:
+    """Keep the `allowed` fullest windows, and cut the others' pieces to fit their widest gaps."""
+    windows = sorted(windows, key=_filled)
+    loose = [part for window in windows[:-allowed] for part in window]
+    for window in windows[-allowed:]:
+        gap = capacity - _filled(window)
+        while loose and gap > 0:
+            row, skipped, length = loose.pop()
+            window.append(_Part(row, skipped, min(length, gap)))
+            if length > gap:
+                loose.append(_Part(row, skipped + gap, length - gap))
+            gap -= length
+    return windows[-allowed:]
+
+
+def _filled(parts: list[_Part]) -> int:
+    return sum(part.length for part in parts)

@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 from zlib import crc32
 
 import pyarrow.parquet as pq
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -36,7 +37,8 @@ def test_differencing_gives_the_textbook_partitions():
 def test_the_window_count_rises_when_a_window_overflows():
     assert len(fit_windows([8, 7, 6, 5, 4], capacity=16)) == 2
     assert len(fit_windows([8, 7, 6, 5, 4], capacity=15)) == 3
-    assert fit_windows([8, 7, 6, 5, 4], capacity=15, most=2) is None
+    with pytest.raises(ValueError, match="no window"):
+        fit_windows([8, 7, 6, 5, 4], capacity=7)
 
 
 @given(st.lists(st.integers(1, 20)))
@@ -66,7 +68,7 @@ def test_remainders_are_cut_only_to_save_padding(spark):
     uncut = packing.pack(docs, TOKENIZER, 1, capacity=64, max_padding=1).collect()
     assert sequence_lengths(uncut, 64) == [35] * 200
     tight = sequence_lengths(packing.pack(docs, TOKENIZER, 1, capacity=64).collect(), 64)
-    assert sum(tight) > 0.97 * 64 * len(tight)
+    assert len(tight) == 110
 
 
 def test_sequences_are_padded_unless_a_power_of_two_long(spark):
@@ -93,8 +95,11 @@ def test_the_job_places_every_id_with_little_padding(spark, data_dir):
         ids, done = library_ids(TOKENIZER, row["text"], 1), 0
         for piece in by_document[row["doc_id"]]:
             part = ids[4 * done : 4 * (done + piece.length)]
-            assert (piece.start, piece.ids_crc32, 4 * piece.doc_tokens) == (done, crc32(part), len(ids))
+            assert (piece.start, piece.ids_crc32) == (done, crc32(part))
+            assert 4 * piece.doc_tokens == len(ids)
             done += piece.length
         assert 4 * done == len(ids)
     lengths = sequence_lengths(pieces, 2048)
-    assert sum(lengths) > 0.985 * 2048 * len(lengths)
+    assert sum(lengths) > 0.995 * 2048 * len(lengths)
+    cut_to_fit = {piece.doc_id for piece in pieces if piece.start % 2048}
+    assert len(cut_to_fit) < 0.1 * len(by_document)
