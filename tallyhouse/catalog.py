@@ -11,6 +11,7 @@ import re
 from collections.abc import Callable
 from importlib import import_module
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -34,9 +35,13 @@ _JOB_MODULES = (
 def jobs() -> dict[str, Job]:
     """Every job, module by module."""
     modules = (import_module(f"{__package__}.{name}") for name in _JOB_MODULES)
+    return {name: job for module in modules for name, job in jobs_of(module).items()}
+
+
+def jobs_of(module: ModuleType) -> dict[str, Job]:
+    """The public functions that a job module defines."""
     return {
         name: member
-        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member)
         and member.__module__ == module.__name__

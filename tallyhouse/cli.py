@@ -20,9 +20,9 @@ _OPTION_TYPES = {int: int, float: float, date: date.fromisoformat}
 _DEFAULT_SETTINGS = {"spark.ui.enabled": "false"}
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, commands: dict[str, catalog.Job] | None = None) -> None:
     """Run one job and show its result. Cluster settings come from `spark-submit`."""
-    commands = {**catalog.jobs(), "sql": _sql}
+    commands = commands or {**catalog.jobs(), "sql": _sql}
     options = vars(_parser(commands).parse_args(argv))
     name, save_as, show, settings = (options.pop(key) for key in ("job", "save_as", "show", "conf"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
