@@ -3,6 +3,9 @@
 Every stage takes a session, the documents that the stage before it kept, and the data folder. All
 but the last return the columns of the documents. Each result is stored as Parquet in the shared
 folder and read back, so a lost executor costs no more than a part of one stage.
+
+Every stage reads texts whole, however long, and turns an empty table into an empty one. Further
+columns, whatever their names, and nulls in them pass through unchanged until packing drops them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +15,7 @@ from tallyhouse.llm.dedup.exact import drop_copies
 from tallyhouse.llm.dedup.jaccard import drop_near_copies
 from tallyhouse.llm.pii.detection import mask_pii
 from tallyhouse.llm.tables import DOCUMENTS, LABELS
-from tallyhouse.llm.tokens.packing import pack
+from tallyhouse.llm.tokens.packing import pack, with_checksum
 from tallyhouse.llm.toxicity.filtering import drop_toxic
 from tallyhouse.llm.toxicity.training import is_held_out
 from tallyhouse.sources.workspace import materialize
@@ -21,28 +24,45 @@ TOKENIZER, END_ID, SEQUENCE_TOKENS = "byte_bpe_50k.json", 1, 2048
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that reach their language's toxicity threshold."""
+    """Drop the documents that reach their language's toxicity threshold.
+
+    A null text scores like an empty one, and a null language has the threshold 0.5. Rows that
+    share a `doc_id`, null included, stay or go together.
+    """
     return drop_toxic(docs, LABELS.read(spark, sf_dir).where(~is_held_out()))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the last of the documents whose texts are equal but for case."""
+    """Keep the last of the documents whose texts are equal but for case.
+
+    The last has the largest `doc_id`. Null and empty texts are equal. A repeated row stays once.
+    """
     return drop_copies(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group that is linked by sharing 80% of their five-word shingles."""
+    """Keep the first of each group that is linked by sharing 80% of their five-word shingles.
+
+    Exactly 80% links. A row with a null or blank text, or without a `doc_id`, always stays, and
+    rows that share a `doc_id` stay or go together.
+    """
     return drop_near_copies(docs, width=5, percent=80)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders, and bring the lengths up to date."""
+    """Replace personal data by placeholders, and bring the lengths up to date.
+
+    Every row stays, repeated or not. A null text stays null and has no length.
+    """
     return mask_pii(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the documents' token ids into pieces, each with a checksum and a place in a sequence."""
-    return pack(docs, TOKENIZER, END_ID, SEQUENCE_TOKENS).withColumn("ids_crc32", F.crc32("ids"))
+    """Cut the documents' token ids into pieces, each with a checksum and a place in a sequence.
+
+    A null or empty text is the end id alone. Rows with a null or repeated `doc_id` are packed too.
+    """
+    return with_checksum(pack(docs, TOKENIZER, END_ID, SEQUENCE_TOKENS))
 
 
 STAGES = [
