@@ -101,7 +101,7 @@ def scatter(bucket: np.ndarray, **columns: np.ndarray) -> pa.Table:
     order = np.argsort(bucket, kind="stable")
     offsets = run_offsets(bucket[order])
     lists = {name: Ragged(values[order], offsets).to_lists() for name, values in columns.items()}
-    return pa.table({"bucket": bucket[order[offsets[:-1]]].astype(np.int64), **lists})
+    return pa.table({"bucket": bucket[order[offsets[:-1]]].astype(np.int32), **lists})
 
 
 def gathered(rows: pa.Table, name: str) -> np.ndarray:

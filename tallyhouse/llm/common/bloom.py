@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.common.batches import Batches, gathered, map_batches, map_groups, scatter
+from tallyhouse.llm.common.batches import Batches, gathered, map_batches, map_buckets, scatter
 from tallyhouse.llm.common.words import bucket_of
 from tallyhouse.sources.workspace import materialize
 
@@ -34,10 +34,11 @@ def might_occur(df: DataFrame, value: Column, times: int = 1) -> Column:
     hashed = F.xxhash64(value)
     needed = max(1, ceil(df.count() * _BITS_PER_ROW / _SEGMENT_BITS))
     kept = min(ceil(needed / 2), max(1, MAX_FILTER_BYTES * 8 // _SEGMENT_BITS))
-    deal = partial(_deal_to_segments, segments=kept * ceil(needed / kept), times=times)
-    dealt = map_batches(df.select(hashed), deal, "bucket bigint, hashes array<bigint>")
+    built = kept * ceil(needed / kept)
+    deal = partial(_deal_to_segments, segments=built, times=times)
+    dealt = map_batches(df.select(hashed), deal, "bucket int, hashes array<bigint>")
     set_bits = partial(_bits_set_often, kept=kept, times=times)
-    words = map_groups(dealt, ["bucket"], set_bits, "word bigint, bits bigint")
+    words = map_buckets(dealt, built, set_bits, "word bigint, bits bigint")
     folded = words.groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow()
     bits = np.zeros(kept * _SEGMENT_WORDS, "<i8")
     bits[folded["word"].to_numpy()] = folded["bits"].to_numpy()

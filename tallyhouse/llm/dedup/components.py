@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.common.batches import map_groups
+from tallyhouse.llm.common.batches import hash_bucket, map_buckets
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.workspace import materialize
 
@@ -25,10 +25,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The smallest node itself gets no row. Every round is stored in the shared folder.
     """
     edges = edges.where("node != root").select("node", "root")
-    bucket = F.pmod(F.xxhash64("node"), max(1, ceil(edges.count() / EDGES_PER_BUCKET)))
+    buckets = max(1, ceil(edges.count() / EDGES_PER_BUCKET))
     while True:
-        dealt = edges.withColumn("bucket", bucket)
-        edges = materialize(map_groups(dealt, ["bucket"], _as_stars, "node bigint, root bigint"))
+        dealt = edges.withColumn("bucket", hash_bucket(buckets, "node"))
+        edges = materialize(map_buckets(dealt, buckets, _as_stars, "node bigint, root bigint"))
         unsettled = materialize(_unsettled(edges))
         if unsettled.isEmpty():
             return edges.distinct()

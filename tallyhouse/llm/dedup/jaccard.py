@@ -3,12 +3,10 @@
 1. A document with more private shingles than its slack has no partner. Most end here.
 2. Of equal sets, one goes on for all.
 3. Each set is ordered by frequency and picks the length of its prefix (see `prefixes`).
-4. Sets are put in bounded blocks, near copies mostly together. A set travels to each block whose
-   prefixes hold enough of its own, and candidates are counted and verified there.
+4. Sets whose prefixes match often enough meet in bounded tiles, and are verified (see `tiles`).
 5. Links become classes (see `classes`).
 
-No step caps or samples. Within a group of near copies the work is quadratic, as counting its links
-has to be, but it is spread over tiles and no pair ever becomes a row.
+No step caps or samples, so no link is lost.
 """
 
 from functools import partial
@@ -18,29 +16,36 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.common.batches import bucket_count, map_groups, text_or_empty, with_computed
+from tallyhouse.llm.common.batches import (
+    bucket_count,
+    deal_evenly,
+    hash_bucket,
+    text_or_empty,
+    with_computed,
+)
 from tallyhouse.llm.common.bloom import join_few, without_keys
 from tallyhouse.llm.dedup import shingles
-from tallyhouse.llm.dedup.classes import LINKS_SCHEMA, classes, with_leaders
-from tallyhouse.llm.dedup.groups import with_totals
+from tallyhouse.llm.dedup.classes import classes, with_leaders
 from tallyhouse.llm.dedup.prefixes import PREFIXES_SCHEMA, PrefixFilter
-from tallyhouse.operators.joins import join_repeated
+from tallyhouse.llm.dedup.tiles import find_links
 from tallyhouse.sources.workspace import materialize
 
-SETS_PER_BLOCK = 256
-SHINGLES_PER_BLOCK = 400_000
-
 _DESCRIPTION = "size bigint, digest binary"
 
 
 def jaccard_classes(
-    docs: DataFrame, width: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text"
+    docs: DataFrame,
+    width: int = 5,
+    percent: int = 80,
+    key: str = "doc_id",
+    text: str = "text",
+    count_links: bool = True,
 ) -> DataFrame:
-    """For every row: its integer key, `n_shingles`, `component_id` and `n_links`.
+    """For every row: its integer key, `n_shingles`, `component_id` and, if wanted, `n_links`.
 
     Two documents link when their sets of `width`-word shingles have at least `percent` of their
     union in common; a tie links. `component_id` is the smallest key that links reach, and
-    `n_links` counts the other documents linked directly.
+    `n_links` counts the other documents linked directly. Large groups cost less without it.
 
     Texts are read whole. A null or blank one has no shingles and no links. A row without a key
     links with nothing and has a null component. Of rows that repeat a key, one takes part and all
@@ -56,21 +61,21 @@ def jaccard_classes(
     members = with_leaders(_not_ruled_out(named, sizes, width, percent))
     rule = PrefixFilter(percent)
     prefixes = materialize(_prefixes(named, members.where("id = leader"), width, rule))
-    tiles = _visits(prefixes).join(prefixes.drop("home"), "id")
-    links = map_groups(tiles, ["first_block", "second_block"], rule.verify, LINKS_SCHEMA)
-    return sizes.join(classes(members, links), "id", "left").select(
+    linked = classes(members, find_links(prefixes, rule, count_links))
+    found = sizes.join(linked, "id", "left").select(
         F.col("id").alias(key),
         F.col("size").alias("n_shingles"),
         F.coalesce("component_id", "id").alias("component_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
     )
+    return found if count_links else found.drop("n_links")
 
 
 def drop_near_copies(
     docs: DataFrame, width: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """Of each of the `jaccard_classes`, the rows with the smallest key, with all their columns."""
-    found = jaccard_classes(docs, width, percent, key, text)
+    found = jaccard_classes(docs, width, percent, key, text, count_links=False)
     return without_keys(docs, found.where(F.col(key) != F.col("component_id")), key)
 
 
@@ -99,53 +104,21 @@ def _not_ruled_out(texts: DataFrame, sizes: DataFrame, width: int, percent: int)
 def _prefixes(texts: DataFrame, leaders: DataFrame, width: int, rule: PrefixFilter) -> DataFrame:
     """The leaders' sets in the order of frequency among them, each with its chosen prefix."""
     total = leaders.agg(F.sum("size")).first()[0]
-    chunks = bucket_count(texts.sparkSession, total, shingles.SHINGLES_PER_BUCKET)
+    buckets = bucket_count(texts.sparkSession, total, shingles.SHINGLES_PER_BUCKET)
     wanted = leaders.select("id", "copies", F.col("digest").alias("wanted"))
-    chunked = join_few(texts, wanted, "id").withColumn("chunk", F.pmod(F.xxhash64("id"), chunks))
+    dealt = join_few(texts, wanted, "id").withColumn("bucket", hash_bucket(buckets, "id"))
     described = with_computed(
-        chunked.repartition("chunk"),
+        deal_evenly(dealt, buckets),
         F.col("text"),
         partial(_describe, width=width, with_sets=True),
         f"{_DESCRIPTION}, shingles array<bigint>",
     )
     stored = materialize(described.drop("text"))
-    sets = stored.where("digest = wanted").select("chunk", "id", "copies", "shingles")
-    frequencies = shingles.shared_frequencies(sets, chunks)
-    together = sets.groupBy("chunk").cogroup(frequencies.groupBy("chunk"))
-    return together.applyInArrow(
-        lambda own, counts: rule.choose_prefixes(own, counts), PREFIXES_SCHEMA
-    )
-
-
-def _visits(prefixes: DataFrame) -> DataFrame:
-    """Each set's `id` and `block`, once for every pair of blocks where it may meet a candidate."""
-    at_home = with_totals(
-        prefixes.select("id", "size", "matches", "home", "prefix"),
-        "home",
-        "id",
-        sets=(F.sum, F.lit(1)),
-        shingles=(F.sum, "size"),
-    )
-    blocks = F.ceil(
-        F.greatest(F.col("sets") / SETS_PER_BLOCK, F.col("shingles") / SHINGLES_PER_BLOCK)
-    )
-    block = F.xxhash64("home", F.pmod(F.xxhash64("id"), blocks))
-    placed = materialize(at_home.select("id", "matches", "prefix", block.alias("block")))
-
-    postings = placed.select("id", "matches", "block", F.explode("prefix").alias("shingle"))
-    lists = postings.groupBy("shingle", F.col("block").alias("other")).agg(
-        F.count("*").alias("holders"), F.min("matches").alias("their_matches")
+    sets = stored.where("digest = wanted").select("bucket", "id", "copies", "shingles")
+    own, counts = (
+        deal_evenly(side, buckets).groupBy("bucket")
+        for side in (sets, shingles.shared_frequencies(sets, buckets))
     )
-    return (
-        join_repeated(postings, materialize(lists), ["shingle"], "inner")
-        .where("block != other OR holders > 1")
-        .groupBy("id", "block", "other")
-        .agg(F.expr("count(*) >= min(least(matches, their_matches)) AS enough"))
-        .where("enough")
-        .selectExpr(
-            "id",
-            "block",
-            "least(block, other) AS first_block",
-            "greatest(block, other) AS second_block",
-        )
+    return own.cogroup(counts).applyInArrow(
+        lambda of_bucket, frequencies: rule.choose_prefixes(of_bucket, frequencies), PREFIXES_SCHEMA
     )

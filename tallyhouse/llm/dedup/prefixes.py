@@ -18,7 +18,7 @@ from tallyhouse.llm.dedup.classes import tile_links
 MAX_MATCHES = 16
 
 PREFIXES_SCHEMA = (
-    "id bigint, copies bigint, size bigint, matches bigint, home bigint, "
+    "id bigint, copies bigint, size bigint, matches bigint, home bigint, strays bigint, "
     "prefix array<bigint>, shared array<bigint>"
 )
 
@@ -50,16 +50,17 @@ class PrefixFilter:
         return int(np.argmin(postings + candidates * size)) + 1
 
     def choose_prefixes(self, sets: pa.Table, frequencies: pa.Table) -> pa.Table:
-        """The sets of a chunk that may have a partner, with the columns of `PREFIXES_SCHEMA`.
+        """The sets of a bucket that may have a partner, with the columns of `PREFIXES_SCHEMA`.
 
         Shingles that no other set holds are left out of both `prefix` and `shared`. `home` is a
-        shingle of the prefix on which most of a group of near copies agree.
+        shingle of the prefix on which most of a group of near copies agree, and `strays` counts
+        the rarer ones before it, in which the set departs from its group.
         """
         sets = sets.take(np.unique(sets["id"].to_numpy(), return_index=True)[1])
         shingles = Ragged.of_lists(sets["shingles"])
         counts = Ragged(_frequency_of(shingles.values, frequencies), shingles.offsets)
         ordered = Ragged(np.empty_like(shingles.values), shingles.offsets)
-        matches, homes, private = np.zeros((3, len(sets)), np.int64)
+        matches, strays, private = np.zeros((3, len(sets)), np.int64)
         for row in range(len(sets)):
             # The shingles come sorted by hash, which a stable sort keeps among equal frequencies.
             order = np.argsort(counts[row], kind="stable")
@@ -67,8 +68,7 @@ class PrefixFilter:
             ordered[row][:] = shingles[row][order]
             matches[row] = self.cheapest_matches(rising)
             private[row] = np.searchsorted(rising, 2)
-            widely_held = np.searchsorted(rising, rising[self.slack(len(rising))] // 2 + 1)
-            homes[row] = ordered[row][widely_held]
+            strays[row] = np.searchsorted(rising, rising[self.slack(len(rising))] // 2 + 1)
 
         rows = np.flatnonzero(matches)
         sizes, skipped = shingles.lengths[rows], private[rows]
@@ -83,7 +83,8 @@ class PrefixFilter:
                 "copies": sets["copies"].take(rows),
                 "size": sizes,
                 "matches": matches[rows],
-                "home": homes[rows],
+                "home": ordered.values[ordered.offsets[rows] + strays[rows]],
+                "strays": strays[rows],
                 "prefix": up_to(self.slack(sizes) + matches[rows]),
                 "shared": up_to(sizes),
             }

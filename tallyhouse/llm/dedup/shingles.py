@@ -1,6 +1,6 @@
 """Sets of word shingles, and how widely each shingle is shared across a corpus.
 
-A shingle stands as a 64-bit hash. Both counts here add up within a batch or a chunk of documents
+A shingle stands as a 64-bit hash. Both counts here add up within a batch or a bucket of documents
 before they shuffle, so a shingle that is in a third of all documents weighs on no one task.
 """
 
@@ -16,7 +16,7 @@ from tallyhouse.llm.common.batches import (
     bucket_count,
     gathered,
     map_batches,
-    map_groups,
+    map_buckets,
     scatter,
     slices,
 )
@@ -83,38 +83,33 @@ def private_counts(texts: DataFrame, width: int, share: float, total: int) -> Da
         ids, _, totals = _totals(gathered(bucket, "ids"), gathered(bucket, "counts"))
         return pa.table({"id": ids, "private": totals})
 
-    dealt = map_batches(texts, deal, "bucket bigint, halves array<int>, ids array<bigint>")
-    partial_counts = map_groups(
-        dealt, ["bucket"], find_private, "bucket bigint, ids array<bigint>, counts array<int>"
+    dealt = map_batches(texts, deal, "bucket int, halves array<int>, ids array<bigint>")
+    partial_counts = map_buckets(
+        dealt, buckets, find_private, "bucket int, ids array<bigint>, counts array<int>"
     )
-    return map_groups(partial_counts, ["bucket"], add_up, "id bigint, private bigint")
+    return map_buckets(partial_counts, buckets, add_up, "id bigint, private bigint")
 
 
-def shared_frequencies(sets: DataFrame, chunks: int) -> DataFrame:
-    """For each `chunk` of sets, its `shingles` that several sets hold, and their `counts`."""
-    lists = "bucket bigint, shingles array<bigint>, counts array<bigint>"
-    asked = map_groups(
-        sets.select("chunk", "shingles"),
-        ["chunk"],
-        partial(_count_in_chunk, buckets=chunks),
-        f"{lists}, chunk bigint",
-    )
-    answers = map_groups(asked, ["bucket"], _answer_chunks, lists)
-    return answers.withColumnRenamed("bucket", "chunk")
+def shared_frequencies(sets: DataFrame, buckets: int) -> DataFrame:
+    """For each `bucket` of sets, its `shingles` that several sets hold, and their `counts`."""
+    lists = "bucket int, shingles array<bigint>, counts array<bigint>"
+    ask = partial(_ask, buckets=buckets)
+    asked = map_buckets(sets.select("bucket", "shingles"), buckets, ask, f"{lists}, asker int")
+    return map_buckets(asked, buckets, _answer, lists)
 
 
-def _count_in_chunk(chunk: pa.Table, buckets: int) -> pa.Table:
-    shingles, counts = np.unique(gathered(chunk, "shingles"), return_counts=True)
+def _ask(sets: pa.Table, buckets: int) -> pa.Table:
+    shingles, counts = np.unique(gathered(sets, "shingles"), return_counts=True)
     dealt = scatter(bucket_of(shingles, buckets), shingles=shingles, counts=counts)
-    return dealt.append_column("chunk", pa.repeat(chunk["chunk"][0], len(dealt)))
+    return dealt.append_column("asker", pa.repeat(sets["bucket"][0], len(dealt)))
 
 
-def _answer_chunks(bucket: pa.Table) -> pa.Table:
+def _answer(bucket: pa.Table) -> pa.Table:
     asked = Ragged.of_lists(bucket["shingles"])
     _, places, totals = _totals(asked.values, gathered(bucket, "counts"))
     counts = totals[places]
     shared = counts > 1
-    askers = np.repeat(bucket["chunk"].to_numpy(), asked.lengths)
+    askers = np.repeat(bucket["asker"].to_numpy(), asked.lengths)
     return scatter(askers[shared], shingles=asked.values[shared], counts=counts[shared])
 
 

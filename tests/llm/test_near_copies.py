@@ -9,10 +9,11 @@ import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import DataFrame
 
 from tallyhouse.catalog import equivalent_sql
 from tallyhouse.llm import queries
-from tallyhouse.llm.dedup import jaccard
+from tallyhouse.llm.dedup import jaccard, tiles
 from tallyhouse.llm.dedup.prefixes import MAX_MATCHES, PrefixFilter
 from tallyhouse.llm.dedup.shingles import shingle_sets
 from tests.llm.corpora import documents, long_text, odd_rows
@@ -62,12 +63,34 @@ def test_a_prefix_grows_only_while_that_is_cheaper():
 
 @pytest.mark.parametrize("width, percent", [(5, 80), (2, 55)])
 def test_no_link_is_lost_or_counted_twice_across_blocks(spark, monkeypatch, width, percent):
-    monkeypatch.setattr(jaccard, "SETS_PER_BLOCK", 10)
+    monkeypatch.setattr(tiles, "SETS_PER_BLOCK", 10)
     rows = edited_copies()
     found = jaccard.jaccard_classes(documents(spark, rows), width, percent)
     assert_rows(found, all_pairs(rows, width, percent))
 
 
+def test_the_first_of_each_component_stays(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "SETS_PER_BLOCK", 10)
+    rows = edited_copies()
+    kept = jaccard.drop_near_copies(documents(spark, rows)).select("doc_id")
+    assert_rows(kept, {(root,) for _, _, root, _ in all_pairs(rows, 5, 80)})
+
+
+def test_a_large_group_of_close_copies_is_counted_without_being_compared(spark, monkeypatch):
+    visits, plan_visits = [], tiles._visits
+
+    def counted(placed: DataFrame) -> DataFrame:
+        visits.append(plan_visits(placed).count())
+        return plan_visits(placed)
+
+    monkeypatch.setattr(tiles, "_visits", counted)
+    page = long_text(100)
+    rows = [(key, f"{page} visitor {key}", None) for key in range(3_000)]
+    found = jaccard.jaccard_classes(documents(spark, rows))
+    assert_rows(found.groupBy("component_id", "n_links").count(), [(0, 2_999, 3_000)])
+    assert visits == [0]
+
+
 def test_odd_rows_and_a_tie_with_the_threshold(spark):
     nine = "a b c d e f g h i"
     rows = [
