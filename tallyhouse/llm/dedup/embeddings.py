@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.common.batches import Batches, map_batches, map_groups, with_computed
 from tallyhouse.llm.common.ragged import Ragged
+from tallyhouse.llm.common.sampling import draw
 from tallyhouse.llm.dedup.classes import LINKS_SCHEMA, classes, tile_links, with_leaders
 from tallyhouse.llm.dedup.quantiser import Quantiser, unit_rows
 from tallyhouse.operators.joins import lookup
@@ -122,7 +123,7 @@ def _usable(embeddings: DataFrame, key: str, vector: str) -> DataFrame:
 
 def _links(vectors: DataFrame, rows: int, cosine: float, index: IndexSettings) -> DataFrame:
     """The tile links among distinct vectors of one length."""
-    sample = vectors.orderBy(F.xxhash64("id")).limit(index.sample_rows).toArrow()
+    sample = draw(vectors, index.sample_rows, "id").toArrow()
     fitted = Quantiser.fit(_units(sample["vector"]), rows / index.list_rows, cosine, index.recall)
     quantiser = vectors.sparkSession.sparkContext.broadcast(fitted)
     columns = "probed array<bigint>, codes binary, error float"
@@ -143,7 +144,8 @@ def _index(vectors: pa.Array, quantiser: Broadcast) -> dict:
 def _tiles(indexed: DataFrame) -> DataFrame:
     """Each vector once for every tile of a list in which it is a member, a query or both.
 
-    A list's members are cut into the rows of a grid and its queries into the columns.
+    A list's members are cut into the rows of a grid and its queries into the columns. Only members
+    bring their codes and probes along.
     """
     visits = indexed.selectExpr("*", "posexplode(probed) AS (rank, list)")
     grids = visits.groupBy("list").agg(
@@ -159,24 +161,29 @@ def _tiles(indexed: DataFrame) -> DataFrame:
     )
     as_query = "sequence(col, col + (height - 1) * width, width)"
     as_member = "if(rank = 0, sequence(row * width, (row + 1) * width - 1), array())"
-    return placed.withColumn(
-        "tile", F.explode(F.expr(f"array_union({as_query}, {as_member})"))
-    ).selectExpr(
-        *indexed.columns,
+    is_member = F.expr("rank = 0 AND tile DIV width = row")
+    return placed.selectExpr("*", f"explode(array_union({as_query}, {as_member})) AS tile").select(
         "list",
         "tile",
-        "rank = 0 AND tile DIV width = row AS is_member",
-        "tile % width = col AS is_query",
+        "id",
+        "copies",
+        "vector",
+        F.col("probed")[0].alias("own_list"),
+        F.expr("tile % width = col AS is_query"),
+        *(F.when(is_member, F.col(name)).alias(name) for name in ("probed", "codes", "error")),
     )
 
 
 def _search(tile: pa.Table, quantiser: Broadcast, cosine: float) -> pa.Table:
     tile = tile.sort_by("id")
-    units, in_list = _units(tile["vector"]), tile["list"][0].as_py()
-    probed = Ragged.of_lists(tile["probed"]).values.reshape(len(tile), -1)
-    members, queries = (np.flatnonzero(tile[role].to_numpy()) for role in ("is_member", "is_query"))
-    codes = Ragged.of_bytes(tile["codes"]).values.reshape(len(tile), -1)[members]
-    reach = (sqrt(2 - 2 * cosine) + tile["error"].to_numpy()[members, None]) ** 2 + _TOLERANCE
+    members, queries = np.flatnonzero(tile["codes"].is_valid()), np.flatnonzero(tile["is_query"])
+    if not len(members) or not len(queries):
+        return tile_links(tile, members[:0], members[:0])
+    units, in_list, coded = _units(tile["vector"]), tile["list"][0].as_py(), tile.take(members)
+    probed = Ragged.of_lists(coded["probed"]).values.reshape(len(members), -1)
+    codes = Ragged.of_bytes(coded["codes"]).values.reshape(len(members), -1)
+    reach = (sqrt(2 - 2 * cosine) + coded["error"].to_numpy()[:, None]) ** 2 + _TOLERANCE
+    own_list = tile["own_list"].to_numpy()
 
     links = []
     for block in np.array_split(queries, len(queries) // _QUERIES_AT_ONCE + 1):
@@ -185,7 +192,7 @@ def _search(tile: pa.Table, quantiser: Broadcast, cosine: float) -> pa.Table:
         rows, columns = is_near.any(axis=1), is_near.any(axis=0)
         left, right, is_near = members[rows], block[columns], is_near[rows][:, columns]
         # Where each probes the other's list a pair meets twice, and counts at one meeting.
-        meets_twice = (probed[left].T[:, :, None] == probed[right, 0]).any(axis=0)
+        meets_twice = (probed[rows].T[:, :, None] == own_list[right]).any(axis=0)
         counts_here = ~meets_twice | (left[:, None] < right)
         is_close = units[left] @ units[right].T >= cosine
         at_left, at_right = np.nonzero(is_near & counts_here & is_close)
