@@ -10,7 +10,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from math import inf
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import TallyhouseError
@@ -166,27 +166,25 @@ class KeyedTable:
         snapshot, changes = self._pieces(before)
         rows = self._snapshots.read_batches(snapshot)
         if changes:
-            rows = self._overlaid(rows, self._changes.read_batches(changes))
+            changed, last = self._last_changes(self._changes.read_batches(changes))
+            rows = lookup(rows, last.drop("batch"), self._key, "left_anti").unionByName(changed)
         return rows.drop("batch")
 
     def read_keys(self, wanted: DataFrame, before: float = inf) -> DataFrame:
         """Like `read`, for the keys that `wanted` has. It is read at once, so cache it first."""
         snapshot, changes = self._pieces(before)
-        keys, leading = wanted.select(*self._key).distinct(), F.col(self._key[0])
-        # Spark skips buckets by a list of values, and files and row groups by a range.
-        rows, *extremes = wanted.agg(F.count("*"), F.min(leading), F.max(leading)).first()
-        may_match = leading.between(*extremes)
-        if snapshot and rows <= self._snapshots.buckets(*snapshot):
-            may_match = leading.isin([value for (value,) in wanted.select(leading).collect()])
+        may_match = self._scan_filter(wanted, sum(map(self._snapshots.buckets, snapshot)))
+        keys = wanted.select(*self._key).distinct()
 
-        def matching(folders: BatchFolders, batches: list[int]) -> DataFrame:
+        def matching(folders: BatchFolders, batches: list[int], chosen: DataFrame) -> DataFrame:
             near = folders.read_batches(batches).where(may_match)
-            return lookup(near, keys, self._key, "left_semi")
+            return lookup(near, chosen, self._key, "left_semi")
 
-        found = matching(self._snapshots, snapshot)
-        if changes:
-            found = self._overlaid(found, matching(self._changes, changes))
-        return found.drop("batch")
+        if not changes:
+            return matching(self._snapshots, snapshot, keys).drop("batch")
+        changed, last = self._last_changes(matching(self._changes, changes, keys))
+        untouched = matching(self._snapshots, snapshot, keys.join(last, self._key, "left_anti"))
+        return untouched.unionByName(changed).drop("batch")
 
     def upsert(self, rows: DataFrame, batch: int) -> DataFrame:
         """Put the rows in place of the stored ones of the same keys, and return them as stored."""
@@ -227,11 +225,18 @@ class KeyedTable:
         snapshot = self._snapshots.batches(before)[-1:]
         return snapshot, [n for n in self._changes.batches(before) if snapshot and n > snapshot[0]]
 
-    def _overlaid(self, base: DataFrame, changed: DataFrame) -> DataFrame:
-        """Each key's rows from the last batch that changed it, or else from the snapshot."""
+    def _scan_filter(self, wanted: DataFrame, buckets: int) -> Column:
+        """Spark skips buckets by a list of values, and files and row groups by a range."""
+        leading = F.col(self._key[0])
+        rows, *extremes = wanted.agg(F.count("*"), F.min(leading), F.max(leading)).first()
+        if rows > buckets:
+            return leading.between(*extremes)
+        return leading.isin([value for (value,) in wanted.select(leading).collect()])
+
+    def _last_changes(self, changed: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Each key's rows from the last batch that changed it, and each key with that `batch`."""
         last = changed.groupBy(*self._key).agg(F.max("batch").alias("batch"))
-        untouched = lookup(base, last.drop("batch"), self._key, "left_anti")
-        return untouched.unionByName(lookup(changed, last, [*self._key, "batch"], "left_semi"))
+        return lookup(changed, last, [*self._key, "batch"], "left_semi"), last
 
     def _compact(self, snapshot: list[int], changes: list[int]) -> None:
         self._snapshots.write(self.read(before=changes[-1] + 1), changes[-1])
