@@ -23,7 +23,10 @@ from tallyhouse.sources.folders import write_new_file
 from tallyhouse.sources.workspace import shared_dir
 
 # The work on a text takes some tens of times its size, so batches are cut down to about this.
-SLICE_BYTES = 2 * 2**20
+SLICE_BYTES = 2**20
+
+# Spark's own limit is 64 MB, and both sides of a task hold several copies of a batch off the heap.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 2**20
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -42,11 +45,12 @@ def with_computed(
 
     They take the place of any columns of the same names. Only `source` goes to Python.
     """
-    ship_package(df.sparkSession)
+    _prepare(df.sparkSession)
     fields = StructType.fromDDL(schema)
 
     @F.arrow_udf(fields)
     def compute(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        _release_memory()
         for column in columns:
             for start, stop in _slice_bounds(column):
                 yield pa.record_batch(function(column[start:stop])).to_struct_array()
@@ -57,15 +61,20 @@ def with_computed(
 
 def map_batches(df: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """Turn each partition's batches into others."""
-    ship_package(df.sparkSession)
-    return df.mapInArrow(lambda batches: function(batches), schema)
+    _prepare(df.sparkSession)
+
+    def transform(batches: Batches) -> Batches:
+        _release_memory()
+        return function(batches)
+
+    return df.mapInArrow(transform, schema)
 
 
 def map_groups(
     df: DataFrame, keys: Iterable[str], function: Callable[[pa.Table], pa.Table], schema: str
 ) -> DataFrame:
     """Turn the rows of each key into others. The caller sees to it that groups are bounded."""
-    ship_package(df.sparkSession)
+    _prepare(df.sparkSession)
     return df.groupBy(*keys).applyInArrow(lambda group: function(group), schema)
 
 
@@ -114,7 +123,20 @@ def bucket_count(spark: SparkSession, entries: int | None, per_bucket: int) -> i
     return max(ceil((entries or 0) / per_bucket), spark.sparkContext.defaultParallelism)
 
 
-def ship_package(spark: SparkSession) -> None:
+def _prepare(spark: SparkSession) -> None:
+    """Ready a session for Python tasks. A batch size that the user has chosen is left alone."""
+    _ship_package(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
+def _release_memory() -> None:
+    """Workers are reused, and their allocators hold on to what earlier tasks have freed."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
+def _ship_package(spark: SparkSession) -> None:
     """Send this package to the executors, once, so that it need not be installed there."""
     context, root = spark.sparkContext, Path(tallyhouse.__file__).parent
     # A package that runs from an archive was handed to Spark with --py-files.
