@@ -1,6 +1,5 @@
 """Many arrays of differing length as one flat array, so that NumPy handles them in one call."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -20,11 +19,6 @@ class Ragged:
         """Cut the values into rows of the given lengths."""
         return cls(values, offsets_of(lengths))
 
-    @classmethod
-    def of_rows(cls, rows: Sequence[np.ndarray]) -> Self:
-        """Lay one or more arrays end to end."""
-        return cls.of_lengths(np.concatenate(rows), np.array([len(row) for row in rows]))
-
     @classmethod
     def of_lists(cls, lists: pa.Array | pa.ChunkedArray) -> Self:
         """The rows of an Arrow list column; a null list is empty."""

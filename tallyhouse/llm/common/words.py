@@ -41,9 +41,10 @@ class Words:
         running = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed)])
         return Ragged(np.diff(running[offsets_of(reads)]), self.offsets)
 
-    def stems(self, size: int) -> np.ndarray:
-        """A 64-bit hash of each word's first `size` bytes, which may be eight at most."""
-        return mix(self._read(self.starts, np.minimum(self.lengths, size)) * GOLDEN + size)
+    def stems(self, chosen: np.ndarray, size: int) -> np.ndarray:
+        """A 64-bit hash of each chosen word's first `size` bytes, which may be eight at most."""
+        first_bytes = self._read(self.starts[chosen], np.minimum(self.lengths[chosen], size))
+        return mix(first_bytes * GOLDEN + size)
 
     def _read(self, places: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """So many bytes from each place on, as one number."""

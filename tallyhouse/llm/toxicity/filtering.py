@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.common.batches import text_or_empty, with_computed
 from tallyhouse.llm.common.bloom import without_keys
-from tallyhouse.llm.toxicity.network import TextCNN, word_rows
+from tallyhouse.llm.toxicity.network import TextCNN, Texts
 from tallyhouse.llm.toxicity.thresholds import DEFAULT_THRESHOLD, calibrate
 from tallyhouse.llm.toxicity.training import Examples, SampleBounds, draw_sample
 from tallyhouse.operators.joins import lookup
@@ -27,7 +27,7 @@ def with_score(docs: DataFrame, model: TextCNN, text: str = "text") -> DataFrame
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(texts: pa.Array) -> dict:
-        return {"score": shared.value.probabilities(word_rows(texts))}
+        return {"score": shared.value.probabilities(Texts.of(texts))}
 
     return with_computed(docs, text_or_empty(text), score, "score double")
 

@@ -8,13 +8,14 @@ weighs the maxima.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
 
 from tallyhouse.llm.common.learning import Adam, add_to_rows, minibatches, sigmoid
-from tallyhouse.llm.common.ragged import Ragged, ranges, run_offsets
+from tallyhouse.llm.common.ragged import Ragged, run_offsets
 from tallyhouse.llm.common.words import plain_words
 
 WIDTHS = (1, 2, 3)
@@ -38,16 +39,52 @@ _WEIGHT_RATE, _ROW_RATE = 0.03, 0.0005
 _SURE = 3.0
 
 
-def word_rows(texts: pa.Array) -> Ragged:
-    """Each text's table rows, word by word, then blanks that keep filters off the next text."""
-    words = plain_words(texts)
-    whole = words.hashes()
-    rows = np.full((len(whole.values) + _SPAN * len(whole), 2 + len(_STEM_BYTES)), _BLANK_ROW, "i4")
-    places = ranges(whole.offsets[:-1] + _SPAN * np.arange(len(whole)), whole.lengths)
-    rows[places, :2] = whole.values.view(np.uint32).reshape(-1, 2) % _WORD_ROWS
-    for column, size in enumerate(_STEM_BYTES, start=2):
-        rows[places, column] = words.stems(size) % _STEM_ROWS + _WORD_ROWS
-    return Ragged.of_lengths(rows, whole.lengths + _SPAN)
+@dataclass(frozen=True)
+class Texts:
+    """Texts as the network reads them.
+
+    Attributes:
+        rows: the table rows of each distinct word, or of a blank.
+        words: each text as places in `rows`, ending in blanks that keep filters off the next text.
+    """
+
+    rows: np.ndarray
+    words: Ragged
+
+    @classmethod
+    def of(cls, texts: pa.Array) -> Self:
+        """Split and hash a batch of texts."""
+        words = plain_words(texts)
+        hashes = words.hashes()
+        encoded = pa.array(hashes.values).dictionary_encode()
+        distinct, numbers = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
+        an_occurrence = np.empty(len(distinct), np.int64)
+        an_occurrence[numbers] = np.arange(len(numbers))
+
+        rows = np.full((len(distinct) + 1, 2 + len(_STEM_BYTES)), _BLANK_ROW, np.int32)
+        rows[:-1, :2] = distinct.view(np.uint32).reshape(-1, 2) % _WORD_ROWS
+        for column, size in enumerate(_STEM_BYTES, start=2):
+            rows[:-1, column] = words.stems(an_occurrence, size) % _STEM_ROWS + _WORD_ROWS
+        ended = np.insert(numbers, np.repeat(hashes.offsets[1:], _SPAN), len(distinct))
+        return cls(rows, Ragged.of_lengths(ended, hashes.lengths + _SPAN))
+
+    @classmethod
+    def joined(cls, batches: Sequence[Self]) -> Self:
+        """The texts of one or more batches."""
+        shifts = accumulate((len(batch.rows) for batch in batches), initial=0)
+        numbers = [batch.words.values + shift for batch, shift in zip(batches, shifts)]
+        lengths = np.concatenate([batch.words.lengths for batch in batches])
+        rows = np.concatenate([batch.rows for batch in batches])
+        return cls(rows, Ragged.of_lengths(np.concatenate(numbers), lengths))
+
+    def take(self, chosen: np.ndarray) -> Self:
+        """The texts with the given numbers."""
+        numbers = np.concatenate([self.words.values[:0], *(self.words[each] for each in chosen)])
+        return type(self)(self.rows, Ragged.of_lengths(numbers, self.words.lengths[chosen]))
+
+    def rows_between(self, start: int, stop: int | None) -> np.ndarray:
+        """The table rows of a run of words, of all texts laid end to end."""
+        return self.rows.take(self.words.values[start:stop], axis=0)
 
 
 @dataclass(frozen=True)
@@ -58,8 +95,8 @@ class TextCNN:
     weights: dict[str, np.ndarray]
 
     @classmethod
-    def fit(cls, texts: Sequence[np.ndarray], labels: np.ndarray, seed: int = 0) -> Self:
-        """Train on the `word_rows` of texts with labels 0 and 1, by cross-entropy."""
+    def fit(cls, texts: Texts, labels: np.ndarray, seed: int = 0) -> Self:
+        """Train on texts with labels 0 and 1, by cross-entropy."""
         random = np.random.default_rng(seed)
         model = cls._initial(_evidence(texts, labels), random)
         if labels.all() or not labels.any():
@@ -67,36 +104,36 @@ class TextCNN:
             model.weights["output_bias"][:] = 5 if labels.any() else -5
             return model
         adam = Adam(model.weights)
-        steps = max(_FEWEST_STEPS, _EPOCHS * len(texts) // _TEXTS_PER_STEP)
-        for batch, left in minibatches(len(texts), _TEXTS_PER_STEP, steps, random):
-            of_batch = Ragged.of_rows([texts[number] for number in batch])
-            rows, by_row, by_weight = model.gradients(of_batch, labels[batch])
+        steps = max(_FEWEST_STEPS, _EPOCHS * len(labels) // _TEXTS_PER_STEP)
+        for batch, left in minibatches(len(labels), _TEXTS_PER_STEP, steps, random):
+            rows, by_row, by_weight = model.gradients(texts.take(batch), labels[batch])
             adam.step(by_weight, _WEIGHT_RATE * left)
             add_to_rows(model.table, rows, -_ROW_RATE * left * by_row)
             model.table[_BLANK_ROW] = 0
         return model
 
-    def probabilities(self, texts: Ragged) -> np.ndarray:
+    def probabilities(self, texts: Texts) -> np.ndarray:
         """How likely label 1 is for each text. Long texts are read a bounded run at a time."""
-        peaks = np.zeros((len(texts), len(_READS)), np.float32)
-        owners = texts.owners()
+        peaks = np.zeros((len(texts.words), len(_READS)), np.float32)
+        owners = texts.words.owners()
         for start in range(0, len(owners), _WORDS_AT_ONCE):
             of_run = owners[start : start + _WORDS_AT_ONCE]
             firsts = run_offsets(of_run)[:-1]
-            vectors = self._vectors(texts.values[start : start + len(of_run) + _SPAN - 1])
-            responses = self._responses(vectors, len(of_run), texts.values[start:, 0])
+            rows = texts.rows_between(start, start + len(of_run) + _SPAN - 1)
+            responses = self._responses(self._vectors(rows), len(of_run), rows[:, 0])
             run_peaks = np.maximum.reduceat(responses, firsts, axis=1).T
             peaks[of_run[firsts]] = np.maximum(peaks[of_run[firsts]], run_peaks)
         return sigmoid(self._logits(peaks).astype(np.float64))
 
     def gradients(
-        self, texts: Ragged, labels: np.ndarray
+        self, texts: Texts, labels: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray, dict[str, np.ndarray]]:
         """Of the summed loss: the table rows concerned, their gradients, and the weights'."""
-        vectors = self._vectors(texts.values)
-        responses = self._responses(vectors, len(texts.values), texts.values[:, 0])
-        by_text = np.split(responses, texts.offsets[1:-1], axis=1)
-        best = texts.offsets[:-1, None] + np.stack([part.argmax(axis=1) for part in by_text])
+        rows, offsets = texts.rows_between(0, None), texts.words.offsets
+        vectors = self._vectors(rows)
+        responses = self._responses(vectors, len(rows), rows[:, 0])
+        by_text = np.split(responses, offsets[1:-1], axis=1)
+        best = offsets[:-1, None] + np.stack([part.argmax(axis=1) for part in by_text])
         peaks = np.maximum(responses[np.arange(len(_READS)), best], 0)
 
         by_logit = (sigmoid(self._logits(peaks)) - labels).astype(np.float32)
@@ -109,8 +146,7 @@ class TextCNN:
             "output": by_logit @ peaks,
             "output_bias": by_logit.sum(keepdims=True),
         }
-        by_row = np.repeat(by_vector, texts.values.shape[1], axis=2)
-        return texts.values[windows], by_row, by_weight
+        return rows[windows], np.repeat(by_vector, rows.shape[1], axis=2), by_weight
 
     @classmethod
     def _initial(cls, evidence: np.ndarray, random: np.random.Generator) -> Self:
@@ -150,14 +186,14 @@ class TextCNN:
         return peaks @ self.weights["output"] + self.weights["output_bias"]
 
 
-def _evidence(texts: Sequence[np.ndarray], labels: np.ndarray) -> np.ndarray:
+def _evidence(texts: Texts, labels: np.ndarray) -> np.ndarray:
     """Per row, from 0 to 1: how far above chance label 1 surely is among the texts that have it.
 
     "Surely" is the lower end of a Wilson interval, so rare words count for little.
     """
-    counts = np.zeros((2, _BLANK_ROW + 1))
-    for rows, label in zip(texts, labels):
-        counts[label, rows] += 1
+    counts = np.zeros((2, _BLANK_ROW + 1), np.float32)
+    for words, label in zip(texts.words, labels):
+        counts[label, texts.rows[words]] += 1
     chance = (counts[1].sum() + 1) / (counts.sum() + 2)
     positive, seen = counts[1], np.maximum(counts.sum(axis=0), 1)
     margin = _SURE * np.sqrt(positive * counts[0] / seen + _SURE**2 / 4)

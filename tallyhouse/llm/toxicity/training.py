@@ -8,11 +8,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.common.batches import slices, text_or_empty
-from tallyhouse.llm.common.ragged import Ragged
+from tallyhouse.llm.common.batches import Batches, slices, text_or_empty
 from tallyhouse.llm.common.sampling import draw
 from tallyhouse.llm.dedup.shingles import shingle_sets
-from tallyhouse.llm.toxicity.network import TextCNN, word_rows
+from tallyhouse.llm.toxicity.network import TextCNN, Texts
 from tallyhouse.sources.workspace import materialize
 
 FOLDS = 3
@@ -65,32 +64,26 @@ def draw_sample(docs: DataFrame, labels: DataFrame, bounds: SampleBounds) -> pa.
     # The sample has a bounded number of rows, so this window over all of it is bounded too.
     fits = F.sum(size).over(Window.orderBy(F.hash("doc_id"), "doc_id")) <= bounds.text_bytes
     fitting = sample.select("doc_id", fits.alias("fits")).where("fits")
-    return sample.join(F.broadcast(fitting), "doc_id", "left_semi").toArrow().sort_by("doc_id")
+    return sample.join(F.broadcast(fitting), "doc_id", "left_semi").orderBy("doc_id").toArrow()
 
 
 @dataclass(frozen=True)
 class Examples:
-    """A sample as the classifier reads it: each document's key, `word_rows` and label."""
+    """A sample as the classifier reads it: each document's key, text and label."""
 
     doc_ids: list[int]
-    texts: list[np.ndarray]
+    texts: Texts
     labels: np.ndarray
 
     @classmethod
     def of(cls, sample: pa.Table) -> Self:
         """Near copies count once, or all words of a much copied text would pass for signs."""
-        doc_ids, texts, labels, seen = [], [], [], set()
-        for batch in slices(sample.to_batches(), "text"):
-            keys, marks = batch["doc_id"].to_pylist(), batch["toxic"].to_pylist()
-            read = word_rows(batch["text"]), shingle_sets(batch["text"], 3)
-            for doc_id, label, rows, shingles in zip(keys, marks, *read):
-                signature = set((shingles[:_SIGNATURE] ^ label).tolist())
-                if 2 * len(signature & seen) <= len(signature):
-                    doc_ids.append(doc_id)
-                    texts.append(rows)
-                    labels.append(label)
-                seen |= signature
-        return cls(doc_ids, texts, np.array(labels, np.int64))
+        doc_ids, labels, texts = [], [], [Texts.of(pa.array([], pa.string()))]
+        for batch in _without_near_copies(slices(sample.to_batches(), "text")):
+            doc_ids += batch["doc_id"].to_pylist()
+            labels += batch["toxic"].to_pylist()
+            texts.append(Texts.of(batch["text"]))
+        return cls(doc_ids, Texts.joined(texts), np.array(labels, np.int64))
 
     def fit(self) -> TextCNN:
         """Train on all. Given one class only, the model always answers it; given none, clean."""
@@ -98,10 +91,20 @@ class Examples:
 
     def unseen_scores(self) -> np.ndarray:
         """Each example's score by a model of the other folds: how a new text would fare."""
-        scores, folds = np.empty(len(self.texts)), np.arange(len(self.texts)) % FOLDS
+        scores, folds = np.empty(len(self.labels)), np.arange(len(self.labels)) % FOLDS
         for fold in range(FOLDS):
-            others = np.flatnonzero(folds != fold)
-            model = TextCNN.fit([self.texts[number] for number in others], self.labels[others])
-            for number in np.flatnonzero(folds == fold):
-                (scores[number],) = model.probabilities(Ragged.of_rows([self.texts[number]]))
+            own, others = np.flatnonzero(folds == fold), np.flatnonzero(folds != fold)
+            seen, unseen = self.texts.take(others), self.texts.take(own)
+            scores[own] = TextCNN.fit(seen, self.labels[others]).probabilities(unseen)
         return scores
+
+
+def _without_near_copies(batches: Batches) -> Batches:
+    seen: set[int] = set()
+    for batch in batches:
+        is_new = []
+        for shingles, label in zip(shingle_sets(batch["text"], 3), batch["toxic"].to_pylist()):
+            signature = set((shingles[:_SIGNATURE] ^ label).tolist())
+            is_new.append(2 * len(signature & seen) <= len(signature))
+            seen |= signature
+        yield batch.filter(is_new)

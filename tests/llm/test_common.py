@@ -33,8 +33,8 @@ def test_plain_words_ignore_case_and_punctuation_of_any_script():
 
 def test_words_share_a_stem_exactly_when_they_start_alike():
     words = plain_words(pa.array(["Insult insulting insist in"]))
-    assert len(set(words.stems(3))) == 2 and len(set(words.stems(6))) == 3
-    assert not set(words.stems(3)) & set(words.stems(6))
+    short, long = (set(words.stems(np.arange(4), size)) for size in (3, 6))
+    assert (len(short), len(long)) == (2, 3) and not short & long
 
 
 def test_slices_are_bounded_and_lose_no_row(monkeypatch):

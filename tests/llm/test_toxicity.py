@@ -11,7 +11,7 @@ import pytest
 from tallyhouse.llm import queries
 from tallyhouse.llm.common import prose
 from tallyhouse.llm.toxicity import filtering, network
-from tallyhouse.llm.toxicity.network import word_rows
+from tallyhouse.llm.toxicity.network import Texts
 from tallyhouse.llm.toxicity.thresholds import calibrate
 from tallyhouse.llm.toxicity.training import Examples, SampleBounds, draw_sample
 from tests.llm.corpora import documents, long_text, odd_rows
@@ -43,18 +43,18 @@ def model() -> network.TextCNN:
 
 def test_accuracy_on_held_out_texts(model):
     texts, labels = zip(*labelled_texts(400, seed=1))
-    assert np.mean((model.probabilities(word_rows(pa.array(texts))) >= 0.5) == labels) > 0.98
+    assert np.mean((model.probabilities(Texts.of(pa.array(texts))) >= 0.5) == labels) > 0.98
 
 
 def test_a_score_depends_on_neither_the_batch_nor_the_length_of_runs(model, monkeypatch):
     texts = [text for text, _ in labelled_texts(12, seed=2)] + [""]
-    alone = [model.probabilities(word_rows(pa.array([text])))[0] for text in texts]
+    alone = [model.probabilities(Texts.of(pa.array([text])))[0] for text in texts]
     monkeypatch.setattr(network, "_WORDS_AT_ONCE", 7)
-    assert model.probabilities(word_rows(pa.array(texts))) == pytest.approx(alone, rel=1e-4)
+    assert model.probabilities(Texts.of(pa.array(texts))) == pytest.approx(alone, rel=1e-4)
 
 
 def test_gradients(model):
-    texts, labels = word_rows(pa.array(["what a nitwit he is", "dunce"])), np.array([0, 0])
+    texts, labels = Texts.of(pa.array(["what a nitwit he is", "dunce"])), np.array([0, 0])
 
     def loss() -> float:
         return -np.log1p(-model.probabilities(texts)).sum()
@@ -64,7 +64,7 @@ def test_gradients(model):
         place = largest_entry(gradient)
         expected = slope(loss, model.weights[name], place, 1e-3)
         assert gradient[place] == pytest.approx(expected, rel=0.02)
-    row = texts[1][0, 0]
+    row = texts.rows[texts.words[1][0], 0]
     expected = slope(loss, model.table, (row, 0), 1e-3)
     of_row = by_row.reshape(-1, network.DIMENSIONS)[rows.ravel() == row]
     assert of_row[:, 0].sum() == pytest.approx(expected, rel=0.02)
@@ -74,7 +74,7 @@ def test_many_copies_of_a_toxic_text_do_not_taint_its_other_words():
     harmless = long_text(80, seed=5)
     copies = [(f"{harmless} nitwit {number}", 1) for number in range(60)]
     model = examples(labelled_texts(400, seed=0) + copies).fit()
-    assert model.probabilities(word_rows(pa.array([harmless])))[0] < 0.5
+    assert model.probabilities(Texts.of(pa.array([harmless])))[0] < 0.5
 
 
 def test_an_examples_own_label_has_no_say_in_its_unseen_score():
