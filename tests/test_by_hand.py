@@ -67,12 +67,13 @@ TABLES = {
         (5, None, 1, 9.0),
     ],
     tables.TRAINING: [
-        {"passenger_id": 1, "pclass": 1, "sex": "male", "age": 14.0, "cabin": "A1"},
-        {"passenger_id": 2, "pclass": 3, "sex": "female", "age": 15.0, "embarked": "S"},
+        {"pclass": 1, "sex": "male", "age": 14.9, "cabin": "A1", "embarked": "C"},
+        {"pclass": 3, "sex": "female", "age": 15.0, "cabin": "A3 B2", "embarked": "S"},
+        {"cabin": "T"},
     ],
     tables.HOLDOUT: [
-        {"passenger_id": 3, "pclass": 3, "sex": "male", "age": 60.0, "cabin": "A2"},
-        {"passenger_id": 4, "pclass": 3, "sex": "female", "age": nan, "sibsp": 0, "parch": 0},
+        {"pclass": 3, "sex": "male", "age": 60.0, "cabin": "A2"},
+        {"pclass": 3, "sex": "female", "age": nan, "sibsp": 0, "parch": 0},
     ],
 }
 
@@ -161,8 +162,15 @@ EXPECTED = {
         ("sex", 2, 0, 0, 0.0),
         ("alone", 2, 1, 1, 0.5),
         ("age_band", 3, 1, 1, 1.0),
-        ("deck", 1, 0, 0, 0.0),
-        ("embarked", 1, 0, 0, None),
+        ("deck", 2, 0, 0, 1 / 3),
+        ("embarked", 2, 0, 0, None),
+    ],
+    "known_cabin_value_counts": [
+        ("deck", "A", 2, 1),
+        ("age_years", "14", 1, 1),
+        ("age_years", "15", 1, 1),
+        ("age_band", "Child", 1, 1),
+        ("age_band", "Twenties", 1, 1),
     ],
 }
 
