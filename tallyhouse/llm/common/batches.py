@@ -33,9 +33,14 @@ Batches = Iterator[pa.RecordBatch]
 _shipped_to = WeakSet()
 
 
+def valid_text(name: str) -> Column:
+    """A text column with U+FFFD for any bytes that are not UTF-8, which Spark lets through."""
+    return F.make_valid_utf8(F.col(name).cast("string"))
+
+
 def text_or_empty(name: str) -> Column:
-    """A text column in which null counts as the empty text."""
-    return F.coalesce(F.col(name).cast("string"), F.lit(""))
+    """`valid_text` in which null counts as the empty text."""
+    return F.coalesce(valid_text(name), F.lit(""))
 
 
 def with_computed(

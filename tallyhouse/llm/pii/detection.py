@@ -13,9 +13,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tallyhouse.llm.common.batches import text_or_empty, with_computed
+from tallyhouse.llm.common.batches import text_or_empty, valid_text, with_computed
 from tallyhouse.llm.common.ragged import offsets_of
 from tallyhouse.llm.pii import segments
 from tallyhouse.llm.pii.examples import made_up_examples
@@ -64,7 +63,7 @@ def mask_pii(docs: DataFrame, model: SemiCRF | None = None, text: str = "text")
         changed = pa.array([bool(spans) for spans in found])
         return {text: pc.replace_with_mask(texts, changed, pa.array(masked, texts.type))}
 
-    return with_computed(docs, F.col(text).cast("string"), mask, f"`{text}` string")
+    return with_computed(docs, valid_text(text), mask, f"`{text}` string")
 
 
 def fit_span_model(examples: Iterable[tuple[str, list[Span]]]) -> SemiCRF:

@@ -37,6 +37,14 @@ def test_words_share_a_stem_exactly_when_they_start_alike():
     assert (len(short), len(long)) == (2, 3) and not short & long
 
 
+def test_bytes_that_are_not_utf8_never_reach_python(spark):
+    # The cut-off character is made up for the test.
+    rows = frame(spark, "text binary", [(b"caf\xc3",), (None,)])
+    text = batches.text_or_empty("text")
+    found = batches.with_computed(rows, text, lambda of: {"text": of.to_pylist()}, "text string")
+    assert_rows(found, [("caf\N{REPLACEMENT CHARACTER}",), ("",)])
+
+
 def test_slices_are_bounded_and_lose_no_row(monkeypatch):
     monkeypatch.setattr(batches, "SLICE_BYTES", 10)
     texts = ["abc"] * 9 + ["x" * 50, "", None]
