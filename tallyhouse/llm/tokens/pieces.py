@@ -7,7 +7,7 @@ the library's own result.
 
 import re
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from itertools import pairwise
 
 import numpy as np
@@ -22,7 +22,7 @@ from tallyhouse.errors import InputError, TallyhouseError
 from tallyhouse.llm.common.batches import text_or_empty, with_computed
 from tallyhouse.llm.common.ragged import Ragged
 from tallyhouse.llm.tokens.agenda import PairMerger
-from tallyhouse.llm.tokens.units import UnitEncoder
+from tallyhouse.llm.tokens.units import UnitEncoder, cuts_by_pairs
 from tallyhouse.llm.tokens.vocabulary import read_tokenizer_file
 
 _SPACE_SIGN = "\N{LOWER ONE EIGHTH BLOCK}"
@@ -163,7 +163,11 @@ class PieceModel:
                 character_ids[ord(piece)] = number
         scores = np.array(self._library.get_score(list(range(len(self._library)))))
         merge, byte_ids = PairMerger(self._pieces, scores), self._byte_ids
-        return UnitEncoder(cuts, lambda units: merge(_symbols(units, character_ids, byte_ids)))
+
+        def encode(units: pa.Array) -> pa.Array:
+            return pa.array(merge(_symbols(units, character_ids, byte_ids)), pa.binary())
+
+        return UnitEncoder(partial(cuts_by_pairs, cuts), encode)
 
 
 def _share(rows: DataFrame, model: str, verify: bool) -> Broadcast:
@@ -174,9 +178,9 @@ def _share(rows: DataFrame, model: str, verify: bool) -> Broadcast:
     return rows.sparkSession.sparkContext.broadcast(PieceModel(serialised, verify))
 
 
-def _symbols(units: list[bytes], character_ids: np.ndarray, byte_ids: np.ndarray) -> Ragged:
+def _symbols(units: pa.Array, character_ids: np.ndarray, byte_ids: np.ndarray) -> Ragged:
     """What merging starts from: each character's piece, or else the pieces of its bytes."""
-    unit_bytes = Ragged.of_bytes(pa.array(units, pa.binary()))
+    unit_bytes = Ragged.of_bytes(units)
     data = unit_bytes.values
     is_first_byte = data & 0xC0 != 0x80
     code_points = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), "<u4")

@@ -6,12 +6,14 @@ into units, and only the units that a worker has not met before go through the t
 Token ids travel as binary values that hold little-endian unsigned 32-bit integers.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from tallyhouse.llm.common.ragged import Ragged
+from tallyhouse.llm.common.words import Words
 
 ID_TYPE = "<u4"
 ID_BYTES = 4
@@ -19,48 +21,60 @@ ID_BYTES = 4
 # Where two neighbouring bytes allow a cut.
 BETWEEN, BEFORE_BOTH = 1, 2
 
-# What a worker remembers, which comes to about 80 MB.
-MAX_REMEMBERED_UNITS = 500_000
-_MAX_REMEMBERED_BYTES = 32
+# A worker remembers about a million units with their ids, and finds them through so many slots.
+MAX_REMEMBERED_BYTES = 36 * 2**20
+_SLOTS = 2**22
+
+
+def cuts_by_pairs(table: np.ndarray, data: np.ndarray) -> np.ndarray:
+    """For each byte and the one after it, their entry in a table of 256 by 256."""
+    return table.ravel().take(data[:-1].astype(np.uint16) << 8 | data[1:])
 
 
 class UnitEncoder:
     """Encodes batches of texts unit by unit.
 
     Args:
-        cuts: for each byte and the byte after it, where a text may be cut, or 0.
-        encode: gives the ids of each of several units of UTF-8.
+        cuts: tells for each byte and the byte after it where the text may be cut, or 0.
+        encode: turns a binary array of units of UTF-8 into one of their ids.
     """
 
-    def __init__(self, cuts: np.ndarray, encode: Callable[[list[bytes]], Sequence[bytes]]):
-        self._cuts, self._encode = cuts.ravel(), encode
-        self._known: dict[bytes, bytes] = {}
+    def __init__(
+        self, cuts: Callable[[np.ndarray], np.ndarray], encode: Callable[[pa.Array], pa.Array]
+    ):
+        self._cuts, self._encode = cuts, encode
+        self._known = self._known_ids = pa.array([b""])
+        self._places = np.zeros(_SLOTS, np.int32)
 
     def __call__(self, texts: pa.Array) -> Ragged:
         """The ids of each text."""
         text_bytes = Ragged.of_bytes(texts)
-        data = text_bytes.values
-        allowed = self._cuts.take(data[:-1].astype(np.uint16) << 8 | data[1:])
-        is_cut = np.zeros(len(data) + 1, bool)
+        allowed = self._cuts(text_bytes.values)
+        is_cut = np.zeros(len(text_bytes.values) + 1, bool)
         is_cut[1:-1] = allowed == BETWEEN
         is_cut[:-2] |= allowed == BEFORE_BOTH
         is_cut[text_bytes.offsets] = True
         bounds = np.flatnonzero(is_cut)
 
-        units = Ragged(data, bounds).to_binary().dictionary_encode()
-        distinct = units.dictionary.to_numpy(zero_copy_only=False).tolist()
-        of_units = pa.array(self._ids_of(distinct), pa.binary()).take(units.indices)
-        ids = Ragged.of_bytes(of_units, ID_TYPE)
+        units = Ragged(text_bytes.values, bounds).to_binary().dictionary_encode()
+        ids = Ragged.of_bytes(self._ids_of(units.dictionary).take(units.indices), ID_TYPE)
         return Ragged(ids.values, ids.offsets[np.searchsorted(bounds, text_bytes.offsets)])
 
-    def _ids_of(self, units: list[bytes]) -> list[bytes]:
-        ids = list(map(self._known.get, units))
-        missing = [place for place, found in enumerate(ids) if found is None]
+    def _ids_of(self, units: pa.Array) -> pa.Array:
+        """A hash only says where to look. A unit is known if the very same bytes are there."""
+        spelt = Ragged.of_bytes(units)
+        hashes = Words(spelt.values, spelt.offsets[:-1], spelt.lengths, [0, len(units)]).hashes()
+        slots = hashes.values % _SLOTS
+        places = self._places[slots] % len(self._known)
+        missing = np.flatnonzero(pc.not_equal(self._known.take(places), units))
+
+        places[missing] = self._places[slots[missing]] = len(self._known) + np.arange(len(missing))
+        new = units.take(missing)
+        self._known = pa.concat_arrays([self._known, new])
+        self._known_ids = pa.concat_arrays([self._known_ids, self._encode(new)])
+        ids = self._known_ids.take(places)
         # Common units are met early, so the latest arrivals are the ones to make room.
-        for _ in range(len(self._known) - max(MAX_REMEMBERED_UNITS - len(missing), 0)):
-            self._known.popitem()
-        for place, found in zip(missing, self._encode([units[place] for place in missing])):
-            ids[place] = found
-            if len(units[place]) <= _MAX_REMEMBERED_BYTES:
-                self._known[units[place]] = found
+        while self._known.nbytes + self._known_ids.nbytes > MAX_REMEMBERED_BYTES:
+            kept = len(self._known) * 3 // 4
+            self._known, self._known_ids = self._known[:kept], self._known_ids[:kept]
         return ids

@@ -4,42 +4,26 @@ import json
 import os
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import pairwise
 from pathlib import Path
-from string import ascii_letters
-from struct import pack
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from tallyhouse.errors import InputError
 from tallyhouse.llm.common.ragged import Ragged
-from tallyhouse.llm.tokens.units import BEFORE_BOTH, BETWEEN, ID_BYTES, ID_TYPE, UnitEncoder
+from tallyhouse.llm.tokens.shortcuts import Shortcuts
+from tallyhouse.llm.tokens.units import ID_TYPE, UnitEncoder
 
 TOKENIZER_DIR_VARIABLE = "TOKENIZER_DIR"
 
-_SPACES, _PUNCTUATION = " \t\r\n", ".,:;!?"
-
-# Steps of a tokenizer that give the same result on the two sides of a word cut as on the whole.
-_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-_WORD_SPLITTERS = (
-    {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True},
-    {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
-)
-_CHARACTER_STEPS = (
-    {"type": "NFC"},
-    {"type": "Lowercase"},
-    {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
-)
-_SQUEEZE_SPACES = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
-
 # How a byte-level vocabulary spells a space.
 _SPACE_BYTE = "\N{LATIN CAPITAL LETTER G WITH DOT ABOVE}"
 
-_WORDS_AT_ONCE = 128
+_WORDS_AT_ONCE = 256
 
 
 def read_tokenizer_file(path: str) -> bytes:
@@ -64,16 +48,19 @@ class DocumentEncoder:
     end_id: int
 
     def __call__(self, texts: pa.Array) -> Ragged:
-        ids = self._units(texts)
+        ids = self._units(self._shortcuts.evened(texts))
         ended = np.insert(ids.values, ids.offsets[1:], self.end_id)
         return Ragged.of_lengths(ended, ids.lengths + 1)
 
+    @cached_property
+    def _shortcuts(self) -> Shortcuts:
+        return Shortcuts(json.loads(self.definition))
+
     @cached_property
     def _units(self) -> UnitEncoder:
         library = _Library(self.definition)
-        if _respects_word_cuts(json.loads(self.definition)):
-            return UnitEncoder(_word_cuts(), library.encode_words)
-        return UnitEncoder(np.zeros((256, 256), np.uint8), library.encode_each)
+        encode = library.encode_words if self._shortcuts.by_words else library.encode_each
+        return UnitEncoder(self._shortcuts.cuts, encode)
 
 
 class _Library:
@@ -95,65 +82,28 @@ class _Library:
             for token in vocabulary
         ]
 
-    def encode_each(self, texts: list[bytes]) -> list[bytes]:
-        return list(map(self._encode, texts))
+    def encode_each(self, texts: pa.Array) -> pa.Array:
+        return pa.array([self._encode(text).tobytes() for text in texts.to_pylist()], pa.binary())
 
-    def encode_words(self, units: list[bytes]) -> list[bytes]:
+    def encode_words(self, units: pa.Array) -> pa.Array:
         """Plain words go in together, as the library spends more on a text than on a word."""
-        words = [unit for unit in units if unit[:1] == b" " and unit[1:].decode().isalpha()]
-        found = {}
-        for start in range(0, len(words), _WORDS_AT_ONCE):
-            together = words[start : start + _WORDS_AT_ONCE]
-            found.update(zip(together, self._encode_together(together)))
-        return [found.get(unit) or self._encode(unit) for unit in units]
-
-    def _encode_together(self, words: list[bytes]) -> list[bytes]:
+        is_word = pc.match_substring_regex(units.cast(pa.string()), r"^ \pL+$")
+        words, others = units.filter(is_word), units.filter(pc.invert(is_word))
+        parts = [self.encode_each(others)] + [
+            self._encode_together(words[start : start + _WORDS_AT_ONCE])
+            for start in range(0, len(words), _WORDS_AT_ONCE)
+        ]
+        return pa.concat_arrays(parts).take(np.argsort(np.argsort(is_word, kind="stable")))
+
+    def _encode_together(self, words: pa.Array) -> pa.Array:
         """Every word has a marked token, so if there are no more than that they part the words."""
-        ids = self._encode(b"".join(words))
-        marks = np.flatnonzero(self._is_marked[np.frombuffer(ids, ID_TYPE)]) * ID_BYTES
+        ids = self._encode(Ragged.of_bytes(words).values.tobytes())
+        marks = np.flatnonzero(self._is_marked[ids])
         if len(marks) != len(words):
             return self.encode_each(words)
-        bounds = np.append(0, marks + ID_BYTES) if self._suffix else np.append(marks, len(ids))
-        return [ids[start:stop] for start, stop in pairwise(bounds.tolist())]
+        bounds = np.append(0, marks + 1) if self._suffix else np.append(marks, len(ids))
+        return Ragged(ids, bounds).to_binary()
 
-    def _encode(self, text: bytes) -> bytes:
+    def _encode(self, text: bytes) -> np.ndarray:
         (found,) = self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
-        return pack(f"<{len(found)}I", *found.ids)
-
-
-def _word_cuts() -> np.ndarray:
-    """Before a word's leading space, after its last sign, and between a letter and punctuation."""
-    visible = list(range(0x21, 0x7F))
-    # No white space starts with these bytes in UTF-8.
-    starts_visible = [*visible, *range(0xC3, 0xE1), *range(0xE4, 0xF5)]
-    cuts = np.zeros((256, 256), np.uint8)
-    cuts[ord(" "), starts_visible] = BEFORE_BOTH
-    cuts[np.ix_(visible, list(_SPACES.encode()))] = BETWEEN
-    cuts[np.ix_(list(ascii_letters.encode()), list(_PUNCTUATION.encode()))] = BETWEEN
-    return cuts
-
-
-def _respects_word_cuts(definition: dict) -> bool:
-    """Whether every step of a tokenizer is known to. If not, texts are encoded uncut."""
-
-    def is_among(step: dict, known: tuple[dict, ...]) -> bool:
-        return any(settings.items() <= step.items() for settings in known)
-
-    def is_plain(token: dict) -> bool:
-        looks_around = any(token[flag] for flag in ("single_word", "lstrip", "rstrip"))
-        return not looks_around and set(token["content"]).isdisjoint(_SPACES + _PUNCTUATION)
-
-    steps = _steps(definition["normalizer"]) + _steps(definition["pre_tokenizer"])
-    drops_spaces = any(step["type"] == "Split" for step in steps)
-    harmless = _WORD_SPLITTERS + _CHARACTER_STEPS + ((_SQUEEZE_SPACES,) if drops_spaces else ())
-    return (
-        any(is_among(step, _WORD_SPLITTERS) for step in steps)
-        and all(is_among(step, harmless) for step in steps)
-        and all(map(is_plain, definition["added_tokens"]))
-    )
-
-
-def _steps(stage: dict | None) -> list[dict]:
-    if stage is None:
-        return []
-    return stage.get("normalizers") or stage.get("pretokenizers") or [stage]
+        return np.array(found.ids, ID_TYPE)

@@ -25,7 +25,7 @@ from tests.support import assert_rows
 
 WORD_BPE, BYTE_BPE = "word_bpe_49k.json", "byte_bpe_50k.json"
 FRAGMENTS = [*" \n\t\x1c\x85  ́.,!'sAé7Σ日", " ", "  ", "the", "'ll", "<|endoftext|>"]
-FRAGMENTS += [" Word", " İs", " ΟΣ"]
+FRAGMENTS += [" Word", " İs", " ΟΣ", "<|EndOfText|>", "J\N{COMBINING CARON}"]
 
 
 @cache
@@ -56,18 +56,24 @@ def test_a_tokenizer_that_looks_across_words_gets_whole_texts():
     assert found[0].tolist() == [*Tokenizer.from_str(json.dumps(definition)).encode("c, c").ids, 2]
 
 
-def test_units_are_remembered_up_to_a_bound(monkeypatch):
-    monkeypatch.setattr(units, "MAX_REMEMBERED_UNITS", 3)
+@pytest.mark.parametrize(
+    "setting, value, encoded",
+    [("MAX_REMEMBERED_BYTES", 55, [b"abc", b"d", b"c"]), ("_SLOTS", 1, [b"abc", b"abd", b"abc"])],
+)
+def test_units_are_remembered_up_to_a_bound_and_never_confused(
+    monkeypatch, setting, value, encoded
+):
+    monkeypatch.setattr(units, setting, value)
     asked = []
 
-    def encode(missing: list[bytes]) -> list[bytes]:
-        asked.append(b"".join(missing))
-        return [unit.ljust(4, b"\0") for unit in missing]
+    def encode(missing: pa.Array) -> pa.Array:
+        asked.append(b"".join(missing.to_pylist()))
+        return pa.array([unit.ljust(4, b"\0") for unit in missing.to_pylist()], pa.binary())
 
-    by_letter = units.UnitEncoder(np.full((256, 256), units.BETWEEN), encode)
+    by_letter = units.UnitEncoder(lambda data: np.full(len(data) - 1, units.BETWEEN), encode)
     for text in ("abcab", "abd", "abc"):
         assert by_letter(pa.array([text]))[0].tolist() == list(text.encode())
-    assert asked == [b"abc", b"d", b"c"]
+    assert asked == encoded
 
 
 @pytest.mark.parametrize("plane_bits", planes.PLANE_BITS)
