@@ -84,7 +84,8 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
 
     Only the documents that span chunks are shuffled.
     """
-    chunks = _located(_chunks(spark, folder), read_chunk_index(spark, folder))
+    index = read_chunk_index(spark, folder)
+    chunks = _located(_chunks(spark, folder), index)
     whole = map_batches(chunks, partial(_document_parts, whole=True), _PARTS)
     parts = map_batches(chunks, partial(_document_parts, whole=False), _PARTS)
     joined = parts.groupBy("doc_id", "start", "n_tokens").agg(
