@@ -40,11 +40,15 @@ def csv_fields(line: ColumnOrName) -> Column:
     record = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
     closed = F.concat(record, F.lit(","))
     return F.when(~line.contains('"'), F.split(record, ",")).when(
-        _matches(closed, f"(?:(?:{_FIELD}),)++"),
-        F.regexp_extract_all(closed, F.lit(f"({_FIELD}),")),
+        is_well_quoted(line), F.regexp_extract_all(closed, F.lit(f"({_FIELD}),"))
     )
 
 
+def is_well_quoted(line: Column) -> Column:
+    """Whether `csv_fields` can split the line."""
+    return _matches(line, rf"(?:(?:{_FIELD}),)*+(?:{_FIELD})\r?")
+
+
 def field_text(field: Column) -> Column:
     """What a field of `csv_fields` holds: unquoted, untrimmed, and null if empty."""
     inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))

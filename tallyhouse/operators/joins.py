@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators.skew import HotKeys, hot_keys, hot_pairs
+from tallyhouse.parallel import run_together
 from tallyhouse.sizing import is_broadcastable, is_hashable_per_task, shuffle_partitions
 from tallyhouse.sources.workspace import materialize
 
@@ -78,8 +79,8 @@ def join_repeated(left: DataFrame, right: DataFrame, keys: Sequence[str], how: s
     if how not in ("inner", "left", "full"):
         raise ValueError(f"how must be inner, left or full, not {how!r}")
     keep_left, keep_right = how != "inner", how == "full"
-    right_is_few = _is_few(right, keys)
-    left_is_few = (keep_right or not right_is_few) and _is_few(left, keys)
+    counts = (partial(_is_few, side, keys) for side in (left, right))
+    left_is_few, right_is_few = run_together(left.sparkSession, *counts)
     if left_is_few and right_is_few:
         joined = join_null_safe(left, right, keys, how)
     elif right_is_few:

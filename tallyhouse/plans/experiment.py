@@ -66,15 +66,24 @@ def roas_study_run(
     results = ResultFolder(output_folder(spark, output_dir))
     # The feeds are joined once; every later step only reduces the stored panel.
     merged = results.store("panel", panel.traced_panel(*sources))
-    cells = materialize(panel.daily_cells(merged, *scatter.extremes_of_panel()))
-    state, estimate, *_ = run_together(
+    state, estimate = run_together(
         spark,
-        lambda: _audit(cells, results),
+        lambda: _describe(merged, month, results),
         lambda: _estimate(merged, cutoff, level, results),
+    )
+    return results.store("summary", small_frame(spark, [state | estimate], _SUMMARY_COLUMNS))
+
+
+def _describe(merged: DataFrame, month: int, results: ResultFolder) -> dict:
+    """The audit, the seasonal fits and the charts, which share one aggregate by arm and day."""
+    cells = materialize(panel.daily_cells(merged, *scatter.extremes_of_panel()))
+    state, *_ = run_together(
+        merged.sparkSession,
+        lambda: _audit(cells, results),
         lambda: _test_seasonality(cells, month, results),
         lambda: _store_charts(merged, cells, results),
     )
-    return results.store("summary", small_frame(spark, [state | estimate], _SUMMARY_COLUMNS))
+    return state
 
 
 def _audit(cells: DataFrame, results: ResultFolder) -> dict:
@@ -91,9 +100,11 @@ def _audit(cells: DataFrame, results: ResultFolder) -> dict:
 
 def _store_charts(merged: DataFrame, cells: DataFrame, results: ResultFolder) -> None:
     grid, correlation = scatter.of_panel(merged, cells)
-    results.store("spend_sales_grid", grid)
-    results.store("spend_sales_correlation", correlation)
-    results.store("negative_sales", merged.where("sales < 0").select(*audit.NEGATIVE_COLUMNS))
+    results.store_all(
+        spend_sales_grid=grid,
+        spend_sales_correlation=correlation,
+        negative_sales=merged.where("sales < 0").select(*audit.NEGATIVE_COLUMNS),
+    )
 
 
 def _test_seasonality(cells: DataFrame, month: int, results: ResultFolder) -> None:
@@ -101,10 +112,12 @@ def _test_seasonality(cells: DataFrame, month: int, results: ResultFolder) -> No
     days = materialize(seasonality.arm_days(cells))
     monthly = seasonality.monthly_fits(days, month)
     weekday = seasonality.weekday_fit(days, month=month)
-    results.store("monthly_trend", seasonality.monthly_table(spark, monthly))
-    results.store("weekday_effect", seasonality.weekday_table(spark, weekday))
-    results.store("seasonality_statistics", seasonality.statistics_table(spark, monthly, weekday))
-    results.store("arm_contrast", seasonality.contrast(days))
+    results.store_all(
+        monthly_trend=seasonality.monthly_table(spark, monthly),
+        weekday_effect=seasonality.weekday_table(spark, weekday),
+        seasonality_statistics=seasonality.statistics_table(spark, monthly, weekday),
+        arm_contrast=seasonality.contrast(days),
+    )
 
 
 def _estimate(merged: DataFrame, cutoff: date, level: float, results: ResultFolder) -> dict:

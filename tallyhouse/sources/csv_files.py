@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import InputError
-from tallyhouse.functions.parsing import csv_fields, parse_as, parse_observation, unless_missing
+from tallyhouse.functions.parsing import is_well_quoted, parse_as, parse_observation, unless_missing
 from tallyhouse.operators.windows import sum_before, whole
 from tallyhouse.sources.folders import require_replaceable
 
@@ -117,7 +117,7 @@ def _check_quoting(spark: SparkSession, path: str, allow_blank_lines: bool) -> b
     )
 
     def is_record(text: Column) -> Column:
-        return F.isnotnull(csv_fields(text)) & ((text != "") | allow_blank_lines)
+        return is_well_quoted(text) & ((text != "") | allow_blank_lines)
 
     doubtful = lines.where(line.contains(quote) | (line == ""))
     if doubtful.where(~is_record(line)).isEmpty():

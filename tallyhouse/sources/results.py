@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyhouse.parallel import run_for_each
 from tallyhouse.sources.folders import require_replaceable
 
 _log = logging.getLogger(__name__)
@@ -74,6 +75,11 @@ class ResultFolder:
         """Replace the table of that name and return the stored rows."""
         return replace_table(df, f"{self.path}/{name}")
 
+    def store_all(self, **tables: DataFrame) -> None:
+        """Replace several tables at once."""
+        spark = next(iter(tables.values())).sparkSession
+        run_for_each(spark, lambda name: self.store(name, tables[name]), tables)
+
 
 @contextmanager
 def _table_name(spark: SparkSession) -> Iterator[str]:
