@@ -55,7 +55,7 @@ def with_computed(
 
     @F.arrow_udf(fields)
     def compute(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        _release_memory()
+        release_memory()
         for column in columns:
             for start, stop in _slice_bounds(column):
                 yield pa.record_batch(function(column[start:stop])).to_struct_array()
@@ -69,7 +69,7 @@ def map_batches(df: DataFrame, function: Callable[[Batches], Batches], schema: s
     _prepare(df.sparkSession)
 
     def transform(batches: Batches) -> Batches:
-        _release_memory()
+        release_memory()
         return function(batches)
 
     return df.mapInArrow(transform, schema)
@@ -128,6 +128,12 @@ def bucket_count(spark: SparkSession, entries: int | None, per_bucket: int) -> i
     return max(ceil((entries or 0) / per_bucket), spark.sparkContext.defaultParallelism)
 
 
+def release_memory() -> None:
+    """Hand back what earlier work in this process has freed, which allocators hold on to."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def _prepare(spark: SparkSession) -> None:
     """Ready a session for Python tasks. A batch size that the user has chosen is left alone."""
     _ship_package(spark)
@@ -135,12 +141,6 @@ def _prepare(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
 
 
-def _release_memory() -> None:
-    """Workers are reused, and their allocators hold on to what earlier tasks have freed."""
-    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
-        pool.release_unused()
-
-
 def _ship_package(spark: SparkSession) -> None:
     """Send this package to the executors, once, so that it need not be installed there."""
     context, root = spark.sparkContext, Path(tallyhouse.__file__).parent

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.common.batches import text_or_empty, with_computed
+from tallyhouse.llm.common.batches import release_memory, text_or_empty, with_computed
 from tallyhouse.llm.common.bloom import without_keys
 from tallyhouse.llm.toxicity.network import TextCNN, Texts
 from tallyhouse.llm.toxicity.thresholds import DEFAULT_THRESHOLD, calibrate
@@ -42,6 +42,7 @@ def assess(docs: DataFrame, labels: DataFrame, bounds: SampleBounds = SampleBoun
     0.5, and without labels nothing is rejected. Other columns are ignored.
     """
     spark, examples = docs.sparkSession, Examples.of(draw_sample(docs, labels, bounds))
+    release_memory()
     scored = with_score(docs.select("doc_id", "lang", "text"), examples.fit()).drop("text")
     scores, unseen = run_together(spark, lambda: materialize(scored), examples.unseen_scores)
 
