@@ -1,19 +1,30 @@
 """Headed CSV files by RFC 4180: inner quotes are doubled and nothing is trimmed.
 
-Spark's reader only cuts the files into fields. Left to convert them as well, it takes `2015-03`
-for a date, and lets one odd value change how its whole column is read.
+One pass over the lines comes before a read. It refuses the broken quoting that Spark forgives, and
+finds the records that span lines; see `csv_blocks`. Either way a large file is read by many tasks.
+
+The files are first only cut into fields. Left to convert them as well, Spark takes `2015-03` for a
+date, and lets one odd value change how its whole column is read.
 """
 
 import logging
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import InputError
-from tallyhouse.functions.parsing import is_well_quoted, parse_as, parse_observation, unless_missing
-from tallyhouse.operators.windows import sum_before, whole
+from tallyhouse.functions.parsing import (
+    csv_fields,
+    field_text,
+    parse_as,
+    parse_observation,
+    unless_missing,
+)
+from tallyhouse.sources.csv_blocks import Layout, find_layout, read_lines
 from tallyhouse.sources.folders import require_replaceable
 
 _log = logging.getLogger(__name__)
@@ -27,61 +38,63 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# The types that inference tries, in this order.
-_INFERRED_TYPES = ("bigint", "double", "date")
+# The types that inference tries, in this order, as bits. Only a missing value can have them all.
+_TYPE_BITS = {"bigint": 1, "double": 2, "date": 4}
+_ANY_TYPE = sum(_TYPE_BITS.values())
 
 
 def read_csv_typed(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
     """Read files by position into the declared types. An empty field is null.
 
-    Broken quoting and blank lines are refused at once. A record with the wrong number of fields,
-    or with a value that is not exactly of its type, fails any job that reads the record.
+    Stray quotes and blank lines are refused at once. A record that does not split into the right
+    number of fields, or has a value not exactly of its type, fails any job that reads the record.
     """
-    multi_line = _check_quoting(spark, path, allow_blank_lines=len(columns) == 1)
-    reader = spark.read.schema(", ".join(f"`{name}` string" for name in columns))
-    fields = reader.csv(path, mode="FAILFAST", multiLine=multi_line, **_DIALECT)
-
-    values, misfits = [], []
+    layout = find_layout(read_lines(spark, path), allow_blank_lines=len(columns) == 1)
+    if layout.spans_lines:
+        fields = _split(layout.records().where("NOT is_header"), list(columns), len(columns))
+    else:
+        reader = spark.read.schema(", ".join(f"`{name}` string" for name in columns))
+        fields = reader.csv(path, mode="FAILFAST", **_DIALECT)
+        fields = fields.withColumn("_file", F.col("_metadata.file_path"))
+
+    values, misfits = [], [F.lit(None)]
     for name, data_type in columns.items():
         text = F.nullif(F.col(f"`{name}`"), F.lit(""))
         value = parse_as(text, data_type)
-        fault = F.concat(F.lit(f" has a {name} that is no {data_type}: "), text)
         values.append(value.alias(name))
-        misfits.append(F.when(F.isnull(value), fault))
+        if data_type != "string":
+            fault = F.concat(F.lit(f" has a {name} that is no {data_type}: "), text)
+            misfits.append(F.when(F.isnull(value), fault))
     misfit = F.coalesce(*misfits)
-    refusal = F.assert_true(F.isnull(misfit), F.concat("_metadata.file_path", misfit))
+    refusal = F.assert_true(F.isnull(misfit), F.concat("_file", misfit))
     return fields.where(F.isnull(refusal)).select(*values)
 
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     """Read files as text under the `plain_name`s of their headers, which must all be the same.
 
-    Empty fields, NA and NaN become null, and blank lines are skipped.
+    Empty fields, NA and NaN become null, and so do the last fields of a short record. Blank lines
+    are skipped. A record with more fields than the header is an error.
     """
-    multi_line = _check_quoting(spark, path, allow_blank_lines=True)
-    fields = spark.read.csv(
-        path, mode="FAILFAST", enforceSchema=False, multiLine=multi_line, **_DIALECT
-    )
-    names = list(map(plain_name, fields.columns))
-    return fields.toDF(*names).select(*(unless_missing(name).alias(name) for name in names))
+    return _read_headed(spark, path, lambda header: {})[0]
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """`read_csv_text`, with each column in the first type that all of its values have.
 
     No value is lost: a column with one odd value stays text, and so does one of codes like `007`.
+    The types come from the pass that checks the quoting. It takes a line for a record, so where
+    records span lines, or one starts like the header, the records are looked at once more.
     """
-    texts = read_csv_text(spark, path)
-
-    def fitting_type(name: str) -> Column:
-        plain = F.when(~F.col(name).rlike(r"\A0\d++\z"), F.col(name))
-        fits = (
-            F.when(F.count(parse_observation(plain, kind)) == F.nullifzero(F.count(name)), kind)
-            for kind in _INFERRED_TYPES
-        )
-        return F.coalesce(*fits, F.lit("string"))
-
-    types = texts.select(*map(fitting_type, texts.columns)).first() or ()
+    texts, layout = _read_headed(spark, path, _types_of_lines)
+    files = {block.file for block in layout.blocks}
+    if layout.spans_lines or sum(block.headers for block in layout.blocks) != len(files):
+        masks = texts.select(*(F.bit_and(_possible_types(F.col(name))) for name in texts.columns))
+        found = masks.first() or ()
+    else:
+        places = range(len(texts.columns))
+        found = [reduce(and_, (block[f"types_{n}"] for block in layout.blocks)) for n in places]
+    types = map(_first_type, found)
     return texts.withColumns(
         {name: parse_observation(name, kind) for name, kind in zip(texts.columns, types)}
     )
@@ -104,38 +117,79 @@ def plain_name(header: str) -> str:
     return re.sub(r"[^a-z0-9]", "_", header.lower())
 
 
-def _check_quoting(spark: SparkSession, path: str, allow_blank_lines: bool) -> bool:
-    """Refuse the stray and unclosed quotes that Spark forgives, and tell if records span lines.
+def _read_headed(
+    spark: SparkSession, path: str, aggregates: Callable[[Sequence[str]], dict[str, Column]]
+) -> tuple[DataFrame, Layout]:
+    """`read_csv_text`, and the files' layout with `aggregates(header)` of the `value_<n>`s."""
+    fields = spark.read.csv(path, enforceSchema=False, **_DIALECT)
+    values = {f"value_{n}": field_text(F.get("fields", n)) for n in range(len(fields.columns) or 1)}
+    lines = read_lines(spark, path).withColumn("fields", csv_fields("line")).withColumns(values)
+    layout = find_layout(
+        lines, True, width=F.max(F.array_size("fields")), **aggregates(fields.columns)
+    )
 
-    Spark can split a file over several tasks only if none does.
-    """
-    line, quote = F.col("value"), F.lit('"')
-    lines = spark.read.text(path).select(
-        line,
-        F.col("_metadata.file_path").alias("file"),
-        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
+    header = fields.columns
+    if layout.spans_lines:
+        header = spark.read.csv(path, multiLine=True, **_DIALECT).columns
+        fields = _split(_below(header, layout.records()), header, at_least=1).drop("_file")
+    elif wide := [block.file for block in layout.blocks if block.width > max(len(header), 1)]:
+        raise InputError(f"{wide[0]} has a record with more fields than the header")
+    names = list(map(plain_name, header))
+    return fields.toDF(*names).select(*(unless_missing(name).alias(name) for name in names)), layout
+
+
+def _below(header: Sequence[str], records: DataFrame) -> DataFrame:
+    """The records without the files' headers. A header other than the given one fails the read."""
+    names = F.transform(csv_fields("text"), lambda field: F.lower(field_text(field)))
+    # Spark makes up a name for a column that has none.
+    expected = F.array(*(F.lower(F.lit(name)) for name in header))
+    is_same = F.zip_with(names, expected, lambda own, made_up: F.coalesce(own, made_up)) == expected
+    has_all = F.array_size(names) == len(header)
+    refusal = F.raise_error(F.concat("file", F.lit(f" has another header than {header}")))
+    return records.where(
+        F.when(~F.col("is_header"), True).when(is_same & has_all, False).otherwise(refusal)
     )
 
-    def is_record(text: Column) -> Column:
-        return is_well_quoted(text) & ((text != "") | allow_blank_lines)
-
-    doubtful = lines.where(line.contains(quote) | (line == ""))
-    if doubtful.where(~is_record(line)).isEmpty():
-        return False
-
-    # A line that starts or ends within a quoted field is a record once it gets the quotes it lacks.
-    quotes = F.octet_length(line) - F.octet_length(F.replace(line, quote))
-    judged = doubtful.select(
-        "file",
-        "place",
-        quotes.alias("quotes"),
-        is_record(F.concat(line, F.repeat(quote, quotes % 2))).alias("can_start"),
-        is_record(F.concat(quote, line, F.repeat(quote, 1 - quotes % 2))).alias("can_continue"),
+
+def _split(records: DataFrame, names: Sequence[str], at_least: int) -> DataFrame:
+    """The `_file` of each record, and its fields as text columns of the given names."""
+    fits = F.array_size("fields").between(at_least, len(names))
+    refusal = F.raise_error(F.concat("file", F.lit(" has a malformed record: "), "text"))
+    texts = F.struct(*(field_text(F.get("fields", n)).alias(name) for n, name in enumerate(names)))
+    # Spark moves no filter ahead of a generator, so a record is split once and always checked.
+    row = F.inline(F.when(fits, F.array(texts)).otherwise(refusal))
+    split = records.withColumn("fields", csv_fields("text"))
+    return split.select(F.col("file").alias("_file"), row)
+
+
+def _types_of_lines(header: Sequence[str]) -> dict[str, Column]:
+    """The number of lines that start like the header, and each column's types on all others."""
+    is_header = F.lower("value_0").eqNullSafe(F.lower(F.lit("".join(header[:1]))))
+    masks = (_possible_types(F.col(f"value_{n}")) for n in range(len(header)))
+    types = {
+        f"types_{n}": F.bit_and(F.when(is_header, _ANY_TYPE).otherwise(mask))
+        for n, mask in enumerate(masks)
+    }
+    return {"headers": F.count_if(is_header), **types}
+
+
+def _possible_types(text: Column) -> Column:
+    """The `_TYPE_BITS` of the types that can hold the value without loss."""
+
+    def fits(data_type: str) -> Column:
+        return F.isnotnull(parse_observation(text, data_type))
+
+    return (
+        F.when(F.isnull(unless_missing(text)), _ANY_TYPE)
+        .when(text.startswith("0") & text.rlike(r"\A0\d++\z"), 0)
+        .when(fits("bigint"), _TYPE_BITS["bigint"] | _TYPE_BITS["double"])
+        .when(fits("double"), _TYPE_BITS["double"])
+        .when(fits("date"), _TYPE_BITS["date"])
+        .otherwise(0)
     )
-    in_file = Window.partitionBy("file").orderBy("place")
-    fits = F.when(sum_before("quotes", in_file) % 2 == 0, F.col("can_start"))
-    is_closed = F.sum("quotes").over(whole(in_file)) % 2 == 0
-    sound = judged.select("file", (F.coalesce(fits, "can_continue") & is_closed).alias("is_sound"))
-    if broken := sound.where("NOT is_sound").first():
-        raise InputError(f"{broken.file} has broken quoting or a blank line")
-    return True
+
+
+def _first_type(mask: int | None) -> str:
+    if mask in (None, _ANY_TYPE):
+        return "string"
+    return next((name for name, bit in _TYPE_BITS.items() if mask & bit), "string")

@@ -2,7 +2,8 @@
 
 import csv
 import io
-from collections.abc import Iterable, Iterator, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
@@ -16,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators import quantiles, skew
-from tallyhouse.sources.tables import Table
+from tallyhouse.sources.tables import CSV_LINES, Table
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -45,6 +46,12 @@ def deliver(data_dir: Path, table: Table, rows: pa.Table | Iterable[Sequence | d
     (folder / f".{name}").rename(folder / name)
 
 
+def deliver_lines(data_dir: Path, files: dict[tuple[str, str], list[str]]) -> None:
+    """Add the lines of some files, each given under its feed and name, in this order."""
+    lines = [(*file, n, text) for file, texts in files.items() for n, text in enumerate(texts, 1)]
+    deliver(data_dir, CSV_LINES, [(line_id, *line) for line_id, line in enumerate(lines)])
+
+
 def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with one view per table of the data folder."""
     connection = duckdb.connect()
@@ -104,6 +111,17 @@ def largest_share(df: DataFrame) -> float:
     return max(sizes) / sum(sizes)
 
 
+def count_jobs(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many Spark jobs the action runs, in this thread and in those it starts."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
 @contextmanager
 def with_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Change some settings of the session that are at their defaults, and restore those."""

@@ -1,6 +1,8 @@
 """CSV files are read one value at a time. The damaged ones here are made up for the tests."""
 
+import csv
 import itertools
+import random
 import re
 from datetime import date, datetime
 
@@ -8,11 +10,25 @@ import pytest
 
 from tallyhouse.errors import InputError
 from tallyhouse.parallel import run_for_each
-from tallyhouse.sources.csv_files import read_csv_inferred, read_csv_typed, write_csv
+from tallyhouse.sources import csv_blocks
+from tallyhouse.sources.csv_files import read_csv_inferred, read_csv_text, read_csv_typed, write_csv
 from tallyhouse.sources.tables import HOLDOUT, SALES
-from tests.support import assert_rows
+from tests.support import assert_rows, count_jobs, largest_share, plan_of, with_settings
 
 DAY = date(2014, 3, 2)
+NOTES = {"id": "int", "note": "string", "more": "string"}
+
+
+@pytest.fixture
+def tiny_blocks(spark):
+    settings = {"spark.sql.files.maxPartitionBytes": "300", "spark.sql.files.openCostInBytes": "1"}
+    with with_settings(spark, settings):
+        yield
+
+
+def write_notes(path, rows, ending="\n") -> None:
+    with path.open("w", newline="", encoding="utf-8") as file:
+        csv.writer(file, lineterminator=ending).writerows([("id", "two\nlines", "more"), *rows])
 
 
 def test_an_odd_date_blanks_only_itself(spark, tmp_path):
@@ -77,3 +93,90 @@ def test_quoting_is_judged_across_lines_as_the_standard_says(spark, tmp_path):
 def test_a_sorted_export_counts_each_record_once(spark, tmp_path, rows):
     ordered = spark.range(1_000).where(f"id < {rows}").orderBy("id", ascending=False)
     assert write_csv(ordered, str(tmp_path)) == rows
+
+
+@pytest.mark.usefixtures("tiny_blocks")
+class TestRecordsAcrossBlocks:
+    @pytest.mark.parametrize("broadcast_lines", [0, 10_000])
+    def test_every_record_comes_back_whole(self, spark, tmp_path, monkeypatch, broadcast_lines):
+        monkeypatch.setattr(csv_blocks, "MAX_BROADCAST_LINES", broadcast_lines)
+        draw = random.Random(broadcast_lines)
+        bits = ["\n", "\n", "\r\n", "\r", '"', ",", "é", " ", "\\", "\n7,like,a record\n"]
+
+        def text() -> str | None:
+            return "".join(draw.choices(bits, k=draw.randrange(5))) or None
+
+        rows = [(number, text(), text()) for number in range(150)]
+        # These fields cover whole blocks, in which no quote tells where they stand.
+        rows[70] = (70, "1,no,quotes\n" * 90, "\n" * 700)
+        write_notes(tmp_path / "a.csv", rows[:100])
+        write_notes(tmp_path / "b.csv", rows[100:], "\r\n")
+        (tmp_path / "plain.csv").write_text("id,note,more\n-1,a,b")
+        assert_rows(read_csv_typed(spark, str(tmp_path), NOTES), [*rows, (-1, "a", "b")])
+
+    def test_one_line_break_leaves_the_other_records_where_they_lie(self, spark, tmp_path):
+        write_notes(tmp_path / "a.csv", [(number, "plain", "text") for number in range(200)])
+        write_notes(tmp_path / "b.csv", [(0, "two\nlines", "")])
+        found = read_csv_typed(spark, str(tmp_path), NOTES)
+        assert largest_share(found) < 0.2
+        assert not re.search("Window|SortMergeJoin|Python", plan_of(found))
+
+    @pytest.mark.parametrize(
+        "first, last", [('0,"open,', "1,,"), ("0,,", '1,5"10,'), ('0,"open,', 'closed"late,')]
+    )
+    def test_quotes_that_do_not_pair_up_are_refused(self, spark, tmp_path, first, last):
+        (tmp_path / "a.csv").write_text("\n".join(["id,note,more", first, *["2,a,b"] * 150, last]))
+        with pytest.raises(InputError, match="a.csv"):
+            read_csv_typed(spark, str(tmp_path), NOTES)
+
+    def test_two_stray_quotes_cannot_swallow_the_quoted_records_between(self, spark, tmp_path):
+        (tmp_path / "a.csv").write_text('id,note,more\n0,"open\n1,"sound",a\n2,10",b\n')
+        with pytest.raises(Exception, match="a.csv has a malformed record"):
+            read_csv_typed(spark, str(tmp_path), NOTES).count()
+
+
+@pytest.mark.parametrize("note", ["plain", "two\nlines"])
+class TestHeadedFiles:
+    def test_a_short_record_is_filled_with_nulls(self, spark, tmp_path, note):
+        (tmp_path / "a.csv").write_text(f'id,note,fare\r\n1,"{note}",2.5\r\n\r\n2,b\r\n3\r\n')
+        found = read_csv_inferred(spark, str(tmp_path))
+        assert found.dtypes == [("id", "bigint"), ("note", "string"), ("fare", "double")]
+        assert_rows(found, [(1, note, 2.5), (2, "b", None), (3, None, None)])
+
+    def test_a_long_record_is_refused(self, spark, tmp_path, note):
+        (tmp_path / "a.csv").write_text(f'id,note\n1,"{note}"\n2,b,\n')
+        with pytest.raises(Exception, match="a.csv has a .*record"):
+            read_csv_text(spark, str(tmp_path)).count()
+
+    def test_another_header_is_refused(self, spark, tmp_path, note):
+        (tmp_path / "a.csv").write_text(f'id,note\n1,"{note}"\n')
+        (tmp_path / "b.csv").write_text("note,id\nb,2\n")
+        with pytest.raises(Exception, match="[ab].csv"):
+            read_csv_text(spark, str(tmp_path)).collect()
+
+
+def test_inference_costs_no_pass_of_its_own(spark, tmp_path):
+    for name, value in (("a", "1"), ("b", "2.5")):
+        (tmp_path / f"{name}.csv").write_text(f"amount\n{value}\n")
+    path = str(tmp_path)
+    assert read_csv_inferred(spark, path).dtypes == [("amount", "double")]
+    with_types = count_jobs(spark, lambda: read_csv_inferred(spark, path))
+    assert with_types == count_jobs(spark, lambda: read_csv_text(spark, path))
+
+
+def test_a_record_that_repeats_the_header_has_its_say_in_the_types(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("id,fare\n1,2\nid,3\n")
+    assert_rows(read_csv_inferred(spark, str(tmp_path)), [("1", 2), ("id", 3)])
+
+
+def test_lines_that_end_in_a_bare_carriage_return_are_refused(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b"id,note,more\r1,a,b\r")
+    with pytest.raises(InputError, match="line ending"):
+        read_csv_typed(spark, str(tmp_path), NOTES)
+
+
+@pytest.mark.parametrize("contents", ["", "id,note,more\n"])
+def test_a_file_without_records(spark, tmp_path, contents):
+    (tmp_path / "a.csv").write_text(contents)
+    assert read_csv_typed(spark, str(tmp_path), NOTES).isEmpty()
+    assert read_csv_inferred(spark, str(tmp_path)).isEmpty()

@@ -29,7 +29,7 @@ from tallyhouse.sources import tables
 from tallyhouse.sources.csv_files import write_csv
 from tallyhouse.sources.results import replace_table
 from tallyhouse.sources.workspace import materialize, shared_dir, temporary_tables
-from tests.support import assert_matches_sql, assert_rows, deliver, exported
+from tests.support import assert_matches_sql, assert_rows, deliver, deliver_lines, exported
 
 # The headers under which each table's senders deliver it.
 HEADERS = {
@@ -62,11 +62,6 @@ def csv_dir(data_dir, tmp_path_factory) -> str:
     return str(folder)
 
 
-def deliver_lines(data_dir: Path, files: dict[tuple[str, str], list[str]]) -> None:
-    lines = [(*file, n, text) for file, texts in files.items() for n, text in enumerate(texts, 1)]
-    deliver(data_dir, tables.CSV_LINES, [(line_id, *line) for line_id, line in enumerate(lines)])
-
-
 def assert_stored_as(spark, path: Path, job_name: str, data_dir: str) -> None:
     sql = catalog.equivalent_sql(catalog.jobs()[job_name])
     assert_matches_sql(spark.read.parquet(str(path)), sql, data_dir)
@@ -345,15 +340,13 @@ class TestInputs:
         job = catalog.jobs()[name]
         assert_matches_sql(job(spark, csv_dir), catalog.equivalent_sql(job), data_dir)
 
-    @pytest.mark.parametrize("channel, is_split", [('a ""b"",', True), ("a\nb", False)])
-    def test_a_large_csv_file_is_split_unless_records_span_lines(
-        self, spark, tmp_path, channel, is_split
-    ):
+    @pytest.mark.parametrize("channel", ['a ""b"",', "a\nb"])
+    def test_a_large_csv_file_is_split_even_if_records_span_lines(self, spark, tmp_path, channel):
         records = (f'{number:0200},"{channel}"\r\n' for number in range(50_000))
         (tmp_path / "categories.csv").write_text("uID,uCat\r\n" + "".join(records), newline="")
         rows = tables.CATEGORIES.read(spark, str(tmp_path))
         assert_rows(rows.groupBy("channel").count(), [(channel.replace('""', '"'), 50_000)])
-        assert (rows.select(F.spark_partition_id()).distinct().count() > 1) == is_split
+        assert rows.groupBy(F.spark_partition_id()).agg(F.max("user_id")).count() > 1
 
     def test_a_missing_table_is_named(self, spark, tmp_path):
         with pytest.raises(InputError, match="neither bids.parquet nor bids.csv"):
