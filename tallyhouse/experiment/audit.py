@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import join_repeated, lookup
 from tallyhouse.operators.missing import nan_to_null
+from tallyhouse.sizing import is_broadcastable
 from tallyhouse.sources.workspace import measured
 
 NEGATIVE_COLUMNS = ("gma", "obs_date", "gma_group", "cost_clicks", "sales")
@@ -59,7 +60,18 @@ def daily_coverage(cells: DataFrame) -> DataFrame:
 
 
 def negative_rows(spend: DataFrame, assignment: DataFrame, sales: DataFrame) -> DataFrame:
-    """The panel's rows with sales below zero. Only those sales are merged."""
-    returns = measured(lookup(sales.where(F.col("sales") < 0), assignment, ["gma"]))
-    merged = join_repeated(returns, nan_to_null(spend), ["gma", "obs_date"], "left")
-    return merged.select(*NEGATIVE_COLUMNS)
+    """The panel's rows with sales below zero.
+
+    Only those sales are merged. If they are too many to broadcast, a filter of their city-days
+    still keeps most other spend rows out of the shuffle.
+    """
+    returns = sales.where(F.col("sales") < 0)
+    costs = nan_to_null(spend.select("gma", "obs_date", "cost_clicks"))
+
+    def with_costs(rows: DataFrame) -> DataFrame:
+        return join_repeated(measured(rows), costs, ["gma", "obs_date"], "left")
+
+    # Arms that have to be shuffled are joined first, before repeats have multiplied the rows.
+    if is_broadcastable(assignment):
+        return lookup(with_costs(returns), assignment, ["gma"]).select(*NEGATIVE_COLUMNS)
+    return with_costs(lookup(returns, assignment, ["gma"])).select(*NEGATIVE_COLUMNS)

@@ -13,14 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.operators.skew import HotKeys, hot_keys, hot_pairs
-from tallyhouse.parallel import run_together
+from tallyhouse.operators.join_sides import Keys, Side, carry, profiled
+from tallyhouse.operators.key_filter import may_match
+from tallyhouse.operators.skew import HotKeys, hot_keys, slice_pairs
 from tallyhouse.sizing import is_broadcastable, is_hashable_per_task, shuffle_partitions
 from tallyhouse.sources.workspace import materialize
 
-# A side that may repeat its keys is broadcast only within these counts.
-MAX_BROADCAST_ROWS = 1_000_000
-MAX_BROADCAST_ROWS_PER_KEY = 16
+# A side is worth thinning by the other's keys if it has more than so many times the rows.
+MIN_RATIO_TO_THIN = 4
 
 _COPIES_AT_ONCE = 10_000
 
@@ -75,44 +75,74 @@ def with_group_summary(rows: DataFrame, keys: Sequence[str], *aggregates: Column
 
 
 def join_repeated(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Inner, left or full join where either side may repeat a key. Null matches null."""
-    if how not in ("inner", "left", "full"):
-        raise ValueError(f"how must be inner, left or full, not {how!r}")
-    keep_left, keep_right = how != "inner", how == "full"
-    counts = (partial(_is_few, side, keys) for side in (left, right))
-    left_is_few, right_is_few = run_together(left.sparkSession, *counts)
-    if left_is_few and right_is_few:
-        joined = join_null_safe(left, right, keys, how)
-    elif right_is_few:
-        joined = _join_in_place(left, right, keys, keep_left, keep_right)
-    elif left_is_few:
-        joined = _join_in_place(right, left, keys, keep_right, keep_left)
-    else:
-        joined = _join_in_slices(left, right, keys, how)
-    return joined.select(*left.columns, *right.drop(*keys).columns)
+    """Inner, left or full join where either side may repeat a key. Null matches null.
+
+    The keys of both sides are read once right away. A much larger side whose unmatched rows are
+    not wanted is thinned by the other's keys before it is shuffled.
+    """
+    keys = tuple(keys)
+    return _join(*profiled([(left, [keys]), (right, [keys])]), keys, how)
 
 
 def merge_natural(frames: Sequence[DataFrame], how: str = "full") -> DataFrame:
-    """Join tables from the last to the first, each time on all the column names both share."""
-    *waiting, merged = frames
-    while waiting:
-        frame = waiting.pop()
-        shared = [name for name in frame.columns if name in merged.columns]
-        if not shared:
-            raise ValueError(f"{frame.columns} and {merged.columns} share no column to merge on")
-        merged = join_repeated(frame, merged, shared, how)
-        if waiting and not is_broadcastable(frame):
-            # The next join reads these rows more than once, which must not repeat their shuffle.
-            merged = materialize(merged)
-    return merged
-
-
-def _is_few(side: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether a side may be broadcast. Repeated rows compress too well to go by bytes alone."""
-    if not is_broadcastable(side):
-        return False
-    rows, per_key = side.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).first()
-    return not rows or (rows <= MAX_BROADCAST_ROWS and per_key <= MAX_BROADCAST_ROWS_PER_KEY)
+    """Join tables from the last to the first, each time on all the column names both share.
+
+    One job looks at the keys of all tables, and what it finds is carried from join to join. Only
+    rows that a join may have multiplied are stored and looked at again.
+    """
+    inputs = list(reversed(frames))
+    steps = _shared_columns(inputs)
+    if not steps:
+        return inputs[0]
+    merged, *others = profiled([(rows, steps[max(n - 1, 0) :]) for n, rows in enumerate(inputs)])
+    for number, side in enumerate(others[:-1]):
+        keys, later = steps[number], steps[number + 1 :]
+        joined = _join(side, merged, keys, how)
+        if (carried := carry(joined, side, merged, keys, later)) is None:
+            (carried,) = profiled([(materialize(joined), later)], typed_like=inputs)
+        merged = carried
+    return _join(others[-1], merged, steps[-1], how)
+
+
+def _shared_columns(frames: Sequence[DataFrame]) -> list[Keys]:
+    """For each table but the first, the names that it shares with those before it."""
+    steps, seen = [], frames[0].columns
+    for frame in frames[1:]:
+        steps.append(tuple(name for name in frame.columns if name in seen))
+        if not steps[-1]:
+            raise ValueError(f"{frame.columns} and {seen} share no column to merge on")
+        seen = [*seen, *(name for name in frame.columns if name not in seen)]
+    return steps
+
+
+def _join(left: Side, right: Side, keys: Keys, how: str) -> DataFrame:
+    """Join in the way that suits the two sides' counted rows and pairs."""
+    if how not in ("inner", "left", "full"):
+        raise ValueError(f"how must be inner, left or full, not {how!r}")
+    columns = [*left.rows.columns, *(name for name in right.rows.columns if name not in keys)]
+    is_kept = {left: how != "inner", right: how == "full"}
+    hot = slice_pairs(left.profiles[keys], right.profiles[keys])
+
+    if few := [side for side in (right, left) if side.is_few(keys)]:
+        small = min(few, key=lambda side: (is_kept[side], side.profiles[keys].total))
+        large = left if small is right else right
+        if is_kept[small] and not any(hot) and (large.is_small or large.is_joined):
+            # One shuffle is cheaper here than a second read for the small side's unmatched rows.
+            return join_null_safe(left.rows, right.rows, keys, how).select(*columns)
+        rows = large.rereadable() if is_kept[small] else large.rows
+        joined = _join_in_place(rows, small.rows, keys, is_kept[large], is_kept[small])
+        return joined.select(*columns)
+
+    def is_thinned(side: Side, other: Side) -> bool:
+        limit = MIN_RATIO_TO_THIN * other.profiles[keys].total
+        return not is_kept[side] and side.profiles[keys].total > limit
+
+    thinned = [pair for pair in ((left, right), (right, left)) if is_thinned(*pair)]
+    rows = {side: side.rereadable() if any(hot) or thinned else side.rows for side in is_kept}
+    for side, other in thinned:
+        of_other = other.profiles[keys]
+        rows[side] = may_match(rows[side], rows[other], of_other.hashed, of_other.total)
+    return _join_in_slices(rows[left], rows[right], keys, how, *hot).select(*columns)
 
 
 def _join_in_place(
@@ -128,9 +158,10 @@ def _join_in_place(
     return joined.unionByName(unmatched, allowMissingColumns=True)
 
 
-def _join_in_slices(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def _join_in_slices(
+    left: DataFrame, right: DataFrame, keys: Keys, how: str, hot_left: HotKeys, hot_right: HotKeys
+) -> DataFrame:
     """Join the ordinary keys whole, and each hot key as a grid of its two sides' slices."""
-    hot_left, hot_right = hot_pairs(left, right, keys)
     key = _as_struct(left.select(*keys).union(right.select(*keys)).schema)
     left, right = left.withColumn("_key", key), right.withColumn("_key", key)
     is_hot = hot_left.includes_row()

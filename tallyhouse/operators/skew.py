@@ -9,8 +9,11 @@ import logging
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 from math import ceil, sqrt
+from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -74,26 +77,93 @@ def hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys:
 
 
 def hot_pairs(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> tuple[HotKeys, HotKeys]:
-    """Find the keys with too many rows or pairs, and how to slice the left and the right side.
+    """Find the keys with too many rows or pairs, and how to slice the left and the right side."""
+    hashed = key_hash(left.select(*keys).union(right.select(*keys)), keys)
+    return slice_pairs(*profile_keys([KeyColumn(left, hashed), KeyColumn(right, hashed)]))
 
-    Each key is given a sign. In a bucket's sum of signs the ordinary keys cancel out, so the
-    product of both sides' sums estimates its pairs (Alon, Gibbons, Matias and Szegedy, 1999).
+
+class KeyColumn(NamedTuple):
+    """A key to profile. If `counted`, rows are also counted per key, which shuffles every key."""
+
+    rows: DataFrame
+    hashed: Column
+    counted: bool = False
+
+
+@dataclass(frozen=True)
+class KeyProfile:
+    """How a table's rows fall on a key. Two profiles add up to that of both tables' rows.
+
+    Attributes:
+        hashed: the hash of a row's key.
+        rows: the rows of each bucket.
+        signs: each bucket's rows, counted as 1 or -1 by the sign of their hash.
+        most_per_key: a number of rows that no key exceeds.
+    """
+
+    hashed: Column
+    rows: np.ndarray
+    signs: np.ndarray
+    most_per_key: int
+
+    @property
+    def total(self) -> int:
+        """The number of rows."""
+        return int(self.rows.sum())
+
+    def __add__(self, other: "KeyProfile") -> "KeyProfile":
+        most = self.most_per_key + other.most_per_key
+        return KeyProfile(self.hashed, self.rows + other.rows, self.signs + other.signs, most)
+
+
+def profile_keys(columns: Sequence[KeyColumn]) -> list[KeyProfile]:
+    """Profile any number of keys of any number of tables, in one job."""
+    buckets, parts = _bucket_count(columns[0].rows), []
+    for counted in {column.counted for column in columns}:
+        alike = (
+            column.rows.select(F.lit(number).alias("number"), column.hashed.alias("hash"))
+            for number, column in enumerate(columns)
+            if column.counted == counted
+        )
+        hashes = reduce(DataFrame.union, alike)
+        parts.append(
+            hashes.groupBy("number", "hash").count()
+            if counted
+            else hashes.selectExpr("*", "1L AS count")
+        )
+    sums = map(F.expr, ("sum(count)", "sum(IF(hash < 0, -count, count))", "max(count)"))
+    grouped = reduce(DataFrame.union, parts).groupBy("number", F.pmod("hash", F.lit(buckets)))
+    number, bucket, *values = (column.to_numpy() for column in grouped.agg(*sums).toArrow().columns)
+
+    table = np.zeros((len(columns), buckets, len(values)), np.int64)
+    table[number, bucket] = np.column_stack(values)
+    return [
+        KeyProfile(column.hashed, rows, signs, int((most if column.counted else rows).max()))
+        for column, (rows, signs, most) in zip(columns, table.transpose(0, 2, 1))
+    ]
+
+
+def slice_pairs(left: KeyProfile, right: KeyProfile) -> tuple[HotKeys, HotKeys]:
+    """`hot_pairs` from the two sides' profiles, without another look at their rows.
+
+    In a bucket's sum of signs the ordinary keys cancel out, so the product of both sides' sums
+    estimates its pairs (Alon, Gibbons, Matias and Szegedy, 1999).
     """
-    sides = left.select(*keys, F.lit(1).alias("_is_left")).union(right.select(*keys, F.lit(0)))
-    bucket, sign = _bucket(sides, keys), F.signum(_key_hash(sides, keys))
-    on_left, on_right = F.sum(sign * F.col("_is_left")), F.sum(sign * (1 - F.col("_is_left")))
-    summaries = sides.groupBy(bucket.alias("bucket")).agg(
-        F.greatest(F.count("*"), on_left * on_right).alias("load"),
-        ((F.abs(on_left) + 1) / (F.abs(on_right) + 1)).alias("ratio"),
-    )
-    buckets = {row.bucket: row for row in summaries.collect()}
-    hot = _overfull(bucket, {b: row.load for b, row in buckets.items()}, _bucket_count(sides))
+    loads = np.maximum(left.rows + right.rows, left.signs.astype(float) * right.signs)
+    ratios = (np.abs(left.signs) + 1) / (np.abs(right.signs) + 1)
+    bucket = F.pmod(left.hashed, F.lit(len(loads)))
+    hot = _overfull(bucket, dict(enumerate(loads.tolist())), len(loads))
     # Each slice meets every slice of the other side, so slices of equal size copy the fewest rows.
-    of_left = {b: min(n, ceil(sqrt(n * buckets[b].ratio))) for b, n in hot.slices.items()}
+    of_left = {b: min(n, ceil(sqrt(n * ratios[b]))) for b, n in hot.slices.items()}
     of_right = {b: ceil(n / of_left[b]) for b, n in hot.slices.items()}
     return replace(hot, slices=of_left), replace(hot, slices=of_right)
 
 
+def key_hash(df: DataFrame, keys: Sequence[str]) -> Column:
+    """Hash keys in the types of `df`, so that an equal key of a wider type hashes alike."""
+    return F.xxhash64(*(F.col(key).try_cast(df.schema[key].dataType) for key in keys))
+
+
 def _overfull(bucket: Column, loads: Mapping[int, float], buckets: int) -> HotKeys:
     limit = max(MIN_ROWS_PER_SLICE, ceil(sum(loads.values()) / buckets * _BUCKETS_PER_SLICE))
     slices = {number: ceil(load / limit) for number, load in loads.items() if load > limit}
@@ -107,9 +177,4 @@ def _bucket_count(df: DataFrame) -> int:
 
 
 def _bucket(df: DataFrame, keys: Sequence[str]) -> Column:
-    return F.pmod(_key_hash(df, keys), F.lit(_bucket_count(df)))
-
-
-def _key_hash(df: DataFrame, keys: Sequence[str]) -> Column:
-    """Hash keys in the types of `df`, so that an equal key of a wider type hashes alike."""
-    return F.xxhash64(*(F.col(key).try_cast(df.schema[key].dataType) for key in keys))
+    return F.pmod(key_hash(df, keys), F.lit(_bucket_count(df)))
