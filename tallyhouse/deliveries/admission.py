@@ -4,13 +4,12 @@ A file is refused if it has a bad record, repeats a key, or brings a key that an
 file holds. A refused file blocks no other, so it can be mended and delivered again.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.deliveries.conflicts import losing_files
 from tallyhouse.deliveries.records import is_ok, parse_records
-from tallyhouse.operators.joins import lookup, with_group_summary
+from tallyhouse.operators.joins import join_unique, lookup
 from tallyhouse.sources.tables import Table
 from tallyhouse.sources.workspace import materialize
 
@@ -48,29 +47,16 @@ def _with_repeats(bad: DataFrame, good: DataFrame, files: DataFrame, key: list[s
     if repeated.isEmpty():
         return bad
     rivals = lookup(good.select(*key, "line_id", *bad.columns), repeated, key, "left_semi")
-    rivals = materialize(lookup(rivals, files.select("file_name", "place"), ["file_name"]))
-    in_file = with_group_summary(rivals, [*key, "place"], F.min("line_id").alias("first_line"))
-    repeats_own = F.col("line_id") > F.col("first_line")
-
-    damaged = bad.union(in_file.where(repeats_own)[bad.columns]).select("file_name").distinct()
-    claims = lookup(rivals, damaged, ["file_name"], "left_anti").select(*key, "place")
-    judged = lookup(in_file, _owners(claims, key), key)
-    return bad.union(judged.where(repeats_own | (F.col("owner") < F.col("place")))[bad.columns])
-
-
-def _owners(claims: DataFrame, key: list[str]) -> DataFrame:
-    """The `owner` of each key, given the `place` of each otherwise sound file that claims it.
-
-    Each round accepts the files that come first for all their keys, and refuses their rivals. One
-    round is usual; files that each overlap only the next take a round per pair.
-    """
-    waiting, settled = materialize(claims), []
-    while True:
-        ranked = with_group_summary(waiting, key, F.min("place").alias("first"))
-        leads = ranked.groupBy("place").agg(F.expr("bool_and(place = first) AS leads"))
-        won = materialize(lookup(waiting, leads.where("leads"), ["place"], "left_semi"))
-        settled.append(won.withColumnRenamed("place", "owner"))
-        decided = lookup(waiting, won.select(*key), key, "left_semi").select("place").distinct()
-        waiting = materialize(lookup(waiting, decided, ["place"], "left_anti"))
-        if waiting.isEmpty():
-            return reduce(DataFrame.unionByName, settled)
+    held = rivals.groupBy(*key, "file_name").agg(
+        F.min("line_id").alias("first_line"), F.count("*").alias("lines")
+    )
+    damaged = bad.select("file_name").union(held.where("lines > 1").select("file_name"))
+    marked = files.join(damaged.distinct().withColumn("damaged", F.lit(True)), "file_name", "left")
+    held = materialize(lookup(held, marked.select("file_name", "place", "damaged"), ["file_name"]))
+
+    claims = held.where(F.isnull("damaged")).select(*key, "place")
+    owners = lookup(claims, losing_files(claims, key), ["place"], "left_anti")
+    held = lookup(held, owners.withColumnRenamed("place", "owner"), key)
+    is_blocked = F.coalesce(F.col("owner") < F.col("place"), F.lit(False))
+    spared = held.where(~is_blocked).select(F.col("first_line").alias("line_id"))
+    return bad.union(join_unique(rivals, spared, ["line_id"], "left_anti")[bad.columns])
