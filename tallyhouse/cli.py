@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse import catalog
 from tallyhouse.errors import TallyhouseError
 from tallyhouse.sources.folders import exists
+from tallyhouse.sources.releases import current_folder
 from tallyhouse.sources.tables import register_views
 from tallyhouse.sources.workspace import temporary_tables
 
@@ -31,6 +32,7 @@ def main(argv: Sequence[str] | None = None, commands: dict[str, catalog.Job] | N
     spark = builder.appName(f"tallyhouse {name}").getOrCreate()
     if save_as and exists(spark, save_as):
         raise SystemExit(f"{name}: {save_as} exists already")
+    options["data_dir"] = current_folder(spark, options["data_dir"])
     try:
         with temporary_tables(spark):
             result = commands[name](spark, **options)
@@ -59,7 +61,7 @@ def _parser(commands: dict[str, catalog.Job]) -> argparse.ArgumentParser:
 
 
 def _add_arguments(command: argparse.ArgumentParser, job: catalog.Job) -> None:
-    command.add_argument("data_dir", help="the folder that holds the input tables")
+    command.add_argument("data_dir", help="the folder of the input tables, or of releases of them")
     _, _, *parameters = inspect.signature(job).parameters.values()
     for parameter in parameters:
         if parameter.default is parameter.empty:

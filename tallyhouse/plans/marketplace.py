@@ -1,16 +1,20 @@
-"""The marketplace's reporting run."""
+"""The marketplace's reporting run, and the reload of its tables."""
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.marketplace.bids import job_totals
+from tallyhouse.marketplace.reload import publish_current
 from tallyhouse.marketplace.reports import STANDING_REPORTS, Report
 from tallyhouse.operators.constraints import require_constraints
+from tallyhouse.operators.differences import CHANGES, changed_rows
 from tallyhouse.parallel import run_for_each
 from tallyhouse.sources.folders import require_apart
+from tallyhouse.sources.releases import Releases
 from tallyhouse.sources.results import replace_table, small_frame
-from tallyhouse.sources.tables import BIDS, CATEGORIES, JOBS, Table
+from tallyhouse.sources.tables import BIDS, CATEGORIES, JOB_UPDATES, JOBS, Table
 from tallyhouse.sources.workspace import materialize, output_folder
 
 _INPUTS = (JOBS, BIDS, CATEGORIES)
@@ -47,6 +51,43 @@ def marketplace_report_run(
     return small_frame(spark, summary, "report string, data_rows bigint")
 
 
+def marketplace_reload_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Replace jobs, bids and categories together by a current release, and account for each row.
+
+    The given tables are stored as a release, unless one holds them already. The next has the change
+    log applied, no bid on an unknown job, and a category row for every customer. It is published
+    only when complete and within its keys; until then, and if the run fails, readers of `releases`
+    get the earlier one. A rerun publishes nothing new. `changes` lists what was added and removed.
+    """
+    folder = output_folder(spark, output_dir)
+    releases = Releases(spark, f"{folder}/releases")
+    given = {table: table.read(spark, data_dir) for table in _INPUTS}
+    old = releases.find(given) or releases.publish(given)
+    new = publish_current(releases, old, JOB_UPDATES.read(spark, data_dir))
+
+    def account_for(table: Table) -> dict:
+        before, after = (table.read(spark, release.folder) for release in (old, new))
+        totals = _store_changes(changed_rows(before, after), f"{folder}/changes/{table.name}")
+        sizes = {"rows_before": before.count(), "rows_after": after.count()}
+        return {"table_name": table.name, **sizes, **totals}
+
+    return small_frame(
+        spark,
+        run_for_each(spark, account_for, _INPUTS).values(),
+        "table_name string, rows_before bigint, rows_after bigint, added bigint, removed bigint",
+    )
+
+
+def _store_changes(changes: DataFrame, path: str) -> dict[str, int]:
+    """Write a folder per kind of change, and count the copies of each on their way out."""
+    totals = (F.expr(f"zeroifnull(sum(IF(change = '{of}', copies, 0))) AS {of}") for of in CHANGES)
+    seen = Observation()
+    replace_table(changes.observe(seen, *totals), path, partition_by="change")
+    return seen.get
+
+
 def _read_checked(
     spark: SparkSession, data_dir: str, input_format: str | None, table: Table
 ) -> DataFrame:
