@@ -1,13 +1,10 @@
 """Delivered spend and sales records, read by their file's header and one value at a time."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.flags import flag
-from tallyhouse.functions.parsing import csv_fields, field_text, parse_observation, unless_missing
-from tallyhouse.operators.joins import lookup
+from tallyhouse.deliveries.headed import parse_by_header
 from tallyhouse.sources.tables import AD_SPEND, SALES, Table
-from tallyhouse.sources.workspace import measured
 
 FEEDS = (AD_SPEND, SALES)
 COLUMNS = AD_SPEND.columns | SALES.columns
@@ -23,34 +20,9 @@ _HEADERS = {
 
 
 def parse_observations(lines: DataFrame) -> DataFrame:
-    """The records of both feeds, with their typed values, `unreadable` and `malformed`.
-
-    A value that is absent, empty, NA or NaN is null. So is any other that does not fit its type,
-    which `unreadable` counts. A record is malformed, and has no values, if its quoting is broken,
-    it is wider than its header, or that header cannot be read.
-    """
+    """The records of both feeds as `parse_by_header` reads them."""
     own = lines.where(F.col("feed").isin([table.name for table in FEEDS]))
-    names = F.transform(csv_fields("line_text"), field_text)
-    layouts = own.where("line_no = 1").select(
-        "file_name",
-        F.array_size(names).alias("_width"),
-        *(F.array_position(names, header).alias(f"_{name}") for name, header in _HEADERS.items()),
-    )
-
-    def text(name: str) -> Column:
-        field = F.get("_fields", F.col(f"_{name}").cast("int") - 1)
-        return F.when(~F.col("malformed"), unless_missing(field_text(field)))
-
-    fits_header = F.coalesce(F.array_size("_fields") <= F.col("_width"), F.lit(False))
-    unreadable = sum(flag(F.isnotnull(f"_{name}"), F.isnull(name)) for name in COLUMNS)
-    return (
-        lookup(own.where("line_no > 1"), measured(layouts), ["file_name"])
-        .withColumn("_fields", csv_fields("line_text"))
-        .withColumn("malformed", ~fits_header)
-        .withColumns({f"_{name}": text(name) for name in COLUMNS})
-        .withColumns({name: parse_observation(f"_{name}", kind) for name, kind in COLUMNS.items()})
-        .select(*lines.columns, *COLUMNS, unreadable.alias("unreadable"), "malformed")
-    )
+    return parse_by_header(own, COLUMNS, _HEADERS).drop("header", "absent_fields")
 
 
 def as_table(records: DataFrame, table: Table) -> DataFrame:

@@ -6,7 +6,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.deliveries import inference, observations, records
+from tallyhouse.deliveries import inference, observations, passengers, records
 from tallyhouse.deliveries.admission import admit_files
 from tallyhouse.deliveries.lines import delivered_lines
 from tallyhouse.functions.dates import month_name, weekday_name
@@ -26,6 +26,7 @@ from tallyhouse.sources.tables import (
     JOB_UPDATES,
     JOBS,
     SALES,
+    TRAINING,
     Table,
 )
 from tallyhouse.sources.workspace import materialize, output_folder
@@ -75,6 +76,21 @@ def experiment_load(spark: SparkSession, data_dir: str, output_dir: str | None =
     return parsed.select("line_id", "feed", *observations.COLUMNS, "unreadable", "malformed")
 
 
+def passenger_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load delivered passenger files, keeping short records with their absent fields missing.
+
+    Files with the outcome's column make the training table and the others the holdout, so the
+    outcome study can read the output folder. It also lists every record that was not loaded whole.
+    The result has one row per record.
+    """
+    lines, folder = delivered_lines(spark, data_dir), output_folder(spark, output_dir)
+    judged = passengers.judge_passengers(lines)
+    outputs = {of.path(folder): passengers.as_table(judged, of) for of in passengers.TABLES}
+    outputs[f"{folder}/doubtful_passengers"] = passengers.doubtful(judged)
+    run_for_each(spark, lambda path: replace_table(outputs[path], path), outputs)
+    return judged.select("line_id", "status", *TRAINING.columns, "absent_fields", "unreadable")
+
+
 def jobs_csv_quarantine(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
