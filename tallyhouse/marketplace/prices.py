@@ -1,13 +1,15 @@
-"""Price guides per job area."""
+"""Price guides per job area, and the level of prices from day to day."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import cents_to_amount
+from tallyhouse.models.factors import TERM_SCHEMA, fit_with_factors
 from tallyhouse.models.linear import line_fits
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.missing import having
 from tallyhouse.operators.quantiles import QUARTILES, exact_quantiles
+from tallyhouse.sources.results import small_frame
 from tallyhouse.sources.workspace import materialize, measured
 
 
@@ -60,3 +62,31 @@ def fee_and_rate(bids: DataFrame, jobs: DataFrame) -> DataFrame:
     )
     fits = line_fits(with_area(offers, jobs), "time_hours", "price", ["area"])
     return fits.toDF("area", "num_bids", "base_fee", "hourly_rate", "rate_std_error", "r_squared")
+
+
+def price_terms(bids: DataFrame, jobs: DataFrame) -> DataFrame:
+    """The `Term`s of log price on log hours, bid type, area and posting day.
+
+    Bids without a positive price and positive hours have no logarithm and are left out, as are
+    those that lack a type, an area or a day.
+    """
+    usable = having(bids, "time_hours", "bid_type").where("rev_cents > 0 AND time_hours > 0")
+    offers = usable.selectExpr(
+        "job_id", "bid_type", "ln(rev_cents) AS log_cents", "ln(time_hours) AS log_hours"
+    )
+    placed = lookup(offers, jobs.select("job_id", "area", "posted_date"), ["job_id"], "inner")
+    fit = fit_with_factors(placed, "log_cents", ["log_hours"], ["bid_type", "area", "posted_date"])
+    return small_frame(bids.sparkSession, (term._asdict() for term in fit.terms), TERM_SCHEMA)
+
+
+def daily_index(terms: DataFrame) -> DataFrame:
+    """From `price_terms`, what a like bid cost on each day, in percent of the baseline day's.
+
+    The index is null on a day whose effect cannot be told from those of its types and areas.
+    """
+    return terms.where("factor = 'posted_date'").selectExpr(
+        "date(level) AS posted_date",
+        "n_rows AS num_bids",
+        "IF(is_baseline, 100, 100 * exp(estimate)) AS price_index",
+        "is_baseline",
+    )

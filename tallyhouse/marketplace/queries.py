@@ -16,6 +16,7 @@ from tallyhouse.marketplace import (
     changes,
     channels,
     customers,
+    effects,
     facts,
     history,
     prices,
@@ -253,6 +254,19 @@ def bid_price_fit_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.fee_and_rate(*read_all(spark, data_dir, BIDS, JOBS))
 
 
+def bid_price_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the price level of bids per posting day, with hours, bid type and area held equal.
+
+    One regression of log price has a term for every type, area and day but the busiest of each. The
+    result lists them all; one that follows from those before it has no estimate.
+    """
+    terms = prices.price_terms(*read_all(spark, data_dir, BIDS, JOBS))
+    path = f"{output_folder(spark, output_dir)}/daily_price_index"
+    replace_table(prices.daily_index(terms).coalesce(1), path)
+    compared = terms.where("NOT is_baseline").drop("is_baseline")
+    return compared.withColumnRenamed("n_rows", "num_bids")
+
+
 def provider_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up each provider's volume, mean price, and how often they asked the most."""
     return providers.scorecard(*read_all(spark, data_dir, BIDS, JOBS))
@@ -284,6 +298,15 @@ def booking_propensity(
     return propensity.booking_propensity(*tables, scoring_start)
 
 
+def provider_booking_effects(spark: SparkSession, data_dir: str, penalty: float = 1.0) -> DataFrame:
+    """Estimate how each provider's bidding goes with a booking, given area, channel and rivals.
+
+    One logistic model over all jobs has a term for every provider, however rare. The `penalty` on
+    the squared coefficients draws those with few jobs towards zero.
+    """
+    return effects.booking_effects(*read_all(spark, data_dir, JOBS, BIDS, CATEGORIES), penalty)
+
+
 def job_facts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each job with its channel, time to booking and bid summary, split by posting month."""
     wide = facts.job_facts(*read_all(spark, data_dir, JOBS, BIDS, CATEGORIES))

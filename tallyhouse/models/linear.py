@@ -1,7 +1,8 @@
 """Least squares with an intercept, for one model or for one model per group.
 
 Both the pass over the rows and the solving of each group's equations are Spark expressions, so a
-fit per city costs the same single shuffle as a count per city.
+fit per city costs the same single shuffle as a count per city. Those expressions grow with the cube
+of the terms, so a model with many goes through blocks of rows instead; see `wide`.
 """
 
 from collections.abc import Mapping, Sequence
@@ -15,9 +16,12 @@ from pyspark.sql import functions as F
 from tallyhouse.errors import SingularFitError
 from tallyhouse.models.distributions import f_p_value, reported, t_critical, t_p_value
 from tallyhouse.models.moments import ROUNDING_NOISE, column_pairs, moments, noise_floor, product
+from tallyhouse.models.wide import wide_least_squares
 
 INTERCEPT = "intercept"
 
+MAX_FEATURES_IN_EXPRESSIONS = 10
+
 # A feature is aliased when the features before it leave no more of its variance than this share.
 ALIAS_TOLERANCE = 1e-11
 
@@ -31,6 +35,8 @@ def least_squares(
     df: DataFrame, label: str, features: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
     """Fit each group's complete rows. See `solve` for the result."""
+    if len(features) > MAX_FEATURES_IN_EXPRESSIONS:
+        return wide_least_squares(df, label, (INTERCEPT, *features), by)
     return solve(moments(df, [*features, label], by), features, by)
 
 
@@ -173,12 +179,13 @@ class LinearFit:
     def prediction(self) -> Column:
         """The fitted value of a row that has the feature columns."""
         intercept, *slopes = self.estimates
-        return sum((F.col(name) * b for name, b in zip(self.features, slopes)), F.lit(intercept))
+        parts = (F.col(name) * slope for name, slope in zip(self.features, slopes))
+        return _sum([F.lit(intercept), *parts])
 
     def sensitivity(self, feature: str) -> Column:
         """How far the feature's estimate moves when a fitted row's label rises by one."""
         weights = self.inverse[self.features.index(feature)]
-        return sum(offset * weight for offset, weight in zip(self._offsets(), weights))
+        return _sum([offset * float(weight) for offset, weight in zip(self._offsets(), weights)])
 
     def leverage(self) -> Column:
         """A fitted row's diagonal element of the hat matrix."""
@@ -244,5 +251,11 @@ def _swept(i: int, j: int, k: int) -> str:
     return f"{product(i, j)} - {product(i, k)} * {product(k, j)} / divisor"
 
 
+def _sum(parts: Sequence[Column]) -> Column:
+    """Add by halves, as a chain of hundreds of additions is too deep for Spark's planner."""
+    half = len(parts) // 2
+    return _sum(parts[:half]) + _sum(parts[half:]) if half else parts[0]
+
+
 def _array(items) -> str:
     return f"array({', '.join(items)})"
