@@ -1,13 +1,8 @@
 """Running NumPy code on Arrow batches inside Spark tasks, a bounded slice at a time."""
 
-import io
-import uuid
-import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from math import ceil
-from pathlib import Path
-from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
@@ -16,11 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-import tallyhouse
 from tallyhouse.llm.common.ragged import Ragged, run_offsets
 from tallyhouse.sizing import shuffle_partitions
-from tallyhouse.sources.folders import write_new_file
-from tallyhouse.sources.workspace import shared_dir
+from tallyhouse.workers import ship_package
 
 # The work on a text takes some tens of times its size, so batches are cut down to about this.
 SLICE_BYTES = 2**20
@@ -30,8 +23,6 @@ _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 *
 
 Batches = Iterator[pa.RecordBatch]
 
-_shipped_to = WeakSet()
-
 
 def valid_text(name: str) -> Column:
     """A text column with U+FFFD for any bytes that are not UTF-8, which Spark lets through."""
@@ -50,7 +41,7 @@ def with_computed(
 
     They take the place of any columns of the same names. Only `source` goes to Python.
     """
-    _prepare(df.sparkSession)
+    prepare(df.sparkSession)
     fields = StructType.fromDDL(schema)
 
     @F.arrow_udf(fields)
@@ -66,7 +57,7 @@ def with_computed(
 
 def map_batches(df: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """Turn each partition's batches into others."""
-    _prepare(df.sparkSession)
+    prepare(df.sparkSession)
 
     def transform(batches: Batches) -> Batches:
         release_memory()
@@ -79,7 +70,7 @@ def map_groups(
     df: DataFrame, keys: Iterable[str], function: Callable[[pa.Table], pa.Table], schema: str
 ) -> DataFrame:
     """Turn the rows of each key into others. The caller sees to it that groups are bounded."""
-    _prepare(df.sparkSession)
+    prepare(df.sparkSession)
     return df.groupBy(*keys).applyInArrow(lambda group: function(group), schema)
 
 
@@ -134,29 +125,13 @@ def release_memory() -> None:
         pool.release_unused()
 
 
-def _prepare(spark: SparkSession) -> None:
+def prepare(spark: SparkSession) -> None:
     """Ready a session for Python tasks. A batch size that the user has chosen is left alone."""
-    _ship_package(spark)
+    ship_package(spark)
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
 
 
-def _ship_package(spark: SparkSession) -> None:
-    """Send this package to the executors, once, so that it need not be installed there."""
-    context, root = spark.sparkContext, Path(tallyhouse.__file__).parent
-    # A package that runs from an archive was handed to Spark with --py-files.
-    if context in _shipped_to or not root.is_dir():
-        return
-    contents = io.BytesIO()
-    with zipfile.ZipFile(contents, "w") as archive:
-        for module in root.rglob("*.py"):
-            archive.writestr(module.relative_to(root.parent).as_posix(), module.read_bytes())
-    path = f"{shared_dir(spark)}/tallyhouse-{uuid.uuid4().hex}.zip"
-    write_new_file(spark, path, contents.getvalue())
-    context.addPyFile(path)
-    _shipped_to.add(context)
-
-
 def _slice_bounds(column: pa.Array) -> Iterator[tuple[int, int]]:
     is_list = pa.types.is_list(column.type)
     lengths = pc.list_value_length(column) if is_list else pc.binary_length(column)

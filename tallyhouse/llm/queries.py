@@ -11,8 +11,10 @@ from tallyhouse.llm.dedup import embeddings, exact, jaccard
 from tallyhouse.llm.html import extraction
 from tallyhouse.llm.pii import detection
 from tallyhouse.llm.pii.patterns import BASE_KINDS
-from tallyhouse.llm.tables import CONVERSATIONS, DOCUMENTS, EMBEDDINGS, LABELS, PAGES
-from tallyhouse.llm.tokens import files, packing, pieces
+from tallyhouse.llm.selection import clustering, importance
+from tallyhouse.llm.selection.ngrams import HashedNgrams
+from tallyhouse.llm.tables import BENCHMARK, CONVERSATIONS, DOCUMENTS, EMBEDDINGS, LABELS, PAGES
+from tallyhouse.llm.tokens import counts, files, packing, pieces
 from tallyhouse.llm.tokens.units import ID_BYTES
 from tallyhouse.llm.toxicity import filtering
 from tallyhouse.llm.toxicity.thresholds import DEFAULT_THRESHOLD
@@ -129,3 +131,35 @@ def packed_pieces(
     """Pack all documents into training sequences, and report where each piece lies."""
     placed = packing.pack(DOCUMENTS.read(spark, data_dir), tokenizer, end_id, capacity)
     return packing.with_checksum(placed).drop("ids")
+
+
+def importance_sample(
+    spark: SparkSession,
+    data_dir: str,
+    percent: int = 10,
+    min_words: int = 20,
+    longest_ngram: int = 1,
+    seed: int = 2024,
+) -> DataFrame:
+    """Weigh every document by its likeness to the benchmark's texts, and rank those drawn."""
+    docs, target = DOCUMENTS.read(spark, data_dir), BENCHMARK.read(spark, data_dir)
+    weights = importance.importance_weights(docs, target, HashedNgrams(1, longest_ngram, 10_000))
+    return importance.draw_by_weight(weights, percent, min_words, seed).drop("n_words")
+
+
+def token_counts(
+    spark: SparkSession, data_dir: str, tokenizer: str = "word_bpe_49k.json", limit: int = 2048
+) -> DataFrame:
+    """Count every document's bytes and tokens, and tell whether it exceeds a context length."""
+    counted = counts.count_tokens(DOCUMENTS.read(spark, data_dir), tokenizer)
+    over_limit = F.col("n_tokens") > limit
+    return counted.select("doc_id", "n_bytes", "n_tokens", over_limit.alias("over_limit"))
+
+
+def embedding_clusters(
+    spark: SparkSession, data_dir: str, clusters: int = 16, iterations: int = 3, dimensions: int = 64
+) -> DataFrame:
+    """Cluster the embeddings by k-means, and report how tight each cluster is."""
+    vectors = EMBEDDINGS.read_as_stored(spark, data_dir)
+    assigned, centroids = clustering.cluster_embeddings(vectors, clusters, iterations, dimensions)
+    return clustering.with_inertia(assigned, centroids)

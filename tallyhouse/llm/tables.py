@@ -14,6 +14,7 @@ DOCUMENTS = Table(
     key=("doc_id",),
 )
 LABELS = Table("labels", {"doc_id": "bigint", "quality": "int", "toxic": "int"}, key=("doc_id",))
+BENCHMARK = Table("benchmark", {"item_id": "bigint", "text": "string"})
 PAGES = Table("pages", {"page_id": "bigint", "url": "string", "html": "string"}, key=("page_id",))
 EMBEDDINGS = Table(
     "embeddings", {"vec_id": "bigint", "embedding": "array<float>", "label": "int"}, key=("vec_id",)
