@@ -3,12 +3,17 @@
 import os
 from pathlib import Path
 
+import hypothesis
 import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward import write_awkward_tables, write_empty_tables
 from tests.support import treated_as_large
 
+# A first example also pays for lazy imports, and shares the machine with Spark.
+hypothesis.settings.register_profile("untimed", deadline=None)
+hypothesis.settings.load_profile("untimed")
+
 # These shorten planning and compiling, and change no plan.
 _QUICK_ON_SMALL_TABLES = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
