@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup, with_group_summary
+from tallyhouse.operators.joins import join_repeated, lookup, with_group_summary
 from tallyhouse.operators.ranking import number_rows
 from tallyhouse.sources.workspace import materialize
 
@@ -43,14 +43,17 @@ def rotate_perspectives(
     Returns the conversation's key, `part`, `perspective` (the participant), `messages` (each with
     `role`, `name`, `content` and `train`), the rendered `text`, and `loss_spans`: the `start` and
     exclusive `end`, in code points, of each of the participant's contents with its closing marker.
-    Spans come from lengths, so markers inside a content cannot shift them.
+    So that no content or name can forge a message, in `text` a marker within a content gets a
+    backslash after its first character, and a name with white space or `<>|%+` is URL-encoded.
 
     The speaker `system` keeps that role. A turn without a speaker is by a user named `unknown`.
     Neither is a participant, so a conversation of only those gives no example. A null text is
     empty, and texts of any length stay whole. Turns go by their order, nulls first, and on a tie
-    by speaker and text; a repeated turn counts once. Turns without a key form one conversation.
-    One of more than `max_turns` turns continues in parts 1, 2, ..., each with its own
-    participants. Other columns are ignored, and an empty table gives no rows.
+    by speaker and text; a repeated turn counts once, unless it has no order. Turns without a key
+    form one conversation. Other columns are ignored, and an empty table gives no rows.
+
+    A view of more than `max_turns` turns continues in parts 1, 2, ..., so that no row grows without
+    bound. Every participant gets every part, and joined by the separator they are the whole view.
     """
     if max_turns < 1:
         raise ValueError(f"a part needs at least one turn, not {max_turns}")
@@ -61,11 +64,8 @@ def rotate_perspectives(
         F.col(speaker).cast("string").alias("speaker"),
         F.coalesce(F.col(text).cast("string"), F.lit("")).alias("content"),
     )
-    in_order = F.sort_array(F.collect_set(F.struct(*_TURN)))
-    dialogues = _with_part(rows, max_turns).groupBy("talk", "part").agg(in_order.alias("turns"))
-    participants = F.filter(F.array_distinct("turns.speaker"), lambda name: name != SYSTEM)
     views = (
-        dialogues.withColumn("perspective", F.explode(participants))
+        _perspectives(rows, max_turns)
         .withColumn("messages", F.transform("turns", _as_message))
         .withColumn("rendered", F.transform("messages", lambda one: _render(one, template)))
     )
@@ -79,16 +79,31 @@ def rotate_perspectives(
     )
 
 
-def _with_part(rows: DataFrame, max_turns: int) -> DataFrame:
-    """Add each turn's `part`. Long conversations are numbered by many tasks, not in a window."""
+def _perspectives(rows: DataFrame, max_turns: int) -> DataFrame:
+    """The `turns` of each `talk` and `part`, once for every `perspective` on the whole talk."""
     long_talks = materialize(rows.groupBy("talk").count().where(F.col("count") > max_turns))
-    if long_talks.isEmpty():
-        return rows.selectExpr("*", "0L AS part")
-    short = lookup(rows, long_talks, ["talk"], "left_anti").selectExpr("*", "0L AS part")
-    long = lookup(rows, long_talks, ["talk"], "left_semi").distinct()
-    numbered = number_rows(long, ["talk", *_TURN])
+    are_all_short = long_talks.isEmpty()
+    short = rows if are_all_short else lookup(rows, long_talks, ["talk"], "left_anti")
+    speakers = F.filter(F.array_distinct("turns.speaker"), lambda name: name != SYSTEM)
+    of_short = _in_parts(short, "0L").withColumn("perspective", F.explode(speakers))
+    if are_all_short:
+        return of_short
+
+    # A long conversation is numbered by many tasks, not in a window.
+    long = lookup(rows, long_talks, ["talk"], "left_semi")
+    once = long.where("turn IS NOT NULL").distinct().union(long.where("turn IS NULL"))
+    numbered = number_rows(once, ["talk", *_TURN])
     placed = with_group_summary(numbered, ["talk"], F.min("row_no").alias("first"))
-    return short.union(placed.selectExpr(*rows.columns, f"(row_no - first) DIV {max_turns}"))
+    parts = materialize(_in_parts(placed, f"(row_no - first) DIV {max_turns}"))
+    participants = numbered.where(F.col("speaker") != SYSTEM).select("talk", "speaker").distinct()
+    sides = materialize(participants.withColumnRenamed("speaker", "perspective"))
+    return of_short.unionByName(join_repeated(parts, sides, ["talk"], "inner"))
+
+
+def _in_parts(rows: DataFrame, part: str) -> DataFrame:
+    turn, has_order = F.struct(*_TURN), F.isnotnull("turn")
+    turns = F.concat(F.collect_list(F.when(~has_order, turn)), F.collect_set(F.when(has_order, turn)))
+    return rows.groupBy("talk", F.expr(part).alias("part")).agg(F.sort_array(turns).alias("turns"))
 
 
 def _as_message(turn: Column) -> Column:
@@ -103,15 +118,25 @@ def _as_message(turn: Column) -> Column:
 
 
 def _render(message: Column, template: ChatTemplate) -> Column:
-    # A name must not be able to end the line or the marker that it stands in.
-    naming = F.concat(F.lit(template.naming), F.regexp_replace(message["name"], r"[\s<>|]", "_"))
+    name = message["name"]
+    safe_name = F.when(name.rlike(r"[\s<>|%+]"), F.url_encode(name)).otherwise(name)
+    naming = F.concat(F.lit(template.naming), safe_name)
     opening, body, closing = map(F.lit, (template.opening, template.body, template.closing))
-    return F.concat_ws("", opening, message.role, naming, body, message.content, closing)
+    return F.concat_ws("", opening, message.role, naming, body, _content(message, template), closing)
+
+
+def _content(message: Column, template: ChatTemplate) -> Column:
+    content = message.content
+    for marker in (template.opening, template.closing):
+        if len(marker) > 1:
+            content = F.replace(content, F.lit(marker), F.lit(f"{marker[0]}\\{marker[1:]}"))
+    return content
 
 
 def _loss_spans(template: ChatTemplate) -> Column:
     def measure(message: Column, rendered: Column) -> Column:
-        trained = F.when(message.train, F.length(message.content) + len(template.closing))
+        with_closing = F.length(_content(message, template)) + len(template.closing)
+        trained = F.when(message.train, with_closing)
         return F.struct(F.length(rendered).alias("length"), trained.alias("trained"))
 
     def advance(state: Column, size: Column) -> Column:
