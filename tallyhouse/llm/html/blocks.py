@@ -1,7 +1,7 @@
 """Cutting a page, however malformed, into its leaf blocks of text, in one linear pass."""
 
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass
 from functools import lru_cache
 from html import unescape
@@ -15,22 +15,40 @@ _MARKUP = re.compile(
     re.S,
 )
 _RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}\b[^>]*+>?|\Z", re.I) for tag in names.RAW_TEXT_TAGS}
-_NAMING = re.compile(r"""\s(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.I)
+_NAMING = re.compile(r"""\s(class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.I)
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _QUOTED = re.compile(r""""[^"]*"|'[^']*'""")
 _HIDDEN_BY_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 _HIDDEN = re.compile(r"\shidden(?![\w-])", re.I)
 _ENDLESS_NUMBER = re.compile("&#[0-9]{100,};?")
 
+_FURNITURE = frozenset(word for words in names.FURNITURE_WORDS.values() for word in words)
+_FURNITURE_STEMS = tuple(word for word in _FURNITURE if len(word) > 5)
+
+
+class Naming(NamedTuple):
+    """What an element's attributes say of it.
+
+    Attributes:
+        words: those of its class, id and role, and of the tag if that is a custom one.
+        furniture: those of the words that name a part of a page other than its article.
+        may_be_topic: whether only its id has such words, and all could be a section's subject.
+    """
+
+    words: tuple[str, ...] = ()
+    furniture: frozenset[str] = frozenset()
+    may_be_topic: bool = False
+    is_hidden: bool = False
+
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """An element of a page, with the `words` that name it and totals of all that it holds."""
+    """An element of a page, with totals of all that it holds."""
 
     tag: str
     parent: "Element | None"
     depth: int
-    words: tuple[str, ...]
+    naming: Naming
     is_unseen: bool
     blocks: int = 0
     prose: int = 0
@@ -47,7 +65,11 @@ class Block(NamedTuple):
 
 
 def leaf_blocks(html: str) -> list[Block]:
-    """The visible blocks in page order, references decoded and white space made single spaces."""
+    """The visible blocks in page order, references decoded and white space made single spaces.
+
+    Any tag not known to end a line leaves its sentence whole. Where such an inline element is named
+    as an advert or the like, its text is lifted out as a block of its own, to be judged apart.
+    """
     page, position = _Page(), 0
     while markup := _MARKUP.search(html, position):
         if markup.start() > position:
@@ -57,80 +79,136 @@ def leaf_blocks(html: str) -> list[Block]:
         if tag is None:
             continue
         tag = tag.lower()
-        if tag == "a":
-            page.in_link = not is_end and "href" in attributes.lower()
+        if is_end:
+            page.end_tag(tag)
+        elif attributes.endswith("/") and page.is_foreign(tag):
+            continue
         elif tag in names.RAW_TEXT_TAGS:
-            if not is_end and not attributes.endswith("/"):
-                position = _RAW_TEXT_ENDS[tag].search(html, position).end()
-        elif tag not in names.INLINE_TAGS:
-            page.end_block()
-            if is_end:
-                page.close(tag)
-            elif tag not in names.VOID_TAGS and not attributes.endswith("/"):
-                page.open(tag, attributes)
+            position = _RAW_TEXT_ENDS[tag].search(html, position).end()
+        else:
+            page.start_tag(tag, attributes)
     page.add_text(html[position:])
     return page.finish()
 
 
+@dataclass(slots=True)
+class _Open:
+    """An open element, its unfinished block, and how many plain elements of its tag it holds."""
+
+    element: Element
+    texts: list[str]
+    linked: int = 0
+    namesakes: int = 0
+
+
 class _Page:
-    """The open elements and the unfinished block while a page is read."""
+    """The open elements while a page is read. Of inline ones, only those that matter are kept."""
 
     def __init__(self):
-        self.in_link = False
+        self._in_link = False
         self._blocks: list[Block] = []
-        self._inner = Element("", None, 0, (), False)
-        self._open_tags = Counter()
-        self._texts: list[str] = []
-        self._linked = 0
+        self._open = [_Open(Element("", None, 0, Naming(), False), [])]
+        self._by_tag: dict[str, list[_Open]] = defaultdict(list)
+
+    def is_foreign(self, tag: str) -> bool:
+        return tag in names.FOREIGN_TAGS or any(map(self._by_tag.get, names.FOREIGN_TAGS))
 
     def add_text(self, raw: str) -> None:
-        text = unescape(_ENDLESS_NUMBER.sub("�", raw)) if "&" in raw else raw
-        self._texts.append(text)
-        self._linked += len(text.strip()) if self.in_link else 0
+        inner = self._open[-1]
+        if inner.texts or not raw.isspace():
+            text = unescape(_ENDLESS_NUMBER.sub("�", raw)) if "&" in raw else raw
+            inner.texts.append(text)
+            inner.linked += len(text.strip()) if self._in_link else 0
 
-    def end_block(self) -> None:
-        if not self._texts:
+    def start_tag(self, tag: str, attributes: str) -> None:
+        if tag == "a":
+            self._in_link = "href" in attributes.lower()
+        if is_block := tag in names.BLOCK_TAGS:
+            self._end_block()
+        if tag in names.VOID_TAGS:
             return
-        text, element = " ".join("".join(self._texts).split()), self._inner
+        naming = _read_attributes(tag, attributes)
+        if is_block:
+            if self._by_tag["p"] and not any(map(self._by_tag.get, names.UNSEEN_TAGS)):
+                self._close("p")
+            while self._open[-1].element.tag in names.ENDED_BY.get(tag, ()):
+                self._close(self._open[-1].element.tag)
+        if is_block or self._stands_apart(tag, naming):
+            outer = self._open[-1].element
+            is_unseen = naming.is_hidden or outer.is_unseen or tag in names.UNSEEN_TAGS
+            self._open.append(_Open(Element(tag, outer, outer.depth + 1, naming, is_unseen), []))
+            self._by_tag[tag].append(self._open[-1])
+        elif self._by_tag[tag]:
+            self._by_tag[tag][-1].namesakes += 1
+
+    def end_tag(self, tag: str) -> None:
+        if tag in names.BLOCK_TAGS:
+            self._end_block()
+        if tag in names.BLOCK_TAGS or tag == "a":
+            self._in_link = False
+        if (alike := self._by_tag[tag]) and alike[-1].namesakes:
+            alike[-1].namesakes -= 1
+        elif alike:
+            self._close(tag)
+
+    def finish(self) -> list[Block]:
+        while len(self._open) > 1:
+            self._close(self._open[-1].element.tag)
+        self._end_block()
+        return self._blocks
+
+    def _stands_apart(self, tag: str, naming: Naming) -> bool:
+        """Whether an inline element's text is no part of the text around it."""
+        if naming.is_hidden or tag in names.UNSEEN_TAGS or tag in names.FURNITURE_TAGS:
+            return True
+        host = self._open[-1]
+        if host.texts or host.element.tag in names.PARAGRAPH_TAGS:
+            return not naming.furniture.isdisjoint(names.FURNITURE_WORDS["advert"])
+        return bool(naming.furniture)
+
+    def _end_block(self) -> None:
+        inner = self._open[-1]
+        if not inner.texts:
+            return
+        text, element = " ".join("".join(inner.texts).split()), inner.element
         if text and not element.is_unseen:
-            linked = min(self._linked, len(text))
+            linked = min(inner.linked, len(text))
             self._blocks.append(Block(text, linked, element))
             element.blocks += 1
             element.prose += len(text) - linked
             element.linked += linked
             element.headlines += element.tag == "h1"
-        self._texts, self._linked = [], 0
-
-    def open(self, tag: str, attributes: str) -> None:
-        while self._inner.tag == "p" or self._inner.tag in names.ENDED_BY.get(tag, ()):
-            self.close(self._inner.tag)
-        outer, (words, is_hidden) = self._inner, _read_attributes(attributes)
-        is_unseen = is_hidden or outer.is_unseen or tag in names.UNSEEN_TAGS
-        self._inner = Element(tag, outer, outer.depth + 1, words, is_unseen)
-        self._open_tags[tag] += 1
-
-    def close(self, tag: str) -> None:
-        """End the innermost such element and all inside it. A stray end tag does nothing."""
-        wanted = self._open_tags[tag] - 1
-        while 0 <= wanted < self._open_tags[tag]:
-            ended, outer = self._inner, self._inner.parent
+        inner.texts, inner.linked = [], 0
+
+    def _close(self, tag: str) -> None:
+        """End the innermost open element with that tag, and all inside it."""
+        depth = self._by_tag[tag][-1].element.depth
+        while len(self._open) > depth:
+            self._end_block()
+            ended = self._open.pop().element
+            self._by_tag[ended.tag].pop()
+            outer = ended.parent
             outer.blocks += ended.blocks
             outer.prose += ended.prose
             outer.linked += ended.linked
             outer.headlines += ended.headlines
-            self._open_tags[ended.tag] -= 1
-            self._inner, self.in_link = outer, False
-
-    def finish(self) -> list[Block]:
-        self.end_block()
-        while self._inner.parent:
-            self.close(self._inner.tag)
-        return self._blocks
 
 
 @lru_cache(maxsize=2**12)
-def _read_attributes(attributes: str) -> tuple[tuple[str, ...], bool]:
-    """The words that name an element, and whether it is hidden."""
-    words = (word for value in _NAMING.findall(attributes) for word in _NAME_WORD.findall(value))
+def _read_attributes(tag: str, attributes: str) -> Naming:
+    named = [*_NAMING.findall(attributes), ("tag", tag if "-" in tag else "")]
+    words = [(by.lower(), word.lower()) for by, text in named for word in _NAME_WORD.findall(text)]
+    # "has-sidebar" and "no-ads" only say that an element has some furniture or none.
+    furniture = [
+        (by, word)
+        for (_, before), (by, word) in zip([("", ""), *words], words)
+        if (word in _FURNITURE or word.startswith(_FURNITURE_STEMS))
+        and before not in ("has", "with", "no")
+    ]
     is_hidden = _HIDDEN_BY_STYLE.search(attributes) or _HIDDEN.search(_QUOTED.sub("", attributes))
-    return tuple(map(str.lower, words)), bool(is_hidden)
+    return Naming(
+        tuple(word for _, word in words),
+        frozenset(word for _, word in furniture),
+        all(by == "id" and word in names.TOPIC_WORDS for by, word in furniture),
+        bool(is_hidden),
+    )

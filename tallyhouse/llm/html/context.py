@@ -6,35 +6,43 @@ from math import log1p
 from typing import NamedTuple
 
 from tallyhouse.llm.html import names
-from tallyhouse.llm.html.blocks import Block, Element
+from tallyhouse.llm.html.blocks import Block, Element, Naming
 
 MEASURES = 14
 
-_FURNITURE = frozenset(word for words in names.FURNITURE_WORDS.values() for word in words)
-_FURNITURE_STEMS = tuple(word for word in _FURNITURE if len(word) > 5)
 
-# A path keeps the marks of its innermost elements, however deep it is.
-_MAX_MARKS = 48
-
-
-class TagPath(NamedTuple):
-    """The way from the root of a page to an element.
+class Setting(NamedTuple):
+    """What the elements around a block suggest.
 
     Attributes:
-        marks: the tags and naming words on it, and the roles that they suggest.
         role: `content` or `furniture`, as the innermost telling element suggests, or `plain`.
     """
 
-    marks: tuple[str, ...] = ()
     role: str = "plain"
+    in_article: bool = False
+    in_furniture: bool = False
+
+
+class TagPaths(NamedTuple):
+    """The ways from the root of a page to all its blocks.
+
+    Attributes:
+        marks: each tag, naming word and suggested role on them, with the first block below it and
+            the one after the last. A path has all marks whose range holds its block, each once.
+        settings: that of each block.
+    """
+
+    marks: list[tuple[str, int, int]]
+    settings: list[Setting]
 
 
-def tag_paths(page: list[Block]) -> list[TagPath]:
-    """The path of each block. Every element is visited once."""
-    known: dict[Element | None, TagPath] = {None: TagPath()}
+def tag_paths(page: list[Block]) -> TagPaths:
+    """The paths of a page, of whatever depth. Every element is visited once."""
+    known: dict[Element | None, Setting] = {None: Setting()}
+    marks, marked_until = [], {}
     all_prose = sum(len(text) - linked for text, linked, _ in page)
-    for _, _, element in page:
-        unvisited = []
+    for number, (_, _, leaf) in enumerate(page):
+        unvisited, element = [], leaf
         while element not in known:
             unvisited.append(element)
             element = element.parent
@@ -44,8 +52,13 @@ def tag_paths(page: list[Block]) -> list[TagPath]:
             is_shell = inner.tag in ("html", "body") or (
                 inner.headlines > 0 and inner.blocks > 2 and inner.prose > all_prose / 2
             )
-            known[inner] = _descend(known[inner.parent], inner.tag, inner.words, is_shell)
-    return [known[block.element] for block in page]
+            traits = inner.tag, inner.naming, is_shell, leaf.tag in names.HEADING_TAGS
+            known[inner], own = _descend(known[inner.parent], *traits)
+            for mark in own:
+                if marked_until.get(mark, 0) <= number:
+                    marked_until[mark] = number + inner.blocks
+                    marks.append((mark, number, number + inner.blocks))
+    return TagPaths(marks, [known[block.element] for block in page])
 
 
 def measures(page: list[Block]) -> list[tuple[float, ...]]:
@@ -86,24 +99,35 @@ def _container(element: Element) -> Element:
 
 
 @lru_cache(maxsize=2**12)
-def _descend(outer: TagPath, tag: str, words: tuple[str, ...], is_shell: bool) -> TagPath:
+def _descend(
+    outer: Setting, tag: str, naming: Naming, is_shell: bool, starts_with_heading: bool
+) -> tuple[Setting, tuple[str, ...]]:
+    """The setting inside an element, and the element's own marks."""
     if is_shell:
         tag = "div" if tag == "form" else tag
-        words = tuple(word for word in words if word in names.CONTENT_WORDS and tag != "body")
-    own, role = [f"<{tag}>", *words], None
-    if tag in names.FURNITURE_TAGS or _names_furniture(words) and tag != "main":
-        role = "furniture"
-    elif tag in names.CONTENT_TAGS or any(word in names.CONTENT_WORDS for word in words):
-        role = "content"
-    if role:
-        own += f"role:{role}", f"role:{outer.role}>{role}"
-    return TagPath(tuple(dict.fromkeys([*outer.marks, *own]))[-_MAX_MARKS:], role or outer.role)
-
-
-def _names_furniture(words: tuple[str, ...]) -> bool:
-    """Whether a word names furniture, other than to say that an element has some or none."""
-    return any(
-        (word in _FURNITURE or word.startswith(_FURNITURE_STEMS))
-        and before not in ("has", "with", "no")
-        for before, word in zip(["", *words], words)
+        naming = Naming(tuple(w for w in naming.words if w in names.CONTENT_WORDS and tag != "body"))
+    role, words = _role(outer, tag, naming, starts_with_heading), naming.words
+    if role in ("lead", "topic"):
+        # Here the names mean something else than usual, so they are learnt apart.
+        tag, words = f"{role}:{tag}", [f"{role}:{word}" for word in sorted(naming.furniture)]
+    inside = Setting(
+        role if role in ("content", "furniture") else outer.role,
+        outer.in_article or tag == "article",
+        outer.in_furniture or role == "furniture",
     )
+    roles = (f"role:{role}", f"role:{outer.role}>{role}") if role else ()
+    return inside, (f"<{tag}>", *words, *roles)
+
+
+def _role(outer: Setting, tag: str, naming: Naming, starts_with_heading: bool) -> str | None:
+    """What an element seems to be. Content may have a header of its own, and titled sections."""
+    is_content = tag in names.CONTENT_TAGS or any(w in names.CONTENT_WORDS for w in naming.words)
+    if tag not in names.FURNITURE_TAGS and (not naming.furniture or tag == "main"):
+        return "content" if is_content else None
+    if outer.role == "content" or tag in names.HEADING_TAGS:
+        if naming.furniture | (names.FURNITURE_TAGS & {tag}) == {"header"}:
+            return "lead"
+        is_section = tag == "section" or starts_with_heading and tag not in names.FURNITURE_TAGS
+        if is_section and naming.may_be_topic:
+            return "topic"
+    return "furniture"

@@ -53,8 +53,8 @@ def self_labelled(html: str) -> Example | None:
     """A page by its own markup, if that singles out one article: what is in it, less furniture."""
     blocks = leaf_blocks(html)
     is_main = [
-        "<article>" in marks and (element.tag == "h1" or "role:furniture" not in marks)
-        for (marks, _), (_, _, element) in zip(tag_paths(blocks), blocks)
+        setting.in_article and (block.element.tag == "h1" or not setting.in_furniture)
+        for setting, block in zip(tag_paths(blocks).settings, blocks)
     ]
     return (blocks, is_main) if html.lower().count("<article") == 1 and any(is_main) else None
 
@@ -104,8 +104,11 @@ class _Layout:
 
     def _article(self) -> str:
         head = self._headline()
-        if head.startswith("<h1>") and self._chance(0.2):
-            head = self._box("header", ["header"], head + self._some(sharing=0.6))
+        is_outside = self._chance(0.12)
+        if head.startswith("<h1>") and self._chance(0.3):
+            has_lead = self._tags and not is_outside and self._chance(0.7)
+            head += f"<p>{_MAIN}{self._text(3)}</p>" * has_lead
+            head = self._box("header", ["header"], head + self._some(self._tags, sharing=0.6))
         body = self._running_text(1, self._random.choice((2, 6, 12, 30)))
         for _ in range(self._random.choice((0, 0, 1, 2)) if self._tags or self._classes else 0):
             inset = self._random.choice(("advert", "advert", "sidebar", "form", "notice", "menu"))
@@ -113,12 +116,24 @@ class _Layout:
         if self._chance(0.3):
             sections = [body, *(self._running_text(1, 6) for _ in range(self._random.randrange(3)))]
             body = "".join(self._box("section", names.CONTENT_WORDS, each) for each in sections)
+        if self._tags and self._chance(0.3):
+            body += "".join(self._titled_section() for _ in range(self._random.randint(1, 3)))
         if self._tags or self._classes:
             body += self._some(telling=True, sharing=0.2, footer=0.1, comments=0.15)
-        if self._chance(0.12):
+        if is_outside:
             return head + self._box("article", names.CONTENT_WORDS, body)
         return self._box("article", names.CONTENT_WORDS, head + body)
 
+    def _titled_section(self) -> str:
+        """A part of the article whose id spells its subject, which may sound like furniture."""
+        words = [self._random.choice(sorted(names.TOPIC_WORDS)), prose.word(self._random)]
+        name = "-".join(self._random.sample(words, self._random.randint(1, 2)))
+        title, text = _MAIN + name.replace("-", " ").capitalize(), self._running_text(1, 4)
+        if self._chance(0.25):
+            return f'<h2 id="{name}">{title}</h2>{text}'
+        tag = self._random.choice(("section", "section", "div"))
+        return f'<{tag} id="{name}"><h2>{title}</h2>{text}</{tag}>'
+
     def _running_text(self, fewest: int, most: int) -> str:
         return "".join(self._passage() for _ in range(self._random.randint(fewest, most)))
 
@@ -147,6 +162,9 @@ class _Layout:
         return "".join(self._part(kind, telling) for kind in chosen)
 
     def _part(self, kind: str, telling: bool) -> str:
+        if kind == "advert" and self._chance(0.25):
+            tag, name = map(self._random.choice, (("span", "ins"), names.FURNITURE_WORDS[kind]))
+            return f'<{tag} class="{name}">{self._phrase(kind)} {self._text(2)}</{tag}>'
         tag, inner = _SEMANTIC_TAGS.get(kind, "div"), self._wrapped(self._contents(kind))
         needs_name = telling and tag not in names.FURNITURE_TAGS
         return self._box(tag, names.FURNITURE_WORDS[kind], inner, needs_name)
@@ -190,7 +208,7 @@ class _Layout:
             if self._chance(0.4):
                 name += "-" + self._random.choice([*_NEUTRAL_WORDS, prose.word(self._random)])
         tag = tag if self._tags and not (is_named and self._chance(0.2)) else "div"
-        return f'<{tag} class="{name}">{inner}</{tag}>'
+        return f'<{tag} {"id" if self._chance(0.2) else "class"}="{name}">{inner}</{tag}>'
 
     def _wrapped(self, inner: str) -> str:
         while self._chance(0.25):

@@ -19,7 +19,7 @@ from tallyhouse.llm.common.learning import Adam, add_to_rows, minibatches, sigmo
 from tallyhouse.llm.common.ragged import Ragged, offsets_of, ranges
 from tallyhouse.llm.common.words import plain_words
 from tallyhouse.llm.html.blocks import Block
-from tallyhouse.llm.html.context import MEASURES, TagPath, measures, tag_paths
+from tallyhouse.llm.html.context import MEASURES, measures, tag_paths
 from tallyhouse.llm.html.lstm import BiLSTM
 
 _TABLE_ROWS = 2**15
@@ -29,22 +29,27 @@ _PAGES_PER_STEP, _STEPS = 24, 350
 
 @dataclass(frozen=True)
 class _Features:
-    """Of the blocks of several pages: table rows, measures, and how many blocks each page has."""
+    """The blocks of several pages as numbers.
 
-    paths: Ragged
+    Attributes:
+        marks: per page, each mark's table row and the range of the page's blocks that have it.
+        words: per block, the table rows of its words.
+        lengths: how many blocks each page has.
+    """
+
+    marks: Ragged
     words: Ragged
     measures: np.ndarray
     lengths: np.ndarray
 
     @classmethod
     def of(cls, pages: Sequence[list[Block]]) -> Self:
-        blocks = list(chain.from_iterable(pages))
-        placed = zip(chain.from_iterable(map(tag_paths, pages)), blocks)
-        paths = [_path_rows(path, block.element.tag) for path, block in placed]
-        words = plain_words(pa.array([block.text for block in blocks], pa.string())).hashes()
+        texts = [block.text for block in chain.from_iterable(pages)]
+        words = plain_words(pa.array(texts, pa.string())).hashes()
+        marks = list(map(_marks, pages))
         measured = [row for page in pages for row in measures(page)]
         return cls(
-            Ragged.of_lengths(np.fromiter(chain.from_iterable(paths), int), list(map(len, paths))),
+            Ragged.of_lengths(np.concatenate([_marks([]), *marks]), list(map(len, marks))),
             Ragged((words.values % _TABLE_ROWS).astype(np.int32), words.offsets),
             np.array(measured, np.float32).reshape(-1, MEASURES),
             np.array([len(page) for page in pages], int),
@@ -52,8 +57,14 @@ class _Features:
 
     def take(self, pages: np.ndarray) -> Self:
         blocks = ranges(offsets_of(self.lengths)[pages], self.lengths[pages])
-        paths, words = self.paths.take(blocks), self.words.take(blocks)
-        return type(self)(paths, words, self.measures[blocks], self.lengths[pages])
+        marks, words = self.marks.take(pages), self.words.take(blocks)
+        return type(self)(marks, words, self.measures[blocks], self.lengths[pages])
+
+    def placed_marks(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each mark's table row, and where its range starts and ends among all blocks."""
+        rows, starts, ends = self.marks.values.T
+        shifts = offsets_of(self.lengths)[self.marks.owners()]
+        return rows, starts + shifts, ends + shifts
 
 
 @dataclass(frozen=True)
@@ -94,19 +105,43 @@ class BlockLabeller:
     def _vectors(self, features: _Features) -> np.ndarray:
         words = _sums(self.word_table, features.words)
         words /= np.maximum(features.words.lengths, 1)[:, None]
-        return np.hstack([_sums(self.path_table, features.paths), words, features.measures])
+        return np.hstack([self._path_vectors(features), words, features.measures])
+
+    def _path_vectors(self, features: _Features) -> np.ndarray:
+        """A running sum over the blocks, which a mark enters and leaves. None is ever forgotten."""
+        rows, starts, ends = features.placed_marks()
+        changes = np.zeros((len(features.words) + 1, _PATH_SIZE))
+        add_to_rows(changes, starts, self.path_table[rows])
+        add_to_rows(changes, ends, -self.path_table[rows])
+        return changes[:-1].cumsum(axis=0).astype(np.float32)
 
     def _move_tables(self, features: _Features, by_block: np.ndarray) -> None:
         of_paths, of_words, _ = np.split(by_block, [_PATH_SIZE, _PATH_SIZE + _WORD_SIZE], axis=1)
         of_words = of_words / np.maximum(features.words.lengths, 1)[:, None]
-        add_to_rows(self.path_table, features.paths.values, of_paths[features.paths.owners()])
+        rows, starts, ends = features.placed_marks()
+        running = np.insert(of_paths.cumsum(axis=0), 0, 0, axis=0)
+        add_to_rows(self.path_table, rows, running[ends] - running[starts])
         add_to_rows(self.word_table, features.words.values, of_words[features.words.owners()])
 
 
+def _marks(page: list[Block]) -> np.ndarray:
+    """`_Features.marks` of one page: those of its paths, and three for each block itself."""
+    marks, settings = tag_paths(page)
+    numbers = [number for mark, start, end in marks for number in (_row(mark), start, end)]
+    for place, (setting, block) in enumerate(zip(settings, page)):
+        for row in _leaf_rows(block.element.tag, setting.role):
+            numbers += row, place, place + 1
+    return np.array(numbers, np.int64).reshape(-1, 3)
+
+
+@lru_cache(maxsize=2**8)
+def _leaf_rows(tag: str, role: str) -> list[int]:
+    return list(map(_row, (f"innermost:{role}", f"leaf:{tag}", f"leaf:{tag}:{role}")))
+
+
 @lru_cache(maxsize=2**12)
-def _path_rows(path: TagPath, tag: str) -> list[int]:
-    named = (*path.marks, f"innermost:{path.role}", f"leaf:{tag}", f"leaf:{tag}:{path.role}")
-    return [crc32(name.encode()) % _TABLE_ROWS for name in named]
+def _row(mark: str) -> int:
+    return crc32(mark.encode()) % _TABLE_ROWS
 
 
 def _sums(table: np.ndarray, rows: Ragged) -> np.ndarray:

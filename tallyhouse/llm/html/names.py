@@ -1,15 +1,23 @@
 """What the elements of HTML, and the words that authors put in their classes, usually stand for."""
 
-# From the HTML standard: elements without content, with unparsed content, and within a line.
+# From the HTML standard: elements without content, with unparsed content, and ending a line.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 RAW_TEXT_TAGS = frozenset("iframe noembed noframes noscript script style textarea title".split())
-INLINE_TAGS = frozenset(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr picture q "
-    "rp rt ruby s samp small source span strike strong sub sup time tt u var wbr".split()
+BLOCK_TAGS = frozenset(
+    "address article aside blockquote body br caption center dd details dialog dir div dl dt "
+    "fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 head header hgroup hr html legend li "
+    "main menu nav ol p pre search section summary table tbody td tfoot th thead tr ul".split()
 )
+HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+PARAGRAPH_TAGS = HEADING_TAGS | set("blockquote caption dd dt figcaption li p pre td th".split())
+
+# Within these, and only there, a slash at the end of a start tag closes the element.
+FOREIGN_TAGS = ("math", "svg")
 
 # Elements whose text a reader never sees as running text.
-UNSEEN_TAGS = frozenset("audio canvas datalist object select svg template video".split())
+UNSEEN_TAGS = frozenset(
+    "annotation annotation-xml audio canvas datalist object select svg template video".split()
+)
 
 # Which open elements a start tag ends, where the standard lets authors leave the end tag out.
 ENDED_BY = {
@@ -37,3 +45,10 @@ FURNITURE_WORDS = {
 }
 FURNITURE_TAGS = frozenset("aside button dialog footer form header label menu nav".split())
 CONTENT_TAGS = frozenset(["article", "main"])
+
+# Those words for furniture that may as well be what a section of an article is about.
+TOPIC_WORDS = frozenset(
+    "navigation menu logo branding foot bottom copyright legal side rail related recommended "
+    "popular complementary cookies consent notice alert modal form search responses discussion "
+    "thread share sharing social meta".split()
+)

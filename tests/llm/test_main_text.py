@@ -25,8 +25,11 @@ ASIDE = "I went there last week and it looked far from finished, whatever the co
 MENU = '<ul><li><a href="/">Home</a><li><a href="/w">World</a><li><a href="/s">Sport</a></ul>'
 TEASER = '<article><h3><a href="/x">More boats due</a></h3><p>The ferry returns in May.</article>'
 STORY = f"<h1>{HEADLINE}</h1><p>{FIRST}</p><p>{SECOND}</p>"
+MANY_WORDS = " ".join(f"u{first}{second}" for first in "abcdefghij" for second in "vwxyz")
+CROWDED = f'<div class="{MANY_WORDS}"><div class="text"><p>{ASIDE}</p></div></div>'
 
 FRAGMENTS = [*"<>/!='\" a&", "<p>", "</p>", "<li>", "<div", "<!--", "<script>"]
+FRAGMENTS += ["<svg>", "<b hidden>", "<b class=ad>", "<b>", "</b>"]
 
 LAYOUTS = {
     "semantic tags": f"""<body><header><h1>Coast Daily</h1></header><nav>{MENU}</nav><main>
@@ -48,6 +51,30 @@ LAYOUTS = {
         <div><div><p>{FIRST}</div></div><div><div><p>{SECOND}</div></div></div><div>&copy; 2021""",
     "teasers": f"<body><div id=main>{STORY}</div><div>{TEASER * 2}</div>",
     "nothing else": STORY,
+    "a lead in the article's header": f"""<body><header><p>{ASIDE}</p></header><nav>{MENU}</nav>
+        <article><header><h1>{HEADLINE}</h1><p>{FIRST}</p></header><p>{SECOND}</article>""",
+    "fifty words in a class": f"""<body><nav>{MENU}</nav><article>{STORY}</article>
+        <div id="comments">{CROWDED}</div><aside>{CROWDED}</aside>""",
+}
+
+# What may stand between the two paragraphs of an article, and the lines that belong to it.
+INSERTS = {
+    **{
+        f'<section id="{name}"><h2>{title}</h2><p>{ASIDE}</p></section>': [title, ASIDE]
+        for title in ("Side effects", "Related work", "Discussion")
+        for name in [title.lower().replace(" ", "-")]
+    },
+    f'<section id="comments"><h2>Comments</h2><p>{ASIDE}</p></section>': [],
+    f'<section id="related"><h3>Read more</h3>{MENU}</section>': [],
+    f'<span class="ad">{ASIDE}</span>': [],
+    f'<ins class="advert">{ASIDE}</ins>': [],
+    f"<span hidden><span>Not</span> {ASIDE}</span>": [],
+    '<p>Boats are <span class="ad">Buy now!</span> back at last.</p>': ["Boats are back at last."],
+    "<script src=/js/>track(1);</script>": [],
+    f"<form action=/><p>{ASIDE}</p></form>": [],
+    "<p>Each <svg><path/></svg> boat <math><mi>x</mi></math> is <x-tip>safe</x-tip> now.</p>": [
+        "Each boat x is safe now."
+    ],
 }
 
 
@@ -107,6 +134,13 @@ def test_pages_written_by_hand(labeller, layout):
     assert main_texts([LAYOUTS[layout]], labeller) == [f"{HEADLINE}\n{FIRST}\n{SECOND}"]
 
 
+@pytest.mark.parametrize("insert", INSERTS, ids=lambda insert: insert[:26])
+def test_what_stands_within_an_article(labeller, insert):
+    story = f"<h1>{HEADLINE}</h1><p>{FIRST}</p>{insert}<p>{SECOND}</p>"
+    page = f"<body><nav>{MENU}</nav><article>{story}</article><footer>&copy; 2021</footer>"
+    assert main_texts([page], labeller) == ["\n".join([HEADLINE, FIRST, *INSERTS[insert], SECOND])]
+
+
 def test_odd_rows_and_an_empty_table(spark, labeller):
     long = f"<nav>{MENU}</nav><article>{f'<p>{FIRST}' * 5000}</article><footer>{ASIDE}"
     deep = "<div>" * 20_000 + f"<article><p>{FIRST}"
