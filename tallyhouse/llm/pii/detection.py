@@ -2,12 +2,10 @@
 
 Patterns give the base spans, which always stay. A semi-Markov CRF adds what they cannot see: names,
 street addresses, account and identity numbers, dates of birth, credentials, and other spellings of
-the base kinds.
+the base kinds. Its model reads every token of every text; see `screen`.
 """
 
-from collections.abc import Iterable, Iterator
 from functools import cache
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -15,26 +13,25 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tallyhouse.llm.common.batches import text_or_empty, valid_text, with_computed
-from tallyhouse.llm.common.ragged import offsets_of
-from tallyhouse.llm.pii import segments
 from tallyhouse.llm.pii.examples import made_up_examples
+from tallyhouse.llm.pii.model import SpanModel
 from tallyhouse.llm.pii.patterns import KINDS, Span, base_spans
-from tallyhouse.llm.pii.semi_crf import Candidates, Entity, SemiCRF
 
 _SPANS = "array<struct<kind: string, start: bigint, end: bigint, is_base: boolean>>"
 _ARROW_SPANS = pa.list_(
     pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "is_base": pa.bool_()})
 )
 
-_BUILT_IN_EXAMPLES = 4000
-_EXAMPLES_PER_STEP = 32
-_WINDOWS_AT_ONCE = 96
+_BUILT_IN_EXAMPLES = 6000
+
+# Every match of a base pattern holds one of these.
+_DIGIT_OR_AT = "[0-9@]"
 
 # A span, and whether it is a base span.
 Finding = tuple[Span, bool]
 
 
-def find_pii(docs: DataFrame, model: SemiCRF | None = None, text: str = "text") -> DataFrame:
+def find_pii(docs: DataFrame, model: SpanModel | None = None, text: str = "text") -> DataFrame:
     """Add `spans`, each with `kind`, `start`, `end` and `is_base`, by start and then by kind.
 
     Places count code points, and ends are exclusive. Spans may overlap. A null or empty text has
@@ -50,10 +47,12 @@ def find_pii(docs: DataFrame, model: SemiCRF | None = None, text: str = "text")
     return with_computed(docs, text_or_empty(text), find, f"spans {_SPANS}")
 
 
-def mask_pii(docs: DataFrame, model: SemiCRF | None = None, text: str = "text") -> DataFrame:
+def mask_pii(docs: DataFrame, model: SpanModel | None = None, text: str = "text") -> DataFrame:
     """Replace each span of `find_pii` by its kind, as in `<EMAIL>`. A null text stays null.
 
-    Overlapping spans become one, of the first one's kind.
+    Overlapping spans become one, of the first one's kind. An empty text stays empty, and a long one
+    is read whole. Every row is masked on its own, repeated or not, and keeps its other columns
+    whatever their names. An empty table stays empty.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model or built_in_model())
 
@@ -66,59 +65,19 @@ def mask_pii(docs: DataFrame, model: SemiCRF | None = None, text: str = "text")
     return with_computed(docs, valid_text(text), mask, f"`{text}` string")
 
 
-def fit_span_model(examples: Iterable[tuple[str, list[Span]]]) -> SemiCRF:
-    """Train on short texts with their spans. Spans that are no candidate segment are skipped."""
-    batches = [_annotated(batch) for batch in _in_batches(examples, _EXAMPLES_PER_STEP)]
-    return SemiCRF.fit(batches, len(KINDS))
-
-
 @cache
-def built_in_model() -> SemiCRF:
+def built_in_model() -> SpanModel:
     """The model of the made-up examples, trained once per process."""
-    return fit_span_model(made_up_examples(_BUILT_IN_EXAMPLES))
+    return SpanModel.fit(list(made_up_examples(_BUILT_IN_EXAMPLES)))
 
 
-def findings(texts: pa.Array, model: SemiCRF) -> list[list[Finding]]:
+def findings(texts: pa.Array, model: SpanModel) -> list[list[Finding]]:
     """The spans of each text, in order."""
-    found: list[list[Finding]] = [[] for _ in texts]
-    lines = _anchored_lines(texts)
-    anchored = {row: texts[row].as_py() for row in lines}
-    learned: dict[int, list[Span]] = {row: [] for row in lines}
-    windows = (
-        (row, window)
-        for row, text in anchored.items()
-        for window in segments.windows(
-            text, (anchor for line in lines[row] for anchor in segments.anchors_in(text, *line))
-        )
-    )
-    for batch in _in_batches(windows, _WINDOWS_AT_ONCE):
-        candidates = segments.candidates([window.tokens for _, window in batch])
-        for number, first, size, label in model.best_entities(candidates):
-            row, (tokens, core) = batch[number]
-            if first in core:
-                start, end = tokens[first].start(), tokens[first + size - 1].end()
-                learned[row].append(Span(KINDS[label - 1], start, end))
-    for row, text in anchored.items():
-        base = [
-            Span(kind, first + start, first + end)
-            for first, last in lines[row]
-            for kind, start, end in base_spans(text[first:last])
-        ]
-        found[row] = _combined(base, learned[row], len(text))
-    return found
-
-
-def _anchored_lines(texts: pa.Array) -> dict[int, list[tuple[int, int]]]:
-    """By row, where the lines with an anchor start and end. Every base span lies in such a line."""
-    split = pc.split_pattern(texts, "\n")
-    lines, rows = split.flatten(), split.value_parent_indices().to_numpy()
-    bounds = offsets_of(pc.utf8_length(lines).to_numpy() + 1)
-    text_starts = bounds[split.offsets.to_numpy()]
-    anchored: dict[int, list[tuple[int, int]]] = {}
-    for line in np.flatnonzero(pc.match_substring_regex(lines, segments.ANCHOR_PATTERN)):
-        start, stop = (bounds[line : line + 2] - text_starts[rows[line]]).tolist()
-        anchored.setdefault(int(rows[line]), []).append((start, stop - 1))
-    return anchored
+    whole, may_match = texts.to_pylist(), pc.match_substring_regex(texts, _DIGIT_OR_AT).to_pylist()
+    return [
+        _combined(base_spans(text) if is_searched else [], learned, len(text))
+        for text, is_searched, learned in zip(whole, may_match, model.spans(whole))
+    ]
 
 
 def _combined(base: list[Span], learned: list[Span], length: int) -> list[Finding]:
@@ -138,23 +97,3 @@ def _masked(text: str, found: list[Finding]) -> str:
             parts += text[done:start], f"<{kind.upper()}>"
         done = max(done, end)
     return "".join([*parts, text[done:]])
-
-
-def _annotated(examples: list[tuple[str, list[Span]]]) -> tuple[Candidates, list[Entity]]:
-    sequences = [segments.tokenise(text + "\n") for text, _ in examples]
-    candidates = segments.candidates(sequences)
-    places = candidates.sequence, candidates.start, candidates.size
-    possible = set(zip(*(column.tolist() for column in places)))
-    entities = []
-    for number, (tokens, (_, spans)) in enumerate(zip(sequences, examples)):
-        for kind, start, end in spans:
-            inside = [place for place, token in enumerate(tokens) if start <= token.start() < end]
-            if inside and (number, inside[0], len(inside)) in possible:
-                entities.append((number, inside[0], len(inside), KINDS.index(kind) + 1))
-    return candidates, entities
-
-
-def _in_batches(items: Iterable, size: int) -> Iterator[list]:
-    items = iter(items)
-    while batch := list(islice(items, size)):
-        yield batch

@@ -18,6 +18,7 @@ from tallyhouse.llm.pii.patterns import Span, digits_of, luhn_sum
 _CARDS = (
     "{################|#### #### #### ####|####-####-####-####|#### ###### #####|###############}"
 )
+_KEY_CUES = "{{secret}|{Secret}|{SECRET}|{password}|{Password}}"
 _FORMS = {
     "email": (
         "{|Mail: |write to }«{~~~~|~~~.~~~~~|~~~~.##|~~~_~~~#|{word}}@"
@@ -37,6 +38,8 @@ _FORMS = {
     "name": (
         "{Title}{.|} «{{Word}|{Word} {Word}|{Given_name} {Word}}»",
         "«{Given_name} {|||^. }{Word}»",
+        "{||{Common} }«{Word} {|||||^. |{Word} }{|||||||{Word}-|O'}{Word}»",
+        "{word} «{Word} {Word}» {word}",
         "{{Naming}{:|,|}|my name is} «{{Given_name}|{Word}} {Word}»",
     ),
     "address": (
@@ -45,6 +48,8 @@ _FORMS = {
     ),
     "account": (
         "{|IBAN |{account}: }«{^^## #### #### #### #### ##|^^####################}»",
+        "{|IBAN |{Account}: }«^^## {^^^^ #### #### #### ##|^^^^ #### #### ##|"
+        "#### #### #### #### {#^##|####|^###} {###|####}}»",
         "{{account}|{Account}}{:| number| no.} «{########|##########}»",
     ),
     "national_id": (
@@ -56,20 +61,33 @@ _FORMS = {
         "born {on |}«{Month} 1#, 19##»",
     ),
     "secret": (
-        '{{secret}|{SECRET}}{ = |=|: }"«{{hex32}|{hex40}|{HEX40}|{code32}|{code10}}»"',
-        "{{secret}|{Secret}|{SECRET}}{ = |=|: | is | }«{{hex40}|{code32}|{code10}|^~~~~~##}»",
+        _KEY_CUES + '{ = |=|: }"«{{hex32}|{hex40}|{HEX40}|{code32}|{code10}}»"',
+        _KEY_CUES + "{ = |=|: | is | }«{{hex40}|{hex18}|{code32}|{code10}|^~~~~~##}»",
+        _KEY_CUES + "{ = |=|: | }«eyJ{code32}.eyJ{code32}.{code10}-{code32}»",
+        "{{password}|{Password}}{ = |=|: }«{{word}|{word}{word}|{Word}|{word}-{word}-{word}}»",
+        "«{{AKIA|ASIA}{CODE16}|{ghp_|sk-|xoxb-|AIza|eyJ}{code32}}»",
     ),
 }
 _DECOYS = (
     "{Version|version|v|^^ ^^-^^|{Word}} {#|#.#|#.#.#|#.##.#}",
-    "{in|since|(c)|{Word}} {19##|20##|20##-20##}{| {Word}| {Word} {Word}}",
+    "{in|since|(c)|{Word}} {19##|20##|20##-20##}{| {Word}| {Word} {Public}}",
+    "{{Common} {Word}|{Word} {Common}|{Word}, {Word}|{Word} {Common} {Word}|{word} {Word} {word}}",
+    "{|the }{{Word} {Public}|{Word} {Word} {Public}|{Public} {Word}|{Opener} {Word}}",
+    "{|the |^^^ }{{Opener}|{Public}|{Word}} {Public} {Public}",
+    "{{WORD} {WORD} {WORD}|{Word} {Word} {Word} {Word} {Word} {Word}}",
+    "{stutter}",
+    "{Word}. {{Word}|{Common}}{.|.|,|!} {Word}. {Word} {word}, {Word} {common} {word}",
+    "{word}{.|?}{ |\n}{Word} {word} {word}. {Word}, {word} {common}.{ |\n}{Word}. {Word} {common}",
+    "{word} at {word} {word} {{street}|{month}|{domain}|{public}|{opener}|at}",
+    "{word}{***|$$$|&&&|,} {word}{%%%|&&&|.} {{word}|{street}|{domain}}",
     "{20##-0#-1#|0#/1#/20##|1# {Month} 20##|{Month} 1#, 20##|##:##|##:##:##}",
     "{$|}{#|##|###|#,###|##.##|#,###,###|###.###}{|%| {word}}",
     "{|order |no. |ref }{#####|########|##########|#############|###-#-##-######-#}",
     "{## ## ### #|#, ##, ###|### - ###|(#)|[##]|#.#.#.#.#|+##|#### ####}",
     "{9##.{octet}.{octet}.{octet}|{octet}.{octet}.3##.{octet}|{octet}.4##.{octet}.8##}",
-    "{|commit |sha }{{hex32}|{hex40}|{hex4}|^#|~~#}",
+    "{|commit |sha }{{hex32}|{hex40}|{hex4}|^#|~~#|{code32}|{CODE24}}",
     "{{title}|{naming}|{phone}|{secret}|{birth}|{account}|dot}{|.|,} {{word}|{word} {word}}",
+    "{{password}|{Password}}{|.|,| is| for} {word}",
     "{{secret}|{phone}|{birth}|{account}|{naming}}. {Word} {word}",
     "{{Title}|{Naming}|{Given_name}|{given_name}|{Secret}} {word}",
     _CARDS,
@@ -80,18 +98,20 @@ _AFTERWARDS = ("", "", "", "", ".", ".", ",", "!!", "\n", ".\n", " |", ")", "***
 def made_up_examples(count: int, seed: int = 0) -> Iterator[tuple[str, list[Span]]]:
     """Short texts, each with the spans of personal data that were planted in it."""
     random = Random(seed)
+    forms = [(kind, form) for kind, own in (_FORMS | {None: _DECOYS}).items() for form in own]
     for _ in range(count):
         text, spans = _filler(random), []
         for _ in range(random.choice((1, 2, 2))):
-            kind = random.choice(list(_FORMS)) if random.random() < 0.55 else None
-            form = random.choice(_FORMS.get(kind, _DECOYS))
+            kind, form = random.choice(forms)
             planted = _expand(form, random)
             if _CARDS in form:
                 planted = _with_check_digit(planted, valid=kind is not None)
             if kind:
                 start, end = planted.index("«"), planted.index("»") - 1
                 spans.append(Span(kind, len(text) + start, len(text) + end))
-            text += re.sub("[«»]", "", planted) + random.choice(_AFTERWARDS) + " " + _filler(random)
+            text += re.sub("[«»]", "", planted) + random.choice(_AFTERWARDS)
+            # A capital straight after a word would make a name of the two.
+            text += " " + (_filler(random).lower() if text[-1].isalpha() else _filler(random))
         yield text, spans
 
 
@@ -115,6 +135,8 @@ def _fill(slot: str, random: Random) -> str:
     if sized := re.fullmatch(r"(hex|code)(\d+)", name):
         signs = digits + ("abcdef" if sized[1] == "hex" else ascii_letters)
         value = "".join(random.choices(signs, k=int(sized[2]) - 1)) + "#"
+    elif name == "stutter":
+        return " ".join([_fill("Word", random)] * random.randint(2, 4))
     elif name == "octet":
         value = str(random.randrange(256))
     else:

@@ -8,7 +8,8 @@ CUES = {
     "account": "iban account konto compte cuenta".split(),
     "national_id": "ssn passport".split(),
     "birth": "born birth birthday dob geboren naissance nacimiento".split(),
-    "secret": "password passwd pwd passwort token secret key api_key apikey bearer".split(),
+    "password": "password passwd pwd passwort passphrase".split(),
+    "secret": "token secret key api_key apikey bearer".split(),
     "spelt_out": ["dot"],
 }
 
@@ -26,7 +27,28 @@ MONTHS = (
 ).split()
 TOP_LEVEL_DOMAINS = "com org net edu gov io info".split()
 
+# Words that often start a sentence or stand in a heading, and so are capitalised but no names.
+COMMON_WORDS = (
+    "the of and to a an in is are that it for was with as on by from this these but or if when "
+    "while after before since then there here we you he she they our your his her their my all "
+    "not no yes hello hi thanks please ask contact meet see today yesterday "
+    "der die und das mit den im auf nicht ein ist la le et les des en un une du que el y los se para"
+).split()
+
+# Words that make a capitalised phrase the name of a place, a body or a document.
+PLACE_OPENERS = "new north south east west united san santa saint lake mount great general".split()
+PUBLIC_NOUNS = (
+    "university college school institute company corporation inc ltd gmbh group bank foundation "
+    "council committee court ministry department union party museum library hospital church "
+    "city county state states kingdom republic river island ocean park times news press "
+    "public national international license licence commons software policy act rights reserved"
+).split()
+
 WORD_CLASSES = CUES | {
+    "at": ["at"],
+    "common": COMMON_WORDS,
+    "opener": PLACE_OPENERS,
+    "public": PUBLIC_NOUNS,
     "given_name": GIVEN_NAMES,
     "street": STREET_WORDS,
     "month": MONTHS,

@@ -1,157 +1,133 @@
-"""Candidate segments of a text, each described by features of its whole span.
+"""Candidate segments of a text, each described by features of its whole span."""
 
-An entity holds an anchor (a digit, an at sign, a given name) or closely follows one (a cue such as
-"password"). All else is outside any entity, so only the surroundings of anchors are tokenised.
-"""
-
-import re
-from collections.abc import Iterator, Sequence
-from functools import lru_cache
-from itertools import islice
+from collections.abc import Iterator
 from typing import NamedTuple
-from zlib import crc32
 
 import numpy as np
 
-from tallyhouse.llm.common.ragged import offsets_of, ranges
+from tallyhouse.llm.common.ragged import Ragged, offsets_of, ranges
 from tallyhouse.llm.common.words import GOLDEN, mix
 from tallyhouse.llm.pii import lexicon
-from tallyhouse.llm.pii.patterns import digits_of, is_octet, luhn_sum
 from tallyhouse.llm.pii.semi_crf import FEATURE_BUCKETS, MAX_SEGMENT, Candidates
-
-_CUE_WORDS = [cue for cues in lexicon.CUES.values() for cue in cues]
-_ANCHOR_WORDS = [*_CUE_WORDS, *lexicon.GIVEN_NAMES]
-
-# Written so that both Python and Arrow understand it.
-ANCHOR_PATTERN = rf"[0-9@]+|\b(?i:{'|'.join(_ANCHOR_WORDS)})\b"
-
-_ANCHOR = re.compile(ANCHOR_PATTERN)
-_TOKEN = re.compile(r"\w+|\n|\S")
-_CLASS_OF = {
-    word: number for number, words in enumerate(lexicon.WORD_CLASSES.values(), 1) for word in words
-}
-
-# Characters read before and after an anchor, and tokens over which a cue has an effect.
-_BEFORE, _AFTER, _CUE_REACH = 48, 80, 5
-
-# A long stretch of anchors is read in windows that overlap by a segment and its context.
-_WINDOW, _MARGIN = 256, MAX_SEGMENT + _CUE_REACH
-
-
-class Window(NamedTuple):
-    """Consecutive tokens. It answers for the segments that start at a token in `core`."""
-
-    tokens: list[re.Match]
-    core: range
-
-
-class _Traits(NamedTuple):
-    """What is known of a token, as numbers; or of many, as arrays."""
-
-    word: int
-    shape: int
-    rough_shape: int
-    word_class: int
-    digits: int
-    letters: int
-    luhn_at_end: int
-    luhn_shifted: int
-    above_octet: int
-    lower_case: int
-    capitalised: int
-    at_sign: int
-    line_break: int
-    anchor: int
-    opens: int
-    closes: int
-
-
-def windows(text: str, anchors: Iterator[tuple[int, int]]) -> Iterator[Window]:
-    """The tokens around the given anchors of a text."""
-    for start, end in _regions(text, anchors):
-        stream = _TOKEN.finditer(text, start, end)
-        tokens, first = list(islice(stream, _WINDOW)), 0
-        while more := list(islice(stream, _WINDOW - 2 * _MARGIN)):
-            yield Window(tokens, range(first, len(tokens) - _MARGIN))
-            tokens, first = tokens[-2 * _MARGIN :] + more, _MARGIN
-        yield Window(tokens, range(first, len(tokens)))
-
-
-def anchors_in(text: str, start: int, end: int) -> Iterator[tuple[int, int]]:
-    """Where the anchors of a part of the text are."""
-    return (anchor.span() for anchor in _ANCHOR.finditer(text, start, end))
-
-
-def tokenise(text: str) -> list[re.Match]:
-    """Words, line breaks and single signs."""
-    return list(_TOKEN.finditer(text))
-
-
-def candidates(sequences: Sequence[list[re.Match]]) -> Candidates:
-    """Every segment of at most `MAX_SEGMENT` tokens of one line that could be an entity."""
-    lengths = np.array([len(tokens) for tokens in sequences])
-    # Line breaks around each sequence give every token neighbours, and keep segments apart.
-    firsts = offsets_of(lengths + MAX_SEGMENT)[:-1] + MAX_SEGMENT
-    table = np.tile(_traits("\n"), (firsts[-1] + lengths[-1] + MAX_SEGMENT + 1, 1))
-    places = ranges(firsts, lengths)
-    table[places] = [_traits(token[0]) for tokens in sequences for token in tokens]
-    token = _Traits(*table.T)
-    spans = np.array([token.span() for tokens in sequences for token in tokens])
-    glued = np.zeros(len(table), np.int64)
-    glued[places[1:]] = spans[1:, 0] == spans[:-1, 1]
-    glued[(token.line_break | np.roll(token.line_break, 1)) > 0] = 0
-
-    cue, cue_distance = _last_cue(token)
-    start = np.repeat(np.flatnonzero(token.opens), MAX_SEGMENT)
-    end = start + 1 + np.arange(len(start)) % MAX_SEGMENT
-    anchored = (_inside(token.anchor, start, end) > 0) | (cue[start] > 0)
-    possible = anchored & (token.closes[end - 1] > 0) & (_inside(token.line_break, start, end) == 0)
-    start, end = start[possible], end[possible]
-
-    sequence = np.searchsorted(firsts, start, side="right") - 1
-    features = _features(token, glued, cue[start], cue_distance[start], start, end)
-    return Candidates(lengths, sequence, start - firsts[sequence], end - start, features)
-
-
-def _features(
-    token: _Traits,
-    glued: np.ndarray,
-    cue: np.ndarray,
-    cue_distance: np.ndarray,
-    start: np.ndarray,
-    end: np.ndarray,
-) -> np.ndarray:
-    def inside(values: np.ndarray, most: int = 2**30) -> np.ndarray:
+from tallyhouse.llm.pii.tokens import Shape, Tokens
+
+# A long run of tokens is read in windows that overlap by more than a segment on either side.
+_CORE, _MARGIN = 224, MAX_SEGMENT + 4
+_TOKENS_AT_ONCE = 2**13
+
+# The features of a segment look at so many tokens on either side.
+_NEIGHBOURS = 2
+
+
+class Windows(NamedTuple):
+    """Runs of `size` tokens from `first` on. Each answers for the segments that start in its core."""
+
+    first: np.ndarray
+    size: np.ndarray
+    core_start: np.ndarray
+    core_end: np.ndarray
+
+
+def windows(is_open: np.ndarray) -> Iterator[Windows]:
+    """Windows over all runs of the marked tokens, in batches of similar size."""
+    start, end = np.flatnonzero(is_open != np.roll(is_open, 1)).reshape(-1, 2).T
+    cores = -((start - end) // _CORE)
+    start, end = np.repeat(start, cores), np.repeat(end, cores)
+    core = start + _CORE * ranges(0, cores)
+    first = np.maximum(core - _MARGIN, start)
+    size = np.minimum(core + _CORE + _MARGIN, end) - first
+    waiting = np.argsort(-size, kind="stable")
+    while len(waiting):
+        batch, waiting = np.split(waiting, [_TOKENS_AT_ONCE // size[waiting[0]]])
+        yield Windows(first[batch], size[batch], core[batch], core[batch] + _CORE)
+
+
+def candidates(characters: np.ndarray, tokens: Tokens, within: Windows) -> Candidates:
+    """Every segment of a window that has at most `MAX_SEGMENT` tokens and ends in a word."""
+    widths = within.size + 2 * _NEIGHBOURS
+    token = tokens.take(ranges(within.first - _NEIGHBOURS, widths))
+    firsts = offsets_of(widths)[:-1] + _NEIGHBOURS
+
+    sequence, start = np.repeat(np.arange(len(firsts)), within.size), ranges(firsts, within.size)
+    is_word = token.shape > Shape.OTHER_SIGN
+    opens = is_word[start] | np.isin(token.shape[start], list(b"+("))
+    sizes = np.minimum((firsts + within.size)[sequence] - start, MAX_SEGMENT) * opens
+    sequence, end = np.repeat(sequence, sizes), ranges(start + 1, sizes)
+    closes = is_word[end - 1]
+    sequence, start, end = sequence[closes], np.repeat(start, sizes)[closes], end[closes]
+
+    features = _features(token, _Numbers.of(characters, token), start, end)
+    # The token after a window ends it, outside any entity.
+    return Candidates(within.size + 1, sequence, start - firsts[sequence], end - start, features)
+
+
+class _Numbers(NamedTuple):
+    """Per token: its digits, and their Luhn sums before an even and an odd number of others."""
+
+    digits: np.ndarray
+    luhn_sums: np.ndarray
+    above_octet: np.ndarray
+    opening: np.ndarray
+
+    @classmethod
+    def of(cls, characters: np.ndarray, token: Tokens) -> "_Numbers":
+        lengths = token.end - token.start
+        spelt = characters[ranges(token.start, lengths)].astype(np.int64) - ord("0")
+        digits = Ragged.of_lengths(spelt, lengths).where((spelt >= 0) & (spelt <= 9))
+        values, following = digits.values, -ranges(1 - digits.lengths, digits.lengths)
+
+        def total(per_digit: np.ndarray) -> np.ndarray:
+            return Ragged(per_digit, digits.offsets).sums()
+
+        doubled = 2 * values - 9 * (values > 4)
+        luhn_sums = [total(np.where(following % 2 == odd, values, doubled)) for odd in (0, 1)]
+        above_octet = total(values * 10 ** np.minimum(following, 3)) > 255
+        # Issuers of keys start them with letters of their own.
+        opening = (characters[token.start] << 8 ^ characters[token.start + (lengths > 1)]) + 1
+        return cls(digits.lengths, np.array(luhn_sums), above_octet, opening * (lengths >= 20))
+
+
+def _features(token: Tokens, numbers: _Numbers, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    def inside(values: np.ndarray, most: int) -> np.ndarray:
         return np.minimum(_inside(values, start, end), most)
 
-    last = end - 1
-    shape, rough_shape = (_chain(of, glued, start, end) for of in (token.shape, token.rough_shape))
-    digits = inside(token.digits, 34)
-    classes = sum(inside(token.word_class == n, 1) << n for n in set(_CLASS_OF.values()))
-    left = (token.rough_shape[start - 1], glued[start])
-    right = (token.rough_shape[end], glued[end])
+    last, glued, cue = end - 1, token.glued, token.cue[start]
+    shapes, sized_shapes = (_chain(of, glued, start, end) for of in (token.shape, token.sized_shape))
+    digits = inside(numbers.digits, 34)
+    has_letters = token.shape > Shape.NUMBER
+    classes = sum(inside(token.word_class == n + 1, 1) << n for n in range(len(lexicon.WORD_CLASSES)))
+    word = np.where(numbers.digits > 0, token.sized_shape, token.word)
+    is_echo = has_letters & (token.word == np.roll(token.word, 1))
+    left, right = (token.shape[start - 1], glued[start]), (token.shape[end], glued[end])
+    cases = inside(token.shape == Shape.LOWER_CASE, 3), inside(token.shape == Shape.CAPITALISED, 4)
     templates = [
         (end - start,),
-        (shape,),
-        (rough_shape,),
-        (digits, inside(token.letters, 3)),
-        (digits, _passes_luhn(token, start, end)),
-        (rough_shape, inside(token.above_octet, 1)),
-        (rough_shape, classes),
-        (inside(token.at_sign, 2), np.minimum(_inside(1 - glued, start + 1, end), 3)),
-        (inside(token.lower_case, 3), inside(token.capitalised, 4), classes),
-        (token.shape[start], token.word_class[start]),
-        (token.shape[last], token.word_class[last]),
-        (cue, cue_distance),
-        (cue, rough_shape),
+        (sized_shapes,),
+        (shapes,),
+        (digits, inside(has_letters, 2)),
+        (digits, _passes_luhn(numbers, start, end)),
+        (shapes, inside(numbers.above_octet, 1)),
+        (shapes, classes),
+        (inside(token.shape == ord("@"), 2), np.minimum(_inside(~glued, start + 1, end), 3)),
+        (*cases, classes),
+        (inside(token.shape == ord("."), 3), cases[1], inside(token.shape == Shape.CAPITALS, 1)),
+        (inside(is_echo | np.roll(is_echo, -1), 1),),
+        (numbers.opening[start],),
+        (token.sized_shape[start], token.word_class[start]),
+        (token.sized_shape[last], token.word_class[last]),
+        (cue, token.cue_distance[start]),
+        (cue, shapes),
         (cue, digits),
         (cue, *left),
-        (token.word[start - 1],),
-        (token.word[end],),
-        (*left, token.rough_shape[start]),
-        (*right, token.rough_shape[last]),
-        (*left, glued[start] * glued[start - 1] * token.rough_shape[start - 2]),
-        (*right, glued[end] * glued[end + 1] * token.rough_shape[end + 1]),
+        (cue, *left, token.shape[start]),
+        (word[start - 1],),
+        (word[end],),
+        (token.shape[start - 1], token.word_class[start - 1], token.shape[start]),
+        (token.shape[end], token.word_class[end], token.shape[last]),
+        (*left, token.shape[start]),
+        (*right, token.shape[last]),
+        (*left, glued[start] * glued[start - 1] * token.shape[start - 2]),
+        (*right, glued[end] * glued[end + 1] * token.shape[end + 1]),
     ]
     features = np.empty((len(templates), len(start)), np.int32)
     for number, parts in enumerate(templates):
@@ -176,78 +152,8 @@ def _chain(shapes: np.ndarray, glued: np.ndarray, start: np.ndarray, end: np.nda
     return np.stack(by_size)[end - start - 1, start]
 
 
-def _passes_luhn(token: _Traits, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+def _passes_luhn(numbers: _Numbers, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """Which of a token's digits are doubled depends on how many follow it in the segment."""
-    parity = np.cumsum(token.digits) % 2
-    even, odd = (
-        _inside(np.where(parity == at_end, token.luhn_at_end, token.luhn_shifted), start, end)
-        for at_end in (0, 1)
-    )
+    parity = np.cumsum(numbers.digits) % 2
+    even, odd = (_inside(np.where(parity == of, *numbers.luhn_sums), start, end) for of in (0, 1))
     return np.where(parity[end - 1], odd, even) % 10 == 0
-
-
-def _last_cue(token: _Traits) -> tuple[np.ndarray, np.ndarray]:
-    """For each token, the class of a cue shortly before it or 0, and the words since."""
-    places = np.arange(len(token.word))
-    is_cue = (token.word_class > 0) & (token.word_class <= len(lexicon.CUES))
-    last = np.roll(np.maximum.accumulate(np.where(is_cue, places, 0)), 1)
-    cue = np.where(places - last <= _CUE_REACH, token.word_class[last], 0)
-    return cue, np.where(cue > 0, _inside(token.closes, last, places), 0)
-
-
-def _regions(text: str, anchors: Iterator[tuple[int, int]]) -> Iterator[tuple[int, int]]:
-    """The surroundings of the anchors, merged where they touch and widened to whole words."""
-    start = end = 0
-    for anchor_start, anchor_end in anchors:
-        if anchor_start - _BEFORE > end:
-            if end:
-                yield start, end
-            start = anchor_start - _BEFORE
-            while start > end and text[start - 1].isalnum():
-                start -= 1
-        if anchor_end + _AFTER > end:
-            cut_token = _TOKEN.match(text, anchor_end + _AFTER)
-            end = cut_token.end() if cut_token else anchor_end + _AFTER
-    if end:
-        yield start, end
-
-
-@lru_cache(maxsize=2**15)
-def _traits(token: str) -> _Traits:
-    number, word_class = digits_of(token), _CLASS_OF.get(token.lower(), 0)
-    is_word = len(token) > 1 or token.isalnum()
-    rough_shape, shape = _shapes(token, number)
-    return _Traits(
-        word=crc32((shape if number else token.lower()).encode()),
-        shape=crc32(shape.encode()),
-        rough_shape=crc32(rough_shape.encode()),
-        word_class=word_class,
-        digits=len(number),
-        letters=len(token) - len(number) if is_word else 0,
-        luhn_at_end=luhn_sum(number),
-        luhn_shifted=luhn_sum(number + "0"),
-        above_octet=not is_octet(number),
-        lower_case=rough_shape == "x",
-        capitalised=rough_shape == "Xx",
-        at_sign=token == "@",
-        line_break=token == "\n",
-        anchor=bool(number) or token == "@" or token.lower() in _ANCHOR_WORDS,
-        opens=is_word or token in "+(",
-        closes=is_word,
-    )
-
-
-def _shapes(token: str, number: str) -> tuple[str, str]:
-    """What a token is made of, and the same with its length."""
-    if token == number:
-        return "9", f"9:{min(len(token), 24)}"
-    if number:
-        made_of = "hex" if re.fullmatch("[0-9a-fA-F]+", token) else "mixed"
-        if re.fullmatch("[A-Z]{2}[0-9]+", token):
-            made_of = "country code"
-        size = "long" if len(token) >= 20 else "short"
-        return f"{made_of}:{size}", f"{made_of}:{min(len(token), 64).bit_length()}"
-    if len(token) == 1 and not token.isalpha():
-        return token, token
-    case = "X" if token.isupper() else "Xx" if token[0].isupper() else "x"
-    return case, f"{case}:{min(len(token), 2)}"

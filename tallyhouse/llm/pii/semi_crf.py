@@ -15,7 +15,7 @@ import numpy as np
 from tallyhouse.llm.common.learning import add_to_rows
 
 MAX_SEGMENT = 16
-FEATURE_BUCKETS = 2**17
+FEATURE_BUCKETS = 2**18
 
 _IMPOSSIBLE = np.float32(-1e9)
 
