@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.common.batches import release_memory, text_or_empty, with_computed
 from tallyhouse.llm.common.bloom import without_keys
 from tallyhouse.llm.toxicity.network import TextCNN, Texts
-from tallyhouse.llm.toxicity.thresholds import DEFAULT_THRESHOLD, calibrate
+from tallyhouse.llm.toxicity.thresholds import calibrate
 from tallyhouse.llm.toxicity.training import Examples, SampleBounds, draw_sample
 from tallyhouse.operators.joins import lookup
 from tallyhouse.parallel import run_together
 from tallyhouse.sources.results import small_frame
-from tallyhouse.sources.workspace import materialize
+from tallyhouse.sources.workspace import materialize, measured
 
 
 def with_score(docs: DataFrame, model: TextCNN, text: str = "text") -> DataFrame:
@@ -38,8 +38,10 @@ def assess(docs: DataFrame, labels: DataFrame, bounds: SampleBounds = SampleBoun
     The classifier learns from a sample of `labels` (`doc_id`, `toxic`). Thresholds come from all
     labels, and for a document of the sample from a score by a model that has not seen it.
 
-    A score equal to its threshold is rejected. A null or uncalibrated language has the threshold
-    0.5, and without labels nothing is rejected. Other columns are ignored.
+    A score equal to its threshold is rejected. A null language, like one without labels, has the
+    threshold of all languages pooled, and without any labels nothing is rejected. Texts are read
+    whole, and a null one scores like an empty one. A repeated row is returned as often as it
+    occurs. Other columns are ignored, and an empty table gives no rows.
     """
     spark, examples = docs.sparkSession, Examples.of(draw_sample(docs, labels, bounds))
     release_memory()
@@ -49,8 +51,9 @@ def assess(docs: DataFrame, labels: DataFrame, bounds: SampleBounds = SampleBoun
     rows = ({"doc_id": key, "unseen": score} for key, score in zip(examples.doc_ids, unseen))
     of_sample = F.broadcast(small_frame(spark, rows, "doc_id bigint, unseen double"))
     fair = scores.join(of_sample, "doc_id", "left").withColumn("score", F.nvl("unseen", "score"))
-    held = lookup(scores, materialize(calibrate(fair, labels)), ["lang"])
-    return held.fillna(DEFAULT_THRESHOLD, ["threshold"]).selectExpr(
+    thresholds, pooled = calibrate(fair, labels)
+    held = lookup(scores, measured(thresholds), ["lang"])
+    return held.fillna(pooled, ["threshold"]).selectExpr(
         "doc_id", "lang", "score", "threshold", "score >= threshold AS rejected"
     )
 
@@ -58,5 +61,9 @@ def assess(docs: DataFrame, labels: DataFrame, bounds: SampleBounds = SampleBoun
 def drop_toxic(
     docs: DataFrame, labels: DataFrame, bounds: SampleBounds = SampleBounds()
 ) -> DataFrame:
-    """All columns of the rows whose `doc_id`, null included, has no text that `assess` rejects."""
+    """The rows whose `doc_id`, null included, has no text that `assess` rejects.
+
+    They keep all their columns, whatever those are named, and repeated rows stay or go together.
+    Null, empty and long texts and ties fare as in `assess`. An empty table stays empty.
+    """
     return without_keys(docs, assess(docs, labels, bounds).where("rejected"), "doc_id")

@@ -72,10 +72,13 @@ class Texts:
     def joined(cls, batches: Sequence[Self]) -> Self:
         """The texts of one or more batches."""
         shifts = accumulate((len(batch.rows) for batch in batches), initial=0)
-        numbers = [batch.words.values + shift for batch, shift in zip(batches, shifts)]
+        own = [batch.words.values for batch in batches]
+        numbers = Ragged.of_lengths(np.concatenate(own), list(map(len, own)))
+        for of_batch, shift in zip(numbers, shifts):
+            of_batch += shift
         lengths = np.concatenate([batch.words.lengths for batch in batches])
         rows = np.concatenate([batch.rows for batch in batches])
-        return cls(rows, Ragged.of_lengths(np.concatenate(numbers), lengths))
+        return cls(rows, Ragged.of_lengths(numbers.values, lengths))
 
     def take(self, chosen: np.ndarray) -> Self:
         """The texts with the given numbers."""

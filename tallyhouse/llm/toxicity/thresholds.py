@@ -6,30 +6,36 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.toxicity.training import usable_labels
 from tallyhouse.operators.totals import sums
 from tallyhouse.operators.windows import sum_before, whole
+from tallyhouse.sources.workspace import materialize
 
 DEFAULT_THRESHOLD = 0.5
 
-# A language needs this many labels of each class for a threshold of its own.
-MIN_LABELS = 20
-
 _STEPS = 100
 
 
-def calibrate(scores: DataFrame, labels: DataFrame) -> DataFrame:
-    """Each `lang`'s `threshold`, in hundredths, from all its labelled scores.
+def calibrate(scores: DataFrame, labels: DataFrame) -> tuple[DataFrame, float]:
+    """Each labelled `lang`'s `threshold` from all its labelled scores, and that of all pooled.
 
-    Of the thresholds within one standard error of the fewest mistakes, the one nearest to 0.5 is
-    taken, and of two such the lower. Languages with too few labels get no row.
+    Thresholds are hundredths. Of those within one standard error of a language's fewest mistakes,
+    it takes the one nearest to the pooled threshold, and of two such the lower. So it departs from
+    the pool only as far as its labels demand, and with few or none it stays there. The pooled
+    threshold departs from 0.5 by the same rule.
     """
+    histograms = materialize(_histograms(scores.join(usable_labels(labels), "doc_id")))
+    of_all = histograms.groupBy(F.lit("all").alias("lang"), "step").agg(*sums("toxic", "clean"))
+    _, pooled = _nearest_tolerable(of_all, DEFAULT_THRESHOLD).first() or (None, DEFAULT_THRESHOLD)
+    return _nearest_tolerable(histograms.where(F.isnotnull("lang")), pooled), pooled
+
+
+def _nearest_tolerable(histograms: DataFrame, preferred: float) -> DataFrame:
     rising = Window.partitionBy("lang").orderBy("step")
-    toxic, clean = (F.sum(label).over(whole(rising)) for label in ("toxic", "clean"))
-    mistakes = sum_before("toxic", rising) + clean - sum_before("clean", rising)
+    clean = F.sum("clean").over(whole(rising))
     fewest = F.min("mistakes").over(whole(rising))
-    distance = F.abs(F.col("step") - DEFAULT_THRESHOLD * _STEPS)
+    distance = F.abs(F.col("step") - round(preferred * _STEPS))
+    mistakes = sum_before("toxic", rising) + clean - sum_before("clean", rising)
     return (
-        _histograms(scores.join(usable_labels(labels), "doc_id"))
-        .withColumns({"mistakes": mistakes, "labels": F.least(toxic, clean)})
-        .where(f"step > 0 AND labels >= {MIN_LABELS} AND lang IS NOT NULL")
+        histograms.withColumn("mistakes", mistakes)
+        .where("step > 0")
         .withColumn("tolerated", fewest + F.sqrt(fewest + 1))
         .where("mistakes <= tolerated")
         .groupBy("lang")

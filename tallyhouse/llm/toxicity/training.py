@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.common.batches import Batches, slices, text_or_empty
+from tallyhouse.llm.common.batches import Batches, release_memory, slices, text_or_empty
 from tallyhouse.llm.common.sampling import draw
 from tallyhouse.llm.dedup.shingles import shingle_sets
 from tallyhouse.llm.toxicity.network import TextCNN, Texts
@@ -83,6 +83,9 @@ class Examples:
             doc_ids += batch["doc_id"].to_pylist()
             labels += batch["toxic"].to_pylist()
             texts.append(Texts.of(batch["text"]))
+        # The caller seldom keeps the sample, whose texts then go before their numbers are copied.
+        sample = batch = None
+        release_memory()
         return cls(doc_ids, Texts.joined(texts), np.array(labels, np.int64))
 
     def fit(self) -> TextCNN:

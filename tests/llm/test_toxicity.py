@@ -53,6 +53,23 @@ def test_a_score_depends_on_neither_the_batch_nor_the_length_of_runs(model, monk
     assert model.probabilities(Texts.of(pa.array(texts))) == pytest.approx(alone, rel=1e-4)
 
 
+@pytest.mark.parametrize("text", ["", "dunce", "What a NITWIT, and what a blockhead he is"])
+def test_a_score_equals_that_of_plain_loops(model, text):
+    def vector(word: str) -> np.ndarray:
+        return model.table[Texts.of(pa.array([word])).rows[0]].sum(axis=0)
+
+    vectors, weights = list(map(vector, text.replace(",", "").split())), model.weights
+    logit = weights["output_bias"][0]
+    for number, width in enumerate(np.repeat(network.WIDTHS, network.FILTERS_PER_WIDTH)):
+        peak = 0.0
+        for start in range(len(vectors)):
+            window = zip(weights["filters"][number], vectors[start : start + width])
+            peak = max(peak, weights["filter_bias"][number] + sum(a @ b for a, b in window))
+        logit += weights["output"][number] * peak
+    found = model.probabilities(Texts.of(pa.array([text])))
+    assert found == pytest.approx([1 / (1 + np.exp(-logit))], rel=1e-4)
+
+
 def test_gradients(model):
     texts, labels = Texts.of(pa.array(["what a nitwit he is", "dunce"])), np.array([0, 0])
 
@@ -97,8 +114,19 @@ def test_each_language_gets_the_threshold_that_parts_its_labels(spark):
     rows = [(lang, score, label) for lang in bands for label, score in enumerate(bands[lang])]
     rows = [(key, *row) for key, row in enumerate(rows * 25 + [("es", 0.0, 0), ("es", 0.1, 1)])]
     table = frame(spark, "doc_id bigint, lang string, score double, toxic int", rows)
-    found = calibrate(table.drop("toxic"), table)
-    assert_rows(found, [("de", 0.3), ("en", 0.5), ("fr", 0.7)])
+    found, pooled = calibrate(table.drop("toxic"), table)
+    assert pooled == 0.3
+    assert_rows(found, [("de", 0.3), ("en", 0.3), ("fr", 0.7), ("es", 0.3)])
+
+
+def test_a_language_leaves_the_pooled_threshold_as_soon_as_its_labels_demand(spark):
+    rows = [("many", 0.1, 0), ("many", 0.45, 0), ("many", 0.9, 1)] * 30
+    rows += [("one", 0.3, 1)] + [("two", 0.3, 1)] * 2
+    schema = "lang string, score double, toxic int, doc_id bigint"
+    table = frame(spark, schema, [(*row, key) for key, row in enumerate(rows)])
+    found, pooled = calibrate(table.drop("toxic"), table)
+    assert pooled == 0.5
+    assert_rows(found, [("many", 0.5), ("one", 0.5), ("two", 0.3)])
 
 
 def test_odd_rows_with_an_insult_at_the_very_end_of_a_long_text(spark):
