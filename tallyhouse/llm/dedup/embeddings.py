@@ -20,7 +20,7 @@ from tallyhouse.llm.common.batches import Batches, map_batches, map_groups, with
 from tallyhouse.llm.common.ragged import Ragged
 from tallyhouse.llm.common.sampling import draw
 from tallyhouse.llm.dedup.classes import LINKS_SCHEMA, classes, tile_links, with_leaders
-from tallyhouse.llm.dedup.quantiser import Quantiser, unit_rows
+from tallyhouse.llm.dedup.quantiser import Quantiser, scaled_rows, unit_rows
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.results import small_frame
 from tallyhouse.sources.workspace import materialize
@@ -40,12 +40,14 @@ class IndexSettings:
 
     Attributes:
         sample_rows: the most vectors that the centroids are trained on. All are indexed.
+        sample_values: the most components that those vectors may have in all, 32 MB as floats.
         list_rows: how many vectors a list should hold on average.
         recall: the share of pairs right at the threshold that the probes should reach. Closer
             pairs are found more often still.
     """
 
     sample_rows: int = 50_000
+    sample_values: int = 2**23
     list_rows: int = 512
     recall: float = 0.98
 
@@ -78,7 +80,8 @@ def cosine_classes(
 
     links = [small_frame(embeddings.sparkSession, [], LINKS_SCHEMA)]
     for length, rows in distinct.groupBy(F.size("vector")).count().where("count > 1").collect():
-        links.append(_links(distinct.where(F.size("vector") == length), rows, cosine, index))
+        alike = distinct.where(F.size("vector") == length)
+        links.append(_links(alike, _fit_index(alike, rows, length, cosine, index), cosine))
     found = classes(members, reduce(DataFrame.union, links))
     everyone = embeddings.select(F.col(key).cast("bigint").alias("id"))
     return everyone.join(found, "id", "left").select(
@@ -121,10 +124,17 @@ def _usable(embeddings: DataFrame, key: str, vector: str) -> DataFrame:
     return rows.where(F.isnotnull("id") & is_finite & F.exists("vector", lambda value: value != 0))
 
 
-def _links(vectors: DataFrame, rows: int, cosine: float, index: IndexSettings) -> DataFrame:
+def _fit_index(
+    vectors: DataFrame, rows: int, length: int, cosine: float, index: IndexSettings
+) -> Quantiser:
+    sample_rows = max(2, min(index.sample_rows, index.sample_values // length))
+    blocks = draw(vectors, sample_rows, "id").toArrow().to_batches(_QUERIES_AT_ONCE)
+    sample = np.concatenate([_units(block["vector"]).astype(np.float32) for block in blocks])
+    return Quantiser.fit(sample, rows / index.list_rows, cosine, index.recall)
+
+
+def _links(vectors: DataFrame, fitted: Quantiser, cosine: float) -> DataFrame:
     """The tile links among distinct vectors of one length."""
-    sample = draw(vectors, index.sample_rows, "id").toArrow()
-    fitted = Quantiser.fit(_units(sample["vector"]), rows / index.list_rows, cosine, index.recall)
     quantiser = vectors.sparkSession.sparkContext.broadcast(fitted)
     columns = "probed array<bigint>, codes binary, error float"
     indexed = materialize(
@@ -179,7 +189,9 @@ def _search(tile: pa.Table, quantiser: Broadcast, cosine: float) -> pa.Table:
     members, queries = np.flatnonzero(tile["codes"].is_valid()), np.flatnonzero(tile["is_query"])
     if not len(members) or not len(queries):
         return tile_links(tile, members[:0], members[:0])
-    units, in_list, coded = _units(tile["vector"]), tile["list"][0].as_py(), tile.take(members)
+    exact = scaled_rows(_matrix(tile["vector"]))
+    norms = np.linalg.norm(exact, axis=1)
+    units, in_list, coded = exact / norms[:, None], tile["list"][0].as_py(), tile.take(members)
     probed = Ragged.of_lists(coded["probed"]).values.reshape(len(members), -1)
     codes = Ragged.of_bytes(coded["codes"]).values.reshape(len(members), -1)
     reach = (sqrt(2 - 2 * cosine) + coded["error"].to_numpy()[:, None]) ** 2 + _TOLERANCE
@@ -194,7 +206,7 @@ def _search(tile: pa.Table, quantiser: Broadcast, cosine: float) -> pa.Table:
         # Where each probes the other's list a pair meets twice, and counts at one meeting.
         meets_twice = (probed[rows].T[:, :, None] == own_list[right]).any(axis=0)
         counts_here = ~meets_twice | (left[:, None] < right)
-        is_close = units[left] @ units[right].T >= cosine
+        is_close = exact[left] @ exact[right].T / np.outer(norms[left], norms[right]) >= cosine
         at_left, at_right = np.nonzero(is_near & counts_here & is_close)
         links.append(tile_links(tile, left[at_left], right[at_right]))
     return pa.concat_tables(links)
@@ -219,7 +231,11 @@ def _count_close_pairs(queries: pa.Table, rows: DataFrame, cosine: float) -> int
 
 
 def _units(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return unit_rows(Ragged.of_lists(vectors).values.reshape(len(vectors), -1))
+    return unit_rows(_matrix(vectors))
+
+
+def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return Ragged.of_lists(vectors).values.reshape(len(vectors), -1)
 
 
 def _rows(matrix: np.ndarray) -> Ragged:

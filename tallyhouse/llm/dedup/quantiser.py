@@ -17,11 +17,17 @@ _TEST_PAIRS = 4000
 _ROWS_AT_ONCE = 512
 
 
+def scaled_rows(vectors: np.ndarray) -> np.ndarray:
+    """Rows in double precision, scaled near to 1 without rounding, padded to split into subspaces."""
+    _, exponents = np.frexp(np.abs(vectors).max(axis=1, keepdims=True))
+    scaled = np.ldexp(vectors.astype(np.float64), -exponents)
+    return np.pad(scaled, ((0, 0), (0, -vectors.shape[1] % _SUBSPACE_WIDTH)))
+
+
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
-    """Non-zero rows scaled to length 1 in double precision, padded to split into subspaces."""
-    scaled = vectors.astype(np.float64) / np.abs(vectors).max(axis=1, keepdims=True)
-    padded = np.pad(scaled, ((0, 0), (0, -vectors.shape[1] % _SUBSPACE_WIDTH)))
-    return padded / np.linalg.norm(padded, axis=1, keepdims=True)
+    """The `scaled_rows` of non-zero vectors, each of length 1."""
+    scaled = scaled_rows(vectors)
+    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
 @dataclass(frozen=True)
@@ -40,9 +46,14 @@ class Quantiser:
 
     @classmethod
     def fit(cls, sample: np.ndarray, lists: float, cosine: float, recall: float) -> Self:
-        """Train about so many lists, with probes that find `recall` of the pairs at `cosine`."""
+        """Train about so many lists, with probes that find `recall` of the pairs at `cosine`.
+
+        Centroids lie closer to their own vectors than to new ones, and the more so the more there
+        are. The probes are therefore chosen on a part of the sample that trains nothing.
+        """
         random = np.random.default_rng(0)
-        sample = sample.astype(np.float32)
+        shuffled = random.permutation(sample.astype(np.float32, copy=False))
+        held_out, sample = np.split(shuffled, [min(_TEST_PAIRS, ceil(len(sample) / 5))])
         per_half = max(1, min(ceil(sqrt(lists)), len(sample) // _ROWS_PER_CENTROID))
         halves = np.stack([_k_means(half, per_half, random) for half in np.split(sample, 2, 1)])
         coarse = cls(halves, np.empty(0), probes=1)
@@ -50,7 +61,7 @@ class Quantiser:
         codebooks = np.stack([_k_means(part, _CODES, random) for part in _subspaces(residuals)])
 
         quantiser = replace(coarse, codebooks=codebooks)
-        pairs = _pairs_at(sample, cosine, random)
+        pairs = _pairs_at(held_out, cosine, random)
         while quantiser.probes < per_half**2 and quantiser._share_meeting(*pairs) < recall:
             quantiser = replace(quantiser, probes=min(ceil(quantiser.probes * 1.2), per_half**2))
         return quantiser

@@ -3,12 +3,14 @@
 import numpy as np
 import pytest
 
+from tallyhouse.llm import queries
 from tallyhouse.llm.dedup import embeddings
 from tallyhouse.llm.dedup.embeddings import IndexSettings, cosine_classes, measure_recall
 from tallyhouse.llm.dedup.quantiser import Quantiser, unit_rows
+from tallyhouse.llm.tables import EMBEDDINGS
 from tests.llm.corpora import with_clashing_columns
 from tests.llm.plain import smallest_reachable
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, deliver, frame
 
 SCHEMA = "vec_id bigint, embedding array<double>"
 
@@ -47,6 +49,32 @@ def test_recall_of_pairs_just_above_the_threshold_and_no_link_below_it(spark):
     assert measure_recall(table, found, every=5) == counts[::5].sum() / truth[::5].sum()
 
 
+@pytest.mark.parametrize("dimensions", [64, 256])
+def test_new_pairs_meet_in_an_index_sized_for_billions(dimensions):
+    random = np.random.default_rng(3)
+    sample, new = np.split(unit_rows(random.normal(size=(9_000, dimensions))), [8_000])
+    quantiser = Quantiser.fit(sample, lists=4e6, cosine=0.95, recall=0.98)
+    assert quantiser._share_meeting(new, turned(new, 0.951, random)) >= 0.95
+
+
+def test_the_job_finds_planted_links_and_a_tie(spark, tmp_path):
+    random = np.random.default_rng(4)
+    base = unit_rows(random.normal(size=(1_500, 64)))
+    # The cosine of these two is 19 / 20.
+    tie = np.pad([[1, 0, 0, 0, 0], [19, 6, 1, 1, 1]], ((0, 0), (0, 59)))
+    planted = [turned(base[:40], cosine, random) for cosine in (0.99, 0.98, 0.94)]
+    vectors = np.vstack([tie, base, *planted]).astype(np.float32).astype(float)
+    norms = np.linalg.norm(vectors, axis=1)
+    links = (vectors @ vectors.T / np.outer(norms, norms) >= 0.95) & ~np.eye(len(norms), dtype=bool)
+    assert links[0, 1]
+    roots = smallest_reachable(range(len(vectors)), np.argwhere(links).tolist())
+    deliver(tmp_path, EMBEDDINGS, enumerate(vectors.tolist()))
+    assert_rows(
+        queries.embedding_copies(spark, str(tmp_path)),
+        [(key, int(links[key].sum()), root, key == root) for key, root in roots.items()],
+    )
+
+
 def test_a_hot_group_is_counted_exactly_across_tiles(spark, monkeypatch):
     monkeypatch.setattr(embeddings, "MEMBERS_PER_TILE", 40)
     monkeypatch.setattr(embeddings, "QUERIES_PER_TILE", 150)
