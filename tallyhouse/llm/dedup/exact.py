@@ -4,7 +4,8 @@ The first pass keeps the filter bits that are set twice or more. In the second,
 outside those is certainly alone and passes straight through; only the other rows are shuffled and
 grouped by their SHA-256.
 
-Texts are equal when they are identical after putting A to Z in lower case. Null counts as empty.
+Texts are equal when they are identical after putting A to Z in lower case. Null counts as empty,
+and bytes that are not UTF-8 count as U+FFFD, so texts that differ only in such bytes are equal.
 """
 
 from string import ascii_lowercase, ascii_uppercase
@@ -41,7 +42,11 @@ def mark_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
 
 
 def drop_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows that `mark_copies` keeps, with all their columns, and a repeated row only once."""
+    """The rows that `mark_copies` keeps, with all their columns, and a repeated row only once.
+
+    Columns may have any names. Of all null and empty texts one stays, as does one of the rows that
+    tie in text and key. Long texts are compared whole, and an empty table stays empty.
+    """
     # Full lower-casing is much cheaper, and only ever makes more texts look alike.
     suspect = might_occur(docs, F.lower(text_or_empty(text)), times=2)
     last = F.max_by(F.struct("*"), F.struct(key)).alias("last")

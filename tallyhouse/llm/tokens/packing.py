@@ -84,7 +84,8 @@ def with_checksum(pieces: DataFrame) -> DataFrame:
 def sequences(pieces: DataFrame, pad_id: int, capacity: int = 2048) -> DataFrame:
     """Join the pieces of `pack` into each `sequence_id`'s `n_tokens`, piece `offsets` and `ids`.
 
-    The ids are padded to the capacity, unless their number is a power of two.
+    The ids are padded to the capacity, unless their number is a power of two. Every piece counts,
+    whatever its key or text was. Other columns are ignored, and no pieces give no sequences.
     """
     joined = pieces.groupBy("sequence_id").agg(
         F.sum("length").alias("n_tokens"),

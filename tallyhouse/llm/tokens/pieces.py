@@ -56,7 +56,8 @@ def decode_pieces(rows: DataFrame, model: str, verify: bool = True, ids: str = "
     """Add or replace `decoded`, the text of each row's ids.
 
     A null list is empty. An id that is null or outside the vocabulary counts as the unknown piece,
-    and each byte piece that is not part of valid UTF-8 becomes U+FFFD.
+    and each byte piece that is not part of valid UTF-8 becomes U+FFFD. Every row is decoded whole
+    and on its own, repeated or not, and keeps its other columns. An empty table stays empty.
     """
     shared = _share(rows, model, verify)
 

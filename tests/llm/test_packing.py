@@ -1,6 +1,7 @@
 """Differencing and packing."""
 
 from collections import Counter, defaultdict
+from random import Random
 from zlib import crc32
 
 import pyarrow.parquet as pq
@@ -34,6 +35,27 @@ def test_differencing_gives_the_textbook_partitions():
     assert sorted(total for total, _ in balanced_groups([8, 7, 6, 5, 4], 3)) == [8, 11, 11]
 
 
+@pytest.mark.parametrize("count", [2, 3, 7])
+def test_differencing_equals_the_version_on_plain_lists(count):
+    random = Random(count)
+    for length in range(1, 40):
+        sizes = random.sample(range(1, 10**9), length)
+        partitions = [[0] * (count - 1) + [size] for size in sizes]
+        while len(partitions) > 1:
+            partitions.sort(key=lambda sums: sums[-1] - sums[0])
+            partitions.append(sorted(map(sum, zip(partitions.pop(), reversed(partitions.pop())))))
+        found = sorted(total for total, _ in balanced_groups(sizes, count))
+        assert found == [total for total in partitions[0] if total]
+
+
+def test_sequences_ignore_other_columns_and_need_no_pieces(spark):
+    schema = "sequence_id bigint, offset bigint, length bigint, ids binary, n_tokens string"
+    pieces = frame(spark, schema, [(0, 1, 2, b"bbbbcccc", "extra"), (0, 0, 1, b"aaaa", None)])
+    joined = packing.sequences(pieces, pad_id=0, capacity=4)
+    assert_rows(joined, [(0, 3, [0, 1], b"aaaabbbbcccc" + bytes(4))])
+    assert packing.sequences(pieces.limit(0), pad_id=0).collect() == []
+
+
 def test_the_window_count_rises_when_a_window_overflows():
     assert len(fit_windows([8, 7, 6, 5, 4], capacity=16)) == 2
     assert len(fit_windows([8, 7, 6, 5, 4], capacity=15)) == 3

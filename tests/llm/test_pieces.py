@@ -77,3 +77,9 @@ def test_the_job_digests_every_document(spark, data_dir, library):
         texts = ",".join(map(str, ids)), library.decode(ids)
         expected.append((row["doc_id"], len(ids), *(sha256(t.encode()).hexdigest() for t in texts)))
     assert_rows(queries.piece_round_trip(spark, data_dir), expected)
+
+
+def test_decoding_replaces_a_clashing_column_and_needs_no_rows(spark):
+    rows = frame(spark, "ids array<int>, decoded int, text string", [([], 7, "kept")] * 2)
+    assert_rows(pieces.decode_pieces(rows, MODEL), [([], "", "kept")] * 2)
+    assert pieces.decode_pieces(rows.limit(0), MODEL).collect() == []
