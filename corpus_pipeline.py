@@ -18,7 +18,8 @@ from tallyhouse.llm.tables import DOCUMENTS, LABELS
 from tallyhouse.llm.tokens.packing import pack, with_checksum
 from tallyhouse.llm.toxicity.filtering import drop_toxic
 from tallyhouse.llm.toxicity.training import is_held_out
-from tallyhouse.sources.workspace import materialize
+from tallyhouse.sources.folders import remove_own
+from tallyhouse.sources.workspace import scratch_folder, temporary_tables
 
 TOKENIZER, END_ID, SEQUENCE_TOKENS = "byte_bpe_50k.json", 1, 2048
 
@@ -26,7 +27,7 @@ TOKENIZER, END_ID, SEQUENCE_TOKENS = "byte_bpe_50k.json", 1, 2048
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that reach their language's toxicity threshold.
 
-    A null text scores like an empty one, and a null language has the threshold 0.5. Rows that
+    A null text scores like an empty one, and a null language has the pooled threshold. Rows that
     share a `doc_id`, null included, stay or go together.
     """
     return drop_toxic(docs, LABELS.read(spark, sf_dir).where(~is_held_out()))
@@ -75,8 +76,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a data folder, and return the packed pieces."""
-    docs = DOCUMENTS.read(spark, sf_dir)
+    """Apply all stages to the documents of a data folder, and return the packed pieces.
+
+    Once a stage is stored, its intermediate tables and the stage before it are removed.
+    """
+    docs, earlier = DOCUMENTS.read(spark, sf_dir), None
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        folder = scratch_folder(spark)
+        with temporary_tables(spark):
+            kept = stage(spark, docs, sf_dir)
+            kept.write.parquet(folder)
+        if earlier:
+            remove_own(spark, earlier)
+        docs, earlier = spark.read.schema(kept.schema).parquet(folder), folder
     return docs
