@@ -1,8 +1,10 @@
 """The stages in a row. All texts, the rude and the personal ones too, are made up for the tests."""
 
+from pathlib import Path
+
 import corpus_pipeline
 from tallyhouse.llm.tables import DOCUMENTS, LABELS
-from tallyhouse.sources.workspace import materialize
+from tallyhouse.sources.workspace import materialize, shared_dir
 from tests.llm.corpora import long_text, odd_rows, with_clashing_columns
 from tests.llm.plain import library_ids
 from tests.support import deliver
@@ -42,7 +44,10 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert b"".join(piece.ids for piece in pieces) == expected
 
 
-def test_empty_tables(spark, tmp_path):
+def test_empty_tables_and_that_only_the_last_stage_is_left(spark, tmp_path):
     deliver(tmp_path, DOCUMENTS, [])
     deliver(tmp_path, LABELS, [])
+    shared = Path(shared_dir(spark))
+    before = set(shared.glob("tallyhouse-*/"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+    assert len(set(shared.glob("tallyhouse-*/")) - before) == 1
