@@ -74,7 +74,12 @@ def jaccard_classes(
 def drop_near_copies(
     docs: DataFrame, width: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """Of each of the `jaccard_classes`, the rows with the smallest key, with all their columns."""
+    """Of each of the `jaccard_classes`, the rows with the smallest key, with all their columns.
+
+    Columns may have any names. A row with a null or blank text, or without a key, always stays.
+    Rows that share a key stay or go together, long texts are read whole, and a tie with `percent`
+    links. An empty table stays empty.
+    """
     found = jaccard_classes(docs, width, percent, key, text, count_links=False)
     return without_keys(docs, found.where(F.col(key) != F.col("component_id")), key)
 

@@ -6,7 +6,9 @@ block whose prefixes hold enough of its own. No pair of sets ever becomes a row.
 A large group of near copies would still fill a square of tiles. So each set of a crowded home is
 first compared with one pivot. Jaccard distance obeys the triangle inequality: all sets within half
 the allowed distance of the pivot are linked with each other, and need not meet at all. If only
-components are wanted, it is enough to be within the whole distance.
+components are wanted, it is enough to be linked with any of a panel of typical sets that are linked
+with the pivot. A group's sets that lack its home shingle try the same panel first, so that they too
+are in its component before any tile is planned.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -16,19 +18,23 @@ from tallyhouse.llm.common.batches import hash_bucket, map_groups
 from tallyhouse.llm.dedup.classes import LINKS_SCHEMA
 from tallyhouse.llm.dedup.groups import with_totals
 from tallyhouse.llm.dedup.prefixes import PrefixFilter
-from tallyhouse.operators.joins import join_repeated, lookup
+from tallyhouse.operators.joins import join_repeated, join_unique, lookup
+from tallyhouse.operators.totals import sums
 from tallyhouse.sources.workspace import materialize
 
 SETS_PER_BLOCK = 128
 SHINGLES_PER_BLOCK = 200_000
+PANEL_SEATS = 96
 
+_SET = ("id", "size", "shared")
 _TILE = ("first_block", "second_block")
 
 
 def find_links(prefixes: DataFrame, rule: PrefixFilter, count_links: bool) -> DataFrame:
     """The links among the stored sets of `choose_prefixes`, summed up as `classes` takes them."""
-    reach = (100 - rule.percent) / (2 if count_links else 1)
-    placed = materialize(_in_blocks(materialize(_with_pivots(prefixes, reach))))
+    allowed = 100 - rule.percent
+    reach, seats = (allowed / 2, 1) if count_links else (allowed, PANEL_SEATS)
+    placed = materialize(_in_blocks(materialize(_with_pivots(prefixes, reach, seats))))
     by_pivot = placed.where(F.isnotnull("pivot")).selectExpr("id", "pivot", "members - copies")
     tiles = _visits(placed).join(prefixes.drop("home", "strays"), "id")
     # Tiles differ in size, and ranges of them give each task about as many sets.
@@ -36,28 +42,72 @@ def find_links(prefixes: DataFrame, rule: PrefixFilter, count_links: bool) -> Da
     return verified.union(by_pivot)
 
 
-def _with_pivots(prefixes: DataFrame, reach: float) -> DataFrame:
-    """Add a crowded home's `pivot` to the sets that differ from it by `reach` percent at most."""
-    most_typical = F.min_by("id", F.struct("strays", -F.col("size"), "id")).alias("id")
-    homes = prefixes.groupBy("home").agg(most_typical, _blocks(F.count("*"), F.sum("size")))
-    chosen = lookup(prefixes, materialize(homes.where("blocks > 1")), ["id"], "left_semi")
-    pivots = materialize(chosen.select("home", F.struct("id", "size", "shared").alias("pivot")))
+def _with_pivots(prefixes: DataFrame, reach: float, seats: int) -> DataFrame:
+    """Add a panel's `pivot` to the sets that differ from one of it by `reach` percent at most."""
+    kept = ["id", "copies", "size", "matches", "prefix", "home"]
+    panels = materialize(_panels(prefixes, reach, seats))
+    if panels.isEmpty():
+        return prefixes.selectExpr(*kept, "bigint(NULL) AS pivot")
+
+    # A shingle's patron is the most crowded home whose panel has it in a prefix.
+    offers = panels.selectExpr("explode(offered) AS home", "struct(sets, home AS patron) AS offer")
+    patrons = materialize(offers.groupBy("home").agg(F.max("offer")["patron"].alias("patron")))
+    sets = lookup(prefixes, patrons, ["home"])
+    consulted = F.explode(F.array_distinct(F.array("patron", "home")))
+    asking = sets.where(F.isnotnull("patron")).withColumn("consulted", consulted)
+    asked = lookup(asking, panels.selectExpr("home AS consulted", "panel"), ["consulted"], "inner")
+    pivots = (
+        asked.where(F.exists("panel", lambda member: _is_close(member, F.struct(*_SET), reach)))
+        .groupBy("id")
+        .agg(F.expr("max_by(panel[0].id, consulted = patron) AS pivot"))
+    )
+    # All of a family visits each block of its sets without a pivot, so those share their blocks.
+    housed = sets.withColumn("home", F.coalesce("patron", "home")).select(*kept)
+    return join_unique(housed, pivots, ["id"], "left")
+
+
+def _panels(prefixes: DataFrame, reach: float, seats: int) -> DataFrame:
+    """For each crowded `home`: its number of `sets`, its `panel`, and that one's prefix shingles.
+
+    The home's sets are dealt into as many parts as there are seats, and each sends its most typical
+    one. The most typical of all is the pivot. The panel is that and the others close to it, as far
+    as a block's shingles go.
+    """
+    oddness = F.struct("strays", (-F.col("size")).alias("shortness"), "id")
+    parts = prefixes.groupBy("home", hash_bucket(seats, "id")).agg(
+        F.min_by("id", oddness).alias("id"), F.count("*").alias("sets"), F.sum("size").alias("size")
+    )
+    homes = parts.groupBy("home").agg(
+        F.collect_list("id").alias("ids"), *sums("sets"), _blocks(F.sum("sets"), F.sum("size"))
+    )
+    sent = materialize(homes.where("blocks > 1").selectExpr("explode(ids) AS id", "sets"))
+    member = F.struct(oddness.alias("oddness"), "prefix", F.struct(*_SET).alias("set"))
+    gathered = lookup(prefixes, sent, ["id"], "inner").groupBy("home", "sets")
+
+    def has_seat(one: Column, place: Column) -> Column:
+        pivot = F.col("sent")[0]["set"]
+        return (place * pivot["size"] < SHINGLES_PER_BLOCK) & _is_close(one["set"], pivot, reach)
 
-    union = F.col("size") + F.col("pivot.size") - F.col("common")
-    pivot = F.when(100 * (union - F.col("common")) <= reach * union, F.col("pivot.id"))
     return (
-        lookup(prefixes, pivots, ["home"])
-        .withColumn("common", F.array_size(F.array_intersect("pivot.shared", "shared")))
-        .select("id", "copies", "size", "matches", "prefix", "home", pivot.alias("pivot"))
+        gathered.agg(F.sort_array(F.collect_list(member)).alias("sent"))
+        .withColumn("sent", F.filter("sent", has_seat))
+        .selectExpr("home", "sets", "sent.set AS panel", "flatten(sent.prefix) AS offered")
     )
 
 
+def _is_close(one: Column, other: Column, reach: float) -> Column:
+    """Whether two sets are the same, or differ in at most `reach` percent of their union."""
+    common = F.array_size(F.array_intersect(one["shared"], other["shared"])).cast("bigint")
+    enough = (200 - reach) * common >= (100 - reach) * (one["size"] + other["size"])
+    return (one["id"] == other["id"]) | enough
+
+
 def _in_blocks(sets: DataFrame) -> DataFrame:
-    """Part each home into the sets with and without a pivot, and such a `group` into `blocks`.
+    """Make a `group` of each pivot's sets and of each home's others, and part it into `blocks`.
 
     A group has `members` documents, and its blocks are numbered from `group` on.
     """
-    grouped = sets.withColumn("group", F.shiftright(F.xxhash64("home", "pivot"), 1))
+    grouped = sets.withColumn("group", F.expr("xxhash64(nvl(pivot, home), pivot IS NULL) >> 1"))
     totals = {"sets": (F.sum, F.lit(1)), "shingles": (F.sum, "size"), "members": (F.sum, "copies")}
     return (
         with_totals(grouped, "group", "id", **totals)

@@ -68,7 +68,8 @@ def main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_copies(spark: SparkSession, data_dir: str, width: int = 4, percent: int = 85) -> DataFrame:
     """Group the documents that share most of their word shingles."""
-    return jaccard.jaccard_classes(DOCUMENTS.read(spark, data_dir), width, percent)
+    docs = DOCUMENTS.read(spark, data_dir)
+    return jaccard.jaccard_classes(docs, width, percent, count_links=False)
 
 
 def embedding_copies(spark: SparkSession, data_dir: str, cosine: float = 0.95) -> DataFrame:

@@ -29,6 +29,5 @@ WITH RECURSIVE worded AS (
     SELECT doc_id, other FROM reachable JOIN links ON reached = one
 )
 SELECT doc_id, n_shingles,
-    (SELECT min(reached) FROM reachable WHERE reachable.doc_id = sizes.doc_id) AS component_id,
-    (SELECT count(*) FROM links WHERE one = doc_id) AS n_links
+    (SELECT min(reached) FROM reachable WHERE reachable.doc_id = sizes.doc_id) AS component_id
 FROM sizes

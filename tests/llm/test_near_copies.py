@@ -35,10 +35,12 @@ def edited_copies() -> list[tuple]:
 
 def all_pairs(rows: list[tuple], width: int, percent: int) -> list[tuple]:
     sets = {key: shingles(text, width) for key, text, _ in rows}
+    places = {shingle: n for n, shingle in enumerate(set().union(*sets.values()))}
+    as_bits = {key: sum(1 << places[shingle] for shingle in own) for key, own in sets.items()}
     links = [
         (one, other)
-        for (one, a), (other, b) in combinations(sets.items(), 2)
-        if a and 100 * len(a & b) >= percent * len(a | b)
+        for (one, a), (other, b) in combinations(as_bits.items(), 2)
+        if a and 100 * (a & b).bit_count() >= percent * (a | b).bit_count()
     ]
     roots, counts = smallest_reachable(sets, links), Counter(key for link in links for key in link)
     return [(key, len(sets[key]), roots[key], counts[key]) for key in sets]
@@ -76,14 +78,32 @@ def test_the_first_of_each_component_stays(spark, monkeypatch):
     assert_rows(kept, {(root,) for _, _, root, _ in all_pairs(rows, 5, 80)})
 
 
-def test_a_large_group_of_close_copies_is_counted_without_being_compared(spark, monkeypatch):
-    visits, plan_visits = [], tiles._visits
+@pytest.fixture
+def visits(monkeypatch) -> list[int]:
+    """For each join of the test, how often a set was sent to a tile."""
+    counts, plan_visits = [], tiles._visits
 
     def counted(placed: DataFrame) -> DataFrame:
-        visits.append(plan_visits(placed).count())
+        counts.append(plan_visits(placed).count())
         return plan_visits(placed)
 
     monkeypatch.setattr(tiles, "_visits", counted)
+    return counts
+
+
+def test_the_work_on_a_family_of_edited_copies_grows_with_its_size_alone(spark, visits):
+    random, rows, page = Random(2), [], long_text(300).split()
+    for key in range(4_000):
+        edited = set(random.sample(range(300), 4))
+        words = (f"edit{key}" if place in edited else word for place, word in enumerate(page))
+        rows.append((key, " ".join(words), None))
+    for size in (4_000, 1_000):
+        found = jaccard.jaccard_classes(documents(spark, rows[:size]), 4, 85, count_links=False)
+    assert_rows(found, [row[:3] for row in all_pairs(rows[:1_000], 4, 85)])
+    assert visits[0] <= 5 * max(visits[1], 100)
+
+
+def test_a_large_group_of_close_copies_is_counted_without_being_compared(spark, visits):
     page = long_text(100)
     rows = [(key, f"{page} visitor {key}", None) for key in range(3_000)]
     found = jaccard.jaccard_classes(documents(spark, rows))
