@@ -102,7 +102,8 @@ def _perspectives(rows: DataFrame, max_turns: int) -> DataFrame:
 
 def _in_parts(rows: DataFrame, part: str) -> DataFrame:
     turn, has_order = F.struct(*_TURN), F.isnotnull("turn")
-    turns = F.concat(F.collect_list(F.when(~has_order, turn)), F.collect_set(F.when(has_order, turn)))
+    unordered = F.collect_list(F.when(~has_order, turn))
+    turns = F.concat(unordered, F.collect_set(F.when(has_order, turn)))
     return rows.groupBy("talk", F.expr(part).alias("part")).agg(F.sort_array(turns).alias("turns"))
 
 
@@ -122,7 +123,8 @@ def _render(message: Column, template: ChatTemplate) -> Column:
     safe_name = F.when(name.rlike(r"[\s<>|%+]"), F.url_encode(name)).otherwise(name)
     naming = F.concat(F.lit(template.naming), safe_name)
     opening, body, closing = map(F.lit, (template.opening, template.body, template.closing))
-    return F.concat_ws("", opening, message.role, naming, body, _content(message, template), closing)
+    content = _content(message, template)
+    return F.concat_ws("", opening, message.role, naming, body, content, closing)
 
 
 def _content(message: Column, template: ChatTemplate) -> Column:

@@ -18,7 +18,7 @@ _ROWS_AT_ONCE = 512
 
 
 def scaled_rows(vectors: np.ndarray) -> np.ndarray:
-    """Rows in double precision, scaled near to 1 without rounding, padded to split into subspaces."""
+    """Rows as doubles, scaled near to 1 without rounding, and padded to split into subspaces."""
     _, exponents = np.frexp(np.abs(vectors).max(axis=1, keepdims=True))
     scaled = np.ldexp(vectors.astype(np.float64), -exponents)
     return np.pad(scaled, ((0, 0), (0, -vectors.shape[1] % _SUBSPACE_WIDTH)))

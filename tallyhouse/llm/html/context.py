@@ -105,7 +105,8 @@ def _descend(
     """The setting inside an element, and the element's own marks."""
     if is_shell:
         tag = "div" if tag == "form" else tag
-        naming = Naming(tuple(w for w in naming.words if w in names.CONTENT_WORDS and tag != "body"))
+        kept = () if tag == "body" else names.CONTENT_WORDS
+        naming = Naming(tuple(word for word in naming.words if word in kept))
     role, words = _role(outer, tag, naming, starts_with_heading), naming.words
     if role in ("lead", "topic"):
         # Here the names mean something else than usual, so they are learnt apart.

@@ -32,7 +32,8 @@ COMMON_WORDS = (
     "the of and to a an in is are that it for was with as on by from this these but or if when "
     "while after before since then there here we you he she they our your his her their my all "
     "not no yes hello hi thanks please ask contact meet see today yesterday "
-    "der die und das mit den im auf nicht ein ist la le et les des en un une du que el y los se para"
+    "der die und das mit den im auf nicht ein ist "
+    "la le et les des en un une du que el y los se para"
 ).split()
 
 # Words that make a capitalised phrase the name of a place, a body or a document.

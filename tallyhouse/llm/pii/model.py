@@ -78,7 +78,8 @@ def _training_steps(
     labels = {(first, size): label for first, size, label in entities.tolist()}
     for windows in segments.windows(near):
         found = segments.candidates(characters, tokens, windows)
-        places = found.sequence, found.start, found.size, windows.first[found.sequence] + found.start
+        firsts = windows.first[found.sequence] + found.start
+        places = found.sequence, found.start, found.size, firsts
         yield found, [
             (sequence, start, size, labels[first, size])
             for sequence, start, size, first in np.transpose(places).tolist()

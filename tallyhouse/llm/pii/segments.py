@@ -20,7 +20,7 @@ _NEIGHBOURS = 2
 
 
 class Windows(NamedTuple):
-    """Runs of `size` tokens from `first` on. Each answers for the segments that start in its core."""
+    """Runs of `size` tokens from `first` on. Each answers for segments that start in its core."""
 
     first: np.ndarray
     size: np.ndarray
@@ -92,10 +92,12 @@ def _features(token: Tokens, numbers: _Numbers, start: np.ndarray, end: np.ndarr
         return np.minimum(_inside(values, start, end), most)
 
     last, glued, cue = end - 1, token.glued, token.cue[start]
-    shapes, sized_shapes = (_chain(of, glued, start, end) for of in (token.shape, token.sized_shape))
+    shapes = _chain(token.shape, glued, start, end)
+    sized_shapes = _chain(token.sized_shape, glued, start, end)
     digits = inside(numbers.digits, 34)
     has_letters = token.shape > Shape.NUMBER
-    classes = sum(inside(token.word_class == n + 1, 1) << n for n in range(len(lexicon.WORD_CLASSES)))
+    listed = range(1, len(lexicon.WORD_CLASSES) + 1)
+    classes = sum(inside(token.word_class == number, 1) << number - 1 for number in listed)
     word = np.where(numbers.digits > 0, token.sized_shape, token.word)
     is_echo = has_letters & (token.word == np.roll(token.word, 1))
     left, right = (token.shape[start - 1], glued[start]), (token.shape[end], glued[end])

@@ -158,7 +158,11 @@ def token_counts(
 
 
 def embedding_clusters(
-    spark: SparkSession, data_dir: str, clusters: int = 16, iterations: int = 3, dimensions: int = 64
+    spark: SparkSession,
+    data_dir: str,
+    clusters: int = 16,
+    iterations: int = 3,
+    dimensions: int = 64,
 ) -> DataFrame:
     """Cluster the embeddings by k-means, and report how tight each cluster is."""
     vectors = EMBEDDINGS.read_as_stored(spark, data_dir)

@@ -53,7 +53,7 @@ def cluster_embeddings(
     and an empty table gives no rows.
     """
     if min(clusters, dimensions, scale) < 1 or iterations < 0:
-        raise ValueError("clusters, dimensions and scale must be positive, and iterations 0 or more")
+        raise ValueError("clusters, dimensions and scale must be positive, iterations 0 or more")
     points = materialize(_rounded(embeddings, dimensions, scale, key, vector))
     centroids = _first_centroids(points, clusters, seed).reshape(-1, dimensions)
     for _ in range(iterations if len(centroids) else 0):
@@ -66,7 +66,7 @@ def cluster_embeddings(
 def with_inertia(assigned: DataFrame, centroids: np.ndarray) -> DataFrame:
     """Add `cluster_inertia`, `inertia` and `centroid_sha256` to the rows of `cluster_embeddings`.
 
-    The first two sum the distances of the row's cluster and of all rows, and are null beyond a long.
+    The first two sum the distances of its cluster and of all rows, and are null beyond a long.
     The digest is that of the centroid's components, joined by commas. No rows give no rows.
     """
     assigned = materialize(assigned)
@@ -98,7 +98,7 @@ def squared_distances(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     return distances
 
 
-def _rounded(embeddings: DataFrame, dimensions: int, scale: int, key: str, vector: str) -> DataFrame:
+def _rounded(rows: DataFrame, dimensions: int, scale: int, key: str, vector: str) -> DataFrame:
     """The usable rows' `id` and `point`, whose whole numbers are doubles: those hold any size."""
 
     def rounded_down(component: Column) -> Column:
@@ -107,7 +107,7 @@ def _rounded(embeddings: DataFrame, dimensions: int, scale: int, key: str, vecto
 
     # Spark sorts NaN above infinity, so one comparison refuses both.
     is_finite = F.forall(vector, lambda component: F.abs(component.cast("double") * scale) < inf)
-    usable = embeddings.where((F.array_size(vector) == dimensions) & is_finite)
+    usable = rows.where((F.array_size(vector) == dimensions) & is_finite)
     return usable.select(F.col(key).alias("id"), F.transform(vector, rounded_down).alias("point"))
 
 

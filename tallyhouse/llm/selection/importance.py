@@ -69,7 +69,7 @@ def draw_by_weight(
 
     Of the rows with at least `min_words` words, `percent` are drawn, rounded down. Ranks count from
     1 by falling score. A tie goes to the smaller key, a null one last, and each copy of a repeated
-    row takes a rank of its own. The noise is a hash of seed and key, so a rerun draws the same rows.
+    row takes a rank of its own. The noise is a hash of seed and key, so reruns draw alike.
     Columns named `score` or `rank` are replaced, and an empty table stays empty.
     """
     if not 0 <= percent <= 100:

@@ -19,9 +19,8 @@ from tallyhouse.llm.common.ragged import Ragged
 _SPACE = ord(" ")
 
 # Words are made of ASCII letters and digits and of all that is not ASCII. A to Z become lower case.
-_FOLDED = np.frombuffer(
-    bytes(byte if byte > 127 or chr(byte).isalnum() else _SPACE for byte in range(256)).lower(), "u1"
-)
+_SPACED = bytes(byte if byte > 127 or chr(byte).isalnum() else _SPACE for byte in range(256))
+_FOLDED = np.frombuffer(_SPACED.lower(), np.uint8)
 
 
 @dataclass(frozen=True)

@@ -3,6 +3,9 @@
 Within an Arrow function, long texts are split into segments where no token can span the cut. The
 segments are dealt into batches of about equal bytes, and the library's batch call encodes each.
 Only lengths come back, and those are added up per text. Nothing is shuffled.
+
+Most of a library's time goes into words that it has met before. By default a worker therefore
+remembers their lengths, and the batch call gets only the new words of a batch.
 """
 
 import json
@@ -134,7 +137,7 @@ def split_safely(texts: pa.Array, cuts: Cuts, segment_bytes: int) -> tuple[pa.Ar
 
 
 def balanced_batches(texts: pa.Array, most_bytes: int) -> Iterator[pa.Array]:
-    """The texts in order, in as few batches as the size asks for, equal in bytes to within a text."""
+    """The texts in order, in as few batches as will do, equal in bytes to within one text."""
     offsets = Ragged.of_bytes(texts).offsets
     shares = np.linspace(0, offsets[-1], ceil(offsets[-1] / most_bytes), endpoint=False)
     bounds = np.unique([0, *np.searchsorted(offsets, shares), len(texts)])
