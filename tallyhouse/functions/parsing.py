@@ -17,6 +17,7 @@ _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
 _INTEGER = r"[+-]?\d++"
 _DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 _YEAR = r"(?!0000)\d{4}"
+_UNPADDED_DATE = _YEAR + r"-\d{1,2}-\d{1,2}"
 
 # How a value of each type must be written.
 _SPELLINGS = {
@@ -44,6 +45,14 @@ def csv_fields(line: ColumnOrName) -> Column:
     )
 
 
+def record_values(record: str) -> str:
+    """SQL for the `field_text`s of a well-quoted record without its ending; some may be empty."""
+    fields = rf"regexp_extract_all({record} || ',', r'\G({_FIELD}),')"
+    unquoted = """IF(f LIKE '"%', replace(substr(f, 2, length(f) - 2), '""', '"'), f)"""
+    quoted = f"transform({fields}, f -> {unquoted})"
+    return f"""IF(contains({record}, '"'), {quoted}, split({record}, ','))"""
+
+
 def is_well_quoted(line: Column) -> Column:
     """Whether `csv_fields` can split the line."""
     return _matches(line, rf"(?:(?:{_FIELD}),)*+(?:{_FIELD})\r?")
@@ -63,10 +72,16 @@ def parse_as(text: ColumnOrName, data_type: str) -> Column:
     return F.when(_matches(text, _SPELLINGS[data_type]), text.try_cast(data_type))
 
 
+def is_spelt_as(text: str, data_type: str, is_padded: bool = True) -> str:
+    """SQL for the test that `parse_as` makes before it casts, or unpadded that of `parse_date`."""
+    pattern = _SPELLINGS[data_type] if is_padded else _UNPADDED_DATE
+    return rf"{text} RLIKE r'\A(?:{pattern})\z'"
+
+
 def parse_date(text: ColumnOrName) -> Column:
     """A year-month-day date whose month and day need no leading zero; else null."""
     text = as_column(text)
-    return F.when(_matches(text, _YEAR + r"-\d{1,2}-\d{1,2}"), text.try_cast("date"))
+    return F.when(_matches(text, _UNPADDED_DATE), text.try_cast("date"))
 
 
 def unless_missing(text: ColumnOrName) -> Column:

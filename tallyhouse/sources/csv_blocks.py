@@ -9,8 +9,9 @@ together. Only those are shuffled; every other line is a record where it lies.
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby
+from math import ceil
 
-from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import InputError
@@ -32,7 +33,10 @@ _WHOLE = rf"{_FIELDS}{_FIELD}\r?"
 _OPENING = rf'{_FIELDS}"{_QUOTED}'
 _CLOSING = rf'{_QUOTED}"(?:,{_WHOLE}|\r?)'
 _CONTINUING = rf'{_QUOTED}(?:",{_OPENING})?'
-_BLANK = r"[\x00-\x20]*+"
+
+# Expressions over a `line`. Those of this module are SQL text, which reaches the JVM in one call.
+WITHOUT_ENDING = r"IF(endswith(line, '\r'), left(line, length(line) - 1), line)"
+_IS_BLANK = r"(line < '!' AND line RLIKE r'\A[\x00-\x20]*+\z')"
 
 # The marks of a block's lines that are not whole, in an order that is sound if the block starts
 # outside or inside quotes. `(` opens, `)` closes, `|` can do either, and `-` continues.
@@ -59,11 +63,13 @@ class Layout:
         blocks: per block, its `file`, its `start`, and the aggregates given to `find_layout`.
         parts: the `start` and `id` of each line of a header or of a record that spans lines, with
             the `record` that it is part of. None if every record is one line.
+        stitching_tasks: how many blocks those lines would fill.
     """
 
     lines: DataFrame
     blocks: Sequence[Row]
-    parts: DataFrame | None
+    parts: DataFrame | None = None
+    stitching_tasks: int = 0
 
     @property
     def spans_lines(self) -> bool:
@@ -71,20 +77,25 @@ class Layout:
         return self.parts is not None
 
     def records(self) -> DataFrame:
-        """The `file`, `text` and `is_header` of every record, given that some span lines."""
-        single = self.lines.join(self.parts, ["start", "id"], "left_anti").where(~_is(_BLANK))
-        in_order = F.sort_array(F.collect_list(F.struct("start", "id", "line")))
+        """The `file`, `text` and `is_header` of every record, given that some span lines.
+
+        The text has no line ending. It is null if stitched lines turn out not to make a record.
+        """
+        single = self.lines.join(self.parts, ["start", "id"], "left_anti").where(f"NOT {_IS_BLANK}")
+        joined = r"array_join(sort_array(collect_list(struct(start, id, line))).line, '\n') AS line"
         stitched = (
             self.lines.join(self.parts, ["start", "id"])
+            .repartition(self.stitching_tasks, "record")
             .groupBy("file", "record")
-            .agg(F.array_join(in_order["line"], "\n"), F.bool_or("is_header"))
-            .drop("record")
+            .agg(F.expr(joined), F.expr("bool_or(is_header) AS is_header"))
+            .selectExpr("file", f"IF({_is(_WHOLE)}, {WITHOUT_ENDING}, NULL)", "is_header")
         )
-        return single.selectExpr("file", "line AS text", "false AS is_header").union(stitched)
+        named = "file", f"{WITHOUT_ENDING} AS text", "false AS is_header"
+        return single.selectExpr(*named).union(stitched)
 
 
-def find_layout(lines: DataFrame, allow_blank_lines: bool, **aggregates: Column) -> Layout:
-    """Look at the lines once. Further `aggregates` are taken of each block in the same pass.
+def find_layout(lines: DataFrame, allow_blank_lines: bool, **aggregates: str) -> Layout:
+    """Look at the lines once. Further `aggregates`, in SQL, are taken of each block on the way.
 
     Raises:
         InputError: a file has a stray or unclosed quote, a carriage return that is neither quoted
@@ -93,14 +104,14 @@ def find_layout(lines: DataFrame, allow_blank_lines: bool, **aggregates: Column)
     spark = lines.sparkSession
     splits = _split_count(spark)
     summarised, seen = _summarise_blocks(lines, allow_blank_lines, aggregates), Observation()
-    summary = F.struct(*summarised.drop("toggles").columns)
-    observed = summarised.observe(seen, F.collect_list(summary).alias("blocks"))
-    stored = materialize(observed.select("start", "first_id", "last_id", "header_id", "toggles"))
+    summary = ", ".join(name for name in summarised.columns if name != "toggles")
+    shown = summarised.observe(seen, F.expr(f"collect_list(struct({summary})) AS blocks"))
+    stored = materialize(shown.selectExpr("start", "first_id", "last_id", "header_id", "toggles"))
     blocks = sorted(seen.get.get("blocks") or (), key=lambda block: (block.file, block.start))
 
     openings = list(_open_records(blocks))
     if not any(block.n_toggles or block.has_inner_return for block in blocks):
-        return Layout(lines, blocks, None)
+        return Layout(lines, blocks)
 
     # Lines are known by their places, so the blocks must not change as executors come and go.
     spark.conf.set(_SPLIT_SETTING, splits)
@@ -110,38 +121,46 @@ def find_layout(lines: DataFrame, allow_blank_lines: bool, **aggregates: Column)
         if opened is not None
     )
     parts = _parts(stored, small_frame(spark, carried, "first_id bigint, opened bigint"))
-    are_few = sum(map(_count_parts, blocks, openings)) <= MAX_BROADCAST_LINES
-    return Layout(lines, blocks, parts.hint("broadcast" if are_few else "merge"))
+    counts = list(map(_count_parts, blocks, openings))
+    tasks = ceil(sum(count / _count_lines(block) for count, block in zip(counts, blocks)))
+    strategy = "broadcast" if sum(counts) <= MAX_BROADCAST_LINES else "merge"
+    return Layout(lines, blocks, parts.hint(strategy), tasks)
 
 
 def _summarise_blocks(lines: DataFrame, allow_blank_lines: bool, aggregates: dict) -> DataFrame:
-    """One row per block. Its `toggles` are the ids of the lines that open or close a record."""
-    is_whole = _is(_WHOLE) if allow_blank_lines else _is(_WHOLE) & ~_is(_BLANK)
-    mark = (
-        F.when(_is(_OPENING), F.when(_is(_CLOSING), "|").otherwise("("))
-        .when(_is(_CLOSING), ")")
-        .when(_is(_CONTINUING), "-")
-        .otherwise("?")
-    )
-    marked = F.when(~is_whole, F.struct("id", mark.alias("mark")))
-    blocks = lines.groupBy("file", "start").agg(
-        F.expr("min(id) AS first_id"),
-        F.expr("max(id) AS last_id"),
-        F.min(F.when((F.col("start") == 0) & ~_is(_BLANK), F.col("id"))).alias("header_id"),
-        F.expr(r"bool_or(contains(line, '\r') AND instr(line, '\r') < length(line))").alias(
-            "has_inner_return"
-        ),
-        F.sort_array(F.collect_list(marked)).alias("marks"),
-        *(aggregate.alias(name) for name, aggregate in aggregates.items()),
-    )
-    marks = F.array_join("marks.mark", "")
-    return blocks.select(
-        *blocks.drop("marks").columns,
-        _is(_SOUND_FROM_OUTSIDE, marks).alias("sound_from_outside"),
-        _is(_SOUND_FROM_INSIDE, marks).alias("sound_from_inside"),
-        F.expr("filter(marks, line -> line.mark != '-').id AS toggles"),
+    """One row per block. Its `toggles` are the ids of the lines that open or close a record.
+
+    `unlike_the_end` counts the lines that are inside quotes if its end is not, or the reverse.
+    """
+    # Most lines need no pattern: they have neither a quote nor a carriage return before their end.
+    inner_return = rf"contains({WITHOUT_ENDING}, '\r')"
+    is_odd = f"""(contains(line, '"') OR {inner_return}) AND NOT {_is(_WHOLE)}"""
+    is_marked = is_odd if allow_blank_lines else f"{is_odd} OR {_IS_BLANK}"
+    mark = f"""
+        CASE WHEN {_is(_OPENING)} THEN IF({_is(_CLOSING)}, '|', '(')
+             WHEN {_is(_CLOSING)} THEN ')'
+             WHEN {_is(_CONTINUING)} THEN '-'
+             ELSE '?'
+        END AS mark"""
+    own = {
+        "first_id": "min(id)",
+        "last_id": "max(id)",
+        "header_id": f"min(IF(start = 0 AND NOT {_IS_BLANK}, id, NULL))",
+        "has_inner_return": f"bool_or({inner_return})",
+        "marks": f"sort_array(collect_list(IF({is_marked}, struct(id, {mark}), NULL)))",
+    }
+    summary = ", ".join(f"{aggregate} AS {name}" for name, aggregate in (own | aggregates).items())
+    marks = "array_join(block.marks.mark, '')"
+    blocks = lines.groupBy("file", "start").agg(F.expr(f"struct({summary}) AS block"))
+    return blocks.selectExpr(
+        "file",
+        "start",
+        "block.*",
+        f"{_is(_SOUND_FROM_OUTSIDE, marks)} AS sound_from_outside",
+        f"{_is(_SOUND_FROM_INSIDE, marks)} AS sound_from_inside",
+        "filter(block.marks, line -> line.mark != '-').id AS toggles",
     ).selectExpr(
-        "*",
+        "* EXCEPT (marks)",
         "size(toggles) AS n_toggles",
         "try_element_at(toggles, -1) AS last_toggle",
         "aggregate(toggles, 0L, (others, id) -> id - first_id - others) AS unlike_the_end",
@@ -187,10 +206,14 @@ def _parts(blocks: DataFrame, carried: DataFrame) -> DataFrame:
 def _count_parts(block: Row, opened: int | None) -> int:
     """At most how many rows `_parts` makes of the block."""
     ends_inside = ((opened is not None) + block.n_toggles) % 2
-    like_the_end = block.last_id - block.first_id + 1 - block.unlike_the_end
+    like_the_end = _count_lines(block) - block.unlike_the_end
     return (like_the_end if ends_inside else block.unlike_the_end) + block.n_toggles + 1
 
 
+def _count_lines(block: Row) -> int:
+    return block.last_id - block.first_id + 1
+
+
 def _split_count(spark: SparkSession) -> str:
     """Into how many blocks, at least, the session now cuts a large input."""
     chosen = spark.conf.get(_SPLIT_SETTING, None)
@@ -198,5 +221,5 @@ def _split_count(spark: SparkSession) -> str:
     return chosen or default or str(spark.sparkContext.defaultParallelism)
 
 
-def _is(pattern: str, text: Column | str = "line") -> Column:
-    return F.regexp_like(text, F.lit(rf"\A(?:{pattern})\z"))
+def _is(pattern: str, text: str = "line") -> str:
+    return rf"({text} RLIKE r'\A(?:{pattern})\z')"

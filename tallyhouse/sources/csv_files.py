@@ -13,18 +13,12 @@ from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import InputError
-from tallyhouse.functions.parsing import (
-    csv_fields,
-    field_text,
-    parse_as,
-    parse_observation,
-    unless_missing,
-)
-from tallyhouse.sources.csv_blocks import Layout, find_layout, read_lines
+from tallyhouse.functions.parsing import MISSING_MARKERS, is_spelt_as, record_values
+from tallyhouse.sources.csv_blocks import WITHOUT_ENDING, Layout, find_layout, read_lines
 from tallyhouse.sources.folders import require_replaceable
 
 _log = logging.getLogger(__name__)
@@ -42,6 +36,8 @@ _DIALECT = {
 _TYPE_BITS = {"bigint": 1, "double": 2, "date": 4}
 _ANY_TYPE = sum(_TYPE_BITS.values())
 
+_MISSING = ("", *MISSING_MARKERS)
+
 
 def read_csv_typed(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
     """Read files by position into the declared types. An empty field is null.
@@ -57,17 +53,15 @@ def read_csv_typed(spark: SparkSession, path: str, columns: Mapping[str, str]) -
         fields = reader.csv(path, mode="FAILFAST", **_DIALECT)
         fields = fields.withColumn("_file", F.col("_metadata.file_path"))
 
-    values, misfits = [], [F.lit(None)]
+    checks = ["true"]
     for name, data_type in columns.items():
-        text = F.nullif(F.col(f"`{name}`"), F.lit(""))
-        value = parse_as(text, data_type)
-        values.append(value.alias(name))
         if data_type != "string":
-            fault = F.concat(F.lit(f" has a {name} that is no {data_type}: "), text)
-            misfits.append(F.when(F.isnull(value), fault))
-    misfit = F.coalesce(*misfits)
-    refusal = F.assert_true(F.isnull(misfit), F.concat("_file", misfit))
-    return fields.where(F.isnull(refusal)).select(*values)
+            text = f"`{name}`"
+            fits = f"{is_spelt_as(text, data_type)} AND try_cast({text} AS {data_type}) IS NOT NULL"
+            refusal = f"raise_error(_file || ' has a {name} that is no {data_type}: ' || {text})"
+            checks.append(f"IF({text} IS NULL OR {fits}, true, {refusal})")
+    values = (f"try_cast(`{name}` AS {kind}) AS `{name}`" for name, kind in columns.items())
+    return fields.where(" AND ".join(checks)).selectExpr(*values)
 
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
@@ -89,15 +83,13 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     texts, layout = _read_headed(spark, path, _types_of_lines)
     files = {block.file for block in layout.blocks}
     if layout.spans_lines or sum(block.headers for block in layout.blocks) != len(files):
-        masks = texts.select(*(F.bit_and(_possible_types(F.col(name))) for name in texts.columns))
-        found = masks.first() or ()
+        masks = (f"bit_and({_possible_types(f'`{name}`')})" for name in texts.columns)
+        found = texts.selectExpr(*masks).first() or ()
     else:
         places = range(len(texts.columns))
         found = [reduce(and_, (block[f"types_{n}"] for block in layout.blocks)) for n in places]
-    types = map(_first_type, found)
-    return texts.withColumns(
-        {name: parse_observation(name, kind) for name, kind in zip(texts.columns, types)}
-    )
+    types = dict(zip(texts.columns, map(_first_type, found)))
+    return texts.withColumns({name: F.col(name).cast(kind) for name, kind in types.items()})
 
 
 def write_csv(df: DataFrame, path: str) -> int:
@@ -118,75 +110,71 @@ def plain_name(header: str) -> str:
 
 
 def _read_headed(
-    spark: SparkSession, path: str, aggregates: Callable[[Sequence[str]], dict[str, Column]]
+    spark: SparkSession, path: str, aggregates: Callable[[Sequence[str]], dict[str, str]]
 ) -> tuple[DataFrame, Layout]:
-    """`read_csv_text`, and the files' layout with `aggregates(header)` of the `value_<n>`s."""
+    """`read_csv_text`, and the files' layout with `aggregates(header)` of each line's `fields`."""
     fields = spark.read.csv(path, enforceSchema=False, **_DIALECT)
-    values = {f"value_{n}": field_text(F.get("fields", n)) for n in range(len(fields.columns) or 1)}
-    lines = read_lines(spark, path).withColumn("fields", csv_fields("line")).withColumns(values)
-    layout = find_layout(
-        lines, True, width=F.max(F.array_size("fields")), **aggregates(fields.columns)
-    )
-
     header = fields.columns
+    lines = read_lines(spark, path).withColumn("fields", F.expr(record_values(WITHOUT_ENDING)))
+    layout = find_layout(lines, True, width="max(size(fields))", **aggregates(header))
+
     if layout.spans_lines:
         header = spark.read.csv(path, multiLine=True, **_DIALECT).columns
-        fields = _split(_below(header, layout.records()), header, at_least=1).drop("_file")
+        fields = _split(_below(header, layout.records()), list(map(plain_name, header)), at_least=1)
+        fields = fields.select(*fields.columns[:-1])
     elif wide := [block.file for block in layout.blocks if block.width > max(len(header), 1)]:
         raise InputError(f"{wide[0]} has a record with more fields than the header")
     names = list(map(plain_name, header))
-    return fields.toDF(*names).select(*(unless_missing(name).alias(name) for name in names)), layout
+    known = (f"IF(`{name}` IN {_MISSING}, NULL, `{name}`) AS `{name}`" for name in names)
+    return fields.toDF(*names).selectExpr(*known), layout
 
 
 def _below(header: Sequence[str], records: DataFrame) -> DataFrame:
     """The records without the files' headers. A header other than the given one fails the read."""
-    names = F.transform(csv_fields("text"), lambda field: F.lower(field_text(field)))
-    # Spark makes up a name for a column that has none.
-    expected = F.array(*(F.lower(F.lit(name)) for name in header))
-    is_same = F.zip_with(names, expected, lambda own, made_up: F.coalesce(own, made_up)) == expected
-    has_all = F.array_size(names) == len(header)
+    # Spark names a column that has no name by its place.
+    own = f"transform({record_values('text')}, (name, n) -> lower(IF(name = '', '_c' || n, name)))"
+    is_same = F.expr(own) == F.array(*(F.lower(F.lit(name)) for name in header))
     refusal = F.raise_error(F.concat("file", F.lit(f" has another header than {header}")))
-    return records.where(
-        F.when(~F.col("is_header"), True).when(is_same & has_all, False).otherwise(refusal)
-    )
+    return records.where(F.when(~F.col("is_header"), True).when(is_same, False).otherwise(refusal))
 
 
 def _split(records: DataFrame, names: Sequence[str], at_least: int) -> DataFrame:
-    """The `_file` of each record, and its fields as text columns of the given names."""
-    fits = F.array_size("fields").between(at_least, len(names))
-    refusal = F.raise_error(F.concat("file", F.lit(" has a malformed record: "), "text"))
-    texts = F.struct(*(field_text(F.get("fields", n)).alias(name) for n, name in enumerate(names)))
+    """Each record's fields under the given names, null if empty, and last its `_file`."""
+    fits = f"size(fields) >= {at_least} AND size(fields) <= {len(names)}"
+    refusal = "raise_error(concat_ws(': ', file || ' has a malformed record', text))"
     # Spark moves no filter ahead of a generator, so a record is split once and always checked.
-    row = F.inline(F.when(fits, F.array(texts)).otherwise(refusal))
-    split = records.withColumn("fields", csv_fields("text"))
-    return split.select(F.col("file").alias("_file"), row)
+    return (
+        records.selectExpr("*", f"transform({record_values('text')}, f -> nullif(f, '')) AS fields")
+        .selectExpr("file", f"explode(IF({fits}, array(fields), {refusal})) AS fields")
+        .selectExpr(*(f"get(fields, {n}) AS `{of}`" for n, of in enumerate(names)), "file AS _file")
+    )
 
 
-def _types_of_lines(header: Sequence[str]) -> dict[str, Column]:
+def _types_of_lines(header: Sequence[str]) -> dict[str, str]:
     """The number of lines that start like the header, and each column's types on all others."""
-    is_header = F.lower("value_0").eqNullSafe(F.lower(F.lit("".join(header[:1]))))
-    masks = (_possible_types(F.col(f"value_{n}")) for n in range(len(header)))
-    types = {
-        f"types_{n}": F.bit_and(F.when(is_header, _ANY_TYPE).otherwise(mask))
-        for n, mask in enumerate(masks)
-    }
-    return {"headers": F.count_if(is_header), **types}
-
-
-def _possible_types(text: Column) -> Column:
-    """The `_TYPE_BITS` of the types that can hold the value without loss."""
-
-    def fits(data_type: str) -> Column:
-        return F.isnotnull(parse_observation(text, data_type))
-
-    return (
-        F.when(F.isnull(unless_missing(text)), _ANY_TYPE)
-        .when(text.startswith("0") & text.rlike(r"\A0\d++\z"), 0)
-        .when(fits("bigint"), _TYPE_BITS["bigint"] | _TYPE_BITS["double"])
-        .when(fits("double"), _TYPE_BITS["double"])
-        .when(fits("date"), _TYPE_BITS["date"])
-        .otherwise(0)
-    )
+    first_name = "".join(header[:1]).encode().hex()
+    is_header = f"get(fields, 0) <=> string(X'{first_name}')"
+    masks = enumerate(_possible_types(f"get(fields, {n})") for n in range(len(header)))
+    types = {f"types_{n}": f"bit_and(IF({is_header}, {_ANY_TYPE}, {mask}))" for n, mask in masks}
+    return {"headers": f"count_if({is_header})", **types}
+
+
+def _possible_types(text: str) -> str:
+    """SQL for the `_TYPE_BITS` of the types that can hold a value without loss."""
+    whole, decimal, day = _TYPE_BITS.values()
+    is_finite = f"abs(try_cast({text} AS double)) < double('inf')"
+    as_double = f"IF({is_spelt_as(text, 'double')} AND {is_finite}, {decimal}, 0)"
+    # A look for a point or a hyphen leaves most values one pattern to try.
+    return f"""
+        CASE WHEN {text} IS NULL OR {text} IN {_MISSING} THEN {_ANY_TYPE}
+             WHEN contains({text}, '.') THEN {as_double}
+             WHEN contains({text}, '-') AND {is_spelt_as(text, "date", is_padded=False)}
+                 THEN nvl2(try_cast({text} AS date), {day}, 0)
+             WHEN NOT {is_spelt_as(text, "bigint")} THEN {as_double}
+             WHEN startswith({text}, '0') AND {text} != '0' THEN 0
+             WHEN try_cast({text} AS bigint) IS NOT NULL THEN {whole | decimal}
+             ELSE {as_double}
+        END"""
 
 
 def _first_type(mask: int | None) -> str:

@@ -80,7 +80,7 @@ class Releases:
 
 
 class Draft:
-    """The next release while it is written. If it is never published, the next draft replaces it."""
+    """The next release while it is written. If never published, the next draft replaces it."""
 
     def __init__(self, releases: Releases, tables: Sequence[Table]):
         self._releases, self._tables, self._follows = releases, tables, releases.current()

@@ -180,3 +180,9 @@ def test_a_file_without_records(spark, tmp_path, contents):
     (tmp_path / "a.csv").write_text(contents)
     assert read_csv_typed(spark, str(tmp_path), NOTES).isEmpty()
     assert read_csv_inferred(spark, str(tmp_path)).isEmpty()
+
+
+@pytest.mark.parametrize("note", ["plain", "two\nlines"])
+def test_a_quoted_empty_field_is_null_in_any_type(spark, tmp_path, note):
+    (tmp_path / "a.csv").write_text(f'id,note,more\n"","{note}",""\n')
+    assert_rows(read_csv_typed(spark, str(tmp_path), NOTES), [(None, note, None)])
