@@ -33,7 +33,7 @@ TERM_SCHEMA = (
 
 
 class Term(NamedTuple):
-    """A number, which has no `level`, or one level of a factor. Unless fitted it has no estimate."""
+    """A number, which has no `level`, or a level of a factor. Unless fitted it has no estimate."""
 
     factor: str
     level: str | None

@@ -60,6 +60,7 @@ def profiled(
     frames = [*(rows for rows, _ in tables), *typed_like]
     key_columns = (rows.select(*sorted(names.intersection(rows.columns))) for rows in frames)
     types = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), key_columns)
+    hashes = {keys: key_hash(types, keys) for keys in {of for _, steps in tables for of in steps}}
     few_bytes = [is_broadcastable(rows) for rows, _ in tables]
 
     columns = []
@@ -67,9 +68,10 @@ def profiled(
         absent = {name for keys in steps for name in keys}.difference(rows.columns)
         filled = rows.withColumns(dict.fromkeys(absent, F.lit(None))) if absent else rows
         for keys in steps:
-            # `carry` must know whether a table that lacks later keys is unique in its own.
-            is_counted = has_few_bytes or (bool(absent) and keys == steps[0])
-            columns.append(KeyColumn(filled, key_hash(types, keys), is_counted))
+            # Rows per key decide whether a table may be broadcast to a large one, and `carry` must
+            # know whether one that lacks later keys is unique in its own.
+            is_counted = (has_few_bytes and not all(few_bytes)) or bool(absent and keys == steps[0])
+            columns.append(KeyColumn(filled, hashes[keys], is_counted))
     found = iter(profile_keys(columns))
     return [
         Side(rows, {keys: next(found) for keys in steps}, has_few_bytes)

@@ -22,13 +22,16 @@ from tallyhouse.sources.workspace import materialize
 # A side is worth thinning by the other's keys if it has more than so many times the rows.
 MIN_RATIO_TO_THIN = 4
 
+# Spark may join two small sides in a single task, which is fine for a result of this size.
+MAX_PAIRS_LEFT_TO_SPARK = 2_000_000
+
 _COPIES_AT_ONCE = 10_000
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on equally named columns, with null matching null. Each key column appears once."""
     twins = {key: f"_right_{key}" for key in keys}
-    condition = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
+    condition = F.expr(" AND ".join(f"`{key}` <=> `{twin}`" for key, twin in twins.items()))
     joined = left.join(right.withColumnsRenamed(twins), condition, how)
     if how in ("full", "right"):
         joined = joined.withColumns({key: F.coalesce(key, twin) for key, twin in twins.items()})
@@ -123,11 +126,16 @@ def _join(left: Side, right: Side, keys: Keys, how: str) -> DataFrame:
     is_kept = {left: how != "inner", right: how == "full"}
     hot = slice_pairs(left.profiles[keys], right.profiles[keys])
 
+    pairs = left.profiles[keys].pairs_with(right.profiles[keys])
+    if left.is_small and right.is_small and not any(hot) and pairs <= MAX_PAIRS_LEFT_TO_SPARK:
+        # Spark cannot broadcast to a full join, and would sort both sides.
+        hashed = left.rows.hint("shuffle_hash") if how == "full" else left.rows
+        return join_null_safe(hashed, right.rows, keys, how).select(*columns)
     if few := [side for side in (right, left) if side.is_few(keys)]:
         small = min(few, key=lambda side: (is_kept[side], side.profiles[keys].total))
         large = left if small is right else right
-        if is_kept[small] and not any(hot) and (large.is_small or large.is_joined):
-            # One shuffle is cheaper here than a second read for the small side's unmatched rows.
+        if is_kept[small] and not any(hot) and large.is_joined:
+            # One shuffle is cheaper than storing these rows for a second look at their keys.
             return join_null_safe(left.rows, right.rows, keys, how).select(*columns)
         rows = large.rereadable() if is_kept[small] else large.rows
         joined = _join_in_place(rows, small.rows, keys, is_kept[large], is_kept[small])

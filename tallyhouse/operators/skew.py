@@ -111,6 +111,10 @@ class KeyProfile:
         """The number of rows."""
         return int(self.rows.sum())
 
+    def pairs_with(self, other: "KeyProfile") -> float:
+        """An estimate of the rows of the two tables' inner join; see `slice_pairs`."""
+        return float(self.signs.astype(float) @ other.signs)
+
     def __add__(self, other: "KeyProfile") -> "KeyProfile":
         most = self.most_per_key + other.most_per_key
         return KeyProfile(self.hashed, self.rows + other.rows, self.signs + other.signs, most)
@@ -121,11 +125,11 @@ def profile_keys(columns: Sequence[KeyColumn]) -> list[KeyProfile]:
     buckets, parts = _bucket_count(columns[0].rows), []
     for counted in {column.counted for column in columns}:
         alike = (
-            column.rows.select(F.lit(number).alias("number"), column.hashed.alias("hash"))
+            column.rows.select(F.lit(number), column.hashed)
             for number, column in enumerate(columns)
             if column.counted == counted
         )
-        hashes = reduce(DataFrame.union, alike)
+        hashes = reduce(DataFrame.union, alike).toDF("number", "hash")
         parts.append(
             hashes.groupBy("number", "hash").count()
             if counted
@@ -161,7 +165,8 @@ def slice_pairs(left: KeyProfile, right: KeyProfile) -> tuple[HotKeys, HotKeys]:
 
 def key_hash(df: DataFrame, keys: Sequence[str]) -> Column:
     """Hash keys in the types of `df`, so that an equal key of a wider type hashes alike."""
-    return F.xxhash64(*(F.col(key).try_cast(df.schema[key].dataType) for key in keys))
+    types = dict(df.dtypes)
+    return F.expr(f"xxhash64({', '.join(f'try_cast(`{key}` AS {types[key]})' for key in keys)})")
 
 
 def _overfull(bucket: Column, loads: Mapping[int, float], buckets: int) -> HotKeys:
