@@ -4,6 +4,8 @@ Spark reads such a file in one task, because a task that starts midway cannot te
 inside quotes. Here every block notes the few lines that open or close a quoted field. The parity of
 those lines, run over a file's blocks, says how each block starts and so which lines belong
 together. Only those are shuffled; every other line is a record where it lies.
+
+Nothing is shuffled where such records lie only in files that are too small to be worth splitting.
 """
 
 from collections.abc import Iterator, Sequence
@@ -11,16 +13,19 @@ from dataclasses import dataclass
 from itertools import groupby
 from math import ceil
 
-from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import InputError
 from tallyhouse.sources.results import small_frame
-from tallyhouse.sources.workspace import materialize
+from tallyhouse.sources.workspace import cached, materialize
 
 # The places of so many lines to stitch are broadcast. More are joined to the lines by a shuffle.
 MAX_BROADCAST_LINES = 2_000_000
 
+# With its default settings, Spark splits no file of this size either.
+MAX_UNSPLIT_BYTES = 4 * 2**20
+
 _SPLIT_SETTING = "spark.sql.files.minPartitionNum"
 
 # The grammar of RFC 4180: text within quotes, a field, and any number of fields with their commas.
@@ -34,6 +39,9 @@ _OPENING = rf'{_FIELDS}"{_QUOTED}'
 _CLOSING = rf'{_QUOTED}"(?:,{_WHOLE}|\r?)'
 _CONTINUING = rf'{_QUOTED}(?:",{_OPENING})?'
 
+# A line whose first lone quote Spark would take for the end of a field, were one open before it.
+_SEEMS_TO_CLOSE = rf'{_QUOTED}"[\x00-\x20]*+(?:,(?s:.*+))?'
+
 # Expressions over a `line`. Those of this module are SQL text, which reaches the JVM in one call.
 WITHOUT_ENDING = r"IF(endswith(line, '\r'), left(line, length(line) - 1), line)"
 _IS_BLANK = r"(line < '!' AND line RLIKE r'\A[\x00-\x20]*+\z')"
@@ -45,9 +53,10 @@ _SOUND_FROM_INSIDE = rf"-*+(?:[)|]{_SOUND_FROM_OUTSIDE})?"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Each `line`, with its `file`, the `start` of its block, and an `id` that counts up in it."""
+    """Each `line`, its `file` and `file_size`, its block's `start`, and an `id` that counts up."""
     return spark.read.text(path, lineSep="\n").selectExpr(
         "_metadata.file_path AS file",
+        "_metadata.file_size AS file_size",
         "_metadata.file_block_start AS start",
         "monotonically_increasing_id() AS id",
         "value AS line",
@@ -62,22 +71,24 @@ class Layout:
         lines: the result of `read_lines`.
         blocks: per block, its `file`, its `start`, and the aggregates given to `find_layout`.
         parts: the `start` and `id` of each line of a header or of a record that spans lines, with
-            the `record` that it is part of. None if every record is one line.
+            the `record` that it is part of. None if there is nothing to stitch.
         stitching_tasks: how many blocks those lines would fill.
+        unsplit_bytes: files up to this size are to be read unsplit, in place of stitching.
     """
 
     lines: DataFrame
     blocks: Sequence[Row]
     parts: DataFrame | None = None
     stitching_tasks: int = 0
+    unsplit_bytes: int = 0
 
     @property
-    def spans_lines(self) -> bool:
-        """Whether Spark's own reader would cut a record in two."""
+    def needs_stitching(self) -> bool:
+        """Whether the files are to be read through `records`, and not by Spark's own reader."""
         return self.parts is not None
 
     def records(self) -> DataFrame:
-        """The `file`, `text` and `is_header` of every record, given that some span lines.
+        """The `file`, `text` and `is_header` of every record, given that they need stitching.
 
         The text has no line ending. It is null if stitched lines turn out not to make a record.
         """
@@ -97,21 +108,22 @@ class Layout:
 def find_layout(lines: DataFrame, allow_blank_lines: bool, **aggregates: str) -> Layout:
     """Look at the lines once. Further `aggregates`, in SQL, are taken of each block on the way.
 
+    No file is left unsplit where blank lines are allowed, as Spark would then skip only empty ones.
+
     Raises:
         InputError: a file has a stray or unclosed quote, a carriage return that is neither quoted
             nor at the end of a line, or a blank line that is not allowed.
     """
     spark = lines.sparkSession
     splits = _split_count(spark)
-    summarised, seen = _summarise_blocks(lines, allow_blank_lines, aggregates), Observation()
-    summary = ", ".join(name for name in summarised.columns if name != "toggles")
-    shown = summarised.observe(seen, F.expr(f"collect_list(struct({summary})) AS blocks"))
-    stored = materialize(shown.selectExpr("start", "first_id", "last_id", "header_id", "toggles"))
-    blocks = sorted(seen.get.get("blocks") or (), key=lambda block: (block.file, block.start))
-
-    openings = list(_open_records(blocks))
-    if not any(block.n_toggles or block.has_inner_return for block in blocks):
-        return Layout(lines, blocks)
+    with cached(_summarise_blocks(lines, allow_blank_lines, aggregates)) as summary:
+        blocks = sorted(summary.drop("toggles").collect(), key=lambda of: (of.file, of.start))
+        openings = list(_open_records(blocks))
+        sizes = [block.file_size for block in blocks if block.n_toggles or block.has_inner_return]
+        unsplit_bytes = max(sizes, default=0)
+        if all(block.reads_unsplit for block in blocks if block.file_size <= unsplit_bytes):
+            return Layout(lines, blocks, unsplit_bytes=unsplit_bytes)
+        stored = materialize(summary.select("start", "first_id", "last_id", "header_id", "toggles"))
 
     # Lines are known by their places, so the blocks must not change as executors come and go.
     spark.conf.set(_SPLIT_SETTING, splits)
@@ -131,6 +143,7 @@ def _summarise_blocks(lines: DataFrame, allow_blank_lines: bool, aggregates: dic
     """One row per block. Its `toggles` are the ids of the lines that open or close a record.
 
     `unlike_the_end` counts the lines that are inside quotes if its end is not, or the reverse.
+    `reads_unsplit` says that its file is small, and that Spark would read these lines as we do.
     """
     # Most lines need no pattern: they have neither a quote nor a carriage return before their end.
     inner_return = rf"contains({WITHOUT_ENDING}, '\r')"
@@ -142,7 +155,11 @@ def _summarise_blocks(lines: DataFrame, allow_blank_lines: bool, aggregates: dic
              WHEN {_is(_CONTINUING)} THEN '-'
              ELSE '?'
         END AS mark"""
+    misleads = rf"endswith(line, '\r') OR {_is(_SEEMS_TO_CLOSE)} AND {_is(_WHOLE)}"
+    small_bytes = 0 if allow_blank_lines else MAX_UNSPLIT_BYTES
     own = {
+        "file_size": "max(file_size)",
+        "reads_unsplit": f"bool_and(file_size <= {small_bytes} AND NOT ({misleads}))",
         "first_id": "min(id)",
         "last_id": "max(id)",
         "header_id": f"min(IF(start = 0 AND NOT {_IS_BLANK}, id, NULL))",

@@ -32,6 +32,9 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# A reader that skips the unwanted columns does not count a record's fields.
+_STRICT = {"mode": "FAILFAST", "unescapedQuoteHandling": "RAISE_ERROR", "columnPruning": False}
+
 # The types that inference tries, in this order, as bits. Only a missing value can have them all.
 _TYPE_BITS = {"bigint": 1, "double": 2, "date": 4}
 _ANY_TYPE = sum(_TYPE_BITS.values())
@@ -46,12 +49,10 @@ def read_csv_typed(spark: SparkSession, path: str, columns: Mapping[str, str]) -
     number of fields, or has a value not exactly of its type, fails any job that reads the record.
     """
     layout = find_layout(read_lines(spark, path), allow_blank_lines=len(columns) == 1)
-    if layout.spans_lines:
+    if layout.needs_stitching:
         fields = _split(layout.records().where("NOT is_header"), list(columns), len(columns))
     else:
-        reader = spark.read.schema(", ".join(f"`{name}` string" for name in columns))
-        fields = reader.csv(path, mode="FAILFAST", **_DIALECT)
-        fields = fields.withColumn("_file", F.col("_metadata.file_path"))
+        fields = _read_in_place(spark, path, list(columns), layout)
 
     checks = ["true"]
     for name, data_type in columns.items():
@@ -82,7 +83,7 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """
     texts, layout = _read_headed(spark, path, _types_of_lines)
     files = {block.file for block in layout.blocks}
-    if layout.spans_lines or sum(block.headers for block in layout.blocks) != len(files):
+    if layout.needs_stitching or sum(block.headers for block in layout.blocks) != len(files):
         masks = (f"bit_and({_possible_types(f'`{name}`')})" for name in texts.columns)
         found = texts.selectExpr(*masks).first() or ()
     else:
@@ -109,6 +110,24 @@ def plain_name(header: str) -> str:
     return re.sub(r"[^a-z0-9]", "_", header.lower())
 
 
+def _read_in_place(
+    spark: SparkSession, path: str, names: Sequence[str], layout: Layout
+) -> DataFrame:
+    """What `_split` gives, by Spark's own reader. Each file is opened once, split or unsplit."""
+
+    def read(comparison: str, **options: object) -> DataFrame:
+        reader = spark.read.schema(", ".join(f"`{name}` string" for name in names))
+        fields = reader.options(**_DIALECT, **_STRICT, **options).csv(path)
+        chosen = fields.where(f"_metadata.file_size {comparison} {layout.unsplit_bytes}")
+        return chosen.selectExpr("*", "_metadata.file_path AS _file")
+
+    if not layout.unsplit_bytes:
+        return read(">")
+    unsplit = read("<=", multiLine=True, lineSep="\n")
+    has_larger = any(block.file_size > layout.unsplit_bytes for block in layout.blocks)
+    return unsplit.union(read(">")) if has_larger else unsplit
+
+
 def _read_headed(
     spark: SparkSession, path: str, aggregates: Callable[[Sequence[str]], dict[str, str]]
 ) -> tuple[DataFrame, Layout]:
@@ -118,7 +137,7 @@ def _read_headed(
     lines = read_lines(spark, path).withColumn("fields", F.expr(record_values(WITHOUT_ENDING)))
     layout = find_layout(lines, True, width="max(size(fields))", **aggregates(header))
 
-    if layout.spans_lines:
+    if layout.needs_stitching:
         header = spark.read.csv(path, multiLine=True, **_DIALECT).columns
         fields = _split(_below(header, layout.records()), list(map(plain_name, header)), at_least=1)
         fields = fields.select(*fields.columns[:-1])

@@ -20,7 +20,9 @@ NOTES = {"id": "int", "note": "string", "more": "string"}
 
 
 @pytest.fixture
-def tiny_blocks(spark):
+def tiny_blocks(spark, monkeypatch):
+    """Treat every file as a large one."""
+    monkeypatch.setattr(csv_blocks, "MAX_UNSPLIT_BYTES", 0)
     settings = {"spark.sql.files.maxPartitionBytes": "300", "spark.sql.files.openCostInBytes": "1"}
     with with_settings(spark, settings):
         yield
@@ -135,6 +137,47 @@ class TestRecordsAcrossBlocks:
             read_csv_typed(spark, str(tmp_path), NOTES).count()
 
 
+class TestSmallFilesWithLineBreaks:
+    def test_every_record_comes_back_whole_without_a_shuffle(self, spark, tmp_path):
+        bits = ["\n", "\n\n", "\ra", '"a', "a,", "é", " a ", "\\", "\0", "\n#7,like,a record\n"]
+        texts = ["".join(parts) for parts in itertools.product(bits, repeat=3)]
+        rows = [(number, f"a{text}", f"a{text}a") for number, text in enumerate(texts)]
+        write_notes(tmp_path / "a.csv", rows)
+        found = read_csv_typed(spark, str(tmp_path), NOTES)
+        assert_rows(found, rows)
+        assert "Exchange" not in plan_of(found)
+
+    @pytest.mark.usefixtures("tiny_blocks")
+    def test_a_large_neighbour_is_still_split(self, spark, tmp_path, monkeypatch):
+        monkeypatch.setattr(csv_blocks, "MAX_UNSPLIT_BYTES", 300)
+        plain, broken = [(number, "a", "b") for number in range(400)], [(-1, "two\nlines", None)]
+        (tmp_path / "a.csv").write_text("".join(f"{n},a,b\r\n" for n in ["id", *range(400)]))
+        write_notes(tmp_path / "b.csv", broken)
+        found = read_csv_typed(spark, str(tmp_path), NOTES)
+        assert_rows(found, plain + broken)
+        assert largest_share(found) < 0.2 and "Exchange" not in plan_of(found)
+
+    def test_line_endings_may_differ_from_file_to_file(self, spark, tmp_path):
+        (tmp_path / "a.csv").write_text("id,note,more\r\n1,a,b\r\n")
+        write_notes(tmp_path / "b.csv", [(2, "two\nlines", "b")])
+        expected = [(1, "a", "b"), (2, "two\nlines", "b")]
+        assert_rows(read_csv_typed(spark, str(tmp_path), NOTES), expected)
+
+    @pytest.mark.parametrize("between", ['1,"sound",a', '1," sound",a', '1,a,",b"', '1,a," ,b"'])
+    def test_two_stray_quotes_swallow_no_quoted_record(self, spark, tmp_path, between):
+        (tmp_path / "a.csv").write_text(f'id,note,more\n0,"open\n{between}\n2,10",b\n')
+        with pytest.raises(Exception, match="a.csv"):
+            read_csv_typed(spark, str(tmp_path), NOTES).count()
+
+
+@pytest.mark.parametrize("note", ["plain", "two\nlines"])
+@pytest.mark.parametrize("record", ["2,b", "2,b,c,d"])
+def test_a_wrong_number_of_fields_fails_a_job_that_reads_one_column(spark, tmp_path, note, record):
+    (tmp_path / "a.csv").write_text(f'id,note,more\n1,"{note}",a\n{record}\n')
+    with pytest.raises(Exception, match="a.csv"):
+        read_csv_typed(spark, str(tmp_path), NOTES).select("id").collect()
+
+
 @pytest.mark.parametrize("note", ["plain", "two\nlines"])
 class TestHeadedFiles:
     def test_a_short_record_is_filled_with_nulls(self, spark, tmp_path, note):
