@@ -2,7 +2,7 @@
 
 The first pass keeps the filter bits that are set twice or more. In the second, a row with a bit
 outside those is certainly alone and passes straight through; only the other rows are shuffled and
-grouped by their SHA-256.
+grouped by their SHA-256. A hot group is counted within each task, and joined back in slices.
 
 Texts are equal when they are identical after putting A to Z in lower case. Null counts as empty,
 and bytes that are not UTF-8 count as U+FFFD, so texts that differ only in such bytes are equal.
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.common.batches import text_or_empty
 from tallyhouse.llm.common.bloom import might_occur
-from tallyhouse.llm.dedup.groups import with_totals
+from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.workspace import materialize
 
 
@@ -28,11 +28,12 @@ def mark_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     """
     prints = materialize(docs.select(F.col(key).alias("id"), _digest(text).alias("digest")))
     suspect = might_occur(prints, F.col("digest"), times=2)
-    alone = prints.where(~suspect).selectExpr("*", "id AS keep_id", "1L AS group_size")
-    grouped = with_totals(
-        prints.where(suspect), "digest", "id", keep_id=(F.max, "id"), group_size=(F.sum, F.lit(1))
-    )
-    return alone.unionByName(grouped).select(
+    suspects = materialize(prints.where(suspect))
+    groups = suspects.groupBy("digest").agg(F.max("id").alias("last"), F.count("*").alias("rows"))
+    grouped = lookup(suspects, materialize(groups.where("rows > 1")), ["digest"])
+    everyone = prints.where(~suspect).unionByName(grouped, allowMissingColumns=True)
+    marked = everyone.selectExpr("*", "nvl(last, id) AS keep_id", "nvl(rows, 1) AS group_size")
+    return marked.select(
         F.col("id").alias(key),
         "keep_id",
         "group_size",
