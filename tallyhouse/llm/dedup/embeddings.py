@@ -4,9 +4,12 @@ Every distinct vector is stored in its nearest list and searches a few lists. Th
 on the members' codes pick candidates, allowing for each member's coding error so that none is
 lost, and the exact cosine decides. Only the choice of lists can miss a pair. A crowded list is cut
 into tiles, so no task holds more than a bounded number of vectors.
+
+A large group of nearly equal vectors gets a list of its own, with a negative number; see `balls`.
+Its members are known to link, so only the vectors around it search that list.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 from math import ceil, sqrt
 
@@ -19,6 +22,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.common.batches import Batches, map_batches, map_groups, with_computed
 from tallyhouse.llm.common.ragged import Ragged
 from tallyhouse.llm.common.sampling import draw
+from tallyhouse.llm.dedup.balls import Balls
 from tallyhouse.llm.dedup.classes import LINKS_SCHEMA, classes, tile_links, with_leaders
 from tallyhouse.llm.dedup.quantiser import Quantiser, scaled_rows, unit_rows
 from tallyhouse.operators.joins import lookup
@@ -81,7 +85,7 @@ def cosine_classes(
     links = [small_frame(embeddings.sparkSession, [], LINKS_SCHEMA)]
     for length, rows in distinct.groupBy(F.size("vector")).count().where("count > 1").collect():
         alike = distinct.where(F.size("vector") == length)
-        links.append(_links(alike, _fit_index(alike, rows, length, cosine, index), cosine))
+        links.append(_links(alike, *_fit_index(alike, rows, length, cosine, index)))
     found = classes(members, reduce(DataFrame.union, links))
     everyone = embeddings.select(F.col(key).cast("bigint").alias("id"))
     return everyone.join(found, "id", "left").select(
@@ -126,29 +130,46 @@ def _usable(embeddings: DataFrame, key: str, vector: str) -> DataFrame:
 
 def _fit_index(
     vectors: DataFrame, rows: int, length: int, cosine: float, index: IndexSettings
-) -> Quantiser:
+) -> tuple[Quantiser, Balls]:
+    """The centroids and probes are fitted to the vectors outside the balls, which use them."""
     sample_rows = max(2, min(index.sample_rows, index.sample_values // length))
     blocks = draw(vectors, sample_rows, "id").toArrow().to_batches(_QUERIES_AT_ONCE)
     sample = np.concatenate([_units(block["vector"]).astype(np.float32) for block in blocks])
-    return Quantiser.fit(sample, rows / index.list_rows, cosine, index.recall)
+    balls, is_free = Balls.fit(sample, cosine)
+    lists = rows * is_free.mean() / index.list_rows
+    sample = sample[is_free] if is_free.sum() > 1 else sample
+    return replace(Quantiser.fit(sample, lists, cosine, index.recall), extra=balls.pivots), balls
 
 
-def _links(vectors: DataFrame, fitted: Quantiser, cosine: float) -> DataFrame:
+def _links(vectors: DataFrame, fitted: Quantiser, balls: Balls) -> DataFrame:
     """The tile links among distinct vectors of one length."""
     quantiser = vectors.sparkSession.sparkContext.broadcast(fitted)
+    index = partial(_index, quantiser=quantiser, balls=balls)
     columns = "probed array<bigint>, codes binary, error float"
-    indexed = materialize(
-        with_computed(vectors, F.col("vector"), partial(_index, quantiser=quantiser), columns)
-    )
-    search = partial(_search, quantiser=quantiser, cosine=cosine)
-    return map_groups(_tiles(indexed), ["list", "tile"], search, LINKS_SCHEMA)
+    indexed = materialize(with_computed(vectors, F.col("vector"), index, columns))
+    search = partial(_search, quantiser=quantiser, cosine=balls.cosine)
+    searched = map_groups(_tiles(indexed), ["list", "tile"], search, LINKS_SCHEMA)
+    return searched.union(_links_within_balls(indexed)) if len(balls.pivots) else searched
 
 
-def _index(vectors: pa.Array, quantiser: Broadcast) -> dict:
+def _index(vectors: pa.Array, quantiser: Broadcast, balls: Balls) -> dict:
+    """`probed` is the list that a vector is stored in, and then the others that it searches."""
     units = _units(vectors)
-    probed = quantiser.value.nearest_lists(units)
-    codes, error = quantiser.value.encode(units, probed[:, 0])
-    return {"probed": _rows(probed).to_lists(), "codes": _rows(codes).to_binary(), "error": error}
+    nearest = quantiser.value.nearest_lists(units)
+    is_member, searches = balls.place(units)
+    of_balls = np.broadcast_to(~np.arange(len(balls.pivots)), is_member.shape)
+    is_free = np.broadcast_to(~is_member.any(axis=1, keepdims=True), nearest.shape)
+    visits = np.hstack([is_member, is_free, searches])
+    probed = Ragged.of_lengths(np.hstack([of_balls, nearest, of_balls])[visits], visits.sum(axis=1))
+    codes, error = quantiser.value.encode(units, probed.values[probed.offsets[:-1]])
+    return {"probed": probed.to_lists(), "codes": _rows(codes).to_binary(), "error": error}
+
+
+def _links_within_balls(indexed: DataFrame) -> DataFrame:
+    """Each member links with all others. One row per ball, `MAX_PIVOTS` at most, is broadcast."""
+    members = indexed.selectExpr("probed[0] AS list", "id", "copies").where("list < 0")
+    totals = members.groupBy("list").agg(F.min("id").alias("root"), F.sum("copies").alias("rows"))
+    return members.join(F.broadcast(totals), "list").selectExpr("id", "root", "rows - copies")
 
 
 def _tiles(indexed: DataFrame) -> DataFrame:
@@ -158,18 +179,19 @@ def _tiles(indexed: DataFrame) -> DataFrame:
     bring their codes and probes along.
     """
     visits = indexed.selectExpr("*", "posexplode(probed) AS (rank, list)")
+    visits = visits.withColumn("searches", F.expr("rank > 0 OR list >= 0"))
     grids = visits.groupBy("list").agg(
         F.ceil(F.count_if(F.col("rank") == 0) / MEMBERS_PER_TILE).alias("height"),
-        F.ceil(F.count("*") / QUERIES_PER_TILE).alias("width"),
+        F.ceil(F.count_if("searches") / QUERIES_PER_TILE).alias("width"),
     )
     crowded = materialize(grids.where("height > 1 OR width > 1"))
     placed = (
         lookup(visits, crowded, ["list"])
         .fillna(1, ["height", "width"])
-        .where("height > 0")
+        .where("height > 0 AND width > 0")
         .selectExpr("*", "pmod(xxhash64(id), height) AS row", "pmod(hash(id), width) AS col")
     )
-    as_query = "sequence(col, col + (height - 1) * width, width)"
+    as_query = "if(searches, sequence(col, col + (height - 1) * width, width), array())"
     as_member = "if(rank = 0, sequence(row * width, (row + 1) * width - 1), array())"
     is_member = F.expr("rank = 0 AND tile DIV width = row")
     return placed.selectExpr("*", f"explode(array_union({as_query}, {as_member})) AS tile").select(
@@ -179,7 +201,7 @@ def _tiles(indexed: DataFrame) -> DataFrame:
         "copies",
         "vector",
         F.col("probed")[0].alias("own_list"),
-        F.expr("tile % width = col AS is_query"),
+        F.expr("searches AND tile % width = col AS is_query"),
         *(F.when(is_member, F.col(name)).alias(name) for name in ("probed", "codes", "error")),
     )
 
@@ -192,7 +214,7 @@ def _search(tile: pa.Table, quantiser: Broadcast, cosine: float) -> pa.Table:
     exact = scaled_rows(_matrix(tile["vector"]))
     norms = np.linalg.norm(exact, axis=1)
     units, in_list, coded = exact / norms[:, None], tile["list"][0].as_py(), tile.take(members)
-    probed = Ragged.of_lists(coded["probed"]).values.reshape(len(members), -1)
+    probed = _nearest_probed(coded["probed"])
     codes = Ragged.of_bytes(coded["codes"]).values.reshape(len(members), -1)
     reach = (sqrt(2 - 2 * cosine) + coded["error"].to_numpy()[:, None]) ** 2 + _TOLERANCE
     own_list = tile["own_list"].to_numpy()
@@ -212,6 +234,12 @@ def _search(tile: pa.Table, quantiser: Broadcast, cosine: float) -> pa.Table:
     return pa.concat_tables(links)
 
 
+def _nearest_probed(of_members: pa.ChunkedArray) -> np.ndarray:
+    """The `probed` lists of one list's members, without the balls, in which no pair meets twice."""
+    lists = Ragged.of_lists(of_members).values
+    return lists[lists >= 0].reshape(len(of_members), -1)
+
+
 def _count_close_pairs(queries: pa.Table, rows: DataFrame, cosine: float) -> int:
     if not len(queries):
         return 0

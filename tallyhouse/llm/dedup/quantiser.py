@@ -38,11 +38,13 @@ class Quantiser:
         halves: the centroids of each half of a vector, as (2, centroids, width).
         codebooks: the centroids of each subspace of a residual, as (subspaces, codes, width).
         probes: how many of its nearest lists a vector searches.
+        extra: the centres of further lists -1, -2, ..., which are never among the nearest ones.
     """
 
     halves: np.ndarray
     codebooks: np.ndarray
     probes: int
+    extra: np.ndarray | None = None
 
     @classmethod
     def fit(cls, sample: np.ndarray, lists: float, cosine: float, recall: float) -> Self:
@@ -72,8 +74,11 @@ class Quantiser:
 
     def centres(self, lists: np.ndarray) -> np.ndarray:
         """The centroid of each of the lists."""
-        first, second = np.divmod(lists, self.halves.shape[1])
-        return np.hstack([self.halves[0][first], self.halves[1][second]])
+        first, second = np.divmod(np.maximum(lists, 0), self.halves.shape[1])
+        centres = np.hstack([self.halves[0][first], self.halves[1][second]])
+        if self.extra is not None:
+            centres[lists < 0] = self.extra[~lists[lists < 0]]
+        return centres
 
     def encode(self, vectors: np.ndarray, lists: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each vector's codes within its list, and how far it is from what they stand for."""

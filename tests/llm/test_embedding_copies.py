@@ -5,6 +5,7 @@ import pytest
 
 from tallyhouse.llm import queries
 from tallyhouse.llm.dedup import embeddings
+from tallyhouse.llm.dedup.balls import Balls
 from tallyhouse.llm.dedup.embeddings import IndexSettings, cosine_classes, measure_recall
 from tallyhouse.llm.dedup.quantiser import Quantiser, unit_rows
 from tallyhouse.llm.tables import EMBEDDINGS
@@ -91,6 +92,44 @@ def test_a_hot_group_is_counted_exactly_across_tiles(spark, monkeypatch):
     )
 
 
+def test_overlapping_crowds_and_the_vectors_around_them_are_counted_exactly(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "MEMBERS_PER_TILE", 100)
+    monkeypatch.setattr(embeddings, "QUERIES_PER_TILE", 150)
+    random = np.random.default_rng(5)
+    base = unit_rows(random.normal(size=(200, 8)))
+    centres = np.vstack([base[:2], turned(base[:1], 0.94, random)])
+    crowds = turned(centres.repeat(150, axis=0), 0.998, random)
+    around = [turned(centres.repeat(15, axis=0), to, random) for to in (0.988, 0.987, 0.951, 0.9)]
+    vectors = random.permutation(np.vstack([base, crowds, crowds[::40], *around]))
+    assert len(Balls.fit(vectors, 0.95)[0].pivots) >= 3
+
+    links = true_links(vectors)
+    roots = smallest_reachable(range(len(vectors)), np.argwhere(links).tolist())
+    table = frame(spark, SCHEMA, enumerate(vectors.tolist()))
+    assert_rows(
+        cosine_classes(table),
+        [(key, int(links[key].sum()), root, key == root) for key, root in roots.items()],
+    )
+
+
+@pytest.mark.parametrize("others", [0, 500])
+def test_the_members_of_a_crowd_meet_in_no_tile(spark, monkeypatch, others):
+    visits, tiles = [], embeddings._tiles
+
+    def counted_tiles(indexed):
+        visits.append(tiles(indexed).where("id < 6000").count())
+        return tiles(indexed)
+
+    monkeypatch.setattr(embeddings, "_tiles", counted_tiles)
+    random = np.random.default_rng(6)
+    base = unit_rows(random.normal(size=(1 + others, 32)))
+    vectors = np.vstack([turned(base[[0] * 6000], 0.995, random), base[1:]])
+    found = cosine_classes(frame(spark, SCHEMA, enumerate(vectors.tolist())))
+    alone = [(key, 0, key, True) for key in range(6000, len(vectors))]
+    assert_rows(found, [(key, 5999, 0, key == 0) for key in range(6000)] + alone)
+    assert visits == [0]
+
+
 def test_odd_rows(spark):
     nan, inf = float("nan"), float("inf")
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, nan], [-inf, 1.0]] * 2
