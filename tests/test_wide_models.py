@@ -9,10 +9,11 @@ import pytest
 
 from tallyhouse.errors import ConvergenceError, FitError, SingularFitError
 from tallyhouse.marketplace.queries import bid_price_index, provider_booking_effects
-from tallyhouse.models import factors, sparse_logistic, vector_sums
+from tallyhouse.models import factors, joined_logistic, sparse_logistic, vector_sums
 from tallyhouse.models import sparse_design as designs
 from tallyhouse.models.gram import Gram
 from tallyhouse.models.linear import fit_linear, least_squares
+from tallyhouse.operators import skew
 from tallyhouse.sources.tables import BIDS, JOBS
 from tests.support import assert_rows, connect, deliver, frame
 
@@ -194,3 +195,39 @@ class TestSparseLogistic:
         sums = vector_sums.VectorSums(spark.range(0, 100, 1, 7).selectExpr("id % 3 AS cell"))
         counts = sums.add_up(lambda batch, total: np.add.at(total, batch["cell"].to_numpy(), 1), 3)
         assert counts.tolist() == [34, 33, 33]
+
+
+class TestMoreTermsThanOneVectorHolds:
+    @pytest.fixture(autouse=True)
+    def no_room_for_a_vector(self, monkeypatch):
+        monkeypatch.setattr(designs, "MAX_TERMS", 0)
+        monkeypatch.setattr(joined_logistic, "COMMON_TERMS", 4)
+        monkeypatch.setattr(skew, "MIN_ROWS_PER_SLICE", 50)
+
+    def test_the_optimum_is_reached_with_a_hot_term_and_a_hot_example(self, spark):
+        random = np.random.default_rng(3)
+        members = random.random((400, 300)) < 0.005
+        members[0] = True
+        matrix = np.column_stack([np.ones(400), random.normal(size=400), members])
+        labels = random.logistic(size=400) < matrix @ random.normal(size=302)
+        cells = [
+            (row, bool(labels[row]), ("f", str(column) if column else None), float(value))
+            for (row, column), value in np.ndenumerate(matrix)
+            if value
+        ]
+        schema = "example int, label boolean, term struct<factor:string,level:string>, value double"
+        entries = frame(spark, schema, [*cells, (400, None, ("f", "unlabelled"), 1.0)])
+        fitted = sparse_logistic.fit_entries(entries, always=["unseen"], penalty=2.0).collect()
+
+        found = {row[:2]: row[2:] for row in fitted}
+        assert len(fitted) == 303 and found["unseen", None] == (0, 0.0)
+        counts, estimates = np.array([found["f", str(n) if n else None] for n in range(302)]).T
+        assert counts.tolist() == (matrix != 0).sum(axis=0).tolist()
+        gradient = matrix.T @ (1 / (1 + np.exp(-matrix @ estimates)) - labels) + 2 * estimates
+        assert np.linalg.norm(gradient) <= 2 * 2e-4
+
+    def test_the_fit_fails_rather_than_stop_early(self, spark, monkeypatch):
+        monkeypatch.setattr(sparse_logistic, "MAX_PASSES", 1)
+        rows = spark.range(300).selectExpr("id", "id % 7 > 1 AS y", "id % 5 AS f")
+        with pytest.raises(ConvergenceError, match="after 1 passes"):
+            sparse_logistic.fit_entries(designs.entries_of(rows, "id", "y", ["id"], ["f"]))
