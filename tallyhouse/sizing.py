@@ -12,6 +12,11 @@ def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def max_block_bytes(df: DataFrame) -> int:
+    """`spark.sql.files.maxPartitionBytes`: the most of a file that one task is meant to read."""
+    return df.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
 def is_broadcastable(df: DataFrame) -> bool:
     """Whether Spark would broadcast the rows to a join, leaving the other side where it is."""
     return _estimated_bytes(df) <= _broadcast_limit(df)

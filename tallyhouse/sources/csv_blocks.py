@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import InputError
+from tallyhouse.sizing import max_block_bytes
 from tallyhouse.sources.results import small_frame
 from tallyhouse.sources.workspace import cached, materialize
 
@@ -156,7 +157,7 @@ def _summarise_blocks(lines: DataFrame, allow_blank_lines: bool, aggregates: dic
              ELSE '?'
         END AS mark"""
     misleads = rf"endswith(line, '\r') OR {_is(_SEEMS_TO_CLOSE)} AND {_is(_WHOLE)}"
-    small_bytes = 0 if allow_blank_lines else MAX_UNSPLIT_BYTES
+    small_bytes = 0 if allow_blank_lines else min(MAX_UNSPLIT_BYTES, max_block_bytes(lines))
     own = {
         "file_size": "max(file_size)",
         "reads_unsplit": f"bool_and(file_size <= {small_bytes} AND NOT ({misleads}))",
