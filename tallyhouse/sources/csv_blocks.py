@@ -6,8 +6,12 @@ those lines, run over a file's blocks, says how each block starts and so which l
 together. Only those are shuffled; every other line is a record where it lies.
 
 Nothing is shuffled where such records lie only in files that are too small to be worth splitting.
+
+Where lines end in a bare carriage return, that and the line feed swap places until the records are
+found. So one grammar serves all files.
 """
 
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby
@@ -18,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.errors import InputError
 from tallyhouse.sizing import max_block_bytes
+from tallyhouse.sources.folders import first_bytes
 from tallyhouse.sources.results import small_frame
 from tallyhouse.sources.workspace import cached, materialize
 
@@ -29,6 +34,9 @@ MAX_UNSPLIT_BYTES = 4 * 2**20
 
 _SPLIT_SETTING = "spark.sql.files.minPartitionNum"
 
+_HEADER_BYTES = 2**14
+_HEADER_WITH_BARE_RETURN = re.compile(rb'(?:"[^"]*+"|[^"\r\n]++)*+\r(?!\n)')
+
 # The grammar of RFC 4180: text within quotes, a field, and any number of fields with their commas.
 _QUOTED = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED}"|[^",\r]*+)'
@@ -53,14 +61,20 @@ _SOUND_FROM_OUTSIDE = r"(?:[(|]-*+[)|])*+(?:[(|]-*+)?"
 _SOUND_FROM_INSIDE = rf"-*+(?:[)|]{_SOUND_FROM_OUTSIDE})?"
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def line_ending(spark: SparkSession, path: str) -> str:
+    """The last character of the files' lines: LF, unless the first header ends in a bare CR."""
+    header = _HEADER_WITH_BARE_RETURN.match(first_bytes(spark, path, _HEADER_BYTES))
+    return "\r" if header and header.end() < _HEADER_BYTES else "\n"
+
+
+def read_lines(spark: SparkSession, path: str, ending: str) -> DataFrame:
     """Each `line`, its `file` and `file_size`, its block's `start`, and an `id` that counts up."""
-    return spark.read.text(path, lineSep="\n").selectExpr(
+    return spark.read.text(path, lineSep=ending).selectExpr(
         "_metadata.file_path AS file",
         "_metadata.file_size AS file_size",
         "_metadata.file_block_start AS start",
         "monotonically_increasing_id() AS id",
-        "value AS line",
+        f"{_swapped('value', ending)} AS line",
     )
 
 
@@ -70,6 +84,7 @@ class Layout:
 
     Attributes:
         lines: the result of `read_lines`.
+        ending: their `line_ending`.
         blocks: per block, its `file`, its `start`, and the aggregates given to `find_layout`.
         parts: the `start` and `id` of each line of a header or of a record that spans lines, with
             the `record` that it is part of. None if there is nothing to stitch.
@@ -78,6 +93,7 @@ class Layout:
     """
 
     lines: DataFrame
+    ending: str
     blocks: Sequence[Row]
     parts: DataFrame | None = None
     stitching_tasks: int = 0
@@ -103,13 +119,17 @@ class Layout:
             .selectExpr("file", f"IF({_is(_WHOLE)}, {WITHOUT_ENDING}, NULL)", "is_header")
         )
         named = "file", f"{WITHOUT_ENDING} AS text", "false AS is_header"
-        return single.selectExpr(*named).union(stitched)
+        records = single.selectExpr(*named).union(stitched)
+        return records.withColumn("text", F.expr(_swapped("text", self.ending)))
 
 
-def find_layout(lines: DataFrame, allow_blank_lines: bool, **aggregates: str) -> Layout:
+def find_layout(
+    lines: DataFrame, ending: str, allow_blank_lines: bool, **aggregates: str
+) -> Layout:
     """Look at the lines once. Further `aggregates`, in SQL, are taken of each block on the way.
 
     No file is left unsplit where blank lines are allowed, as Spark would then skip only empty ones.
+    Nor where lines end in a carriage return, which Spark would replace within quotes.
 
     Raises:
         InputError: a file has a stray or unclosed quote, a carriage return that is neither quoted
@@ -117,13 +137,15 @@ def find_layout(lines: DataFrame, allow_blank_lines: bool, **aggregates: str) ->
     """
     spark = lines.sparkSession
     splits = _split_count(spark)
-    with cached(_summarise_blocks(lines, allow_blank_lines, aggregates)) as summary:
+    may_stay_whole = ending == "\n" and not allow_blank_lines
+    small_bytes = min(MAX_UNSPLIT_BYTES, max_block_bytes(lines)) if may_stay_whole else 0
+    with cached(_summarise_blocks(lines, allow_blank_lines, small_bytes, aggregates)) as summary:
         blocks = sorted(summary.drop("toggles").collect(), key=lambda of: (of.file, of.start))
         openings = list(_open_records(blocks))
         sizes = [block.file_size for block in blocks if block.n_toggles or block.has_inner_return]
         unsplit_bytes = max(sizes, default=0)
         if all(block.reads_unsplit for block in blocks if block.file_size <= unsplit_bytes):
-            return Layout(lines, blocks, unsplit_bytes=unsplit_bytes)
+            return Layout(lines, ending, blocks, unsplit_bytes=unsplit_bytes)
         stored = materialize(summary.select("start", "first_id", "last_id", "header_id", "toggles"))
 
     # Lines are known by their places, so the blocks must not change as executors come and go.
@@ -137,10 +159,12 @@ def find_layout(lines: DataFrame, allow_blank_lines: bool, **aggregates: str) ->
     counts = list(map(_count_parts, blocks, openings))
     tasks = ceil(sum(count / _count_lines(block) for count, block in zip(counts, blocks)))
     strategy = "broadcast" if sum(counts) <= MAX_BROADCAST_LINES else "merge"
-    return Layout(lines, blocks, parts.hint(strategy), tasks)
+    return Layout(lines, ending, blocks, parts.hint(strategy), tasks)
 
 
-def _summarise_blocks(lines: DataFrame, allow_blank_lines: bool, aggregates: dict) -> DataFrame:
+def _summarise_blocks(
+    lines: DataFrame, allow_blank_lines: bool, small_bytes: int, aggregates: dict
+) -> DataFrame:
     """One row per block. Its `toggles` are the ids of the lines that open or close a record.
 
     `unlike_the_end` counts the lines that are inside quotes if its end is not, or the reverse.
@@ -157,7 +181,6 @@ def _summarise_blocks(lines: DataFrame, allow_blank_lines: bool, aggregates: dic
              ELSE '?'
         END AS mark"""
     misleads = rf"endswith(line, '\r') OR {_is(_SEEMS_TO_CLOSE)} AND {_is(_WHOLE)}"
-    small_bytes = 0 if allow_blank_lines else min(MAX_UNSPLIT_BYTES, max_block_bytes(lines))
     own = {
         "file_size": "max(file_size)",
         "reads_unsplit": f"bool_and(file_size <= {small_bytes} AND NOT ({misleads}))",
@@ -239,5 +262,9 @@ def _split_count(spark: SparkSession) -> str:
     return chosen or default or str(spark.sparkContext.defaultParallelism)
 
 
+def _swapped(text: str, ending: str) -> str:
+    return text if ending == "\n" else rf"translate({text}, '\r\n', '\n\r')"
+
+
 def _is(pattern: str, text: str = "line") -> str:
     return rf"({text} RLIKE r'\A(?:{pattern})\z')"

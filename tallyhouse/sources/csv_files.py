@@ -2,6 +2,7 @@
 
 One pass over the lines comes before a read. It refuses the broken quoting that Spark forgives, and
 finds the records that span lines; see `csv_blocks`. Either way a large file is read by many tasks.
+Lines end in LF or CRLF, or else in a bare CR in all the files of a read.
 
 The files are first only cut into fields. Left to convert them as well, Spark takes `2015-03` for a
 date, and lets one odd value change how its whole column is read.
@@ -18,7 +19,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.errors import InputError
 from tallyhouse.functions.parsing import MISSING_MARKERS, is_spelt_as, record_values
-from tallyhouse.sources.csv_blocks import WITHOUT_ENDING, Layout, find_layout, read_lines
+from tallyhouse.sources.csv_blocks import (
+    WITHOUT_ENDING,
+    Layout,
+    find_layout,
+    line_ending,
+    read_lines,
+)
 from tallyhouse.sources.folders import require_replaceable
 
 _log = logging.getLogger(__name__)
@@ -48,7 +55,9 @@ def read_csv_typed(spark: SparkSession, path: str, columns: Mapping[str, str]) -
     Stray quotes and blank lines are refused at once. A record that does not split into the right
     number of fields, or has a value not exactly of its type, fails any job that reads the record.
     """
-    layout = find_layout(read_lines(spark, path), allow_blank_lines=len(columns) == 1)
+    ending = line_ending(spark, path)
+    lines = read_lines(spark, path, ending)
+    layout = find_layout(lines, ending, allow_blank_lines=len(columns) == 1)
     if layout.needs_stitching:
         fields = _split(layout.records().where("NOT is_header"), list(columns), len(columns))
     else:
@@ -134,8 +143,9 @@ def _read_headed(
     """`read_csv_text`, and the files' layout with `aggregates(header)` of each line's `fields`."""
     fields = spark.read.csv(path, enforceSchema=False, **_DIALECT)
     header = fields.columns
-    lines = read_lines(spark, path).withColumn("fields", F.expr(record_values(WITHOUT_ENDING)))
-    layout = find_layout(lines, True, width="max(size(fields))", **aggregates(header))
+    ending, values = line_ending(spark, path), F.expr(record_values(WITHOUT_ENDING))
+    lines = read_lines(spark, path, ending).withColumn("fields", values)
+    layout = find_layout(lines, ending, True, width="max(size(fields))", **aggregates(header))
 
     if layout.needs_stitching:
         header = spark.read.csv(path, multiLine=True, **_DIALECT).columns

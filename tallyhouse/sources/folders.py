@@ -1,6 +1,7 @@
 """Folders on any file system that Spark can write to."""
 
 from contextlib import closing
+from itertools import chain
 
 from pyspark.sql import SparkSession
 
@@ -47,6 +48,19 @@ def require_apart(spark: SparkSession, source: str, target: str) -> None:
         raise TallyhouseError(f"{target} holds the input; choose another output folder")
 
 
+def first_bytes(spark: SparkSession, path: str, count: int) -> bytes:
+    """How the first data file at or in the path starts, decompressed. Empty files are skipped."""
+    found = chain.from_iterable(_statuses(spark, of) for of in (path, f"{path}/[^_.]*"))
+    file = next((each.getPath() for each in found if each.isFile() and each.getLen()), None)
+    if file is None:
+        return b""
+    file_system, _ = _hadoop_path(spark, path)
+    codecs = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(file_system.getConf())
+    codec, stored = codecs.getCodec(file), file_system.open(file)
+    with closing(stored if codec is None else codec.createInputStream(stored)) as stream:
+        return stream.readNBytes(count)
+
+
 def write_new_file(spark: SparkSession, path: str, contents: bytes) -> None:
     """Store a small file. It is an error if there is one at the path already."""
     file_system, location = _hadoop_path(spark, path)

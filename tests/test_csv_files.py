@@ -1,6 +1,7 @@
 """CSV files are read one value at a time. The damaged ones here are made up for the tests."""
 
 import csv
+import gzip
 import itertools
 import random
 import re
@@ -28,9 +29,10 @@ def tiny_blocks(spark, monkeypatch):
         yield
 
 
-def write_notes(path, rows, ending="\n") -> None:
+def write_notes(path, rows, ending="\n", **dialect) -> None:
     with path.open("w", newline="", encoding="utf-8") as file:
-        csv.writer(file, lineterminator=ending).writerows([("id", "two\nlines", "more"), *rows])
+        writer = csv.writer(file, lineterminator=ending, **dialect)
+        writer.writerows([("id", "two\nlines", "more"), *rows])
 
 
 def test_an_odd_date_blanks_only_itself(spark, tmp_path):
@@ -212,10 +214,35 @@ def test_a_record_that_repeats_the_header_has_its_say_in_the_types(spark, tmp_pa
     assert_rows(read_csv_inferred(spark, str(tmp_path)), [("1", 2), ("id", 3)])
 
 
-def test_lines_that_end_in_a_bare_carriage_return_are_refused(spark, tmp_path):
-    (tmp_path / "a.csv").write_bytes(b"id,note,more\r1,a,b\r")
-    with pytest.raises(InputError, match="line ending"):
-        read_csv_typed(spark, str(tmp_path), NOTES)
+class TestBareCarriageReturns:
+    @pytest.mark.parametrize("name, pack", [("a.csv", bytes), ("a.csv.gz", gzip.compress)])
+    def test_plain_records_are_read_where_they_lie(self, spark, tmp_path, name, pack):
+        (tmp_path / "0.csv").touch()
+        (tmp_path / name).write_bytes(pack(b"id,note,more\r1,a,b\r2,,c\r"))
+        expected = [(1, "a", "b"), (2, None, "c")]
+        found = read_csv_typed(spark, str(tmp_path), NOTES)
+        assert_rows(found, expected)
+        assert "Exchange" not in plan_of(found)
+        assert_rows(read_csv_inferred(spark, str(tmp_path / name)), expected)
+
+    @pytest.mark.usefixtures("tiny_blocks")
+    def test_quoted_breaks_of_every_kind_come_back_from_many_tasks(self, spark, tmp_path):
+        notes = ["a\rb", "a\nb", "a\r\nb", "a\n\rb", "\r", "\n", 'say "\r"', "plain"] * 25
+        rows = [(number, note, notes[number // 8]) for number, note in enumerate(notes)]
+        write_notes(tmp_path / "a.csv", rows, "\r", quoting=csv.QUOTE_NONNUMERIC)
+        found = read_csv_typed(spark, str(tmp_path), NOTES)
+        assert_rows(found, rows)
+        assert largest_share(found) < 0.3
+
+    def test_a_headed_file_with_a_record_that_spans_lines(self, spark, tmp_path):
+        (tmp_path / "a.csv").write_bytes(b'id,note\r1,"a\rb\nc"\r\r2\r')
+        assert_rows(read_csv_inferred(spark, str(tmp_path)), [(1, "a\rb\nc"), (2, None)])
+
+    @pytest.mark.parametrize("first, second", ["\r\n", "\n\r"])
+    def test_they_may_not_be_mixed_with_line_feeds(self, spark, tmp_path, first, second):
+        (tmp_path / "a.csv").write_text(f"id,note,more{first}1,a,b{second}2,a,b", newline="")
+        with pytest.raises(InputError, match="line ending"):
+            read_csv_typed(spark, str(tmp_path), NOTES)
 
 
 @pytest.mark.parametrize("contents", ["", "id,note,more\n"])
