@@ -1,17 +1,18 @@
-"""Price guides per job area, and the level of prices from day to day."""
+"""Price guides per job area, and the level of prices by day and by provider."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import cents_to_amount
-from tallyhouse.models.factors import TERM_SCHEMA, fit_with_factors
+from tallyhouse.models.absorbed import factor_terms
 from tallyhouse.models.linear import line_fits
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.missing import having
 from tallyhouse.operators.quantiles import QUARTILES, exact_quantiles
-from tallyhouse.sources.results import small_frame
 from tallyhouse.sources.workspace import materialize, measured
 
+_PRICE_INDEX = "IF(is_baseline, 100, 100 * exp(estimate)) AS price_index"
+
 
 def with_area(bids: DataFrame, jobs: DataFrame) -> DataFrame:
     """The bids on known jobs, each with its job's `area`."""
@@ -64,19 +65,17 @@ def fee_and_rate(bids: DataFrame, jobs: DataFrame) -> DataFrame:
     return fits.toDF("area", "num_bids", "base_fee", "hourly_rate", "rate_std_error", "r_squared")
 
 
-def price_terms(bids: DataFrame, jobs: DataFrame) -> DataFrame:
-    """The `Term`s of log price on log hours, bid type, area and posting day.
+def price_terms(bids: DataFrame, jobs: DataFrame, by: str = "posted_date") -> DataFrame:
+    """The `Term`s of log price on log hours, bid type, area and `by`, a column of either table.
 
     Bids without a positive price and positive hours have no logarithm and are left out, as are
-    those that lack a type, an area or a day.
+    those that lack a type, an area or a value of `by`. That may have any number of values.
     """
     usable = having(bids, "time_hours", "bid_type").where("rev_cents > 0 AND time_hours > 0")
-    offers = usable.selectExpr(
-        "job_id", "bid_type", "ln(rev_cents) AS log_cents", "ln(time_hours) AS log_hours"
-    )
-    placed = lookup(offers, jobs.select("job_id", "area", "posted_date"), ["job_id"], "inner")
-    fit = fit_with_factors(placed, "log_cents", ["log_hours"], ["bid_type", "area", "posted_date"])
-    return small_frame(bids.sparkSession, (term._asdict() for term in fit.terms), TERM_SCHEMA)
+    offers = usable.withColumns({"log_cents": F.ln("rev_cents"), "log_hours": F.ln("time_hours")})
+    of_jobs = ["job_id", "area"] if by in bids.columns else ["job_id", "area", by]
+    placed = lookup(offers, jobs.select(of_jobs), ["job_id"], "inner")
+    return factor_terms(placed, "log_cents", ["log_hours"], ["bid_type", "area", by])
 
 
 def daily_index(terms: DataFrame) -> DataFrame:
@@ -87,6 +86,22 @@ def daily_index(terms: DataFrame) -> DataFrame:
     return terms.where("factor = 'posted_date'").selectExpr(
         "date(level) AS posted_date",
         "n_rows AS num_bids",
-        "IF(is_baseline, 100, 100 * exp(estimate)) AS price_index",
+        _PRICE_INDEX,
+        "is_baseline",
+    )
+
+
+def provider_index(bids: DataFrame, jobs: DataFrame) -> DataFrame:
+    """What each provider asks for a like bid, in percent of what the busiest provider asks.
+
+    `log_std_error` is the standard error of the index's logarithm. The index is null for a
+    provider whose prices cannot be told from those of their types and areas.
+    """
+    terms = price_terms(bids, jobs, by="provider_id").where("factor = 'provider_id'")
+    return terms.selectExpr(
+        "level AS provider_id",
+        "n_rows AS num_bids",
+        _PRICE_INDEX,
+        "std_error AS log_std_error",
         "is_baseline",
     )

@@ -267,6 +267,11 @@ def bid_price_index(spark: SparkSession, data_dir: str, output_dir: str | None =
     return compared.withColumnRenamed("n_rows", "num_bids")
 
 
+def provider_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare what every provider asks, holding hours, bid type and area equal."""
+    return prices.provider_index(*read_all(spark, data_dir, BIDS, JOBS))
+
+
 def provider_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up each provider's volume, mean price, and how often they asked the most."""
     return providers.scorecard(*read_all(spark, data_dir, BIDS, JOBS))

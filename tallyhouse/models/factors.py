@@ -7,7 +7,7 @@ against another is their table of counts. The work per row does not grow with th
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import combinations, compress
 from typing import NamedTuple
 
 import numpy as np
@@ -51,6 +51,39 @@ class FactorFit:
     model: LinearFit | None
 
 
+@dataclass(frozen=True)
+class FactorDesign:
+    """All `terms` in order, and the `gram` of those `entered` and the label. Empty without rows."""
+
+    terms: Sequence[Term]
+    gram: Gram | None
+
+    @property
+    def entered(self) -> list[Term]:
+        """The terms but for the intercept and the baselines."""
+        return [term for term in self.terms[1:] if not term.is_baseline]
+
+    def fit(self) -> FactorFit:
+        """Solve the normal equations."""
+        if self.gram is None:
+            return FactorFit([], None)
+        is_fitted, results = self.gram.regress()
+        terms = self.with_estimates(is_fitted, results["estimates"], results["std_errors"])
+        features = list(map(_name, compress(self.entered, is_fitted)))
+        return FactorFit(terms, LinearFit(features, **results))
+
+    def with_estimates(
+        self, is_fitted: np.ndarray, estimates: Sequence[float], std_errors: Sequence[float | None]
+    ) -> list[Term]:
+        """All terms, given the results for the intercept and for the fitted of those `entered`."""
+        fitted = self.terms[0], *compress(self.entered, is_fitted)
+        filled = {
+            term: term._replace(estimate=estimate, std_error=std_error)
+            for term, estimate, std_error in zip(fitted, estimates, std_errors, strict=True)
+        }
+        return [filled.get(term, term) for term in self.terms]
+
+
 def fit_with_factors(
     df: DataFrame, label: str, numbers: Sequence[str], factors: Sequence[str]
 ) -> FactorFit:
@@ -61,31 +94,54 @@ def fit_with_factors(
     out, and the others are fitted without it.
 
     Raises:
-        FitError: the factors have more than `MAX_LEVELS` levels in all.
+        FitError: the factors have more than `MAX_LEVELS` levels in all. `absorbed.factor_terms`
+            takes any number in one of them.
     """
+    with cached(cell_moments(df, label, numbers, factors)) as cells:
+        return factor_design(cells, numbers, factors).fit()
+
+
+def cell_moments(
+    df: DataFrame, label: str, numbers: Sequence[str], factors: Sequence[str]
+) -> DataFrame:
+    """The `moments` of the numbers and the label, for each combination of levels that occurs."""
     rows = having(df, *factors).withColumns({name: F.col(name).cast("string") for name in factors})
+    return moments(rows, [*numbers, label], factors).where("n > 0")
+
+
+def factor_design(cells: DataFrame, numbers: Sequence[str], factors: Sequence[str]) -> FactorDesign:
+    """The design of some or all of the factors of `cell_moments`, which are read twice.
+
+    Raises:
+        FitError: they have more than `MAX_LEVELS` levels in all.
+    """
+    if design := design_if_narrow(cells, numbers, factors):
+        return design
+    raise FitError(f"{', '.join(factors)} have more than {MAX_LEVELS} levels in all")
+
+
+def design_if_narrow(
+    cells: DataFrame, numbers: Sequence[str], factors: Sequence[str]
+) -> FactorDesign | None:
+    """The `factor_design`, or None if there are more than `MAX_LEVELS` levels."""
     width = len(numbers) + 1
-    with cached(moments(rows, [*numbers, label], factors).where("n > 0")) as cells:
-        total, levels = _margins(cells, factors, width)
-        if total is None:
-            return FactorFit([], None)
-        together = _counts_together(cells, factors, list(levels))
+    found = _margins(cells, factors, width).limit(MAX_LEVELS + 2).collect()
+    if len(found) > MAX_LEVELS + 1:
+        return None
+    if not found:
+        return FactorDesign([], None)
 
-    terms = [Term(name, None, total.n) for name in numbers] + list(levels)
+    total, levels = found[0], _levels(found, factors)
+    together = _counts_together(cells, factors, list(levels))
     gram = _gram(total, list(levels.values()), together, width)
-    entered = [n for n, term in enumerate(terms) if not term.is_baseline]
-    kept = [*entered, len(terms)]
-    is_fitted, results = Gram(gram.n, gram.means[kept], gram.products[np.ix_(kept, kept)]).regress()
-
-    terms.insert(0, Term(INTERCEPT, None, total.n))
-    fitted = [0, *(1 + n for n, is_in in zip(entered, is_fitted) if is_in)]
-    for n, estimate, std_error in zip(fitted, results["estimates"], results["std_errors"]):
-        terms[n] = terms[n]._replace(estimate=estimate, std_error=std_error)
-    return FactorFit(terms, LinearFit([_name(terms[n]) for n in fitted[1:]], **results))
+    terms = [Term(name, None, total.n) for name in numbers] + list(levels)
+    kept = [*(n for n, term in enumerate(terms) if not term.is_baseline), len(terms)]
+    entered = Gram(gram.n, gram.means[kept], gram.products[np.ix_(kept, kept)])
+    return FactorDesign([Term(INTERCEPT, None, total.n), *terms], entered)
 
 
-def _margins(cells: DataFrame, factors: Sequence[str], width: int) -> tuple[Row, dict[Term, Row]]:
-    """The moments of all rows, and those of each level's rows in the order of the terms."""
+def _margins(cells: DataFrame, factors: Sequence[str], width: int) -> DataFrame:
+    """The moments of all rows, and then those of each level's rows, sorted within a factor."""
 
     def mean(i: int) -> str:
         return f"sum(n * mean_{i}) / sum(n)"
@@ -100,16 +156,17 @@ def _margins(cells: DataFrame, factors: Sequence[str], width: int) -> tuple[Row,
         F.expr(f"array({', '.join(map(mean, range(width)))}) AS means"),
         F.expr(f"array({products}) AS products"),
     )
-    found = margins.orderBy(*factors, "n").limit(MAX_LEVELS + 2).collect()
-    if len(found) > MAX_LEVELS + 1:
-        raise FitError(f"{', '.join(factors)} have more than {MAX_LEVELS} levels in all")
+    return margins.orderBy(*factors, "n")
+
 
+def _levels(margins: Sequence[Row], factors: Sequence[str]) -> dict[Term, Row]:
+    """The margin of each level, in the order of the terms."""
     levels = {}
     for name in factors:
-        own = [row for row in found if row[name] is not None]
+        own = [row for row in margins if row[name] is not None]
         baseline = max(own, key=lambda row: row.n, default=None)
         levels |= {Term(name, row[name], row.n, is_baseline=row is baseline): row for row in own}
-    return found[0] if found else None, levels
+    return levels
 
 
 def _counts_together(cells: DataFrame, factors: Sequence[str], levels: list[Term]) -> np.ndarray:

@@ -38,14 +38,22 @@ class Gram:
         products = self.products + other.products + np.outer(gap, gap) * (self.n * share)
         return type(self)(self.n + other.n, self.means + gap * share, products)
 
+    @property
+    def alias_floors(self) -> np.ndarray:
+        """A column follows from others if they leave no more than this of its sum of squares."""
+        return _ALIAS_TOLERANCE * self.products.diagonal() + self._noise
+
+    @property
+    def _noise(self) -> np.ndarray:
+        return ROUNDING_NOISE * self.n * self.means**2
+
     def regress(self) -> tuple[np.ndarray, dict]:
         """Fit the last column on an intercept and the other columns. There must be rows.
 
         A column that is constant or follows from those before it is left out. Returns which of the
         columns were fitted, and for those the fields of a `LinearFit` but `features`.
         """
-        noise = ROUNDING_NOISE * self.n * self.means**2
-        factor = cholesky(self.products, _ALIAS_TOLERANCE * self.products.diagonal() + noise)
+        factor = cholesky(self.products, self.alias_floors)
         fitted = factor.diagonal()[:-1] > 0
         root = invert_lower(factor[:-1, :-1][np.ix_(fitted, fitted)])
         explained, means = factor[-1, :-1][fitted], self.means[:-1][fitted]
@@ -59,7 +67,7 @@ class Gram:
             "n_rows": self.n,
             "estimates": [float(self.means[-1] - means @ slopes), *slopes.tolist()],
             "std_errors": [sqrt(residual_ss / df * scale) if df > 0 else None for scale in scales],
-            "r_squared": 1 - residual_ss / total_ss if total_ss > noise[-1] else None,
+            "r_squared": 1 - residual_ss / total_ss if total_ss > self._noise[-1] else None,
             "residual_ss": residual_ss,
             "total_ss": total_ss,
             "means": means.tolist(),

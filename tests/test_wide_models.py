@@ -15,24 +15,10 @@ from tallyhouse.models.gram import Gram
 from tallyhouse.models.linear import fit_linear, least_squares
 from tallyhouse.operators import skew
 from tallyhouse.sources.tables import BIDS, JOBS
+from tests.brute_force import dense_least_squares
 from tests.support import assert_rows, connect, deliver, frame
 
 
-def dense_least_squares(columns: np.ndarray, label: np.ndarray) -> list[tuple]:
-    """Each column's estimate and standard error, or Nones if the earlier columns span it."""
-    kept, basis = [], np.zeros((len(label), 0))
-    for n, column in enumerate(columns.T):
-        rest = column - basis @ (basis.T @ column)
-        rest -= basis @ (basis.T @ rest)
-        if np.linalg.norm(rest) > 1e-9 * np.linalg.norm(column):
-            kept, basis = [*kept, n], np.column_stack([basis, rest / np.linalg.norm(rest)])
-    solver = np.linalg.pinv(columns[:, kept])
-    residuals = label - columns[:, kept] @ (solver @ label)
-    errors = np.sqrt(residuals @ residuals / (len(label) - len(kept)) * (solver**2).sum(axis=1))
-    found = dict(zip(kept, zip((solver @ label).tolist(), errors.tolist())))
-    return [found.get(n, (None, None)) for n in range(columns.shape[1])]
-
-
 class TestManyNumbers:
     NAMES = [f"x{n}" for n in range(200)]
 
