@@ -7,6 +7,9 @@ into tiles, so no task holds more than a bounded number of vectors.
 
 A large group of nearly equal vectors gets a list of its own, with a negative number; see `balls`.
 Its members are known to link, so only the vectors around it search that list.
+
+Each length of vectors has an index of its own. Stray lengths, whose vectors fit into one tile, are
+indexed and searched within a task, so any number of them costs one more pass.
 """
 
 from dataclasses import dataclass, replace
@@ -82,11 +85,7 @@ def cosine_classes(
     leaders = usable.join(members.where("id = leader"), ["id", "digest"])
     distinct = materialize(leaders.dropDuplicates(["id", "digest"]).drop("digest", "leader"))
 
-    links = [small_frame(embeddings.sparkSession, [], LINKS_SCHEMA)]
-    for length, rows in distinct.groupBy(F.size("vector")).count().where("count > 1").collect():
-        alike = distinct.where(F.size("vector") == length)
-        links.append(_links(alike, *_fit_index(alike, rows, length, cosine, index)))
-    found = classes(members, reduce(DataFrame.union, links))
+    found = classes(members, _links_of_all_lengths(distinct, cosine, index))
     everyone = embeddings.select(F.col(key).cast("bigint").alias("id"))
     return everyone.join(found, "id", "left").select(
         F.col("id").alias(key),
@@ -128,6 +127,26 @@ def _usable(embeddings: DataFrame, key: str, vector: str) -> DataFrame:
     return rows.where(F.isnotnull("id") & is_finite & F.exists("vector", lambda value: value != 0))
 
 
+def _links_of_all_lengths(vectors: DataFrame, cosine: float, index: IndexSettings) -> DataFrame:
+    """The tile links among distinct vectors. The commonest length never counts as stray."""
+    size, counted = F.size("vector"), F.struct("count", "length")
+    counts = vectors.groupBy(size.alias("length")).count().where("count > 1")
+    beyond_a_tile = F.collect_list(F.when(F.col("count") > MEMBERS_PER_TILE, counted))
+    n_lengths, commonest, others = counts.agg(F.count("*"), F.max(counted), beyond_a_tile).first()
+    if not n_lengths:
+        return small_frame(vectors.sparkSession, [], LINKS_SCHEMA)
+
+    links, usual = [], {length: rows for rows, length in (commonest, *others)}
+    for length, rows in usual.items():
+        alike = vectors.where(size == length)
+        links.append(_links(alike, *_fit_index(alike, rows, length, cosine, index)))
+    if n_lengths > len(usual):
+        strays = vectors.where(~size.isin(*usual)).withColumn("length", size)
+        search = partial(_index_and_search, cosine=cosine)
+        links.append(map_groups(strays, ["length"], search, LINKS_SCHEMA))
+    return reduce(DataFrame.union, links)
+
+
 def _fit_index(
     vectors: DataFrame, rows: int, length: int, cosine: float, index: IndexSettings
 ) -> tuple[Quantiser, Balls]:
@@ -147,7 +166,10 @@ def _links(vectors: DataFrame, fitted: Quantiser, balls: Balls) -> DataFrame:
     index = partial(_index, quantiser=quantiser, balls=balls)
     columns = "probed array<bigint>, codes binary, error float"
     indexed = materialize(with_computed(vectors, F.col("vector"), index, columns))
-    search = partial(_search, quantiser=quantiser, cosine=balls.cosine)
+
+    def search(tile: pa.Table) -> pa.Table:
+        return _search(tile, quantiser.value, balls.cosine)
+
     searched = map_groups(_tiles(indexed), ["list", "tile"], search, LINKS_SCHEMA)
     return searched.union(_links_within_balls(indexed)) if len(balls.pivots) else searched
 
@@ -206,7 +228,26 @@ def _tiles(indexed: DataFrame) -> DataFrame:
     )
 
 
-def _search(tile: pa.Table, quantiser: Broadcast, cosine: float) -> pa.Table:
+def _index_and_search(vectors: pa.Table, cosine: float) -> pa.Table:
+    """The tile links among a few vectors, which make up the only list of their own index."""
+    lists = np.zeros(len(vectors), np.int64)
+    if len(vectors) < 2:
+        return tile_links(vectors, lists[:0], lists[:0])
+    units = _units(vectors["vector"])
+    quantiser = Quantiser.fit(units, lists=1, cosine=cosine, recall=1)
+    codes, error = quantiser.encode(units, lists)
+    tile = dict(zip(vectors.column_names, vectors.columns)) | {
+        "list": lists,
+        "own_list": lists,
+        "is_query": np.ones(len(vectors), bool),
+        "probed": _rows(lists[:, None]).to_lists(),
+        "codes": _rows(codes).to_binary(),
+        "error": error,
+    }
+    return _search(pa.table(tile), quantiser, cosine)
+
+
+def _search(tile: pa.Table, quantiser: Quantiser, cosine: float) -> pa.Table:
     tile = tile.sort_by("id")
     members, queries = np.flatnonzero(tile["codes"].is_valid()), np.flatnonzero(tile["is_query"])
     if not len(members) or not len(queries):
@@ -221,7 +262,7 @@ def _search(tile: pa.Table, quantiser: Broadcast, cosine: float) -> pa.Table:
 
     links = []
     for block in np.array_split(queries, len(queries) // _QUERIES_AT_ONCE + 1):
-        is_near = quantiser.value.distances(codes, units[block], in_list) <= reach
+        is_near = quantiser.distances(codes, units[block], in_list) <= reach
         is_near &= members[:, None] != block
         rows, columns = is_near.any(axis=1), is_near.any(axis=0)
         left, right, is_near = members[rows], block[columns], is_near[rows][:, columns]

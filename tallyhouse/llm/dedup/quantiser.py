@@ -63,6 +63,8 @@ class Quantiser:
         codebooks = np.stack([_k_means(part, _CODES, random) for part in _subspaces(residuals)])
 
         quantiser = replace(coarse, codebooks=codebooks)
+        if per_half == 1:
+            return quantiser
         pairs = _pairs_at(held_out, cosine, random)
         while quantiser.probes < per_half**2 and quantiser._share_meeting(*pairs) < recall:
             quantiser = replace(quantiser, probes=min(ceil(quantiser.probes * 1.2), per_half**2))

@@ -1,5 +1,7 @@
 """The product-quantised search for near copies, against a comparison of all pairs."""
 
+from unittest.mock import Mock
+
 import numpy as np
 import pytest
 
@@ -58,6 +60,21 @@ def test_new_pairs_meet_in_an_index_sized_for_billions(dimensions):
     assert quantiser._share_meeting(new, turned(new, 0.951, random)) >= 0.95
 
 
+def test_stray_lengths_link_as_by_brute_force_without_a_sample_each(spark, monkeypatch):
+    random, vectors, expected = np.random.default_rng(5), [], []
+    for length in range(1, 121):
+        centre = random.normal(size=length)
+        alike = centre + random.normal(0, 0.22, (50 if length == 64 else 1 + length % 6, length))
+        links, keys = true_links(alike), range(len(vectors), len(vectors) + len(alike))
+        roots = smallest_reachable(keys, (np.argwhere(links) + len(vectors)).tolist())
+        counts = zip(keys, links.sum(axis=1).tolist())
+        expected += [(key, count, roots[key], roots[key] == key) for key, count in counts]
+        vectors += alike.tolist()
+    monkeypatch.setattr(embeddings, "draw", Mock(wraps=embeddings.draw))
+    assert_rows(cosine_classes(frame(spark, SCHEMA, enumerate(vectors))), expected)
+    assert embeddings.draw.call_count == 1
+
+
 def test_the_job_finds_planted_links_and_a_tie(spark, tmp_path):
     random = np.random.default_rng(4)
     base = unit_rows(random.normal(size=(1_500, 64)))
