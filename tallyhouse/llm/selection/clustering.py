@@ -58,9 +58,24 @@ def cluster_embeddings(
     centroids = _first_centroids(points, clusters, seed).reshape(-1, dimensions)
     for _ in range(iterations if len(centroids) else 0):
         centroids = _moved(centroids, points)
-    nearest = partial(_assign, centroids=centroids)
-    assigned = with_computed(points, F.col("point"), nearest, "cluster int, distance bigint")
-    return assigned.select(F.col("id").alias(key), "cluster", "distance"), centroids
+    return _assigned(points, centroids, key), centroids
+
+
+def assign_clusters(
+    embeddings: DataFrame,
+    centroids: np.ndarray,
+    scale: int = 64,
+    key: str = "vec_id",
+    vector: str = "embedding",
+) -> DataFrame:
+    """Put further vectors into the clusters of `cluster_embeddings`, in one pass and no shuffle.
+
+    `scale` must be the one that the centroids were found with. The columns are the same, and so is
+    what becomes of unusable vectors, ties, repeated rows, other columns and an empty table.
+    """
+    if not len(centroids):
+        raise ValueError("there must be at least one centroid")
+    return _assigned(_rounded(embeddings, centroids.shape[1], scale, key, vector), centroids, key)
 
 
 def with_inertia(assigned: DataFrame, centroids: np.ndarray) -> DataFrame:
@@ -143,6 +158,12 @@ def _sum_clusters(batches: Batches, centroids: np.ndarray) -> Batches:
         yield pa.record_batch({"cell": cells, "place": places, "digit": digits[cells]})
 
 
+def _assigned(points: DataFrame, centroids: np.ndarray, key: str) -> DataFrame:
+    nearest = partial(_assign, centroids=centroids)
+    assigned = with_computed(points, F.col("point"), nearest, "cluster int, distance bigint")
+    return assigned.select(F.col("id").alias(key), "cluster", "distance")
+
+
 def _assign(lists: pa.Array, centroids: np.ndarray) -> dict:
     distances = squared_distances(_matrix(lists), centroids)
     least = pa.array(map(_as_long, distances.min(axis=1).tolist()), pa.int64())

@@ -10,9 +10,14 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tallyhouse.llm import queries
-from tallyhouse.llm.selection.clustering import cluster_embeddings, squared_distances, with_inertia
+from tallyhouse.llm.selection.clustering import (
+    assign_clusters,
+    cluster_embeddings,
+    squared_distances,
+    with_inertia,
+)
 from tests.llm.corpora import with_clashing_columns
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, plan_of
 
 POINTS = st.lists(st.tuples(st.integers(-3, 3), st.integers(-(2**40), 2**40)), min_size=1)
 UNUSABLE = [None, [], [1.0], [1.0, 2.0, 3.0], [1.0, None], [nan, 1.0], [1.0, -inf]]
@@ -73,6 +78,18 @@ def test_small_tables(spark, case):
     assert_rows(found, by_hand(CASES[case], 4, 2))
 
 
+def test_further_vectors_join_the_nearest_of_given_centroids(spark):
+    centroids = np.array([[0, 0], [64, 0], [64, 0]])
+    rows = [*enumerate(UNUSABLE), (7, [0.5, 0.0]), *[(None, [1.0, -0.01])] * 2]
+    table = with_clashing_columns(frame(spark, "vec_id bigint, embedding array<double>", rows))
+    found = assign_clusters(table, centroids)
+    assert_rows(found, [(7, 0, 32**2), (None, 1, 1), (None, 1, 1)])
+    assert "Exchange" not in plan_of(found)
+    assert assign_clusters(table.limit(0), centroids).isEmpty()
+    with pytest.raises(ValueError, match="centroid"):
+        assign_clusters(table, centroids[:0])
+
+
 def test_the_job(spark, data_dir):
     table = pq.read_table(f"{data_dir}/embeddings.parquet")
     rows = list(zip(table["vec_id"].to_pylist(), table["embedding"].to_pylist()))
