@@ -13,6 +13,7 @@ found. So one grammar serves all files.
 
 import re
 from collections.abc import Iterator, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 from itertools import groupby
 from math import ceil
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import InputError
-from tallyhouse.sizing import max_block_bytes
+from tallyhouse.sizing import is_broadcastable, max_block_bytes
 from tallyhouse.sources.folders import first_bytes
 from tallyhouse.sources.results import small_frame
 from tallyhouse.sources.workspace import cached, materialize
@@ -139,7 +140,9 @@ def find_layout(
     splits = _split_count(spark)
     may_stay_whole = ending == "\n" and not allow_blank_lines
     small_bytes = min(MAX_UNSPLIT_BYTES, max_block_bytes(lines)) if may_stay_whole else 0
-    with cached(_summarise_blocks(lines, allow_blank_lines, small_bytes, aggregates)) as summary:
+    # Only stitching needs the summary again, and small files are read faster than it is cached.
+    kept = nullcontext if is_broadcastable(lines) else cached
+    with kept(_summarise_blocks(lines, allow_blank_lines, small_bytes, aggregates)) as summary:
         blocks = sorted(summary.drop("toggles").collect(), key=lambda of: (of.file, of.start))
         openings = list(_open_records(blocks))
         sizes = [block.file_size for block in blocks if block.n_toggles or block.has_inner_return]

@@ -55,8 +55,10 @@ def first_bytes(spark: SparkSession, path: str, count: int) -> bytes:
     if file is None:
         return b""
     file_system, _ = _hadoop_path(spark, path)
-    codecs = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(file_system.getConf())
-    codec, stored = codecs.getCodec(file), file_system.open(file)
+    codec, stored = None, file_system.open(file)
+    if not file.getName().endswith(".csv"):
+        codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+        codec = codecs(file_system.getConf()).getCodec(file)
     with closing(stored if codec is None else codec.createInputStream(stored)) as stream:
         return stream.readNBytes(count)
 
@@ -76,7 +78,7 @@ def remove_own(spark: SparkSession, path: str) -> None:
 
 def _hadoop_path(spark: SparkSession, path: str):
     """The Hadoop file system and path objects behind a location; PySpark has no API for them."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
