@@ -10,6 +10,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from math import nan
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -75,7 +76,7 @@ def factor_terms(
 
 @dataclass(frozen=True)
 class _WithinFit:
-    """The terms that are not absorbed, and the reference: the rows of all levels without a term.
+    """The terms that are not absorbed, and the baseline, pooled with all levels without a term.
 
     `root` is the inverse Cholesky factor of the fitted terms' products within levels. `variance`
     is that of the residuals, and NaN without degrees of freedom.
@@ -85,42 +86,43 @@ class _WithinFit:
     slopes: np.ndarray
     root: np.ndarray
     variance: float
-    reference_rows: int
-    reference_means: np.ndarray
+    baseline_rows: int
+    baseline_means: np.ndarray
 
-    @staticmethod
+    @classmethod
     def solve(
-        total: Gram, within: np.ndarray, unfitted: pa.RecordBatch, n_levels: int
-    ) -> "_WithinFit":
+        cls, total: Gram, within: np.ndarray, unfitted: pa.RecordBatch, n_levels: int
+    ) -> Self:
+        """Fit to the products `within` levels, once the `unfitted` ones count as one."""
         rows = unfitted["n"].to_numpy()
-        reference = rows @ _means(unfitted, len(within)) / rows.sum()
-        pooled = within + _products_about(reference, unfitted)
+        baseline = rows @ _means(unfitted, len(within)) / rows.sum()
+        pooled = within + _products_about(baseline, unfitted)
         factor = cholesky(pooled, total.alias_floors)
         is_fitted = factor.diagonal()[:-1] > 0
         root = invert_lower(factor[:-1, :-1][np.ix_(is_fitted, is_fitted)])
         explained = factor[-1, :-1][is_fitted]
         df = total.n - 1 - len(root) - (n_levels - len(unfitted))
         variance = max(0.0, pooled[-1, -1] - explained @ explained) / df if df > 0 else nan
-        return _WithinFit(is_fitted, root.T @ explained, root, variance, rows.sum(), reference)
+        return cls(is_fitted, root.T @ explained, root, variance, rows.sum(), baseline)
 
     def coefficients(self) -> tuple[list[float], list[float | None]]:
         """The estimates and standard errors of the intercept and the fitted terms."""
-        intercept, scale = self._adjusted(self.reference_means[None])
+        intercept, scale = self._adjusted(self.baseline_means[None])
         scales = np.concatenate([scale, np.square(self.root).sum(axis=0)])
         return [*intercept.tolist(), *self.slopes.tolist()], self._errors(scales).to_pylist()
 
     def of_levels(self, levels: pa.RecordBatch) -> pa.RecordBatch:
         """Each `level` with its `n_rows`, `estimate` and `std_error`."""
-        gaps = _means(levels, len(self.reference_means)) - self.reference_means
+        gaps = _means(levels, len(self.baseline_means)) - self.baseline_means
         estimates, scales = self._adjusted(gaps)
         errors = self._errors(scales + 1 / levels["n"].to_numpy())
         named = {"level": levels["level"], "n_rows": levels["n"]}
         return pa.record_batch(named | {"estimate": estimates, "std_error": errors})
 
     def _adjusted(self, means: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """What the slopes leave of each label, and the variance that they and the reference add."""
+        """What the slopes leave of each label, and the variance that they and the baseline add."""
         of_terms = means[:, :-1][:, self.is_fitted]
-        scales = 1 / self.reference_rows + np.square(of_terms @ self.root.T).sum(axis=1)
+        scales = 1 / self.baseline_rows + np.square(of_terms @ self.root.T).sum(axis=1)
         return means[:, -1] - of_terms @ self.slopes, scales
 
     def _errors(self, scales: np.ndarray) -> pa.Array:
