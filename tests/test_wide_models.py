@@ -1,5 +1,6 @@
 """Models with hundreds or thousands of terms agree with textbook fits on the dense matrix."""
 
+import pickle
 from datetime import date
 from math import e, nan
 
@@ -217,3 +218,47 @@ class TestMoreTermsThanOneVectorHolds:
         rows = spark.range(300).selectExpr("id", "id % 7 > 1 AS y", "id % 5 AS f")
         with pytest.raises(ConvergenceError, match="after 1 passes"):
             sparse_logistic.fit_entries(designs.entries_of(rows, "id", "y", ["id"], ["f"]))
+
+    def test_fewer_terms_and_examples_than_tasks(self, spark):
+        rows = frame(spark, "id int, y boolean, f string", [(1, True, "a"), (None, False, None)])
+        fitted = sparse_logistic.fit_entries(designs.entries_of(rows, "id", "y", [], ["f"]))
+        found = {row.level: row.estimate for row in fitted.collect()}
+        assert found == pytest.approx({"a": 0.401058, None: -0.401058}, abs=2e-4)
+
+
+class TestWhatAFitCollects:
+    @pytest.fixture
+    def collected(self, spark, monkeypatch) -> list[int]:
+        """The bytes of each result that reaches this process."""
+        sizes, frames = [], type(spark.range(0))
+
+        def counting(action):
+            def counted(df):
+                result = action(df)
+                sizes.append(len(pickle.dumps(result)))
+                return result
+
+            return counted
+
+        for name in ("collect", "toArrow"):
+            monkeypatch.setattr(frames, name, counting(getattr(frames, name)))
+        return sizes
+
+    def test_gradients_of_many_terms_stay_in_spark(self, spark, collected):
+        random = np.random.default_rng(4)
+        level = np.arange(60_000) % 20_000
+        y = random.logistic(size=len(level)) < random.normal(size=20_000)[level] - 1
+        columns = {"id": np.arange(len(y)), "y": y, "one": np.ones(len(y)), "f": level}
+        rows = spark.createDataFrame(pa.table(columns))
+        fitted = sparse_logistic.fit_entries(designs.entries_of(rows, "id", "y", ["one"], ["f"]))
+        assert sum(collected) < 5 * 2**20
+
+        fit = {row.level: row.estimate for row in fitted.collect()}
+        estimates = np.array([fit[term] for term in (None, *map(str, range(20_000)))])
+        surprise = 1 / (1 + np.exp(-estimates[0] - estimates[1 + level])) - y
+        assert np.linalg.norm([surprise.sum(), *np.bincount(level, surprise)] + estimates) <= 2e-4
+
+    def test_more_tasks_do_not_mean_more_collected_vectors(self, spark, collected):
+        sums = vector_sums.VectorSums(spark.range(0, 6, 1, 6), max_bytes=100_000)
+        counts = sums.add_up(lambda batch, total: np.add.at(total, batch["id"], 1), 10_000)
+        assert counts.sum() == 6 and sum(collected) <= 100_000
